@@ -1,0 +1,24 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the subfolders of ``parent`` that a Spark write has marked as complete."""
+    filesystem, markers = _resolve(spark, f"{parent}/*/_SUCCESS")
+    found = filesystem.globStatus(markers) or []
+    return sorted(status.getPath().getParent().getName() for status in found)
+
+
+def make_transient_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that is removed when the application ends. It must not exist yet."""
+    filesystem, location = _resolve(spark, path)
+    if filesystem.exists(location):
+        raise FileExistsError(path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)

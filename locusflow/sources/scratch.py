@@ -1,0 +1,47 @@
+"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
+
+Each application works in a new subfolder of its own, which is removed when the application ends.
+"""
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from locusflow.sources.filesystem import make_transient_folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The configured checkpoint folder; in local mode, the temporary folder if there is none."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] == "local":
+        return f"file://{tempfile.gettempdir()}"
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+
+
+@cache
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    path = f"{parent}/locusflow-{uuid4().hex}"
+    make_transient_folder(spark, path)
+    return path
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path on shared storage that lasts as long as the application."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them as a Parquet table on shared storage.
+
+    This cuts the lineage in a way that survives the loss of executors. Unlike a cache, the table
+    needs no release, and each later pass reads only the columns that it uses.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
