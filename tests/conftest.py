@@ -5,7 +5,10 @@ import pytest
 
 from locusflow.operators.joins import BROADCAST_LIMIT_OPTION
 from locusflow.session import build_session
-from tests.support import session_options
+from locusflow.sources.tables import TABLES
+from tests.brute_force import Encoded
+from tests.examples import write_odd_tables
+from tests.support import add_file, session_options
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +51,23 @@ def as_if_large(spark):
     }
     with session_options(spark, options):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        add_file(folder, table, [])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def dense(small_dir) -> Encoded:
+    return Encoded(small_dir)
