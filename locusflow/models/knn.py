@@ -1,18 +1,10 @@
-"""Exact nearest-neighbour votes on multi-hot features, without comparing pairs of samples.
+"""Exact nearest-neighbour classification of multi-hot features.
 
-The squared distance between feature sets q and t is ``|q| + |t| - 2 * overlap``, so a vote needs
-only the training weight per class, size and overlap. A set has at most 64 subsets. Let S(j) be the
-weight of the training sets that contain a j-element subset of q, summed over those subsets. By
-inclusion-exclusion, the weight with overlap exactly o is the sum over j of
-``(-1) ** (j - o) * comb(j, o) * S(j)``.
-
-That takes one aggregation and one equi-join on subsets. The work is linear in the number of
-patterns, all ties at the boundary vote, and one histogram of distances serves every k. Several
-*weightings* of the training set, such as bootstrap resamples, share the same join.
+Every training sample as near as the k-th votes, and a tied vote goes to the second class. Votes are
+read off a histogram of distances, so all values of k cost the same as one.
 """
 
-from collections.abc import Callable, Sequence
-from math import comb
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,23 +13,9 @@ from locusflow.functions.descent import class_of
 from locusflow.functions.literals import array_literal, local_table
 from locusflow.operators.evaluation import agreement, mark_best
 from locusflow.operators.joins import look_up
-from locusflow.operators.patterns import LABELS
-from locusflow.schema import SLOTS
+from locusflow.operators.neighbourhoods import MAX_RANK, distance_histograms, pattern_key
 from locusflow.sources.scratch import stage
 
-# Six ranks of this width make up the 64-bit key of a pattern or subset.
-_RANK_BITS = 10
-MAX_VOCABULARY_SIZE = 2**_RANK_BITS - 1
-
-_SIZES = range(len(SLOTS) + 1)
-_SIZE_COLUMNS = [f"size{size}" for size in _SIZES]
-
-# The possible values of distance minus the size of the query, nearest first.
-_OFFSETS = range(-len(SLOTS), len(SLOTS) + 1)
-
-# Subsets up to this size are few but shared by very many patterns, so they are not shuffle keys.
-_COMMON_SUBSET_SIZE = 2
-
 
 class NeighbourClassifier:
     """Votes among the k nearest training samples, for each of several values of k."""
@@ -45,8 +23,8 @@ class NeighbourClassifier:
     def __init__(
         self, classes: tuple[str, str], neighbour_counts: Sequence[int], vocabulary_size: int
     ) -> None:
-        if vocabulary_size > MAX_VOCABULARY_SIZE:
-            raise ValueError(f"nearest neighbours support at most {MAX_VOCABULARY_SIZE} features")
+        if vocabulary_size > MAX_RANK:
+            raise ValueError(f"nearest neighbours support at most {MAX_RANK} features")
         self.classes = classes
         self.neighbour_counts = sorted(set(neighbour_counts))
 
@@ -54,14 +32,13 @@ class NeighbourClassifier:
         """One row per encoded sample and ``k``, with the vote of the staged training ``patterns``.
 
         Adds ``radius``, the squared distance of the k-th neighbour, the counts ``votes0`` and
-        ``votes1`` within it, and ``predicted_descent``. A tie goes to the second class.
+        ``votes1`` within it, and ``predicted_descent``. Equal samples share one search.
         """
         training = patterns.selectExpr("features", "array(n0, n1) AS weights")
-        queries = stage(encoded.select("features").distinct()).selectExpr(
-            "features", "array(struct(0 AS weighting)) AS cases"
-        )
-        votes = stage(self._vote(_distance_histograms(queries, training, 1)).drop("weighting"))
-        voted = look_up(encoded.withColumn("pattern", _pattern_key()), votes, ["pattern"])
+        keyed = encoded.withColumn("query", pattern_key())
+        queries = stage(keyed.select("query", "features").distinct())
+        votes = self._vote(queries.withColumn("cases", F.expr("map(0, 1)")), training, weightings=1)
+        voted = look_up(keyed, stage(votes.drop("weighting", "n")), ["query"]).drop("query")
         return voted.withColumn("predicted_descent", class_of(_second_wins(), self.classes))
 
     def tuning_curve(self, resampled: DataFrame, resamples: int) -> DataFrame:
@@ -69,13 +46,15 @@ class NeighbourClassifier:
 
         ``is_best`` marks the largest k among the most accurate.
         """
-        training = resampled.select("features", F.concat("drawn0", "drawn1").alias("weights"))
-        cases = """filter(
-            transform(undrawn0, (n0, i) -> named_struct('weighting', i, 'n0', n0, 'n1', undrawn1[i])),
-            undrawn -> undrawn.n0 + undrawn.n1 > 0
-        )"""
-        queries = resampled.select("features", F.expr(cases).alias("cases"))
-        votes = self._vote(_distance_histograms(queries, training, resamples))
+        zeros = f"array_repeat(0L, {resamples})"
+        weights = f"if(label = 0, concat(drawn, {zeros}), concat({zeros}, drawn)) AS weights"
+        cases = f"map_filter(map_from_arrays(sequence(0, {resamples - 1}), undrawn), (i, n) -> n > 0)"
+        query = (pattern_key() * 2 + F.col("label")).alias("query")
+        queries = resampled.select(query, "features", F.expr(cases).alias("cases"))
+        votes = self._vote(queries, resampled.selectExpr("features", weights), resamples).selectExpr(
+            "*", "n * (1 - query % 2) AS n0", "n * (query % 2) AS n1"
+        )
+
         grid = local_table(resampled.sparkSession, [(k,) for k in self.neighbour_counts], "k int")
         curve = (
             agreement(votes, _second_wins(), "k", "weighting")
@@ -85,123 +64,26 @@ class NeighbourClassifier:
         )
         return mark_best(curve, "k", "accuracy", prefer=F.max)
 
-    def _vote(self, histograms: DataFrame) -> DataFrame:
+    def _vote(self, queries: DataFrame, training: DataFrame, weightings: int) -> DataFrame:
         """For each k, cut the histogram at the first distance that holds k neighbours, or all."""
-        reach = [f"within0[{index}] + within1[{index}]" for index in range(len(_OFFSETS))]
-        too_near = " + ".join(f"int({weight} < least(k, {reach[-1]}))" for weight in reach)
-        return (
-            histograms.withColumn("k", F.explode(array_literal(self.neighbour_counts, "int")))
-            .withColumn("edge", F.expr(too_near))
+        shells = (
+            distance_histograms(queries, training, weightings, enough=self.neighbour_counts[-1])
+            .selectExpr("*", "posexplode_outer(within0) AS (shell, votes0)")
             .selectExpr(
-                "* EXCEPT (size, edge, within0, within1)",
-                f"size + edge + {_OFFSETS[0]} AS radius",
-                "within0[edge] AS votes0",
-                "within1[edge] AS votes1",
+                "* EXCEPT (nearest, shell, within0, within1)",
+                "nearest + shell AS radius",
+                "within1[shell] AS votes1",
+                "coalesce(get(within0, shell - 1) + get(within1, shell - 1), 0) AS nearer",
+                "element_at(within0, -1) + element_at(within1, -1) AS total",
             )
+            .where(f"nearer < least(votes0 + votes1, {self.neighbour_counts[-1]})")
+        )
+        return (
+            shells.withColumn("k", F.explode(array_literal(self.neighbour_counts, "int")))
+            .where("nearer < k AND least(k, total) <= votes0 + votes1")
+            .drop("nearer", "total")
         )
 
 
 def _second_wins() -> Column:
     return F.col("votes1") >= F.col("votes0")
-
-
-def _packed(is_included: Callable[[int], str]) -> Column:
-    """The key of the set of those ``features`` whose position passes a SQL condition."""
-    key = "0L"
-    for position in range(len(SLOTS)):
-        included = is_included(position)
-        key = f"shiftleft({key}, if({included}, {_RANK_BITS}, 0))"
-        key += f" + if({included}, features[{position}], 0)"
-    return F.expr(key)
-
-
-def _pattern_key() -> Column:
-    return _packed(lambda position: f"{position} < size(features)")
-
-
-def _subsets(patterns: DataFrame) -> DataFrame:
-    """One row per subset of ``features``, the empty one included, with its key and its size."""
-    masks = F.expr("sequence(0, shiftleft(1, size(features)) - 1)")
-    return patterns.withColumn("mask", F.explode(masks)).withColumns(
-        {
-            "subset": _packed(lambda position: f"getbit(mask, {position}) = 1"),
-            "subset_size": F.bit_count("mask"),
-        }
-    )
-
-
-def _superset_weights(training_subsets: DataFrame, weightings: int) -> DataFrame:
-    """Per subset, and in one column per size, the summed weights of the patterns containing it."""
-    sums = ", ".join(f"sum(weights[{index}])" for index in range(len(LABELS) * weightings))
-    by_size = (f"first(if(size = {size}, weights, NULL), true) AS size{size}" for size in _SIZES)
-    return (
-        training_subsets.groupBy("subset", F.size("features").alias("size"))
-        .agg(F.expr(f"array({sums})").alias("weights"))
-        .groupBy("subset")
-        .agg(*map(F.expr, by_size))
-    )
-
-
-def _distance_histograms(queries: DataFrame, training: DataFrame, weightings: int) -> DataFrame:
-    """The cumulative training weight per label at each distance from each query.
-
-    ``training`` has distinct ``features`` and ``weights``: one number per weighting for label 0,
-    followed by the same for label 1. ``queries`` has distinct ``features`` and ``cases``, structs
-    that name a ``weighting``. The result has one row per query and case, with the case's fields,
-    the query's ``pattern`` and ``size``, and the arrays ``within0`` and ``within1`` over _OFFSETS.
-    """
-    is_common = F.col("subset_size") <= _COMMON_SUBSET_SIZE
-    contained = _subsets(training)
-    common = stage(_superset_weights(contained.where(is_common), weightings))
-    rare = _superset_weights(contained.where(~is_common), weightings)
-
-    keyed = queries.withColumn("pattern", _pattern_key())
-    probes = _subsets(keyed).select("pattern", "subset", "subset_size")
-    cases = keyed.select("pattern", F.size("features").alias("size"), "cases")
-    # The join to the cases gathers each query's subsets in one partition. Weights of the common
-    # subsets are attached only afterwards, so that they never pass through a shuffle.
-    gathered = (
-        probes.where(~is_common)
-        .join(rare, "subset")
-        .unionByName(probes.where(is_common), allowMissingColumns=True)
-        .join(cases.hint("shuffle_hash"), "pattern")
-    )
-    renaming = {name: f"common_{name}" for name in _SIZE_COLUMNS}
-    matches = look_up(gathered, common, ["subset"], [renaming]).withColumns(
-        {name: F.coalesce(name, renamed) for name, renamed in renaming.items()}
-    )
-    return _include_and_exclude(matches, weightings)
-
-
-def _include_and_exclude(matches: DataFrame, weightings: int) -> DataFrame:
-    """Combine the superset weights of each query's subsets into its histogram of distances."""
-
-    def multiplicity(overlap: int) -> str:
-        by_subset_size = ", ".join(str((-1) ** (j + overlap) * comb(j, overlap)) for j in _SIZES)
-        return f"array({by_subset_size})[subset_size] AS overlap{overlap}"
-
-    def weight(size: int, label: int) -> str:
-        return f"coalesce(size{size}[{label * weightings} + weighting], 0) AS weight{size}_{label}"
-
-    def weight_at(offset: int, label: int) -> str:
-        terms = [
-            f"overlap{overlap} * weight{size}_{label}"
-            for size in _SIZES
-            for overlap in range(size + 1)
-            if size - 2 * overlap == offset
-        ]
-        return f"sum({' + '.join(terms)}) AS at{_OFFSETS.index(offset)}_{label}"
-
-    def cumulative(label: int) -> str:
-        at = [f"at{index}_{label}" for index in range(len(_OFFSETS))]
-        running = (" + ".join(at[: index + 1]) for index in range(len(at)))
-        return f"array({', '.join(running)}) AS within{label}"
-
-    keys = ["pattern", "size", *matches.schema["cases"].dataType.elementType.names]
-    terms = (
-        matches.selectExpr("*", *map(multiplicity, _SIZES))
-        .selectExpr("*", "inline(cases)")
-        .selectExpr("*", *(weight(size, label) for size in _SIZES for label in LABELS))
-    )
-    sums = (F.expr(weight_at(offset, label)) for offset in _OFFSETS for label in LABELS)
-    return terms.groupBy(keys).agg(*sums).selectExpr(*keys, *map(cumulative, LABELS))

@@ -68,18 +68,22 @@ def fit_logistic(
     patterns: DataFrame, vocabulary: Vocabulary, classes: tuple[str, str]
 ) -> LogisticModel:
     """Fit one model to staged patterns with the label counts ``n0`` and ``n1``."""
-    fits = fit_per_group(patterns.withColumn("model", F.lit(0)), "model", [0], len(vocabulary))
+    start = np.zeros(len(vocabulary) + 1)
+    fits = fit_per_group(patterns.withColumn("model", F.lit(0)), "model", [0], start)
     return LogisticModel(fits[0].coefficients.tolist() if fits else [], vocabulary, classes)
 
 
 def fit_per_group(
-    patterns: DataFrame, group: str, groups: Sequence[int], vocabulary_size: int
+    patterns: DataFrame, group: str, groups: Sequence[int], start: Sequence[float]
 ) -> dict[int, Fit]:
-    """Fit a model to the patterns of each of the ``groups`` that has any, sharing the passes."""
-    trials = {key: np.zeros(vocabulary_size + 1) for key in groups}
+    """Fit a model to the patterns of each of the ``groups`` that has any, sharing the passes.
+
+    Every fit begins at the coefficients ``start``. A step that raises the loss is halved.
+    """
+    trials = dict.fromkeys(groups, np.asarray(start, float))
     fits: dict[int, Fit] = {}
     for _ in range(MAX_PASSES):
-        moments, next_trials = _moments(patterns, group, trials, vocabulary_size), {}
+        moments, next_trials = _moments(patterns, group, trials), {}
         for key, (loss, descent_direction, hessian) in moments.items():
             if key in fits and loss > fits[key].log_loss:
                 next_trials[key] = (fits[key].coefficients + trials[key]) / 2
@@ -119,7 +123,7 @@ def _with_log_odds(
 
 
 def _moments(
-    patterns: DataFrame, group: str, coefficients: Mapping[int, np.ndarray], vocabulary_size: int
+    patterns: DataFrame, group: str, coefficients: Mapping[int, np.ndarray]
 ) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
     """Per group, the mean log-loss at the coefficients, its negative gradient and its Hessian."""
     unfinished = patterns.where(F.array_contains(array_literal(coefficients, "int"), F.col(group)))
@@ -133,6 +137,7 @@ def _moments(
         "variance": "(n0 + n1) * p * (1 - p)",
     }
     weights = [F.expr(expression) for expression in per_pattern.values()]
+    vocabulary_size = max(map(len, coefficients.values())) - 1
     moments = {}
     for key, sums in gram_matrices(scored, group, weights, vocabulary_size).items():
         size, loss, residual, variance = np.moveaxis(sums, -1, 0)

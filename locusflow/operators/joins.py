@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.literals import any_of
+from locusflow.sources.scratch import stage
 
 BROADCAST_LIMIT_OPTION = "spark.locusflow.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 8
 
+# Hot keys are cut into pieces smaller than a partition, since several pieces may hash to the same.
+_PIECES_PER_PARTITION = 8
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to broadcast. Stage it first, since this reads it.
@@ -58,19 +62,20 @@ def look_up(
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that would overfill a shuffle partition, with the number of partitions they need.
+    """The keys with more rows than one piece should hold, and the number of pieces that each needs.
 
-    There are fewer such keys than shuffle partitions, so the result is safe to broadcast.
+    There are fewer such keys than pieces, so the result is safe to broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = F.col("count") / rows.agg(F.count("*")).scalar()
-    needs = rows.groupBy(keys).count().select(*keys, F.ceil(share * partitions).alias("_salts"))
+    pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = stage(rows.groupBy(keys).count())
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    needs = counts.select(*keys, F.ceil(share * pieces).alias("_salts"))
     return F.broadcast(needs.where(F.col("_salts") > 1))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
     salts = F.coalesce("_salts", F.lit(1))
-    row_hash = F.xxhash64(*rows.columns)
+    row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
     # A row with a null key matches nothing, so it may go to any partition.
     salt = F.when(any_of(F.isnull(key) for key in keys), row_hash).otherwise(F.pmod(row_hash, salts))
     spread = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")

@@ -21,29 +21,25 @@ def count_patterns(encoded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def count_resampled_patterns(drawn: DataFrame, resamples: int) -> DataFrame:
-    """Per pattern of samples with bootstrap ``draws``, four arrays with one count per resample.
+    """Per pattern and label of samples with bootstrap ``draws``, two counts for each resample.
 
-    ``drawn0`` and ``drawn1`` count the draws of samples with each label. ``undrawn0`` and
-    ``undrawn1`` count the samples that the resample left out for validation.
+    The array ``drawn`` counts their draws, and ``undrawn`` the samples left out for validation.
     """
-    terms = {"drawn": "draws[{}]", "undrawn": "int(draws[{}] = 0)"}
-    arrays = [
-        "array({}) AS {}".format(
-            ", ".join(f"sum(if(label = {label}, {term.format(i)}, 0))" for i in range(resamples)),
-            f"{name}{label}",
-        )
-        for name, term in terms.items()
-        for label in LABELS
-    ]
-    return drawn.groupBy("features").agg(*map(F.expr, arrays))
+
+    def sums(term: str) -> Column:
+        return F.expr(f"array({', '.join(f'sum({term.format(i)})' for i in range(resamples))})")
+
+    return drawn.groupBy("features", "label").agg(
+        sums("draws[{}]").alias("drawn"), sums("int(draws[{}] = 0)").alias("undrawn")
+    )
 
 
 def patterns_by_resample(resampled: DataFrame, side: str) -> DataFrame:
-    """The ``drawn`` or ``undrawn`` side of resampled patterns, one row per ``resample`` from 1."""
+    """The ``drawn`` or ``undrawn`` side as counts ``n0`` and ``n1``, per ``resample`` from 1."""
     return (
-        resampled.select("features", f"{side}1", F.posexplode(f"{side}0").alias("index", "n0"))
-        .selectExpr("index + 1 AS resample", "features", "n0", f"{side}1[index] AS n1")
-        .where("n0 + n1 > 0")
+        resampled.select("features", "label", F.posexplode(side).alias("index", "n"))
+        .where("n > 0")
+        .selectExpr("index + 1 AS resample", "features", "n * (1 - label) AS n0", "n * label AS n1")
     )
 
 

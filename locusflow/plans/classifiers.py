@@ -152,7 +152,8 @@ def logistic_bootstrap(
     resamples = range(1, settings.resamples + 1)
     drawn = patterns_by_resample(study.resampled_patterns, "drawn")
     undrawn = patterns_by_resample(study.resampled_patterns, "undrawn")
-    fits = fit_per_group(drawn, "resample", resamples, len(study.vocabulary))
+    # A resample's optimum is near that of all samples, which is found at a fraction of the cost.
+    fits = fit_per_group(drawn, "resample", resamples, start=study.logistic.coefficients or [0.0])
     grid = local_table(spark, [(number,) for number in resamples], "resample int")
     return grid.join(evaluate_per_group(undrawn, "resample", fits), "resample", "left").fillna(0, "n")
 
@@ -179,7 +180,7 @@ def vocabulary_size_sweep(
     patterns = stage(count_patterns(encoded, by=[group, "is_test"]))
     training, test = patterns.where(~F.col("is_test")), patterns.where("is_test")
 
-    fits = fit_per_group(training, group, sizes, len(largest))
+    fits = fit_per_group(training, group, sizes, start=[0.0] * (len(largest) + 1))
     losses = {size: fit.log_loss for size, fit in fits.items()}
     rows = [(size, min(size, len(largest)), losses.get(size)) for size in sizes]
     n_train = training.groupBy(group).agg(F.expr("sum(n0 + n1)").alias("n_train"))

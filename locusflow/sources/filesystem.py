@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the subfolders of ``parent`` that a Spark write has marked as complete."""
     filesystem, markers = _resolve(spark, f"{parent}/*/_SUCCESS")

@@ -1,9 +1,11 @@
 """The raw table as CSV: a lossless export, and a strict line reader for files of unknown quality."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from locusflow.operators.joins import look_up
 from locusflow.schema import RAW_COLUMNS, RAW_SCHEMA, SLOTS
+from locusflow.sources.scratch import stage
 
 # The file format: upper-case slot names in the header, NA for a missing value, inner quotes doubled.
 HEADER = ("cellid", "ancestry", *(slot.upper() for slot in SLOTS))
@@ -11,8 +13,9 @@ MISSING = "NA"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
-    "lineSep": "\n",
     "escape": '"',
+    # Left at its default, this makes the reader drop NUL characters from values that hold a quote.
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": MISSING,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -29,12 +32,42 @@ _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 def write_raw_csv(raw: DataFrame, path: str) -> None:
     """Write the raw table to a new folder of CSV files, each with a header."""
     named = raw.select(*RAW_COLUMNS).toDF(*HEADER)
-    named.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+    named.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 
 
 def read_raw_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read what ``write_raw_csv`` wrote. Every value is unchanged, except that ``NA`` is null."""
-    return spark.read.schema(RAW_SCHEMA).options(**_DIALECT, multiLine=True).csv(path)
+    return spark.read.options(**_DIALECT, lineSep="\n", multiLine=True).csv(path, RAW_SCHEMA)
+
+
+def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV from another tool as text columns named by the header, with any line ending."""
+    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``file_name``, ``line_no`` from 1 and ``line_text``.
+
+    A large file is read as many blocks in parallel. Lines get serial numbers within their block,
+    which are then shifted by the number of lines in the file's earlier blocks.
+    """
+    lines = stage(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    block = ["file_name", "block"]
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = (
+        lines.groupBy(block)
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .select(*block, (last_line_no - F.col("last_serial")).alias("shift"))
+    )
+    shifted = look_up(lines, stage(shifts), block)
+    return shifted.selectExpr("file_name", "serial + shift AS line_no", "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -51,7 +84,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     malformed = (F.size("fields") != len(RAW_SCHEMA)) | (F.array_join("fields", ",") != text)
 
-    def value(position: int):
+    def value(position: int) -> Column:
         field = F.get("fields", position)
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         is_present = ~F.col("malformed") & ~field.isin(MISSING, f'"{MISSING}"')

@@ -1,10 +1,16 @@
-"""The input tables: Parquet files or folders named ``<table>.parquet`` in one data folder."""
+"""The input tables: Parquet files or folders named ``<table>.parquet`` in one data folder.
+
+Two tables may be given as text instead: ``raw_cells`` as the file or folder ``raw_cells.csv``, and
+``csv_lines`` as the folder ``csv_files`` with the files themselves.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.schema import RAW_COLUMNS, SLOTS
+from locusflow.sources.filesystem import exists
+from locusflow.sources.raw_csv import read_foreign_csv, read_lines
 
 TABLES = {
     "raw_cells": dict.fromkeys(RAW_COLUMNS, "string"),
@@ -33,6 +39,10 @@ TABLES = {
     "holdout_ids": {"cellid": "string"},
     "descent_rules": {"rule_no": "bigint", "prefix_text": "string", "descent": "string"},
 }
+_TEXT_FORMS = {
+    "raw_cells": ("raw_cells.csv", read_foreign_csv),
+    "csv_lines": ("csv_files", read_lines),
+}
 
 
 def table_schema(name: str) -> str:
@@ -48,15 +58,23 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
         raise ValueError(f"{what} lacks the columns {', '.join(missing)}")
 
 
+def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path = f"{data_dir}/{name}.parquet"
+    if name in _TEXT_FORMS and not exists(spark, path):
+        text_name, read_text = _TEXT_FORMS[name]
+        if exists(spark, f"{data_dir}/{text_name}"):
+            return read_text(spark, f"{data_dir}/{text_name}")
+    return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared columns and types.
 
     The stored columns are checked first, because Parquet would read a missing one as all null and
     cleaning would then silently drop every sample.
     """
-    path = f"{data_dir}/{name}.parquet"
-    stored = spark.read.parquet(path)
-    require_columns(stored, TABLES[name], path)
+    stored = _open(spark, data_dir, name)
+    require_columns(stored, TABLES[name], f"{name} in {data_dir}")
     return stored.selectExpr(
         *(f"CAST({column} AS {kind}) AS {column}" for column, kind in TABLES[name].items())
     )
