@@ -7,14 +7,17 @@ from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.plans import sql
+from locusflow.sources.saved import SavedTable
 from locusflow.sources.tables import TABLES
 
 _ARROW_TYPES = {
@@ -95,3 +98,22 @@ def session_options(spark: SparkSession, options: Mapping[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping_at(table_name: str):
+    """Expect a job to stop while saving a table: its files are written, but not marked complete."""
+    commit = SavedTable._commit
+
+    def commit_or_stop(table, *arguments):
+        finished = set(Path(table.path).glob("*/_SUCCESS"))
+        written = commit(table, *arguments)
+        if Path(table.path).name == table_name:
+            [marker] = set(Path(table.path).glob("*/_SUCCESS")) - finished
+            marker.unlink()
+            raise InterruptedError("stopped for the test")
+        return written
+
+    with patch.object(SavedTable, "_commit", commit_or_stop):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield

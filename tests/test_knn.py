@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from locusflow.functions.literals import local_table
-from locusflow.models.knn import MAX_VOCABULARY_SIZE, NeighbourClassifier
+from locusflow.models.knn import NeighbourClassifier
+from locusflow.operators.neighbourhoods import MAX_RANK
 from locusflow.operators.patterns import count_patterns
 from locusflow.plans import classifiers
 from locusflow.settings import DEFAULTS
@@ -43,7 +44,7 @@ def test_tuning_curve_equals_separate_evaluation_of_every_resample(spark, odd_di
 
 @pytest.mark.usefixtures("as_if_large")
 def test_copies_empty_sets_high_ranks_and_fewer_neighbours_than_k(spark):
-    ranks = np.array([1, 2, 3, 4, 5, 6, 7, 8, 9, 512, 1022, MAX_VOCABULARY_SIZE])
+    ranks = np.array([1, 2, 3, 4, 5, 6, 7, 8, 9, 512, 1022, MAX_RANK])
     rng = np.random.default_rng(5)
     x = np.array([rng.permutation(12) < size for size in list(range(7)) * 8]).astype(int)
     x = np.vstack([x, np.repeat(x[6:7], 30, axis=0), 1 - x[6:7]])
@@ -52,7 +53,7 @@ def test_copies_empty_sets_high_ranks_and_fewer_neighbours_than_k(spark):
     encoded = local_table(spark, rows, "id int, features array<int>, label int")
 
     ks = [1, 4, 40, 1000]
-    classifier = NeighbourClassifier(CLASSES, ks, MAX_VOCABULARY_SIZE)
+    classifier = NeighbourClassifier(CLASSES, ks, MAX_RANK)
     predictions = classifier.predict(encoded, stage(count_patterns(encoded.where("id >= 14"))))
     actual = predictions.select("id", "k", "radius", "votes0", "votes1", "predicted_descent")
     assert_same_rows(actual, expected_votes(range(len(x)), x, x[14:], y[14:], ks))
@@ -60,4 +61,4 @@ def test_copies_empty_sets_high_ranks_and_fewer_neighbours_than_k(spark):
 
 def test_a_vocabulary_too_large_for_the_keys_is_refused():
     with pytest.raises(ValueError, match="at most"):
-        NeighbourClassifier(CLASSES, KS, MAX_VOCABULARY_SIZE + 1)
+        NeighbourClassifier(CLASSES, KS, MAX_RANK + 1)
