@@ -24,7 +24,9 @@ def two_fields(valid_value: Column | str) -> Column:
     """Cut a value that is known to be valid: ``" 02 : 01:01G"`` gives ``02:01``."""
     fields = F.substring_index(valid_value, ":", 2)
     has_no_room_for_padding = F.octet_length(fields) == len("02:01")
-    return F.when(has_no_room_for_padding, fields).otherwise(F.regexp_replace(fields, "[^0-9:]", ""))
+    return F.when(has_no_room_for_padding, fields).otherwise(
+        F.regexp_replace(fields, "[^0-9:]", "")
+    )
 
 
 def normalize_allele(value: Column | str) -> Column:
@@ -48,6 +50,6 @@ def is_homozygous(locus: str) -> Column:
     return F.col(first) == F.col(second)
 
 
-def carried_alleles() -> Column:
-    """The distinct alleles of a cleaned sample, as an array of three to six elements."""
-    return F.array_distinct(F.array(*SLOTS))
+def carried_alleles() -> list[Column]:
+    """The six slots of a cleaned sample, with null for the second copy of a homozygous allele."""
+    return [slot for a, b in LOCUS_SLOTS.values() for slot in (F.col(a), F.nullif(b, a))]

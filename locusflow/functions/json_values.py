@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from locusflow.functions.barriers import compute_once
+
 # Variant types of JSON strings and integers. Integers beyond 64 bits are parsed as wide decimals.
 _ID_TYPES = ["STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39))]
 
@@ -15,17 +17,12 @@ def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     hash. That hash is the second element only if the text was one value and nothing else.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "long") == seal
-    # Filters cannot be pushed through a generator, so later ones do not parse the text again.
-    return (
-        rows.withColumn("_sealed", F.explode(F.array(sealed)))
-        .withColumn(
-            "document",
-            F.explode(F.array(F.when(is_whole, F.try_variant_get("_sealed", "$[0]", schema)))),
-        )
-        .drop("_sealed")
+    sealed = F.try_parse_json(
+        F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     )
+    is_whole = F.try_variant_get("document", "$[1]", "long") == seal
+    document = F.when(is_whole, F.try_variant_get("document", "$[0]", schema))
+    return compute_once(compute_once(rows, {"document": sealed}), {"document": document})
 
 
 def id_text(member: Column) -> Column:

@@ -6,14 +6,14 @@ alleles that the model lacks. There is no smoothing and no prior, so this is not
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from locusflow.functions.alleles import carried_alleles
+from locusflow.functions.barriers import compute_once
 from locusflow.functions.literals import array_literal
-from locusflow.operators.evaluation import TOLERANCE
+from locusflow.operators.evaluation import TOLERANCE, accuracy_by, with_accuracy
 from locusflow.operators.joins import look_up
 from locusflow.schema import LOCUS_SLOTS, SLOTS, class_column
 from locusflow.sources.scratch import stage
@@ -32,12 +32,12 @@ class FrequencyClassifier:
         self, samples: DataFrame, by: Sequence[str] = (), weight: Column | int = 1
     ) -> DataFrame:
         """Each allele's occurrences per class. A homozygous sample counts twice."""
-        occurrences = samples.withColumn("allele", F.explode(F.array(*SLOTS))).dropna(subset="allele")
+        slots = samples.withColumn("allele", F.explode(F.array(*SLOTS)))
         counts = (
             F.sum(F.when(F.col("descent") == label, weight).otherwise(0)).alias(name)
             for label, name in zip(self.classes, self.count_columns)
         )
-        return occurrences.groupBy("allele", *by).agg(*counts)
+        return slots.dropna(subset="allele").groupBy("allele", *by).agg(*counts)
 
     def with_shares(self, counts: DataFrame) -> DataFrame:
         """Make counts a model by adding the total ``n`` and the shares, for alleles that occur."""
@@ -82,41 +82,77 @@ class FrequencyClassifier:
         Ties, including all scores 0 or all 1, go to the class whose name sorts first. If
         ``min_ratio`` names a column, shares are first limited to [min_ratio, 1 - min_ratio].
         """
-
-        def factor(share: str) -> Column:
-            # greatest() skips nulls, so without the guard an unknown allele would get the bound.
-            used = f"least(greatest({share}, {min_ratio}), 1 - {min_ratio})" if min_ratio else share
-            return F.expr(f"if({share} IS NULL, 1, {used})")
-
-        def score(share: str) -> Column:
-            # Multiplying locus by locus makes the result independent of the order within a locus.
-            loci = (factor(f"{a}_{share}") * factor(f"{b}_{share}") for a, b in LOCUS_SLOTS.values())
-            return reduce(mul, loci)
+        clamped = f"least(greatest({{}}, {min_ratio}), 1 - {min_ratio})"
+        scores = self._scores(clamped if min_ratio else "{}")
+        known = " + ".join(f"int({slot}_{self.share_columns[0]} IS NOT NULL)" for slot in SLOTS)
+        scored = evidence.withColumns(
+            {"known_slots": F.expr(known), **dict(zip(self.score_columns, scores))}
+        )
 
         highest = F.greatest(F.lit(0.0), *self.score_columns)
         prediction = F.when(F.lit(False), None)
         for label, name in sorted(zip(self.classes, self.score_columns)):
             prediction = prediction.when(F.col(name) * (1 + TOLERANCE) >= highest, label)
-
-        known = " + ".join(f"int({slot}_{self.share_columns[0]} IS NOT NULL)" for slot in SLOTS)
-        scores = dict(zip(self.score_columns, map(score, self.share_columns)))
-        scored = evidence.withColumns({"known_slots": F.expr(known), **scores})
         return scored.withColumn("predicted_descent", prediction)
 
     def predict(self, samples: DataFrame, model: DataFrame) -> DataFrame:
         """Score cleaned samples with a staged or saved model."""
         return self.decide(self.attach(samples, model))
 
-    def sweep(self, evidence: DataFrame, min_ratios: Sequence[float]) -> DataFrame:
-        """Decide every sample once per lower bound, numbered by ``step`` from 0.
+    def sweep(self, evidence: DataFrame, min_ratios: Sequence[float], by: str) -> DataFrame:
+        """``n``, ``correct`` and ``accuracy`` per value of ``by`` and lower bound on the shares.
 
-        The model is looked up once for all bounds, and the extra rows exist only between this step
-        and the partial aggregate that should follow it.
+        The bounds are numbered by ``step`` from 0. Most samples get the same prediction under all
+        of them. Those are decided once, with no step, and added to every step after counting.
         """
-        grid = F.posexplode(array_literal(min_ratios, "double")).alias("step", "min_ratio")
-        return self.decide(evidence.select("*", grid), "min_ratio")
+        every_step = array_literal(range(len(min_ratios)), "int")
+        min_ratio = F.get(array_literal(min_ratios, "double"), "step")
+        steps = F.when(~self._is_settled(max(min_ratios)), every_step)
+        cases = (
+            compute_once(evidence, {by: F.col(by), "steps": steps})
+            .withColumn("step", F.explode_outer("steps"))
+            .withColumn("min_ratio", F.zeroifnull(min_ratio))
+        )
+        counted_steps = F.when(F.isnull("step"), every_step).otherwise(F.array("step"))
+        return with_accuracy(
+            accuracy_by(self.decide(cases, "min_ratio"), by, "step")
+            .withColumn("step", F.explode(counted_steps))
+            .groupBy(by, "step", min_ratio.alias("min_ratio"))
+            .agg(F.sum("n").alias("n"), F.sum("correct").alias("correct"))
+        )
+
+    def _is_settled(self, largest_min_ratio: float) -> Column:
+        """Whether one class wins under every lower bound up to the given one.
+
+        Clamping can raise a share at most to the bound, and lower it at most to 1 less the bound.
+        A class can win only if its score at best reaches every class's score at worst.
+        """
+        lowered = f"least({{}}, 1 - {largest_min_ratio}D)"
+        raised = f"greatest({{}}, {largest_min_ratio}D)"
+        to_beat = F.greatest(F.lit(0.0), *self._scores(lowered))
+        contends = (best * (1 + TOLERANCE) >= to_beat for best in self._scores(raised))
+        return sum(flag.cast("int") for flag in contends) == 1
+
+    def _scores(self, adjusted: str) -> list[Column]:
+        """Each class's product of shares, with every share put into the SQL template ``adjusted``.
+
+        Unknown alleles are skipped first, since ``greatest`` would turn their null into the bound.
+        Multiplying locus by locus makes the result independent of the order within a locus.
+        """
+
+        def factor(share: str) -> str:
+            return f"if({share} IS NULL, 1, {adjusted.format(share)})"
+
+        def product(name: str) -> Column:
+            loci = (
+                " * ".join(factor(f"{slot}_{name}") for slot in pair)
+                for pair in LOCUS_SLOTS.values()
+            )
+            return F.expr(" * ".join(f"({locus})" for locus in loci))
+
+        return [product(name) for name in self.share_columns]
 
 
 def without_second_copies(samples: DataFrame) -> DataFrame:
     """Blank the second slot of each homozygous locus, so that the allele counts only once."""
-    return samples.withColumns({b: F.nullif(b, a) for a, b in LOCUS_SLOTS.values()})
+    return samples.withColumns(dict(zip(SLOTS, carried_alleles())))

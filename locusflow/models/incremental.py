@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.models.frequency import FrequencyClassifier
-from locusflow.operators.cleaning import label_descent, mark_complete
+from locusflow.operators.cleaning import clean, label_descent, mark_complete
 from locusflow.schema import CLEAN_COLUMNS
 from locusflow.sources.responses import RESPONSE_ORDER
 from locusflow.sources.saved import KeyedTable, Outputs
@@ -35,8 +35,7 @@ class IncrementalModel:
                 "fetched_at": F.lit(None).cast("timestamp"),
                 "fetch_id": F.lit(None).cast("long"),
             }
-            counted = self._as_samples(raw.withColumns(undated)).dropna(subset=list(CLEAN_COLUMNS))
-            self.samples.upsert(counted)
+            self.samples.append(clean(raw, self.classifier.classes).withColumns(undated))
         return self._catch_up()
 
     def apply(self, records: DataFrame, version: int | None = None) -> DataFrame:
@@ -58,7 +57,9 @@ class IncrementalModel:
 
     def _revised_model(self, version: int) -> DataFrame:
         before, after = self.samples.changes(version)
-        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+        signed = after.withColumn("sign", F.lit(1)).unionByName(
+            before.withColumn("sign", F.lit(-1))
+        )
         counts = self.classifier.count(signed, weight=F.col("sign"))
         if self.shares.versions():
             counts = counts.unionByName(self.shares.read().select(counts.columns))

@@ -48,12 +48,17 @@ class NeighbourClassifier:
         """
         zeros = f"array_repeat(0L, {resamples})"
         weights = f"if(label = 0, concat(drawn, {zeros}), concat({zeros}, drawn)) AS weights"
-        cases = f"map_filter(map_from_arrays(sequence(0, {resamples - 1}), undrawn), (i, n) -> n > 0)"
-        query = (pattern_key() * 2 + F.col("label")).alias("query")
-        queries = resampled.select(query, "features", F.expr(cases).alias("cases"))
-        votes = self._vote(queries, resampled.selectExpr("features", weights), resamples).selectExpr(
-            "*", "n * (1 - query % 2) AS n0", "n * (query % 2) AS n1"
+        training = resampled.selectExpr("features", weights)
+
+        # The last bit of a query's id is its true label.
+        undrawn = F.map_from_arrays(array_literal(range(resamples), "int"), "undrawn")
+        queries = resampled.select(
+            (pattern_key() * 2 + F.col("label")).alias("query"),
+            "features",
+            F.map_filter(undrawn, lambda _, samples: samples > 0).alias("cases"),
         )
+        truth = ("n * (1 - query % 2) AS n0", "n * (query % 2) AS n1")
+        votes = self._vote(queries, training, resamples).selectExpr("*", *truth)
 
         grid = local_table(resampled.sparkSession, [(k,) for k in self.neighbour_counts], "k int")
         curve = (

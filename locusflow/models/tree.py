@@ -113,11 +113,11 @@ class Tree:
             )
             for leaf in self.leaves
         ]
-        ddl = "node_id long, carries string, lacks string, predicted_descent string, n long, correct long"
-        return local_table(spark, rows, ddl)
+        rule = "node_id long, carries string, lacks string, predicted_descent string"
+        return local_table(spark, rows, f"{rule}, n long, correct long")
 
     def predict(self, encoded: DataFrame) -> DataFrame:
-        """Add each sample's leaf as ``node_id``, its share of the second class, and its majority."""
+        """Add the ``node_id``, second-class share and majority class of each sample's leaf."""
         leaves = self.leaves
         position = F.array_position(
             array_literal((leaf.node_id for leaf in leaves), "long"), F.col("node_id")

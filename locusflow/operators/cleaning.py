@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.alleles import (
@@ -12,6 +12,7 @@ from locusflow.functions.alleles import (
     two_fields,
     with_locus,
 )
+from locusflow.functions.barriers import compute_once
 from locusflow.functions.descent import descent_of, last_matching_prefix
 from locusflow.functions.literals import all_of, any_of, array_literal
 from locusflow.operators.joins import look_up
@@ -41,7 +42,7 @@ def prefix_loci(rows: DataFrame) -> DataFrame:
 def mark_complete(rows: DataFrame) -> DataFrame:
     """Add ``is_complete`` and clean the slots of complete rows; those of other rows become null."""
     cut = {slot: F.when(F.col("is_complete"), two_fields(slot)) for slot in SLOTS}
-    return prefix_loci(rows.withColumn("is_complete", is_fully_typed()).withColumns(cut))
+    return prefix_loci(compute_once(rows, {"is_complete": is_fully_typed()}).withColumns(cut))
 
 
 def label_descent(raw: DataFrame, descents: Sequence[str] = DESCENTS) -> DataFrame:
@@ -78,20 +79,16 @@ def apply_descent_rules(
     A short rule table becomes one conditional expression. A longer one is joined by equality to
     the beginnings of the ancestry, one for each length that a rule's prefix has.
     """
-    first_rules = rules.select("rule_no", "prefix_text", "descent").take(max_inline_rules + 1)
-    if len(first_rules) > max_inline_rules:
+    ordered = sorted(rules.select("rule_no", "prefix_text", "descent").take(max_inline_rules + 1))
+    if len(ordered) > max_inline_rules:
         return _join_descent_rules(raw, rules)
 
-    def winning(values: list[object], kind: str):
-        choices = [(rule.prefix_text, F.lit(value)) for rule, value in zip(ordered, values)]
-        return last_matching_prefix(F.col("ancestry"), choices).cast(kind)
+    def of_winning_rule(column: str, kind: str) -> Column:
+        choices = [(rule.prefix_text, F.lit(rule[column])) for rule in ordered]
+        return last_matching_prefix(F.col("ancestry"), choices).cast(kind).alias(column)
 
-    ordered = sorted(first_rules)
-    return raw.select(
-        "cellid",
-        winning([rule.rule_no for rule in ordered], "long").alias("rule_no"),
-        winning([rule.descent for rule in ordered], "string").alias("descent"),
-    ).distinct()
+    labels = of_winning_rule("rule_no", "long"), of_winning_rule("descent", "string")
+    return raw.select("cellid", *labels).distinct()
 
 
 def _join_descent_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from locusflow.functions.alleles import carried_alleles
 from locusflow.functions.descent import label_of
-from locusflow.functions.literals import array_literal
+from locusflow.functions.literals import array_literal, local_table
 from locusflow.schema import SLOTS, safe_name
 
 
@@ -24,7 +25,9 @@ class Vocabulary:
     @classmethod
     def from_ranks(cls, top_alleles: DataFrame) -> "Vocabulary":
         """Collect a top-k table with the columns ``rank`` and ``allele``."""
-        return cls(tuple(row.allele for row in sorted(top_alleles.select("rank", "allele").collect())))
+        return cls(
+            tuple(row.allele for row in sorted(top_alleles.select("rank", "allele").collect()))
+        )
 
     def __len__(self) -> int:
         return len(self.alleles)
@@ -48,10 +51,11 @@ class Vocabulary:
         alleles = array_literal(self.alleles, "string")
         if not keep_empty:
             samples = samples.where(F.arrays_overlap(F.array(*SLOTS), alleles))
-        ranks = F.array(*(F.array_position(alleles, F.col(slot)).cast("int") for slot in SLOTS))
+        positions = (F.array_position(alleles, allele) for allele in carried_alleles())
+        ranks = F.array([F.zeroifnull(position).cast("int") for position in positions])
         return samples.withColumns(
             {
-                "features": F.sort_array(F.array_remove(F.array_distinct(ranks), 0)),
+                "features": F.sort_array(F.array_remove(ranks, 0)),
                 "label": label_of(F.col("descent"), classes),
             }
         )
@@ -76,18 +80,22 @@ class Vocabulary:
         ``label_ones`` counts the ones in rows with label 1. An empty table gives counts of 0.
         """
         names = self.feature_names
-        cells = wide.select("label", F.posexplode(F.array(*names).cast("array<int>")).alias("position", "flag"))
-        every_column = wide.sparkSession.range(len(names)).selectExpr("int(id) AS position")
-        position, flag = F.col("position"), F.col("flag")
-        return (
-            cells.unionByName(every_column, allowMissingColumns=True)
-            .groupBy(position)
+        flags = f"posexplode(CAST(array({', '.join(names)}) AS array<int>)) AS (position, flag)"
+        # Nearly all cells are 0, so only the others are counted.
+        counts = (
+            wide.selectExpr("label", flags)
+            .where("flag IS DISTINCT FROM 0")
+            .groupBy(F.expr("position + 1").alias("rank"))
             .agg(
-                (position + 1).alias("rank"),
-                F.get(array_literal(names, "string"), position).alias("feature_name"),
-                F.count_if(flag == 1).alias("ones"),
-                F.count_if(flag == 0).alias("zeros"),
-                F.count_if((flag == 1) & (F.col("label") == 1)).alias("label_ones"),
+                F.count("*").alias("not_zeros"),
+                F.expr("count_if(flag = 1)").alias("ones"),
+                F.expr("count_if(flag = 1 AND label = 1)").alias("label_ones"),
             )
-            .drop("position")
+        )
+        zeros = wide.agg(F.count("*")).scalar() - F.col("not_zeros")
+        return (
+            local_table(wide.sparkSession, enumerate(names, 1), "rank int, feature_name string")
+            .join(counts, "rank", "left")
+            .fillna(0)
+            .select("rank", "feature_name", "ones", zeros.alias("zeros"), "label_ones")
         )

@@ -43,7 +43,10 @@ def count_slices(
     entries = [
         F.struct(
             F.lit(label).alias(name),
-            *(F.count_if(inside & condition).alias(column) for column, condition in counters.items()),
+            *(
+                F.count_if(inside & condition).alias(column)
+                for column, condition in counters.items()
+            ),
         )
         for label, inside in slices.items()
     ]
@@ -108,4 +111,5 @@ def mark_best(
     highest = F.max(figure).over(whole_grid)
     contender = F.when(highest.isNull() | (F.col(figure) >= highest - TOLERANCE), F.col(parameter))
     is_best = F.col(parameter) == prefer(F.col("_contender")).over(whole_grid)
-    return curve.withColumn("_contender", contender).withColumn("is_best", is_best).drop("_contender")
+    contest = curve.withColumn("_contender", contender)
+    return contest.select(*curve.columns, is_best.alias("is_best"))

@@ -32,11 +32,10 @@ def unpivot_alleles(samples: DataFrame) -> DataFrame:
 
 
 def allele_copies(samples: DataFrame) -> DataFrame:
-    """One row per sample and distinct ``allele``, with its 1 or 2 ``copies``. Nothing is shuffled."""
-    allele = F.col("allele")
-    copies = sum((F.col(slot) == allele).cast("int") for slot in SLOTS)
-    carried = samples.withColumn("allele", F.explode(carried_alleles()))
-    return carried.withColumn("copies", copies).drop(*SLOTS)
+    """One row per sample and distinct ``allele``, with its 1 or 2 ``copies``; no shuffle."""
+    copies = F.expr(" + ".join(f"int({slot} = allele)" for slot in SLOTS))
+    carried = samples.withColumn("allele", F.explode(F.array(carried_alleles())))
+    return carried.dropna(subset="allele").withColumn("copies", copies).drop(*SLOTS)
 
 
 def count_descents(samples: DataFrame) -> DataFrame:
@@ -100,7 +99,8 @@ def samples_dropped_by_size(split: DataFrame, ranked: DataFrame) -> DataFrame:
         .agg(F.count_if(~is_test).alias("train_dropped"), F.count_if(is_test).alias("test_dropped"))
     )
     every_rank = ranks.join(per_rank, "rank", "full")
-    return totals_after(every_rank, "rank", ["train_dropped", "test_dropped"]).dropna(subset="allele")
+    dropped = totals_after(every_rank, "rank", ["train_dropped", "test_dropped"])
+    return dropped.dropna(subset="allele")
 
 
 def estimate_diversity(samples: DataFrame) -> DataFrame:
@@ -122,18 +122,19 @@ def estimate_diversity(samples: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.when(is_first_slot, F.col("genotype")), bits).alias("genotypes"),
         )
     )
-    estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("alleles", "genotypes")
+    estimates = sketches.rollup("descent").agg(
+        F.sum("n").alias("n"),
+        F.hll_sketch_estimate(F.hll_union_agg("alleles")).alias("alleles"),
+        F.hll_sketch_estimate(F.hll_union_agg("genotypes")).alias("genotypes"),
     )
-    return sketches.rollup("descent").agg(F.sum("n").alias("n"), *estimates).fillna({"descent": "all"})
+    return estimates.fillna({"descent": "all"})
 
 
 def unknown_alleles(typings: DataFrame, known: DataFrame) -> DataFrame:
     """The alleles of cleaned, distinct typings that ``known`` lacks, with where they were seen."""
     vocabulary = stage(known.select("allele").distinct().withColumn("is_known", F.lit(True)))
-    carried = typings.select("subject_id", "received_at", "typing_id", F.explode(carried_alleles()).alias("allele"))
     return (
-        look_up(carried, vocabulary, ["allele"])
+        look_up(allele_copies(typings), vocabulary, ["allele"])
         .where(F.isnull("is_known"))
         .groupBy("allele")
         .agg(

@@ -77,7 +77,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFr
     salts = F.coalesce("_salts", F.lit(1))
     row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
     # A row with a null key matches nothing, so it may go to any partition.
-    salt = F.when(any_of(F.isnull(key) for key in keys), row_hash).otherwise(F.pmod(row_hash, salts))
+    salt = F.when(any_of(map(F.isnull, keys)), row_hash).otherwise(F.pmod(row_hash, salts))
     spread = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     repeated = (
         table.join(hot, keys, "left")

@@ -84,7 +84,9 @@ def _walk_within_rows(links: DataFrame, first_request: str) -> DataFrame:
     requests = F.array_intersect(F.aggregate(F.map_keys(cursors), start, step), F.map_keys(cursors))
     return (
         links.groupBy("listing_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("request", "next_request"))).alias("cursors"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("request", "next_request"))).alias("cursors")
+        )
         .select("listing_id", "cursors", F.explode(requests).alias("request"))
         .select(*_PAGE, F.try_element_at(cursors, "request").alias("next_request"))
     )

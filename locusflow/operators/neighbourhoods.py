@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from locusflow.functions.barriers import compute_once
 from locusflow.operators.joins import look_up
 from locusflow.operators.patterns import LABELS
 from locusflow.schema import SLOTS
@@ -59,7 +60,7 @@ def distance_histograms(
         and ``within1``. Their element i is the weight at squared distance ``nearest + i`` or less.
     """
     layout = _Layout.measure(training, weightings, enough)
-    packed = training.select("features", layout.pack("weights").alias("words"))
+    packed = compute_once(training, {"words": layout.pack("weights")}).drop("weights")
     common = stage(_superset_weights(_subsets(packed, _COMMON_MASKS), layout))
     # No rare subset is a hot key, so one shuffle can serve both aggregates and the join.
     rare = _superset_weights(_subsets(packed, _RARE_MASKS).repartition("subset"), layout)
@@ -75,9 +76,8 @@ def distance_histograms(
         "subset_size", F.coalesce("subset_size", "rare_size")
     )
     renaming = {f"size{size}": f"common{size}" for size in layout.sizes}
-    matches = look_up(expanded, common, ["subset"], [renaming]).withColumns(
-        {name: F.coalesce(name, renamed) for name, renamed in renaming.items()}
-    )
+    words = {name: F.coalesce(name, renamed) for name, renamed in renaming.items()}
+    matches = compute_once(look_up(expanded, common, ["subset"], [renaming]), words)
     return _include_and_exclude(matches, layout)
 
 
@@ -101,7 +101,9 @@ class _Layout:
 
     @classmethod
     def measure(cls, training: DataFrame, weightings: int, enough: int) -> "_Layout":
-        counters = training.selectExpr("size(features) AS size", "posexplode(weights) AS (i, weight)")
+        counters = training.selectExpr(
+            "size(features) AS size", "posexplode(weights) AS (i, weight)"
+        )
         totals = np.zeros((_MAX_SIZE + 1, len(LABELS), weightings), np.int64)
         for size, counter, weight in counters.groupBy("size", "i").sum("weight").collect():
             totals[size, *divmod(counter, weightings)] = weight
@@ -123,7 +125,9 @@ class _Layout:
 
     def pack(self, weights: str) -> Column:
         words = (
-            " + ".join(f"shiftleft({weights}[{i}], {lane * self.bits})" for lane, i in enumerate(word))
+            " + ".join(
+                f"shiftleft({weights}[{i}], {lane * self.bits})" for lane, i in enumerate(word)
+            )
             for word in self.words
         )
         return F.expr(f"array({', '.join(words)})")
@@ -161,7 +165,9 @@ def _subsets(
     key = _subset_key(lambda position: f"getbit(mask, {position}) = 1")
     return (
         patterns.withColumn("mask", explode(F.expr(f"get(array({by_size}), size(features))")))
-        .withColumns({"subset": F.when(F.isnotnull("mask"), key), "subset_size": F.bit_count("mask")})
+        .withColumns(
+            {"subset": F.when(F.isnotnull("mask"), key), "subset_size": F.bit_count("mask")}
+        )
         .drop("mask")
     )
 

@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from locusflow.functions.barriers import compute_once
+
 LABELS = (0, 1)
 
 
@@ -55,12 +57,13 @@ def gram_matrices(
     """
     width = vocabulary_size + 1
     names = [f"weight{position}" for position in range(len(weights))]
+    per_row = {
+        group: F.col(group),
+        "terms": F.array_prepend("features", 0),
+        **dict(zip(names, weights)),
+    }
     entries = (
-        patterns.select(
-            group,
-            F.array_prepend("features", 0).alias("terms"),
-            *(weight.alias(name) for weight, name in zip(weights, names)),
-        )
+        compute_once(patterns, per_row)
         .selectExpr("*", "explode_outer(terms) AS i")
         .selectExpr("*", "explode_outer(terms) AS j")
         .where("i <= j")

@@ -44,7 +44,7 @@ def profile_slots(raw: DataFrame) -> DataFrame:
 
 
 def unmatched_ancestries(raw: DataFrame) -> DataFrame:
-    """The ancestry texts without a descent, ranked by the fully typed samples that each one costs."""
+    """The ancestry texts without a descent, ranked by the fully typed samples that they cost."""
     unmatched = label_descent(raw).where(F.isnotnull("ancestry") & F.isnull("descent"))
     samples = unmatched.select("cellid", "ancestry", is_fully_typed().alias("is_complete"))
     texts = (
@@ -81,7 +81,9 @@ def count_stages(raw: DataFrame, classes: Sequence[str], test_fraction: Fraction
     kept = 1 - test_fraction
     sizes = {label: F.count_if(complete & (descent == label)) for label in sorted(classes)}
     training = {
-        class_column("train", label): F.call_function("div", size * kept.numerator, F.lit(kept.denominator))
+        class_column("train", label): F.call_function(
+            "div", size * kept.numerator, F.lit(kept.denominator)
+        )
         for label, size in sizes.items()
     }
     counts = {
@@ -105,7 +107,9 @@ def _identified_lines(lines: DataFrame) -> DataFrame:
 def repeated_ids(lines: DataFrame) -> DataFrame:
     """The ids on two or more parsed CSV lines, with their numbers of raw and cleaned versions."""
     lines_per_version = _identified_lines(lines).groupBy("file_name", *RAW_COLUMNS).count()
-    marked = label_descent(mark_complete(lines_per_version.withColumn("raw", F.struct(*RAW_COLUMNS))))
+    marked = label_descent(
+        mark_complete(lines_per_version.withColumn("raw", F.struct(*RAW_COLUMNS)))
+    )
     survives = F.col("is_complete") & F.isnotnull("descent")
     return (
         marked.groupBy("cellid")

@@ -81,7 +81,7 @@ def _last_test_samples(
 
 
 def stable_split(samples: DataFrame, test_fraction: Fraction, seed: int) -> DataFrame:
-    """Add ``is_test`` from the id alone: sizes are approximate, but no sample ever changes sides."""
+    """Add ``is_test`` from the id alone: sizes are approximate, but no sample changes sides."""
     threshold = math.ceil(test_fraction * 2**HASH_BITS)
     return samples.withColumn("is_test", seeded_hash(seed, "split", "cellid") < threshold)
 

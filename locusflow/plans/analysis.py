@@ -44,12 +44,17 @@ def method_accuracies(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Put the four classifiers' training and test accuracies in one table, to show overfitting."""
-    return _accuracy_per_method(Study.load(spark, data_dir, settings))
+    study = Study.load(spark, data_dir, settings)
+    study.fit_all()
+    return _accuracy_per_method(study)
 
 
-def model_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count each classifier's right predictions per class, on the same encoded test samples."""
     study = Study.load(spark, data_dir, settings)
+    study.fit_all()
     methods = {
         "tree": study.tree.predict,
         "knn": study.predict_by_tuned_knn,
@@ -79,14 +84,17 @@ def full_analysis(
     cleaned = outputs.save("cleaned", clean(raw))
     study = Study(select_cohort(cleaned, settings.classes), settings)
 
-    save_exploration(cleaned, study, outputs)
+    study.fit_all(
+        lambda: save_exploration(cleaned, study, outputs),
+        lambda: outputs.save("fold_accuracies", study.fold_accuracies()),
+    )
     outputs.save("tree_nodes", study.tree.node_table(spark))
     outputs.save("logistic_coefficients", study.logistic.coefficient_table(spark))
     outputs.save("allele_shares", study.allele_shares)
     outputs.save("knn_tuning_curve", study.knn_curve)
     clamps = outputs.save("clamp_sweep", study.clamp_curve())
     methods = outputs.save("method_accuracies", _accuracy_per_method(study))
-    folds = outputs.save("fold_accuracies", study.fold_accuracies())
+    folds = outputs.table("fold_accuracies").read()
     counts = outputs.table("sample_counts").read()
 
     on_test = F.col("eval_set") == "test"

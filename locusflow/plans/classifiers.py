@@ -100,7 +100,9 @@ def approx_knn_predict(
     return predictions.select("cellid", "descent", "predicted_descent")
 
 
-def knn_tuning_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def knn_tuning_curve(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rate each number of neighbours by bootstrap accuracy and kappa, and mark the best."""
     return Study.load(spark, data_dir, settings).knn_curve
 
@@ -128,7 +130,9 @@ def logistic_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return Study.load(spark, data_dir, settings).logistic.coefficient_table(spark)
 
 
-def logistic_predict(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def logistic_predict(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give every encoded sample its probability of the second class, and its predicted class."""
     study = Study.load(spark, data_dir, settings)
     probability = class_column("p", settings.classes[1])
@@ -155,7 +159,8 @@ def logistic_bootstrap(
     # A resample's optimum is near that of all samples, which is found at a fraction of the cost.
     fits = fit_per_group(drawn, "resample", resamples, start=study.logistic.coefficients or [0.0])
     grid = local_table(spark, [(number,) for number in resamples], "resample int")
-    return grid.join(evaluate_per_group(undrawn, "resample", fits), "resample", "left").fillna(0, "n")
+    figures = evaluate_per_group(undrawn, "resample", fits)
+    return grid.join(figures, "resample", "left").fillna(0, "n")
 
 
 def vocabulary_size_sweep(

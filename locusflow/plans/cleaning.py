@@ -46,7 +46,7 @@ def filter_cohort(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def allele_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each allele column: missing, invalid and rewritten values, and the commonest fault."""
+    """Profile each slot: missing, invalid and rewritten values, and the commonest fault."""
     return quality.profile_slots(read_table(spark, data_dir, "raw_cells"))
 
 

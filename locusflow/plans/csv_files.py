@@ -26,14 +26,16 @@ def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return export.replace(read_table(spark, data_dir, "raw_cells"))
 
 
-def materialize_once(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def materialize_once(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Freeze the distinct raw samples as ``raw_csv``; later runs return that snapshot unchanged."""
     snapshot = SavedRawCsv(spark, Outputs(spark, output_dir).folder("raw_csv"))
     return snapshot.build_once(lambda: read_table(spark, data_dir, "raw_cells").distinct())
 
 
 def repeated_cellids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids on several CSV lines, and whether those lines agree before and after cleaning."""
+    """List the ids on several CSV lines, and whether they agree before and after cleaning."""
     return repeated_ids(_parsed_lines(spark, data_dir))
 
 

@@ -117,7 +117,9 @@ def resume_download(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     failed = F.isnotnull("error")
     added = table.append(records.where(~failed).select(*RAW_COLUMNS))
-    pending = outputs.save("pending_ids", records.where(failed).select("cellid", "attempts", "error"))
+    pending = outputs.save(
+        "pending_ids", records.where(failed).select("cellid", "attempts", "error")
+    )
     return (
         kept.withColumn("status", F.lit("kept"))
         .unionByName(added.withColumn("status", F.lit("added")))

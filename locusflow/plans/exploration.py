@@ -138,9 +138,13 @@ def save_exploration(cleaned: DataFrame, study: Study, outputs: Outputs) -> Data
     class_section = F.when(F.col("descent") == first, class_column("top", first)).otherwise(
         class_column("top", second)
     )
-    per_class = top_alleles(carrier_frequencies(study.training, ["descent"]), TOP_PER_CLASS, "descent")
+    per_class = top_alleles(
+        carrier_frequencies(study.training, ["descent"]), TOP_PER_CLASS, "descent"
+    )
     sections = [
-        frequencies.count_descents(cleaned).select(F.lit("descents"), "rank", "descent", "n", F.lit(None)),
+        frequencies.count_descents(cleaned).select(
+            F.lit("descents"), "rank", "descent", "n", F.lit(None)
+        ),
         study.top_alleles.select(F.lit("top_alleles"), "rank", "allele", "n", "percentage"),
         per_class.select(class_section, "rank", "allele", "n", "percentage"),
     ]

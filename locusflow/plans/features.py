@@ -39,7 +39,7 @@ def vocabulary_coverage(
 def semi_join_vocabulary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List the slots of the split cohort that hold a vocabulary allele: the encoding in long form."""
+    """List the cohort's slots that hold a vocabulary allele: the encoding in long form."""
     study = Study.load(spark, data_dir, settings)
     slots = matching_rows(unpivot_alleles(study.split), stage(study.top_alleles.select("allele")))
     return slots.select("cellid", "descent", "is_test", "slot", "allele")
@@ -48,7 +48,9 @@ def semi_join_vocabulary(
 def multi_hot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Encode each sample as a text of flags, one per vocabulary allele."""
     study = Study.load(spark, data_dir, settings)
-    return study.encoded.select("cellid", "is_test", "label", study.vocabulary.flags().alias("flags"))
+    return study.encoded.select(
+        "cellid", "is_test", "label", study.vocabulary.flags().alias("flags")
+    )
 
 
 def pivot_alleles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,7 +8,6 @@ from locusflow.functions.literals import any_of, array_literal
 from locusflow.models.frequency import FrequencyClassifier, without_second_copies
 from locusflow.operators.cleaning import clean
 from locusflow.operators.evaluation import (
-    accuracy_by,
     accuracy_by_set,
     class_slices,
     count_slices,
@@ -74,7 +73,9 @@ def holdout_evaluation(
     held_out = F.col("is_test")
     predictions = study.frequency.predict(split, stage(study.frequency.fit(split.where(~held_out))))
     counters = {"n_train": ~held_out, "n": held_out, "correct": held_out & is_correct()}
-    return with_accuracy(count_slices(predictions, "descent", class_slices(settings.classes), counters))
+    return with_accuracy(
+        count_slices(predictions, "descent", class_slices(settings.classes), counters)
+    )
 
 
 def clamp_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,7 +88,9 @@ def frequency_cv(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return Study.load(spark, data_dir, settings).fold_accuracies()
 
 
-def cv_mean_accuracy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cv_mean_accuracy(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give the mean cross-validated accuracy, and whether it meets the goal."""
     return summarise_folds(frequency_cv(spark, data_dir, settings), settings.accuracy_goal)
 
@@ -99,15 +102,16 @@ def frequency_cv_predictions(
     study = Study.load(spark, data_dir, settings)
     scores = study.frequency.score_columns
     predictions = study.frequency.decide(study.out_of_fold_evidence)
-    return predictions.select("cellid", "fold", "descent", "known_slots", *scores, "predicted_descent")
+    return predictions.select(
+        "cellid", "fold", "descent", "known_slots", *scores, "predicted_descent"
+    )
 
 
 def clamp_sweep_cv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Choose the lower bound on the shares by cross-validation; ties go to the smallest."""
     study = Study.load(spark, data_dir, settings)
-    predictions = study.frequency.sweep(study.out_of_fold_evidence, settings.min_ratios)
     curve = (
-        accuracy_by(predictions, "step", "min_ratio", "fold")
+        study.frequency.sweep(study.out_of_fold_evidence, settings.min_ratios, by="fold")
         .groupBy("step", "min_ratio")
         .agg(F.sum("correct").alias("correct"), F.avg("accuracy").alias("mean_accuracy"))
     )
@@ -117,13 +121,15 @@ def clamp_sweep_cv(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def homozygote_weighting_cv(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compare counting a homozygous allele ``twice`` with counting it ``once``, on the same folds."""
+    """Compare counting a homozygous allele ``twice`` and ``once``, on the same folds."""
     study = Study.load(spark, data_dir, settings)
     folded = study.folded.withColumn("homozygous", any_of(map(is_homozygous, LOCUS_SLOTS)))
     variants = folded.withColumn("weighting", F.lit("twice")).unionByName(
         without_second_copies(folded).withColumn("weighting", F.lit("once"))
     )
-    predictions = study.frequency.decide(study.frequency.attach_out_of_fold(variants, ["weighting"]))
+    predictions = study.frequency.decide(
+        study.frequency.attach_out_of_fold(variants, ["weighting"])
+    )
     counters = {
         "correct": is_correct(),
         "n_homozygous": F.col("homozygous"),
@@ -165,7 +171,9 @@ def approx_score_quantiles(
     """
     first, second = map(F.col, FrequencyClassifier(settings.classes).score_columns)
     share = f"{safe_name(settings.classes[1])}_share"
-    quantiles = F.percentile_approx(share, [p / 100 for p in SCORE_PERCENTILES], _PERCENTILE_ACCURACY)
+    quantiles = F.percentile_approx(
+        share, [p / 100 for p in SCORE_PERCENTILES], _PERCENTILE_ACCURACY
+    )
     percentile = F.get(array_literal(SCORE_PERCENTILES, "int"), "position").alias("percentile")
     return (
         frequency_cv_predictions(spark, data_dir, settings)

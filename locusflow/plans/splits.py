@@ -11,7 +11,9 @@ from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.tables import read_table
 
 
-def stratified_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Hold out an exact, reproducible share of each class as test samples."""
     return Study.load(spark, data_dir, settings).split.select("cellid", "descent", "is_test")
 
@@ -30,7 +32,9 @@ def class_sizes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return split.groupBy(eval_set(), "descent").agg(F.count("*").alias("n"))
 
 
-def stratified_folds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stratified_folds(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Assign every cohort sample to a cross-validation fold, evenly within each class."""
     return Study.load(spark, data_dir, settings).folded.select("cellid", "descent", "fold")
 

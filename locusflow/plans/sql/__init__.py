@@ -19,7 +19,9 @@ def statements() -> dict[str, str]:
 
     def dependencies(name: str) -> dict[str, list[str]]:
         used = sorted(bodies.keys() & re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", bodies[name]))
-        return {name: used} | {key: value for other in used for key, value in dependencies(other).items()}
+        return {name: used} | {
+            key: value for other in used for key, value in dependencies(other).items()
+        }
 
     def assemble(name: str) -> str:
         steps = TopologicalSorter(dependencies(name)).static_order()

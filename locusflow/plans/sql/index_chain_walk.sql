@@ -25,4 +25,5 @@ SELECT ends.listing_id,
         WHERE other.listing_id = ends.listing_id AND other.error IS NULL
     ) - len(read) AS pages_unreached
 FROM ends
-LEFT JOIN index_page_audit AS page ON page.listing_id = ends.listing_id AND page.request = ends.request
+LEFT JOIN index_page_audit AS page
+    ON page.listing_id = ends.listing_id AND page.request = ends.request

@@ -5,7 +5,8 @@ UNION ALL
 SELECT cellid,
     CASE
         WHEN cellid NOT IN (SELECT cellid FROM raw_cells) THEN 'inserted'
-        WHEN cellid IN (SELECT cellid FROM (FROM incoming INTERSECT FROM raw_cells)) THEN 'unchanged'
+        WHEN cellid IN (SELECT cellid FROM (FROM incoming INTERSECT FROM raw_cells))
+            THEN 'unchanged'
         ELSE 'updated'
     END,
     ancestry, COLUMNS('hla_.*')

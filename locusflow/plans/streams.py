@@ -25,7 +25,9 @@ def _pinned_model(outputs: Outputs, data_dir: str, settings: Settings) -> DataFr
     return outputs.table("allele_shares").build_once(fit)
 
 
-def stream_raw_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_raw_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each sample's newest record in a saved table as responses arrive, in any order."""
     outputs, stream = Outputs(spark, output_dir), stream_table(spark, data_dir, "cell_responses")
     responses.start_raw_table(stream, outputs).awaitTermination()

@@ -1,8 +1,10 @@
 """The chain of intermediate results that the jobs on the two-class cohort share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,9 @@ class Study:
     @cached_property
     def split(self) -> DataFrame:
         """The cohort with ``is_test``."""
-        return sampling.stratified_split(self.cohort, self.settings.test_fraction, self.settings.seed)
+        return sampling.stratified_split(
+            self.cohort, self.settings.test_fraction, self.settings.seed
+        )
 
     @cached_property
     def training(self) -> DataFrame:
@@ -130,12 +134,34 @@ class Study:
         """The folded cohort with, for every slot, the shares fitted on the other folds."""
         return self.frequency.attach_out_of_fold(self.folded)
 
+    def fit_all(self, *other_steps: Callable[[], object]) -> None:
+        """Fit the four classifiers side by side, along with other independent steps.
+
+        The tree and the regression are long chains of small Spark jobs, which would leave most of
+        a cluster idle if they ran alone.
+        """
+        # What the steps share is computed first, so that no two threads compute it.
+        _ = self.patterns
+        steps = [
+            lambda: self.best_k,
+            lambda: self.tree,
+            lambda: self.logistic,
+            lambda: self.evidence,
+            *other_steps,
+        ]
+        with ThreadPoolExecutor(len(steps)) as pool:
+            running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+            for step in running:
+                step.result()
+
     def clamp_curve(self) -> DataFrame:
         """The frequency classifier's accuracy per side of the split and lower bound on shares."""
         ratios = self.settings.min_ratios
-        cells = [(side, step, ratio) for side in split_slices() for step, ratio in enumerate(ratios)]
+        cells = [
+            (side, step, ratio) for side in split_slices() for step, ratio in enumerate(ratios)
+        ]
         grid = local_table(self.spark, cells, "eval_set string, step int, min_ratio double")
-        figures = accuracy_by(self.frequency.sweep(self.evidence, ratios), "is_test", "step")
+        figures = self.frequency.sweep(self.evidence, ratios, by="is_test")
         measured = figures.select(eval_set(), "step", "n", "correct", "accuracy")
         return grid.join(measured, ["eval_set", "step"], "left").fillna(0, ["n", "correct"])
 

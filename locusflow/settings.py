@@ -40,7 +40,9 @@ class Settings:
 
     def __post_init__(self) -> None:
         requirements = {
-            "classes must be two different descents": len(set(self.classes)) == 2 == len(self.classes),
+            "classes must be two different descents": (
+                len(self.classes) == len(set(self.classes)) == 2
+            ),
             "test_fraction must lie strictly between 0 and 1": 0 < self.test_fraction < 1,
             "folds must be at least 2": self.folds >= 2,
             "vocabulary_size must be positive": self.vocabulary_size >= 1,

@@ -36,7 +36,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 def audit_pages(parsed: DataFrame) -> DataFrame:
     """One row per page with its error, its numbers of entries and distinct ids, and its cursor."""
     ids = F.array_size(F.array_distinct("cellids")).alias("ids")
-    return parsed.select("listing_id", "request", "error", "entries", ids, "next_request").distinct()
+    return parsed.select(
+        "listing_id", "request", "error", "entries", ids, "next_request"
+    ).distinct()
 
 
 def listed_ids(parsed: DataFrame) -> DataFrame:

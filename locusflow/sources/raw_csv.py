@@ -1,13 +1,14 @@
-"""The raw table as CSV: a lossless export, and a strict line reader for files of unknown quality."""
+"""The raw table as CSV: a lossless export, and readers for files of unknown quality."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from locusflow.functions.barriers import compute_once
 from locusflow.operators.joins import look_up
 from locusflow.schema import RAW_COLUMNS, RAW_SCHEMA, SLOTS
 from locusflow.sources.scratch import stage
 
-# The file format: upper-case slot names in the header, NA for a missing value, inner quotes doubled.
+# The file format: upper-case slot names in the header, NA for missing, inner quotes doubled.
 HEADER = ("cellid", "ancestry", *(slot.upper() for slot in SLOTS))
 MISSING = "NA"
 _DIALECT = {
@@ -79,9 +80,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD))
-    split = lines.where((F.col("line_no") != 1) & (text != "")).withColumn(
-        "fields", F.explode(F.array(fields))
-    )
+    split = compute_once(lines.where((F.col("line_no") != 1) & (text != "")), {"fields": fields})
     malformed = (F.size("fields") != len(RAW_SCHEMA)) | (F.array_join("fields", ",") != text)
 
     def value(position: int) -> Column:
@@ -90,7 +89,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         is_present = ~F.col("malformed") & ~field.isin(MISSING, f'"{MISSING}"')
         return F.when(is_present, F.when(field.startswith('"'), inner).otherwise(field))
 
-    return split.withColumn("malformed", malformed).select(
+    return compute_once(split, {"malformed": malformed}).select(
         "file_name",
         "line_no",
         "line_text",

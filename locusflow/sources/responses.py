@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from locusflow.functions.barriers import compute_once
 from locusflow.functions.json_values import id_text, text_list, with_document
 from locusflow.operators.merging import latest_per_key
 from locusflow.schema import LOCUS_SLOTS, RAW_VALUES
@@ -24,25 +25,26 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     """Add ``error``, the ancestry and the first two alleles of each locus to every response.
 
     ``error`` is ``http`` for a failed request, ``malformed`` unless the body is the JSON record of
-    the id that was asked for, and null for a usable response. Only usable responses have values.
-    Repeated rows stay repeated, so this works on streams as well.
+    the id that was asked for, and null for a usable response. Only usable responses have values,
+    and only the others keep their body. Repeated rows stay repeated, so this also suits streams.
     """
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
     is_own_record = id_text(F.col("document.cellid")) == F.col("cellid")
     error = F.when(~succeeded, "http").when(is_own_record, None).otherwise("malformed")
 
-    values = {"ancestry": F.get(text_list(F.col("document.source.ancestry")), 0)}
-    for locus, slots in LOCUS_SLOTS.items():
-        alleles = text_list(F.col(f"document.typing.{locus}"))
-        values.update({slot: F.get(alleles, position) for position, slot in enumerate(slots)})
+    parsed = with_document(responses, F.when(succeeded, F.col("body")), RECORD_SCHEMA)
+    members = {"ancestry": "source.ancestry", **{locus: f"typing.{locus}" for locus in LOCUS_SLOTS}}
+    lists = {name: text_list(F.col(f"document.{path}")) for name, path in members.items()}
 
     usable = F.isnull("error")
+    values = {"ancestry": F.get("ancestry", 0)}
+    for locus, slots in LOCUS_SLOTS.items():
+        values.update({slot: F.get(locus, position) for position, slot in enumerate(slots)})
     return (
-        with_document(responses, F.when(succeeded, F.col("body")), RECORD_SCHEMA)
-        .withColumn("error", error)
+        compute_once(parsed, {"error": error, **lists})
         .withColumns({name: F.when(usable, value) for name, value in values.items()})
         .withColumn("body", F.when(~usable, F.col("body")))
-        .drop("document")
+        .drop("document", *LOCUS_SLOTS)
     )
 
 
@@ -54,7 +56,9 @@ def usable_records(flattened: DataFrame) -> DataFrame:
 def unusable_responses(flattened: DataFrame) -> DataFrame:
     """The failed attempts, each once and with the body as it was received."""
     failed = flattened.where(F.isnotnull("error"))
-    return failed.select("fetch_id", "cellid", "fetched_at", "http_status", "error", "body").distinct()
+    return failed.select(
+        "fetch_id", "cellid", "fetched_at", "http_status", "error", "body"
+    ).distinct()
 
 
 def latest_records(flattened: DataFrame) -> DataFrame:

@@ -12,43 +12,40 @@ output by superseding it. A table has one writer at a time.
 
 import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.operators.joins import matching_rows
 from locusflow.operators.merging import latest_per_key
-from locusflow.sources.filesystem import finished_folders
+from locusflow.sources.filesystem import exists, finished_folders
 from locusflow.sources.raw_csv import read_raw_csv, write_raw_csv
 from locusflow.sources.scratch import scratch_path
 
-_FOLDER_NAME = re.compile(r"(\d+)-(full|part)-\w+")
+_FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>full|part)-\w+")
 _FEWEST_PARTS_TO_COMPACT = 8
 
 
-class _Writes(NamedTuple):
-    """The folders of a table's complete writes, by version."""
-
-    full: dict[int, str]
-    part: dict[int, str]
-
-
 class SavedTable:
     """A Parquet table that can be replaced or appended to atomically.
 
     Writers that may repeat themselves, such as a stream replaying a batch, pass the ``version``
     they mean to write; the write is skipped if that version is already complete.
+
+    The folder is listed once, so an instance sees the table as it was then, plus its own writes.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._writes: dict[str, dict[int, str]] = {"full": {}, "part": {}}
+        for name in finished_folders(spark, path):
+            if match := _FOLDER_NAME.fullmatch(name):
+                self._writes[match["kind"]].setdefault(int(match["version"]), f"{path}/{name}")
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first; empty if the table does not exist yet."""
-        writes = self._writes()
-        return sorted({*writes.full, *writes.part})
+        return sorted({*self._writes["full"], *self._writes["part"]})
 
     def version(self) -> int:
         """The latest complete version, or 0 if there is none."""
@@ -70,29 +67,24 @@ class SavedTable:
         """Read the table, first filling it with ``build()`` unless a complete copy exists."""
         return self.read() if self.versions() else self.replace(build())
 
-    def _writes(self) -> _Writes:
-        found = {"full": {}, "part": {}}
-        for name in finished_folders(self.spark, self.path):
-            if match := _FOLDER_NAME.fullmatch(name):
-                found[match[2]].setdefault(int(match[1]), f"{self.path}/{name}")
-        return _Writes(**found)
-
     def _folders(self, version: int) -> list[str]:
         """The folders that made up the table at a version."""
-        writes = self._writes()
-        base = max((number for number in writes.full if number <= version), default=0)
-        parts = [folder for number, folder in writes.part.items() if base < number <= version]
-        if not base and not parts:
+        full, parts = self._writes["full"], self._writes["part"]
+        base = max((number for number in full if number <= version), default=0)
+        added = [folder for number, folder in parts.items() if base < number <= version]
+        if not base and not added:
             raise FileNotFoundError(f"no complete copy of a table in {self.path}")
-        return [writes.full[base], *parts] if base else parts
+        return [full[base], *added] if base else added
 
     def _commit(self, kind: str, rows: DataFrame, version: int | None) -> DataFrame:
-        version = version or self.version() + 1
-        folder = getattr(self._writes(), kind).get(version)
-        if folder is None:
+        version, written = version or self.version() + 1, self._writes[kind]
+        if version not in written:
             folder = f"{self.path}/{version:010d}-{kind}-{uuid4().hex[:12]}"
             self._store(rows, folder)
-        return self._load([folder], like=rows)
+            if not exists(self.spark, f"{folder}/_SUCCESS"):
+                raise RuntimeError("saved tables need a committer that writes _SUCCESS markers")
+            written[version] = folder
+        return self._load([written[version]], like=rows)
 
     def _store(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
@@ -135,13 +127,13 @@ class KeyedTable(SavedTable):
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert new keys and replace older rows. Rows older than the saved ones change nothing."""
         self.append(self._current(rows), version)
-        latest, compacted = self.version(), max(self._writes().full, default=0)
+        latest, compacted = self.version(), max(self._writes["full"], default=0)
         if latest - compacted >= max(compacted, _FEWEST_PARTS_TO_COMPACT):
             self.replace(self.read(), latest)
 
     def changes(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The current rows of the keys that an upsert named, just before and just after it."""
-        upserted = self._load([self._writes().part[version]])
+        upserted = self._load([self._writes["part"][version]])
         if version == self.versions()[0]:
             return upserted.limit(0), upserted
         earlier = self._load(self._folders(version - 1), like=upserted)

@@ -4,13 +4,14 @@ Each application works in a new subfolder of its own, which is removed when the
 """
 
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.sources.filesystem import make_transient_folder
 
+_own_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The configured checkpoint folder; in local mode, the temporary folder if there is none."""
@@ -18,21 +19,19 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] == "local":
+    if context.master.startswith("local"):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
-@cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    path = f"{parent}/locusflow-{uuid4().hex}"
-    make_transient_folder(spark, path)
-    return path
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage that lasts as long as the application."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    parent = shared_folder(spark)
+    if parent not in _own_folders:
+        folder = f"{parent}/locusflow-{uuid4().hex}"
+        make_transient_folder(spark, folder)
+        _own_folders[parent] = folder
+    return f"{_own_folders[parent]}/{purpose}-{uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -128,7 +128,9 @@ def download_outstanding(
 
     for instalment in range(instalments):
         version = log.version() + 1
-        answers = fetch_responses(scheduled.where(F.col("instalment") == instalment), fetcher, policy)
+        answers = fetch_responses(
+            scheduled.where(F.col("instalment") == instalment), fetcher, policy
+        )
         fetch_id = F.monotonically_increasing_id() + (version << _SERIAL_BITS)
         responses = answers.select(
             fetch_id.alias("fetch_id"),

@@ -52,7 +52,7 @@ def start_batches(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            # State is committed only if the batch is read in full, even when every write is skipped.
+            # State is committed only if the batch is read in full, even if every write is skipped.
             batch.count()
             write(batch, batch_id + 1)
         finally:

@@ -37,7 +37,9 @@ def start_raw_table(
         quarantine.append(unusable_responses(batch), version)
         records.upsert(usable_records(batch), version)
 
-    return start_batches(flatten_responses(responses), write, outputs.folder("checkpoint"), interval)
+    return start_batches(
+        flatten_responses(responses), write, outputs.folder("checkpoint"), interval
+    )
 
 
 def start_download_progress(
@@ -48,10 +50,8 @@ def start_download_progress(
 
     # A response states one fact about its attempt and, if usable, one about its sample. Both kinds
     # are counted once per hour, so they can share one state store.
-    attempt = F.struct(
-        F.coalesce("error", F.lit("usable")).alias("kind"), F.col("fetch_id").cast("string").alias("id")
-    )
-    sample = F.struct(F.when(F.isnull("error"), "sample").alias("kind"), F.col("cellid").alias("id"))
+    attempt = F.expr("struct(coalesce(error, 'usable') AS kind, string(fetch_id) AS id)")
+    sample = F.expr("struct(if(error IS NULL, 'sample', NULL) AS kind, cellid AS id)")
     facts = (
         flatten_responses(responses)
         .select(utc_hour("fetched_at").alias("hour_start"), F.inline(F.array(attempt, sample)))

@@ -13,7 +13,9 @@ from locusflow.streaming.batches import add_to_totals, first_deliveries, start_b
 
 
 def _distinct_typings(typings: DataFrame, *keep: str) -> DataFrame:
-    return first_deliveries(mark_complete(typings).select("typing_id", *keep, "is_complete", *SLOTS))
+    return first_deliveries(
+        mark_complete(typings).select("typing_id", *keep, "is_complete", *SLOTS)
+    )
 
 
 def _score(batch: DataFrame, classifier: FrequencyClassifier, model: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def start_daily_counts(
     outputs: Outputs,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``daily_predictions``: typings per UTC day and outcome. Late ones correct their own day."""
+    """Keep ``daily_predictions``: typings per UTC day and outcome, however late they arrive."""
     daily = outputs.table("daily_predictions")
 
     def write(batch: DataFrame, version: int) -> None:
