@@ -89,8 +89,7 @@ def leaf_of(nodes: dict, flags) -> int:
 
 def neighbour_votes(queries, x, y, weights, ks) -> dict:
     """Compare all pairs. Maps k to the arrays (radius, votes for 0, votes for 1)."""
-    overlaps = (queries.astype(np.float32) @ x.T.astype(np.float32)).astype(np.int8)
-    distances = queries.sum(axis=1, dtype=np.int8)[:, None] + x.sum(axis=1, dtype=np.int8) - 2 * overlaps
+    distances = queries.sum(axis=1)[:, None] + x.sum(axis=1) - (2.0 * queries @ x.T).astype(int)
     histograms = [np.bincount(2 * row + y, weights, 26).reshape(13, 2) for row in distances]
     within = np.cumsum(histograms, axis=1).astype(int)
     votes = {}
@@ -135,7 +134,9 @@ def logistic(x, y, weights=None) -> np.ndarray:
     for _ in range(200):
         p = np.exp(-np.logaddexp(0, -design @ coefficients))
         hessian = design.T @ (design * (weights * p * (1 - p))[:, None])
-        step = np.linalg.solve(hessian + 1e-9 * np.eye(len(hessian)), design.T @ (weights * (y - p)))
+        step = np.linalg.solve(
+            hessian + 1e-9 * np.eye(len(hessian)), design.T @ (weights * (y - p))
+        )
         while log_loss(coefficients + step, x, y, weights) > loss + 1e-15:
             step /= 2
         coefficients, previous = coefficients + step, loss

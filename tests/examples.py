@@ -85,7 +85,15 @@ def write_odd_tables(data_dir: Path) -> None:
     def field(value) -> str:
         return "NA" if value is None else '"' + value.replace('"', '""').replace("\n", " ") + '"'
 
-    texts = ["header", "", "1,2", '7,"open,a,b,c,d,e,f', '8,st"ray,a,b,c,d,e,f', ",,,,,,,", ",,,,,,,,"]
+    texts = [
+        "header",
+        "",
+        "1,2",
+        '7,"open,a,b,c,d,e,f',
+        '8,st"ray,a,b,c,d,e,f',
+        ",,,,,,,",
+        ",,,,,,,,",
+    ]
     texts += [",".join(map(field, row)) for row in flooded(raw[:60])]
     texts += [",".join([cellid, "Asian", *ASIAN_TYPING]) for cellid in ("1", "5", "NA", "001")]
     lines = [(f"f{i % 2}.csv", i // 2 + 1, text) for i, text in enumerate(["header", *texts])]
@@ -111,7 +119,9 @@ def write_odd_tables(data_dir: Path) -> None:
     for fetch_id in range(3, 160):
         cellid, status = str(rng.randrange(220, 310)), rng.choice([200] * 6 + [404, None])
         ancestry = rng.choice(ancestries)
-        responses.append(response(fetch_id, cellid, rng.randrange(6) / 2, ancestry, alleles(), status))
+        responses.append(
+            response(fetch_id, cellid, rng.randrange(6) / 2, ancestry, alleles(), status)
+        )
     add_file(data_dir, "cell_responses", flooded(responses))
 
     typings = [(0, 1, None, at(0), "98:76", "98:76", *ASIAN_TYPING[2:])]
@@ -123,4 +133,6 @@ def write_odd_tables(data_dir: Path) -> None:
     ids = [None, "", " 12", "012", "12.0", "9999", *map(str, range(20, 260, 7))]
     add_file(data_dir, "holdout_ids", flooded([(cellid,) for cellid in ids]))
     rules = [(5, "Asian/", "Mixed"), (1, "", "Any"), (3, "Asian", "A"), (2, "Asian - x", "Hidden")]
-    add_file(data_dir, "descent_rules", [*rules, (4, "E.r", "Dot"), (6, "%", "All"), (7, "Asian/", "B")])
+    add_file(
+        data_dir, "descent_rules", [*rules, (4, "E.r", "Dot"), (6, "%", "All"), (7, "Asian/", "B")]
+    )

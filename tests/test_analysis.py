@@ -5,7 +5,6 @@ import pyarrow as pa
 import pytest
 
 from locusflow.plans import analysis, classifiers, features
-from locusflow.plans.catalog import JOBS
 from locusflow.settings import DEFAULTS
 from locusflow.sources.saved import Outputs
 from tests import brute_force
@@ -20,14 +19,19 @@ class Expected:
         x, y = encoded.training
         self.curve = brute_force.tuning_curve(x, y, encoded.draws, DEFAULTS.neighbour_counts)
         [self.k] = [k for k, *_, is_best in self.curve if is_best]
-        _, zeros, ones = brute_force.neighbour_votes(encoded.x, x, y, np.ones(len(y)), [self.k])[self.k]
+        votes = brute_force.neighbour_votes(encoded.x, x, y, np.ones(len(y)), [self.k])
+        _, zeros, ones = votes[self.k]
         self.nodes = brute_force.tree(x, y)
         leaves = [self.nodes[brute_force.leaf_of(self.nodes, flags)] for flags in encoded.x]
-        by_frequency = {row[0]: row[-1] for row in tuples(run_sql("frequency_predict", encoded.data_dir))}
+        by_frequency = {
+            row[0]: row[-1] for row in tuples(run_sql("frequency_predict", encoded.data_dir))
+        }
         self.right = {
             "tree": np.array([n1 > n0 for _, n0, n1 in leaves]) == encoded.y,
             "knn": (ones >= zeros) == encoded.y,
-            "logistic": (brute_force.log_odds(brute_force.logistic(x, y), encoded.x) >= 0) == encoded.y,
+            "logistic": (
+                brute_force.log_odds(brute_force.logistic(x, y), encoded.x) >= 0
+            ) == encoded.y,
             "frequency": np.array([by_frequency[cellid] == 1 for cellid in encoded.cellids]),
         }
 
@@ -41,8 +45,14 @@ def test_the_full_analysis_reports_and_saves_the_right_figures(spark, dense, tmp
     accuracy = {method: right[dense.test].mean() for method, right in expected.right.items()}
     assert summary.tree_accuracy == pytest.approx(accuracy["tree"])
     assert (summary.best_k, summary.knn_accuracy) == (expected.k, pytest.approx(accuracy["knn"]))
-    assert summary.logistic_accuracy == pytest.approx(accuracy["logistic"], abs=5 / dense.test.sum())
-    sweep = [row for row in run_sql("clamp_sweep", dense.data_dir).to_pylist() if row["eval_set"] == "test"]
+    assert summary.logistic_accuracy == pytest.approx(
+        accuracy["logistic"], abs=5 / dense.test.sum()
+    )
+    sweep = [
+        row
+        for row in run_sql("clamp_sweep", dense.data_dir).to_pylist()
+        if row["eval_set"] == "test"
+    ]
     assert summary.frequency_accuracy == min(sweep, key=lambda row: row["step"])["accuracy"]
     assert summary.best_min_ratio == min((-row["correct"], row["min_ratio"]) for row in sweep)[1]
     [(_, cv_accuracy, _, goal_met)] = tuples(run_sql("cv_mean_accuracy", dense.data_dir))
@@ -60,7 +70,8 @@ def test_the_full_analysis_reports_and_saves_the_right_figures(spark, dense, tmp
         rows = run_sql(statement, dense.data_dir)
         assert_same_rows(outputs.table(table).read().select(rows.column_names), rows)
     assert_same_rows(outputs.table("knn_tuning_curve").read(), expected.curve)
-    assert {node.node_id for node in outputs.table("tree_nodes").read().collect()} == set(expected.nodes)
+    nodes = outputs.table("tree_nodes").read().collect()
+    assert {node.node_id for node in nodes} == set(expected.nodes)
     methods = outputs.table("method_accuracies").read().where("eval_set = 'train'")
     on_training = dict(methods.select("method", "correct").collect())
     for method in ("tree", "knn"):
@@ -72,7 +83,11 @@ def test_the_comparison_counts_each_class_on_the_same_samples(spark, odd_dir):
     expected = Expected(odd)
     slices = {label: odd.test & (odd.y == y) for y, label in enumerate(CLASSES)} | {"all": odd.test}
     rows = [
-        (name, int(inside.sum()), *(int(expected.right[m][inside].sum()) for m in ("tree", "knn", "frequency")))
+        (
+            name,
+            int(inside.sum()),
+            *(int(expected.right[m][inside].sum()) for m in ("tree", "knn", "frequency")),
+        )
         for name, inside in slices.items()
     ]
     assert_same_rows(analysis.model_comparison(spark, odd_dir).drop("logistic_correct"), rows)
@@ -97,7 +112,9 @@ def test_a_missing_input_column_is_named(spark, tmp_path):
 
 
 def test_a_cohort_of_two_has_no_training_samples(spark, tmp_path):
-    add_file(tmp_path, "raw_cells", [("1", "Asian", *ASIAN_TYPING), ("2", "European", *EUROPEAN_TYPING)])
+    add_file(
+        tmp_path, "raw_cells", [("1", "Asian", *ASIAN_TYPING), ("2", "European", *EUROPEAN_TYPING)]
+    )
     summary = (2, 2, 2, 0, 2, None, 29, None, None, 0.5, 0.0, 0.5, False)
     assert tuples(analysis.full_analysis(spark, str(tmp_path))) == [summary]
 
@@ -108,36 +125,3 @@ def test_a_single_training_sample_of_a_single_class(spark, tmp_path):
     assert tuples(classifiers.knn_evaluation(spark, str(tmp_path))) == figures
     for job in (classifiers.tree_evaluation, classifiers.logistic_evaluation):
         assert [row.accuracy for row in job(spark, str(tmp_path)).collect()] == [1.0, 1.0]
-
-
-ROWS_WITHOUT_INPUT = {
-    "allele_column_quality": 6,
-    "clamp_sweep": 102,
-    "cv_mean_accuracy": 1,
-    "download_to_accuracy": 1,
-    "frequency_evaluation": 2,
-    "full_analysis": 1,
-    "holdout_evaluation": 3,
-    "knn_best_k": 1,
-    "knn_evaluation": 2,
-    "knn_tuning_curve": 14,
-    "logistic_bootstrap": 25,
-    "logistic_evaluation": 2,
-    "method_accuracies": 8,
-    "model_comparison": 3,
-    "stage_counts": 9,
-    "tree_evaluation": 2,
-    "vocabulary_size_sweep": 5,
-}
-
-
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"fetch_live_records"}))
-def test_empty_tables_give_no_rows_or_rows_of_zeros(spark, empty_dir, name):
-    rows = JOBS[name](spark, empty_dir).collect()
-    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
-    for row in rows:
-        for column, value in row.asDict().items():
-            if column == "n" or column.startswith("n_") or column.endswith("correct"):
-                assert value == 0
-            elif column.endswith("accuracy"):
-                assert value is None

@@ -39,7 +39,9 @@ def normalize_all(spark, values):
 def normalize_directly(value):
     fields = value.split(":")[:2]
     trimmed = [regex.sub(r"^\p{White_Space}+|\p{White_Space}+\Z", "", field) for field in fields]
-    sound = [field for field in trimmed if field.isascii() and field.isdigit() and 1 < len(field) < 4]
+    sound = [
+        field for field in trimmed if field.isascii() and field.isdigit() and 1 < len(field) < 4
+    ]
     return ":".join(sound) if len(sound) == 2 else None
 
 
@@ -74,7 +76,9 @@ def test_cleaning_keeps_complete_labelled_samples_once(spark):
     labels = [("1", "European"), ("2", "Asian"), ("3", "Undefined"), ("4", "African")]
     assert tuples(cleaned.select("cellid", "descent")) == labels
     assert tuples(select_cohort(cleaned, CLASSES).select("cellid", "descent")) == labels[:2]
-    assert tuples(cleaned)[0][2:] == tuple(f"HLA-{x}*{a}" for x, a in zip("AABBCC", EUROPEAN_TYPING))
+    assert tuples(cleaned)[0][2:] == tuple(
+        f"HLA-{x}*{a}" for x, a in zip("AABBCC", EUROPEAN_TYPING)
+    )
 
 
 def test_a_rule_table_too_long_to_inline_gives_the_same_labels(spark, small_dir, odd_dir):

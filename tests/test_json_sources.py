@@ -1,4 +1,4 @@
-"""Index pages and records. All bodies are made up for the tests, and many are damaged on purpose."""
+"""Index pages and records. All bodies are made up for the tests, many damaged on purpose."""
 
 import random
 
@@ -37,7 +37,13 @@ def test_pages_give_ids_only_from_string_and_integer_members(spark):
         '{"data":[],"meta":null}': (None, 0, [], None),
         '{"data":[],"meta":{"Next":"x"}}': (None, 0, [], None),
     }
-    for body in ("{}", '{"data":null,"meta":{"next":"x"}}', '{"data":{}}', '{"Data":[]}', '{"data":"[]"}'):
+    for body in (
+        "{}",
+        '{"data":null,"meta":{"next":"x"}}',
+        '{"data":{}}',
+        '{"Data":[]}',
+        '{"data":"[]"}',
+    ):
         expected[body] = ("no_data", None, None, None)
     expected |= dict.fromkeys(NOT_ONE_OBJECT, ("not_json", None, None, None))
 
@@ -85,7 +91,11 @@ def walk_directly(cursors, ids, damaged):
     while request in cursors and request not in damaged and request not in read:
         read.append(request)
         request = cursors[request]
-    endings = {"complete": request is None, "loop": request in read, "malformed": request in damaged}
+    endings = {
+        "complete": request is None,
+        "loop": request in read,
+        "malformed": request in damaged,
+    }
     outcome = next((name for name, holds in endings.items() if holds), "missing")
     seen = {cellid for page in read for cellid in ids[page]}
     return outcome, request, len(read), len(seen), len(cursors) - len(damaged) - len(read)

@@ -38,7 +38,9 @@ def test_the_analysis_of_a_download_restarts_from_the_saved_csv(spark, odd_dir,
     with stopping_at("fold_accuracies"):
         analysis.download_to_accuracy(spark, odd_dir, outputs.path)
     summary = analysis.download_to_accuracy(spark, "no-such-folder", outputs.path)
-    assert_same_rows(summary, [(listed, counts["ids"], counts["cleaned"], counts["cohort"], accuracy)])
+    assert_same_rows(
+        summary, [(listed, counts["ids"], counts["cleaned"], counts["cohort"], accuracy)]
+    )
     folds = outputs.table("fold_accuracies").read()
     assert_same_rows(folds, run_sql("frequency_cv", tmp_path / "saved"))
 

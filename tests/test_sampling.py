@@ -15,7 +15,9 @@ SAMPLES = [(f"{label}-{i}", label) for label, size in CLASS_SIZES.items() for i
 
 
 def table(spark, rows):
-    return local_table(spark, random.Random(0).sample(rows, len(rows)), "cellid string, descent string")
+    return local_table(
+        spark, random.Random(0).sample(rows, len(rows)), "cellid string, descent string"
+    )
 
 
 def in_hash_order(label, prefix):
@@ -57,7 +59,9 @@ def test_folds_are_dealt_out_in_hash_order(spark):
 
 def test_the_stable_split_has_about_the_right_size(spark, medium_dir):
     split = approx_stratified_split(spark, medium_dir)
-    for _, size, held_out in split.groupBy("descent").agg(F.count("*"), F.count_if("is_test")).collect():
+    for _, size, held_out in split.groupBy("descent").agg(
+        F.count("*"), F.count_if("is_test")
+    ).collect():
         assert abs(held_out - size / 10) <= 1 + 1.5 * math.sqrt(size)
 
 

@@ -47,8 +47,9 @@ def test_a_copy_without_its_completion_mark_is_rebuilt_but_a_complete_one_is_not
     table.replace(spark.range(1))
     [marker] = tmp_path.glob("*/_SUCCESS")
     marker.unlink()
-    assert ids(table.build_once(lambda: spark.range(3))) == [0, 1, 2]
-    assert ids(table.build_once(lambda: pytest.fail("built again"))) == [0, 1, 2]
+    for build in (lambda: spark.range(3), lambda: pytest.fail("built again")):
+        after_restart = SavedTable(spark, str(tmp_path))
+        assert ids(after_restart.build_once(build)) == [0, 1, 2]
 
 
 def test_upserts_keep_the_newest_row_across_a_compaction(spark, tmp_path):

@@ -48,16 +48,22 @@ def test_a_rerun_asks_only_for_what_is_missing(spark, tmp_path):
 
     def download():
         policy = FetchPolicy(tasks=2, pause_seconds=0, ids_per_commit=3)
-        records = fetch_live_records(spark, str(tmp_path), HttpFetcher(service.as_uri()), output, policy)
+        records = fetch_live_records(
+            spark, str(tmp_path), HttpFetcher(service.as_uri()), output, policy
+        )
         return records.select("cellid", "attempts", "error", "ancestry")
 
     publish("first", *cellids[:4])
     (service / "broken").write_text("<html>")
     obtained = [(cellid, 1, None, "first") for cellid in cellids[:4]]
-    assert_same_rows(download(), [*obtained, ("late", 1, "failed", None), ("broken", 1, "failed", None)])
+    assert_same_rows(
+        download(), [*obtained, ("late", 1, "failed", None), ("broken", 1, "failed", None)]
+    )
 
     publish("second", *cellids[:5])
-    assert_same_rows(download(), [*obtained, ("late", 2, None, "second"), ("broken", 2, "failed", None)])
+    assert_same_rows(
+        download(), [*obtained, ("late", 2, None, "second"), ("broken", 2, "failed", None)]
+    )
 
     log = Outputs(spark, output).table("responses")
     assert len(log.versions()) > 2

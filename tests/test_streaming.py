@@ -65,13 +65,17 @@ def test_a_running_query_counts_copies_in_later_batches_once(spark, odd_dir, tmp
         query.stop()
     table = outputs.table("hourly_progress")
     assert table.versions() == [1, 2, 3]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert_same_rows(table.read(), run_sql("stream_download_progress", odd_dir))
 
 
 def test_a_revision_that_fails_cleaning_withdraws_the_sample(spark, tmp_path):
     def deliver(*log):
         add_file(tmp_path / "inbox", "cell_responses", log)
-        model = streams.stream_frequency_model(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+        model = streams.stream_frequency_model(
+            spark, str(tmp_path / "inbox"), str(tmp_path / "out")
+        )
         return {allele: tuple(figures) for allele, *figures in tuples(model)}
 
     assert deliver(response(1, "1", 5))["HLA-A*24:02"] == (2, 0.0, 1.0)

@@ -30,7 +30,14 @@ def fit_on_arrays(spark, x, y, **limits):
 
 def test_nodes_equal_those_of_a_fully_grown_and_then_pruned_tree(spark, dense, nodes):
     expected = [
-        (i, i.bit_length() - 1, None if at is None else dense.vocabulary[at], n0, n1, CLASSES[n1 > n0])
+        (
+            i,
+            i.bit_length() - 1,
+            None if at is None else dense.vocabulary[at],
+            n0,
+            n1,
+            CLASSES[n1 > n0],
+        )
         for i, (at, n0, n1) in nodes.items()
     ]
     assert len(expected) > 9
@@ -58,12 +65,16 @@ def test_rules_select_exactly_the_samples_of_their_leaves(spark, dense, nodes):
 
 
 def test_split_alleles_are_counted_among_all_test_samples(spark, dense, nodes):
-    carriers = {row[:3]: row[3:] for row in tuples(run_sql("carriers_by_set_and_class", dense.data_dir))}
+    carriers = {
+        row[:3]: row[3:] for row in tuples(run_sql("carriers_by_set_and_class", dense.data_dir))
+    }
     expected = {}
     for node_id, (column, _, _) in sorted(nodes.items(), reverse=True):
         if column is not None:
             allele = dense.vocabulary[column]
-            counts, _, shares = zip(*(carriers.get(("test", c, allele), (0, 0, 0.0)) for c in CLASSES))
+            counts, _, shares = zip(
+                *(carriers.get(("test", c, allele), (0, 0, 0.0)) for c in CLASSES)
+            )
             expected[allele] = (allele, node_id.bit_length() - 1, *counts, *shares)
     assert_same_rows(classifiers.tree_split_prevalence(spark, dense.data_dir), expected.values())
 

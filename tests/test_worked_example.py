@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from locusflow.models.frequency import FrequencyClassifier
 from locusflow.models.knn import NeighbourClassifier
 from locusflow.operators.encoding import Vocabulary
-from locusflow.operators.evaluation import accuracy_by
 from locusflow.operators.frequencies import carrier_frequencies, top_alleles
 from locusflow.operators.patterns import count_patterns
 from locusflow.settings import DEFAULTS
@@ -58,10 +57,11 @@ def test_zero_shares_decide_unknown_alleles_are_skipped_and_ties_go_to_asian(hel
 
 
 def test_any_lower_bound_repairs_the_double_zero_and_leaves_unknown_alleles_alone(held_out, model):
-    swept = CLASSIFIER.sweep(CLASSIFIER.attach(held_out, model), DEFAULTS.min_ratios)
-    correct = dict(accuracy_by(swept, "step").select("step", "correct").collect())
+    evidence = CLASSIFIER.attach(held_out, model).withColumn("min_ratio", F.lit(0.01))
+    curve = CLASSIFIER.sweep(evidence, DEFAULTS.min_ratios, by="descent")
+    correct = dict(curve.groupBy("step").sum("correct").collect())
     assert correct == {0: 3} | dict.fromkeys(range(1, 51), 4)
-    unaffected = swept.where("step = 10 AND cellid >= 't4'").select(VERDICT)
+    unaffected = CLASSIFIER.decide(evidence, "min_ratio").where("cellid >= 't4'").select(VERDICT)
     assert_same_rows(unaffected, [("t4", 1.0, 1.0, "Asian"), ("t5", 4 / 45, 4 / 45, "Asian")])
 
 
@@ -83,6 +83,8 @@ def test_encoding_drops_samples_without_a_vocabulary_allele_unless_asked(held_ou
 
 def test_all_neighbours_tied_with_the_third_vote(training, held_out, vocabulary):
     patterns = stage(count_patterns(vocabulary.encode(training, CLASSES)))
-    votes = NeighbourClassifier(CLASSES, [3], 7).predict(vocabulary.encode(held_out, CLASSES), patterns)
+    votes = NeighbourClassifier(CLASSES, [3], 7).predict(
+        vocabulary.encode(held_out, CLASSES), patterns
+    )
     expected = [("t1", 3, 3, 0), ("t2", 2, 1, 3), ("t3", 3, 3, 0), ("t5", 3, 1, 2)]
     assert tuples(votes.select("cellid", "radius", "votes0", "votes1")) == expected
