@@ -14,5 +14,6 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     values are passed through one that yields a single row.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    kept = (f"`{name}`" for name in rows.columns if name not in columns)
-    return rows.select(*kept, F.inline(F.array(values)))
+    replaced = [rows[name] for name in columns.keys() & rows.columns]
+    extended = rows.select("*", F.inline(F.array(values)))
+    return extended.drop(*replaced) if replaced else extended

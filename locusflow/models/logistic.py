@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.functions.descent import class_of
@@ -30,6 +30,8 @@ MAX_PASSES = 100
 # absent, redundant or seen in one class only, without moving the optimum.
 _DAMPING = 1e-9
 
+_PROBABILITY = "1 / (1 + exp(-log_odds))"
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -56,11 +58,13 @@ class LogisticModel:
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add the probability of the second class, which is predicted from 0.5 upwards."""
         name = class_column("p", self.classes[1])
-        scored = _with_log_odds(encoded, F.lit(0), {0: self.coefficients})
+        scored = _with_log_odds(
+            encoded.withColumn("model", F.lit(0)), "model", {0: self.coefficients}
+        )
         return (
-            scored.withColumn(name, F.expr("1 / (1 + exp(-log_odds))"))
+            scored.withColumn(name, F.expr(_PROBABILITY))
             .withColumn("predicted_descent", class_of(F.col(name) >= 0.5, self.classes))
-            .drop("log_odds")
+            .drop("model", "log_odds")
         )
 
 
@@ -102,23 +106,31 @@ def fit_per_group(
 def evaluate_per_group(patterns: DataFrame, group: str, fits: Mapping[int, Fit]) -> DataFrame:
     """``n``, ``accuracy`` and ``kappa`` of each group's patterns under that group's fit."""
     coefficients = {key: fit.coefficients for key, fit in fits.items()}
-    scored = _with_log_odds(patterns, F.col(group), coefficients)
+    scored = _with_log_odds(patterns, group, coefficients)
     return agreement(scored, F.col("log_odds") >= 0, group)
 
 
 def _with_log_odds(
-    rows: DataFrame, group: Column, coefficients: Mapping[int, Sequence[float]]
+    rows: DataFrame, group: str, coefficients: Mapping[int, Sequence[float]]
 ) -> DataFrame:
-    """Add ``log_odds``: the intercept of the row's group plus its coefficients for the features."""
+    """Add ``log_odds`` to the rows of the groups that have coefficients, and drop the others."""
     table = np.array(list(coefficients.values()), ndmin=2)
-    start = (F.array_position(array_literal(coefficients, "int"), group) - 1) * table.shape[1]
-    terms = (f"coalesce(get(_table, _start + get(features, {i})), 0)" for i in range(len(SLOTS)))
+    constants = {
+        "_table": array_literal(table.ravel().tolist(), "double"),
+        "_groups": array_literal(coefficients, "int"),
+    }
+    terms = (f"coalesce(get(_table, _start + get(_terms, {i})), 0)" for i in range(len(SLOTS) + 1))
     return (
-        rows.withColumns(
-            {"_table": array_literal(table.ravel().tolist(), "double"), "_start": start.cast("int")}
+        rows.withColumns(constants)
+        .where(f"array_contains(_groups, {group})")
+        .selectExpr(
+            "*",
+            f"int(array_position(_groups, {group}) - 1) * {table.shape[1]} AS _start",
+            "array_prepend(features, 0) AS _terms",
+        )
+        .selectExpr(
+            "* EXCEPT (_table, _groups, _start, _terms)", f"{' + '.join(terms)} AS log_odds"
         )
-        .withColumn("log_odds", F.expr(" + ".join(["get(_table, _start)", *terms])))
-        .drop("_table", "_start")
     )
 
 
@@ -126,20 +138,20 @@ def _moments(
     patterns: DataFrame, group: str, coefficients: Mapping[int, np.ndarray]
 ) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
     """Per group, the mean log-loss at the coefficients, its negative gradient and its Hessian."""
-    unfinished = patterns.where(F.array_contains(array_literal(coefficients, "int"), F.col(group)))
-    scored = _with_log_odds(unfinished, F.col(group), coefficients).withColumn(
-        "p", F.expr("1 / (1 + exp(-log_odds))")
-    )
-    per_pattern = {
-        "size": "double(n0 + n1)",
-        "loss": "(n0 + n1) * (log1p(exp(-abs(log_odds))) + greatest(log_odds, 0)) - n1 * log_odds",
-        "residual": "n1 - (n0 + n1) * p",
-        "variance": "(n0 + n1) * p * (1 - p)",
+    weights = {
+        "size": "double(n)",
+        "loss": "n * (log1p(exp(-abs(log_odds))) + greatest(log_odds, 0)) - n1 * log_odds",
+        "residual": "n1 - n * p",
+        "variance": "n * p * (1 - p)",
     }
-    weights = [F.expr(expression) for expression in per_pattern.values()]
+    scored = (
+        _with_log_odds(patterns, group, coefficients)
+        .selectExpr("*", "n0 + n1 AS n", f"{_PROBABILITY} AS p")
+        .selectExpr("*", *(f"{expression} AS {name}" for name, expression in weights.items()))
+    )
     vocabulary_size = max(map(len, coefficients.values())) - 1
     moments = {}
-    for key, sums in gram_matrices(scored, group, weights, vocabulary_size).items():
+    for key, sums in gram_matrices(scored, group, list(weights), vocabulary_size).items():
         size, loss, residual, variance = np.moveaxis(sums, -1, 0)
         samples = size[0, 0]
         moments[key] = (float(loss[0, 0] / samples), residual[0] / samples, variance / samples)

@@ -145,9 +145,8 @@ def fit_tree(patterns: DataFrame, vocabulary: Vocabulary, settings: Settings) ->
     root = Node(1)
     while open_nodes := [node for node in root.walk() if node.is_open]:
         routed = patterns.withColumn("node_id", F.expr(root.leaf_id_sql()))
-        in_open_node = F.col("node_id").isin([node.node_id for node in open_nodes])
-        weights = [F.col("n0"), F.col("n1")]
-        counts = gram_matrices(routed.where(in_open_node), "node_id", weights, len(vocabulary))
+        undecided = routed.where(F.col("node_id").isin([node.node_id for node in open_nodes]))
+        counts = gram_matrices(undecided, "node_id", ["n0", "n1"], len(vocabulary))
         if not counts:
             break
         for node in open_nodes:

@@ -46,9 +46,9 @@ def patterns_by_resample(resampled: DataFrame, side: str) -> DataFrame:
 
 
 def gram_matrices(
-    patterns: DataFrame, group: str, weights: Sequence[Column], vocabulary_size: int
+    patterns: DataFrame, group: str, weights: Sequence[str], vocabulary_size: int
 ) -> dict[int, np.ndarray]:
-    """Per value of ``group``, the matrix X'WX for each of the ``weights``, in one aggregation.
+    """Per value of ``group``, the matrix X'WX for each column of ``weights``, in one aggregation.
 
     X is the 0/1 design matrix with a constant column 0, so in ``result[group][i, j, w]`` the entry
     (0, 0) sums a weight over all rows, (0, j) over the carriers of rank j, and (i, j) over the
@@ -56,24 +56,19 @@ def gram_matrices(
     the result depends only on the vocabulary and the number of groups.
     """
     width = vocabulary_size + 1
-    names = [f"weight{position}" for position in range(len(weights))]
-    per_row = {
-        group: F.col(group),
-        "terms": F.array_prepend("features", 0),
-        **dict(zip(names, weights)),
-    }
+    inputs = F.expr(f"struct({group}, array_prepend(features, 0) AS terms, {', '.join(weights)})")
     entries = (
-        compute_once(patterns, per_row)
-        .selectExpr("*", "explode_outer(terms) AS i")
+        compute_once(patterns, {"inputs": inputs})
+        .selectExpr("inputs.*", "explode_outer(inputs.terms) AS i")
         .selectExpr("*", "explode_outer(terms) AS j")
         .where("i <= j")
-        .groupBy(group, F.expr(f"i * {width} + j").alias("entry"))
-        .agg(*(F.sum(name).alias(name) for name in names))
+        .groupBy(group, F.expr(f"i * {width} + j AS entry"))
+        .sum(*weights)
         .toArrow()
     )
     groups, group_index = np.unique(entries[group].to_numpy(), return_inverse=True)
     row, column = np.divmod(entries["entry"].to_numpy(), width)
-    sums = np.column_stack([entries[name].to_numpy() for name in names])
-    matrices = np.zeros((len(groups), width, width, len(names)), sums.dtype)
+    sums = np.column_stack([entries[f"sum({name})"].to_numpy() for name in weights])
+    matrices = np.zeros((len(groups), width, width, len(weights)), sums.dtype)
     matrices[group_index, row, column] = matrices[group_index, column, row] = sums
     return dict(zip(groups.tolist(), matrices))

@@ -9,6 +9,8 @@ SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     # HotSpot only interprets longer methods, which a large tree or many classes can generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A full analysis generates more distinct stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

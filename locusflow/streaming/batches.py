@@ -1,8 +1,10 @@
 """Building blocks that make a stream's effect on saved tables happen exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +12,7 @@ from locusflow.sources.saved import SavedTable
 
 _STATE_STORE_OPTION = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -65,12 +68,22 @@ def start_batches(
         .trigger(**trigger)
         .foreachBatch(handle)
     )
-    conf = stream.sparkSession.conf
-    if conf.get(_STATE_STORE_OPTION, None):
+    with _state_on_disk(stream.sparkSession):
         return writer.start()
-    # Spark's default store keeps all state on the heap. A query copies the setting when it starts.
-    conf.set(_STATE_STORE_OPTION, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        conf.unset(_STATE_STORE_OPTION)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Make queries started here use RocksDB, unless the session has chosen a state store.
+
+    Spark's default store keeps all state on the heap. A query copies the setting when it starts.
+    """
+    with _STARTING:
+        if spark.conf.get(_STATE_STORE_OPTION, None):
+            yield
+            return
+        spark.conf.set(_STATE_STORE_OPTION, _ROCKSDB)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_STATE_STORE_OPTION)

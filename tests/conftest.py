@@ -3,12 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from locusflow.operators.joins import BROADCAST_LIMIT_OPTION
 from locusflow.session import build_session
 from locusflow.sources.tables import TABLES
 from tests.brute_force import Encoded
 from tests.examples import write_odd_tables
-from tests.support import add_file, session_options
+from tests.support import AS_IF_LARGE, add_file, session_options
 
 
 @pytest.fixture(scope="session")
@@ -43,13 +42,7 @@ def medium_dir(data_root) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: no broadcasts, and several partitions."""
-    options = {
-        BROADCAST_LIMIT_OPTION: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_options(spark, options):
+    with session_options(spark, AS_IF_LARGE):
         yield
 
 

@@ -2,7 +2,8 @@
 
 import hashlib
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
@@ -16,10 +17,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from locusflow.operators.joins import BROADCAST_LIMIT_OPTION
 from locusflow.plans import sql
 from locusflow.sources.saved import SavedTable
 from locusflow.sources.tables import TABLES
 
+# Makes small inputs take the paths of large ones: no broadcasts, and several partitions.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_OPTION: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -84,6 +93,18 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def run_together(request, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run a check for the ``name`` of every selected test in a class, several at a time.
+
+    Small Spark jobs mostly wait for each other's planning, so this saves most of their time.
+    """
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            name: pool.submit(check, name) for name in (t.callspec.params["name"] for t in tests)
+        }
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]):
     """Change session settings for the duration of a block."""

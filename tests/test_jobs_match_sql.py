@@ -3,43 +3,71 @@
 import pytest
 
 from locusflow.plans.catalog import JOBS
-from tests.support import assert_same_rows, run_sql, session_options, statements
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    run_sql,
+    run_together,
+    session_options,
+    statements,
+)
 
 STATED_JOBS = sorted(JOBS.keys() & statements().keys())
+JOBS_WITH_LARGE_PATHS = [
+    "bootstrap_resamples",
+    "carrier_frequency_by_class",
+    "clean_saved_csv",
+    "frequency_model_update",
+    "homozygote_weighting_cv",
+    "stream_score_typings",
+    "unmatched_ancestry",
+    "unseen_alleles",
+    "vocabulary_coverage",
+]
+UNUSUAL_SESSION = {
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+    "spark.sql.ansi.enabled": "false",
+}
 
 
-def assert_matches_sql(spark, name, data_dir):
-    actual, expected = JOBS[name](spark, data_dir), run_sql(name, data_dir)
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected)
+def compare_with_sql(request, spark, data_dir, options):
+    def compare(name):
+        actual, expected = JOBS[name](spark, data_dir), run_sql(name, data_dir)
+        assert actual.columns == expected.column_names
+        assert_same_rows(actual, expected)
 
+    with session_options(spark, options):
+        return run_together(request, compare)
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_small_data_set(spark, small_dir, name):
-    assert_matches_sql(spark, name, small_dir)
 
+class TestOnTheSmallDataSet:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def comparisons(request, spark, small_dir):
+        return compare_with_sql(request, spark, small_dir, {})
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_odd_rows_in_an_unusual_session(spark, odd_dir, name):
-    unusual = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}
-    with session_options(spark, unusual):
-        assert_matches_sql(spark, name, odd_dir)
+    @pytest.mark.parametrize("name", STATED_JOBS)
+    def test_job_matches_sql(self, comparisons, name):
+        comparisons[name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(
-    "name",
-    [
-        "bootstrap_resamples",
-        "carrier_frequency_by_class",
-        "clean_saved_csv",
-        "frequency_model_update",
-        "homozygote_weighting_cv",
-        "stream_score_typings",
-        "unmatched_ancestry",
-        "unseen_alleles",
-        "vocabulary_coverage",
-    ],
-)
-def test_when_nothing_may_be_broadcast(spark, odd_dir, name):
-    assert_matches_sql(spark, name, odd_dir)
+class TestOnOddRowsInAnUnusualSession:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def comparisons(request, spark, odd_dir):
+        return compare_with_sql(request, spark, odd_dir, UNUSUAL_SESSION)
+
+    @pytest.mark.parametrize("name", STATED_JOBS)
+    def test_job_matches_sql(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestWhenNothingMayBeBroadcast:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def comparisons(request, spark, odd_dir):
+        return compare_with_sql(request, spark, odd_dir, AS_IF_LARGE)
+
+    @pytest.mark.parametrize("name", JOBS_WITH_LARGE_PATHS)
+    def test_job_matches_sql(self, comparisons, name):
+        comparisons[name].result()

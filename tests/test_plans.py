@@ -1,12 +1,13 @@
 """The shape of the physical plans, and what every job returns when there is no input."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from locusflow.plans.catalog import JOBS
-from tests.support import session_options
+from tests.support import run_together, session_options
 
 UNSCALABLE = re.compile("Cartesian|NestedLoop|EvalPython|InPandas|InArrow")
 
@@ -39,32 +40,18 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
-@pytest.fixture
-def plans(spark, monkeypatch) -> list[str]:
-    """The plans of everything that is written or collected, intermediate results included."""
-    recorded = []
+def guarded(owner, method, rows_of=lambda rows: rows):
+    """Patch an action so that it fails on a plan with a cross join or Python on executors."""
+    action = getattr(owner, method)
 
-    def record(owner, method, rows_of):
-        original = getattr(owner, method)
+    def checked_action(self, *arguments):
+        assert not UNSCALABLE.search(plan_of(rows_of(self)))
+        return action(self, *arguments)
 
-        def recording(self, *arguments):
-            recorded.append(plan_of(rows_of(self)))
-            return original(self, *arguments)
+    return patch.object(owner, method, checked_action)
 
-        monkeypatch.setattr(owner, method, recording)
 
-    for method in ("collect", "toArrow"):
-        record(type(spark.range(0)), method, lambda rows: rows)
-    record(DataFrameWriter, "parquet", lambda writer: writer._df)
-    return recorded
-
-
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"fetch_live_records"}))
-def test_every_job_copes_with_empty_tables_using_only_scalable_operators(
-    spark, empty_dir, plans, name
-):
-    rows = JOBS[name](spark, empty_dir).collect()
-    assert plans and not any(UNSCALABLE.search(plan) for plan in plans)
+def check_result_without_input(name, rows):
     assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
     for row in rows:
         for column, value in row.asDict().items():
@@ -74,6 +61,23 @@ def test_every_job_copes_with_empty_tables_using_only_scalable_operators(
                 assert value is None
 
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(request, spark, empty_dir):
+        def check(name):
+            check_result_without_input(name, JOBS[name](spark, empty_dir).collect())
+
+        frame = type(spark.range(0))
+        writes = guarded(DataFrameWriter, "parquet", lambda writer: writer._df)
+        with writes, guarded(frame, "collect"), guarded(frame, "toArrow"):
+            return run_together(request, check)
+
+    @pytest.mark.parametrize("name", sorted(JOBS.keys() - {"fetch_live_records"}))
+    def test_job_gives_no_rows_or_zeros_by_scalable_plans(self, checks, name):
+        checks[name].result()
+
+
 def test_cleaning_is_one_shuffle_and_the_class_filter_reaches_the_scan(spark, small_dir):
     with session_options(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         plan = plan_of(JOBS["filter_cohort"](spark, small_dir))
