@@ -30,15 +30,30 @@ MAX_PASSES = 100
 # absent, redundant or seen in one class only, without moving the optimum.
 _DAMPING = 1e-9
 
+# Roughly the number of samples of the rarer class that each coefficient should rest on.
+_AMPLE_INFORMATION = 10
+
 _PROBABILITY = "1 / (1 + exp(-log_odds))"
 
 
 @dataclass(frozen=True)
 class Fit:
-    """The intercept followed by one coefficient per vocabulary rank, and their mean log-loss."""
+    """The result of fitting one model.
+
+    Attributes:
+        coefficients: The intercept, followed by one coefficient per vocabulary rank.
+        log_loss: Their mean log-loss on the samples fitted.
+        information: The Hessian of the summed log-loss there.
+    """
 
     coefficients: np.ndarray
     log_loss: float
+    information: np.ndarray
+
+    @property
+    def is_well_determined(self) -> bool:
+        """Whether many samples of both classes pin down every combination of coefficients."""
+        return np.linalg.eigvalsh(self.information)[0] >= _AMPLE_INFORMATION
 
 
 @dataclass(frozen=True)
@@ -72,9 +87,28 @@ def fit_logistic(
     patterns: DataFrame, vocabulary: Vocabulary, classes: tuple[str, str]
 ) -> LogisticModel:
     """Fit one model to staged patterns with the label counts ``n0`` and ``n1``."""
-    start = np.zeros(len(vocabulary) + 1)
-    fits = fit_per_group(patterns.withColumn("model", F.lit(0)), "model", [0], start)
-    return LogisticModel(fits[0].coefficients.tolist() if fits else [], vocabulary, classes)
+    fit = _fit_one(patterns, len(vocabulary))
+    return LogisticModel(fit.coefficients.tolist() if fit else [], vocabulary, classes)
+
+
+def fit_resamples(
+    patterns: DataFrame, drawn: DataFrame, resamples: Sequence[int], vocabulary_size: int
+) -> dict[int, Fit]:
+    """Fit a model per ``resample`` of ``drawn``, which holds bootstrap draws from ``patterns``.
+
+    Starting from the cheap fit to all patterns saves most of the costly passes. But a coefficient
+    that a resample leaves open would keep what it learnt from the undrawn samples, and flatter the
+    validation on them, so that start is used only if the data are ample.
+    """
+    overall = _fit_one(patterns, vocabulary_size)
+    is_safe = overall is not None and overall.is_well_determined
+    start = overall.coefficients if is_safe else np.zeros(vocabulary_size + 1)
+    return fit_per_group(drawn, "resample", resamples, start)
+
+
+def _fit_one(patterns: DataFrame, vocabulary_size: int) -> Fit | None:
+    one_group = patterns.withColumn("model", F.lit(0))
+    return fit_per_group(one_group, "model", [0], np.zeros(vocabulary_size + 1)).get(0)
 
 
 def fit_per_group(
@@ -87,14 +121,14 @@ def fit_per_group(
     trials = dict.fromkeys(groups, np.asarray(start, float))
     fits: dict[int, Fit] = {}
     for _ in range(MAX_PASSES):
-        moments, next_trials = _moments(patterns, group, trials), {}
-        for key, (loss, descent_direction, hessian) in moments.items():
-            if key in fits and loss > fits[key].log_loss:
+        next_trials = {}
+        for key, (size, loss, residual, hessian) in _moments(patterns, group, trials).items():
+            if key in fits and loss / size > fits[key].log_loss:
                 next_trials[key] = (fits[key].coefficients + trials[key]) / 2
                 continue
-            fits[key] = Fit(trials[key], loss)
-            step = np.linalg.solve(hessian + _DAMPING * np.eye(len(hessian)), descent_direction)
-            if descent_direction @ step / 2 > LOSS_TOLERANCE:
+            fits[key] = Fit(trials[key], loss / size, hessian)
+            step = np.linalg.solve(hessian + _DAMPING * size * np.eye(len(hessian)), residual)
+            if residual @ step / (2 * size) > LOSS_TOLERANCE:
                 next_trials[key] = trials[key] + step
         trials = next_trials
         if not trials:
@@ -136,8 +170,8 @@ def _with_log_odds(
 
 def _moments(
     patterns: DataFrame, group: str, coefficients: Mapping[int, np.ndarray]
-) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
-    """Per group, the mean log-loss at the coefficients, its negative gradient and its Hessian."""
+) -> dict[int, tuple[float, float, np.ndarray, np.ndarray]]:
+    """Per group: its samples' number and summed log-loss, its negative gradient and Hessian."""
     weights = {
         "size": "double(n)",
         "loss": "n * (log1p(exp(-abs(log_odds))) + greatest(log_odds, 0)) - n1 * log_odds",
@@ -153,6 +187,5 @@ def _moments(
     moments = {}
     for key, sums in gram_matrices(scored, group, list(weights), vocabulary_size).items():
         size, loss, residual, variance = np.moveaxis(sums, -1, 0)
-        samples = size[0, 0]
-        moments[key] = (float(loss[0, 0] / samples), residual[0] / samples, variance / samples)
+        moments[key] = (float(size[0, 0]), float(loss[0, 0]), residual[0], variance)
     return moments

@@ -56,14 +56,23 @@ def drop_unlabelled(raw: DataFrame, descents: Sequence[str] = DESCENTS) -> DataF
     return raw.where(any_of(ancestry.startswith(label) for label in descents))
 
 
+def usable_rows(raw: DataFrame, descents: Sequence[str] = DESCENTS) -> DataFrame:
+    """The fully typed rows of the given descents, labelled and cut. Copies are not merged."""
+    return label_descent(complete_cases(drop_unlabelled(raw, descents)), descents)
+
+
 def clean(raw: DataFrame, descents: Sequence[str] = DESCENTS) -> DataFrame:
     """The fully typed samples of the given descents, each once and with prefixed alleles.
 
     Raw rows that share a ``cellid`` must be copies. They are merged after filtering and cutting,
     so that the only shuffle carries few and narrow rows.
     """
-    usable = label_descent(complete_cases(drop_unlabelled(raw, descents)), descents)
-    return prefix_loci(usable.select(*CLEAN_COLUMNS).distinct())
+    return prefix_loci(usable_rows(raw, descents).select(*CLEAN_COLUMNS).distinct())
+
+
+def clean_ids(raw: DataFrame, descents: Sequence[str] = DESCENTS) -> DataFrame:
+    """The ``cellid`` and ``descent`` of ``clean``, without shuffling the alleles."""
+    return usable_rows(raw, descents).select("cellid", "descent").distinct()
 
 
 def select_cohort(cleaned: DataFrame, classes: Sequence[str]) -> DataFrame:

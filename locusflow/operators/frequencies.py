@@ -130,16 +130,17 @@ def estimate_diversity(samples: DataFrame) -> DataFrame:
     return estimates.fillna({"descent": "all"})
 
 
-def unknown_alleles(typings: DataFrame, known: DataFrame) -> DataFrame:
-    """The alleles of cleaned, distinct typings that ``known`` lacks, with where they were seen."""
-    vocabulary = stage(known.select("allele").distinct().withColumn("is_known", F.lit(True)))
-    return (
-        look_up(allele_copies(typings), vocabulary, ["allele"])
-        .where(F.isnull("is_known"))
-        .groupBy("allele")
-        .agg(
-            F.count("*").alias("typings"),
-            F.count_distinct("subject_id").alias("subjects"),
-            F.min("received_at").alias("first_received"),
-        )
+def unknown_alleles(typings: DataFrame, samples: DataFrame) -> DataFrame:
+    """The alleles of cleaned typings that no cleaned sample has, with where they were seen.
+
+    Both tables may hold copies. Only the rare unknown alleles are deduplicated, not the tables.
+    """
+    known = stage(
+        unpivot_alleles(samples).select("allele", F.lit(True).alias("is_known")).distinct()
+    )
+    unknown = look_up(unpivot_alleles(typings), known, ["allele"]).where(F.isnull("is_known"))
+    return unknown.groupBy("allele").agg(
+        F.count_distinct("typing_id").alias("typings"),
+        F.count_distinct("subject_id").alias("subjects"),
+        F.min("received_at").alias("first_received"),
     )

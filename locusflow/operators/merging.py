@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from locusflow.operators.joins import fits_broadcast
 from locusflow.schema import RAW_VALUES
 
 
@@ -20,11 +21,20 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 
 
 def merge_raw_rows(saved: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert raw rows by ``cellid``, which must be unique in both tables.
+    """Upsert staged raw rows by ``cellid``, which must be unique in both tables.
 
     An incoming row replaces all seven values, nulls included. ``action`` tells whether a sample was
     ``inserted``, ``updated``, confirmed as ``unchanged``, or ``kept`` for lack of an incoming row.
+    If the incoming ids are few, the saved rows that they do not name bypass the shuffle.
     """
+    ids = incoming.select("cellid")
+    if not fits_broadcast(ids):
+        return _compare(saved, incoming)
+    named, others = (saved.join(F.broadcast(ids), "cellid", how) for how in ("semi", "anti"))
+    return _compare(named, incoming).unionByName(others.withColumn("action", F.lit("kept")))
+
+
+def _compare(saved: DataFrame, incoming: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     both = saved.select("cellid", F.struct(*RAW_VALUES).alias("old")).join(
         incoming.select("cellid", F.struct(*RAW_VALUES).alias("new")), "cellid", "full"

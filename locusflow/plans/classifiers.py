@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.functions.literals import array_literal, local_table
-from locusflow.models.logistic import evaluate_per_group, fit_per_group
+from locusflow.models.logistic import evaluate_per_group, fit_per_group, fit_resamples
 from locusflow.operators.encoding import Vocabulary
 from locusflow.operators.evaluation import accuracy_by_set
 from locusflow.operators.frequencies import (
@@ -156,8 +156,7 @@ def logistic_bootstrap(
     resamples = range(1, settings.resamples + 1)
     drawn = patterns_by_resample(study.resampled_patterns, "drawn")
     undrawn = patterns_by_resample(study.resampled_patterns, "undrawn")
-    # A resample's optimum is near that of all samples, which is found at a fraction of the cost.
-    fits = fit_per_group(drawn, "resample", resamples, start=study.logistic.coefficients or [0.0])
+    fits = fit_resamples(study.patterns, drawn, resamples, len(study.vocabulary))
     grid = local_table(spark, [(number,) for number in resamples], "resample int")
     figures = evaluate_per_group(undrawn, "resample", fits)
     return grid.join(figures, "resample", "left").fillna(0, "n")

@@ -30,7 +30,7 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten_responses(read_table(spark, data_dir, "cell_responses"))
+    return read_table(spark, data_dir, "cell_responses")
 
 
 def _working_copy(table: SavedTable, data_dir: str) -> DataFrame:
@@ -56,7 +56,8 @@ def index_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each logged response to its ancestry and six raw alleles, or to its error."""
-    return _responses(spark, data_dir).select("fetch_id", "cellid", "error", *RAW_VALUES).distinct()
+    flattened = flatten_responses(_responses(spark, data_dir))
+    return flattened.select("fetch_id", "cellid", "error", *RAW_VALUES).distinct()
 
 
 def fetch_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def fetch_live_records(
     """
     ids = stage(listed_ids(_pages(spark, data_dir)))
     log = download_outstanding(ids, fetcher, Outputs(spark, output_dir).table("responses"), policy)
-    return look_up_records(ids, flatten_responses(log))
+    return look_up_records(ids, log)
 
 
 def download_raw_table(
@@ -139,6 +140,6 @@ def refresh_raw_table(
     outputs = Outputs(spark, output_dir)
     table = outputs.table("raw")
     saved = _working_copy(table, data_dir)
-    responses = stage(_responses(spark, data_dir))
+    responses = stage(flatten_responses(_responses(spark, data_dir)))
     outputs.save("unusable_responses", unusable_responses(responses))
-    return table.replace(merge_raw_rows(saved, latest_records(responses)))
+    return table.replace(merge_raw_rows(saved, stage(latest_records(responses))))

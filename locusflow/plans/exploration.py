@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.operators import frequencies
-from locusflow.operators.cleaning import clean, select_cohort
+from locusflow.operators.cleaning import clean, clean_ids, select_cohort
 from locusflow.operators.evaluation import count_slices, eval_set, split_slices
 from locusflow.operators.frequencies import carrier_frequencies, rank_alleles, top_alleles
 from locusflow.plans.study import Study
@@ -34,7 +34,7 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def descent_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank the cleaned samples of each descent."""
-    return frequencies.count_descents(_cleaned(spark, data_dir))
+    return frequencies.count_descents(clean_ids(read_table(spark, data_dir, "raw_cells")))
 
 
 def unpivot_alleles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -134,22 +134,21 @@ def save_exploration(cleaned: DataFrame, study: Study, outputs: Outputs) -> Data
     outputs.save("sample_counts", counts)
     outputs.save("preview", cleaned.orderBy("cellid").limit(PREVIEW_ROWS))
 
-    first, second = study.settings.classes
-    class_section = F.when(F.col("descent") == first, class_column("top", first)).otherwise(
-        class_column("top", second)
-    )
-    per_class = top_alleles(
-        carrier_frequencies(study.training, ["descent"]), TOP_PER_CLASS, "descent"
-    )
+    def section(rows: DataFrame, name: str, item: str) -> DataFrame:
+        columns = F.lit(name).alias("section"), "rank", F.col(item).alias("item"), "n", "percentage"
+        return rows.select(*columns)
+
+    descents = frequencies.count_descents(cleaned).withColumn("percentage", F.lit(None))
+    by_class = carrier_frequencies(study.training, ["descent"])
+    class_tops = stage(top_alleles(by_class, TOP_PER_CLASS, within="descent"))
     sections = [
-        frequencies.count_descents(cleaned).select(
-            F.lit("descents"), "rank", "descent", "n", F.lit(None)
-        ),
-        study.top_alleles.select(F.lit("top_alleles"), "rank", "allele", "n", "percentage"),
-        per_class.select(class_section, "rank", "allele", "n", "percentage"),
+        section(descents, "descents", "descent"),
+        section(study.top_alleles, "top_alleles", "allele"),
     ]
-    report = reduce(DataFrame.union, sections).toDF("section", "rank", "item", "n", "percentage")
-    return outputs.save("exploration", report)
+    for label in study.settings.classes:
+        own = class_tops.where(F.col("descent") == label)
+        sections.append(section(own, class_column("top", label), "allele"))
+    return outputs.save("exploration", reduce(DataFrame.unionByName, sections))
 
 
 def exploration_report(

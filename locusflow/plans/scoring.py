@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.alleles import is_fully_typed
 from locusflow.models.incremental import IncrementalModel
-from locusflow.operators.cleaning import complete_cases, label_descent, prefix_loci
-from locusflow.operators.frequencies import unknown_alleles, unpivot_alleles
+from locusflow.operators.cleaning import complete_cases, label_descent, prefix_loci, usable_rows
+from locusflow.operators.frequencies import unknown_alleles
 from locusflow.operators.merging import latest_per_key
 from locusflow.plans.study import Study
 from locusflow.schema import SLOTS, UNDEFINED
@@ -59,9 +59,9 @@ def score_new_subjects(
 
 def unseen_alleles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the alleles of new typings that the model would skip, a sign that it needs refitting."""
-    typings = complete_cases(read_table(spark, data_dir, "new_typings").drop("typed_at"))
-    known = unpivot_alleles(Study.load(spark, data_dir, settings).cohort)
-    return unknown_alleles(prefix_loci(typings.distinct()), known)
+    typings = complete_cases(read_table(spark, data_dir, "new_typings"))
+    cohort = usable_rows(read_table(spark, data_dir, "raw_cells"), settings.classes)
+    return unknown_alleles(prefix_loci(typings), prefix_loci(cohort))
 
 
 def frequency_model_update(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from locusflow.operators.cleaning import clean_ids
 from locusflow.operators.evaluation import eval_set
 from locusflow.operators.sampling import stable_split
 from locusflow.plans.study import Study
@@ -11,24 +12,29 @@ from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.tables import read_table
 
 
+def _study_of_ids(spark: SparkSession, data_dir: str, settings: Settings) -> Study:
+    """A study without alleles, which is enough to draw the split and the folds."""
+    return Study(clean_ids(read_table(spark, data_dir, "raw_cells"), settings.classes), settings)
+
+
 def stratified_split(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Hold out an exact, reproducible share of each class as test samples."""
-    return Study.load(spark, data_dir, settings).split.select("cellid", "descent", "is_test")
+    return _study_of_ids(spark, data_dir, settings).split
 
 
 def approx_stratified_split(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Hold out roughly that share, such that samples keep their side as the table grows."""
-    cohort = Study.load(spark, data_dir, settings).cohort.select("cellid", "descent")
+    cohort = _study_of_ids(spark, data_dir, settings).cohort
     return stable_split(cohort, settings.test_fraction, settings.seed)
 
 
 def class_sizes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the training and test samples of each class, to check the balance of the split."""
-    split = Study.load(spark, data_dir, settings).split
+    split = _study_of_ids(spark, data_dir, settings).split
     return split.groupBy(eval_set(), "descent").agg(F.count("*").alias("n"))
 
 
@@ -36,7 +42,7 @@ def stratified_folds(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Assign every cohort sample to a cross-validation fold, evenly within each class."""
-    return Study.load(spark, data_dir, settings).folded.select("cellid", "descent", "fold")
+    return _study_of_ids(spark, data_dir, settings).folded
 
 
 def fold_sizes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,7 +51,7 @@ def fold_sizes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
         F.count_if(F.col("descent") == label).alias(class_column("n", label))
         for label in sorted(settings.classes)
     )
-    folded = Study.load(spark, data_dir, settings).folded
+    folded = _study_of_ids(spark, data_dir, settings).folded
     return folded.groupBy("fold").agg(F.count("*").alias("n"), *per_class)
 
 

@@ -1,4 +1,5 @@
 SELECT unnest([
-    'Aboriginal Australian', 'Admixed', 'African', 'Asian', 'European', 'Greater Middle Eastern',
-    'Hispanic or Latin American', 'Native American', 'Oceanian', 'Undefined'
+    'Admixed', 'African', 'Asian', 'European', 'Greater Middle Eastern',
+    'Hispanic or Latin American', 'Native American', 'Oceanian', 'Aboriginal Australian',
+    'Undefined'
 ]) AS descent

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from fractions import Fraction
 
+from locusflow.schema import DESCENTS
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -39,9 +41,12 @@ class Settings:
     complexity: Fraction = Fraction(1, 100)
 
     def __post_init__(self) -> None:
+        for name in ("test_fraction", "complexity"):
+            # 0.1 is meant as one tenth. As a float it is slightly more, which would change quotas.
+            object.__setattr__(self, name, Fraction(str(getattr(self, name))))
         requirements = {
             "classes must be two different descents": (
-                len(self.classes) == len(set(self.classes)) == 2
+                len(self.classes) == len(set(self.classes) & set(DESCENTS)) == 2
             ),
             "test_fraction must lie strictly between 0 and 1": 0 < self.test_fraction < 1,
             "folds must be at least 2": self.folds >= 2,

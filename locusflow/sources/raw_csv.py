@@ -42,7 +42,10 @@ def read_raw_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV from another tool as text columns named by the header, with any line ending."""
+    """Read CSV from another tool as text columns named by the header, with any line ending.
+
+    Values may hold line breaks, so each file is read by one task: a large table needs many files.
+    """
     return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
 
 

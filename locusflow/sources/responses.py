@@ -66,23 +66,18 @@ def latest_records(flattened: DataFrame) -> DataFrame:
     return latest_per_key(usable_records(flattened), ["cellid"], RESPONSE_ORDER)
 
 
-def look_up_records(ids: DataFrame, flattened: DataFrame) -> DataFrame:
+def look_up_records(ids: DataFrame, responses: DataFrame) -> DataFrame:
     """Give each of the distinct ``ids`` its number of attempts and its newest usable record.
 
     An id without such a record keeps its row, with the error ``not_fetched`` if it was never asked
     for and ``failed`` otherwise. The log is reduced to one row per id before the join, so an id
     that was requested over and over does not load a single task.
     """
-    record = F.when(F.isnull("error"), F.struct(*RESPONSE_ORDER, *RAW_VALUES))
-    attempts = flattened.select("cellid", "error", *RESPONSE_ORDER, *RAW_VALUES).distinct()
-    per_id = attempts.groupBy("cellid").agg(
-        F.count("*").alias("attempts"), F.max(record).alias("record")
-    )
-    error = F.when(F.isnull("attempts"), "not_fetched").when(F.isnull("record"), "failed")
-    return ids.join(per_id, "cellid", "left").select(
-        "cellid",
-        F.zeroifnull("attempts").alias("attempts"),
-        "record.fetch_id",
-        error.alias("error"),
-        *(f"record.{name}" for name in RAW_VALUES),
+    attempts = responses.groupBy("cellid").agg(F.count_distinct("fetch_id").alias("attempts"))
+    error = F.when(F.isnull("attempts"), "not_fetched").when(F.isnull("fetch_id"), "failed")
+    return (
+        ids.join(attempts, "cellid", "left")
+        .join(latest_records(flatten_responses(responses)), "cellid", "left")
+        .withColumns({"attempts": F.zeroifnull("attempts"), "error": error})
+        .select("cellid", "attempts", "fetch_id", "error", *RAW_VALUES)
     )

@@ -30,7 +30,10 @@ def current_records(outputs: Outputs) -> KeyedTable:
 def start_raw_table(
     responses: DataFrame, outputs: Outputs, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert usable responses into ``records``, and append the others to ``unusable_responses``."""
+    """Upsert usable responses into ``records``, and append the others to ``unusable_responses``.
+
+    The latter is a log of deliveries: a failure that arrives in two batches is listed twice.
+    """
     records, quarantine = current_records(outputs), outputs.table("unusable_responses")
 
     def write(batch: DataFrame, version: int) -> None:

@@ -19,6 +19,7 @@ JOBS_WITH_LARGE_PATHS = [
     "clean_saved_csv",
     "frequency_model_update",
     "homozygote_weighting_cv",
+    "refresh_raw_table",
     "stream_score_typings",
     "unmatched_ancestry",
     "unseen_alleles",
