@@ -10,10 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locusflow.functions.alleles import carried_alleles
 from locusflow.functions.descent import label_of
-from locusflow.functions.literals import array_literal, local_table
-from locusflow.schema import SLOTS, safe_name
+from locusflow.functions.literals import local_table
+from locusflow.schema import LOCUS_SLOTS, SLOTS, safe_name
 
 
 @dataclass(frozen=True)
@@ -48,17 +47,23 @@ class Vocabulary:
 
         Samples that carry no vocabulary allele are dropped unless ``keep_empty`` is set.
         """
-        alleles = array_literal(self.alleles, "string")
+        # The table has one row per vocabulary allele, so it is always small enough to broadcast.
+        ranks = local_table(
+            samples.sparkSession, enumerate(self.alleles, 1), "rank int, allele string"
+        )
+        ranked = samples
+        for slot in SLOTS:
+            ranked = ranked.join(F.broadcast(ranks.toDF(f"{slot}_rank", slot)), slot, "left")
         if not keep_empty:
-            samples = samples.where(F.arrays_overlap(F.array(*SLOTS), alleles))
-        positions = (F.array_position(alleles, allele) for allele in carried_alleles())
-        ranks = F.array([F.zeroifnull(position).cast("int") for position in positions])
-        return samples.withColumns(
-            {
-                "features": F.sort_array(F.array_remove(ranks, 0)),
-                "label": label_of(F.col("descent"), classes),
-            }
+            ranked = ranked.dropna(how="all", subset=[f"{slot}_rank" for slot in SLOTS])
+
+        carried = ", ".join(
+            f"coalesce({a}_rank, 0), if({a}_rank = {b}_rank, 0, coalesce({b}_rank, 0))"
+            for a, b in LOCUS_SLOTS.values()
         )
+        features = F.expr(f"sort_array(array_remove(array({carried}), 0)) AS features")
+        label = label_of(F.col("descent"), classes).alias("label")
+        return ranked.select(*samples.drop("features", "label").columns, features, label)
 
     def flags(self) -> Column:
         """``features`` as a text with one character, 0 or 1, per vocabulary allele."""

@@ -13,6 +13,7 @@ resamples, share the same join.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from math import comb
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.barriers import compute_once
+from locusflow.functions.literals import array_literal
 from locusflow.operators.joins import look_up
 from locusflow.operators.patterns import LABELS
 from locusflow.schema import SLOTS
@@ -62,7 +64,8 @@ def distance_histograms(
     layout = _Layout.measure(training, weightings, enough)
     packed = compute_once(training, {"words": layout.pack("weights")}).drop("weights")
     common = stage(_superset_weights(_subsets(packed, _COMMON_MASKS), layout))
-    # No rare subset is a hot key, so one shuffle can serve both aggregates and the join.
+    # A rare subset is in at most as many patterns as there are ways to add three features, whatever
+    # the data. So it is never a hot key, and one shuffle can serve both aggregates and the join.
     rare = _superset_weights(_subsets(packed, _RARE_MASKS).repartition("subset"), layout)
 
     asked = queries.withColumn("nearest", F.size("features") - _MAX_SIZE)
@@ -184,39 +187,44 @@ def _superset_weights(training_subsets: DataFrame, layout: _Layout) -> DataFrame
     )
 
 
-def _include_and_exclude(matches: DataFrame, layout: _Layout) -> DataFrame:
-    """Combine the superset weights of each query's subsets into its histogram of distances."""
-    overlaps = range(_MAX_SIZE + 1)
-
-    def multiplicity(overlap: int) -> str:
-        by_subset_size = ", ".join(str((-1) ** (j + overlap) * comb(j, overlap)) for j in overlaps)
-        return f"array({by_subset_size})[subset_size] AS overlap{overlap}"
+def _multiplicity(overlap: int) -> Column:
+    """How often a subset's weight counts towards the weight with exactly this overlap.
 
-    def weight_at(index: int, label: int) -> Column:
-        terms = [
-            f"overlap{overlap} * weight{size}_{label}"
-            for size in layout.sizes
-            for overlap in range(size + 1)
-            if size - 2 * overlap == layout.offsets[index]
-        ]
-        return F.expr(f"sum({' + '.join(terms) or '0L'}) AS at{index}_{label}")
+    It is a double, since sums of doubles need no overflow checks and take half the time. They stay
+    exact up to 10**13 samples, and are made whole numbers again afterwards.
+    """
+    factors = ((-1) ** (j + overlap) * comb(j, overlap) for j in range(_MAX_SIZE + 1))
+    return F.zeroifnull(F.get(array_literal(factors, "double"), "subset_size"))
 
-    def cumulative(label: int) -> str:
-        running = (" + ".join(f"at{i}_{label}" for i in range(index + 1)) for index in indices)
-        return f"array({', '.join(running)}) AS within{label}"
 
-    indices = range(len(layout.offsets))
+def _include_and_exclude(matches: DataFrame, layout: _Layout) -> DataFrame:
+    """Combine the superset weights of each query's subsets into its histogram of distances."""
+    factors = {f"overlap{overlap}": _multiplicity(overlap) for overlap in range(_MAX_SIZE + 1)}
     weights = (
         f"{layout.unpack(f'size{size}', label)} AS weight{size}_{label}"
         for size in layout.sizes
         for label in LABELS
     )
     terms = (
-        matches.selectExpr("*", *map(multiplicity, overlaps))
+        compute_once(matches, factors)
         .selectExpr("*", "explode(cases) AS (weighting, n)")
         .selectExpr("*", *layout.locate(0), *layout.locate(1))
         .selectExpr("*", *weights)
     )
-    keys = ["query", "nearest", "weighting", "n"]
-    sums = (weight_at(index, label) for index in indices for label in LABELS)
-    return terms.groupBy(keys).agg(*sums).selectExpr(*keys, *map(cumulative, LABELS))
+
+    def weight_at(offset: int, label: int) -> str:
+        products = [
+            f"overlap{overlap} * weight{size}_{label}"
+            for size in layout.sizes
+            for overlap in range(size + 1)
+            if size - 2 * overlap == offset
+        ]
+        return f"sum({' + '.join(products) or 0})"
+
+    def cumulative(label: int) -> Column:
+        running = accumulate(
+            (weight_at(offset, label) for offset in layout.offsets), "{} + {}".format
+        )
+        return F.expr(f"CAST(array({', '.join(running)}) AS array<bigint>) AS within{label}")
+
+    return terms.groupBy("query", "nearest", "weighting", "n").agg(*map(cumulative, LABELS))
