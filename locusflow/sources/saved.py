@@ -10,6 +10,7 @@ write plus the complete parts after it. Nothing is overwritten or removed, so a
 output by superseding it. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from uuid import uuid4
@@ -22,6 +23,8 @@ from locusflow.sources.filesystem import exists, finished_folders
 from locusflow.sources.raw_csv import read_raw_csv, write_raw_csv
 from locusflow.sources.scratch import scratch_path
 
+_log = logging.getLogger(__name__)
+
 _FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>full|part)-\w+")
 _FEWEST_PARTS_TO_COMPACT = 8
 
@@ -84,6 +87,7 @@ class SavedTable:
             if not exists(self.spark, f"{folder}/_SUCCESS"):
                 raise RuntimeError("saved tables need a committer that writes _SUCCESS markers")
             written[version] = folder
+            _log.info("saved %s", folder)
         return self._load([written[version]], like=rows)
 
     def _store(self, rows: DataFrame, folder: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from locusflow.sources.filesystem import exists
 from locusflow.sources.saved import SavedTable
 
 _STATE_STORE_OPTION = "spark.sql.streaming.stateStore.providerClass"
@@ -42,7 +43,7 @@ def add_to_totals(table: SavedTable, increments: DataFrame, key: str, version: i
 def start_batches(
     stream: DataFrame,
     write: Callable[[DataFrame, int], None],
-    checkpoint: str,
+    target: SavedTable,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Call ``write(batch, version)`` for every micro-batch.
@@ -50,7 +51,13 @@ def start_batches(
     A replayed batch has the same version, so passing that on to saved tables makes the writes
     idempotent. With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped;
     without one it ends once it has processed what had arrived at its start.
+
+    The checkpoint lives in the folder of the ``target`` table, whose versions it numbers.
     """
+    checkpoint = f"{target.path}/_checkpoint"
+    if target.versions() and not exists(target.spark, checkpoint):
+        # Batches would be numbered from 1 again, and be skipped as if they were replays.
+        raise FileExistsError(f"{target.path} holds a table, but no checkpoint of a stream")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

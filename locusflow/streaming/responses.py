@@ -40,9 +40,7 @@ def start_raw_table(
         quarantine.append(unusable_responses(batch), version)
         records.upsert(usable_records(batch), version)
 
-    return start_batches(
-        flatten_responses(responses), write, outputs.folder("checkpoint"), interval
-    )
+    return start_batches(flatten_responses(responses), write, records, interval)
 
 
 def start_download_progress(
@@ -72,7 +70,7 @@ def start_download_progress(
         )
         add_to_totals(progress, increments, "hour_start", version)
 
-    return start_batches(first_deliveries(facts), write, outputs.folder("checkpoint"), interval)
+    return start_batches(first_deliveries(facts), write, progress, interval)
 
 
 def start_frequency_model(
@@ -84,4 +82,4 @@ def start_frequency_model(
     """
     model = IncrementalModel(outputs, classes)
     records = usable_records(flatten_responses(responses))
-    return start_batches(records, model.apply, outputs.folder("checkpoint"), interval)
+    return start_batches(records, model.apply, model.shares, interval)

@@ -40,7 +40,7 @@ def start_scoring(
         predictions.append(_score(batch, classifier, model).select(columns), version)
 
     distinct = _distinct_typings(typings, "subject_id")
-    return start_batches(distinct, write, outputs.folder("checkpoint"), interval)
+    return start_batches(distinct, write, predictions, interval)
 
 
 def start_daily_counts(
@@ -65,4 +65,4 @@ def start_daily_counts(
 
     dated = typings.withColumn("typing_day", utc_date(F.coalesce("typed_at", "received_at")))
     distinct = _distinct_typings(dated, "typing_day")
-    return start_batches(distinct, write, outputs.folder("checkpoint"), interval)
+    return start_batches(distinct, write, daily, interval)

@@ -78,6 +78,28 @@ def test_the_full_analysis_reports_and_saves_the_right_figures(spark, dense, tmp
         assert on_training[method] == expected.right[method][~dense.test].sum()
 
 
+def accuracy_rows(encoded, right, *constants):
+    sides = {"train": ~encoded.test, "test": encoded.test}
+    return [
+        (side, *constants, int(inside.sum()), int(right[inside].sum()), float(right[inside].mean()))
+        for side, inside in sides.items()
+    ]
+
+
+def test_evaluations_report_both_sides_and_deliver_their_tables(spark, odd_dir, tmp_path):
+    odd, outputs = brute_force.Encoded(odd_dir), Outputs(spark, str(tmp_path))
+    expected = Expected(odd)
+
+    leaves = sum(split is None for split, _, _ in expected.nodes.values())
+    by_tree = classifiers.tree_evaluation(spark, odd_dir, outputs.path)
+    assert_same_rows(by_tree, accuracy_rows(odd, expected.right["tree"], leaves))
+    assert outputs.table("tree_nodes").read().count() == len(expected.nodes)
+
+    by_neighbours = classifiers.knn_evaluation(spark, odd_dir, outputs.path)
+    assert_same_rows(by_neighbours, accuracy_rows(odd, expected.right["knn"], expected.k))
+    assert_same_rows(outputs.table("knn_tuning_curve").read(), expected.curve)
+
+
 def test_the_comparison_counts_each_class_on_the_same_samples(spark, odd_dir):
     odd = brute_force.Encoded(odd_dir)
     expected = Expected(odd)

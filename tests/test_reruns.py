@@ -1,12 +1,18 @@
 """Jobs that save state give the right result when they are repeated, or stopped and restarted."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from locusflow.models.incremental import IncrementalModel
 from locusflow.plans import analysis, download, scoring
 from locusflow.schema import RAW_COLUMNS
+from locusflow.sources.responses import flatten_responses, usable_records
 from locusflow.sources.saved import Outputs
+from locusflow.sources.scratch import stage
 from locusflow.sources.tables import read_table
+from tests.examples import CLASSES
 from tests.support import add_file, assert_same_rows, run_sql, stopping_at, tuples
 
 
@@ -79,6 +85,16 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing
     assert_same_rows(quarantine.select("fetch_id", "cellid", "error"), failures)
 
 
+def test_many_small_updates_across_a_compaction_equal_one_fit(spark, odd_dir, outputs):
+    records = stage(usable_records(flatten_responses(read_table(spark, odd_dir, "cell_responses"))))
+    model = IncrementalModel(outputs, CLASSES)
+    for instalment in range(10):
+        shares = model.apply(records.where(F.col("fetch_id") % 10 == instalment))
+    assert list(Path(model.samples.path).glob("*-full-*"))
+    expected = run_sql("stream_frequency_model", odd_dir)
+    assert_same_rows(shares.select(expected.column_names), expected)
+
+
 def test_a_model_update_survives_a_stop_between_its_two_writes(spark, small_dir, outputs, tmp_path):
     add_file(tmp_path / "before", "raw_cells", read_table(spark, small_dir, "raw_cells").toArrow())
     add_file(tmp_path / "before", "cell_responses", [])

@@ -49,7 +49,7 @@ def test_late_rows_redelivery_a_failed_write_and_a_replayed_batch(
     deliver()
     # As if the stream had stopped after saving the batch but before noting it as done.
     for name in ("1", ".1.crc"):
-        (output / "checkpoint" / "commits" / name).unlink()
+        (output / target / "_checkpoint" / "commits" / name).unlink()
     assert_same_rows(deliver(third, first), run_sql(job, odd_dir))
 
 
@@ -65,7 +65,8 @@ def test_a_running_query_counts_copies_in_later_batches_once(spark, odd_dir, tmp
         query.stop()
     table = outputs.table("hourly_progress")
     assert table.versions() == [1, 2, 3]
-    assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+    first_batch = tmp_path / "out/hourly_progress/_checkpoint/offsets/0"
+    assert "RocksDBStateStoreProvider" in first_batch.read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert_same_rows(table.read(), run_sql("stream_download_progress", odd_dir))
 
@@ -84,6 +85,12 @@ def test_a_revision_that_fails_cleaning_withdraws_the_sample(spark, tmp_path):
     assert deliver(response(4, "1", 0, "European", EUROPEAN_TYPING)) == {}
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, odd_dir, tmp_path):
+    Outputs(spark, str(tmp_path)).save("records", spark.range(1))
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        streams.stream_raw_table(spark, odd_dir, str(tmp_path))
+
+
 def test_unusable_responses_are_quarantined(spark, odd_dir, tmp_path):
     streams.stream_raw_table(spark, odd_dir, str(tmp_path))
     quarantine = Outputs(spark, str(tmp_path)).table("unusable_responses").read()
