@@ -7,7 +7,7 @@ A cleaned allele is a locus and two fields of two or three digits, so there are
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from locusflow.functions.literals import all_of
+from locusflow.functions.conditions import all_of
 from locusflow.schema import LOCUS_SLOTS, SLOT_LOCUS, SLOTS
 
 # Two fields of two or three ASCII digits, each with optional Unicode white space around it.

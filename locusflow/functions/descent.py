@@ -5,23 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from locusflow.functions.conditions import first_match
 from locusflow.schema import DESCENTS
 
 
-def last_matching_prefix(text: Column, rules: Sequence[tuple[str, Column]]) -> Column:
+def last_matching_prefix(text: Column, rules: Sequence[tuple[str, object]]) -> Column:
     """The value of the last (prefix, value) rule whose prefix starts ``text``, or null.
 
     Prefixes are literal and case-sensitive, and the text is not trimmed.
     """
-    choice = F.when(F.lit(False), None)
-    for prefix, value in reversed(rules):
-        choice = choice.when(text.startswith(prefix), value)
-    return choice
+    return first_match((text.startswith(prefix), value) for prefix, value in reversed(rules))
 
 
 def descent_of(ancestry: Column, descents: Sequence[str] = DESCENTS) -> Column:
     """The descent whose label starts the ancestry text, or null."""
-    return last_matching_prefix(ancestry, [(label, F.lit(label)) for label in descents])
+    return last_matching_prefix(ancestry, [(label, label) for label in descents])
 
 
 def label_of(descent: Column, classes: Sequence[str]) -> Column:

@@ -1,8 +1,6 @@
 """Small constants as columns and tables."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import and_, or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,13 +25,3 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: str)
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of the conditions; true if there are none."""
-    return reduce(and_, conditions, F.lit(True))
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of the conditions; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.alleles import carried_alleles
 from locusflow.functions.barriers import compute_once
+from locusflow.functions.conditions import first_match
 from locusflow.functions.literals import array_literal
 from locusflow.operators.evaluation import TOLERANCE, accuracy_by, with_accuracy
 from locusflow.operators.joins import look_up
 from locusflow.schema import LOCUS_SLOTS, SLOTS, class_column
-from locusflow.sources.scratch import stage
+from locusflow.storage.scratch import stage
 
 
 class FrequencyClassifier:
@@ -90,9 +91,10 @@ class FrequencyClassifier:
         )
 
         highest = F.greatest(F.lit(0.0), *self.score_columns)
-        prediction = F.when(F.lit(False), None)
-        for label, name in sorted(zip(self.classes, self.score_columns)):
-            prediction = prediction.when(F.col(name) * (1 + TOLERANCE) >= highest, label)
+        prediction = first_match(
+            (F.col(score) * (1 + TOLERANCE) >= highest, label)
+            for label, score in sorted(zip(self.classes, self.score_columns))
+        )
         return scored.withColumn("predicted_descent", prediction)
 
     def predict(self, samples: DataFrame, model: DataFrame) -> DataFrame:
@@ -144,11 +146,8 @@ class FrequencyClassifier:
             return f"if({share} IS NULL, 1, {adjusted.format(share)})"
 
         def product(name: str) -> Column:
-            loci = (
-                " * ".join(factor(f"{slot}_{name}") for slot in pair)
-                for pair in LOCUS_SLOTS.values()
-            )
-            return F.expr(" * ".join(f"({locus})" for locus in loci))
+            loci = ([factor(f"{slot}_{name}") for slot in pair] for pair in LOCUS_SLOTS.values())
+            return F.expr(" * ".join(f"({first} * {second})" for first, second in loci))
 
         return [product(name) for name in self.share_columns]
 

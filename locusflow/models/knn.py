@@ -14,7 +14,7 @@ from locusflow.functions.literals import array_literal, local_table
 from locusflow.operators.evaluation import agreement, mark_best
 from locusflow.operators.joins import look_up
 from locusflow.operators.neighbourhoods import MAX_RANK, distance_histograms, pattern_key
-from locusflow.sources.scratch import stage
+from locusflow.storage.scratch import stage
 
 
 class NeighbourClassifier:

@@ -13,12 +13,13 @@ from locusflow.functions.alleles import (
     with_locus,
 )
 from locusflow.functions.barriers import compute_once
+from locusflow.functions.conditions import all_of, any_of
 from locusflow.functions.descent import descent_of, last_matching_prefix
-from locusflow.functions.literals import all_of, any_of, array_literal
+from locusflow.functions.literals import array_literal
 from locusflow.operators.joins import look_up
 from locusflow.operators.merging import latest_per_key
 from locusflow.schema import CLEAN_COLUMNS, DESCENTS, SLOTS
-from locusflow.sources.scratch import stage
+from locusflow.storage.scratch import stage
 
 MAX_INLINE_RULES = 200
 
@@ -93,7 +94,7 @@ def apply_descent_rules(
         return _join_descent_rules(raw, rules)
 
     def of_winning_rule(column: str, kind: str) -> Column:
-        choices = [(rule.prefix_text, F.lit(rule[column])) for rule in ordered]
+        choices = [(rule.prefix_text, rule[column]) for rule in ordered]
         return last_matching_prefix(F.col("ancestry"), choices).cast(kind).alias(column)
 
     labels = of_winning_rule("rule_no", "long"), of_winning_rule("descent", "string")

@@ -13,7 +13,7 @@ from locusflow.functions.alleles import carried_alleles, is_homozygous
 from locusflow.operators.joins import look_up
 from locusflow.operators.ranking import number_rows, top_ranks, totals_after
 from locusflow.schema import DESCENTS, LOCUS_SLOTS, SLOTS
-from locusflow.sources.scratch import stage
+from locusflow.storage.scratch import stage
 
 # 2**14 registers give a relative standard error of 0.8%.
 _SKETCH_REGISTER_BITS = 14

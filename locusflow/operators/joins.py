@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locusflow.functions.literals import any_of
-from locusflow.sources.scratch import stage
+from locusflow.functions.conditions import any_of
+from locusflow.storage.scratch import stage
 
 BROADCAST_LIMIT_OPTION = "spark.locusflow.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024

@@ -1,10 +1,10 @@
 """Following the cursors of index listings, to learn whether each listing is complete."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.operators.joins import look_up
-from locusflow.sources.scratch import stage
+from locusflow.storage.scratch import stage
 
 MAX_PAGES_IN_ONE_ROW = 1000
 _PAGE = ["listing_id", "request"]
@@ -74,19 +74,21 @@ def _reached_pages(links: DataFrame, first_request: str, max_pages_in_one_row: i
 
 
 def _walk_within_rows(links: DataFrame, first_request: str) -> DataFrame:
-    """Walk listings of checked, small size, each gathered into one map of cursors."""
+    """Walk listings of checked, small size, each gathered into one map of cursors.
+
+    A walk takes as many steps as the listing has pages, which is enough to reach its end or loop.
+    """
     cursors = F.col("cursors")
 
-    def step(path, _):
+    def step(path: Column, _: Column) -> Column:
         return F.array_append(path, F.try_element_at(cursors, F.element_at(path, -1)))
 
     start = F.array(F.lit(first_request)).cast("array<string>")
     requests = F.array_intersect(F.aggregate(F.map_keys(cursors), start, step), F.map_keys(cursors))
+    link = F.struct("request", "next_request")
     return (
         links.groupBy("listing_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("request", "next_request"))).alias("cursors")
-        )
+        .agg(F.map_from_entries(F.collect_list(link)).alias("cursors"))
         .select("listing_id", "cursors", F.explode(requests).alias("request"))
         .select(*_PAGE, F.try_element_at(cursors, "request").alias("next_request"))
     )

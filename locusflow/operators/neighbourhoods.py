@@ -25,7 +25,7 @@ from locusflow.functions.literals import array_literal
 from locusflow.operators.joins import look_up
 from locusflow.operators.patterns import LABELS
 from locusflow.schema import SLOTS
-from locusflow.sources.scratch import stage
+from locusflow.storage.scratch import stage
 
 # Six ranks of this width make up the 60-bit key of a pattern or subset.
 _RANK_BITS = 10

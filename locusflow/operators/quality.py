@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.alleles import is_fully_typed, is_valid_allele, normalize_allele
@@ -12,7 +12,7 @@ from locusflow.operators.cleaning import label_descent, mark_complete
 from locusflow.operators.joins import look_up
 from locusflow.operators.ranking import number_rows
 from locusflow.schema import RAW_COLUMNS, SLOTS, class_column
-from locusflow.sources.scratch import stage
+from locusflow.storage.scratch import stage
 
 
 def profile_slots(raw: DataFrame) -> DataFrame:
@@ -78,14 +78,12 @@ def count_stages(raw: DataFrame, classes: Sequence[str], test_fraction: Fraction
     samples = marked.groupBy("cellid", "is_complete", "descent").count()
     complete, descent = F.col("is_complete"), F.col("descent")
 
-    kept = 1 - test_fraction
+    def training_size(size: Column) -> Column:
+        kept = 1 - test_fraction
+        return F.call_function("div", size * kept.numerator, F.lit(kept.denominator))
+
     sizes = {label: F.count_if(complete & (descent == label)) for label in sorted(classes)}
-    training = {
-        class_column("train", label): F.call_function(
-            "div", size * kept.numerator, F.lit(kept.denominator)
-        )
-        for label, size in sizes.items()
-    }
+    training = {class_column("train", label): training_size(size) for label, size in sizes.items()}
     counts = {
         "rows": F.zeroifnull(F.sum("count")),
         "ids": F.count("*"),
@@ -106,10 +104,8 @@ def _identified_lines(lines: DataFrame) -> DataFrame:
 
 def repeated_ids(lines: DataFrame) -> DataFrame:
     """The ids on two or more parsed CSV lines, with their numbers of raw and cleaned versions."""
-    lines_per_version = _identified_lines(lines).groupBy("file_name", *RAW_COLUMNS).count()
-    marked = label_descent(
-        mark_complete(lines_per_version.withColumn("raw", F.struct(*RAW_COLUMNS)))
-    )
+    versions = _identified_lines(lines).groupBy("file_name", *RAW_COLUMNS).count()
+    marked = label_descent(mark_complete(versions.withColumn("raw", F.struct(*RAW_COLUMNS))))
     survives = F.col("is_complete") & F.isnotnull("descent")
     return (
         marked.groupBy("cellid")
@@ -123,7 +119,7 @@ def repeated_ids(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def screen_lines(lines: DataFrame) -> DataFrame:
     """Clean parsed CSV lines, and add the ``reason`` for refusing a line, or null to accept it.
 
     The first reason that applies counts: ``malformed``, ``missing_id``, ``conflicting_id`` (the

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from locusflow.functions.conditions import first_match
 from locusflow.functions.literals import array_literal
-from locusflow.sources.scratch import stage
+from locusflow.storage.scratch import stage
 
 _ROWS_PER_BLOCK = 65_536
 
@@ -38,10 +39,8 @@ def number_rows(
     shifts = [range_shifts.get(index, 0) for index in range(max(range_shifts, default=0) + 1)]
     number = F.col("_serial") + F.get(array_literal(shifts, "long"), "_range") + 1
     if within:
-        group_start = F.lit(0)
-        for (value,), start in group_starts.items():
-            group_start = F.when(F.col(within) == value, start).otherwise(group_start)
-        number -= group_start
+        starts = ((F.col(within) == value, start) for (value,), start in group_starts.items())
+        number -= first_match(starts)
     return ranged.withColumn(name, number).drop("_range", "_serial")
 
 
@@ -65,7 +64,7 @@ def totals_after(numbered: DataFrame, number: str, columns: Sequence[str]) -> Da
     Sums run within blocks of consecutive numbers, and then over the blocks' totals.
     """
 
-    def later(window) -> dict[str, Column]:
+    def later(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: F.zeroifnull(F.sum(name).over(frame)) for name in columns}
 

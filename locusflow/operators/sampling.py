@@ -11,10 +11,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from locusflow.functions.conditions import any_of
 from locusflow.functions.hashing import HASH_BITS, seeded_hash
-from locusflow.functions.literals import any_of
 from locusflow.operators.ranking import number_rows
-from locusflow.sources.scratch import stage
+from locusflow.storage.scratch import stage
 
 MAX_CUTOFF_CANDIDATES = 10_000
 _BITS_PER_PASS = 10

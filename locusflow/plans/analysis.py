@@ -18,8 +18,8 @@ from locusflow.plans.exploration import save_exploration
 from locusflow.plans.study import Study
 from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.saved import Outputs
-from locusflow.sources.scratch import stage
 from locusflow.sources.tables import read_table
+from locusflow.storage.scratch import stage
 
 
 def _row_count(rows: DataFrame) -> Column:
@@ -61,13 +61,13 @@ def model_comparison(
         "logistic": study.logistic.predict,
         "frequency": lambda samples: study.frequency.predict(samples, study.allele_shares),
     }
-    judged = study.encoded.where("is_test")
+    compared = study.encoded.where("is_test")
     counters = {"n": F.lit(True)}
     for method, predict in methods.items():
         name = f"{method}_correct"
-        judged = predict(judged).select(*judged.columns, is_correct().alias(name))
+        compared = predict(compared).select(*compared.columns, is_correct().alias(name))
         counters[name] = F.col(name)
-    return count_slices(judged, "descent", class_slices(settings.classes), counters)
+    return count_slices(compared, "descent", class_slices(settings.classes), counters)
 
 
 def full_analysis(
@@ -86,41 +86,44 @@ def full_analysis(
 
     study.fit_all(
         lambda: save_exploration(cleaned, study, outputs),
+        lambda: outputs.save("clamp_sweep", study.clamp_curve()),
         lambda: outputs.save("fold_accuracies", study.fold_accuracies()),
     )
     outputs.save("tree_nodes", study.tree.node_table(spark))
     outputs.save("logistic_coefficients", study.logistic.coefficient_table(spark))
     outputs.save("allele_shares", study.allele_shares)
     outputs.save("knn_tuning_curve", study.knn_curve)
-    clamps = outputs.save("clamp_sweep", study.clamp_curve())
-    methods = outputs.save("method_accuracies", _accuracy_per_method(study))
-    folds = outputs.table("fold_accuracies").read()
-    counts = outputs.table("sample_counts").read()
+    outputs.save("method_accuracies", _accuracy_per_method(study))
+    return outputs.save("summary", _summarise(raw, study, outputs))
 
+
+def _summarise(raw: DataFrame, study: Study, outputs: Outputs) -> DataFrame:
+    """One row of headline figures, taken from the small tables that the analysis has saved."""
+    counts, methods, clamps, folds = (
+        outputs.table(name).read()
+        for name in ("sample_counts", "method_accuracies", "clamp_sweep", "fold_accuracies")
+    )
     on_test = F.col("eval_set") == "test"
     samples = dict(counts.collect())
     accuracy = dict(methods.where(on_test).select("method", "accuracy").collect())
     best_clamp = clamps.where(on_test).orderBy(F.desc("correct"), "min_ratio").first()
 
+    def count_of(step: str) -> Column:
+        return F.lit(samples[step]).cast("long").alias(f"n_{step}")
+
     def accuracy_of(method: str) -> Column:
         return F.lit(accuracy[method]).cast("double").alias(f"{method}_accuracy")
 
-    summary = summarise_folds(folds, settings.accuracy_goal).select(
+    return summarise_folds(folds, study.settings.accuracy_goal).select(
         _row_count(raw.select("cellid").distinct()).alias("n_ids"),
-        *(
-            F.lit(samples[step]).cast("long").alias(f"n_{step}")
-            for step in ("cleaned", "cohort", "train", "test")
-        ),
+        *map(count_of, ("cleaned", "cohort", "train", "test")),
         accuracy_of("tree"),
         F.lit(study.best_k).alias("best_k"),
-        accuracy_of("knn"),
-        accuracy_of("logistic"),
-        accuracy_of("frequency"),
+        *map(accuracy_of, ("knn", "logistic", "frequency")),
         F.lit(best_clamp.min_ratio).alias("best_min_ratio"),
         F.col("mean_accuracy").alias("cv_accuracy"),
         "goal_met",
     )
-    return outputs.save("summary", summary)
 
 
 def download_to_accuracy(

@@ -20,7 +20,7 @@ from locusflow.plans.study import Study
 from locusflow.schema import class_column
 from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.saved import Outputs
-from locusflow.sources.scratch import stage
+from locusflow.storage.scratch import stage
 
 SWEPT_VOCABULARY_SIZES = (25, 50, 100, 200, 400)
 

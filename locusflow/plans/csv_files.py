@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusflow.operators.quality import judge_lines, repeated_ids
+from locusflow.operators.quality import repeated_ids, screen_lines
 from locusflow.schema import CLEAN_COLUMNS
 from locusflow.sources.raw_csv import parse_lines
 from locusflow.sources.saved import Outputs, SavedRawCsv
-from locusflow.sources.scratch import stage
 from locusflow.sources.tables import read_table
+from locusflow.storage.scratch import stage
 
 
 def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +46,8 @@ def clean_saved_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     number, its text and the reason.
     """
     outputs = Outputs(spark, output_dir)
-    judged = judge_lines(stage(_parsed_lines(spark, data_dir)))
+    screened = screen_lines(stage(_parsed_lines(spark, data_dir)))
     accepted = F.isnull("reason")
-    refused = judged.where(~accepted).select("file_name", "line_no", "reason", "line_text")
+    refused = screened.where(~accepted).select("file_name", "line_no", "reason", "line_text")
     outputs.save("refused_lines", refused)
-    return outputs.save("cleaned", judged.where(accepted).select(*CLEAN_COLUMNS).distinct())
+    return outputs.save("cleaned", screened.where(accepted).select(*CLEAN_COLUMNS).distinct())

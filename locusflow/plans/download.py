@@ -20,9 +20,9 @@ from locusflow.sources.responses import (
     unusable_responses,
 )
 from locusflow.sources.saved import Outputs, SavedRawCsv, SavedTable
-from locusflow.sources.scratch import stage
 from locusflow.sources.service import Fetcher, FetchPolicy, download_outstanding
 from locusflow.sources.tables import read_table
+from locusflow.storage.scratch import stage
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:

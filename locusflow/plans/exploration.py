@@ -13,8 +13,8 @@ from locusflow.plans.study import Study
 from locusflow.schema import SLOTS, class_column
 from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.saved import Outputs
-from locusflow.sources.scratch import stage
 from locusflow.sources.tables import read_table
+from locusflow.storage.scratch import stage
 
 PREVIEW_ROWS = 6
 TOP_PER_CLASS = 5

@@ -15,7 +15,7 @@ from locusflow.plans.study import Study
 from locusflow.schema import safe_name
 from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.saved import Outputs
-from locusflow.sources.scratch import stage
+from locusflow.storage.scratch import stage
 
 
 def top_vocabulary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from locusflow.functions.alleles import is_homozygous
-from locusflow.functions.literals import any_of, array_literal
+from locusflow.functions.conditions import any_of
+from locusflow.functions.literals import array_literal
 from locusflow.models.frequency import FrequencyClassifier, without_second_copies
 from locusflow.operators.cleaning import clean
 from locusflow.operators.evaluation import (
@@ -22,8 +23,8 @@ from locusflow.operators.sampling import mark_holdout, stratified_folds
 from locusflow.plans.study import Study
 from locusflow.schema import DESCENTS, LOCUS_SLOTS, UNDEFINED, safe_name
 from locusflow.settings import DEFAULTS, Settings
-from locusflow.sources.scratch import stage
 from locusflow.sources.tables import read_table
+from locusflow.storage.scratch import stage
 
 SCORE_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 

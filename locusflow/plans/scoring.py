@@ -16,8 +16,8 @@ from locusflow.schema import SLOTS, UNDEFINED
 from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.responses import flatten_responses, usable_records
 from locusflow.sources.saved import Outputs
-from locusflow.sources.scratch import stage
 from locusflow.sources.tables import read_table
+from locusflow.storage.scratch import stage
 
 
 def predict_unknown_descent(

@@ -3,7 +3,7 @@ WITH model AS (
         avg((descent = 'Asian')::INT) AS p_asian
     FROM unpivot_alleles ANTI JOIN holdout_ids USING (cellid)
     GROUP BY allele
-), judged AS (
+), outcomes AS (
     SELECT descent AS truth, cellid IN (SELECT cellid FROM select_holdout) AS held_out,
         (descent = 'European') = (
             coalesce(product(p_european), 1) > coalesce(product(p_asian), 1) * (1 + 1e-12)
@@ -14,5 +14,5 @@ WITH model AS (
 SELECT descent, count(*) FILTER (NOT held_out) AS n_train, count(*) FILTER (held_out) AS n,
     count(*) FILTER (held_out AND ok) AS correct, correct / nullif(n, 0) AS accuracy
 FROM (VALUES ('Asian'), ('European'), ('all')) AS slices(descent)
-LEFT JOIN judged ON descent IN (truth, 'all')
+LEFT JOIN outcomes ON descent IN (truth, 'all')
 GROUP BY descent

@@ -8,7 +8,7 @@ WITH weighted AS (
     FROM (SELECT *, unnest(range(1, 11)) AS held_out FROM weighted) AS repeated
     WHERE repeated.fold <> held_out
     GROUP BY weighting, held_out, allele
-), judged AS (
+), outcomes AS (
     SELECT weighting, fold, max(copies) = 2 AS homozygous,
         (descent = 'European') = (
             coalesce(product(p_european ^ weight), 1)
@@ -17,11 +17,11 @@ WITH weighted AS (
     FROM weighted LEFT JOIN models USING (weighting, fold, allele)
     GROUP BY weighting, fold, cellid, descent
 ), folds AS (
-    SELECT weighting, avg(ok::INT) AS accuracy FROM judged GROUP BY weighting, fold
+    SELECT weighting, avg(ok::INT) AS accuracy FROM outcomes GROUP BY weighting, fold
 )
 SELECT weighting, mean_accuracy, count(*) FILTER (ok) AS correct,
     count(*) FILTER (homozygous) AS n_homozygous,
     count(*) FILTER (homozygous AND ok) AS correct_homozygous
-FROM judged
+FROM outcomes
 JOIN (SELECT weighting, avg(accuracy) AS mean_accuracy FROM folds GROUP BY ALL) USING (weighting)
 GROUP BY ALL

@@ -20,8 +20,8 @@ from locusflow.operators.evaluation import accuracy_by, eval_set, split_slices
 from locusflow.operators.frequencies import carrier_frequencies, top_alleles
 from locusflow.operators.patterns import count_patterns, count_resampled_patterns
 from locusflow.settings import DEFAULTS, Settings
-from locusflow.sources.scratch import stage
 from locusflow.sources.tables import read_table
+from locusflow.storage.scratch import stage
 
 
 class Study:
@@ -135,20 +135,14 @@ class Study:
         return self.frequency.attach_out_of_fold(self.folded)
 
     def fit_all(self, *other_steps: Callable[[], object]) -> None:
-        """Fit the four classifiers side by side, along with other independent steps.
+        """Fit the classifiers side by side, along with other steps that are independent of them.
 
         The tree and the regression are long chains of small Spark jobs, which would leave most of
         a cluster idle if they ran alone.
         """
         # What the steps share is computed first, so that no two threads compute it.
-        _ = self.patterns
-        steps = [
-            lambda: self.best_k,
-            lambda: self.tree,
-            lambda: self.logistic,
-            lambda: self.evidence,
-            *other_steps,
-        ]
+        _ = self.patterns, self.evidence
+        steps = [lambda: self.best_k, lambda: self.tree, lambda: self.logistic, *other_steps]
         with ThreadPoolExecutor(len(steps)) as pool:
             running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
             for step in running:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from locusflow.functions.barriers import compute_once
 from locusflow.operators.joins import look_up
 from locusflow.schema import RAW_COLUMNS, RAW_SCHEMA, SLOTS
-from locusflow.sources.scratch import stage
+from locusflow.storage.scratch import stage
 
 # The file format: upper-case slot names in the header, NA for missing, inner quotes doubled.
 HEADER = ("cellid", "ancestry", *(slot.upper() for slot in SLOTS))

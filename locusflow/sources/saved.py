@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.operators.joins import matching_rows
 from locusflow.operators.merging import latest_per_key
-from locusflow.sources.filesystem import exists, finished_folders
 from locusflow.sources.raw_csv import read_raw_csv, write_raw_csv
-from locusflow.sources.scratch import scratch_path
+from locusflow.storage.filesystem import exists, finished_folders
+from locusflow.storage.scratch import scratch_path
 
 _log = logging.getLogger(__name__)
 

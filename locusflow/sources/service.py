@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from locusflow.sources.responses import HTTP_OK, flatten_responses, usable_records
 from locusflow.sources.saved import SavedTable
-from locusflow.sources.scratch import stage
+from locusflow.storage.scratch import stage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,7 +41,9 @@ _ANSWER_SCHEMA = pa.schema(
 )
 
 # A fetch_id is the version of the log's write, followed by this many bits of Spark's row serial.
+# That serial has 33 bits for the row, which leaves the rest for the task.
 _SERIAL_BITS = 46
+_MAX_TASKS = 2 ** (_SERIAL_BITS - 33)
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,12 @@ class FetchPolicy:
     pause_seconds: float = 1.0
     ids_per_commit: int = 1_000_000
 
+    def __post_init__(self) -> None:
+        if min(self.tasks, self.connections, self.tries, self.ids_per_commit) < 1:
+            raise ValueError("tasks, connections, tries and ids_per_commit must be positive")
+        if self.tasks > _MAX_TASKS:
+            raise ValueError(f"at most {_MAX_TASKS} tasks can fetch at once")
+
 
 def _ask(fetcher: Fetcher, policy: FetchPolicy, cellid: str) -> dict[str, object]:
     for attempt in range(policy.tries):
@@ -128,11 +136,9 @@ def download_outstanding(
 
     for instalment in range(instalments):
         version = log.version() + 1
-        answers = fetch_responses(
-            scheduled.where(F.col("instalment") == instalment), fetcher, policy
-        )
+        due = scheduled.where(F.col("instalment") == instalment)
         fetch_id = F.monotonically_increasing_id() + (version << _SERIAL_BITS)
-        responses = answers.select(
+        responses = fetch_responses(due, fetcher, policy).select(
             fetch_id.alias("fetch_id"),
             "cellid",
             "fetched_at",

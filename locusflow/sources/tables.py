@@ -9,8 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.schema import RAW_COLUMNS, SLOTS
-from locusflow.sources.filesystem import exists
 from locusflow.sources.raw_csv import read_foreign_csv, read_lines
+from locusflow.storage.filesystem import exists
 
 TABLES = {
     "raw_cells": dict.fromkeys(RAW_COLUMNS, "string"),

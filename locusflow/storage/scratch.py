@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from locusflow.sources.filesystem import make_transient_folder
+from locusflow.storage.filesystem import make_transient_folder
 
 _own_folders: dict[str, str] = {}
 

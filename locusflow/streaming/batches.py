@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from locusflow.sources.filesystem import exists
 from locusflow.sources.saved import SavedTable
+from locusflow.storage.filesystem import exists
 
 _STATE_STORE_OPTION = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

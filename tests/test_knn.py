@@ -7,7 +7,7 @@ from locusflow.operators.neighbourhoods import MAX_RANK
 from locusflow.operators.patterns import count_patterns
 from locusflow.plans import classifiers
 from locusflow.settings import DEFAULTS
-from locusflow.sources.scratch import stage
+from locusflow.storage.scratch import stage
 from tests import brute_force
 from tests.examples import CLASSES
 from tests.support import assert_same_rows

@@ -10,8 +10,8 @@ from locusflow.plans import analysis, download, scoring
 from locusflow.schema import RAW_COLUMNS
 from locusflow.sources.responses import flatten_responses, usable_records
 from locusflow.sources.saved import Outputs
-from locusflow.sources.scratch import stage
 from locusflow.sources.tables import read_table
+from locusflow.storage.scratch import stage
 from tests.examples import CLASSES
 from tests.support import add_file, assert_same_rows, run_sql, stopping_at, tuples
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.literals import local_table
 from locusflow.sources.saved import KeyedTable, SavedTable
-from locusflow.sources.scratch import shared_folder, stage
+from locusflow.storage.scratch import shared_folder, stage
 from tests.support import tuples
 
 

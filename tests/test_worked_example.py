@@ -9,7 +9,7 @@ from locusflow.operators.encoding import Vocabulary
 from locusflow.operators.frequencies import carrier_frequencies, top_alleles
 from locusflow.operators.patterns import count_patterns
 from locusflow.settings import DEFAULTS
-from locusflow.sources.scratch import stage
+from locusflow.storage.scratch import stage
 from tests.examples import CLASSES, HELD_OUT_SAMPLES, TRAINING_SAMPLES, cleaned_samples
 from tests.support import assert_same_rows, tuples
 
