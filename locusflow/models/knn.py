@@ -26,6 +26,7 @@ class NeighbourClassifier:
         if vocabulary_size > MAX_RANK:
             raise ValueError(f"nearest neighbours support at most {MAX_RANK} features")
         self.classes = classes
+        self.vocabulary_size = vocabulary_size
         self.neighbour_counts = sorted(set(neighbour_counts))
 
     def predict(self, encoded: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -71,8 +72,9 @@ class NeighbourClassifier:
 
     def _vote(self, queries: DataFrame, training: DataFrame, weightings: int) -> DataFrame:
         """For each k, cut the histogram at the first distance that holds k neighbours, or all."""
+        largest_k = self.neighbour_counts[-1]
         shells = (
-            distance_histograms(queries, training, weightings, enough=self.neighbour_counts[-1])
+            distance_histograms(queries, training, weightings, largest_k, self.vocabulary_size)
             .selectExpr("*", "posexplode_outer(within0) AS (shell, votes0)")
             .selectExpr(
                 "* EXCEPT (nearest, shell, within0, within1)",
@@ -81,7 +83,7 @@ class NeighbourClassifier:
                 "coalesce(get(within0, shell - 1) + get(within1, shell - 1), 0) AS nearer",
                 "element_at(within0, -1) + element_at(within1, -1) AS total",
             )
-            .where(f"nearer < least(votes0 + votes1, {self.neighbour_counts[-1]})")
+            .where(f"nearer < least(votes0 + votes1, {largest_k})")
         )
         return (
             shells.withColumn("k", F.explode(array_literal(self.neighbour_counts, "int")))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.functions.conditions import any_of
@@ -17,12 +17,16 @@ _BYTES_PER_VALUE = 8
 _PIECES_PER_PARTITION = 8
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_OPTION, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to broadcast. Stage it first, since this reads it.
 
     Its columns must be numbers, texts or arrays of numbers.
     """
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_OPTION, str(_DEFAULT_BROADCAST_LIMIT))
     row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(table.columns))
     for name, kind in table.dtypes:
         if kind == "string":
@@ -30,7 +34,7 @@ def fits_broadcast(table: DataFrame) -> bool:
         elif kind.startswith("array"):
             row_bytes += F.zeroifnull(F.array_size(name)) * _BYTES_PER_VALUE
     [[total]] = table.agg(F.zeroifnull(F.sum(row_bytes))).collect()
-    return total <= int(limit)
+    return total <= broadcast_limit(table.sparkSession)
 
 
 def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:

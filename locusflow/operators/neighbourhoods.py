@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.barriers import compute_once
 from locusflow.functions.literals import array_literal
-from locusflow.operators.joins import look_up
+from locusflow.operators.joins import broadcast_limit, look_up
 from locusflow.operators.patterns import LABELS
 from locusflow.schema import SLOTS
 from locusflow.storage.scratch import stage
@@ -33,11 +33,6 @@ MAX_RANK = 2**_RANK_BITS - 1
 
 _MAX_SIZE = len(SLOTS)
 
-# A mask picks a subset by the positions in ``features``. Subsets of up to two features are few, but
-# each is common to very many patterns. The larger ones are many, and each of them is rare.
-_COMMON_MASKS = [mask for mask in range(2**_MAX_SIZE) if mask.bit_count() <= 2]
-_RARE_MASKS = [mask for mask in range(2**_MAX_SIZE) if mask.bit_count() > 2]
-
 
 def pattern_key() -> Column:
     """A number that identifies the value of ``features``."""
@@ -45,7 +40,7 @@ def pattern_key() -> Column:
 
 
 def distance_histograms(
-    queries: DataFrame, training: DataFrame, weightings: int, enough: int
+    queries: DataFrame, training: DataFrame, weightings: int, enough: int, vocabulary_size: int
 ) -> DataFrame:
     """The cumulative training weight per label at growing distances from each query.
 
@@ -56,26 +51,30 @@ def distance_histograms(
             followed by the same for label 1.
         weightings: The number of weightings.
         enough: Histograms may end at any distance that holds at least this weight.
+        vocabulary_size: The highest rank that can occur.
 
     Returns:
         One row per ``query`` and ``weighting``, with that number ``n`` and the arrays ``within0``
         and ``within1``. Their element i is the weight at squared distance ``nearest + i`` or less.
     """
     layout = _Layout.measure(training, weightings, enough)
+    common_masks, rare_masks = _masks(
+        layout, vocabulary_size, broadcast_limit(queries.sparkSession)
+    )
     packed = compute_once(training, {"words": layout.pack("weights")}).drop("weights")
-    common = stage(_superset_weights(_subsets(packed, _COMMON_MASKS), layout))
+    common = stage(_superset_weights(_subsets(packed, common_masks), layout))
     # A rare subset is in at most as many patterns as there are ways to add three features, whatever
     # the data. So it is never a hot key, and one shuffle can serve both aggregates and the join.
-    rare = _superset_weights(_subsets(packed, _RARE_MASKS).repartition("subset"), layout)
+    rare = _superset_weights(_subsets(packed, rare_masks).repartition("subset"), layout)
 
     asked = queries.withColumn("nearest", F.size("features") - _MAX_SIZE)
-    probes = _subsets(asked, _RARE_MASKS).withColumnRenamed("subset_size", "rare_size")
+    probes = _subsets(asked, rare_masks).withColumnRenamed("subset_size", "rare_size")
     rare_matches = probes.join(rare.hint("merge"), "subset").drop("features", "subset")
 
     # Each query's rare matches are gathered in one partition along with the query itself. Only then
     # is the query expanded to its common subsets, whose weights thus never pass through a shuffle.
     gathered = rare_matches.unionByName(asked, allowMissingColumns=True).repartition("query")
-    expanded = _subsets(gathered, _COMMON_MASKS, F.explode_outer).withColumn(
+    expanded = _subsets(gathered, common_masks, F.explode_outer).withColumn(
         "subset_size", F.coalesce("subset_size", "rare_size")
     )
     renaming = {f"size{size}": f"common{size}" for size in layout.sizes}
@@ -149,6 +148,22 @@ class _Layout:
         return f"shiftright({word}, shift{label}) & {2**self.bits - 1}L"
 
 
+def _masks(layout: _Layout, vocabulary_size: int, max_bytes: int) -> tuple[list[int], list[int]]:
+    """The bit masks that pick the common and the rare subsets by their positions in ``features``.
+
+    Subsets of up to two features are few, but each is common to very many patterns. Larger ones are
+    many, and each is rare. Triples count as common if even all possible ones could be broadcast,
+    which halves the rows that are shuffled.
+    """
+    # A triple has supersets of four sizes, and each size takes an array of words plus overhead.
+    bytes_per_triple = 4 * (8 * len(layout.words) + 32)
+    most_bytes = sum(comb(vocabulary_size, size) for size in range(4)) * bytes_per_triple
+    largest_common = 3 if most_bytes <= max_bytes else 2
+    masks = range(2**_MAX_SIZE)
+    common = [mask for mask in masks if mask.bit_count() <= largest_common]
+    return common, [mask for mask in masks if mask not in common]
+
+
 def _subset_key(is_included: Callable[[int], str]) -> Column:
     """The key of the set of those ``features`` whose position passes a SQL condition."""
     key = "0L"

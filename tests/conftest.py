@@ -12,6 +12,8 @@ from tests.support import AS_IF_LARGE, add_file, session_options
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # A heap that neither grows nor shrinks makes the many small jobs of the tests faster.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-Xms1g -XX:+UseTransparentHugePages")
     return build_session(
         {
             "spark.master": "local[*]",

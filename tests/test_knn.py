@@ -3,6 +3,7 @@ import pytest
 
 from locusflow.functions.literals import local_table
 from locusflow.models.knn import NeighbourClassifier
+from locusflow.operators.joins import BROADCAST_LIMIT_OPTION
 from locusflow.operators.neighbourhoods import MAX_RANK
 from locusflow.operators.patterns import count_patterns
 from locusflow.plans import classifiers
@@ -10,7 +11,7 @@ from locusflow.settings import DEFAULTS
 from locusflow.storage.scratch import stage
 from tests import brute_force
 from tests.examples import CLASSES
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_options
 
 KS = DEFAULTS.neighbour_counts
 
@@ -36,10 +37,12 @@ def test_untuned_prediction_is_the_vote_of_fifteen(spark, odd_dir):
     assert_same_rows(classifiers.approx_knn_predict(spark, odd_dir), expected)
 
 
-def test_tuning_curve_equals_separate_evaluation_of_every_resample(spark, odd_dir):
+@pytest.mark.parametrize("limit", [10**9, 2 * 10**6], ids=["triples broadcast", "triples shuffled"])
+def test_tuning_curve_equals_separate_evaluation_of_every_resample(spark, odd_dir, limit):
     odd = brute_force.Encoded(odd_dir)
     expected = brute_force.tuning_curve(*odd.training, odd.draws, KS)
-    assert_same_rows(classifiers.knn_tuning_curve(spark, odd_dir), expected)
+    with session_options(spark, {BROADCAST_LIMIT_OPTION: str(limit)}):
+        assert_same_rows(classifiers.knn_tuning_curve(spark, odd_dir), expected)
 
 
 @pytest.mark.usefixtures("as_if_large")
