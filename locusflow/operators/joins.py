@@ -37,9 +37,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return total <= broadcast_limit(table.sparkSession)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it measures small; otherwise a join will shuffle it."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in the stored table ``keys``. They are not shuffled if it is small."""
-    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
+    return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
 
 
 def look_up(

@@ -28,3 +28,9 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application has made under a name of its own choosing."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.delete(location, True)

@@ -4,11 +4,13 @@ Each application works in a new subfolder of its own, which is removed when the
 """
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from locusflow.storage.filesystem import make_transient_folder
+from locusflow.storage.filesystem import make_transient_folder, remove_own_folder
 
 _own_folders: dict[str, str] = {}
 
@@ -40,7 +42,22 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a cache, the table
     needs no release, and each later pass reads only the columns that it uses.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    return _write_and_open(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+def _write_and_open(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``stage`` whose tables are removed when the block ends.
+
+    Whatever is needed afterwards must be collected, or written with ``stage``, inside the block.
+    """
+    folder = scratch_path(spark, "workspace")
+    try:
+        yield lambda rows: _write_and_open(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        remove_own_folder(spark, folder)
