@@ -115,7 +115,7 @@ class KneserNey:
     order: int
     # ``key``, ``frequency`` and log10 ``weight`` of every n-gram.
     weights: DataFrame
-    # Per language, the probability ``uniform`` with which every token's recursion ends.
+    # Per language, the unigram probability ``floor`` of an unknown token. Weights are relative to it.
     floors: DataFrame
 
     @classmethod
@@ -127,11 +127,6 @@ class KneserNey:
             terms, shorter = [], None
             for counts in _count_orders(texts.select("language", "text"), order, keep):
                 summary = keep(_discounts(counts))
-                if shorter is None:
-                    uniform = 1 / (F.col("size") + 1)
-                    floors = stage(summary.select("language", uniform.alias("uniform")))
-                    # The suffix of a unigram is the empty n-gram, whose key is the language.
-                    shorter = broadcast_if_small(floors.toDF("suffix", "lower"))
                 discount = F.get("discounts", F.least("count", F.lit(3)).cast("int") - 1)
                 discounted = counts.join(broadcast_if_small(summary), "language").select(
                     "key", "context", "suffix", "count", "frequency", discount.alias("discount")
@@ -144,6 +139,11 @@ class KneserNey:
                     )
                 )
                 inherited = F.col("backoff") * F.col("lower")
+                if shorter is None:
+                    # A unigram's suffix and context are the empty n-gram, whose key is the language.
+                    shorter = summary.selectExpr("language AS suffix", "1 / (size + 1) AS lower")
+                    empty = shorter.join(contexts, F.col("suffix") == F.col("context"))
+                    floors = stage(empty.select("suffix", inherited).toDF("language", "floor"))
                 probability = (F.col("count") - F.col("discount")) / F.col("total") + inherited
                 ngrams = keep(
                     discounted.join(contexts, "context")
@@ -168,6 +168,6 @@ class KneserNey:
     def score(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``n_tokens`` and ``perplexity``, which is null without a model."""
         sums = sum_weights(texts, partial(_ngrams_in, self.order), self.weights, mostly_absent=True)
-        perplexity = F.pow(10.0, -F.col("weight") / F.col("n_tokens")) / F.col("uniform")
+        perplexity = F.pow(10.0, -F.col("weight") / F.col("n_tokens")) / F.col("floor")
         floored = sums.join(broadcast_if_small(self.floors), "language", "left")
-        return floored.withColumn("perplexity", perplexity).drop("weight", "uniform")
+        return floored.withColumn("perplexity", perplexity).drop("weight", "floor")
