@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.storage.filesystem import make_transient_folder, remove_own_folder
 
+_FREE_SHUFFLES_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _own_folders: dict[str, str] = {}
 
 
@@ -55,9 +57,13 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     """A function like ``stage`` whose tables are removed when the block ends.
 
     Whatever is needed afterwards must be collected, or written with ``stage``, inside the block.
+    There Spark also drops each query's shuffle files as soon as it ends, and not at some later
+    garbage collection, so a long chain of steps needs the disk of its largest step only.
     """
-    folder = scratch_path(spark, "workspace")
+    folder, before = scratch_path(spark, "workspace"), spark.conf.get(_FREE_SHUFFLES_OPTION)
+    spark.conf.set(_FREE_SHUFFLES_OPTION, "true")
     try:
         yield lambda rows: _write_and_open(rows, f"{folder}/{uuid4().hex}")
     finally:
+        spark.conf.set(_FREE_SHUFFLES_OPTION, before)
         remove_own_folder(spark, folder)
