@@ -10,6 +10,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from locusflow.storage.scratch import workspace
+
 _MAX_WORDS = 1 << 22
 _KEYS_PER_WORD = 6
 _MIN_WORDS = 1 << 16
@@ -23,11 +25,9 @@ def bloom_filter(table: DataFrame) -> Broadcast:
     wanted = 1 << (table.count() // _KEYS_PER_WORD).bit_length()
     words = np.zeros(min(max(wanted, _MIN_WORDS), _MAX_WORDS), np.int64)
     bits = (F.expr(f"shiftleft(1L, int(key >> {place} & 63))") for place in _BIT_CHOOSERS)
-    filled = (
-        table.groupBy(F.col("key").bitwiseAND(len(words) - 1).cast("int").alias("word"))
-        .agg(F.bit_or(reduce(Column.bitwiseOR, bits)).alias("bits"))
-        .toArrow()
-    )
+    by_word = table.groupBy(F.col("key").bitwiseAND(len(words) - 1).cast("int").alias("word"))
+    with workspace(table.sparkSession) as keep:
+        filled = keep(by_word.agg(F.bit_or(reduce(Column.bitwiseOR, bits)).alias("bits"))).toArrow()
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return table.sparkSession.sparkContext.broadcast(words.view(np.uint64))
 

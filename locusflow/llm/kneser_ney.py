@@ -13,13 +13,12 @@ the join of its n-grams with that table.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.literals import array_literal
@@ -33,7 +32,6 @@ from locusflow.storage.scratch import stage, workspace
 _START, _END = b" ", b""
 # For counts of one, two and more, where a text is too small to estimate the discounts.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_FREE_SHUFFLES_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _padded_tokens(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,17 +59,6 @@ def _ngrams_in(order: int, batch: pa.RecordBatch) -> Occurrences:
     return Occurrences(keys[wanted], owners, n_tokens)
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each query's shuffle files when it ends, since its result is then stored."""
-    before = spark.conf.get(_FREE_SHUFFLES_OPTION)
-    spark.conf.set(_FREE_SHUFFLES_OPTION, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES_OPTION, before)
-
-
 def _discounts(counts: DataFrame) -> DataFrame:
     """Per language, the three ``discounts`` of one order and the number of its n-grams."""
     n = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
@@ -123,7 +110,7 @@ class KneserNey:
         """Estimate the models by aggregates and joins alone; no n-gram is pruned."""
         if order < 1:
             raise ValueError("order must be positive")
-        with _freeing_shuffles(texts.sparkSession), workspace(texts.sparkSession) as keep:
+        with workspace(texts.sparkSession) as keep:
             terms, shorter = [], None
             for counts in _count_orders(texts.select("language", "text"), order, keep):
                 summary = keep(_discounts(counts))

@@ -13,13 +13,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from locusflow.llm.batches import by_bytes, offsets_of
 from locusflow.llm.bloom import bloom_filter, might_contain
-from locusflow.storage.scratch import stage
+from locusflow.storage.scratch import stage, workspace
 
 MAX_COPIED_KEYS = 1 << 20
 
@@ -33,15 +33,15 @@ class Occurrences(NamedTuple):
     n_tokens: np.ndarray
 
 
-def _frequent_part(weights: DataFrame, max_keys: int) -> DataFrame:
-    """The rows of the highest frequency bands, as far as they are at most ``max_keys`` together."""
-    band = F.floor(4 * F.log2(F.col("frequency") + 1))
+def _frequent_keys(weights: DataFrame) -> Column:
+    """A condition for the highest frequency bands of repeated keys, as far as they may be copied."""
+    band, is_repeated = F.floor(4 * F.log2("frequency")), F.col("frequency") > 1
     rows = 0
-    for number, size in sorted(weights.groupBy(band).count().collect(), reverse=True):
+    for number, size in sorted(weights.where(is_repeated).groupBy(band).count().collect())[::-1]:
         rows += size
-        if rows > max_keys:
-            return weights.where(band > number)
-    return weights
+        if rows > MAX_COPIED_KEYS:
+            return band > number
+    return is_repeated
 
 
 def _sum_frequent(
@@ -76,13 +76,13 @@ def sum_weights(
 ) -> DataFrame:
     """Replace each row's ``text`` by ``n_tokens`` and the sums of the weights of its n-grams.
 
-    ``weights`` is a stored table of distinct ``key``s, each with its ``frequency`` and any number of
+    ``weights`` is a stored table of distinct ``key``s, each with a positive ``frequency`` and some
     double columns to be summed. A key that it lacks adds nothing. If that is so for many, set
     ``mostly_absent``, and a Bloom filter will keep them out of the join.
     """
     names = [name for name in weights.columns if name not in ("key", "frequency")]
-    repeated = weights.where("frequency > 1")
-    copied = _frequent_part(repeated, MAX_COPIED_KEYS).select("key", *names).toArrow()
+    is_frequent = _frequent_keys(weights)
+    copied = weights.where(is_frequent).select("key", *names).toArrow()
     frequent = texts.sparkSession.sparkContext.broadcast(
         {name: copied[name].to_numpy() for name in copied.column_names}
     )
@@ -90,17 +90,18 @@ def sum_weights(
 
     kept = texts.drop("text").schema
     added = ["n_tokens long", *(f"{name} double" for name in names), "rare_keys array<long>"]
-    partial_sums = stage(
-        texts.mapInArrow(
-            partial(_sum_frequent, occurrences_in, frequent, sieve),
-            StructType([*kept, *StructType.fromDDL(", ".join(added))]),
-        ).withColumn("serial", F.monotonically_increasing_id())
+    looked_up = texts.mapInArrow(
+        partial(_sum_frequent, occurrences_in, frequent, sieve),
+        StructType([*kept, *StructType.fromDDL(", ".join(added))]),
     )
-    rare_sums = (
-        partial_sums.select("serial", F.explode("rare_keys").alias("key"))
-        .join(weights, "key")
-        .groupBy("serial")
-        .agg(F.struct(*(F.sum(name).alias(name) for name in names)).alias("rare"))
-    )
-    totals = ((F.col(name) + F.zeroifnull(f"rare.{name}")).alias(name) for name in names)
-    return partial_sums.join(rare_sums, "serial", "left").select(*kept.names, "n_tokens", *totals)
+    with workspace(texts.sparkSession) as keep:
+        partial_sums = keep(looked_up.withColumn("serial", F.monotonically_increasing_id()))
+        rare_sums = (
+            partial_sums.select("serial", F.explode("rare_keys").alias("key"))
+            .join(weights.where(~is_frequent), "key")
+            .groupBy("serial")
+            .agg(F.struct(*(F.sum(name).alias(name) for name in names)).alias("rare"))
+        )
+        totals = ((F.col(name) + F.zeroifnull(f"rare.{name}")).alias(name) for name in names)
+        summed = partial_sums.join(rare_sums, "serial", "left")
+        return stage(summed.select(*kept.names, "n_tokens", *totals))
