@@ -1,7 +1,10 @@
 """Token ids of texts, from an existing vocabulary file of the ``tokenizers`` library."""
 
+import re
+from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +15,12 @@ from tokenizers import Tokenizer
 from locusflow.llm.batches import by_bytes, offsets_of
 
 _MAX_REMEMBERED_WORDS = 1 << 21
-_BYTES_PER_CALL = 1 << 16
+_MAX_REMEMBERED_STEMS = 1 << 17
+_BYTES_AT_ONCE = 1 << 16
+
+# Most words are letters of Latin-1, perhaps with punctuation after them.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+_PROBE = "The  naïve Élan,\tit's\n12 o'clock?! (ΣΟΦΟΣ) 日本語."
 
 
 @dataclass(frozen=True)
@@ -20,14 +28,34 @@ class Vocabulary:
     """A tokenizer's definition, which travels with the tasks, so executors need no file."""
 
     definition: str
-    # Set this if the tokenizer drops white space and never looks across it. Each distinct word is
-    # then tokenized once per task, which gives the same ids several times as fast.
+    # Set this if the tokenizer drops white space, never looks across it, and takes a run of letters
+    # apart from the punctuation after it. Each distinct word is then tokenized once per task, which
+    # gives the same ids several times as fast.
     wordwise: bool = False
 
     @classmethod
     def from_file(cls, path: str, wordwise: bool = False) -> "Vocabulary":
-        """Read a ``tokenizer.json`` file."""
-        return cls(Path(path).read_text(encoding="utf-8"), wordwise)
+        """Read a ``tokenizer.json`` file. One that is plainly not ``wordwise`` is refused as such."""
+        vocabulary = cls(Path(path).read_text(encoding="utf-8"), wordwise)
+        encoder = Encoder(vocabulary)
+        if encoder.encode(pa.array([_PROBE]))[0].tobytes() != encoder.ids_of_text(_PROBE):
+            raise ValueError(f"{path} does not tokenize word by word")
+        return vocabulary
+
+
+def _packed(ids: list[int]) -> bytes:
+    """Ids as bytes, which unlike millions of small lists cost the garbage collector nothing."""
+    return array("I", ids).tobytes()
+
+
+def _tokenize(strings: pa.Array, ids_of: Callable[[str], bytes]) -> pa.ListArray:
+    parts = [pa.array([], pa.list_(pa.uint32()))]
+    for batch in by_bytes([pa.record_batch({"text": strings})], limit=_BYTES_AT_ONCE):
+        ids = list(map(ids_of, batch["text"].to_numpy(zero_copy_only=False)))
+        flat = np.frombuffer(b"".join(ids), np.uint32)
+        offsets = offsets_of(list(map(len, ids))) // flat.itemsize
+        parts.append(pa.ListArray.from_arrays(offsets, flat))
+    return pa.concat_arrays(parts)
 
 
 class Encoder:
@@ -38,22 +66,31 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._wordwise = vocabulary.wordwise
+        self._spelling = [self._as_model_sees(chr(code)) for code in range(256)]
+        tokenize, remember = self._tokenizer.model.tokenize, lru_cache(_MAX_REMEMBERED_STEMS)
+        self._merge = remember(lambda run: _packed([token.id for token in tokenize(run)]))
         self._forget()
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
-    def _tokenize(self, strings: pa.Array) -> pa.ListArray:
-        parts = [self._word_ids[:0]]
-        for batch in by_bytes([pa.record_batch({"text": strings})], limit=_BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(
-                batch["text"].to_pylist(), add_special_tokens=False
-            )
-            ids = [encoding.ids for encoding in encodings]
-            flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-            parts.append(pa.ListArray.from_arrays(offsets_of(list(map(len, ids))), flat))
-        return pa.concat_arrays(parts)
+    def _as_model_sees(self, character: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(character) if normalizer is not None else character
+        if splitter is None:
+            return text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text))
+
+    def ids_of_text(self, text: str) -> bytes:
+        """The ids of one text. Unlike the batch calls, this starts no threads beside the task's."""
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _ids_of_word(self, word: str) -> bytes:
+        """A plain word goes straight to the model, which takes a third of the time."""
+        if plain := _PLAIN_WORD.fullmatch(word):
+            return self._merge(plain[1].translate(self._spelling)) + self._merge(plain[2])
+        return self.ids_of_text(word)
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         if len(self._words) > _MAX_REMEMBERED_WORDS:
@@ -62,14 +99,14 @@ class Encoder:
         new = distinct.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize(new)])
+        self._word_ids = pa.concat_arrays([self._word_ids, _tokenize(new, self._ids_of_word)])
         return self._word_ids.take(rows)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts. Null counts as empty."""
         texts = texts.cast(pa.string()).fill_null("")
         if not self._wordwise:
-            ids = self._tokenize(texts)
+            ids = _tokenize(texts, self.ids_of_text)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         split = pc.ascii_split_whitespace(texts)
         words = split.values.dictionary_encode()
