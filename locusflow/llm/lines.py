@@ -17,12 +17,14 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from locusflow.functions.barriers import compute_once
 from locusflow.llm.batches import by_bytes, mix, utf8_texts
+from locusflow.llm.bloom import bloom_filter, might_contain
 from locusflow.llm.corpus import IDENTITY, attach, identity, unwrap
 from locusflow.llm.ngrams import hash_each
 from locusflow.operators.ranking import number_rows
@@ -147,39 +149,65 @@ def _verify(bound: EditBound, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield batch.select(_PLACE).filter(close)
 
 
-def _lines_with_shared_segment(
-    docs: DataFrame, distinct: DataFrame, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The place, text and ``rank`` in corpus order of the distinct lines that may have neighbours."""
-    segments = distinct.select("earliest.*", F.explode("segments").alias("segment"))
-    shared = keep(segments.groupBy("segment").count().where("count > 1").select("segment"))
-    wanted = keep(
-        segments.join(shared, "segment", "left_semi")
-        .groupBy(*IDENTITY)
-        .agg(F.collect_set("line_no").alias("line_nos"))
-    )
+def _sieve(sieve: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(might_contain(sieve.value, batch["key"].to_numpy().view(np.uint64)))
+
+
+def _copies_and_suspects(docs: DataFrame, bound: EditBound) -> tuple[DataFrame, DataFrame]:
+    """The places of exact repeats, and per document the ``line_nos`` that may have neighbours."""
+    with workspace(docs.sparkSession) as keep:
+        lines = keep(
+            docs.select(*identity(), "text").mapInArrow(
+                partial(_digest_lines, bound),
+                "doc_order long, text_hash long, line_no int, digest binary, segments array<long>",
+            )
+        )
+        distinct = keep(
+            lines.groupBy("digest").agg(
+                F.min(F.struct(*_PLACE)).alias("earliest"),
+                F.count("*").alias("copies"),
+                F.first("segments").alias("segments"),
+            )
+        )
+        copies = (
+            lines.join(distinct.where("copies > 1").select("digest", "earliest"), "digest")
+            .where(F.struct(*_PLACE) != F.col("earliest"))
+            .select(*_PLACE)
+        )
+        segments = distinct.select("earliest.*", F.explode("segments").alias("segment"))
+        shared = keep(segments.groupBy("segment").count().where("count > 1").select("segment"))
+        suspects = segments.join(shared, "segment", "left_semi").groupBy(*IDENTITY)
+        return stage(copies), stage(suspects.agg(F.collect_set("line_no").alias("line_nos")))
+
+
+def _read_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     split = compute_once(attach(docs, wanted, "inner"), {"lines": F.split("doc.text", "\n")})
     picked = F.transform(
         "line_nos", lambda n: F.struct(n.alias("line_no"), F.get("lines", n).alias("line"))
     )
-    return number_rows(
-        keep(split.select(*IDENTITY, F.inline(picked)).distinct()), _PLACE, "rank"
-    )
+    return split.select(*IDENTITY, F.inline(picked)).distinct()
 
 
 def _near_repeats(
     lines: DataFrame, bound: EditBound, keep: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The places of the ranked lines that are within the bound of a line of lower rank."""
-    texts = lines.select("rank", "line")
-    variants = keep(texts.mapInArrow(partial(_emit_variants, bound), "key long, rank long"))
+    """The places of the ranked lines that are within the bound of a line of lower ``rank``.
+
+    Nearly all variants belong to one line only. They are shuffled once, to find the others, and are
+    then emitted anew behind a Bloom filter of those, which is cheaper than storing them.
+    """
+    texts, schema = lines.select("rank", "line"), "key long, rank long"
     earliest = keep(
-        variants.groupBy("key")
-        .agg(F.min("rank").alias("earlier"), F.max("rank").alias("latest"))
-        .where("earlier < latest")
-        .drop("latest")
+        texts.mapInArrow(partial(_emit_variants, bound), schema)
+        .groupBy("key")
+        .agg(F.min("rank").alias("earlier"), F.count("*").alias("count"))
+        .where("count > 1")
+        .drop("count")
     )
-    pairs = variants.join(earliest, "key").where("earlier < rank").select("rank", "earlier")
+    sieve = bloom_filter(earliest)
+    shared = texts.mapInArrow(lambda batches: _sieve(sieve, _emit_variants(bound, batches)), schema)
+    pairs = shared.join(earliest, "key").where("earlier < rank").select("rank", "earlier")
     return (
         pairs.distinct()
         .join(lines, "rank")
@@ -190,27 +218,10 @@ def _near_repeats(
 
 def _repeated_lines(docs: DataFrame, bound: EditBound) -> DataFrame:
     """The numbers of the lines to be ``removed``, for every document that has any."""
+    copies, suspects = _copies_and_suspects(docs, bound)
     with workspace(docs.sparkSession) as keep:
-        lines = keep(
-            docs.select(*identity(), "text").mapInArrow(
-                partial(_digest_lines, bound),
-                "doc_order long, text_hash long, line_no int, digest binary, segments array<long>",
-            )
-        )
-        distinct = keep(
-            lines.groupBy("digest").agg(
-                F.min(F.struct(*_PLACE)).alias("earliest"),
-                F.count("*").alias("copies"),
-                F.first("segments").alias("segments"),
-            )
-        )
-        copies = (
-            lines.join(distinct.where("copies > 1").select("digest", "earliest"), "digest")
-            .where(F.struct(*_PLACE) != F.col("earliest"))
-            .select(*_PLACE)
-        )
-        near = _near_repeats(_lines_with_shared_segment(docs, distinct, keep), bound, keep)
-        by_document = copies.union(near).groupBy(*IDENTITY)
+        ranked = number_rows(keep(_read_lines(docs, suspects)), _PLACE, "rank")
+        by_document = copies.union(_near_repeats(ranked, bound, keep)).groupBy(*IDENTITY)
         return stage(by_document.agg(F.collect_set("line_no").alias("removed")))
 
 
