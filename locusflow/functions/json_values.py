@@ -5,8 +5,17 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.barriers import compute_once
 
-# Variant types of JSON strings and integers. Integers beyond 64 bits are parsed as wide decimals.
-_ID_TYPES = ["STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39))]
+# An integer that may not fit 64 bits, and all the JSON text up to the next one outside a string.
+_LONG_INTEGER = r"-?[1-9][0-9]{18,}+(?![.eE]|\s*+:)"
+_UP_TO_LONG_INTEGER = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_LONG_INTEGER})[0-9.eE+-]++)*+)({_LONG_INTEGER})'
+)
+
+
+def _quote_long_integers(text: Column) -> Column:
+    """Once parsed, these could not be told from fractions, and the longest would lose digits."""
+    quoted = F.regexp_replace(text, _UP_TO_LONG_INTEGER, '$1"$2"')
+    return F.when(text.rlike("[0-9]{19}"), quoted).otherwise(text)
 
 
 def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
@@ -17,9 +26,8 @@ def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     hash. That hash is the second element only if the text was one value and nothing else.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    )
+    elements = (_quote_long_integers(text), F.lit(","), seal.cast("string"))
+    sealed = F.try_parse_json(F.concat(F.lit("["), *elements, F.lit("]")))
     is_whole = F.try_variant_get("document", "$[1]", "long") == seal
     document = F.when(is_whole, F.try_variant_get("document", "$[0]", schema))
     return compute_once(compute_once(rows, {"document": sealed}), {"document": document})
@@ -27,7 +35,7 @@ def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
 
 def id_text(member: Column) -> Column:
     """A JSON string as it is and a JSON integer as its decimal text; null for anything else."""
-    return F.when(F.schema_of_variant(member).isin(_ID_TYPES), member.cast("string"))
+    return F.when(F.schema_of_variant(member).isin("STRING", "BIGINT"), member.cast("string"))
 
 
 def text_list(member: Column) -> Column:

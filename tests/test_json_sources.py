@@ -52,6 +52,20 @@ def test_pages_give_ids_only_from_string_and_integer_members(spark):
     assert_same_rows(parse_pages(pages), rows)
 
 
+def test_a_long_number_is_an_id_exactly_if_it_is_written_as_an_integer(spark):
+    digits = "1234567890" * 4
+    integers = [digits[:18], digits[:19], "9" * 19, digits, f"-{digits}"]
+    others = [f"{digits[:22]}.0", f"{digits}e0", f"0.{digits}", f"-1.5e-{digits[:2]}"]
+    strings = [f'"a\\":{digits}"', *(f'"{number}"' for number in range(5000))]
+    entries = ",".join(f'{{"cellid": {number} }}' for number in [*strings, *others, *integers])
+    bodies = [f'{{"data":[{entries}]}}', f'{{"data":[],{digits}:1}}', f'{{"data":[0{digits}]}}']
+    pages = input_table(spark, "index_pages", [(i, "", at(0), b) for i, b in enumerate(bodies)])
+    cellids = [f'a":{digits}', *map(str, range(5000)), *integers]
+    assert_same_rows(
+        parse_pages(pages).select("error", "cellids"), [(None, cellids), *[("not_json", None)] * 2]
+    )
+
+
 def test_records_keep_positions_and_accept_bare_strings(spark):
     nothing = (None,) * 7
     uneven = """{"typing":{"C":[],"B":["1","2","3"],"A":[null," x\\n"],"DRB1":["4"],"c":["5"]},
