@@ -15,6 +15,7 @@ _BYTES_PER_VALUE = 8
 
 # Hot keys are cut into pieces smaller than a partition, since several pieces may hash to the same.
 _PIECES_PER_PARTITION = 8
+_MAX_FREQUENT_KEYS = 500_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -55,34 +56,69 @@ def look_up(
 ) -> DataFrame:
     """Left-join ``rows`` to a staged ``table`` on ``keys``, once per renaming of its columns.
 
-    A table that measures small is broadcast, and ``rows`` are not shuffled at all. Otherwise each
-    join is a shuffle in which the rows of frequent keys are spread over several tasks.
+    A table that measures small is broadcast, and ``rows`` are not shuffled at all. Otherwise they are
+    shuffled once, however many renamings there are, and no task gets all rows of a frequent key. With
+    several renamings, the table must have one row per key.
     """
     is_small = fits_broadcast(table)
-    joined = rows
+    if not is_small and len(renamings) > 1:
+        return _look_up_together(rows, table, list(keys), renamings)
     for names in renamings:
-        side = table.toDF(*(names.get(column, column) for column in table.columns))
-        on = [names.get(key, key) for key in keys]
-        if is_small:
-            joined = joined.join(F.broadcast(side), on, "left")
-        else:
-            joined = _salted_join(joined, side, on, _hot_keys(rows, on))
-    return joined
+        side, on = _renamed(table, keys, names)
+        rows = rows.join(F.broadcast(side), on, "left") if is_small else _salted_join(rows, side, on)
+    return rows
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more rows than one piece should hold, and the number of pieces that each needs.
+def _renamed(
+    table: DataFrame, keys: Sequence[str], names: Mapping[str, str]
+) -> tuple[DataFrame, list[str]]:
+    side = table.toDF(*(names.get(column, column) for column in table.columns))
+    return side, [names.get(key, key) for key in keys]
+
+
+def _look_up_together(
+    rows: DataFrame, table: DataFrame, keys: list[str], renamings: Sequence[Mapping[str, str]]
+) -> DataFrame:
+    """Broadcast the table's most used rows, and send only the keys that miss them through a join."""
+    values = [name for name in table.columns if name not in keys]
+    numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
+    uses = (
+        F.struct(F.lit(use).alias("_use"), *(F.col(names.get(key, key)).alias(key) for key in keys))
+        for use, names in enumerate(renamings)
+    )
+    asked = numbered.select("_row", F.inline(F.array(*uses))).dropna(subset=keys)
+    frequent = stage(table.join(_frequent_keys(asked, keys, _MAX_FREQUENT_KEYS), keys, "left_semi"))
+    if not fits_broadcast(frequent):
+        frequent = frequent.limit(0)
+
+    missed = asked.join(F.broadcast(frequent), keys, "left_anti")
+    rare = (
+        _salted_join(missed, table.select(*keys, F.struct(*values).alias("_values")), keys)
+        .groupBy("_row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_use", "_values"))).alias("_rare"))
+    )
+    joined = numbered.join(rare, "_row", "left")
+    for use, names in enumerate(renamings):
+        side, on = _renamed(frequent, keys, names)
+        found = {names.get(v, v): F.coalesce(names.get(v, v), F.col("_rare")[use][v]) for v in values}
+        joined = joined.join(F.broadcast(side), on, "left").withColumns(found)
+    return joined.drop("_row", "_rare")
+
+
+def _frequent_keys(rows: DataFrame, keys: list[str], pieces: int) -> DataFrame:
+    """The keys that fill more than one of so many equal pieces of the rows, and how many they fill.
 
     There are fewer such keys than pieces, so the result is safe to broadcast.
     """
-    pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = stage(rows.groupBy(keys).count())
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     needs = counts.select(*keys, F.ceil(share * pieces).alias("_salts"))
     return F.broadcast(needs.where(F.col("_salts") > 1))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = _frequent_keys(rows, keys, _PIECES_PER_PARTITION * partitions)
     salts = F.coalesce("_salts", F.lit(1))
     row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
     # A row with a null key matches nothing, so it may go to any partition.

@@ -1,10 +1,12 @@
 """The operators that exist for the sake of scale are exact, and really do spread the work."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from locusflow.operators import ranking
+from locusflow.operators import joins, ranking
 from locusflow.operators.joins import BROADCAST_LIMIT_OPTION, fits_broadcast, look_up
 from tests.support import assert_same_rows, session_options
 
@@ -34,6 +36,24 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, hot_key):
     assert largest_partition_share(joined) < 0.25
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("limit", ["50000", "-1"], ids=["frequent keys broadcast", "none broadcast"])
+def test_six_lookups_in_a_large_table_shuffle_the_rows_once(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "_MAX_FREQUENT_KEYS", 100)
+    keys = (f"if(id % 2 = 0, nullif(id % 8, 0), id * {n + 1}) AS key{n}" for n in range(6))
+    rows = expected = spark.range(2000).selectExpr("id", *keys)
+    table = spark.range(5000).selectExpr("id AS key", "id * 2 AS value")
+    renamings = [{"key": f"key{n}", "value": f"value{n}"} for n in range(6)]
+    with session_options(spark, {BROADCAST_LIMIT_OPTION: limit}):
+        joined = look_up(rows, table, ["key"], renamings)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+    assert sorted(shuffled_by) == ["_row", "_row", "key", "key"]
+    for n in range(6):
+        expected = expected.withColumn(f"value{n}", F.expr(f"if(key{n} < 5000, key{n} * 2, NULL)"))
+    assert_same_rows(joined.select(expected.columns), expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("within", [None, "kind"])
 def test_row_numbers_equal_those_of_a_window_but_use_all_partitions(spark, within):
