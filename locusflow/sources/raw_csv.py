@@ -1,10 +1,13 @@
 """The raw table as CSV: a lossless export, and readers for files of unknown quality."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from locusflow.functions.barriers import compute_once
-from locusflow.operators.joins import look_up
+from locusflow.operators.joins import broadcast_if_small, look_up
+from locusflow.operators.ranking import number_rows
 from locusflow.schema import RAW_COLUMNS, RAW_SCHEMA, SLOTS
 from locusflow.storage.scratch import stage
 
@@ -25,6 +28,9 @@ _DIALECT = {
 # A file whose values may hold line breaks cannot be split between tasks, so files are kept small.
 _RECORDS_PER_FILE = 2_000_000
 
+# A quote that stays open for longer is reported as unclosed, before a task gathers half a file.
+_MAX_LINES_PER_RECORD = 100_000
+
 # A field and the comma after it, starting exactly where the previous one ended. The quantifiers are
 # possessive, so that long fields need neither backtracking nor stack.
 _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
@@ -42,21 +48,61 @@ def read_raw_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV from another tool as text columns named by the header, with any line ending.
+    """Read CSV from another tool as text columns named by the header. Lines end in LF or CRLF.
+
+    A large file is read as many blocks in parallel, although quoted values may hold line breaks, and
+    it is parsed only once. A record with a stray or unclosed quote, or with another number of fields
+    than the header, raises a ``ValueError`` that names its file and line; no row is ever skipped.
+    """
+    records = _join_continued_lines(read_lines(spark, path, line_end="\n"))
+    first_lines = records.where("line_no = 1").select(F.lower(F.translate("line_text", '"', "")))
+    headers = [header for (header,) in first_lines.distinct().take(2)]
+    if len(headers) != 1:
+        raise ValueError(f"the files of {path} must have one header, the same in all")
+
+    columns = [name or f"unnamed_{i}" for i, name in enumerate(headers[0].split(","))]
+    parsed = stage(parse_lines(records, [f"field_{i}" for i in range(len(columns))]))
+    place = ["file_name", "line_no"]
+    if damaged := parsed.where("malformed").select(place).orderBy(place).first():
+        raise ValueError(
+            f"{damaged.file_name}, line {damaged.line_no}: not {len(columns)} well-formed fields. "
+            "The job clean_saved_csv sets such lines aside."
+        )
+    return parsed.drop(*place, "line_text", "malformed").toDF(*columns)
+
 
-    Values may hold line breaks, so each file is read by one task: a large table needs many files.
+def _join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Make one row of each record, under the number of its first line and without a final CR.
+
+    A record of several lines begins and ends with a line that has an odd number of quotes, so those
+    lines are paired off in order. Only the lines between them are shuffled. Where a quote is not
+    closed in time, the line stays on its own, and so is malformed.
     """
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    place, text = ["file_name", "line_no"], F.col("line_text")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    odd_lines = number_rows(stage(lines.where(quotes % 2 == 1).select(place)), place, "number")
+    continued = stage(
+        odd_lines.groupBy("file_name", F.ceil(F.col("number") / 2))
+        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+        .where(F.col("last") - F.col("first") < _MAX_LINES_PER_RECORD)
+        .select("file_name", F.explode(F.sequence("first", "last")).alias("line_no"), "first")
+    )
+    marks = broadcast_if_small(continued)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
+    joined = lines.join(marks, place).groupBy("file_name", "first").agg(F.array_join(in_order, "\n"))
+    records = lines.join(marks, place, "left_anti").union(joined)
+    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.withColumn("line_text", without_cr)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Read text files as ``file_name``, ``line_no`` from 1 and ``line_text``.
 
     A large file is read as many blocks in parallel. Lines get serial numbers within their block,
     which are then shifted by the number of lines in the file's earlier blocks.
     """
     lines = stage(
-        spark.read.text(path).select(
+        spark.read.text(path, lineSep=line_end).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
@@ -74,17 +120,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return shifted.selectExpr("file_name", "serial + shift AS line_no", "line_text")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse numbered CSV lines into the raw schema, skipping headers and empty lines.
+def parse_lines(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """Parse numbered CSV lines into text columns, skipping headers and empty lines.
 
-    A line is ``malformed``, and all its values are null, unless it is exactly eight fields that are
+    A line is ``malformed``, and all its values are null, unless it is one field per column,
     each wholly quoted or free of quotes. Spark's CSV reader would repair stray quotes instead, and
     so let damaged alleles through.
     """
     text = F.col("line_text")
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD))
     split = compute_once(lines.where((F.col("line_no") != 1) & (text != "")), {"fields": fields})
-    malformed = (F.size("fields") != len(RAW_SCHEMA)) | (F.array_join("fields", ",") != text)
+    malformed = (F.size("fields") != len(columns)) | (F.array_join("fields", ",") != text)
 
     def value(position: int) -> Column:
         field = F.get("fields", position)
@@ -97,5 +143,5 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "line_text",
         "malformed",
-        *(value(i).cast(column.dataType).alias(column.name) for i, column in enumerate(RAW_SCHEMA)),
+        *(value(position).alias(name) for position, name in enumerate(columns)),
     )
