@@ -40,7 +40,7 @@ def stream_download_progress(
     """Monitor a download: attempts, failures and samples obtained in each hour."""
     outputs, stream = Outputs(spark, output_dir), stream_table(spark, data_dir, "cell_responses")
     responses.start_download_progress(stream, outputs).awaitTermination()
-    return outputs.table("hourly_progress").read()
+    return outputs.read("hourly_progress")
 
 
 def stream_frequency_model(
@@ -50,7 +50,7 @@ def stream_frequency_model(
     outputs, stream = Outputs(spark, output_dir), stream_table(spark, data_dir, "cell_responses")
     responses.start_frequency_model(stream, outputs, settings.classes).awaitTermination()
     shares = FrequencyClassifier(settings.classes).share_columns
-    return outputs.table("allele_shares").read().select("allele", "n", *shares)
+    return outputs.read("allele_shares").select("allele", "n", *shares)
 
 
 def stream_score_typings(
@@ -61,7 +61,7 @@ def stream_score_typings(
     classifier = FrequencyClassifier(settings.classes)
     model = _pinned_model(outputs, data_dir, settings)
     typings.start_scoring(stream, classifier, model, outputs).awaitTermination()
-    return outputs.table("predictions").read()
+    return outputs.read("predictions")
 
 
 def stream_daily_predictions(
@@ -72,4 +72,4 @@ def stream_daily_predictions(
     classifier = FrequencyClassifier(settings.classes)
     model = _pinned_model(outputs, data_dir, settings)
     typings.start_daily_counts(stream, classifier, model, outputs).awaitTermination()
-    return outputs.table("daily_predictions").read()
+    return outputs.read("daily_predictions")

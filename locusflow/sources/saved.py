@@ -1,32 +1,118 @@
-"""Output tables that stay readable when a write is interrupted.
+"""Outputs that stay readable when a write is interrupted. Each has one writer at a time.
 
-A saved table is a folder of numbered writes, each an ordinary Spark output folder::
+A *result* is written whole, and is a plain folder of files that any reader opens. A *saved table* is
+state that jobs add to, and is a folder of numbered writes, each an ordinary Spark output folder::
 
-    raw/0000000001-full-<token>/    the whole table
-    raw/0000000002-part-<token>/    rows added to it
+    raw/0000000001-full-<token>/     the whole table
+    raw/0000000002-part-<token>/     rows added to it
+    raw/0000000016-last8-<token>/    the writes 9 to 16, merged
 
-A write counts only once Spark has marked it with ``_SUCCESS``. The table is its last complete full
-write plus the complete parts after it. Nothing is overwritten or removed, so a rerun replaces an
-output by superseding it. A table has one writer at a time.
+A write counts only once Spark has marked it with ``_SUCCESS``. Nothing that an earlier run wrote is
+ever removed.
 """
 
 import logging
 import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from locusflow.operators.joins import matching_rows
 from locusflow.operators.merging import latest_per_key
 from locusflow.sources.raw_csv import read_raw_csv, write_raw_csv
-from locusflow.storage.filesystem import exists, finished_folders
+from locusflow.storage.filesystem import (
+    exists,
+    finished_folders,
+    move,
+    remove_own_folder,
+    subfolders,
+)
 from locusflow.storage.scratch import scratch_path
 
 _log = logging.getLogger(__name__)
 
-_FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>full|part)-\w+")
-_FEWEST_PARTS_TO_COMPACT = 8
+_FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>full|part|last(?P<span>\d+))-\w+")
+_VERSIONS_KEPT = 3
+_WRITES_PER_MERGE = 8
+_ROWS_PER_BUCKET = 250_000
+
+
+def _require_mark(spark: SparkSession, folder: str) -> None:
+    if not exists(spark, f"{folder}/_SUCCESS"):
+        raise RuntimeError("outputs need a committer that writes _SUCCESS markers")
+
+
+class Result:
+    """A Parquet folder that a rerun replaces.
+
+    The new rows are written beside it, and then two renames swap the folders. The old one goes to
+    ``_superseded`` in the same parent. If a run stops between the renames, the next use ends the swap.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        parent, _, name = path.rpartition("/")
+        self._pending, self._superseded = (f"{parent}/_{s}/{name}" for s in ("pending", "superseded"))
+
+    def is_complete(self) -> bool:
+        """Whether there is a whole result to read."""
+        if not exists(self.spark, self.path):
+            for token in finished_folders(self.spark, self._pending):
+                if exists(self.spark, f"{self._superseded}/{token}"):
+                    move(self.spark, f"{self._pending}/{token}", self.path)
+        return exists(self.spark, f"{self.path}/_SUCCESS")
+
+    def read(self) -> DataFrame:
+        """The rows. The DataFrame is valid until the result is replaced."""
+        if not self.is_complete():
+            raise FileNotFoundError(f"no complete copy of a table in {self.path}")
+        return self._load()
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the result, and return them read back from storage."""
+        token = uuid4().hex[:12]
+        self._store(rows, f"{self._pending}/{token}")
+        _require_mark(self.spark, f"{self._pending}/{token}")
+        self._swap(token)
+        _log.info("saved %s", self.path)
+        return self._load(like=rows)
+
+    def build_once(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """Read the result, first making it with ``build()`` unless it is complete."""
+        return self._load() if self.is_complete() else self.replace(build())
+
+    def _swap(self, token: str) -> None:
+        if self.is_complete() or exists(self.spark, self.path):
+            move(self.spark, self.path, f"{self._superseded}/{token}")
+        move(self.spark, f"{self._pending}/{token}", self.path)
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _load(self, like: DataFrame | None = None) -> DataFrame:
+        reader = self.spark.read if like is None else self.spark.read.schema(like.schema)
+        return reader.parquet(self.path)
+
+
+class SavedRawCsv(Result):
+    """The eight-column raw table, saved as CSV files with headers."""
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        write_raw_csv(rows, folder)
+
+    def _load(self, like: DataFrame | None = None) -> DataFrame:
+        return read_raw_csv(self.spark, self.path)
+
+
+class _Write(NamedTuple):
+    """A write that stands for the ``span`` versions up to and including ``version``."""
+
+    version: int
+    span: int
 
 
 class SavedTable:
@@ -35,84 +121,94 @@ class SavedTable:
     Writers that may repeat themselves, such as a stream replaying a batch, pass the ``version``
     they mean to write; the write is skipped if that version is already complete.
 
-    The folder is listed once, so an instance sees the table as it was then, plus its own writes.
+    The folder is listed once, so an instance sees the table as it was then, plus its own writes. Of
+    those it removes what the last three versions do not need, so a long stream leaves few folders.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._writes: dict[str, dict[int, str]] = {"full": {}, "part": {}}
+        self._writes: dict[_Write, str] = {}
+        self._own: set[_Write] = set()
         for name in finished_folders(spark, path):
             if match := _FOLDER_NAME.fullmatch(name):
-                self._writes[match["kind"]].setdefault(int(match["version"]), f"{path}/{name}")
+                version = int(match["version"])
+                span = version if match["kind"] == "full" else int(match["span"] or 1)
+                self._writes.setdefault(_Write(version, span), f"{path}/{name}")
+        if exists(spark, f"{path}/_SUCCESS"):
+            raise FileExistsError(f"{path} holds another job's result")
 
     def versions(self) -> list[int]:
-        """The complete versions, oldest first; empty if the table does not exist yet."""
-        return sorted({*self._writes["full"], *self._writes["part"]})
+        """The versions that are still there, oldest first; empty if the table does not exist yet."""
+        return sorted({write.version for write in self._writes})
 
     def version(self) -> int:
         """The latest complete version, or 0 if there is none."""
         return max(self.versions(), default=0)
 
     def read(self) -> DataFrame:
-        """The table's current rows. Later writes do not change the returned DataFrame."""
+        """The table's current rows. The next two writes do not change the returned DataFrame."""
+        if not self._writes:
+            raise FileNotFoundError(f"no complete copy of a table in {self.path}")
         return self._load(self._folders(self.version()))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them read back from storage."""
-        return self._commit("full", rows, version)
+        version = version or self.version() + 1
+        return self._commit(_Write(version, version), rows, rows.write.parquet)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` to the table, and return them read back from storage."""
-        return self._commit("part", rows, version)
+        return self._commit(_Write(version or self.version() + 1, 1), rows, rows.write.parquet)
 
     def build_once(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the table, first filling it with ``build()`` unless a complete copy exists."""
         return self.read() if self.versions() else self.replace(build())
 
-    def _folders(self, version: int) -> list[str]:
-        """The folders that made up the table at a version."""
-        full, parts = self._writes["full"], self._writes["part"]
-        base = max((number for number in full if number <= version), default=0)
-        added = [folder for number, folder in parts.items() if base < number <= version]
-        if not base and not added:
-            raise FileNotFoundError(f"no complete copy of a table in {self.path}")
-        return [full[base], *added] if base else added
-
-    def _commit(self, kind: str, rows: DataFrame, version: int | None) -> DataFrame:
-        version, written = version or self.version() + 1, self._writes[kind]
-        if version not in written:
-            folder = f"{self.path}/{version:010d}-{kind}-{uuid4().hex[:12]}"
-            self._store(rows, folder)
-            if not exists(self.spark, f"{folder}/_SUCCESS"):
-                raise RuntimeError("saved tables need a committer that writes _SUCCESS markers")
-            written[version] = folder
+    def _cover(self, version: int, since: int = 0) -> list[_Write]:
+        """The fewest writes that hold all changes after ``since``, up to ``version``."""
+        cover = []
+        for write in sorted(self._writes, reverse=True):
+            if since < write.version <= version:
+                cover.append(write)
+                version = write.version - write.span
+        return cover
+
+    def _folders(self, version: int, since: int = 0) -> list[str]:
+        return [self._writes[write] for write in reversed(self._cover(version, since))]
+
+    def _commit(self, write: _Write, rows: DataFrame, store: Callable[[str], None]) -> DataFrame:
+        if write not in self._writes:
+            kind = {1: "part", write.version: "full"}.get(write.span, f"last{write.span}")
+            folder = f"{self.path}/{write.version:010d}-{kind}-{uuid4().hex[:12]}"
+            store(folder)
+            _require_mark(self.spark, folder)
+            self._writes[write] = folder
+            self._own.add(write)
             _log.info("saved %s", folder)
-        return self._load([written[version]], like=rows)
+            self._retire()
+        return self._load([self._writes[write]], like=rows)
 
-    def _store(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+    def _retire(self) -> None:
+        recent = self.versions()[-_VERSIONS_KEPT:]
+        needed = {write for version in recent for write in self._cover(version)}
+        for write in self._own - needed:
+            if write.version not in recent:
+                remove_own_folder(self.spark, self._writes.pop(write))
+                self._own.remove(write)
 
     def _load(self, folders: list[str], like: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read if like is None else self.spark.read.schema(like.schema)
-        return reader.parquet(*folders)
-
-
-class SavedRawCsv(SavedTable):
-    """The eight-column raw table, saved as CSV files with headers."""
-
-    def _store(self, rows: DataFrame, folder: str) -> None:
-        write_raw_csv(rows, folder)
-
-    def _load(self, folders: list[str], like: DataFrame | None = None) -> DataFrame:
-        return read_raw_csv(self.spark, folders)
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
 
 class KeyedTable(SavedTable):
     """A saved table with one current row per key: the one that sorts last by ``order_by``.
 
-    An upsert writes only its own rows, and readers pick the current ones. The table is rewritten
-    whenever the number of upserts has doubled, so the total cost of writing stays linear.
+    An upsert writes only its own rows, and readers pick the current ones. Every eight writes are
+    merged into one, every eight of those again, and so on, so both the folders to read and the times
+    that a row is rewritten grow logarithmically. A merged write is laid out in buckets by the hash of
+    the key, and looking up some keys opens only their buckets.
     """
 
     def __init__(
@@ -124,34 +220,67 @@ class KeyedTable(SavedTable):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        folders = self._folders(self.version())
-        stored = self._load(folders)
-        return stored if len(folders) == 1 else self._current(stored)
+        stored = super().read()
+        return stored if len(self._cover(self.version())) == 1 else self._current(stored)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert new keys and replace older rows. Rows older than the saved ones change nothing."""
         self.append(self._current(rows), version)
-        latest, compacted = self.version(), max(self._writes["full"], default=0)
-        if latest - compacted >= max(compacted, _FEWEST_PARTS_TO_COMPACT):
-            self.replace(self.read(), latest)
+        latest, span = self.version(), 1
+        while latest % (span * _WRITES_PER_MERGE) == 0:
+            span *= _WRITES_PER_MERGE
+        if span > 1:
+            stored = self._load(self._folders(latest, since=latest - span), like=rows)
+            self._commit(_Write(latest, span), rows, lambda folder: self._merge(stored, folder))
+
+    def insert_new(self, rows: DataFrame, version: int) -> None:
+        """Add the rows whose keys no earlier version has, so that every key is stored once."""
+        known = self.rows_of(rows.select(self.keys), version - 1, like=rows)
+        self.upsert(rows.join(known.select(self.keys), self.keys, "left_anti"), version)
+
+    def rows_of(self, keys: DataFrame, version: int, like: DataFrame) -> DataFrame:
+        """All rows that were stored for some keys up to a version, read from their buckets alone."""
+        buckets = {
+            folder: [int(name.partition("=")[2]) for name in subfolders(self.spark, folder, "bucket=*")]
+            for folder in self._folders(version)
+        }
+        wanted = set()
+        if largest := max((number for own in buckets.values() for number in own), default=0):
+            bits = largest.bit_length() - 1
+            # There are at most twice as many of these as the largest write has buckets.
+            finest = keys.select(self._bucket(bits)).distinct().collect()
+            wanted = {number >> coarser for (number,) in finest for coarser in range(bits)}
+        paths = [folder for folder, own in buckets.items() if not own] + [
+            f"{folder}/bucket={number}" for folder, own in buckets.items() for number in wanted & {*own}
+        ]
+        return matching_rows(self._load(paths, like), keys) if paths else like.limit(0)
 
     def changes(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The current rows of the keys that an upsert named, just before and just after it."""
-        upserted = self._load([self._writes["part"][version]])
-        if version == self.versions()[0]:
-            return upserted.limit(0), upserted
-        earlier = self._load(self._folders(version - 1), like=upserted)
-        before = self._current(matching_rows(earlier, upserted.select(self.keys)))
-        return before, self._current(before.unionByName(upserted))
+        upserted = self._load([self._writes[_Write(version, 1)]])
+        before = self._current(self.rows_of(upserted.select(self.keys), version - 1, like=upserted))
+        return before, self._current(before.unionByName(upserted)) if version > 1 else upserted
+
+    def _bucket(self, bits: int) -> Column:
+        """A 1 followed by the first bits of the key's hash, so halving it gives a coarser bucket."""
+        return F.shiftrightunsigned(F.xxhash64(*self.keys), 64 - bits) + (1 << bits)
+
+    def _merge(self, stored: DataFrame, folder: str) -> None:
+        rows = self._current(stored)
+        if bits := (stored.count() // _ROWS_PER_BUCKET).bit_length():
+            bucketed = rows.withColumn("bucket", self._bucket(bits)).repartition("bucket")
+            bucketed.write.partitionBy("bucket").parquet(folder)
+        else:
+            rows.write.parquet(folder)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order_by)
 
 
 class Outputs:
-    """The folder in which a job keeps its tables, one subfolder each.
+    """The folder in which a job keeps its results and saved tables, one subfolder each.
 
-    Without a path, the tables go to scratch space and last only as long as the application.
+    Without a path, they go to scratch space and last only as long as the application.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
@@ -163,9 +292,14 @@ class Outputs:
         return f"{self.path}/{name}"
 
     def table(self, name: str) -> SavedTable:
-        """A named Parquet output, which need not exist yet."""
+        """A named saved table, which need not exist yet."""
         return SavedTable(self.spark, self.folder(name))
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a named output with ``rows``, and return them read back from storage."""
-        return self.table(name).replace(rows)
+        """Replace a named result with ``rows``, and return them read back from storage."""
+        return Result(self.spark, self.folder(name)).replace(rows)
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a named Parquet output of either kind."""
+        result = Result(self.spark, self.folder(name))
+        return result.read() if result.is_complete() else self.table(name).read()

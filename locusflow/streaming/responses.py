@@ -32,12 +32,13 @@ def start_raw_table(
 ) -> StreamingQuery:
     """Upsert usable responses into ``records``, and append the others to ``unusable_responses``.
 
-    The latter is a log of deliveries: a failure that arrives in two batches is listed twice.
+    A failed attempt is listed once, however often it is delivered.
     """
-    records, quarantine = current_records(outputs), outputs.table("unusable_responses")
+    records = current_records(outputs)
+    quarantine = KeyedTable(outputs.spark, outputs.folder("unusable_responses"), ["fetch_id"], [])
 
     def write(batch: DataFrame, version: int) -> None:
-        quarantine.append(unusable_responses(batch), version)
+        quarantine.insert_new(unusable_responses(batch), version)
         records.upsert(usable_records(batch), version)
 
     return start_batches(flatten_responses(responses), write, records, interval)
@@ -78,7 +79,7 @@ def start_frequency_model(
 ) -> StreamingQuery:
     """Keep ``allele_shares`` equal to a model fitted on every sample's newest record.
 
-    A batch scans the saved samples for the ids it names, but neither shuffles nor rewrites them.
+    A batch reads only those buckets of the saved samples that its ids fall into.
     """
     model = IncrementalModel(outputs, classes)
     records = usable_records(flatten_responses(responses))

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,11 +16,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from locusflow.operators.joins import BROADCAST_LIMIT_OPTION
 from locusflow.plans import sql
-from locusflow.sources.saved import SavedTable
+from locusflow.sources.saved import Result, SavedTable
 from locusflow.sources.tables import TABLES
 
 # Makes small inputs take the paths of large ones: no broadcasts, and several partitions.
@@ -121,10 +122,39 @@ def session_options(spark: SparkSession, options: Mapping[str, str]):
                 spark.conf.set(key, value)
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def only_scalable_plans(spark: SparkSession):
+    """Make every action fail if its plan has a cross join, or Python on executors."""
+
+    def guarded(owner, method, rows_of=lambda rows: rows):
+        action = getattr(owner, method)
+
+        def checked_action(self, *arguments):
+            plan = plan_of(rows_of(self))
+            assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan)
+            return action(self, *arguments)
+
+        return patch.object(owner, method, checked_action)
+
+    frame = type(spark.range(0))
+    writes = guarded(DataFrameWriter, "parquet", lambda writer: writer._df)
+    with writes, guarded(frame, "collect"), guarded(frame, "toArrow"):
+        yield
+
+
 @contextmanager
 def stopping_at(table_name: str):
     """Expect a job to stop while saving a table: its files are written, but not marked complete."""
-    commit = SavedTable._commit
+    commit, swap = SavedTable._commit, Result._swap
+
+    def swap_or_stop(result, token):
+        if Path(result.path).name == table_name:
+            raise InterruptedError("stopped for the test")
+        swap(result, token)
 
     def commit_or_stop(table, *arguments):
         finished = set(Path(table.path).glob("*/_SUCCESS"))
@@ -135,6 +165,9 @@ def stopping_at(table_name: str):
             raise InterruptedError("stopped for the test")
         return written
 
-    with patch.object(SavedTable, "_commit", commit_or_stop):
-        with pytest.raises(Exception, match="stopped for the test"):
-            yield
+    with (
+        patch.object(SavedTable, "_commit", commit_or_stop),
+        patch.object(Result, "_swap", swap_or_stop),
+        pytest.raises(Exception, match="stopped for the test"),
+    ):
+        yield

@@ -31,8 +31,8 @@ def test_the_raw_csv_is_built_once_and_never_from_a_partial_copy(spark, odd_dir,
     pages = [row[:3] for row in tuples(run_sql("index_page_audit", odd_dir)) if row[2]]
     missing = [(r[0], r[1], r[3]) for r in tuples(run_sql("fetch_records", odd_dir)) if r[3]]
     assert pages and missing
-    assert_same_rows(outputs.table("unusable_pages").read(), pages)
-    assert_same_rows(outputs.table("missing_records").read(), missing)
+    assert_same_rows(outputs.read("unusable_pages"), pages)
+    assert_same_rows(outputs.read("missing_records"), missing)
 
 
 def test_the_analysis_of_a_download_restarts_from_the_saved_csv(spark, odd_dir, outputs, tmp_path):
@@ -47,12 +47,12 @@ def test_the_analysis_of_a_download_restarts_from_the_saved_csv(spark, odd_dir,
     assert_same_rows(
         summary, [(listed, counts["ids"], counts["cleaned"], counts["cohort"], accuracy)]
     )
-    folds = outputs.table("fold_accuracies").read()
+    folds = outputs.read("fold_accuracies")
     assert_same_rows(folds, run_sql("frequency_cv", tmp_path / "saved"))
 
 
 def test_resuming_loses_and_doubles_nothing(spark, odd_dir, outputs):
-    outputs.save("raw", read_table(spark, odd_dir, "raw_cells").distinct())
+    outputs.table("raw").replace(read_table(spark, odd_dir, "raw_cells").distinct())
     for table in ("raw", "pending_ids"):
         with stopping_at(table):
             download.resume_download(spark, odd_dir, outputs.path)
@@ -62,17 +62,17 @@ def test_resuming_loses_and_doubles_nothing(spark, odd_dir, outputs):
     expected = tuples(run_sql("resume_download", odd_dir))
     saved = [(cellid, *values) for cellid, status, *values in expected if status != "pending"]
     pending = [(cellid,) for cellid, status, *_ in expected if status == "pending"]
-    assert_same_rows(outputs.table("raw").read(), saved)
-    assert_same_rows(outputs.table("pending_ids").read().select("cellid"), pending)
+    assert_same_rows(outputs.read("raw"), saved)
+    assert_same_rows(outputs.read("pending_ids").select("cellid"), pending)
 
 
 def test_a_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing(
     spark, odd_dir, outputs
 ):
-    before = outputs.save("raw", read_table(spark, odd_dir, "raw_cells").distinct())
+    before = outputs.table("raw").replace(read_table(spark, odd_dir, "raw_cells").distinct())
     with stopping_at("raw"):
         download.refresh_raw_table(spark, odd_dir, outputs.path)
-    assert_same_rows(outputs.table("raw").read(), before)
+    assert_same_rows(outputs.read("raw"), before)
 
     first = download.refresh_raw_table(spark, odd_dir, outputs.path)
     second = download.refresh_raw_table(spark, odd_dir, outputs.path)
@@ -81,7 +81,7 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing
     assert tuples(second.select("action").distinct()) == [("kept",), ("unchanged",)]
 
     failures = [row[:3] for row in tuples(run_sql("flatten_records", odd_dir)) if row[2]]
-    quarantine = outputs.table("unusable_responses").read()
+    quarantine = outputs.read("unusable_responses")
     assert_same_rows(quarantine.select("fetch_id", "cellid", "error"), failures)
 
 
@@ -90,7 +90,7 @@ def test_many_small_updates_across_a_compaction_equal_one_fit(spark, odd_dir, ou
     model = IncrementalModel(outputs, CLASSES)
     for instalment in range(10):
         shares = model.apply(records.where(F.col("fetch_id") % 10 == instalment))
-    assert list(Path(model.samples.path).glob("*-full-*"))
+    assert list(Path(model.samples.path).glob("*8-full-*"))
     expected = run_sql("stream_frequency_model", odd_dir)
     assert_same_rows(shares.select(expected.column_names), expected)
 
@@ -105,5 +105,5 @@ def test_a_model_update_survives_a_stop_between_its_two_writes(spark, small_dir,
     again = scoring.frequency_model_update(spark, small_dir, outputs.path)
     assert again.where(F.col("n") != F.col("n_before")).isEmpty()
     refit = [(a, n, *p) for a, _, n, *p in tuples(run_sql("frequency_model_update", small_dir))]
-    saved = outputs.table("allele_shares").read().select("allele", "n", "p_european", "p_asian")
+    saved = outputs.read("allele_shares").select("allele", "n", "p_european", "p_asian")
     assert_same_rows(saved, [row for row in refit if row[1] > 0])

@@ -1,12 +1,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from locusflow.functions.literals import local_table
-from locusflow.sources.saved import KeyedTable, SavedTable
-from locusflow.storage.scratch import shared_folder, stage
+from locusflow.sources import saved
+from locusflow.sources.saved import KeyedTable, Outputs, SavedTable
+from locusflow.storage.scratch import shared_folder, stage, workspace
 from tests.support import tuples
 
 
@@ -56,12 +58,69 @@ def test_upserts_keep_the_newest_row_across_a_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], ["time"])
     for time in [3, 1, 4, 1, 5, 9, 2, 6, 7]:
         table.upsert(local_table(spark, [(0, time), (1 + time % 2, time)], "key int, time int"))
-    assert len(list(tmp_path.glob("*-full-*"))) == 1
+    assert len(list(tmp_path.glob("*8-full-*"))) == 1
     assert tuples(table.read()) == [(0, 9), (1, 6), (2, 9)]
     before, after = table.changes(8)
     assert (tuples(before), tuples(after)) == ([(0, 9), (1, 4)], [(0, 9), (1, 6)])
 
 
+def test_any_reader_sees_the_latest_result_and_a_failed_rerun_leaves_it(spark, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    outputs.save("numbers", spark.range(3))
+    outputs.save("numbers", spark.range(5, 7))
+    with pytest.raises(Exception, match="stop"):
+        outputs.save("numbers", spark.range(4).where(F.isnull(F.raise_error("stop"))))
+    for read in (spark.read.parquet, pq.read_table):
+        assert tuples(read(outputs.folder("numbers"))) == [(5,), (6,)]
+    assert ids(spark.read.parquet(*map(str, tmp_path.glob("_superseded/numbers/*")))) == [0, 1, 2]
+
+
+def test_a_swap_that_stops_halfway_is_finished_by_the_next_use(spark, tmp_path, monkeypatch):
+    outputs, move = Outputs(spark, str(tmp_path)), saved.move
+    outputs.save("numbers", spark.range(3))
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(saved, "move", move_and_stop)
+        outputs.save("numbers", spark.range(5, 7))
+    assert ids(outputs.read("numbers")) == [5, 6]
+
+
+def test_a_writer_keeps_few_of_its_own_versions_and_all_of_an_earlier_run(spark, tmp_path):
+    SavedTable(spark, str(tmp_path)).replace(spark.range(1))
+    table = SavedTable(spark, str(tmp_path))
+    for size in range(2, 8):
+        table.replace(spark.range(size))
+    assert SavedTable(spark, str(tmp_path)).versions() == [1, 5, 6, 7]
+
+
+def test_a_small_upsert_skips_most_saved_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved, "_WRITES_PER_MERGE", 2)
+    monkeypatch.setattr(saved, "_ROWS_PER_BUCKET", 30)
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["time"])
+    for time in range(6):
+        table.upsert(spark.range(100 * time, 100 * time + 150, 1, 1).withColumn("time", F.lit(time)))
+    files = table.read().inputFiles()
+    assert len({Path(file).parents[1] for file in files}) == 2
+
+    table.upsert(local_table(spark, [(7, 9), (420, 9), (999, 9)], "id long, time int"))
+    before, after = table.changes(7)
+    assert (tuples(before), tuples(after)) == ([(420, 4), (7, 0)], [(420, 9), (7, 9), (999, 9)])
+    assert len(set(before.inputFiles()) & set(files)) <= 6 < len(files) / 5
+    assert ids(KeyedTable(spark, str(tmp_path), ["id"], ["time"]).read()) == [*range(650), 999]
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with workspace(spark) as keep:
+        passing = keep(spark.range(3))
+        lasting = stage(passing)
+    assert not any(Path(file.removeprefix("file://")).exists() for file in passing.inputFiles())
+    assert ids(lasting) == [0, 1, 2]
+
+
 def test_intermediate_tables_go_to_the_configured_checkpoint_folder(spark):
     configured = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = stage(spark.range(3)).inputFiles()

@@ -86,13 +86,15 @@ def test_a_revision_that_fails_cleaning_withdraws_the_sample(spark, tmp_path):
 
 
 def test_a_table_without_its_checkpoint_is_not_continued(spark, odd_dir, tmp_path):
-    Outputs(spark, str(tmp_path)).save("records", spark.range(1))
+    Outputs(spark, str(tmp_path)).table("records").replace(spark.range(1))
     with pytest.raises(FileExistsError, match="no checkpoint"):
         streams.stream_raw_table(spark, odd_dir, str(tmp_path))
 
 
-def test_unusable_responses_are_quarantined(spark, odd_dir, tmp_path):
-    streams.stream_raw_table(spark, odd_dir, str(tmp_path))
-    quarantine = Outputs(spark, str(tmp_path)).table("unusable_responses").read()
+def test_unusable_responses_are_quarantined_once(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        add_file(tmp_path, "cell_responses", pq.read_table(f"{odd_dir}/cell_responses.parquet"))
+        streams.stream_raw_table(spark, str(tmp_path), str(tmp_path / "out"))
+    quarantine = Outputs(spark, str(tmp_path / "out")).read("unusable_responses")
     failures = [row[:3] for row in tuples(run_sql("flatten_records", odd_dir)) if row[2]]
     assert_same_rows(quarantine.select("fetch_id", "cellid", "error"), failures)
