@@ -4,17 +4,20 @@ import argparse
 import dataclasses
 import inspect
 from collections.abc import Sequence
+from typing import TypeVar
 
 from locusflow.plans.catalog import JOBS
 from locusflow.session import build_session
 from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.saved import Outputs
-from locusflow.sources.service import HttpFetcher
+from locusflow.sources.service import FetchPolicy, HttpFetcher
 
+_Options = TypeVar("_Options", Settings, FetchPolicy)
 
-def parse_settings(assignments: Sequence[str]) -> Settings:
-    """Settings from texts like ``folds=5``, ``test_fraction=0.2`` or ``classes=Asian,African``."""
-    defaults, changes = dataclasses.asdict(DEFAULTS), {}
+
+def _changed(base: _Options, assignments: Sequence[str]) -> _Options:
+    """A copy of a dataclass with ``NAME=VALUE`` texts applied, each parsed by its field's type."""
+    defaults, changes = dataclasses.asdict(base), {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         if name not in defaults:
@@ -24,14 +27,21 @@ def parse_settings(assignments: Sequence[str]) -> Settings:
             changes[name] = tuple(map(type(default[0]), text.split(",")))
         else:
             changes[name] = type(default)(text)
-    return Settings(**changes)
+    return dataclasses.replace(base, **changes)
+
+
+def parse_settings(assignments: Sequence[str]) -> Settings:
+    """Settings from texts like ``folds=5``, ``test_fraction=0.2`` or ``classes=Asian,African``."""
+    return _changed(DEFAULTS, assignments)
 
 
 def _job_arguments(options: argparse.Namespace) -> dict[str, object]:
     """The optional arguments for the chosen job. Raises ``ValueError`` if they do not fit it."""
     accepted = inspect.signature(JOBS[options.job]).parameters
     arguments = {}
-    if options.set:
+    if "policy" in accepted:
+        arguments["policy"] = _changed(FetchPolicy(), options.set or [])
+    elif options.set:
         if "settings" not in accepted:
             raise ValueError(f"{options.job} has no settings")
         arguments["settings"] = parse_settings(options.set)
@@ -76,7 +86,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     if options.command == "show":
         try:
-            result = Outputs(build_session(), options.output).table(options.table).read()
+            result = Outputs(build_session(), options.output).read(options.table)
         except FileNotFoundError as problem:
             parser.error(str(problem))
     else:

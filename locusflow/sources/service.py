@@ -1,7 +1,6 @@
 """Parallel, resumable download of records from a remote service.
 
-This is the only Python that runs on executors. It travels with the tasks, so the package need not
-be installed there.
+The fetching code travels with the tasks, so the package need not be installed on executors.
 """
 
 import sys
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from locusflow.operators.ranking import number_rows
 from locusflow.sources.responses import HTTP_OK, flatten_responses, usable_records
 from locusflow.sources.saved import SavedTable
 from locusflow.storage.scratch import stage
@@ -45,6 +45,8 @@ _ANSWER_SCHEMA = pa.schema(
 _SERIAL_BITS = 46
 _MAX_TASKS = 2 ** (_SERIAL_BITS - 33)
 
+_FIRST_REQUESTS_PER_CONNECTION = 4
+
 
 @dataclass(frozen=True)
 class HttpFetcher:
@@ -72,18 +74,18 @@ class FetchPolicy:
         connections: Open requests per task. The service sees at most ``tasks * connections``.
         tries: How often an id is asked for while the service times out or is overloaded.
         pause_seconds: The wait before the second try. It doubles with every further one.
-        ids_per_commit: About how many responses are saved together, and so lost at most by a stop.
+        commit_seconds: About how long the fetching may go on before its responses are saved.
     """
 
     tasks: int = 8
     connections: int = 4
     tries: int = 3
     pause_seconds: float = 1.0
-    ids_per_commit: int = 1_000_000
+    commit_seconds: float = 120.0
 
     def __post_init__(self) -> None:
-        if min(self.tasks, self.connections, self.tries, self.ids_per_commit) < 1:
-            raise ValueError("tasks, connections, tries and ids_per_commit must be positive")
+        if min(self.tasks, self.connections, self.tries, self.commit_seconds) <= 0:
+            raise ValueError("tasks, connections, tries and commit_seconds must be positive")
         if self.tasks > _MAX_TASKS:
             raise ValueError(f"at most {_MAX_TASKS} tasks can fetch at once")
 
@@ -123,20 +125,21 @@ def download_outstanding(
     The responses are appended to the log in instalments, so running this again after a stop, or
     after failures, asks only for what is still missing. Returns the whole log, which has the
     columns of the ``cell_responses`` table.
+
+    Instalments start small and double until they take ``commit_seconds``. A stop thus loses about
+    that much work at most, and never much more than half of it, however fast the service is.
     """
     if log.versions():
         obtained = usable_records(flatten_responses(log.read())).select("cellid")
         ids = ids.join(obtained, "cellid", "left_anti")
-    outstanding = stage(ids)
-    instalments = outstanding.count() // policy.ids_per_commit + 1
-    scheduled = outstanding.withColumn("instalment", F.pmod(F.xxhash64("cellid"), instalments))
-    if instalments > 1:
-        # Sorted files let each instalment skip the row groups of all the others.
-        scheduled = stage(scheduled.orderBy("instalment"))
-
-    for instalment in range(instalments):
-        version = log.version() + 1
-        due = scheduled.where(F.col("instalment") == instalment)
+    # The files are sorted by number, so each instalment skips the row groups of all the others.
+    scheduled = stage(number_rows(stage(ids), ["cellid"], "number"))
+    outstanding, done = scheduled.count(), 0
+    size = smallest = _FIRST_REQUESTS_PER_CONNECTION * policy.tasks * policy.connections
+
+    while done < outstanding or not log.versions():
+        started, version = time.monotonic(), log.version() + 1
+        due = scheduled.where(F.col("number").between(done + 1, done + size))
         fetch_id = F.monotonically_increasing_id() + (version << _SERIAL_BITS)
         responses = fetch_responses(due, fetcher, policy).select(
             fetch_id.alias("fetch_id"),
@@ -147,4 +150,7 @@ def download_outstanding(
             "body",
         )
         log.append(responses, version)
+        done += size
+        growth = min(policy.commit_seconds / (time.monotonic() - started), 2)
+        size = max(int(size * growth), smallest)
     return log.read()

@@ -5,6 +5,8 @@ from collections import Counter
 from unittest.mock import patch
 from urllib.error import HTTPError
 
+import pytest
+
 from locusflow.functions.literals import local_table
 from locusflow.plans.download import fetch_live_records
 from locusflow.sources.index_pages import FIRST_REQUEST
@@ -47,7 +49,7 @@ def test_a_rerun_asks_only_for_what_is_missing(spark, tmp_path):
             (service / cellid).write_text(record_body(cellid, ancestry, ASIAN_TYPING))
 
     def download():
-        policy = FetchPolicy(tasks=2, pause_seconds=0, ids_per_commit=3)
+        policy = FetchPolicy(tasks=1, connections=1, pause_seconds=0)
         records = fetch_live_records(
             spark, str(tmp_path), HttpFetcher(service.as_uri()), output, policy
         )
@@ -71,6 +73,31 @@ def test_a_rerun_asks_only_for_what_is_missing(spark, tmp_path):
     assert log.read().select("fetch_id").distinct().count() == 8
 
 
+def test_a_download_that_is_stopped_midway_resumes_under_the_default_policy(spark, tmp_path):
+    cellids = [f"{number:03d}" for number in range(600)]
+    add_file(tmp_path, "index_pages", [(1, FIRST_REQUEST, at(0), page_body(cellids))])
+    outputs = Outputs(spark, str(tmp_path / "out"))
+
+    def download(run, stop_at=None):
+        bodies = {cellid: record_body(cellid, run, ASIAN_TYPING) for cellid in cellids}
+
+        def fetcher(cellid):
+            if cellid == stop_at:
+                raise RuntimeError("stopped for the test")
+            return 200, bodies[cellid]
+
+        return fetch_live_records(spark, str(tmp_path), fetcher, outputs.path)
+
+    with pytest.raises(Exception, match="stopped for the test"):
+        download("first", stop_at="500")
+    saved = {row.cellid for row in outputs.read("responses").collect()}
+    assert len(saved) >= 250
+    assert_same_rows(
+        download("second").select("cellid", "attempts", "ancestry"),
+        [(cellid, 1, "first" if cellid in saved else "second") for cellid in cellids],
+    )
+
+
 def test_a_refusal_is_an_answer_and_not_an_exception():
     refusal = HTTPError("https://service.invalid/1", 404, "Not Found", {}, io.BytesIO(b"gone"))
     with patch("locusflow.sources.service.urlopen", side_effect=refusal) as opened:
