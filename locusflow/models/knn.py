@@ -13,7 +13,7 @@ from locusflow.functions.descent import class_of
 from locusflow.functions.literals import array_literal, local_table
 from locusflow.operators.evaluation import agreement, mark_best
 from locusflow.operators.joins import look_up
-from locusflow.operators.neighbourhoods import MAX_RANK, distance_histograms, pattern_key
+from locusflow.operators.neighbourhoods import distance_shells
 from locusflow.storage.scratch import stage
 
 
@@ -23,8 +23,6 @@ class NeighbourClassifier:
     def __init__(
         self, classes: tuple[str, str], neighbour_counts: Sequence[int], vocabulary_size: int
     ) -> None:
-        if vocabulary_size > MAX_RANK:
-            raise ValueError(f"nearest neighbours support at most {MAX_RANK} features")
         self.classes = classes
         self.vocabulary_size = vocabulary_size
         self.neighbour_counts = sorted(set(neighbour_counts))
@@ -36,11 +34,12 @@ class NeighbourClassifier:
         ``votes1`` within it, and ``predicted_descent``. Equal samples share one search.
         """
         training = patterns.selectExpr("features", "array(n0, n1) AS weights")
-        keyed = encoded.withColumn("query", pattern_key())
-        queries = stage(keyed.select("query", "features").distinct())
-        votes = self._vote(queries.withColumn("cases", F.expr("map(0, 1)")), training, weightings=1)
-        voted = look_up(keyed, stage(votes.drop("weighting", "n")), ["query"]).drop("query")
-        return voted.withColumn("predicted_descent", class_of(_second_wins(), self.classes))
+        queries = _numbered(encoded.select("features").distinct())
+        shells = self._shells(queries.withColumn("cases", F.expr("map(0, 1)")), training, 1)
+        votes = self._vote(shells).select("features", "k", "radius", "within0", "within1")
+        named = votes.withColumnsRenamed({"within0": "votes0", "within1": "votes1"})
+        voted = look_up(encoded, stage(named), ["features"])
+        return voted.withColumn("predicted_descent", class_of(F.expr("votes1 >= votes0"), self.classes))
 
     def tuning_curve(self, resampled: DataFrame, resamples: int) -> DataFrame:
         """Per k, the mean accuracy and kappa on the undrawn samples of staged resampled patterns.
@@ -51,46 +50,36 @@ class NeighbourClassifier:
         weights = f"if(label = 0, concat(drawn, {zeros}), concat({zeros}, drawn)) AS weights"
         training = resampled.selectExpr("features", weights)
 
-        # The last bit of a query's id is its true label.
         undrawn = F.map_from_arrays(array_literal(range(resamples), "int"), "undrawn")
-        queries = resampled.select(
-            (pattern_key() * 2 + F.col("label")).alias("query"),
-            "features",
-            F.map_filter(undrawn, lambda _, samples: samples > 0).alias("cases"),
+        cases = F.map_filter(undrawn, lambda _, samples: samples > 0).alias("cases")
+        queries = _numbered(resampled.select("features", "label", cases))
+        # Shells that decide the same values of k in the same way are counted together.
+        votes = self._vote(
+            self._shells(queries, training, resamples)
+            .groupBy("weighting", "nearer", "last_k", F.expr("within1 >= within0 AS second_wins"))
+            .agg(F.expr("sum(`case` * (1 - label)) AS n0"), F.expr("sum(`case` * label) AS n1"))
         )
-        truth = ("n * (1 - query % 2) AS n0", "n * (query % 2) AS n1")
-        votes = self._vote(queries, training, resamples).selectExpr("*", *truth)
 
         grid = local_table(resampled.sparkSession, [(k,) for k in self.neighbour_counts], "k int")
         curve = (
-            agreement(votes, _second_wins(), "k", "weighting")
+            agreement(votes, F.col("second_wins"), "k", "weighting")
             .unionByName(grid, allowMissingColumns=True)
             .groupBy("k")
             .agg(F.avg("accuracy").alias("accuracy"), F.avg("kappa").alias("kappa"))
         )
         return mark_best(curve, "k", "accuracy", prefer=F.max)
 
-    def _vote(self, queries: DataFrame, training: DataFrame, weightings: int) -> DataFrame:
-        """For each k, cut the histogram at the first distance that holds k neighbours, or all."""
+    def _shells(self, queries: DataFrame, training: DataFrame, weightings: int) -> DataFrame:
+        """A shell holds the k-th neighbour, or the last, for ``nearer < k <= last_k``."""
         largest_k = self.neighbour_counts[-1]
-        shells = (
-            distance_histograms(queries, training, weightings, largest_k, self.vocabulary_size)
-            .selectExpr("*", "posexplode_outer(within0) AS (shell, votes0)")
-            .selectExpr(
-                "* EXCEPT (nearest, shell, within0, within1)",
-                "nearest + shell AS radius",
-                "within1[shell] AS votes1",
-                "coalesce(get(within0, shell - 1) + get(within1, shell - 1), 0) AS nearer",
-                "element_at(within0, -1) + element_at(within1, -1) AS total",
-            )
-            .where(f"nearer < least(votes0 + votes1, {largest_k})")
-        )
-        return (
-            shells.withColumn("k", F.explode(array_literal(self.neighbour_counts, "int")))
-            .where("nearer < k AND least(k, total) <= votes0 + votes1")
-            .drop("nearer", "total")
-        )
+        shells = distance_shells(queries, training, weightings, largest_k, self.vocabulary_size)
+        last_k = f"if(within0 + within1 = total, {largest_k}, least(within0 + within1, {largest_k}))"
+        return shells.withColumn("last_k", F.expr(last_k))
+
+    def _vote(self, shells: DataFrame) -> DataFrame:
+        every_k = F.explode(array_literal(self.neighbour_counts, "int"))
+        return shells.withColumn("k", every_k).where("nearer < k AND k <= last_k")
 
 
-def _second_wins() -> Column:
-    return F.col("votes1") >= F.col("votes0")
+def _numbered(queries: DataFrame) -> DataFrame:
+    return stage(queries.withColumn("query", F.monotonically_increasing_id()))

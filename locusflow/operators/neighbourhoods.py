@@ -8,16 +8,16 @@ inclusion-exclusion, the weight with overlap exactly o is the sum over j of
 
 That takes one aggregation and one equi-join on subsets, so the work is linear in the number of
 patterns, and the result is exact. Several *weightings* of the training set, such as bootstrap
-resamples, share the same join.
+resamples, share the same join: their counters are packed side by side into 64-bit words. All steps
+are linear, so they work on whole words, and the counters are unpacked only at the very end.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from math import comb
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from locusflow.functions.barriers import compute_once
@@ -27,219 +27,221 @@ from locusflow.operators.patterns import LABELS
 from locusflow.schema import SLOTS
 from locusflow.storage.scratch import stage
 
-# Six ranks of this width make up the 60-bit key of a pattern or subset.
-_RANK_BITS = 10
-MAX_RANK = 2**_RANK_BITS - 1
-
 _MAX_SIZE = len(SLOTS)
+_SIZES = range(_MAX_SIZE + 1)
 
-
-def pattern_key() -> Column:
-    """A number that identifies the value of ``features``."""
-    return _subset_key(lambda position: f"{position} < size(features)")
+# Counters may borrow from and carry into each other on the way, since that cancels out. Only the
+# whole word must not overflow, and its partial sums stay below 3 ** 6 times its greatest value.
+_WORD_BITS = 63 - (3**_MAX_SIZE).bit_length()
+_MAX_ROWS_PER_KEY = 1_000_000
 
 
-def distance_histograms(
+def distance_shells(
     queries: DataFrame, training: DataFrame, weightings: int, enough: int, vocabulary_size: int
 ) -> DataFrame:
     """The cumulative training weight per label at growing distances from each query.
 
     Args:
-        queries: A unique ``query`` id, ``features``, and ``cases``: a map from each weighting that
-            the query needs, numbered from 0, to the number of samples that it stands for there.
+        queries: A stored table with a unique ``query`` id, ``features``, and ``cases``: a map from
+            each weighting that the query needs, numbered from 0, to any value.
         training: ``features`` and ``weights``: one whole number per weighting for label 0,
             followed by the same for label 1.
         weightings: The number of weightings.
-        enough: Histograms may end at any distance that holds at least this weight.
+        enough: The shells end with the first distance that holds at least this weight.
         vocabulary_size: The highest rank that can occur.
 
     Returns:
-        One row per ``query`` and ``weighting``, with that number ``n`` and the arrays ``within0``
-        and ``within1``. Their element i is the weight at squared distance ``nearest + i`` or less.
+        One row per query, ``weighting`` and squared distance ``radius`` at which there is weight. It
+        has the query's other columns, the weighting's value ``case``, the weights ``within0`` and
+        ``within1`` up to that distance, the weight ``nearer`` than it, and the weighting's ``total``.
     """
     layout = _Layout.measure(training, weightings, enough)
-    common_masks, rare_masks = _masks(
-        layout, vocabulary_size, broadcast_limit(queries.sparkSession)
-    )
-    packed = compute_once(training, {"words": layout.pack("weights")}).drop("weights")
-    common = stage(_superset_weights(_subsets(packed, common_masks), layout))
-    # A rare subset is in at most as many patterns as there are ways to add three features, whatever
-    # the data. So it is never a hot key, and one shuffle can serve both aggregates and the join.
-    rare = _superset_weights(_subsets(packed, rare_masks).repartition("subset"), layout)
-
-    asked = queries.withColumn("nearest", F.size("features") - _MAX_SIZE)
-    probes = _subsets(asked, rare_masks).withColumnRenamed("subset_size", "rare_size")
-    rare_matches = probes.join(rare.hint("merge"), "subset").drop("features", "subset")
+    subsets = _Subsets(vocabulary_size)
+    largest_common = _largest_common_size(layout, vocabulary_size, queries)
+    common_sizes, rare_sizes = _SIZES[: largest_common + 1], _SIZES[largest_common + 1 :]
+
+    packed = compute_once(training, {"size": F.size("features"), **layout.pack("weights")})
+    packed = packed.select("features", "size", *layout.words)
+    by_subset = [*subsets.key, "size"]
+    in_reach = F.col("size") - 2 * F.col("subset_size") <= layout.farthest
+    common = stage(layout.sum_by(subsets.of(packed, common_sizes).where(in_reach), *by_subset))
+
+    asked = queries.select("query", "features")
+    holders, probes = subsets.of(packed, rare_sizes), subsets.of(asked, rare_sizes).drop("features")
+    if _supersets(vocabulary_size, rare_sizes[0]) <= _MAX_ROWS_PER_KEY:
+        # No rare subset can be a hot key, whatever the data, so one shuffle serves sum and join.
+        rare = layout.sum_by(holders.repartition(*subsets.key), *by_subset)
+        rare_matches = probes.hint("shuffle_hash").join(rare, subsets.key)
+    else:
+        rare = stage(layout.sum_by(holders, *by_subset))
+        rare_matches = look_up(probes, rare, subsets.key).dropna(subset="size")
 
     # Each query's rare matches are gathered in one partition along with the query itself. Only then
     # is the query expanded to its common subsets, whose weights thus never pass through a shuffle.
-    gathered = rare_matches.unionByName(asked, allowMissingColumns=True).repartition("query")
-    expanded = _subsets(gathered, common_masks, F.explode_outer).withColumn(
-        "subset_size", F.coalesce("subset_size", "rare_size")
+    gathered = (
+        rare_matches.drop(*subsets.key)
+        .withColumnRenamed("subset_size", "rare_size")
+        .unionByName(asked, allowMissingColumns=True)
+        .repartition("query")
+    )
+    renaming = {name: f"common_{name}" for name in ("size", *layout.words)}
+    expanded = subsets.of(gathered, common_sizes, keep_others=True)
+    matches = look_up(expanded, common, subsets.key, [renaming]).select(
+        "query",
+        F.coalesce("subset_size", "rare_size").alias("subset_size"),
+        *(F.coalesce(name, renamed, F.lit(0)).alias(name) for name, renamed in renaming.items()),
     )
-    renaming = {f"size{size}": f"common{size}" for size in layout.sizes}
-    words = {name: F.coalesce(name, renamed) for name, renamed in renaming.items()}
-    matches = compute_once(look_up(expanded, common, ["subset"], [renaming]), words)
-    return _include_and_exclude(matches, layout)
+    return _unpack_shells(_include_and_exclude(matches, layout), queries, layout, enough)
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """What the total weights per set size allow the computation to leave out.
+    """What the total weights allow the computation to pack together, and to leave out.
 
     Attributes:
-        weightings: The number of weightings.
-        sizes: The sizes that training sets have.
-        offsets: The values of distance less query size that can matter. Every set of size s is
-            within offset s of any query, so they end at the first size that adds up to enough.
-        bits: The width of the largest total. No sum of weights exceeds it, so several counters can
-            share a 64-bit word without carrying into each other, which shrinks every shuffle.
+        totals: The training weight of each weighting.
+        farthest: The greatest value of distance less query size that can matter. Every set of size s
+            is within s of any query, so this is the first size that adds up to enough.
+        bits: The width of the largest total of a label, which no result exceeds.
     """
 
-    weightings: int
-    sizes: list[int]
-    offsets: range
+    totals: list[int]
+    farthest: int
     bits: int
 
     @classmethod
     def measure(cls, training: DataFrame, weightings: int, enough: int) -> "_Layout":
-        counters = training.selectExpr(
-            "size(features) AS size", "posexplode(weights) AS (i, weight)"
-        )
-        totals = np.zeros((_MAX_SIZE + 1, len(LABELS), weightings), np.int64)
-        for size, counter, weight in counters.groupBy("size", "i").sum("weight").collect():
-            totals[size, *divmod(counter, weightings)] = weight
-        up_to_size = totals.sum(axis=1).cumsum(axis=0).min(axis=1)
-        farthest = min(int(np.searchsorted(up_to_size, enough)), _MAX_SIZE)
-        sizes = np.flatnonzero(totals.any(axis=(1, 2))).tolist() or [0]
-        bits = max(int(totals.max()).bit_length(), 1)
-        return cls(weightings, sizes, range(-_MAX_SIZE, farthest + 1), bits)
+        sums = (F.expr(f"sum(weights[{i}])") for i in range(len(LABELS) * weightings))
+        totals = np.zeros((len(_SIZES), len(LABELS), weightings), np.int64)
+        for size, *counters in training.groupBy(F.size("features")).agg(*sums).collect():
+            totals[size].flat = counters
+        up_to_size = totals.sum(axis=1).cumsum(axis=0)
+        farthest = min(int(np.searchsorted(up_to_size.min(axis=1), enough)), _MAX_SIZE)
+        bits = max(int(totals.sum(axis=0).max()).bit_length(), 1)
+        return cls(up_to_size[-1].tolist(), farthest, bits)
 
     @property
     def per_word(self) -> int:
-        return 63 // self.bits
+        return _WORD_BITS // self.bits
 
     @property
-    def words(self) -> list[range]:
-        """For each word, the positions of the counters that it holds."""
-        counters = range(len(LABELS) * self.weightings)
-        return [counters[start : start + self.per_word] for start in counters[:: self.per_word]]
-
-    def pack(self, weights: str) -> Column:
-        words = (
-            " + ".join(
-                f"shiftleft({weights}[{i}], {lane * self.bits})" for lane, i in enumerate(word)
+    def words(self) -> dict[str, range]:
+        """For each word's column, the positions of the counters that it holds."""
+        counters = range(len(LABELS) * len(self.totals))
+        starts = counters[:: self.per_word]
+        return {f"word{start}": counters[start : start + self.per_word] for start in starts}
+
+    def pack(self, weights: str) -> dict[str, Column]:
+        return {
+            name: F.expr(
+                " | ".join(f"{weights}[{i}] << {lane * self.bits}" for lane, i in enumerate(word))
             )
-            for word in self.words
-        )
-        return F.expr(f"array({', '.join(words)})")
-
-    def locate(self, label: int) -> list[str]:
-        """SQL for the columns that say where a label's counter for the row's ``weighting`` is."""
-        counter = f"({label * self.weightings} + weighting)"
-        return [
-            f"int({counter} div {self.per_word}) AS word{label}",
-            f"{counter} % {self.per_word} * {self.bits} AS shift{label}",
-        ]
+            for name, word in self.words.items()
+        }
 
     def unpack(self, words: str, label: int) -> str:
-        """SQL for the counter that ``locate`` found; 0 where the words are null."""
-        word = f"coalesce(get({words}, word{label}), 0)"
-        return f"shiftright({word}, shift{label}) & {2**self.bits - 1}L"
+        """SQL for a label's counter of the row's ``weighting``, in an array of words."""
+        counter = f"({label * len(self.totals)} + weighting)"
+        word = f"{words}[int({counter} div {self.per_word})]"
+        return f"({word} >> {counter} % {self.per_word} * {self.bits} & {2**self.bits - 1}L)"
 
+    def sum_by(self, rows: DataFrame, *groups: Column | str, factor: str = "") -> DataFrame:
+        return rows.groupBy(*groups).agg(*(F.expr(f"sum({factor}{w}) AS {w}") for w in self.words))
 
-def _masks(layout: _Layout, vocabulary_size: int, max_bytes: int) -> tuple[list[int], list[int]]:
-    """The bit masks that pick the common and the rare subsets by their positions in ``features``.
 
-    Subsets of up to two features are few, but each is common to very many patterns. Larger ones are
-    many, and each is rare. Triples count as common if even all possible ones could be broadcast,
-    which halves the rows that are shuffled.
-    """
-    # A triple has supersets of four sizes, and each size takes an array of words plus overhead.
-    bytes_per_triple = 4 * (8 * len(layout.words) + 32)
-    most_bytes = sum(comb(vocabulary_size, size) for size in range(4)) * bytes_per_triple
-    largest_common = 3 if most_bytes <= max_bytes else 2
-    masks = range(2**_MAX_SIZE)
-    common = [mask for mask in masks if mask.bit_count() <= largest_common]
-    return common, [mask for mask in masks if mask not in common]
-
-
-def _subset_key(is_included: Callable[[int], str]) -> Column:
-    """The key of the set of those ``features`` whose position passes a SQL condition."""
-    key = "0L"
-    for position in range(_MAX_SIZE):
-        included = is_included(position)
-        key = f"shiftleft({key}, if({included}, {_RANK_BITS}, 0))"
-        key += f" + if({included}, features[{position}], 0)"
-    return F.expr(key)
-
-
-def _subsets(
-    patterns: DataFrame, masks: Sequence[int], explode: Callable[[Column], Column] = F.explode
-) -> DataFrame:
-    """One row per subset of ``features`` that one of the masks picks, with its key and its size."""
-    usable = ([mask for mask in masks if mask < 2**size] for size in range(_MAX_SIZE + 1))
-    by_size = ", ".join(f"array({', '.join(map(str, fitting))})" for fitting in usable)
-    key = _subset_key(lambda position: f"getbit(mask, {position}) = 1")
-    return (
-        patterns.withColumn("mask", explode(F.expr(f"get(array({by_size}), size(features))")))
-        .withColumns(
-            {"subset": F.when(F.isnotnull("mask"), key), "subset_size": F.bit_count("mask")}
+@dataclass(frozen=True)
+class _Subsets:
+    """Subsets of ``features``, keyed by their ranks in as many 64-bit columns as these need."""
+
+    vocabulary_size: int
+
+    @property
+    def _bits(self) -> int:
+        return max(self.vocabulary_size.bit_length(), 1)
+
+    @property
+    def key(self) -> list[str]:
+        return [f"subset{part}" for part in range(-(-_MAX_SIZE // (63 // self._bits)))]
+
+    def of(self, patterns: DataFrame, sizes: Sequence[int], keep_others: bool = False) -> DataFrame:
+        """One row per subset of one of the sizes, with its key and ``subset_size``.
+
+        With ``keep_others``, a row without features passes through once, with nulls in those.
+        """
+        masks = [mask for mask in range(2**_MAX_SIZE) if mask.bit_count() in sizes]
+        usable = (", ".join(str(mask) for mask in masks if mask < 2**size) for size in _SIZES)
+        by_size = ", ".join(f"array({fitting})" for fitting in usable)
+        explode = "explode_outer" if keep_others else "explode"
+        return patterns.selectExpr(
+            "*", f"{explode}(get(array({by_size}), array_size(features))) AS mask"
+        ).selectExpr(
+            "* EXCEPT (mask)",
+            "bit_count(mask) AS subset_size",
+            *(f"if(mask IS NULL, NULL, {self._part(i)}) AS {name}" for i, name in enumerate(self.key)),
         )
-        .drop("mask")
-    )
 
+    def _part(self, part: int) -> str:
+        """SQL for one column of the key. The chosen ranks are dealt out to the columns in turn."""
+        key = "0L"
+        for position in range(_MAX_SIZE):
+            chosen = f"mask & {1 << position} > 0"
+            if len(self.key) > 1:
+                chosen += f" AND bit_count(mask & {(1 << position) - 1}) % {len(self.key)} = {part}"
+            key = f"({key} << if({chosen}, {self._bits}, 0) | if({chosen}, features[{position}], 0))"
+        return key
 
-def _superset_weights(training_subsets: DataFrame, layout: _Layout) -> DataFrame:
-    """Per subset, and in one column per size, the summed weights of the patterns containing it."""
-    sums = ", ".join(f"sum(words[{index}])" for index in range(len(layout.words)))
-    by_size = (f"first(if(size = {s}, words, NULL), true) AS size{s}" for s in layout.sizes)
-    return (
-        training_subsets.groupBy("subset", F.size("features").alias("size"))
-        .agg(F.expr(f"array({sums})").alias("words"))
-        .groupBy("subset")
-        .agg(*map(F.expr, by_size))
-    )
+
+def _supersets(vocabulary_size: int, size: int) -> int:
+    """A bound on the number of patterns that can contain a subset of this size."""
+    return sum(comb(vocabulary_size, added) for added in range(_MAX_SIZE - size + 1))
 
 
-def _multiplicity(overlap: int) -> Column:
-    """How often a subset's weight counts towards the weight with exactly this overlap.
+def _largest_common_size(layout: _Layout, vocabulary_size: int, queries: DataFrame) -> int:
+    """The size up to which subsets are looked up in a table, and not shuffled along with queries.
 
-    It is a double, since sums of doubles need no overflow checks and take half the time. They stay
-    exact up to 10**13 samples, and are made whole numbers again afterwards.
+    Subsets of up to two features are few, but each is common to very many patterns. Larger ones are
+    many, and each is rare. Triples count as common if even all possible ones could be broadcast,
+    which halves the rows that are shuffled.
     """
-    factors = ((-1) ** (j + overlap) * comb(j, overlap) for j in range(_MAX_SIZE + 1))
-    return F.zeroifnull(F.get(array_literal(factors, "double"), "subset_size"))
+    # A triple has supersets of four sizes, and each size takes a row of words.
+    bytes_per_triple = 4 * (8 * len(layout.words) + 48)
+    most_bytes = _supersets(vocabulary_size, 3) * bytes_per_triple
+    return 3 if most_bytes <= broadcast_limit(queries.sparkSession) else 2
 
 
 def _include_and_exclude(matches: DataFrame, layout: _Layout) -> DataFrame:
-    """Combine the superset weights of each query's subsets into its histogram of distances."""
-    factors = {f"overlap{overlap}": _multiplicity(overlap) for overlap in range(_MAX_SIZE + 1)}
-    weights = (
-        f"{layout.unpack(f'size{size}', label)} AS weight{size}_{label}"
-        for size in layout.sizes
-        for label in LABELS
-    )
+    """Turn the superset weights of each query's subsets into its weights per ``offset``.
+
+    The offset is the squared distance less the query's size.
+    """
+    factors = array_literal(((-1) ** (j + o) * comb(j, o) for j in _SIZES for o in _SIZES), "long")
+    overlaps = ", ".join(f"array({', '.join(map(str, range(j + 1)))})" for j in _SIZES)
     terms = (
-        compute_once(matches, factors)
-        .selectExpr("*", "explode(cases) AS (weighting, n)")
-        .selectExpr("*", *layout.locate(0), *layout.locate(1))
-        .selectExpr("*", *weights)
+        layout.sum_by(matches, "query", "subset_size", "size")
+        .selectExpr("*", f"explode(array({overlaps})[subset_size]) AS overlap")
+        .withColumn("factor", factors[F.col("subset_size") * len(_SIZES) + F.col("overlap")])
+        .withColumn("offset", F.col("size") - 2 * F.col("overlap"))
+        .where(F.col("offset") <= layout.farthest)
     )
+    return layout.sum_by(terms, "query", "offset", factor="factor * ")
 
-    def weight_at(offset: int, label: int) -> str:
-        products = [
-            f"overlap{overlap} * weight{size}_{label}"
-            for size in layout.sizes
-            for overlap in range(size + 1)
-            if size - 2 * overlap == offset
-        ]
-        return f"sum({' + '.join(products) or 0})"
-
-    def cumulative(label: int) -> Column:
-        running = accumulate(
-            (weight_at(offset, label) for offset in layout.offsets), "{} + {}".format
-        )
-        return F.expr(f"CAST(array({', '.join(running)}) AS array<bigint>) AS within{label}")
 
-    return terms.groupBy("query", "nearest", "weighting", "n").agg(*map(cumulative, LABELS))
+def _unpack_shells(shells: DataFrame, queries: DataFrame, layout: _Layout, enough: int) -> DataFrame:
+    outwards = Window.partitionBy("query").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    within = F.array(*(F.sum(word).over(outwards) for word in layout.words))
+    added = " + ".join(layout.unpack("added", label) for label in LABELS)
+    return (
+        shells.select("query", "offset", F.array(*layout.words).alias("added"), within.alias("within"))
+        .join(queries.hint("merge"), "query")
+        .selectExpr("* EXCEPT (offset)", "size(features) + offset AS radius")
+        .selectExpr("* EXCEPT (cases)", "explode(cases) AS (weighting, `case`)")
+        .selectExpr(
+            "* EXCEPT (added, within)",
+            f"{added} AS added",
+            *(f"{layout.unpack('within', label)} AS within{label}" for label in LABELS),
+        )
+        .withColumn("nearer", F.expr("within0 + within1 - added"))
+        .where(f"nearer < {enough} AND added > 0")
+        .withColumn("total", F.get(array_literal(layout.totals, "long"), "weighting"))
+        .drop("added")
+    )

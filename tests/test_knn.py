@@ -4,14 +4,13 @@ import pytest
 from locusflow.functions.literals import local_table
 from locusflow.models.knn import NeighbourClassifier
 from locusflow.operators.joins import BROADCAST_LIMIT_OPTION
-from locusflow.operators.neighbourhoods import MAX_RANK
 from locusflow.operators.patterns import count_patterns
 from locusflow.plans import classifiers
-from locusflow.settings import DEFAULTS
+from locusflow.settings import DEFAULTS, Settings
 from locusflow.storage.scratch import stage
 from tests import brute_force
 from tests.examples import CLASSES
-from tests.support import assert_same_rows, session_options
+from tests.support import add_file, assert_same_rows, run_sql, session_options, tuples
 
 KS = DEFAULTS.neighbour_counts
 
@@ -46,8 +45,9 @@ def test_tuning_curve_equals_separate_evaluation_of_every_resample(spark, odd_di
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_copies_empty_sets_high_ranks_and_fewer_neighbours_than_k(spark):
-    ranks = np.array([1, 2, 3, 4, 5, 6, 7, 8, 9, 512, 1022, MAX_RANK])
+@pytest.mark.parametrize("highest", [1023, 2**31 - 1])
+def test_copies_empty_sets_high_ranks_and_fewer_neighbours_than_k(spark, highest):
+    ranks = np.array([1, 2, 3, 4, 5, 6, 7, 8, 9, 512, highest - 1, highest])
     rng = np.random.default_rng(5)
     x = np.array([rng.permutation(12) < size for size in list(range(7)) * 8]).astype(int)
     x = np.vstack([x, np.repeat(x[6:7], 30, axis=0), 1 - x[6:7]])
@@ -56,12 +56,25 @@ def test_copies_empty_sets_high_ranks_and_fewer_neighbours_than_k(spark):
     encoded = local_table(spark, rows, "id int, features array<int>, label int")
 
     ks = [1, 4, 40, 1000]
-    classifier = NeighbourClassifier(CLASSES, ks, MAX_RANK)
+    classifier = NeighbourClassifier(CLASSES, ks, highest)
     predictions = classifier.predict(encoded, stage(count_patterns(encoded.where("id >= 14"))))
     actual = predictions.select("id", "k", "radius", "votes0", "votes1", "predicted_descent")
     assert_same_rows(actual, expected_votes(range(len(x)), x, x[14:], y[14:], ks))
 
 
-def test_a_vocabulary_too_large_for_the_keys_is_refused():
-    with pytest.raises(ValueError, match="at most"):
-        NeighbourClassifier(CLASSES, KS, MAX_RANK + 1)
+def test_votes_with_two_thousand_features(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    numbers = np.where(rng.random((1200, 6)) < 0.4, rng.integers(3, size=6), rng.integers(9000, size=(1200, 6)))
+    typings = [[f"{number // 100:02d}:{number % 100:02d}" for number in row] for row in numbers]
+    add_file(tmp_path, "raw_cells", [(str(i), CLASSES[i % 2], *row) for i, row in enumerate(typings)])
+
+    ranks = {row[0]: row[3] for row in tuples(run_sql("carrier_frequency", tmp_path))}
+    assert len(ranks) > 2000
+    x, y, is_test = np.zeros((1200, len(ranks) + 1), int), np.arange(1200) % 2, np.zeros(1200, bool)
+    for cellid, _, _, allele, in_test in tuples(run_sql("split_slots", tmp_path)):
+        x[int(cellid), ranks.get(allele, 0)], is_test[int(cellid)] = 1, in_test
+    x = x[:, 1:2001]
+    train, test = x.any(axis=1) & ~is_test, x.any(axis=1) & is_test
+    expected = expected_votes([*map(str, np.flatnonzero(test))], x[test], x[train], y[train], KS)
+    votes = classifiers.knn_predict(spark, str(tmp_path), Settings(vocabulary_size=2000))
+    assert_same_rows(votes, expected)
