@@ -1,27 +1,29 @@
 """Unpenalised logistic regression on allele presence, for one model or many at once.
 
 MLlib fits one model at a time, so 25 bootstrap refits would take hundreds of passes over the data.
-Here every pass is one aggregation that yields the gradient and Hessian of all the models, and
+Here every pass is one aggregation that yields the gradient and Hessian of a batch of models, and
 Newton's method needs about ten passes in total.
+
+A model is named by its *group* of rows and its *lane*. Models that weight the same patterns
+differently, as resamples do, are lanes of one row, so a pattern's pairs are listed once for all.
 """
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from locusflow.functions.barriers import compute_once
 from locusflow.functions.descent import class_of
 from locusflow.functions.literals import array_literal, local_table
 from locusflow.operators.encoding import Vocabulary
 from locusflow.operators.evaluation import agreement
-from locusflow.operators.patterns import gram_matrices
+from locusflow.operators.patterns import matrix_batches
 from locusflow.schema import SLOTS, class_column
 
-_log = logging.getLogger(__name__)
-
 # Fitting stops when a Newton step promises to lower the mean log-loss by less than this.
 LOSS_TOLERANCE = 1e-6
 MAX_PASSES = 100
@@ -30,11 +32,18 @@ MAX_PASSES = 100
 # absent, redundant or seen in one class only, without moving the optimum.
 _DAMPING = 1e-9
 
-# Roughly the number of samples of the rarer class that each coefficient should rest on.
-_AMPLE_INFORMATION = 10
-
 _PROBABILITY = "1 / (1 + exp(-log_odds))"
 
+# What is summed for a lane ``x``, and over how many of a pattern's features at a time.
+_QUANTITIES = {
+    "size": ("double(x.n0 + x.n1)", 0),
+    "loss": ("(x.n0 + x.n1) * (ln(1 + x.small) + greatest(x.odds, 0)) - x.n1 * x.odds", 0),
+    "residual": ("x.n1 - (x.n0 + x.n1) * if(x.odds < 0, x.small, 1) / (1 + x.small)", 1),
+    "variance": ("(x.n0 + x.n1) * x.small / (1 + x.small) / (1 + x.small)", 2),
+}
+
+_Model = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -43,17 +52,10 @@ class Fit:
     Attributes:
         coefficients: The intercept, followed by one coefficient per vocabulary rank.
         log_loss: Their mean log-loss on the samples fitted.
-        information: The Hessian of the summed log-loss there.
     """
 
     coefficients: np.ndarray
     log_loss: float
-    information: np.ndarray
-
-    @property
-    def is_well_determined(self) -> bool:
-        """Whether many samples of both classes pin down every combination of coefficients."""
-        return np.linalg.eigvalsh(self.information)[0] >= _AMPLE_INFORMATION
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,16 @@ class LogisticModel:
     vocabulary: Vocabulary
     classes: tuple[str, str]
 
+    @classmethod
+    def from_coefficient_table(
+        cls, table: DataFrame, vocabulary: Vocabulary, classes: tuple[str, str]
+    ) -> "LogisticModel":
+        """Rebuild the model that ``coefficient_table`` describes."""
+        rows = sorted(table.select("rank", "term", "coefficient").collect())
+        if rows and tuple(row.term for row in rows[1:]) != vocabulary.alleles:
+            raise ValueError("the coefficients belong to another vocabulary")
+        return cls([row.coefficient for row in rows], vocabulary, classes)
+
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """One row per term; the intercept has rank 0."""
         terms = ("intercept", *self.vocabulary.alleles)
@@ -87,54 +99,51 @@ def fit_logistic(
     patterns: DataFrame, vocabulary: Vocabulary, classes: tuple[str, str]
 ) -> LogisticModel:
     """Fit one model to staged patterns with the label counts ``n0`` and ``n1``."""
-    fit = _fit_one(patterns, len(vocabulary))
+    fit = fit_per_group(patterns.withColumn("model", F.lit(0)), "model", [0], len(vocabulary)).get(0)
     return LogisticModel(fit.coefficients.tolist() if fit else [], vocabulary, classes)
 
 
-def fit_resamples(
-    patterns: DataFrame, drawn: DataFrame, resamples: Sequence[int], vocabulary_size: int
-) -> dict[int, Fit]:
-    """Fit a model per ``resample`` of ``drawn``, which holds bootstrap draws from ``patterns``.
-
-    Starting from the cheap fit to all patterns saves most of the costly passes. But a coefficient
-    that a resample leaves open would keep what it learnt from the undrawn samples, and flatter the
-    validation on them, so that start is used only if the data are ample.
-    """
-    overall = _fit_one(patterns, vocabulary_size)
-    is_safe = overall is not None and overall.is_well_determined
-    start = overall.coefficients if is_safe else np.zeros(vocabulary_size + 1)
-    return fit_per_group(drawn, "resample", resamples, start)
-
-
-def _fit_one(patterns: DataFrame, vocabulary_size: int) -> Fit | None:
-    one_group = patterns.withColumn("model", F.lit(0))
-    return fit_per_group(one_group, "model", [0], np.zeros(vocabulary_size + 1)).get(0)
+def fit_resamples(resampled: DataFrame, resamples: int, vocabulary_size: int) -> dict[int, Fit]:
+    """Fit a model per resample, from 1, to staged patterns with a ``label`` and counts ``drawn``."""
+    counts = (f"if(label = {y}, drawn, array_repeat(0L, {resamples})) AS n{y}" for y in (0, 1))
+    lanes = resampled.selectExpr("0 AS group", "features", *counts)
+    fits = _fit(lanes, [(0, lane) for lane in range(resamples)], vocabulary_size)
+    return {lane + 1: fit for (_, lane), fit in fits.items()}
 
 
 def fit_per_group(
-    patterns: DataFrame, group: str, groups: Sequence[int], start: Sequence[float]
+    patterns: DataFrame, group: str, groups: Sequence[int], vocabulary_size: int
 ) -> dict[int, Fit]:
-    """Fit a model to the patterns of each of the ``groups`` that has any, sharing the passes.
+    """Fit a model to the patterns of each of the ``groups`` that has any, sharing the passes."""
+    lanes = patterns.selectExpr(f"{group} AS group", "features", "array(n0) n0", "array(n1) n1")
+    fits = _fit(lanes, [(key, 0) for key in groups], vocabulary_size)
+    return {key: fit for (key, _), fit in fits.items()}
+
 
-    Every fit begins at the coefficients ``start``. A step that raises the loss is halved.
+def _fit(lanes: DataFrame, models: Sequence[_Model], vocabulary_size: int) -> dict[_Model, Fit]:
+    """Newton's method, in which a step that raises the loss is halved.
+
+    Every fit starts from zero. A start from some other fit would survive in whatever the model's own
+    samples leave open, and so leak into its validation.
     """
-    trials = dict.fromkeys(groups, np.asarray(start, float))
-    fits: dict[int, Fit] = {}
+    trials = dict.fromkeys(models, np.zeros(vocabulary_size + 1))
+    fits: dict[_Model, Fit] = {}
     for _ in range(MAX_PASSES):
         next_trials = {}
-        for key, (size, loss, residual, hessian) in _moments(patterns, group, trials).items():
-            if key in fits and loss / size > fits[key].log_loss:
-                next_trials[key] = (fits[key].coefficients + trials[key]) / 2
-                continue
-            fits[key] = Fit(trials[key], loss / size, hessian)
-            step = np.linalg.solve(hessian + _DAMPING * size * np.eye(len(hessian)), residual)
-            if residual @ step / (2 * size) > LOSS_TOLERANCE:
-                next_trials[key] = trials[key] + step
+        for batch in matrix_batches(sorted(trials), vocabulary_size):
+            for key, size, loss, residual, hessian in _moments(lanes, {m: trials[m] for m in batch}):
+                if key in fits and loss / size > fits[key].log_loss:
+                    next_trials[key] = (fits[key].coefficients + trials[key]) / 2
+                    continue
+                fits[key] = Fit(trials[key], loss / size)
+                hessian[np.diag_indices_from(hessian)] += _DAMPING * size
+                step = np.linalg.solve(hessian, residual)
+                if residual @ step / (2 * size) > LOSS_TOLERANCE:
+                    next_trials[key] = trials[key] + step
         trials = next_trials
         if not trials:
             return fits
-    _log.warning("no convergence after %d passes for %s %s", MAX_PASSES, group, sorted(trials))
-    return fits
+    raise ArithmeticError(f"{len(trials)} regressions did not converge in {MAX_PASSES} passes")
 
 
 def evaluate_per_group(patterns: DataFrame, group: str, fits: Mapping[int, Fit]) -> DataFrame:
@@ -168,24 +177,64 @@ def _with_log_odds(
     )
 
 
+def _entries_sql() -> str:
+    """SQL for the entries that a row's ``quantity`` adds to, as positions in its ``terms``.
+
+    Entry (0, 0) sums over all rows, (0, j) over the carriers of a feature, and (i, j) with i < j over
+    the carriers of two. So only the variance, and only its upper triangle, is listed by pairs.
+    """
+
+    def entries(degree: int, size: int) -> str:
+        pairs = [(0, 0), *combinations(range(size + 1), 2)]
+        return f"array({', '.join(str(8 * i + j) for i, j in pairs if (i > 0) + (j > 0) <= degree)})"
+
+    by_quantity = (
+        f"array({', '.join(entries(degree, size) for size in range(len(SLOTS) + 1))})"
+        for _, degree in _QUANTITIES.values()
+    )
+    return f"array({', '.join(by_quantity)})[quantity][size(terms) - 1]"
+
+
 def _moments(
-    patterns: DataFrame, group: str, coefficients: Mapping[int, np.ndarray]
-) -> dict[int, tuple[float, float, np.ndarray, np.ndarray]]:
-    """Per group: its samples' number and summed log-loss, its negative gradient and Hessian."""
-    weights = {
-        "size": "double(n)",
-        "loss": "n * (log1p(exp(-abs(log_odds))) + greatest(log_odds, 0)) - n1 * log_odds",
-        "residual": "n1 - n * p",
-        "variance": "n * p * (1 - p)",
+    rows: DataFrame, coefficients: Mapping[_Model, np.ndarray]
+) -> Iterator[tuple[_Model, float, float, np.ndarray, np.ndarray]]:
+    """Per model with samples: their number and summed log-loss, the negative gradient and Hessian.
+
+    The models are all combinations of some groups and some lanes.
+    """
+    groups, lanes = (sorted(set(part)) for part in zip(*coefficients))
+    table = np.array([[coefficients[group, lane] for lane in lanes] for group in groups])
+    width = table.shape[2]
+    constants = {
+        "coefficients": array_literal(table.ravel().tolist(), "double"),
+        "lanes": array_literal(lanes, "int"),
+        "group": (F.array_position(array_literal(groups, "int"), F.col("group")) - 1).cast("int"),
+        "terms": F.array_prepend("features", 0),
     }
-    scored = (
-        _with_log_odds(patterns, group, coefficients)
-        .selectExpr("*", "n0 + n1 AS n", f"{_PROBABILITY} AS p")
-        .selectExpr("*", *(f"{expression} AS {name}" for name, expression in weights.items()))
+    start = f"(group * {len(lanes)} + i) * {width}"
+    odds = f"transform(lanes, (_, i) -> aggregate(terms, 0D, (s, t) -> s + coefficients[{start} + t]))"
+    scored = f"""zip_with(lanes, {odds}, (lane, odds) -> named_struct(
+        'n0', n0[lane], 'n1', n1[lane], 'odds', odds, 'small', exp(-abs(odds))))"""
+    quantities = ", ".join(f"transform(scored, x -> {sql})" for sql, _ in _QUANTITIES.values())
+    sums = ", ".join(f"sum(summands[{i}])" for i in range(len(lanes)))
+    entries = (
+        compute_once(rows.withColumns(constants).where("group >= 0"), {"scored": F.expr(scored)})
+        .selectExpr("group", "terms", f"posexplode(array({quantities})) AS (quantity, summands)")
+        .selectExpr("*", f"explode_outer({_entries_sql()}) AS entry")
+        .groupBy("group", "quantity", F.expr("terms[entry >> 3] i"), F.expr("terms[entry & 7] j"))
+        .agg(F.expr(f"array({sums}) AS sums"))
+        .toArrow()
     )
-    vocabulary_size = max(map(len, coefficients.values())) - 1
-    moments = {}
-    for key, sums in gram_matrices(scored, group, list(weights), vocabulary_size).items():
-        size, loss, residual, variance = np.moveaxis(sums, -1, 0)
-        moments[key] = (float(size[0, 0]), float(loss[0, 0]), residual[0], variance)
-    return moments
+    group_of, quantity_of, i, j = (entries[name].to_numpy() for name in entries.column_names[:4])
+    values = entries["sums"].combine_chunks().flatten().to_numpy().reshape(-1, len(lanes))
+    for position in np.unique(group_of):
+        size, loss, first, second = (
+            np.flatnonzero((group_of == position) & (quantity_of == n)) for n in range(4)
+        )
+        for lane, column in zip(lanes, values.T):
+            residual, hessian = np.zeros(width), np.zeros((width, width))
+            residual[j[first]] = column[first]
+            hessian[i[second], j[second]] = hessian[j[second], i[second]] = column[second]
+            np.fill_diagonal(hessian, hessian[0])
+            if samples := column[size].item():
+                yield (groups[position], lane), samples, column[loss].item(), residual, hessian

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.literals import array_literal, local_table
 from locusflow.operators.encoding import Vocabulary
-from locusflow.operators.patterns import gram_matrices
+from locusflow.operators.patterns import gram_matrices, matrix_batches
 from locusflow.schema import class_column
 from locusflow.settings import Settings
 
@@ -67,6 +67,23 @@ class Tree:
     vocabulary: Vocabulary
     classes: tuple[str, str]
 
+    @classmethod
+    def from_node_table(
+        cls, table: DataFrame, vocabulary: Vocabulary, classes: tuple[str, str]
+    ) -> "Tree":
+        """Rebuild the tree that ``node_table`` describes."""
+        rows = {row.node_id: row for row in table.collect()}
+
+        def build(node_id: int) -> Node:
+            row = rows[node_id]
+            counts = tuple(row[class_column("n", label)] for label in classes)
+            if row.split_allele is None:
+                return Node(node_id, counts, is_open=False)
+            rank = vocabulary.alleles.index(row.split_allele) + 1
+            return Node(node_id, counts, rank, (build(2 * node_id), build(2 * node_id + 1)), False)
+
+        return cls(build(1) if rows else Node(1), vocabulary, classes)
+
     @property
     def nodes(self) -> list[Node]:
         """All nodes that training samples reach, parents first."""
@@ -145,21 +162,25 @@ def fit_tree(patterns: DataFrame, vocabulary: Vocabulary, settings: Settings) ->
     root = Node(1)
     while open_nodes := [node for node in root.walk() if node.is_open]:
         routed = patterns.withColumn("node_id", F.expr(root.leaf_id_sql()))
-        undecided = routed.where(F.col("node_id").isin([node.node_id for node in open_nodes]))
-        counts = gram_matrices(undecided, "node_id", ["n0", "n1"], len(vocabulary))
-        if not counts:
-            break
-        for node in open_nodes:
-            pairs = counts[node.node_id]
-            _split(node, pairs[0], settings)
-            if node.children:
-                others, carriers = node.children
-                _split(others, pairs[0] - pairs[node.split], settings)
-                _split(carriers, pairs[node.split], settings)
+        for nodes in matrix_batches(open_nodes, len(vocabulary)):
+            undecided = routed.where(F.col("node_id").isin([node.node_id for node in nodes]))
+            counts = gram_matrices(undecided, "node_id", ["n0", "n1"], len(vocabulary))
+            if not counts:
+                return Tree(root, vocabulary, settings.classes)
+            for node in nodes:
+                _split_twice(node, counts[node.node_id], settings)
         _prune(root, settings.complexity * root.errors)
     return Tree(root, vocabulary, settings.classes)
 
 
+def _split_twice(node: Node, pairs: np.ndarray, settings: Settings) -> None:
+    _split(node, pairs[0], settings)
+    if node.children:
+        others, carriers = node.children
+        _split(others, pairs[0] - pairs[node.split], settings)
+        _split(carriers, pairs[node.split], settings)
+
+
 def _purity(counts: tuple[int, int]) -> Fraction:
     """The size of a node less its size-weighted Gini impurity. Exact, so that ties are real."""
     return Fraction(counts[0] ** 2 + counts[1] ** 2, sum(counts))

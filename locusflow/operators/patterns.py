@@ -5,7 +5,7 @@ and not by the data, so every pass of an iterative fit stops growing with the in
 and a genotype that most samples share becomes a single row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,9 @@ from locusflow.functions.barriers import compute_once
 
 LABELS = (0, 1)
 
+_MAX_MATRIX_BYTES = 64 * 1024 * 1024
+_MAX_MATRICES = 64
+
 
 def count_patterns(encoded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per pattern, the numbers ``n0`` and ``n1`` of samples with each label."""
@@ -36,15 +39,24 @@ def count_resampled_patterns(drawn: DataFrame, resamples: int) -> DataFrame:
     )
 
 
-def patterns_by_resample(resampled: DataFrame, side: str) -> DataFrame:
-    """The ``drawn`` or ``undrawn`` side as counts ``n0`` and ``n1``, per ``resample`` from 1."""
+def undrawn_patterns(resampled: DataFrame) -> DataFrame:
+    """The samples left out for validation as counts ``n0`` and ``n1``, per ``resample`` from 1."""
     return (
-        resampled.select("features", "label", F.posexplode(side).alias("index", "n"))
+        resampled.select("features", "label", F.posexplode("undrawn").alias("index", "n"))
         .where("n > 0")
         .selectExpr("index + 1 AS resample", "features", "n * (1 - label) AS n0", "n * label AS n1")
     )
 
 
+def matrix_batches(keys: Sequence, vocabulary_size: int) -> Iterator[Sequence]:
+    """Cut keys into batches for which one matrix of all pairs of features each can be collected.
+
+    The memory of a fit therefore does not grow with its number of models or nodes.
+    """
+    size = min(max(_MAX_MATRIX_BYTES // (8 * (vocabulary_size + 1) ** 2), 1), _MAX_MATRICES)
+    return (keys[start : start + size] for start in range(0, len(keys), size))
+
+
 def gram_matrices(
     patterns: DataFrame, group: str, weights: Sequence[str], vocabulary_size: int
 ) -> dict[int, np.ndarray]:
@@ -53,7 +65,7 @@ def gram_matrices(
     X is the 0/1 design matrix with a constant column 0, so in ``result[group][i, j, w]`` the entry
     (0, 0) sums a weight over all rows, (0, j) over the carriers of rank j, and (i, j) over the
     carriers of both ranks. A row touches at most 28 entries of the upper triangle, and the size of
-    the result depends only on the vocabulary and the number of groups.
+    the result depends only on the vocabulary and the number of groups; see ``matrix_batches``.
     """
     width = vocabulary_size + 1
     inputs = F.expr(f"struct({group}, array_prepend(features, 0) AS terms, {', '.join(weights)})")

@@ -15,7 +15,7 @@ from locusflow.operators.frequencies import (
     percentage,
     top_alleles,
 )
-from locusflow.operators.patterns import count_patterns, patterns_by_resample
+from locusflow.operators.patterns import count_patterns, undrawn_patterns
 from locusflow.plans.study import Study
 from locusflow.schema import class_column
 from locusflow.settings import DEFAULTS, Settings
@@ -154,9 +154,8 @@ def logistic_bootstrap(
     """Refit the logistic regression on each resample, and rate it on the samples left out."""
     study = Study.load(spark, data_dir, settings)
     resamples = range(1, settings.resamples + 1)
-    drawn = patterns_by_resample(study.resampled_patterns, "drawn")
-    undrawn = patterns_by_resample(study.resampled_patterns, "undrawn")
-    fits = fit_resamples(study.patterns, drawn, resamples, len(study.vocabulary))
+    undrawn = undrawn_patterns(study.resampled_patterns)
+    fits = fit_resamples(study.resampled_patterns, settings.resamples, len(study.vocabulary))
     grid = local_table(spark, [(number,) for number in resamples], "resample int")
     figures = evaluate_per_group(undrawn, "resample", fits)
     return grid.join(figures, "resample", "left").fillna(0, "n")
@@ -184,7 +183,7 @@ def vocabulary_size_sweep(
     patterns = stage(count_patterns(encoded, by=[group, "is_test"]))
     training, test = patterns.where(~F.col("is_test")), patterns.where("is_test")
 
-    fits = fit_per_group(training, group, sizes, start=[0.0] * (len(largest) + 1))
+    fits = fit_per_group(training, group, sizes, len(largest))
     losses = {size: fit.log_loss for size, fit in fits.items()}
     rows = [(size, min(size, len(largest)), losses.get(size)) for size in sizes]
     n_train = training.groupBy(group).agg(F.expr("sum(n0 + n1)").alias("n_train"))
