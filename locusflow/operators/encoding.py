@@ -45,7 +45,8 @@ class Vocabulary:
     ) -> DataFrame:
         """Add ``features`` and the numeric ``label`` to cleaned samples, without a shuffle.
 
-        Samples that carry no vocabulary allele are dropped unless ``keep_empty`` is set.
+        Samples that carry no vocabulary allele are dropped unless ``keep_empty`` is set. Those
+        without a ``descent``, such as new typings, get a null label.
         """
         # The table has one row per vocabulary allele, so it is always small enough to broadcast.
         ranks = local_table(
@@ -62,7 +63,8 @@ class Vocabulary:
             for a, b in LOCUS_SLOTS.values()
         )
         features = F.expr(f"sort_array(array_remove(array({carried}), 0)) AS features")
-        label = label_of(F.col("descent"), classes).alias("label")
+        descent = F.col("descent") if "descent" in samples.columns else F.lit(None).cast("string")
+        label = label_of(descent, classes).alias("label")
         return ranked.select(*samples.drop("features", "label").columns, features, label)
 
     def flags(self) -> Column:

@@ -1,6 +1,6 @@
 """End-to-end jobs that run several classifiers, or a download and its analysis, in one go."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +15,25 @@ from locusflow.operators.evaluation import (
 )
 from locusflow.plans.download import download_raw_table
 from locusflow.plans.exploration import save_exploration
-from locusflow.plans.study import Study
+from locusflow.plans.study import Study, side_by_side
 from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.saved import Outputs
 from locusflow.sources.tables import read_table
 from locusflow.storage.scratch import stage
 
+METHODS = ("tree", "knn", "logistic", "frequency")
+
+
+def _test_predictions(study: Study, k: int) -> DataFrame:
+    """The encoded test samples with every method's ``<method>_descent``."""
+    predicted = study.classifiers(k).predict(study.encoded.where("is_test"))
+    by_frequency = study.frequency.predict(predicted, study.allele_shares)
+    return by_frequency.withColumnRenamed("predicted_descent", "frequency_descent")
+
+
+def _correct_by_method() -> dict[str, Column]:
+    return {"n": F.lit(True), **{f"{m}_correct": is_correct(f"{m}_descent") for m in METHODS}}
+
 
 def _row_count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
@@ -54,20 +67,38 @@ def model_comparison(
 ) -> DataFrame:
     """Count each classifier's right predictions per class, on the same encoded test samples."""
     study = Study.load(spark, data_dir, settings)
-    study.fit_all()
-    methods = {
-        "tree": study.tree.predict,
-        "knn": study.predict_by_tuned_knn,
-        "logistic": study.logistic.predict,
-        "frequency": lambda samples: study.frequency.predict(samples, study.allele_shares),
-    }
-    compared = study.encoded.where("is_test")
-    counters = {"n": F.lit(True)}
-    for method, predict in methods.items():
-        name = f"{method}_correct"
-        compared = predict(compared).select(*compared.columns, is_correct().alias(name))
-        counters[name] = F.col(name)
-    return count_slices(compared, "descent", class_slices(settings.classes), counters)
+    compared = _test_predictions(study, study.fit_all().k)
+    return count_slices(compared, "descent", class_slices(settings.classes), _correct_by_method())
+
+
+def cross_validate_classifiers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Cross-validate all four classifiers on the same folds, so that no single split decides.
+
+    Each fold gets its own vocabulary and models from the other folds; only k is tuned once, on the
+    usual split. The result counts each method's right predictions among a fold's ``n`` encoded
+    samples, and is saved as ``fold_comparison``. Each method's unweighted mean over the folds that
+    have such samples is saved as ``mean_accuracies``.
+    """
+    study, outputs = Study.load(spark, data_dir, settings), Outputs(spark, output_dir)
+    k, sizes = side_by_side(
+        spark, [lambda: study.best_k, lambda: dict(study.folded.groupBy("fold").count().collect())]
+    )
+
+    def compare(fold: int) -> DataFrame:
+        n, *correct = (F.count_if(when).alias(name) for name, when in _correct_by_method().items())
+        dropped = (sizes.get(fold, 0) - F.count("*")).alias("n_dropped")
+        constants = (F.lit(fold).alias("fold"), F.lit(k).alias("k"))
+        return stage(_test_predictions(study.of_fold(fold), k).agg(*constants, n, dropped, *correct))
+
+    # An empty cohort still compares one fold, which gives the result its columns.
+    folds = side_by_side(spark, [partial(compare, fold) for fold in sizes or [1]])
+    counts = reduce(DataFrame.union, folds).where("n + n_dropped > 0")
+    comparison = outputs.save("fold_comparison", counts)
+    means = comparison.agg(*(F.avg(F.try_divide(f"{m}_correct", "n")).alias(m) for m in METHODS))
+    outputs.save("mean_accuracies", means.unpivot([], list(METHODS), "method", "mean_accuracy"))
+    return comparison
 
 
 def full_analysis(
@@ -75,8 +106,8 @@ def full_analysis(
 ) -> DataFrame:
     """Run the whole analysis on the raw table, save every table of it, and return the summary.
 
-    The outputs are ``cleaned``, ``sample_counts``, ``preview``, ``exploration``, ``tree_nodes``,
-    ``logistic_coefficients``, ``allele_shares``, ``knn_tuning_curve``, ``clamp_sweep``,
+    The outputs are ``cleaned``, ``sample_counts``, ``preview``, ``exploration``, the tables of
+    ``FittedClassifiers``, ``allele_shares``, ``knn_tuning_curve``, ``clamp_sweep``,
     ``method_accuracies``, ``fold_accuracies`` and, written last, ``summary``. The accuracies in the
     summary are those on the held-out test samples.
     """
@@ -84,13 +115,12 @@ def full_analysis(
     cleaned = outputs.save("cleaned", clean(raw))
     study = Study(select_cohort(cleaned, settings.classes), settings)
 
-    study.fit_all(
+    classifiers = study.fit_all(
         lambda: save_exploration(cleaned, study, outputs),
         lambda: outputs.save("clamp_sweep", study.clamp_curve()),
         lambda: outputs.save("fold_accuracies", study.fold_accuracies()),
     )
-    outputs.save("tree_nodes", study.tree.node_table(spark))
-    outputs.save("logistic_coefficients", study.logistic.coefficient_table(spark))
+    classifiers.save(outputs)
     outputs.save("allele_shares", study.allele_shares)
     outputs.save("knn_tuning_curve", study.knn_curve)
     outputs.save("method_accuracies", _accuracy_per_method(study))
@@ -100,7 +130,7 @@ def full_analysis(
 def _summarise(raw: DataFrame, study: Study, outputs: Outputs) -> DataFrame:
     """One row of headline figures, taken from the small tables that the analysis has saved."""
     counts, methods, clamps, folds = (
-        outputs.table(name).read()
+        outputs.read(name)
         for name in ("sample_counts", "method_accuracies", "clamp_sweep", "fold_accuracies")
     )
     on_test = F.col("eval_set") == "test"
@@ -140,7 +170,7 @@ def download_to_accuracy(
     study = Study(select_cohort(cleaned, settings.classes), settings)
     folds = outputs.save("fold_accuracies", study.fold_accuracies())
     return summarise_folds(folds, settings.accuracy_goal).select(
-        (_row_count(raw) + _row_count(outputs.table("missing_records").read())).alias("n_listed"),
+        (_row_count(raw) + _row_count(outputs.read("missing_records"))).alias("n_listed"),
         _row_count(raw).alias("n_saved"),
         _row_count(cleaned).alias("n_cleaned"),
         _row_count(study.cohort).alias("n_cohort"),

@@ -1,14 +1,21 @@
-"""Jobs that put the relative-frequency model to use on new data, and keep it up to date.
+"""Jobs that put the classifiers to use on new data, and keep the frequency model up to date.
 
-These fit on the whole cohort, since nothing needs to be held out.
+That model is fitted on the whole cohort here, since nothing needs to be held out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.functions.alleles import is_fully_typed
+from locusflow.models.fitted import FittedClassifiers
 from locusflow.models.incremental import IncrementalModel
-from locusflow.operators.cleaning import complete_cases, label_descent, prefix_loci, usable_rows
+from locusflow.operators.cleaning import (
+    complete_cases,
+    label_descent,
+    mark_complete,
+    prefix_loci,
+    usable_rows,
+)
 from locusflow.operators.frequencies import unknown_alleles
 from locusflow.operators.merging import latest_per_key
 from locusflow.plans.study import Study
@@ -57,6 +64,38 @@ def score_new_subjects(
     return outputs.save("predictions", predictions)
 
 
+def classify_new_typings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fit and save the tree, the neighbours and the regression, and classify new typings with them.
+
+    The models learn from the training samples, and are read back from storage before they are used.
+    The result, which is that of ``classify_typings``, is saved as ``typing_predictions``.
+    """
+    outputs = Outputs(spark, output_dir)
+    Study.load(spark, data_dir, settings).fit_all().save(outputs)
+    typings = read_table(spark, data_dir, "new_typings")
+    predictions = classify_typings(typings, FittedClassifiers.load(outputs))
+    return outputs.save("typing_predictions", predictions)
+
+
+def classify_typings(typings: DataFrame, classifiers: FittedClassifiers) -> DataFrame:
+    """One row per typing, with its number of ``vocabulary_alleles`` and each method's prediction.
+
+    That number is null unless all six alleles are valid. If it is null or 0, there is no prediction.
+    """
+    marked = mark_complete(typings.select("typing_id", "subject_id", *SLOTS))
+    known = F.when(F.col("is_complete"), F.size("features")).alias("vocabulary_alleles")
+    encoded = stage(
+        classifiers.vocabulary.encode(marked, classifiers.classes, keep_empty=True)
+        .select("typing_id", "subject_id", known, "features")
+        .distinct()
+    )
+    has_features = F.size("features") > 0
+    scored = classifiers.predict(encoded.where(has_features))
+    return scored.unionByName(encoded.where(~has_features), allowMissingColumns=True).drop("features")
+
+
 def unseen_alleles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the alleles of new typings that the model would skip, a sign that it needs refitting."""
     typings = complete_cases(read_table(spark, data_dir, "new_typings"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.functions.literals import local_table
+from locusflow.models.fitted import FittedClassifiers
 from locusflow.models.frequency import FrequencyClassifier
 from locusflow.models.knn import NeighbourClassifier
 from locusflow.models.logistic import LogisticModel, fit_logistic
@@ -23,6 +24,19 @@ from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.tables import read_table
 from locusflow.storage.scratch import stage
 
+_MAX_STEPS_AT_ONCE = 10
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
+    """Run independent steps at the same time, and return their results.
+
+    Fits are long chains of small Spark jobs, which would leave most of a cluster idle if they ran
+    one after the other.
+    """
+    with ThreadPoolExecutor(min(len(steps), _MAX_STEPS_AT_ONCE)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
 
 class Study:
     """One cohort with its split, folds, encoding and fitted models.
@@ -59,6 +73,12 @@ class Study:
         """The whole cohort with ``fold``."""
         return sampling.stratified_folds(self.cohort, self.settings.folds, self.settings.seed)
 
+    def of_fold(self, fold: int) -> "Study":
+        """The study whose test samples are one fold, and whose training samples are all others."""
+        study = Study(self.cohort, self.settings)
+        study.split = self.folded.withColumn("is_test", F.col("fold") == fold)
+        return study
+
     @cached_property
     def top_alleles(self) -> DataFrame:
         """The most carried training alleles, with their ranks and frequencies."""
@@ -134,19 +154,19 @@ class Study:
         """The folded cohort with, for every slot, the shares fitted on the other folds."""
         return self.frequency.attach_out_of_fold(self.folded)
 
-    def fit_all(self, *other_steps: Callable[[], object]) -> None:
-        """Fit the classifiers side by side, along with other steps that are independent of them.
-
-        The tree and the regression are long chains of small Spark jobs, which would leave most of
-        a cluster idle if they ran alone.
-        """
+    def fit_all(self, *other_steps: Callable[[], object]) -> FittedClassifiers:
+        """Fit the classifiers side by side, along with other steps that are independent of them."""
         # What the steps share is computed first, so that no two threads compute it.
-        _ = self.patterns, self.evidence
-        steps = [lambda: self.best_k, lambda: self.tree, lambda: self.logistic, *other_steps]
-        with ThreadPoolExecutor(len(steps)) as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
-            for step in running:
-                step.result()
+        _ = self.patterns
+        fits = [lambda: self.best_k, lambda: self.tree, lambda: self.logistic]
+        side_by_side(self.spark, [*fits, *other_steps])
+        return self.classifiers(self.best_k)
+
+    def classifiers(self, k: int) -> FittedClassifiers:
+        """The tree and the regression, together with the vote of ``k`` neighbours."""
+        return FittedClassifiers(
+            self.vocabulary, self.settings.classes, self.tree, self.logistic, self.patterns, k
+        )
 
     def clamp_curve(self) -> DataFrame:
         """The frequency classifier's accuracy per side of the split and lower bound on shares."""
