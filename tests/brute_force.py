@@ -144,3 +144,15 @@ def logistic(x, y, weights=None) -> np.ndarray:
         if previous - loss < 1e-11:
             break
     return coefficients
+
+
+def predicted_labels(queries, x, y, k) -> dict[str, np.ndarray]:
+    """What each classifier on encoded samples makes of the queries."""
+    nodes = tree(x, y)
+    leaves = [nodes[leaf_of(nodes, flags)] for flags in queries]
+    _, zeros, ones = neighbour_votes(queries, x, y, np.ones(len(y)), [k])[k]
+    return {
+        "tree": np.array([n1 > n0 for _, n0, n1 in leaves]),
+        "knn": ones >= zeros,
+        "logistic": log_odds(logistic(x, y), queries) >= 0,
+    }

@@ -4,12 +4,22 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from locusflow.plans import analysis, classifiers, features
-from locusflow.settings import DEFAULTS
+from locusflow.plans import analysis, classifiers, features, scoring
+from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.saved import Outputs
 from tests import brute_force
 from tests.examples import ASIAN_TYPING, CLASSES, EUROPEAN_TYPING
-from tests.support import add_file, assert_same_rows, run_sql, tuples
+from tests.plain_python import (
+    Cohort,
+    alleles_of,
+    carriers,
+    classify,
+    encode,
+    fit_shares,
+    folds_of,
+    read_rows,
+)
+from tests.support import add_file, assert_same_rows, at, only_scalable_plans, run_sql, tuples
 
 
 class Expected:
@@ -19,26 +29,35 @@ class Expected:
         x, y = encoded.training
         self.curve = brute_force.tuning_curve(x, y, encoded.draws, DEFAULTS.neighbour_counts)
         [self.k] = [k for k, *_, is_best in self.curve if is_best]
-        votes = brute_force.neighbour_votes(encoded.x, x, y, np.ones(len(y)), [self.k])
-        _, zeros, ones = votes[self.k]
         self.nodes = brute_force.tree(x, y)
-        leaves = [self.nodes[brute_force.leaf_of(self.nodes, flags)] for flags in encoded.x]
-        by_frequency = {
-            row[0]: row[-1] for row in tuples(run_sql("frequency_predict", encoded.data_dir))
-        }
-        self.right = {
-            "tree": np.array([n1 > n0 for _, n0, n1 in leaves]) == encoded.y,
-            "knn": (ones >= zeros) == encoded.y,
-            "logistic": (
-                brute_force.log_odds(brute_force.logistic(x, y), encoded.x) >= 0
-            ) == encoded.y,
-            "frequency": np.array([by_frequency[cellid] == 1 for cellid in encoded.cellids]),
-        }
+        cohort = Cohort(encoded.data_dir)
+        model = fit_shares(cohort.training)
+        by_id = {s.cellid: classify(s, model) == s.descent for s in cohort.samples}
+        labels = brute_force.predicted_labels(encoded.x, x, y, self.k)
+        self.right = {method: predicted == encoded.y for method, predicted in labels.items()}
+        self.right["frequency"] = np.array([by_id[cellid] for cellid in encoded.cellids])
+
+
+@pytest.fixture(scope="module")
+def plain_dir(tmp_path_factory):
+    """Made-up samples of so few alleles that the best regression, too, is a single one."""
+    rng, folder = np.random.default_rng(3), tmp_path_factory.mktemp("plain")
+
+    def typing(label):
+        chances = np.array([6, 5, 4, 3])[:: 1 - 2 * label] / 18
+        return [f"0{number}:01" for number in rng.choice(4, 6, p=chances)]
+
+    add_file(folder, "raw_cells", [(str(n), CLASSES[n % 2], *typing(n % 2)) for n in range(400)])
+    typings = [(n, n % 5 or None, at(0), at(0), *typing(n % 2)) for n in range(60)]
+    typings += [(60, 1, None, at(0), *["99:99"] * 6), (61, 1, None, at(0), None, *typing(0)[1:])]
+    add_file(folder, "new_typings", typings + typings[::3])
+    return str(folder)
 
 
 def test_the_full_analysis_reports_and_saves_the_right_figures(spark, dense, tmp_path):
     expected, outputs = Expected(dense), Outputs(spark, str(tmp_path))
-    [summary] = analysis.full_analysis(spark, dense.data_dir, outputs.path).collect()
+    with only_scalable_plans(spark):
+        [summary] = analysis.full_analysis(spark, dense.data_dir, outputs.path).collect()
 
     counts = dict(tuples(run_sql("stage_counts", dense.data_dir)))
     assert summary[:5] == tuple(counts[s] for s in ("ids", "cleaned", "cohort", "train", "test"))
@@ -68,11 +87,11 @@ def test_the_full_analysis_reports_and_saves_the_right_figures(spark, dense, tmp
     }
     for table, statement in saved_statements.items():
         rows = run_sql(statement, dense.data_dir)
-        assert_same_rows(outputs.table(table).read().select(rows.column_names), rows)
-    assert_same_rows(outputs.table("knn_tuning_curve").read(), expected.curve)
-    nodes = outputs.table("tree_nodes").read().collect()
+        assert_same_rows(outputs.read(table).select(rows.column_names), rows)
+    assert_same_rows(outputs.read("knn_tuning_curve"), expected.curve)
+    nodes = outputs.read("tree_nodes").collect()
     assert {node.node_id for node in nodes} == set(expected.nodes)
-    methods = outputs.table("method_accuracies").read().where("eval_set = 'train'")
+    methods = outputs.read("method_accuracies").where("eval_set = 'train'")
     on_training = dict(methods.select("method", "correct").collect())
     for method in ("tree", "knn"):
         assert on_training[method] == expected.right[method][~dense.test].sum()
@@ -93,26 +112,72 @@ def test_evaluations_report_both_sides_and_deliver_their_tables(spark, odd_dir,
     leaves = sum(split is None for split, _, _ in expected.nodes.values())
     by_tree = classifiers.tree_evaluation(spark, odd_dir, outputs.path)
     assert_same_rows(by_tree, accuracy_rows(odd, expected.right["tree"], leaves))
-    assert outputs.table("tree_nodes").read().count() == len(expected.nodes)
+    assert outputs.read("tree_nodes").count() == len(expected.nodes)
 
     by_neighbours = classifiers.knn_evaluation(spark, odd_dir, outputs.path)
     assert_same_rows(by_neighbours, accuracy_rows(odd, expected.right["knn"], expected.k))
-    assert_same_rows(outputs.table("knn_tuning_curve").read(), expected.curve)
+    assert_same_rows(outputs.read("knn_tuning_curve"), expected.curve)
 
 
-def test_the_comparison_counts_each_class_on_the_same_samples(spark, odd_dir):
-    odd = brute_force.Encoded(odd_dir)
-    expected = Expected(odd)
-    slices = {label: odd.test & (odd.y == y) for y, label in enumerate(CLASSES)} | {"all": odd.test}
+def test_the_comparison_counts_each_class_on_the_same_samples(spark, plain_dir):
+    plain = brute_force.Encoded(plain_dir)
+    right = Expected(plain).right
+    slices = {name: plain.test & (plain.y == y) for y, name in enumerate(CLASSES)} | {"all": plain.test}
     rows = [
-        (
-            name,
-            int(inside.sum()),
-            *(int(expected.right[m][inside].sum()) for m in ("tree", "knn", "frequency")),
-        )
+        (name, int(inside.sum()), *(int(right[method][inside].sum()) for method in analysis.METHODS))
         for name, inside in slices.items()
     ]
-    assert_same_rows(analysis.model_comparison(spark, odd_dir).drop("logistic_correct"), rows)
+    assert_same_rows(analysis.model_comparison(spark, plain_dir), rows)
+
+
+def test_the_table_of_methods_the_regression_and_the_best_k(spark, plain_dir):
+    plain = brute_force.Encoded(plain_dir)
+    expected = Expected(plain)
+    rows = [(m, *row) for m, right in expected.right.items() for row in accuracy_rows(plain, right)]
+    assert_same_rows(analysis.method_accuracies(spark, plain_dir), rows)
+    by_regression = accuracy_rows(plain, expected.right["logistic"])
+    assert_same_rows(classifiers.logistic_evaluation(spark, plain_dir), by_regression)
+    best = [row[:3] for row in expected.curve if row[3]]
+    assert_same_rows(classifiers.knn_best_k(spark, plain_dir), best)
+
+
+def test_every_fold_gets_its_own_vocabulary_and_models(spark, plain_dir, tmp_path):
+    settings = Settings(folds=3, vocabulary_size=4, neighbour_counts=(7,), resamples=2)
+    samples, rows = Cohort(plain_dir).samples, []
+    for fold, (training, test) in folds_of(samples, settings.folds).items():
+        vocabulary = list(carriers(training))[: settings.vocabulary_size]
+        (_, x, y), (scored, queries, truth) = (encode(side, vocabulary) for side in (training, test))
+        labels = brute_force.predicted_labels(queries, x, y, k=7).values()
+        by_frequency = sum(classify(s, fit_shares(training)) == s.descent for s in scored)
+        correct = [*(int((predicted == truth).sum()) for predicted in labels), by_frequency]
+        rows.append((fold, 7, len(scored), len(test) - len(scored), *correct))
+    assert any(row[3] for row in rows)
+
+    result = analysis.cross_validate_classifiers(spark, plain_dir, str(tmp_path), settings)
+    assert_same_rows(result, rows)
+    means = np.mean([np.array(row[4:]) / row[2] for row in rows], axis=0).tolist()
+    assert_same_rows(Outputs(spark, str(tmp_path)).read("mean_accuracies"), zip(analysis.METHODS, means))
+
+
+def test_reloaded_models_classify_new_typings_like_brute_force(spark, plain_dir, tmp_path):
+    plain = brute_force.Encoded(plain_dir)
+    expected, (x, y) = Expected(plain), plain.training
+    coefficients = brute_force.logistic(x, y)
+    typings = {row["typing_id"]: row for row in read_rows(plain_dir, "new_typings")}
+
+    rows = scoring.classify_new_typings(spark, plain_dir, str(tmp_path)).orderBy("typing_id").collect()
+    assert [row[:2] for row in rows] == [(n, typings[n]["subject_id"]) for n in range(62)]
+    assert [row[2:] for row in rows[60:]] == [(0, *[None] * 7), (None,) * 8]
+    for row in rows[:60]:
+        flags = np.isin(plain.vocabulary, alleles_of(typings[row.typing_id])).astype(int)
+        _, n0, n1 = expected.nodes[brute_force.leaf_of(expected.nodes, flags)]
+        votes = brute_force.neighbour_votes(flags[None], x, y, np.ones(len(y)), [expected.k])
+        _, [zeros], [ones] = votes[expected.k]
+        p = 1 / (1 + np.exp(-brute_force.log_odds(coefficients, flags)))
+        assert row[2:5] == (flags.sum(), n1 / (n0 + n1), CLASSES[n1 > n0])
+        assert row[5:8] == (zeros, ones, CLASSES[int(ones >= zeros)])
+        assert row[8:] == (pytest.approx(p, abs=0.005), CLASSES[int(p >= 0.5)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "typing_predictions")), rows)
 
 
 def test_wide_feature_tables_hold_the_flags_under_the_same_columns(spark, dense, tmp_path):
@@ -121,7 +186,7 @@ def test_wide_feature_tables_hold_the_flags_under_the_same_columns(spark, dense,
     wide = features.pivot_alleles(spark, dense.data_dir)
     for side, is_test in (("train", False), ("test", True)):
         rows = np.column_stack([dense.cellids, dense.y, dense.x])[dense.test == is_test].tolist()
-        saved = Outputs(spark, str(tmp_path)).table(f"{side}_features").read()
+        saved = Outputs(spark, str(tmp_path)).read(f"{side}_features")
         assert saved.columns == ["cellid", "label", *names]
         assert_same_rows(saved, rows)
         assert_same_rows(wide.where(wide.is_test == is_test).drop("is_test"), rows)

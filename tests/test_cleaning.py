@@ -91,5 +91,5 @@ def test_a_rule_table_too_long_to_inline_gives_the_same_labels(spark, small_dir,
 def test_rejected_samples_are_quarantined_with_their_raw_values(spark, odd_dir, tmp_path):
     rejected_cells(spark, odd_dir, str(tmp_path))
     raw = read_table(spark, odd_dir, "raw_cells").distinct()
-    quarantine = Outputs(spark, str(tmp_path)).table("rejected_cells").read()
+    quarantine = Outputs(spark, str(tmp_path)).read("rejected_cells")
     assert_same_rows(quarantine.select(*RAW_COLUMNS), raw.join(clean(raw), "cellid", "left_anti"))

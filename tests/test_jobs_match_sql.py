@@ -6,6 +6,7 @@ from locusflow.plans.catalog import JOBS
 from tests.support import (
     AS_IF_LARGE,
     assert_same_rows,
+    only_scalable_plans,
     run_sql,
     run_together,
     session_options,
@@ -37,7 +38,7 @@ def compare_with_sql(request, spark, data_dir, options):
         assert actual.columns == expected.column_names
         assert_same_rows(actual, expected)
 
-    with session_options(spark, options):
+    with session_options(spark, options), only_scalable_plans(spark):
         return run_together(request, compare)
 
 

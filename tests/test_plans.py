@@ -1,15 +1,11 @@
 """The shape of the physical plans, and what every job returns when there is no input."""
 
 import re
-from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from locusflow.plans.catalog import JOBS
-from tests.support import run_together, session_options
-
-UNSCALABLE = re.compile("Cartesian|NestedLoop|EvalPython|InPandas|InArrow")
+from tests.support import only_scalable_plans, plan_of, run_together, session_options
 
 ROWS_WITHOUT_INPUT = {
     "allele_column_quality": 6,
@@ -32,25 +28,10 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
-def guarded(owner, method, rows_of=lambda rows: rows):
-    """Patch an action so that it fails on a plan with a cross join or Python on executors."""
-    action = getattr(owner, method)
-
-    def checked_action(self, *arguments):
-        assert not UNSCALABLE.search(plan_of(rows_of(self)))
-        return action(self, *arguments)
-
-    return patch.object(owner, method, checked_action)
-
-
 def check_result_without_input(name, rows):
     assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
     for row in rows:
@@ -68,9 +49,7 @@ class TestOnEmptyTables:
         def check(name):
             check_result_without_input(name, JOBS[name](spark, empty_dir).collect())
 
-        frame = type(spark.range(0))
-        writes = guarded(DataFrameWriter, "parquet", lambda writer: writer._df)
-        with writes, guarded(frame, "collect"), guarded(frame, "toArrow"):
+        with only_scalable_plans(spark):
             return run_together(request, check)
 
     @pytest.mark.parametrize("name", sorted(JOBS.keys() - {"fetch_live_records"}))
