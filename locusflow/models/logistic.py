@@ -34,12 +34,12 @@ _DAMPING = 1e-9
 
 _PROBABILITY = "1 / (1 + exp(-log_odds))"
 
-# What is summed for a lane ``x``, and over how many of a pattern's features at a time.
+# What is summed for a lane, and over how many of a pattern's features at a time.
 _QUANTITIES = {
-    "size": ("double(x.n0 + x.n1)", 0),
-    "loss": ("(x.n0 + x.n1) * (ln(1 + x.small) + greatest(x.odds, 0)) - x.n1 * x.odds", 0),
-    "residual": ("x.n1 - (x.n0 + x.n1) * if(x.odds < 0, x.small, 1) / (1 + x.small)", 1),
-    "variance": ("(x.n0 + x.n1) * x.small / (1 + x.small) / (1 + x.small)", 2),
+    "size": ("{n}", 0),
+    "loss": ("{n} * (ln(1 + {small}) + greatest({odds}, 0)) - {ones} * {odds}", 0),
+    "residual": ("{ones} - {n} * if({odds} < 0, {small}, 1) / (1 + {small})", 1),
+    "variance": ("{n} * {small} / (1 + {small}) / (1 + {small})", 2),
 }
 
 _Model = tuple[int, int]
@@ -195,6 +195,47 @@ def _entries_sql() -> str:
     return f"array({', '.join(by_quantity)})[quantity][size(terms) - 1]"
 
 
+def _lane_quantities(
+    rows: DataFrame, groups: list[int], lanes: list[int], table: np.ndarray
+) -> DataFrame:
+    """Per pattern, its group's position, its ``terms``, and every quantity for every lane.
+
+    ``table`` holds the coefficients by group, rank and lane.
+    """
+    absent = table.shape[1]
+    flat = array_literal(np.pad(table, ((0, 0), (0, 1), (0, 0))).ravel().tolist(), "double")
+    position = (F.array_position(array_literal(groups, "int"), F.col("group")) - 1).cast("int")
+    ranks = [0, *(F.coalesce(F.get("features", i), F.lit(absent)) for i in range(len(SLOTS)))]
+    weights = {
+        f"weights{i}": F.slice(flat, (position * (absent + 1) + rank) * len(lanes) + 1, len(lanes))
+        for i, rank in enumerate(ranks)
+    }
+    odds = (" + ".join(f"{w}[{i}]" for w in weights) + f" AS odds{i}" for i in range(len(lanes)))
+    inputs = [
+        {
+            "n": f"double(n0[{lane}] + n1[{lane}])",
+            "ones": f"n1[{lane}]",
+            "odds": f"odds{i}",
+            "small": f"exp(-abs(odds{i}))",
+        }
+        for i, lane in enumerate(lanes)
+    ]
+    quantities = ", ".join(
+        f"array({', '.join(map(sql.format_map, inputs))})" for sql, _ in _QUANTITIES.values()
+    )
+    # A higher-order function keeps a projection out of whole-stage code generation. Its lanes are
+    # then compiled as many short methods, and not as one that is too long for the JVM to optimise.
+    return (
+        compute_once(rows.where(position >= 0), {"position": position, **weights})
+        .selectExpr("position", "transform(features, rank -> rank) AS ranks", "n0", "n1", *odds)
+        .selectExpr(
+            "position",
+            "transform(array_prepend(ranks, 0), rank -> rank) AS terms",
+            f"array({quantities}) AS quantities",
+        )
+    )
+
+
 def _moments(
     rows: DataFrame, coefficients: Mapping[_Model, np.ndarray]
 ) -> Iterator[tuple[_Model, float, float, np.ndarray, np.ndarray]]:
@@ -203,38 +244,29 @@ def _moments(
     The models are all combinations of some groups and some lanes.
     """
     groups, lanes = (sorted(set(part)) for part in zip(*coefficients))
-    table = np.array([[coefficients[group, lane] for lane in lanes] for group in groups])
-    width = table.shape[2]
-    constants = {
-        "coefficients": array_literal(table.ravel().tolist(), "double"),
-        "lanes": array_literal(lanes, "int"),
-        "group": (F.array_position(array_literal(groups, "int"), F.col("group")) - 1).cast("int"),
-        "terms": F.array_prepend("features", 0),
-    }
-    start = f"(group * {len(lanes)} + i) * {width}"
-    odds = f"transform(lanes, (_, i) -> aggregate(terms, 0D, (s, t) -> s + coefficients[{start} + t]))"
-    scored = f"""zip_with(lanes, {odds}, (lane, odds) -> named_struct(
-        'n0', n0[lane], 'n1', n1[lane], 'odds', odds, 'small', exp(-abs(odds))))"""
-    quantities = ", ".join(f"transform(scored, x -> {sql})" for sql, _ in _QUANTITIES.values())
+    table = np.array([np.transpose([coefficients[g, lane] for lane in lanes]) for g in groups])
+    shape = (len(groups), len(_QUANTITIES), width := table.shape[1], width)
+    block = f"position * {len(_QUANTITIES)}L + quantity"
+    cell = f"(({block}) * {width} + terms[entry >> 3]) * {width} + terms[entry & 7] AS cell"
     sums = ", ".join(f"sum(summands[{i}])" for i in range(len(lanes)))
     entries = (
-        compute_once(rows.withColumns(constants).where("group >= 0"), {"scored": F.expr(scored)})
-        .selectExpr("group", "terms", f"posexplode(array({quantities})) AS (quantity, summands)")
+        _lane_quantities(rows, groups, lanes, table)
+        .selectExpr("position", "terms", "posexplode_outer(quantities) AS (quantity, summands)")
         .selectExpr("*", f"explode_outer({_entries_sql()}) AS entry")
-        .groupBy("group", "quantity", F.expr("terms[entry >> 3] i"), F.expr("terms[entry & 7] j"))
+        .groupBy(F.expr(cell))
         .agg(F.expr(f"array({sums}) AS sums"))
         .toArrow()
     )
-    group_of, quantity_of, i, j = (entries[name].to_numpy() for name in entries.column_names[:4])
+    positions, quantities, i, j = np.unravel_index(entries["cell"].to_numpy(), shape)
     values = entries["sums"].combine_chunks().flatten().to_numpy().reshape(-1, len(lanes))
-    for position in np.unique(group_of):
-        size, loss, first, second = (
-            np.flatnonzero((group_of == position) & (quantity_of == n)) for n in range(4)
+    for position in np.unique(positions):
+        size, loss, single, pair = (
+            np.flatnonzero((positions == position) & (quantities == n)) for n in range(shape[1])
         )
         for lane, column in zip(lanes, values.T):
             residual, hessian = np.zeros(width), np.zeros((width, width))
-            residual[j[first]] = column[first]
-            hessian[i[second], j[second]] = hessian[j[second], i[second]] = column[second]
+            residual[j[single]] = column[single]
+            hessian[i[pair], j[pair]] = hessian[j[pair], i[pair]] = column[pair]
             np.fill_diagonal(hessian, hessian[0])
             if samples := column[size].item():
                 yield (groups[position], lane), samples, column[loss].item(), residual, hessian
