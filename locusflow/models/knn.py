@@ -6,7 +6,7 @@ read off a histogram of distances, so all values of k cost the same as one.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.descent import class_of
@@ -33,10 +33,17 @@ class NeighbourClassifier:
         Adds ``radius``, the squared distance of the k-th neighbour, the counts ``votes0`` and
         ``votes1`` within it, and ``predicted_descent``. Equal samples share one search.
         """
+        return self.vote(encoded, self.search(encoded, patterns))
+
+    def search(self, encoded: DataFrame, patterns: DataFrame) -> DataFrame:
+        """The staged shells of neighbours around each distinct sample, for any k up to the largest."""
         training = patterns.selectExpr("features", "array(n0, n1) AS weights")
         queries = _numbered(encoded.select("features").distinct())
-        shells = self._shells(queries.withColumn("cases", F.expr("map(0, 1)")), training, 1)
-        votes = self._vote(shells).select("features", "k", "radius", "within0", "within1")
+        return stage(self._shells(queries.withColumn("cases", F.expr("map(0, 1)")), training, 1))
+
+    def vote(self, encoded: DataFrame, shells: DataFrame) -> DataFrame:
+        """Like ``predict``, from the result of an earlier ``search``."""
+        votes = self._for_each_k(shells).select("features", "k", "radius", "within0", "within1")
         named = votes.withColumnsRenamed({"within0": "votes0", "within1": "votes1"})
         voted = look_up(encoded, stage(named), ["features"])
         return voted.withColumn("predicted_descent", class_of(F.expr("votes1 >= votes0"), self.classes))
@@ -54,7 +61,7 @@ class NeighbourClassifier:
         cases = F.map_filter(undrawn, lambda _, samples: samples > 0).alias("cases")
         queries = _numbered(resampled.select("features", "label", cases))
         # Shells that decide the same values of k in the same way are counted together.
-        votes = self._vote(
+        votes = self._for_each_k(
             self._shells(queries, training, resamples)
             .groupBy("weighting", "nearer", "last_k", F.expr("within1 >= within0 AS second_wins"))
             .agg(F.expr("sum(`case` * (1 - label)) AS n0"), F.expr("sum(`case` * label) AS n1"))
@@ -76,7 +83,7 @@ class NeighbourClassifier:
         last_k = f"if(within0 + within1 = total, {largest_k}, least(within0 + within1, {largest_k}))"
         return shells.withColumn("last_k", F.expr(last_k))
 
-    def _vote(self, shells: DataFrame) -> DataFrame:
+    def _for_each_k(self, shells: DataFrame) -> DataFrame:
         every_k = F.explode(array_literal(self.neighbour_counts, "int"))
         return shells.withColumn("k", every_k).where("nearer < k AND k <= last_k")
 

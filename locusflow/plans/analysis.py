@@ -42,7 +42,7 @@ def _row_count(rows: DataFrame) -> Column:
 def _accuracy_per_method(study: Study) -> DataFrame:
     predictions = {
         "tree": study.tree.predict(study.encoded),
-        "knn": study.predict_by_tuned_knn(study.encoded),
+        "knn": study.predict_by_tuned_knn(),
         "logistic": study.logistic.predict(study.encoded),
         "frequency": study.frequency.decide(study.evidence),
     }
@@ -58,7 +58,7 @@ def method_accuracies(
 ) -> DataFrame:
     """Put the four classifiers' training and test accuracies in one table, to show overfitting."""
     study = Study.load(spark, data_dir, settings)
-    study.fit_all()
+    study.fit_all(lambda: study.knn_shells, lambda: study.evidence)
     return _accuracy_per_method(study)
 
 
@@ -116,6 +116,7 @@ def full_analysis(
     study = Study(select_cohort(cleaned, settings.classes), settings)
 
     classifiers = study.fit_all(
+        lambda: study.knn_shells,
         lambda: save_exploration(cleaned, study, outputs),
         lambda: outputs.save("clamp_sweep", study.clamp_curve()),
         lambda: outputs.save("fold_accuracies", study.fold_accuracies()),

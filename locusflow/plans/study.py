@@ -135,9 +135,16 @@ class Study:
         """The number of neighbours that tuning chose."""
         return self.knn_curve.where("is_best").first().k
 
-    def predict_by_tuned_knn(self, encoded: DataFrame) -> DataFrame:
-        """Classify encoded samples by the vote of their ``best_k`` nearest training samples."""
-        return self.neighbours([self.best_k]).predict(encoded, self.patterns)
+    @cached_property
+    def knn_shells(self) -> DataFrame:
+        """The nearest training samples of all encoded samples. This need not wait for the tuning."""
+        return self.neighbours(self.settings.neighbour_counts).search(self.encoded, self.patterns)
+
+    def predict_by_tuned_knn(self) -> DataFrame:
+        """Classify all encoded samples by the vote of their ``best_k`` nearest training samples."""
+        _ = self.encoded
+        k, shells = side_by_side(self.spark, [lambda: self.best_k, lambda: self.knn_shells])
+        return self.neighbours([k]).vote(self.encoded, shells)
 
     @cached_property
     def allele_shares(self) -> DataFrame:
