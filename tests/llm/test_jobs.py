@@ -61,7 +61,7 @@ def test_only_undisputed_good_labels_are_trusted(spark, tmp_path):
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
-    clean = [(n, f"{prose(n, 100)}\n{FOOTER}") for n in range(200)]
+    clean = [(n, prose(n, 100) + f"\n{FOOTER}" * (n % 4 == 0)) for n in range(200)]
     long_line = prose("long line", 3000)
     planted = [
         (300, prose("junk", 100).upper().replace(" ", "!! ")),

@@ -2,7 +2,6 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from locusflow.functions.literals import local_table
 from locusflow.llm.kneser_ney import KneserNey
