@@ -46,7 +46,7 @@ def utf8_texts(column: pa.Array) -> list[bytes]:
 def by_bytes(
     batches: Iterable[pa.RecordBatch], columns: Sequence[str] = ("text",), limit: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into non-empty slices with at most ``limit`` bytes of text before their last row."""
+    """Cut batches into non-empty slices with at most ``limit`` bytes before their last row."""
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in columns)
         for start, end in pairwise(offsets_of(run_sizes(offsets_of(sizes)[:-1] // limit))):

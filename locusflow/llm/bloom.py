@@ -16,7 +16,7 @@ _MAX_WORDS = 1 << 22
 _KEYS_PER_WORD = 6
 _MIN_WORDS = 1 << 16
 
-# A key's low bits choose a 64-bit word, and the six bits at each of these places choose a bit in it.
+# A key's low bits choose a 64-bit word, and six bits at each of these places a bit in it.
 _BIT_CHOOSERS = (40, 46, 52, 58)
 
 

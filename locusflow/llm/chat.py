@@ -74,7 +74,9 @@ def _assemble(learn_end_marker: bool, turns: pa.Table) -> pa.RecordBatch:
     )
     buffer = pa.allocate_buffer(int(byte_offsets[-1]))
     for number, segment in enumerate(segments):
-        _scatter(segment, byte_offsets[number : -1 : len(segments)], np.frombuffer(buffer, np.uint8))
+        _scatter(
+            segment, byte_offsets[number : -1 : len(segments)], np.frombuffer(buffer, np.uint8)
+        )
 
     n_turns = run_sizes(turns["part_key"].to_numpy())
     firsts = offsets_of(n_turns)
@@ -112,12 +114,12 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, with one shuffle.
 
     The result has ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``: the code points,
-    from 0 and end excluded, of the texts of ``learned_roles``. A conversation is one row if its turns
-    are numbered below ``max_turns`` and are no more than that. A longer one comes in parts, formatted
-    by different tasks, whose texts in the order of ``part`` are the whole conversation.
+    from 0 and end excluded, of the texts of ``learned_roles``. A conversation is one row if its
+    turns are numbered below ``max_turns`` and are no more than that. A longer one comes in parts,
+    formatted by different tasks, whose texts in the order of ``part`` are the whole conversation.
 
-    Turns come by number, with null last and ties by role and text. Repeated rows are repeated turns.
-    A null role or text counts as empty, and rows without an id form one conversation.
+    Turns come by number, with null last and ties by role and text. Repeated rows are repeated
+    turns. A null role or text counts as empty, and rows without an id form one conversation.
     """
     if max_turns < 1:
         raise ValueError("max_turns must be positive")

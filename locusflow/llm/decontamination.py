@@ -27,8 +27,8 @@ from locusflow.llm.corpus import IDENTITY, attach, identity, unwrap
 from locusflow.llm.ngrams import hash_words, key_of_words, ngram_keys
 from locusflow.storage.scratch import stage, workspace
 
-# Words consist of ASCII letters and digits and of all that is not ASCII: as a pattern for Spark, and
-# as a table for tasks that also puts A-Z in lower case.
+# Words consist of ASCII letters and digits and of all that is not ASCII: as a pattern for Spark,
+# and as a table for tasks that also puts A-Z in lower case.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_BYTES = bytes(b if b > 127 or bytes([b]).isalnum() else ord(" ") for b in range(256)).lower()
 
@@ -171,7 +171,7 @@ def _prefixes(docs: DataFrame, item_windows: DataFrame, rule: OverlapRule) -> Da
 
 
 def _occurrences(probed: DataFrame, prefixes: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The verified passages: a document's ``serial``, ``start`` and ``end`` word, and the window."""
+    """The verified passages: document ``serial``, ``start`` and ``end`` word, and ``window``."""
     candidates = (
         probed.select("serial", "n_words", F.inline("probes"))
         .join(prefixes, "key")
@@ -241,10 +241,10 @@ def benchmark_overlap(
 ) -> DataFrame:
     """One row per input row, saying which of its words repeat the benchmark's ``text``s.
 
-    The columns are ``doc_id``, ``n_words``, ``n_hit``, the hit ``spans`` (word positions from 0, end
-    excluded), the sorted ``item_ids`` with an occurring window, and ``contaminated``. Null texts have
-    no words, on either side. Benchmark rows with the same id are one item; rows without an id cause
-    hits but are not listed. An empty benchmark contaminates nothing.
+    The columns are ``doc_id``, ``n_words``, ``n_hit``, the hit ``spans`` (word positions from 0,
+    end excluded), the sorted ``item_ids`` with an occurring window, and ``contaminated``. Null
+    texts have no words, on either side. Benchmark rows with the same id are one item; rows without
+    an id cause hits but are not listed. An empty benchmark contaminates nothing.
     """
     return _overlap(docs, benchmark, rule).drop(*IDENTITY)
 

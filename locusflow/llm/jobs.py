@@ -49,7 +49,8 @@ WITH texts AS (
         unnest([words[i:i + 12] FOR i IN range(1, len(words) + 1)]) AS ahead
     FROM numbered
 ), windows AS (
-    SELECT id AS item_id, ahead AS words FROM places WHERE is_item AND len(ahead) = least(n_words, 13)
+    SELECT id AS item_id, ahead AS words FROM places
+    WHERE is_item AND len(ahead) = least(n_words, 13)
 ), hits AS (
     SELECT serial, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS hit
     FROM places, (SELECT DISTINCT len(words) AS size FROM windows), windows
@@ -91,7 +92,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def lattice_scores(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Score every document under a subword model, with a seventh of them held out of its training."""
+    """Score every document under a subword model, with a seventh held out of its training."""
     model = UnigramModel.from_sentencepiece(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return score_documents(read_corpus_table(spark, data_dir, "documents"), model, held_out)
@@ -121,8 +122,8 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 16) -> Data
     """Assign every document a slot in one of some shards of equal bytes.
 
     The tree cuts by language, length and number of lines. Copies agree in these, unlike in their
-    source, and so stay together. ``law`` says that bytes are what is balanced, and ``grown_shard`` is
-    null because another number of shards means another tree.
+    source, and so stay together. ``law`` says that bytes are what is balanced, and ``grown_shard``
+    is null because another number of shards means another tree.
     """
     docs = read_corpus_table(spark, data_dir, "documents").withColumns(
         {"n_chars": F.length("text"), "n_lines": F.array_size(F.split("text", "\n"))}

@@ -8,8 +8,8 @@ With counts c, three discounts D per order, and h' for the context h without its
 The recursion ends in a uniform distribution over the seen tokens and one unknown token.
 
 The logarithm of this unfolds into one term per seen context and one per seen n-gram (Heafield et
-al., 2012). The model is thus a single table of weights, and a text's log probability is the sum over
-the join of its n-grams with that table.
+al., 2012). The model is thus a single table of weights, and a text's log probability is the sum
+over the join of its n-grams with that table.
 """
 
 from collections.abc import Callable, Iterator
@@ -77,7 +77,8 @@ def _count_orders(
     """From unigrams upwards, the keys, Kneser-Ney ``count`` and plain ``frequency`` of n-grams."""
     words = [f"word_{i}" for i in range(order)]
     schema = ", ".join(f"{name} long" for name in ("language", *words))
-    longer = texts.mapInArrow(partial(_emit_ngrams, words), schema).withColumn("frequency", F.lit(1))
+    occurrences = texts.mapInArrow(partial(_emit_ngrams, words), schema)
+    longer = occurrences.withColumn("frequency", F.lit(1))
     tables = []
     for gram in (words[skip:] for skip in range(order)):
         longer = keep(
@@ -102,7 +103,7 @@ class KneserNey:
     order: int
     # ``key``, ``frequency`` and log10 ``weight`` of every n-gram.
     weights: DataFrame
-    # Per language, the unigram probability ``floor`` of an unknown token. Weights are relative to it.
+    # Per language, the unigram probability ``floor`` of an unknown token, which weights add to.
     floors: DataFrame
 
     @classmethod
@@ -127,7 +128,7 @@ class KneserNey:
                 )
                 inherited = F.col("backoff") * F.col("lower")
                 if shorter is None:
-                    # A unigram's suffix and context are the empty n-gram, whose key is the language.
+                    # A unigram's suffix and context are the empty n-gram, keyed by the language.
                     shorter = summary.selectExpr("language AS suffix", "1 / (size + 1) AS lower")
                     empty = shorter.join(contexts, F.col("suffix") == F.col("context"))
                     floors = stage(empty.select("suffix", inherited).toDF("language", "floor"))

@@ -50,7 +50,8 @@ class Lattice:
         self._sizes = np.fromiter(map(len, words), np.int64) + 2
         offsets = offsets_of(self._sizes)
         self._firsts, self._lasts = offsets[:-1], offsets[1:] - 1
-        symbols = np.frombuffer(b"".join(b" %b " % word for word in words), np.uint8).astype(np.int16)
+        spelled = b"".join(b" %b " % word for word in words)
+        symbols = np.frombuffer(spelled, np.uint8).astype(np.int16)
         symbols[self._lasts] = _STOP
 
         # Arcs that start equally far into their words do not depend on each other: one step each.

@@ -59,8 +59,8 @@ class EditBound:
     def segment_keys(self, symbols: Sequence[bytes]) -> list[int]:
         """Hashes of segments, of which a line shares at least one with each of its neighbours.
 
-        Segments are sized for the shorter line of a pair. The first and the last are anchored at the
-        ends, and those between are taken at every shift that edits can cause.
+        Segments are sized for the shorter line of a pair. The first and the last are anchored at
+        the ends, and those between are taken at every shift that edits can cause.
         """
         size, edits = len(symbols), self.max_edits
         shorter = range(max(size - edits, self.min_symbols), size + 1) if edits else ()
@@ -226,11 +226,11 @@ def _repeated_lines(docs: DataFrame, bound: EditBound) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame:
-    """Every input row, without the lines of its ``text`` that are within the bound of an earlier line.
+    """Every input row, without the lines that are within the bound of an earlier line.
 
     Lines end at line feeds, and come in the order of their documents and then of their positions.
-    The earlier line may be in the same document, and may itself be removed. Blank lines always stay,
-    a null text stays null, and repeated rows all get the same text.
+    The earlier line may be in the same document, and may itself be removed. Blank lines always
+    stay, a null text stays null, and repeated rows all get the same text.
 
     The columns ``n_lines`` (those that are not blank) and ``n_removed`` are added or replaced.
     """

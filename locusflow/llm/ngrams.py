@@ -55,6 +55,5 @@ def key_of_hashes(hashes: Sequence[str], empty: str) -> Column:
 
 def key_of_words(words: Column) -> Column:
     """The key of an array of words."""
-    return F.aggregate(
-        words, F.lit(0).cast("long"), lambda key, word: _rotated(key, 1).bitwiseXOR(F.xxhash64(word))
-    )
+    empty = F.lit(0).cast("long")
+    return F.aggregate(words, empty, lambda key, new: _rotated(key, 1).bitwiseXOR(F.xxhash64(new)))

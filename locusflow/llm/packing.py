@@ -32,11 +32,11 @@ _ENCODING_BYTES = 8 << 20
 
 
 def best_fill(stock: Mapping[int, int], room: int) -> Counter:
-    """The counts of lengths from ``stock`` whose sum comes closest to ``room`` without exceeding it.
+    """The counts of lengths from ``stock`` with the greatest sum that fits into ``room``.
 
-    Bit s of an integer says whether the sum s can be reached. A length's copies are added in bundles
-    of 1, 2, 4, ..., and the sums before each bundle are kept for backtracking. Longer lengths come
-    first, which saves the short ones for the gaps of later sequences.
+    Bit s of an integer says whether the sum s can be reached. A length's copies are added in
+    bundles of 1, 2, 4, ..., and the sums before each bundle are kept for backtracking. Longer
+    lengths come first, which saves the short ones for the gaps of later sequences.
     """
     reachable, within_room, bundles = 1, (2 << room) - 1, []
     for length in sorted((length for length in stock if length <= room), reverse=True):
@@ -58,7 +58,7 @@ def best_fill(stock: Mapping[int, int], room: int) -> Counter:
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
-    """Patterns of lengths that use up all pieces, each with the number of sequences that follow it."""
+    """Patterns of lengths that use up all pieces, each with its number of sequences."""
     stock = {length: count for length, count in counts.items() if count}
     if not all(0 < length <= capacity for length in stock):
         raise ValueError(f"every piece must have 1 to {capacity} tokens")
@@ -120,9 +120,9 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenize every row, append ``end_id``, and cut after every ``capacity`` tokens.
 
-    A piece has its ``doc_id``, ``start`` and ``length`` in the document, its ``ids`` as ``ID_TYPE``,
-    and the document's ``doc_tokens``. A null or empty text is the end id alone. Repeated rows and
-    rows without an id are cut like any other.
+    A piece has its ``doc_id``, ``start`` and ``length`` in the document, its ``ids`` as
+    ``ID_TYPE``, and the document's ``doc_tokens``. A null or empty text is the end id alone.
+    Repeated rows and rows without an id are cut like any other.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -135,8 +135,9 @@ def cut_pieces(
 def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give every piece a ``sequence_id`` and an ``offset`` in it, both gapless from 0.
 
-    Pieces need a ``doc_id``, ``start`` and ``length``, and keep whatever else they have. Equal lengths
-    are dealt out in the order of id and start, over sorted ranges, so a common length is no hot key.
+    Pieces need a ``doc_id``, ``start`` and ``length``, and keep whatever else they have. Equal
+    lengths are dealt out in the order of id and start, over sorted ranges, so a common length is no
+    hot key.
     """
     keys = ["length", "doc_id", "start"]
     stored = stage(

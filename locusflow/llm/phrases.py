@@ -27,7 +27,7 @@ _BYTES_AT_ONCE = 1 << 18
 
 
 class Phrases(NamedTuple):
-    """The phrases of one level. ``owner`` is the text's position, and lengths are in code points."""
+    """The phrases of one level. ``owner`` is the text's position; lengths are code points."""
 
     owner: np.ndarray
     start: np.ndarray
@@ -86,7 +86,9 @@ def parse(texts: Sequence[str], min_length: int) -> Iterator[Phrases]:
         wanted[first[np.diff(first, append=len(names)) == 1]] = True
         chosen = np.flatnonzero(wanted & is_new)
         owners = np.searchsorted(offsets, bounds[chosen], "right") - 1
-        yield Phrases(owners, bounds[chosen] - offsets[owners], lengths[chosen], mix(~names[chosen]))
+        yield Phrases(
+            owners, bounds[chosen] - offsets[owners], lengths[chosen], mix(~names[chosen])
+        )
         if len(names) == len(first):
             return
         heads, grouped = group(names, first)
@@ -149,8 +151,9 @@ def fingerprint_texts(
 def likeness(left: Column | str, right: Column | str, sketch_size: int = 64) -> Column:
     """The share of two texts' phrases that both have, from 0 to 1, judged by their fingerprints.
 
-    It is exact while they have at most ``sketch_size`` phrases together, and beyond that an estimate
-    with a standard error below ``0.5 / sqrt(sketch_size)``. Two empty texts have the likeness 1.
+    It is exact while they have at most ``sketch_size`` phrases together, and beyond that an
+    estimate with a standard error below ``0.5 / sqrt(sketch_size)``. Two empty texts have the
+    likeness 1.
     """
     ours, theirs = (F.slice(F.split(side, "-"), 2, sketch_size) for side in (left, right))
     smallest = F.slice(F.sort_array(F.array_union(ours, theirs)), 1, sketch_size)

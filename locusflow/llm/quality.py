@@ -1,4 +1,4 @@
-"""A quality classifier: documents that a model of trusted text finds too surprising are rejected."""
+"""A quality classifier, which rejects what a model of trusted text finds too surprising."""
 
 from dataclasses import dataclass
 
@@ -39,7 +39,7 @@ def _so_far(count: str) -> Column:
 
 
 def _assign_roles(texts: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame:
-    """The trusted ``doc_id``s by language, and whether each ``trains``: those of smallest hash do."""
+    """The trusted ``doc_id``s by language, of which those with the smallest hashes train."""
     chance = (F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) + 1) / 2**53
     banded = stage(
         texts.select("doc_id", "language")

@@ -20,33 +20,37 @@ from locusflow.storage.scratch import stage
 # A candidate is a value of 8 or more printable characters after = or :, or any long token of the
 # alphabets of hex, Base32 and Base64.
 _ASSIGNMENT = r"""[=:](?!//)[ \t]{0,4}["']?"""
-_CANDIDATE = _ASSIGNMENT + r"""[!-~&&[^"',;]]{8,}+|[A-Za-z0-9+/_-]{16,}+(?:={1,2}+(?![!#-~]|"\S))?"""
+_VALUE = r"""[!-~&&[^"',;]]{8,}+"""
+_LONG_TOKEN = r"""[A-Za-z0-9+/_-]{16,}+(?:={1,2}+(?![!#-~]|"\S))?"""
+_CANDIDATE = f"{_ASSIGNMENT}{_VALUE}|{_LONG_TOKEN}"
 _CONTEXT_CHARS = 48
 _SHORTEST_WORD, _LONGEST_WORD = 4, 8
 
 # Words near a value that speak for a credential, and words that speak for something harmless.
 CREDENTIAL_WORDS = (
-    "access", "api", "apikey", "auth", "authorization", "bearer", "credential", "credentials", "key",
-    "pass", "passphrase", "passwd", "password", "private", "pwd", "secret", "token",
+    "access", "api", "apikey", "auth", "authorization", "bearer", "credential", "credentials",
+    "key", "pass", "passphrase", "passwd", "password", "private", "pwd", "secret", "token",
 )
 HARMLESS_WORDS = (
     "build", "checksum", "commit", "digest", "dummy", "etag", "example", "hash", "id", "integrity",
-    "invoice", "md", "order", "placeholder", "public", "revision", "sample", "sha", "uuid", "version",
+    "invoice", "md", "order", "placeholder", "public", "revision", "sample", "sha", "uuid",
+    "version",
 )
 # Parts of paths that hold settings, and of paths that hold examples or generated files.
 SETTINGS_PATH_WORDS = (
     "conf", "config", "credentials", "deploy", "env", "ini", "properties", "secrets", "settings",
 )
 HARMLESS_PATH_WORDS = (
-    "changelog", "doc", "docs", "example", "examples", "fixtures", "lock", "readme", "test", "tests",
+    "changelog", "doc", "docs", "example", "examples", "fixtures", "lock", "readme", "test",
+    "tests",
 )
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate, with all that a person or the forest needs to judge it.
 
-    The columns are ``doc_id``, ``start`` (code points from 0), ``candidate``, the text ``before`` and
-    ``after`` it, and ``path``, taken from the column of that name. Null and empty texts have no
+    The columns are ``doc_id``, ``start`` (code points from 0), ``candidate``, the text ``before``
+    and ``after`` it, and ``path``, taken from the column of that name. Null and empty texts have no
     candidates, and repeated rows have theirs repeated.
     """
     texts = docs.select("doc_id", F.col(path).cast("string").alias("path"), "text")
@@ -76,7 +80,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
 
 def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> DataFrame:
-    """The ``size`` words of 4 to 8 letters that occur in the most documents, and in two at least."""
+    """The ``size`` words of 4 to 8 letters that are in the most documents, and in two at least."""
     pattern = F.lit(rf"\b[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+\b")
     words = F.array_distinct(F.regexp_extract_all("text", pattern, 0))
     return (
@@ -159,7 +163,7 @@ def with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A fitted forest, as one SQL expression per tree, and the dictionary that it was fitted with."""
+    """A fitted forest, as one SQL expression per tree, with its dictionary."""
 
     trees: list[str]
     dictionary: DataFrame
@@ -176,8 +180,8 @@ class SecretScanner:
         """Learn from rows of ``find_candidates`` that have been given a boolean ``is_secret``.
 
         Unlabelled rows are skipped and repeated ones count once. Of the rest, at most
-        ``max_examples`` are drawn by hash. Unless both answers occur among them, there is nothing to
-        learn, and the scanner reports every candidate. ``dictionary`` has a lower-case ``word``.
+        ``max_examples`` are drawn by hash. Unless both answers occur among them, there is nothing
+        to learn, and the scanner reports every candidate. ``dictionary`` has a lower-case ``word``.
         """
         spark = labelled.sparkSession
         keywords = array_literal((*CREDENTIAL_WORDS, *HARMLESS_WORDS), "string")

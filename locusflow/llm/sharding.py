@@ -23,8 +23,8 @@ from locusflow.operators.ranking import number_rows
 from locusflow.storage.scratch import stage
 
 _BINS = 4096
-# As shares of the target bytes: a cut this near the median is good enough, and a cut may be this far
-# from it in order to pass beside a group of equal texts.
+# As shares of the target bytes: a cut this near the median is good enough, and a cut may be this
+# far from it in order to pass beside a group of equal texts.
 _PRECISION = 0.0001
 _GROUP_SLACK = 0.02
 _KEY_PARTS = range(3)
@@ -100,7 +100,7 @@ def _extents(values: Column, count: int) -> list[Column]:
 
 
 def _median_bins(points: DataFrame, searches: Sequence[_Search]) -> list[Row]:
-    """Per search, the bin that holds its goal, along the first part of the key that still varies."""
+    """Per search, the bin that holds its goal, along the first part of the key that varies."""
     fields = "low: array<double>, high: array<double>, goal: long"
     rows = points.join(_node_table(points.sparkSession, searches, fields), "shard")
     key, low, high = _key(), F.col("low"), F.col("high")
@@ -154,10 +154,11 @@ class ShardTree:
     ) -> "ShardTree":
         """Split until every leaf is down to ``target_bytes``, or to one of ``shards`` equal parts.
 
-        A document weighs the UTF-8 bytes of its text plus 1; a null text has none. A node for an odd
-        number of shards is cut in proportion. Widths are relative to those of the whole table. A null
-        is a value of its own in a text dimension, and 0 in a numeric one, as is a number that is not
-        finite. Repeated rows share a shard, and a shard may stay empty beside a huge document.
+        A document weighs the UTF-8 bytes of its text plus 1; a null text has none. A node for an
+        odd number of shards is cut in proportion. Widths are relative to those of the whole table.
+        A null is a value of its own in a text dimension, and 0 in a numeric one, as is a number
+        that is not finite. Repeated rows share a shard, and a shard may stay empty beside a huge
+        document.
         """
         if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
             raise ValueError("give at least one dimension, and a positive size or count of shards")

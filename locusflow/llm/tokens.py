@@ -35,7 +35,7 @@ class Vocabulary:
 
     @classmethod
     def from_file(cls, path: str, wordwise: bool = False) -> "Vocabulary":
-        """Read a ``tokenizer.json`` file. One that is plainly not ``wordwise`` is refused as such."""
+        """Read a ``tokenizer.json`` file. A claim to be ``wordwise`` is tried on a text."""
         vocabulary = cls(Path(path).read_text(encoding="utf-8"), wordwise)
         encoder = Encoder(vocabulary)
         if encoder.encode(pa.array([_PROBE]))[0].tobytes() != encoder.ids_of_text(_PROBE):

@@ -34,7 +34,7 @@ class Occurrences(NamedTuple):
 
 
 def _frequent_keys(weights: DataFrame) -> Column:
-    """A condition for the highest frequency bands of repeated keys, as far as they may be copied."""
+    """A condition for as many of the highest frequency bands of repeated keys as may be copied."""
     band, is_repeated = F.floor(4 * F.log2("frequency")), F.col("frequency") > 1
     rows = 0
     for number, size in sorted(weights.where(is_repeated).groupBy(band).count().collect())[::-1]:

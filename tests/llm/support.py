@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.literals import local_table
 
-SYLLABLES = ("an", "ber", "cho", "dé", "el", "fra", "gu", "hin", "ion", "ka", "lü", "mo", "ña", "st")
+SYLLABLES = (
+    "an", "ber", "cho", "dé", "el", "fra", "gu", "hin", "ion", "ka", "lü", "mo", "ña", "st"
+)
 
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
     "doc", "doc_order", "text_hash", "serial", "count", "key", "words", "lines", "size", "number",
-    "fingerprint", "root", "language", "band", "start", "length", "block", "part", "removed", "path",
+    "fingerprint", "root", "language", "band", "start", "length", "block", "part", "removed",
+    "path",
 )
 
 

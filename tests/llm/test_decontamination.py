@@ -89,12 +89,16 @@ def test_random_texts_of_few_words_equal_brute_force(spark, rule):
 def test_only_the_rarest_shingle_of_a_window_is_joined(spark):
     docs = documents(spark, [(1, "a b c d e"), (2, "a b c x c d e"), (3, "a b c")])
     windows = decontamination._item_windows(items(spark, [(1, "a b c d e")]), OverlapRule())
-    assert [row.offset for row in decontamination._prefixes(docs, windows, OverlapRule()).collect()] == [1]
+    assert [
+        row.offset for row in decontamination._prefixes(docs, windows, OverlapRule()).collect()
+    ] == [1]
 
 
 def test_contaminated_rows_go_and_the_others_keep_their_columns(spark):
     docs = documents(spark, ODD_ROWS)
-    kept = drop_contaminated(docs, items(spark, [(1, prose("one id", 20)), (2, prose("no id", 20))]))
+    kept = drop_contaminated(
+        docs, items(spark, [(1, prose("one id", 20)), (2, prose("no id", 20))])
+    )
     gone = {prose("one id", 30), prose("no id", 30)}
     assert_same_rows(kept.select("doc_id", "text"), [row for row in ODD_ROWS if row[1] not in gone])
     assert_keeps_columns(kept, docs)

@@ -25,7 +25,9 @@ def run_sql(statement, data_dir):
     with duckdb.connect(config={"threads": 2}) as connection:
         for name in TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        ids = [doc_id for (doc_id,) in connection.execute("SELECT doc_id FROM documents").fetchall()]
+        ids = [
+            doc_id for (doc_id,) in connection.execute("SELECT doc_id FROM documents").fetchall()
+        ]
         held_out = [zlib.crc32(b"%d" % doc_id) % 7 == 2 for doc_id in ids]
         connection.register("document_split", pa.table({"doc_id": ids, "held_out": held_out}))
         return pa.table(connection.sql(statement))

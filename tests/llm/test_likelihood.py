@@ -70,9 +70,9 @@ def test_scores_equal_brute_force_over_whole_texts(spark, passes):
         uses += Counter({piece: p * len(PROBABILITIES) for piece, p in PROBABILITIES.items()})
         probabilities = {piece: count / uses.total() for piece, count in uses.items()}
     scored = score_documents(documents(spark, rows), MODEL, F.col("doc_id") >= 4, passes)
+    chances = {i: marginal(spelled(text), probabilities) * probabilities[END] for i, text in rows}
     assert_same_rows(
-        scored.select("doc_id", "score"),
-        [(i, math.log10(marginal(spelled(t), probabilities) * probabilities[END])) for i, t in rows],
+        scored.select("doc_id", "score"), [(i, math.log10(p)) for i, p in chances.items()]
     )
 
 

@@ -65,7 +65,9 @@ def test_neighbours_always_share_a_segment(edits):
 
 
 @pytest.mark.parametrize(
-    "bound", [EditBound(), EditBound(0), EditBound(2, "character", 6)], ids=["word", "exact", "char"]
+    "bound", [EditBound(), EditBound(0), EditBound(2, "character", 6)], ids=[
+        "word", "exact", "char"
+    ]
 )
 def test_random_lines_equal_brute_force(spark, bound):
     draw, alphabet = random.Random(4), "abcdéf😀"
@@ -78,7 +80,9 @@ def test_random_lines_equal_brute_force(spark, bound):
 
     rows = [(doc_id, "\n".join(line() for _ in range(5))) for doc_id in draw.sample(range(99), 40)]
     result = drop_repeated_lines(documents(spark, rows), bound)
-    assert_same_rows(result.select("doc_id", "text", "n_lines", "n_removed"), plain_dedup(rows, bound))
+    assert_same_rows(
+        result.select("doc_id", "text", "n_lines", "n_removed"), plain_dedup(rows, bound)
+    )
 
 
 @pytest.mark.usefixtures("as_if_large")

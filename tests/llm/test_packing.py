@@ -17,7 +17,9 @@ from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
 STOCK = st.dictionaries(st.integers(1, 30), st.integers(0, 5), max_size=4)
-FRAGMENTS = [" ", "\n", "\x0b", "\x1c", "\u00a0", "\u0301", "'s", "Σ", "the", "<|endoftext|>", ".", ","]
+FRAGMENTS = [
+    " ", "\n", "\x0b", "\x1c", "\u00a0", "\u0301", "'s", "Σ", "the", "<|endoftext|>", ".", ","
+]
 
 
 def filled(pattern):
@@ -53,7 +55,9 @@ def test_a_plan_uses_every_piece_once_and_does_not_grow_with_their_number(counts
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)))
+@given(
+    st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join))
+)
 def test_word_by_word_gives_the_ids_of_whole_texts(tokenizer, encoder, texts):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tokens, "_MAX_REMEMBERED_WORDS", 40)

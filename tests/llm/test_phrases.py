@@ -27,7 +27,9 @@ def test_a_fingerprint_depends_on_its_text_alone_and_tells_texts_apart(texts):
 def test_equal_names_mean_equal_substrings(text):
     spelled = {}
     for start, length, name in phrases_of(text):
-        assert spelled.setdefault(name, text[start : start + length]) == text[start : start + length]
+        assert spelled.setdefault(name, text[start : start + length]) == text[
+            start : start + length
+        ]
     assert not text or text in spelled.values()
 
 
@@ -57,7 +59,9 @@ def test_likeness_estimates_the_share_of_common_phrases(spark):
     text, other = prose("text", 2000), prose("other", 2000)
     pairs = [(text, text[:cut] + other[cut:]) for cut in (0, 4000, 9000, 14_000)]
     pairs += [(text, text), ("", None), ("", "x"), (text[:90], text[:60])]
-    rows = local_table(spark, ((n, *pair) for n, pair in enumerate(pairs)), "n int, a string, b string")
+    rows = local_table(
+        spark, ((n, *pair) for n, pair in enumerate(pairs)), "n int, a string, b string"
+    )
     result = fingerprint_texts(rows, {"a": "a", "b": "b"}).select("n", likeness("a", "b"))
     for n, estimate in result.collect():
         ours, theirs = ({name for *_, name in phrases_of(side or "", 8)} for side in pairs[n])

@@ -73,7 +73,7 @@ def test_perplexities_equal_the_textbook_model_of_each_language(spark, order):
     scored = fitted.score(local_table(spark, asked, "n int, language long, text string"))
     assert_same_rows(
         scored.select("n", "language", "perplexity"),
-        [(n, key, models[key].perplexity(text) if key in models else None) for n, key, text in asked],
+        [(n, key, models[key].perplexity(t) if key in models else None) for n, key, t in asked],
     )
 
 
@@ -81,7 +81,9 @@ def test_perplexities_equal_the_textbook_model_of_each_language(spark, order):
 def verdicts(spark):
     """Ids below 300 are trusted, those to 500 are as good, and those to 540 are made-up junk."""
     rows = [(n, prose(n, 120)) for n in range(500)]
-    rows += [(n, prose(n, 120).replace(" ", "$$$ " if n % 2 else " | ").upper()) for n in range(500, 540)]
+    rows += [
+        (n, prose(n, 120).replace(" ", "$$$ " if n % 2 else " | ").upper()) for n in range(500, 540)
+    ]
     docs = (
         documents(spark, [*rows, *ODD_ROWS])
         .union(documents(spark, [(n, prose(n, 120)[::-1]) for n in range(600, 660)], "mirror"))

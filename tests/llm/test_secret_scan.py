@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.literals import local_table
 from locusflow.llm.forest import fit_forest
-from locusflow.llm.secret_scan import SecretScanner, corpus_dictionary, find_candidates, with_features
+from locusflow.llm.secret_scan import (
+    SecretScanner,
+    corpus_dictionary,
+    find_candidates,
+    with_features,
+)
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
@@ -57,7 +62,7 @@ def test_held_out_findings_are_judged_rightly_without_python(spark, scanner):
 
 
 def test_candidates_carry_their_place_and_surroundings(spark):
-    text = 'é😀 SERVICE_ACCESS_TOKEN="aB3$aB3$x" see https://example.org/a or QUJDREVGR0hJSktMTQ== ok'
+    text = 'é😀 SERVICE_ACCESS_TOKEN="aB3$aB3$x" https://example.org/a QUJDREVGR0hJSktMTQ== ok'
     found = sorted(find_candidates(documents(spark, [(1, text)])).collect())
     assert [row.candidate for row in found] == [
         "SERVICE_ACCESS_TOKEN", "aB3$aB3$x", "QUJDREVGR0hJSktMTQ==",
@@ -75,11 +80,14 @@ def test_features_of_a_worked_example(spark, dictionary):
     assert (features.class_changes, features.letter_digit_changes) == (4 / 16, 2 / 16)
     assert (features.case_changes, features.repeated_characters) == (1 / 16, 1 / 16)
     assert (features.settings_path, features.harmless_path, features.assigned) == (2, 1, 1)
-    assert (features.credential_before, features.harmless_before, features.harmless_after) == (2, 0, 1)
+    assert (features.credential_before, features.harmless_before) == (2, 0)
+    assert features.harmless_after == 1
 
 
 def test_the_dictionary_counts_documents(spark):
-    docs = documents(spark, [(1, "only only Both the thrice"), (2, "both thrice"), (3, "thrice, the")])
+    docs = documents(
+        spark, [(1, "only only Both the thrice"), (2, "both thrice"), (3, "thrice, the")]
+    )
     assert [row.word for row in corpus_dictionary(docs).collect()] == ["thrice", "both"]
 
 
@@ -104,4 +112,6 @@ def test_odd_rows_and_empty_tables(spark, scanner):
 
 def test_without_labels_every_candidate_is_reported(spark, dictionary):
     scanner = SecretScanner.fit(local_table(spark, [], FINDINGS), dictionary)
-    assert_same_rows(scanner.scan(documents(spark, [(1, "x" * 20)])), [(1, 0, 20, "xxxx", 1.0, True)])
+    assert_same_rows(
+        scanner.scan(documents(spark, [(1, "x" * 20)])), [(1, 0, 20, "xxxx", 1.0, True)]
+    )

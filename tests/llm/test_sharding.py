@@ -38,7 +38,9 @@ def shard_bytes(manifest):
 @pytest.mark.usefixtures("as_if_large")
 def test_the_tree_equals_a_recursion_over_sorted_lists(spark):
     draw = random.Random(8)
-    rows = [(n, "x" * draw.randint(0, 60), draw.random(), draw.paretovariate(1)) for n in range(600)]
+    rows = [
+        (n, "x" * draw.randint(0, 60), draw.random(), draw.paretovariate(1)) for n in range(600)
+    ]
     docs = local_table(spark, rows, "doc_id long, text string, a double, b double")
     total = sum(len(row[1]) + 1 for row in rows)
     tree = ShardTree.fit(docs, ["a", "b"], target_bytes=total // 5 + 1)
@@ -59,7 +61,9 @@ def test_a_dominant_source_and_a_huge_group_of_copies_are_cut_but_small_groups_a
 
 
 def test_odd_rows_are_listed_and_written_once_each(spark, tmp_path):
-    odd_number = F.expr("CASE doc_id WHEN 900 THEN 'NaN' WHEN 901 THEN '-Inf' WHEN 903 THEN '1e300' END")
+    odd_number = F.expr(
+        "CASE doc_id WHEN 900 THEN 'NaN' WHEN 901 THEN '-Inf' WHEN 903 THEN '1e300' END"
+    )
     docs = documents(spark, ODD_ROWS).withColumns(
         {"score": odd_number.cast("double"), "lang": F.when(F.col("doc_id") > 904, "en")}
     )
@@ -67,11 +71,15 @@ def test_odd_rows_are_listed_and_written_once_each(spark, tmp_path):
     manifest = tree.manifest().collect()
     assert set(shard_bytes(manifest)) <= {0, 1, 2, 3}
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in ODD_ROWS]
-    assert_same_rows([r[:3] for r in manifest], [(i, len(t) + 1, zlib.crc32(t)) for i, t in encoded])
+    assert_same_rows(
+        [r[:3] for r in manifest], [(i, len(t) + 1, zlib.crc32(t)) for i, t in encoded]
+    )
 
     tree.write(docs, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
-    assert_same_rows(written.select("doc_id", "shard"), [(row.doc_id, row.shard) for row in manifest])
+    assert_same_rows(
+        written.select("doc_id", "shard"), [(row.doc_id, row.shard) for row in manifest]
+    )
     assert_keeps_columns(written, docs)
 
 

@@ -76,7 +76,9 @@ def test_a_chain_prunes_pairs_that_an_equal_segment_would_let_through():
 def test_a_dense_group_is_united_without_comparing_all_its_pairs(monkeypatch):
     ring, compared = Ring(4), []
     close = ring.close
-    monkeypatch.setattr(ring, "close", lambda s, pairs: compared.append(len(pairs)) or close(s, pairs))
+    monkeypatch.setattr(
+        ring, "close", lambda s, pairs: compared.append(len(pairs)) or close(s, pairs)
+    )
     forest = Forest(np.arange(2**14) << 40)
     for start, _, probes in ring.bucketings():
         for probe in probes:
@@ -96,7 +98,9 @@ def test_links_connect_what_brute_force_connects(spark, block_size):
     prints |= {signed(flipped(draw, 2**63, 7, range(30, 56))) for _ in range(300)}
     table = local_table(spark, zip(prints), "fingerprint long")
     roots = component_roots(spanning_links(table, 4, block_size))
-    assert_same_rows(roots, [pair for pair in close_groups(prints, 4).items() if pair[0] != pair[1]])
+    assert_same_rows(
+        roots, [pair for pair in close_groups(prints, 4).items() if pair[0] != pair[1]]
+    )
 
 
 @pytest.mark.usefixtures("as_if_large")
