@@ -15,7 +15,7 @@ from locusflow.sources.saved import Outputs
 
 @dataclass(frozen=True)
 class FittedClassifiers:
-    """A tree, a logistic regression, and the training ``patterns`` of which ``k`` neighbours vote."""
+    """A tree, a regression, and the training ``patterns`` of which ``k`` neighbours vote."""
 
     vocabulary: Vocabulary
     classes: tuple[str, str]
@@ -25,9 +25,9 @@ class FittedClassifiers:
     k: int
 
     def save(self, outputs: Outputs) -> None:
-        """Write ``tree_nodes``, ``logistic_coefficients``, ``knn_patterns`` and ``classifier_setup``.
+        """Write ``tree_nodes``, ``logistic_coefficients`` and ``knn_patterns``.
 
-        The last has one row, with the vocabulary in rank order, the classes and k.
+        The one row of ``classifier_setup`` adds the vocabulary in rank order, the classes and k.
         """
         spark = outputs.spark
         outputs.save("tree_nodes", self.tree.node_table(spark))

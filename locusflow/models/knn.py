@@ -36,7 +36,7 @@ class NeighbourClassifier:
         return self.vote(encoded, self.search(encoded, patterns))
 
     def search(self, encoded: DataFrame, patterns: DataFrame) -> DataFrame:
-        """The staged shells of neighbours around each distinct sample, for any k up to the largest."""
+        """The staged shells of neighbours around each distinct sample, up to the largest k."""
         training = patterns.selectExpr("features", "array(n0, n1) AS weights")
         queries = _numbered(encoded.select("features").distinct())
         return stage(self._shells(queries.withColumn("cases", F.expr("map(0, 1)")), training, 1))
@@ -46,7 +46,8 @@ class NeighbourClassifier:
         votes = self._for_each_k(shells).select("features", "k", "radius", "within0", "within1")
         named = votes.withColumnsRenamed({"within0": "votes0", "within1": "votes1"})
         voted = look_up(encoded, stage(named), ["features"])
-        return voted.withColumn("predicted_descent", class_of(F.expr("votes1 >= votes0"), self.classes))
+        winner = class_of(F.expr("votes1 >= votes0"), self.classes)
+        return voted.withColumn("predicted_descent", winner)
 
     def tuning_curve(self, resampled: DataFrame, resamples: int) -> DataFrame:
         """Per k, the mean accuracy and kappa on the undrawn samples of staged resampled patterns.
@@ -80,7 +81,7 @@ class NeighbourClassifier:
         """A shell holds the k-th neighbour, or the last, for ``nearer < k <= last_k``."""
         largest_k = self.neighbour_counts[-1]
         shells = distance_shells(queries, training, weightings, largest_k, self.vocabulary_size)
-        last_k = f"if(within0 + within1 = total, {largest_k}, least(within0 + within1, {largest_k}))"
+        last_k = f"least(nullif(within0 + within1, total), {largest_k})"
         return shells.withColumn("last_k", F.expr(last_k))
 
     def _for_each_k(self, shells: DataFrame) -> DataFrame:

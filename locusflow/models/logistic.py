@@ -99,12 +99,13 @@ def fit_logistic(
     patterns: DataFrame, vocabulary: Vocabulary, classes: tuple[str, str]
 ) -> LogisticModel:
     """Fit one model to staged patterns with the label counts ``n0`` and ``n1``."""
-    fit = fit_per_group(patterns.withColumn("model", F.lit(0)), "model", [0], len(vocabulary)).get(0)
+    one_group = patterns.withColumn("model", F.lit(0))
+    fit = fit_per_group(one_group, "model", [0], len(vocabulary)).get(0)
     return LogisticModel(fit.coefficients.tolist() if fit else [], vocabulary, classes)
 
 
 def fit_resamples(resampled: DataFrame, resamples: int, vocabulary_size: int) -> dict[int, Fit]:
-    """Fit a model per resample, from 1, to staged patterns with a ``label`` and counts ``drawn``."""
+    """Fit a model per resample, from 1, to staged patterns with ``label`` and ``drawn``."""
     counts = (f"if(label = {y}, drawn, array_repeat(0L, {resamples})) AS n{y}" for y in (0, 1))
     lanes = resampled.selectExpr("0 AS group", "features", *counts)
     fits = _fit(lanes, [(0, lane) for lane in range(resamples)], vocabulary_size)
@@ -123,15 +124,16 @@ def fit_per_group(
 def _fit(lanes: DataFrame, models: Sequence[_Model], vocabulary_size: int) -> dict[_Model, Fit]:
     """Newton's method, in which a step that raises the loss is halved.
 
-    Every fit starts from zero. A start from some other fit would survive in whatever the model's own
-    samples leave open, and so leak into its validation.
+    Every fit starts from zero. A start from some other fit would survive in whatever the model's
+    own samples leave open, and so leak into its validation.
     """
     trials = dict.fromkeys(models, np.zeros(vocabulary_size + 1))
     fits: dict[_Model, Fit] = {}
     for _ in range(MAX_PASSES):
         next_trials = {}
         for batch in matrix_batches(sorted(trials), vocabulary_size):
-            for key, size, loss, residual, hessian in _moments(lanes, {m: trials[m] for m in batch}):
+            moments = _moments(lanes, {key: trials[key] for key in batch})
+            for key, size, loss, residual, hessian in moments:
                 if key in fits and loss / size > fits[key].log_loss:
                     next_trials[key] = (fits[key].coefficients + trials[key]) / 2
                     continue
@@ -180,13 +182,14 @@ def _with_log_odds(
 def _entries_sql() -> str:
     """SQL for the entries that a row's ``quantity`` adds to, as positions in its ``terms``.
 
-    Entry (0, 0) sums over all rows, (0, j) over the carriers of a feature, and (i, j) with i < j over
-    the carriers of two. So only the variance, and only its upper triangle, is listed by pairs.
+    Entry (0, 0) sums over all rows, (0, j) over the carriers of a feature, and (i, j) with i < j
+    over the carriers of two. So only the variance, and only its upper triangle, is listed by pairs.
     """
 
     def entries(degree: int, size: int) -> str:
         pairs = [(0, 0), *combinations(range(size + 1), 2)]
-        return f"array({', '.join(str(8 * i + j) for i, j in pairs if (i > 0) + (j > 0) <= degree)})"
+        codes = (str(i << 3 | j) for i, j in pairs if (i > 0) + (j > 0) <= degree)
+        return f"array({', '.join(codes)})"
 
     by_quantity = (
         f"array({', '.join(entries(degree, size) for size in range(len(SLOTS) + 1))})"

@@ -56,16 +56,19 @@ def look_up(
 ) -> DataFrame:
     """Left-join ``rows`` to a staged ``table`` on ``keys``, once per renaming of its columns.
 
-    A table that measures small is broadcast, and ``rows`` are not shuffled at all. Otherwise they are
-    shuffled once, however many renamings there are, and no task gets all rows of a frequent key. With
-    several renamings, the table must have one row per key.
+    A table that measures small is broadcast, and ``rows`` are not shuffled at all. Otherwise they
+    are shuffled once, however many renamings there are, and no task gets all rows of a frequent
+    key. With several renamings, the table must have one row per key.
     """
     is_small = fits_broadcast(table)
     if not is_small and len(renamings) > 1:
         return _look_up_together(rows, table, list(keys), renamings)
     for names in renamings:
         side, on = _renamed(table, keys, names)
-        rows = rows.join(F.broadcast(side), on, "left") if is_small else _salted_join(rows, side, on)
+        if is_small:
+            rows = rows.join(F.broadcast(side), on, "left")
+        else:
+            rows = _salted_join(rows, side, on)
     return rows
 
 
@@ -79,7 +82,7 @@ def _renamed(
 def _look_up_together(
     rows: DataFrame, table: DataFrame, keys: list[str], renamings: Sequence[Mapping[str, str]]
 ) -> DataFrame:
-    """Broadcast the table's most used rows, and send only the keys that miss them through a join."""
+    """Broadcast the table's most used rows, and shuffle only the keys that miss them."""
     values = [name for name in table.columns if name not in keys]
     numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
     uses = (
@@ -100,7 +103,9 @@ def _look_up_together(
     joined = numbered.join(rare, "_row", "left")
     for use, names in enumerate(renamings):
         side, on = _renamed(frequent, keys, names)
-        found = {names.get(v, v): F.coalesce(names.get(v, v), F.col("_rare")[use][v]) for v in values}
+        found = {
+            names.get(v, v): F.coalesce(names.get(v, v), F.col("_rare")[use][v]) for v in values
+        }
         joined = joined.join(F.broadcast(side), on, "left").withColumns(found)
     return joined.drop("_row", "_rare")
 

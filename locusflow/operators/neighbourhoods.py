@@ -51,9 +51,10 @@ def distance_shells(
         vocabulary_size: The highest rank that can occur.
 
     Returns:
-        One row per query, ``weighting`` and squared distance ``radius`` at which there is weight. It
-        has the query's other columns, the weighting's value ``case``, the weights ``within0`` and
-        ``within1`` up to that distance, the weight ``nearer`` than it, and the weighting's ``total``.
+        One row per query, ``weighting`` and squared distance ``radius`` at which there is weight.
+        It has the query's other columns, the weighting's value ``case``, the weights ``within0``
+        and ``within1`` up to that distance, the weight ``nearer`` than it, and the weighting's
+        ``total``.
     """
     layout = _Layout.measure(training, weightings, enough)
     subsets = _Subsets(vocabulary_size)
@@ -91,7 +92,7 @@ def distance_shells(
         F.coalesce("subset_size", "rare_size").alias("subset_size"),
         *(F.coalesce(name, renamed, F.lit(0)).alias(name) for name, renamed in renaming.items()),
     )
-    return _unpack_shells(_include_and_exclude(matches, layout), queries, layout, enough)
+    return _unpack(_include_and_exclude(matches, layout), queries, layout, enough)
 
 
 @dataclass(frozen=True)
@@ -100,8 +101,8 @@ class _Layout:
 
     Attributes:
         totals: The training weight of each weighting.
-        farthest: The greatest value of distance less query size that can matter. Every set of size s
-            is within s of any query, so this is the first size that adds up to enough.
+        farthest: The greatest value of distance less query size that can matter. Every set of size
+            s is within s of any query, so this is the first size that adds up to enough.
         bits: The width of the largest total of a label, which no result exceeds.
     """
 
@@ -177,7 +178,7 @@ class _Subsets:
         ).selectExpr(
             "* EXCEPT (mask)",
             "bit_count(mask) AS subset_size",
-            *(f"if(mask IS NULL, NULL, {self._part(i)}) AS {name}" for i, name in enumerate(self.key)),
+            *(f"{self._part(i)} AS {name}" for i, name in enumerate(self.key)),
         )
 
     def _part(self, part: int) -> str:
@@ -187,8 +188,9 @@ class _Subsets:
             chosen = f"mask & {1 << position} > 0"
             if len(self.key) > 1:
                 chosen += f" AND bit_count(mask & {(1 << position) - 1}) % {len(self.key)} = {part}"
-            key = f"({key} << if({chosen}, {self._bits}, 0) | if({chosen}, features[{position}], 0))"
-        return key
+            shifted = f"{key} << if({chosen}, {self._bits}, 0)"
+            key = f"({shifted} | if({chosen}, features[{position}], 0))"
+        return f"if(mask IS NULL, NULL, {key})"
 
 
 def _supersets(vocabulary_size: int, size: int) -> int:
@@ -226,12 +228,13 @@ def _include_and_exclude(matches: DataFrame, layout: _Layout) -> DataFrame:
     return layout.sum_by(terms, "query", "offset", factor="factor * ")
 
 
-def _unpack_shells(shells: DataFrame, queries: DataFrame, layout: _Layout, enough: int) -> DataFrame:
-    outwards = Window.partitionBy("query").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
-    within = F.array(*(F.sum(word).over(outwards) for word in layout.words))
+def _unpack(shells: DataFrame, queries: DataFrame, layout: _Layout, enough: int) -> DataFrame:
+    outwards = Window.partitionBy("query").orderBy("offset")
+    so_far = outwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = F.array(*(F.sum(word).over(so_far) for word in layout.words)).alias("within")
     added = " + ".join(layout.unpack("added", label) for label in LABELS)
     return (
-        shells.select("query", "offset", F.array(*layout.words).alias("added"), within.alias("within"))
+        shells.select("query", "offset", F.array(*layout.words).alias("added"), within)
         .join(queries.hint("merge"), "query")
         .selectExpr("* EXCEPT (offset)", "size(features) + offset AS radius")
         .selectExpr("* EXCEPT (cases)", "explode(cases) AS (weighting, `case`)")

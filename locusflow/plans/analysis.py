@@ -90,7 +90,8 @@ def cross_validate_classifiers(
         n, *correct = (F.count_if(when).alias(name) for name, when in _correct_by_method().items())
         dropped = (sizes.get(fold, 0) - F.count("*")).alias("n_dropped")
         constants = (F.lit(fold).alias("fold"), F.lit(k).alias("k"))
-        return stage(_test_predictions(study.of_fold(fold), k).agg(*constants, n, dropped, *correct))
+        predictions = _test_predictions(study.of_fold(fold), k)
+        return stage(predictions.agg(*constants, n, dropped, *correct))
 
     # An empty cohort still compares one fold, which gives the result its columns.
     folds = side_by_side(spark, [partial(compare, fold) for fold in sizes or [1]])

@@ -82,7 +82,8 @@ def classify_new_typings(
 def classify_typings(typings: DataFrame, classifiers: FittedClassifiers) -> DataFrame:
     """One row per typing, with its number of ``vocabulary_alleles`` and each method's prediction.
 
-    That number is null unless all six alleles are valid. If it is null or 0, there is no prediction.
+    That number is null unless all six alleles are valid. If it is null or 0, there is no
+    prediction.
     """
     marked = mark_complete(typings.select("typing_id", "subject_id", *SLOTS))
     known = F.when(F.col("is_complete"), F.size("features")).alias("vocabulary_alleles")
@@ -93,7 +94,8 @@ def classify_typings(typings: DataFrame, classifiers: FittedClassifiers) -> Data
     )
     has_features = F.size("features") > 0
     scored = classifiers.predict(encoded.where(has_features))
-    return scored.unionByName(encoded.where(~has_features), allowMissingColumns=True).drop("features")
+    unscored = encoded.where(~has_features)
+    return scored.unionByName(unscored, allowMissingColumns=True).drop("features")
 
 
 def unseen_alleles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

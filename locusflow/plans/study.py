@@ -137,7 +137,7 @@ class Study:
 
     @cached_property
     def knn_shells(self) -> DataFrame:
-        """The nearest training samples of all encoded samples. This need not wait for the tuning."""
+        """The neighbours of all encoded samples, whose search need not wait for the tuning."""
         return self.neighbours(self.settings.neighbour_counts).search(self.encoded, self.patterns)
 
     def predict_by_tuned_knn(self) -> DataFrame:

@@ -50,9 +50,10 @@ def read_raw_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV from another tool as text columns named by the header. Lines end in LF or CRLF.
 
-    A large file is read as many blocks in parallel, although quoted values may hold line breaks, and
-    it is parsed only once. A record with a stray or unclosed quote, or with another number of fields
-    than the header, raises a ``ValueError`` that names its file and line; no row is ever skipped.
+    A large file is read as many blocks in parallel, although quoted values may hold line breaks,
+    and it is parsed only once. A record with a stray or unclosed quote, or with another number of
+    fields than the header, raises a ``ValueError`` that names its file and line; no row is ever
+    skipped.
     """
     records = _join_continued_lines(read_lines(spark, path, line_end="\n"))
     first_lines = records.where("line_no = 1").select(F.lower(F.translate("line_text", '"', "")))
@@ -89,7 +90,8 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     )
     marks = broadcast_if_small(continued)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
-    joined = lines.join(marks, place).groupBy("file_name", "first").agg(F.array_join(in_order, "\n"))
+    by_record = lines.join(marks, place).groupBy("file_name", "first")
+    joined = by_record.agg(F.array_join(in_order, "\n"))
     records = lines.join(marks, place, "left_anti").union(joined)
     without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.withColumn("line_text", without_cr)

@@ -1,7 +1,8 @@
 """Outputs that stay readable when a write is interrupted. Each has one writer at a time.
 
-A *result* is written whole, and is a plain folder of files that any reader opens. A *saved table* is
-state that jobs add to, and is a folder of numbered writes, each an ordinary Spark output folder::
+A *result* is written whole, and is a plain folder of files that any reader opens. A *saved table*
+is state that jobs add to, and is a folder of numbered writes, each an ordinary Spark output
+folder::
 
     raw/0000000001-full-<token>/     the whole table
     raw/0000000002-part-<token>/     rows added to it
@@ -49,14 +50,16 @@ class Result:
     """A Parquet folder that a rerun replaces.
 
     The new rows are written beside it, and then two renames swap the folders. The old one goes to
-    ``_superseded`` in the same parent. If a run stops between the renames, the next use ends the swap.
+    ``_superseded`` in the same parent. If a run stops between the renames, the next use ends the
+    swap.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
         parent, _, name = path.rpartition("/")
-        self._pending, self._superseded = (f"{parent}/_{s}/{name}" for s in ("pending", "superseded"))
+        self._pending = f"{parent}/_pending/{name}"
+        self._superseded = f"{parent}/_superseded/{name}"
 
     def is_complete(self) -> bool:
         """Whether there is a whole result to read."""
@@ -139,7 +142,7 @@ class SavedTable:
             raise FileExistsError(f"{path} holds another job's result")
 
     def versions(self) -> list[int]:
-        """The versions that are still there, oldest first; empty if the table does not exist yet."""
+        """The versions that are still there, oldest first; empty if there is no table yet."""
         return sorted({write.version for write in self._writes})
 
     def version(self) -> int:
@@ -206,9 +209,9 @@ class KeyedTable(SavedTable):
     """A saved table with one current row per key: the one that sorts last by ``order_by``.
 
     An upsert writes only its own rows, and readers pick the current ones. Every eight writes are
-    merged into one, every eight of those again, and so on, so both the folders to read and the times
-    that a row is rewritten grow logarithmically. A merged write is laid out in buckets by the hash of
-    the key, and looking up some keys opens only their buckets.
+    merged into one, every eight of those again, and so on, so both the folders to read and the
+    times that a row is rewritten grow logarithmically. A merged write is laid out in buckets by the
+    hash of the key, and looking up some keys opens only their buckets.
     """
 
     def __init__(
@@ -239,20 +242,17 @@ class KeyedTable(SavedTable):
         self.upsert(rows.join(known.select(self.keys), self.keys, "left_anti"), version)
 
     def rows_of(self, keys: DataFrame, version: int, like: DataFrame) -> DataFrame:
-        """All rows that were stored for some keys up to a version, read from their buckets alone."""
-        buckets = {
-            folder: [int(name.partition("=")[2]) for name in subfolders(self.spark, folder, "bucket=*")]
-            for folder in self._folders(version)
-        }
+        """All rows stored for some keys up to a version, read from their buckets alone."""
+        buckets = {folder: self._buckets_in(folder) for folder in self._folders(version)}
         wanted = set()
         if largest := max((number for own in buckets.values() for number in own), default=0):
             bits = largest.bit_length() - 1
             # There are at most twice as many of these as the largest write has buckets.
             finest = keys.select(self._bucket(bits)).distinct().collect()
             wanted = {number >> coarser for (number,) in finest for coarser in range(bits)}
-        paths = [folder for folder, own in buckets.items() if not own] + [
-            f"{folder}/bucket={number}" for folder, own in buckets.items() for number in wanted & {*own}
-        ]
+        paths = []
+        for folder, own in buckets.items():
+            paths += [f"{folder}/bucket={number}" for number in own & wanted] if own else [folder]
         return matching_rows(self._load(paths, like), keys) if paths else like.limit(0)
 
     def changes(self, version: int) -> tuple[DataFrame, DataFrame]:
@@ -262,9 +262,12 @@ class KeyedTable(SavedTable):
         return before, self._current(before.unionByName(upserted)) if version > 1 else upserted
 
     def _bucket(self, bits: int) -> Column:
-        """A 1 followed by the first bits of the key's hash, so halving it gives a coarser bucket."""
+        """A 1 and then the first bits of the key's hash, so halving it gives a coarser bucket."""
         return F.shiftrightunsigned(F.xxhash64(*self.keys), 64 - bits) + (1 << bits)
 
+    def _buckets_in(self, folder: str) -> set[int]:
+        return {int(name.partition("=")[2]) for name in subfolders(self.spark, folder, "bucket=*")}
+
     def _merge(self, stored: DataFrame, folder: str) -> None:
         rows = self._current(stored)
         if bits := (stored.count() // _ROWS_PER_BUCKET).bit_length():

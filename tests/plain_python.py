@@ -62,7 +62,9 @@ class Cohort:
 def folds_of(samples, folds=10) -> dict[int, tuple[list[Sample], list[Sample]]]:
     """The training and test samples of each fold."""
     by_descent = in_hash_order(samples, "fold")
-    tests = {n + 1: [sample for own in by_descent for sample in own[n::folds]] for n in range(folds)}
+    tests = {
+        n + 1: [sample for own in by_descent for sample in own[n::folds]] for n in range(folds)
+    }
     return {n: (sorted(set(samples) - set(test)), test) for n, test in tests.items() if test}
 
 

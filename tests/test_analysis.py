@@ -122,9 +122,11 @@ def test_evaluations_report_both_sides_and_deliver_their_tables(spark, odd_dir,
 def test_the_comparison_counts_each_class_on_the_same_samples(spark, plain_dir):
     plain = brute_force.Encoded(plain_dir)
     right = Expected(plain).right
-    slices = {name: plain.test & (plain.y == y) for y, name in enumerate(CLASSES)} | {"all": plain.test}
+    slices = {name: plain.test & (plain.y == y) for y, name in enumerate(CLASSES)} | {
+        "all": plain.test
+    }
     rows = [
-        (name, int(inside.sum()), *(int(right[method][inside].sum()) for method in analysis.METHODS))
+        (name, int(inside.sum()), *(int(right[m][inside].sum()) for m in analysis.METHODS))
         for name, inside in slices.items()
     ]
     assert_same_rows(analysis.model_comparison(spark, plain_dir), rows)
@@ -146,7 +148,9 @@ def test_every_fold_gets_its_own_vocabulary_and_models(spark, plain_dir, tmp_pat
     samples, rows = Cohort(plain_dir).samples, []
     for fold, (training, test) in folds_of(samples, settings.folds).items():
         vocabulary = list(carriers(training))[: settings.vocabulary_size]
-        (_, x, y), (scored, queries, truth) = (encode(side, vocabulary) for side in (training, test))
+        (_, x, y), (scored, queries, truth) = (
+            encode(side, vocabulary) for side in (training, test)
+        )
         labels = brute_force.predicted_labels(queries, x, y, k=7).values()
         by_frequency = sum(classify(s, fit_shares(training)) == s.descent for s in scored)
         correct = [*(int((predicted == truth).sum()) for predicted in labels), by_frequency]
@@ -156,7 +160,9 @@ def test_every_fold_gets_its_own_vocabulary_and_models(spark, plain_dir, tmp_pat
     result = analysis.cross_validate_classifiers(spark, plain_dir, str(tmp_path), settings)
     assert_same_rows(result, rows)
     means = np.mean([np.array(row[4:]) / row[2] for row in rows], axis=0).tolist()
-    assert_same_rows(Outputs(spark, str(tmp_path)).read("mean_accuracies"), zip(analysis.METHODS, means))
+    assert_same_rows(
+        Outputs(spark, str(tmp_path)).read("mean_accuracies"), zip(analysis.METHODS, means)
+    )
 
 
 def test_reloaded_models_classify_new_typings_like_brute_force(spark, plain_dir, tmp_path):
@@ -165,7 +171,7 @@ def test_reloaded_models_classify_new_typings_like_brute_force(spark, plain_dir,
     coefficients = brute_force.logistic(x, y)
     typings = {row["typing_id"]: row for row in read_rows(plain_dir, "new_typings")}
 
-    rows = scoring.classify_new_typings(spark, plain_dir, str(tmp_path)).orderBy("typing_id").collect()
+    rows = sorted(scoring.classify_new_typings(spark, plain_dir, str(tmp_path)).collect())
     assert [row[:2] for row in rows] == [(n, typings[n]["subject_id"]) for n in range(62)]
     assert [row[2:] for row in rows[60:]] == [(0, *[None] * 7), (None,) * 8]
     for row in rows[:60]:

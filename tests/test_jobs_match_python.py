@@ -82,7 +82,9 @@ def holdout_evaluation(cohort, data_dir):
 def bootstrap_resamples(cohort, data_dir):
     samples, _, _ = encode(cohort.training, list(carriers(cohort.training))[:100])
     n = len(samples)
-    drawn = [Counter(leading_hash(f"1:boot:{r + 1}:{d + 1}") % n for d in range(n)) for r in range(25)]
+    drawn = [
+        Counter(leading_hash(f"1:boot:{r + 1}:{d + 1}") % n for d in range(n)) for r in range(25)
+    ]
     for number, sample in enumerate(samples):
         draws = [counts[number] for counts in drawn]
         yield sample.cellid, draws, draws.count(0)

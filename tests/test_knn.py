@@ -64,9 +64,13 @@ def test_copies_empty_sets_high_ranks_and_fewer_neighbours_than_k(spark, highest
 
 def test_votes_with_two_thousand_features(spark, tmp_path):
     rng = np.random.default_rng(6)
-    numbers = np.where(rng.random((1200, 6)) < 0.4, rng.integers(3, size=6), rng.integers(9000, size=(1200, 6)))
+    numbers = np.where(
+        rng.random((1200, 6)) < 0.4, rng.integers(3, size=6), rng.integers(9000, size=(1200, 6))
+    )
     typings = [[f"{number // 100:02d}:{number % 100:02d}" for number in row] for row in numbers]
-    add_file(tmp_path, "raw_cells", [(str(i), CLASSES[i % 2], *row) for i, row in enumerate(typings)])
+    add_file(
+        tmp_path, "raw_cells", [(str(i), CLASSES[i % 2], *row) for i, row in enumerate(typings)]
+    )
 
     ranks = {row[0]: row[3] for row in tuples(run_sql("carrier_frequency", tmp_path))}
     assert len(ranks) > 2000

@@ -102,7 +102,9 @@ def test_a_small_upsert_skips_most_saved_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(saved, "_ROWS_PER_BUCKET", 30)
     table = KeyedTable(spark, str(tmp_path), ["id"], ["time"])
     for time in range(6):
-        table.upsert(spark.range(100 * time, 100 * time + 150, 1, 1).withColumn("time", F.lit(time)))
+        table.upsert(
+            spark.range(100 * time, 100 * time + 150, 1, 1).withColumn("time", F.lit(time))
+        )
     files = table.read().inputFiles()
     assert len({Path(file).parents[1] for file in files}) == 2
 

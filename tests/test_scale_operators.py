@@ -37,7 +37,9 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, hot_key):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("limit", ["50000", "-1"], ids=["frequent keys broadcast", "none broadcast"])
+@pytest.mark.parametrize(
+    "limit", ["50000", "-1"], ids=["frequent keys broadcast", "none broadcast"]
+)
 def test_six_lookups_in_a_large_table_shuffle_the_rows_once(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "_MAX_FREQUENT_KEYS", 100)
     keys = (f"if(id % 2 = 0, nullif(id % 8, 0), id * {n + 1}) AS key{n}" for n in range(6))
