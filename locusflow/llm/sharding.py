@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from locusflow.functions.barriers import compute_once
 from locusflow.llm.corpus import unwrap
 from locusflow.operators.ranking import number_rows
 from locusflow.storage.scratch import stage
@@ -84,6 +85,11 @@ def _key() -> Column:
     return F.array(F.get("coordinates", "dimension"), "text_crc32", "id_hash")
 
 
+def _at_root(points: DataFrame) -> DataFrame:
+    """Add ``shard`` 0 as a value that is not folded away, so that joins on it stay equi-joins."""
+    return compute_once(points, {"shard": F.lit(0)})
+
+
 def _descend(points: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
     """Move every row one level down the tree."""
     table = _node_table(points.sparkSession, cuts, "threshold: array<double>")
@@ -162,14 +168,14 @@ class ShardTree:
         """
         if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
             raise ValueError("give at least one dimension, and a positive size or count of shards")
-        stored = stage(docs.select("doc_id", *_points(docs, dimensions)))
+        stored = stage(_at_root(docs.select("doc_id", *_points(docs, dimensions))))
         total, largest = stored.agg(*(F.zeroifnull(f("size")) for f in (F.sum, F.max))).first()
         shards = shards or max(-(-total // target_bytes), 1)
         precision = _PRECISION * total / shards
         group_slack = max(_GROUP_SLACK * total / shards, largest / 2)
 
         everything = F.concat("coordinates", F.array("text_crc32", "id_hash"))
-        points, levels, spans, whole = stored.withColumn("shard", F.lit(0)), [], {0: shards}, None
+        points, levels, spans, whole = stored, [], {0: shards}, None
         for _ in range((shards - 1).bit_length()):
             boxes = points.groupBy("shard").agg(*_extents(everything, len(dimensions) + 2))
             searches = []
@@ -201,9 +207,7 @@ class ShardTree:
 
     def assign(self, docs: DataFrame) -> DataFrame:
         """Add or replace the column ``shard``, without a shuffle. New documents may be given."""
-        points = docs.select(
-            F.struct("*").alias("doc"), *_points(docs, self.dimensions), F.lit(0).alias("shard")
-        )
+        points = _at_root(docs.select(F.struct("*").alias("doc"), *_points(docs, self.dimensions)))
         for cuts in self.levels:
             points = _descend(points, cuts)
         return unwrap(points, {"shard": F.col("shard")})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from locusflow.functions.literals import local_table
 from locusflow.llm.sharding import ShardTree
 from tests.llm.support import ODD_ROWS, assert_keeps_columns, documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, only_scalable_plans
 
 
 def plain_tree(rows, first, shards, whole=None):
@@ -67,15 +67,16 @@ def test_odd_rows_are_listed_and_written_once_each(spark, tmp_path):
     docs = documents(spark, ODD_ROWS).withColumns(
         {"score": odd_number.cast("double"), "lang": F.when(F.col("doc_id") > 904, "en")}
     )
-    tree = ShardTree.fit(docs, ["lang", "score", "n_chars"], shards=4)
-    manifest = tree.manifest().collect()
+    with only_scalable_plans(spark):
+        tree = ShardTree.fit(docs, ["lang", "score", "n_chars"], shards=4)
+        manifest = tree.manifest().collect()
+        tree.write(docs, str(tmp_path / "shards"))
     assert set(shard_bytes(manifest)) <= {0, 1, 2, 3}
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in ODD_ROWS]
     assert_same_rows(
         [r[:3] for r in manifest], [(i, len(t) + 1, zlib.crc32(t)) for i, t in encoded]
     )
 
-    tree.write(docs, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert_same_rows(
         written.select("doc_id", "shard"), [(row.doc_id, row.shard) for row in manifest]
