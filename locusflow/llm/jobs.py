@@ -34,7 +34,7 @@ GROUP BY doc_id, held_out, n
 """
 
 CONTAMINATION_REPORT_SQL = r"""
-WITH texts AS (
+WITH texts AS MATERIALIZED (
     SELECT is_item, id, row_number() OVER () AS serial, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
@@ -42,12 +42,14 @@ WITH texts AS (
         SELECT true AS is_item, item_id AS id, text FROM benchmark
         UNION ALL SELECT false, doc_id, text FROM documents
     )
-), numbered AS MATERIALIZED (
-    SELECT * FROM texts
 ), places AS MATERIALIZED (
-    SELECT is_item, id, serial, len(words) AS n_words, unnest(range(1, len(words) + 1)) AS place,
-        unnest([words[i:i + 12] FOR i IN range(1, len(words) + 1)]) AS ahead
-    FROM numbered
+    SELECT *, list(word) OVER (
+        PARTITION BY serial ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM (
+        SELECT is_item, id, serial, len(words) AS n_words, unnest(words) AS word,
+            unnest(range(len(words))) AS place
+        FROM texts
+    )
 ), windows AS (
     SELECT id AS item_id, ahead AS words FROM places
     WHERE is_item AND len(ahead) = least(n_words, 13)
@@ -63,7 +65,7 @@ WITH texts AS (
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
     coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
     coalesce(20 * n_hit >= len(words), false) AS contaminated
-FROM numbered LEFT JOIN totals USING (serial) WHERE NOT is_item
+FROM texts LEFT JOIN totals USING (serial) WHERE NOT is_item
 """
 
 
