@@ -53,10 +53,13 @@ WITH texts AS MATERIALIZED (
 ), windows AS (
     SELECT id AS item_id, ahead AS words FROM places
     WHERE is_item AND len(ahead) = least(n_words, 13)
+), passages AS MATERIALIZED (
+    SELECT serial, place, size, ahead[:size] AS words
+    FROM places, (SELECT DISTINCT len(words) AS size FROM windows)
+    WHERE NOT is_item AND size <= len(ahead)
 ), hits AS (
     SELECT serial, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS hit
-    FROM places, (SELECT DISTINCT len(words) AS size FROM windows), windows
-    WHERE NOT is_item AND ahead[:size] = words AND len(words) = size
+    FROM passages JOIN windows USING (words)
 ), totals AS (
     SELECT serial, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
         string_agg(DISTINCT item, ',' ORDER BY item) AS items
