@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.barriers import compute_once
 from locusflow.functions.literals import array_literal
+from locusflow.llm.bands import in_top_bands
 from locusflow.llm.forest import fit_forest
 from locusflow.operators.joins import matching_rows
 from locusflow.storage.scratch import stage
@@ -80,18 +81,16 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
 
 def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> DataFrame:
-    """The ``size`` words of 4 to 8 letters that are in the most documents, and in two at least."""
+    """Up to ``size`` words of 4 to 8 letters: those in the most documents, and in two at least."""
     pattern = F.lit(rf"\b[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+\b")
     words = F.array_distinct(F.regexp_extract_all("text", pattern, 0))
-    return (
+    counts = stage(
         docs.select(F.explode_outer(words).alias("word"))
         .groupBy(F.lower("word").alias("word"))
         .agg(F.count("word").alias("documents"))
         .where("documents > 1")
-        .orderBy(F.desc("documents"), "word")
-        .limit(size)
-        .select("word")
     )
+    return counts.where(in_top_bands(counts, F.col("documents"), size)).select("word")
 
 
 def _covered_characters(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -187,15 +186,16 @@ class SecretScanner:
         keywords = array_literal((*CREDENTIAL_WORDS, *HARMLESS_WORDS), "string")
         words = stage(dictionary.select("word").union(spark.range(1).select(F.explode(keywords))))
         columns = ["candidate", "before", "after", "path", "is_secret"]
-        order = [F.xxhash64(*columns), *columns]
-        drawn = labelled.select(columns).dropna(subset="is_secret").distinct()
-        described = with_features(drawn.orderBy(order).limit(max_examples), words)
-        # One sorted file makes the bootstrap, and so the forest, the same on any cluster.
+        distinct = stage(labelled.select(columns).dropna(subset="is_secret").distinct())
+        luck = 1 / (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 1)
+        drawn = distinct.where(in_top_bands(distinct, luck, max_examples))
+        # One sorted partition makes the bootstrap, and so the forest, the same on any cluster.
         examples = stage(
-            described.orderBy(order)
-            .limit(max_examples)
+            with_features(drawn, words)
+            .repartition(1)
+            .sortWithinPartitions(columns)
             .select(*_features(), F.col("is_secret").cast("double").alias("label"))
-        )
+        ).coalesce(1)
         if examples.select("label").distinct().count() < 2:
             return cls(["1D"], words)
         return cls(fit_forest(examples, list(_features()), "label", trees, depth), words)

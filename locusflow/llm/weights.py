@@ -13,10 +13,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from locusflow.llm.bands import in_top_bands
 from locusflow.llm.batches import by_bytes, offsets_of
 from locusflow.llm.bloom import bloom_filter, might_contain
 from locusflow.storage.scratch import stage, workspace
@@ -33,17 +34,6 @@ class Occurrences(NamedTuple):
     n_tokens: np.ndarray
 
 
-def _frequent_keys(weights: DataFrame) -> Column:
-    """A condition for as many of the highest frequency bands of repeated keys as may be copied."""
-    band, is_repeated = F.floor(4 * F.log2("frequency")), F.col("frequency") > 1
-    rows = 0
-    for number, size in sorted(weights.where(is_repeated).groupBy(band).count().collect())[::-1]:
-        rows += size
-        if rows > MAX_COPIED_KEYS:
-            return band > number
-    return is_repeated
-
-
 def _sum_frequent(
     occurrences_in: Callable[[pa.RecordBatch], Occurrences],
     frequent: Broadcast,
@@ -81,7 +71,9 @@ def sum_weights(
     ``mostly_absent``, and a Bloom filter will keep them out of the join.
     """
     names = [name for name in weights.columns if name not in ("key", "frequency")]
-    is_frequent = _frequent_keys(weights)
+    frequency = F.col("frequency")
+    repeated = weights.where(frequency > 1)
+    is_frequent = (frequency > 1) & in_top_bands(repeated, frequency, MAX_COPIED_KEYS)
     copied = weights.where(is_frequent).select("key", *names).toArrow()
     frequent = texts.sparkSession.sparkContext.broadcast(
         {name: copied[name].to_numpy() for name in copied.column_names}

@@ -88,7 +88,8 @@ def test_the_dictionary_counts_documents(spark):
     docs = documents(
         spark, [(1, "only only Both the thrice"), (2, "both thrice"), (3, "thrice, the")]
     )
-    assert [row.word for row in corpus_dictionary(docs).collect()] == ["thrice", "both"]
+    assert_same_rows(corpus_dictionary(docs), [("thrice",), ("both",)])
+    assert_same_rows(corpus_dictionary(docs, size=1), [("thrice",)])
 
 
 def test_the_sql_trees_vote_like_the_fitted_forest(spark):
