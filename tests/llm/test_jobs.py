@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -13,8 +14,10 @@ from locusflow.functions.literals import local_table
 from locusflow.llm import jobs
 from locusflow.llm.corpus import TABLES
 from locusflow.llm.packing import ID_TYPE
+from locusflow.llm.simhash import simhash
 from locusflow.storage.scratch import stage
 from tests.llm.support import ODD_ROWS, assert_keeps_columns, documents, prose
+from tests.plain_python import read_rows
 from tests.support import assert_same_rows
 
 QUESTION = prose("question", 30)
@@ -44,6 +47,11 @@ def write_corpus(spark, folder, rows, labels, benchmark):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def texts(small_dir):
+    return {row["doc_id"]: row["text"] for row in read_rows(small_dir, "documents")}
+
+
 def test_word_frequency_scores_equal_their_sql(spark, small_dir):
     scores = jobs.lattice_scores(spark, small_dir).toArrow()
     assert_same_rows(scores.drop("score"), run_sql(jobs.WORD_FREQUENCY_SCORES_SQL, small_dir))
@@ -56,6 +64,51 @@ def test_the_contamination_report_equals_its_sql(spark, small_dir):
     assert_same_rows(jobs.contamination_report(spark, small_dir), expected)
 
 
+def test_copies_share_a_hex_fingerprint_and_a_group(spark, small_dir, texts):
+    rows = {row.doc_id: row for row in jobs.simhash_groups(spark, small_dir).collect()}
+    for doc_id, text in texts.items():
+        first = min(other for other in texts if texts[other] == text)
+        assert rows[doc_id].fingerprint == f"{simhash(text.encode(), 4) % 2**64:016x}"
+        assert rows[doc_id].component_id == rows[first].component_id <= first
+
+
+def test_no_line_is_left_twice(spark, small_dir, texts):
+    rows = jobs.deduplicated_lines(spark, small_dir).collect()
+    before = [line for text in texts.values() for line in text.splitlines()]
+    after = [line for row in rows for line in row.text.splitlines()]
+    assert len(after) == len(set(after)) == len(before) - sum(row.n_removed for row in rows)
+    assert 0.95 * len(set(before)) < len(after) < len(before) and len(rows) == len(texts)
+
+
+def test_shards_differ_by_no_more_than_whole_documents_force(spark, small_dir, texts):
+    sizes = np.zeros(16)
+    for row in jobs.shard_manifest(spark, small_dir).collect():
+        text = texts[row.doc_id].encode()
+        assert (*row[1:4], row.grown_shard) == (len(text) + 1, zlib.crc32(text), "bytes", None)
+        sizes[row.shard] += row.size
+    assert abs(sizes - sizes.mean()).max() <= max(len(text.encode()) for text in texts.values())
+
+
+def test_the_layout_has_the_checksums_of_the_real_ids(spark, small_dir, texts):
+    tokenizer = Tokenizer.from_str(jobs.training_vocabulary().definition)
+    whole = {i: np.array([*tokenizer.encode(text).ids, 1], ID_TYPE) for i, text in texts.items()}
+    expected = [
+        (doc_id, start, len(piece := ids[start : start + 2048]), zlib.crc32(piece), len(ids))
+        for doc_id, ids in whole.items()
+        for start in range(0, len(ids), 2048)
+    ]
+    rows = jobs.packing_layout(spark, small_dir).collect()
+    assert_same_rows([row[:5] for row in rows], expected)
+    assert sum(map(len, whole.values())) > 0.98 * 2048 * len({row.sequence_id for row in rows})
+
+
+def test_verdicts_agree_with_labels_that_the_model_has_not_seen(spark, medium_dir):
+    verdicts = jobs.quality_verdicts(spark, medium_dir).where("NOT in_training")
+    labelled = verdicts.join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
+    kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
+    assert kept[1] > 0.98 and kept[0] < 0.25
+
+
 def test_only_undisputed_good_labels_are_trusted(spark, tmp_path):
     labels = [(1, 1, 0), (1, 1, 0), (2, 1, None), (3, 1, 1), (4, None, 0), (5, 1, 0), (5, 0, 0)]
     folder = write_corpus(spark, tmp_path, [], labels, [])
