@@ -6,14 +6,14 @@ shuffle, and all hot keys with them.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,8 @@ from locusflow.llm.bloom import bloom_filter, might_contain
 from locusflow.storage.scratch import stage, workspace
 
 MAX_COPIED_KEYS = 1 << 20
+_KEYS_PER_SHARD = 1 << 22
+_MAX_SHARDS = 4
 
 
 class Occurrences(NamedTuple):
@@ -58,6 +60,19 @@ def _sum_frequent(
         yield result.append_column("rare_keys", rare)
 
 
+def _sum_rare(rows: DataFrame, weights: DataFrame, sums: list[Column]) -> Iterator[DataFrame]:
+    """For each shard of the keys, the sums over the join of the rows' ``rare_keys`` with it.
+
+    A large join is cut into a few shards that run in turn, so that only one's shuffle is on disk.
+    """
+    [occurrences] = rows.agg(F.zeroifnull(F.sum(F.size("rare_keys")))).first()
+    shards = min(occurrences // _KEYS_PER_SHARD + 1, _MAX_SHARDS)
+    for shard in range(shards):
+        own = F.pmod("key", F.lit(shards)) == shard
+        keys = rows.select("serial", F.explode("rare_keys").alias("key")).where(own)
+        yield keys.join(weights.where(own), "key").groupBy("serial").agg(*sums)
+
+
 def sum_weights(
     texts: DataFrame,
     occurrences_in: Callable[[pa.RecordBatch], Occurrences],
@@ -71,6 +86,7 @@ def sum_weights(
     ``mostly_absent``, and a Bloom filter will keep them out of the join.
     """
     names = [name for name in weights.columns if name not in ("key", "frequency")]
+    sums = [F.sum(name).alias(name) for name in names]
     frequency = F.col("frequency")
     repeated = weights.where(frequency > 1)
     is_frequent = (frequency > 1) & in_top_bands(repeated, frequency, MAX_COPIED_KEYS)
@@ -88,11 +104,11 @@ def sum_weights(
     )
     with workspace(texts.sparkSession) as keep:
         partial_sums = keep(looked_up.withColumn("serial", F.monotonically_increasing_id()))
+        by_shard = _sum_rare(partial_sums, weights.where(~is_frequent), sums)
         rare_sums = (
-            partial_sums.select("serial", F.explode("rare_keys").alias("key"))
-            .join(weights.where(~is_frequent), "key")
+            reduce(DataFrame.union, map(keep, by_shard))
             .groupBy("serial")
-            .agg(F.struct(*(F.sum(name).alias(name) for name in names)).alias("rare"))
+            .agg(F.struct(*sums).alias("rare"))
         )
         totals = ((F.col(name) + F.zeroifnull(f"rare.{name}")).alias(name) for name in names)
         summed = partial_sums.join(rare_sums, "serial", "left")

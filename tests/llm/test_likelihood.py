@@ -79,6 +79,7 @@ def test_scores_equal_brute_force_over_whole_texts(spark, passes):
 @pytest.mark.parametrize("copied_keys", [0, 50])
 def test_odd_rows_score_alike_however_many_words_are_joined(spark, monkeypatch, copied_keys):
     monkeypatch.setattr(weights, "MAX_COPIED_KEYS", copied_keys)
+    monkeypatch.setattr(weights, "_KEYS_PER_SHARD", 30_000)
     tokens = [[*spelled(text).split(), END] for _, text in ODD_ROWS]
     held_out = [doc_id in (904, 906) for doc_id, _ in ODD_ROWS]
     counts = Counter(token for own, held in zip(tokens, held_out) if not held for token in own)
