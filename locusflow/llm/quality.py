@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from locusflow.llm.corpus import IDENTITY, attach, identity, unwrap
@@ -34,10 +34,6 @@ class QualityRule:
             raise ValueError("quantiles must lie between 0 and 1")
 
 
-def _so_far(count: str) -> Column:
-    return F.sum(count).over(Window.partitionBy("language").orderBy("band"))
-
-
 def _assign_roles(texts: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame:
     """The trusted ``doc_id``s by language, of which those with the smallest hashes train."""
     chance = (F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) + 1) / 2**53
@@ -48,7 +44,8 @@ def _assign_roles(texts: DataFrame, trusted: DataFrame, rule: QualityRule) -> Da
         .withColumn("band", F.floor(64 * F.log2(chance)))
     )
     half = F.ceil(F.sum("count").over(Window.partitionBy("language")) / 2)
-    trains = _so_far("count") <= F.least(half, F.lit(rule.max_training_documents))
+    so_far = F.sum("count").over(Window.partitionBy("language").orderBy("band"))
+    trains = so_far <= F.least(half, F.lit(rule.max_training_documents))
     bands = stage(banded.groupBy("language", "band").count().withColumn("trains", trains))
     roles = banded.join(broadcast_if_small(bands), ["language", "band"])
     return roles.select("doc_id", "language", "trains")
@@ -56,23 +53,13 @@ def _assign_roles(texts: DataFrame, trusted: DataFrame, rule: QualityRule) -> Da
 
 def _limits(scored: DataFrame, rule: QualityRule) -> DataFrame:
     """Per language, the ``last_band`` of perplexity that passes."""
-    bands = (
-        scored.where("band IS NOT NULL")
-        .groupBy("language", "band")
-        .agg(F.count("*").alias("documents"), F.count_if(~F.col("trains")).alias("held_out"))
-    )
-    whole = Window.partitionBy("language")
-    reached = (
-        (_so_far("held_out") >= rule.trusted_quantile * F.sum("held_out").over(whole))
-        & (_so_far("documents") >= rule.corpus_quantile * F.sum("documents").over(whole))
-        & (F.sum("held_out").over(whole) >= rule.min_held_out)
-    )
-    return (
-        bands.withColumn("reached", reached)
-        .where("reached")
-        .groupBy("language")
-        .agg(F.min("band").alias("last_band"))
+    quantile = "percentile_disc({}) WITHIN GROUP (ORDER BY {})"
+    limit = F.greatest(
+        F.expr(quantile.format(rule.trusted_quantile, "if(NOT trains, band, NULL)")),
+        F.expr(quantile.format(rule.corpus_quantile, "band")),
     )
+    is_founded = F.count_if(~F.col("trains")) >= rule.min_held_out
+    return scored.groupBy("language").agg(F.when(is_founded, limit).alias("last_band"))
 
 
 def _classify(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame:
