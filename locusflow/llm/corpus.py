@@ -35,6 +35,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def decodable(name: str) -> Column:
+    """A text column with U+FFFD for any bytes that are not UTF-8, on which Python would fail."""
+    return F.make_valid_utf8(name).alias(name)
+
+
 def identity() -> list[Column]:
     """The two non-null columns ``IDENTITY``, which identify and order documents."""
     return [

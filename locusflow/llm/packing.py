@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.literals import local_table
 from locusflow.llm.batches import by_bytes, offsets_of, positions_within
-from locusflow.llm.corpus import unwrap
+from locusflow.llm.corpus import decodable, unwrap
 from locusflow.llm.tokens import Encoder, Vocabulary
 from locusflow.operators.joins import broadcast_if_small
 from locusflow.operators.ranking import number_rows
@@ -126,7 +126,7 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), decodable("text")).mapInArrow(
         partial(_cut, vocabulary, capacity, end_id),
         "doc_id long, start long, length long, ids binary, doc_tokens long",
     )

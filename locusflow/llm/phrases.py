@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from locusflow.llm.batches import by_bytes, mix, offsets_of, positions_within, starts_run
+from locusflow.llm.corpus import decodable
 
 # Four tosses take 64-bit names to 128, 14, 8 and at last 6 labels.
 _TOSSES = 4
@@ -143,6 +144,7 @@ def fingerprint_texts(
     """
     columns = dict(columns or {"text": "fingerprint"})
     rows = rows.drop(*(set(columns.values()) - set(columns)))
+    rows = rows.withColumns({name: decodable(name) for name in columns})
     added = [StructField(name, StringType()) for name in columns.values()]
     schema = StructType([*rows.drop(*columns).schema, *added])
     return rows.mapInArrow(partial(_fingerprint_batches, columns, min_length, sketch_size), schema)
@@ -179,7 +181,7 @@ def phrase_table(docs: DataFrame, min_length: int = 64) -> DataFrame:
 
     Group by ``name`` to find the passages that documents share. Null and empty texts have no rows.
     """
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), decodable("text")).mapInArrow(
         partial(_phrase_batches, min_length),
         "doc_id long, level int, start long, length long, name long",
     )

@@ -55,6 +55,12 @@ def test_odd_rows_are_fingerprinted_and_other_columns_pass_through(spark):
     assert fingerprint_texts(documents(spark, [])).isEmpty()
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    # A text damaged on purpose.
+    damaged = spark.sql("SELECT string(X'61FF62') AS text")
+    assert list(fingerprint_texts(damaged).first()) == fingerprints(["a\ufffdb"])
+
+
 def test_likeness_estimates_the_share_of_common_phrases(spark):
     text, other = prose("text", 2000), prose("other", 2000)
     pairs = [(text, text[:cut] + other[cut:]) for cut in (0, 4000, 9000, 14_000)]
