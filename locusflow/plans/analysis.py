@@ -1,6 +1,6 @@
 """End-to-end jobs that run several classifiers, or a download and its analysis, in one go."""
 
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,21 +115,26 @@ def full_analysis(
     raw, outputs = read_table(spark, data_dir, "raw_cells"), Outputs(spark, output_dir)
     cleaned = outputs.save("cleaned", clean(raw))
     study = Study(select_cohort(cleaned, settings.classes), settings)
+    count_ids = cache(raw.select("cellid").distinct().count)
 
     classifiers = study.fit_all(
+        count_ids,
         lambda: study.knn_shells,
         lambda: save_exploration(cleaned, study, outputs),
         lambda: outputs.save("clamp_sweep", study.clamp_curve()),
         lambda: outputs.save("fold_accuracies", study.fold_accuracies()),
     )
-    classifiers.save(outputs)
-    outputs.save("allele_shares", study.allele_shares)
-    outputs.save("knn_tuning_curve", study.knn_curve)
-    outputs.save("method_accuracies", _accuracy_per_method(study))
-    return outputs.save("summary", _summarise(raw, study, outputs))
+    saves = [
+        lambda: classifiers.save(outputs),
+        lambda: outputs.save("allele_shares", study.allele_shares),
+        lambda: outputs.save("knn_tuning_curve", study.knn_curve),
+        lambda: outputs.save("method_accuracies", _accuracy_per_method(study)),
+    ]
+    side_by_side(spark, saves)
+    return outputs.save("summary", _summarise(count_ids(), study, outputs))
 
 
-def _summarise(raw: DataFrame, study: Study, outputs: Outputs) -> DataFrame:
+def _summarise(n_ids: int, study: Study, outputs: Outputs) -> DataFrame:
     """One row of headline figures, taken from the small tables that the analysis has saved."""
     counts, methods, clamps, folds = (
         outputs.read(name)
@@ -147,7 +152,7 @@ def _summarise(raw: DataFrame, study: Study, outputs: Outputs) -> DataFrame:
         return F.lit(accuracy[method]).cast("double").alias(f"{method}_accuracy")
 
     return summarise_folds(folds, study.settings.accuracy_goal).select(
-        _row_count(raw.select("cellid").distinct()).alias("n_ids"),
+        F.lit(n_ids).cast("long").alias("n_ids"),
         *map(count_of, ("cleaned", "cohort", "train", "test")),
         accuracy_of("tree"),
         F.lit(study.best_k).alias("best_k"),
