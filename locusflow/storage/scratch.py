@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.storage.filesystem import make_transient_folder, remove_own_folder
 
-_FREE_SHUFFLES_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_OPTIONS = {
+    # Drop each query's shuffle files when it ends, and not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 
 _own_folders: dict[str, str] = {}
 
@@ -52,18 +57,29 @@ def _write_and_open(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Let a chain of stored steps need the disk of its largest only, and little off-heap memory."""
+    before = {option: spark.conf.get(option) for option in _LEAN_OPTIONS}
+    for option, value in _LEAN_OPTIONS.items():
+        spark.conf.set(option, value)
+    try:
+        yield
+    finally:
+        for option, value in before.items():
+            spark.conf.set(option, value)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function like ``stage`` whose tables are removed when the block ends.
 
-    Whatever is needed afterwards must be collected, or written with ``stage``, inside the block.
-    There Spark also drops each query's shuffle files as soon as it ends, and not at some later
-    garbage collection, so a long chain of steps needs the disk of its largest step only.
+    Whatever is needed afterwards must be collected, or written with ``stage``, inside the block,
+    which runs under ``lean_settings``.
     """
-    folder, before = scratch_path(spark, "workspace"), spark.conf.get(_FREE_SHUFFLES_OPTION)
-    spark.conf.set(_FREE_SHUFFLES_OPTION, "true")
+    folder = scratch_path(spark, "workspace")
     try:
-        yield lambda rows: _write_and_open(rows, f"{folder}/{uuid4().hex}")
+        with lean_settings(spark):
+            yield lambda rows: _write_and_open(rows, f"{folder}/{uuid4().hex}")
     finally:
-        spark.conf.set(_FREE_SHUFFLES_OPTION, before)
         remove_own_folder(spark, folder)
