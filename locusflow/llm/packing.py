@@ -24,11 +24,12 @@ from locusflow.llm.corpus import decodable, unwrap
 from locusflow.llm.tokens import Encoder, Vocabulary
 from locusflow.operators.joins import broadcast_if_small
 from locusflow.operators.ranking import number_rows
-from locusflow.storage.scratch import stage
+from locusflow.storage.scratch import lean_settings, stage
 
 # How ids are stored in the binary column ``ids``.
 ID_TYPE = np.dtype("<u4")
 _ENCODING_BYTES = 8 << 20
+_PLAN = "length long, first long, last long, copies long, first_sequence long, first_offset long"
 
 
 def best_fill(stock: Mapping[int, int], room: int) -> Counter:
@@ -113,6 +114,9 @@ def _cut(
                 "doc_tokens": totals[owners],
             }
         )
+    # The worker process lives on for other tasks, and would keep the pages of the remembered words.
+    del encoder
+    pa.default_memory_pool().release_unused()
 
 
 def cut_pieces(
@@ -140,26 +144,21 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     hot key.
     """
     keys = ["length", "doc_id", "start"]
-    stored = stage(
-        pieces.select(
-            *keys, F.monotonically_increasing_id().alias("serial"), F.struct("*").alias("doc")
+    serial = F.monotonically_increasing_id().alias("serial")
+    with lean_settings(pieces.sparkSession):
+        stored = stage(pieces.select(*keys, serial, F.struct("*").alias("doc")))
+        counts = dict(stored.groupBy("length").count().collect())
+        plan = local_table(pieces.sparkSession, _plan_rows(counts, capacity), _PLAN)
+        places = stage(
+            number_rows(stored.select(*keys, "serial"), [*keys, "serial"], "number")
+            .join(F.broadcast(plan), "length")
+            .where("number BETWEEN first AND last")
+            .selectExpr(
+                "serial",
+                "first_sequence + (number - first) DIV copies AS sequence_id",
+                "first_offset + (number - first) % copies * length AS offset",
+            )
         )
-    )
-    plan = local_table(
-        pieces.sparkSession,
-        _plan_rows(dict(stored.groupBy("length").count().collect()), capacity),
-        "length long, first long, last long, copies long, first_sequence long, first_offset long",
-    )
-    places = stage(
-        number_rows(stored.select(*keys, "serial"), [*keys, "serial"], "number")
-        .join(F.broadcast(plan), "length")
-        .where("number BETWEEN first AND last")
-        .selectExpr(
-            "serial",
-            "first_sequence + (number - first) DIV copies AS sequence_id",
-            "first_offset + (number - first) % copies * length AS offset",
-        )
-    )
     placed = stored.join(broadcast_if_small(places), "serial")
     return unwrap(placed, {name: F.col(name) for name in ("sequence_id", "offset")})
 
