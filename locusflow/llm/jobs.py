@@ -16,6 +16,7 @@ from locusflow.llm.sharding import ShardTree
 from locusflow.llm.simhash import near_duplicate_groups
 from locusflow.llm.tokens import Vocabulary
 
+# DuckDB has no CRC-32, so the table document_split must say which doc_id is held_out.
 WORD_FREQUENCY_SCORES_SQL = r"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
