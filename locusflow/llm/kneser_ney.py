@@ -32,6 +32,10 @@ from locusflow.storage.scratch import stage, workspace
 _START, _END = b" ", b""
 # For counts of one, two and more, where a text is too small to estimate the discounts.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# A token is in a loop if the phrase that it ends has also ended at one of the last few tokens. With
+# so short a reach, long texts have no greater share of such tokens than short ones.
+_LOOP_PHRASE_TOKENS = 3
+_LOOP_REACH = 16
 
 
 def _padded_tokens(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,15 +52,28 @@ def _emit_ngrams(words: list[str], batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch({"language": languages[starts], **columns})
 
 
+def _count_looped(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many tokens of each text are in a loop, given the tokens of all texts end to end."""
+    whole = positions_within(sizes) >= _LOOP_PHRASE_TOKENS - 1
+    phrases = ngram_keys(hashes, _LOOP_PHRASE_TOKENS)[-1, whole]
+    owners = np.repeat(np.arange(len(sizes)), sizes)[whole]
+    looped = np.zeros(len(phrases), bool)
+    for lag in range(1, _LOOP_REACH + 1):
+        looped[lag:] |= (phrases[lag:] == phrases[:-lag]) & (owners[lag:] == owners[:-lag])
+    return np.bincount(owners[looped], minlength=len(sizes))
+
+
 def _ngrams_in(order: int, batch: pa.RecordBatch) -> Occurrences:
     """The n-grams that end at a token, and the contexts that end just before the first one."""
     hashes, sizes = _padded_tokens(batch, order)
     languages = np.repeat(batch["language"].to_numpy().view(np.uint64), sizes)
     keys = ngram_keys(hashes, order, languages).T
-    wanted = positions_within(sizes)[:, None] >= np.maximum(np.arange(order), order - 2)
+    positions = positions_within(sizes)
+    wanted = positions[:, None] >= np.maximum(np.arange(order), order - 2)
     n_tokens = sizes - (order - 1)
+    n_looped = _count_looped(hashes[positions >= order - 1], n_tokens)
     owners = np.repeat(np.arange(len(batch)), n_tokens * order + order - 1)
-    return Occurrences(keys[wanted], owners, n_tokens)
+    return Occurrences(keys[wanted], owners, {"n_tokens": n_tokens, "n_looped": n_looped})
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
@@ -154,8 +171,12 @@ class KneserNey:
             return cls(order, stage(weights), floors)
 
     def score(self, texts: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``n_tokens`` and ``perplexity``, which is null without a model."""
-        sums = sum_weights(texts, partial(_ngrams_in, self.order), self.weights, mostly_absent=True)
+        """Replace ``text`` by ``n_tokens``, the ``n_looped`` among them, and ``perplexity``.
+
+        The language's ``floor`` is added too. Without a model, it and the perplexity are null.
+        """
+        ngrams_in, tallies = partial(_ngrams_in, self.order), ("n_tokens", "n_looped")
+        sums = sum_weights(texts, ngrams_in, self.weights, tallies, mostly_absent=True)
         perplexity = F.pow(10.0, -F.col("weight") / F.col("n_tokens")) / F.col("floor")
         floored = sums.join(broadcast_if_small(self.floors), "language", "left")
-        return floored.withColumn("perplexity", perplexity).drop("weight", "floor")
+        return floored.withColumn("perplexity", perplexity).drop("weight")

@@ -104,7 +104,7 @@ def _score_words(
 
 def _tokens_in(batch: pa.RecordBatch) -> Occurrences:
     keys, sizes = hash_words([[*text.lower().split(), END] for text in utf8_texts(batch["text"])])
-    return Occurrences(keys, np.repeat(np.arange(len(batch)), sizes), sizes)
+    return Occurrences(keys, np.repeat(np.arange(len(batch)), sizes), {"n_tokens": sizes})
 
 
 def _adapt(model: UnigramModel, words: DataFrame, n_texts: int, passes: int) -> np.ndarray:

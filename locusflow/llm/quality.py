@@ -28,6 +28,9 @@ class QualityRule:
     corpus_quantile: float = 0.8
     # A language with fewer held-out documents gets no limit.
     min_held_out: int = 10
+    # An n-gram model cannot see that a text goes round in circles, and finds "of of of of" likely.
+    # So the share of a text that is in loops gets the perplexity of unknown words.
+    charge_loops: bool = True
 
     def __post_init__(self):
         if not (0 <= self.trusted_quantile <= 1 and 0 <= self.corpus_quantile <= 1):
@@ -51,6 +54,13 @@ def _assign_roles(texts: DataFrame, trusted: DataFrame, rule: QualityRule) -> Da
     return roles.select("doc_id", "language", "trains")
 
 
+def _charge_loops(scores: DataFrame, rule: QualityRule) -> DataFrame:
+    """Set the ``model_perplexity`` aside, and move ``perplexity`` towards that of unknown words."""
+    share = F.col("n_looped") / F.col("n_tokens") if rule.charge_loops else F.lit(0.0)
+    charged = F.pow("perplexity", 1 - share) / F.pow("floor", share)
+    return scores.withColumns({"model_perplexity": F.col("perplexity"), "perplexity": charged})
+
+
 def _limits(scored: DataFrame, rule: QualityRule) -> DataFrame:
     """Per language, the ``last_band`` of perplexity that passes."""
     quantile = "percentile_disc({}) WITHIN GROUP (ORDER BY {})"
@@ -74,7 +84,7 @@ def _classify(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFra
     training = matching_rows(texts, roles.where("trains").drop("trains"))
     model = KneserNey.fit(training.select("language", "text").distinct(), rule.order)
     scored = stage(
-        model.score(texts)
+        _charge_loops(model.score(texts), rule)
         .join(roles, ["doc_id", "language"], "left")
         .withColumn("band", F.ceil(_BANDS_PER_DECADE * F.log10("perplexity")))
     )
@@ -83,6 +93,8 @@ def _classify(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFra
         "doc_id",
         "lang",
         "n_tokens",
+        "n_looped",
+        "model_perplexity",
         "perplexity",
         F.pow(10.0, F.col("last_band") / _BANDS_PER_DECADE).alias("max_perplexity"),
         F.col("trains").eqNullSafe(True).alias("in_training"),
@@ -97,7 +109,8 @@ def classify_quality(
 
     ``docs`` also has a ``lang``, and ``trusted`` lists the ``doc_id``s of good documents; repeated,
     null and unknown ids in it do no harm, and a text trains only once. The other result columns are
-    ``doc_id``, ``lang``, ``n_tokens``, the language's ``max_perplexity``, and ``in_training``.
+    ``doc_id``, ``lang``, ``n_tokens``, the ``n_looped`` among them, the ``model_perplexity`` before
+    the charge for those, the language's ``max_perplexity``, and ``in_training``.
 
     A null text counts as empty, and a null language is a language of its own. What cannot be judged
     is kept: a language without trusted documents has null perplexities, and one with too few has a

@@ -5,7 +5,7 @@ bounded number, are copied to every task and looked up there. That takes most oc
 shuffle, and all hot keys with them.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -33,7 +33,8 @@ class Occurrences(NamedTuple):
     keys: np.ndarray
     # For each key, the position of its text in the batch.
     owners: np.ndarray
-    n_tokens: np.ndarray
+    # Whole numbers per text, such as ``n_tokens``, by the name of their column.
+    tallies: dict[str, np.ndarray]
 
 
 def _sum_frequent(
@@ -45,13 +46,15 @@ def _sum_frequent(
     values = dict(frequent.value)
     index = pd.Index(values.pop("key"))
     for batch in by_bytes(batches):
-        keys, owners, n_tokens = occurrences_in(batch)
+        keys, owners, tallies = occurrences_in(batch)
         if sieve is not None:
             passes = might_contain(sieve.value, keys)
             keys, owners = keys[passes], owners[passes]
         rows = index.get_indexer(keys.view(np.int64))
         found = rows >= 0
-        result = batch.drop_columns("text").append_column("n_tokens", pa.array(n_tokens))
+        result = batch.drop_columns("text")
+        for name, tally in tallies.items():
+            result = result.append_column(name, pa.array(tally, pa.int64()))
         for name, column in values.items():
             sums = np.bincount(owners[found], column[rows[found]], len(batch))
             result = result.append_column(name, pa.array(sums, pa.float64()))
@@ -77,9 +80,10 @@ def sum_weights(
     texts: DataFrame,
     occurrences_in: Callable[[pa.RecordBatch], Occurrences],
     weights: DataFrame,
+    tallies: Sequence[str] = ("n_tokens",),
     mostly_absent: bool = False,
 ) -> DataFrame:
-    """Replace each row's ``text`` by ``n_tokens`` and the sums of the weights of its n-grams.
+    """Replace each row's ``text`` by its ``tallies`` and the sums of its n-grams' weights.
 
     ``weights`` is a stored table of distinct ``key``s, each with a positive ``frequency`` and some
     double columns to be summed. A key that it lacks adds nothing. If that is so for many, set
@@ -97,7 +101,11 @@ def sum_weights(
     sieve = bloom_filter(weights) if mostly_absent else None
 
     kept = texts.drop("text").schema
-    added = ["n_tokens long", *(f"{name} double" for name in names), "rare_keys array<long>"]
+    added = [
+        *(f"{name} long" for name in tallies),
+        *(f"{name} double" for name in names),
+        "rare_keys array<long>",
+    ]
     looked_up = texts.mapInArrow(
         partial(_sum_frequent, occurrences_in, frequent, sieve),
         StructType([*kept, *StructType.fromDDL(", ".join(added))]),
@@ -112,4 +120,4 @@ def sum_weights(
         )
         totals = ((F.col(name) + F.zeroifnull(f"rare.{name}")).alias(name) for name in names)
         summed = partial_sums.join(rare_sums, "serial", "left")
-        return stage(summed.select(*kept.names, "n_tokens", *totals))
+        return stage(summed.select(*kept.names, *tallies, *totals))

@@ -77,13 +77,40 @@ def test_perplexities_equal_the_textbook_model_of_each_language(spark, order):
     )
 
 
+@pytest.mark.parametrize("charge_loops", [True, False])
+def test_tokens_in_loops_are_counted_and_charged_as_unknown(spark, charge_loops):
+    def looped(text):
+        words = (text or "").split()
+        phrases = list(zip(words, words[1:], words[2:]))
+        return sum(phrase in phrases[max(i - 16, 0) : i] for i, phrase in enumerate(phrases))
+
+    def cycles(period):
+        return " ".join(f"w{i % period}" for i in range(3 * period))
+
+    good = prose(0, 300)
+    texts = [None, "", "a a a", "a a a", "a a a a", "an " * 5000, cycles(16), cycles(17)]
+    assert [looped(text) for text in texts] == [0, 0, 0, 0, 1, 4997, 30, 0]
+    docs = documents(spark, enumerate([*texts, *[good] * 8])).coalesce(1)
+    trusted = spark.range(8, 16).toDF("doc_id")
+    verdicts = classify_quality(docs, trusted, QualityRule(order=1, charge_loops=charge_loops))
+
+    model, expected = PlainKneserNey([good], 1), []
+    for doc_id, text in enumerate(texts):
+        share, plain = charge_loops * looped(text) / len(model.ngrams(text)), model.perplexity(text)
+        charged = plain ** (1 - share) / model.probability(("unknown",)) ** share
+        expected.append((doc_id, looped(text), plain, charged))
+    columns = ["doc_id", "n_looped", "model_perplexity", "perplexity"]
+    assert_same_rows(verdicts.where("doc_id < 8").select(columns), expected)
+
+
 @pytest.fixture(scope="module")
 def verdicts(spark):
-    """Ids below 300 are trusted, those to 500 are as good, and those to 540 are made-up junk."""
+    """Ids below 300 are trusted, those to 500 are as good, and those to 550 are made-up junk."""
     rows = [(n, prose(n, 120)) for n in range(500)]
     rows += [
         (n, prose(n, 120).replace(" ", "$$$ " if n % 2 else " | ").upper()) for n in range(500, 540)
     ]
+    rows += [(n, f"{prose(n, n % 4 + 1)} " * 60) for n in range(540, 550)]
     docs = (
         documents(spark, [*rows, *ODD_ROWS])
         .union(documents(spark, [(n, prose(n, 120)[::-1]) for n in range(600, 660)], "mirror"))
@@ -101,6 +128,13 @@ def test_unseen_good_documents_stay_and_junk_goes(verdicts):
     assert not kept & set(range(500, 540))
 
 
+def test_loops_of_ordinary_words_go_although_the_model_finds_them_likely(verdicts):
+    loops = [row for row in verdicts if row.doc_id in range(540, 550)]
+    assert any(row.model_perplexity < row.max_perplexity for row in loops)
+    assert not any(row.keep for row in loops)
+    assert all(row.keep for row in verdicts if row.doc_id == 907)
+
+
 def test_training_is_bounded_and_takes_trusted_documents_only(verdicts):
     training = [row.doc_id for row in verdicts if row.in_training and row.lang == "en"]
     assert 90 <= len(training) <= 100 and max(training) < 300
@@ -120,7 +154,7 @@ def test_each_language_has_its_own_quantile_as_limit(verdicts, lang, trusted):
 
 
 def test_every_row_gets_a_verdict_and_what_cannot_be_judged_is_kept(verdicts):
-    assert len(verdicts) == 605 + len(ODD_ROWS)
+    assert len(verdicts) == 615 + len(ODD_ROWS)
     by_id = {row.doc_id: row for row in verdicts}
     assert (by_id[800].perplexity, by_id[800].keep) == (None, True)
     assert by_id[703].perplexity > 1 and by_id[703].max_perplexity is None and by_id[703].keep
