@@ -1,6 +1,7 @@
 """Array helpers for the code that runs inside tasks, which works on bounded batches."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -43,6 +44,23 @@ def utf8_texts(column: pa.Array) -> list[bytes]:
     return column.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+@contextmanager
+def lean_memory() -> Iterator[None]:
+    """Let Arrow share the allocator of NumPy, and return free pages before and after the block.
+
+    A worker process serves many tasks, and each allocator would hold on to its own peak.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    usual.release_unused()
+    shared.release_unused()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        shared.release_unused()
+
+
 def by_bytes(
     batches: Iterable[pa.RecordBatch], columns: Sequence[str] = ("text",), limit: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.literals import local_table
-from locusflow.llm.batches import by_bytes, offsets_of, positions_within
+from locusflow.llm.batches import by_bytes, lean_memory, offsets_of, positions_within
 from locusflow.llm.corpus import decodable, unwrap
 from locusflow.llm.tokens import Encoder, Vocabulary
 from locusflow.operators.joins import broadcast_if_small
@@ -28,7 +28,6 @@ from locusflow.storage.scratch import lean_settings, stage
 
 # How ids are stored in the binary column ``ids``.
 ID_TYPE = np.dtype("<u4")
-_ENCODING_BYTES = 8 << 20
 _PLAN = "length long, first long, last long, copies long, first_sequence long, first_offset long"
 
 
@@ -90,33 +89,36 @@ def _plan_rows(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int,
         sequence += repeats
 
 
+def _pieces(batch: pa.RecordBatch, encoder: Encoder, capacity: int, end_id: int) -> pa.RecordBatch:
+    ids, offsets = encoder.encode(batch["text"])
+    ids = np.insert(ids.astype(ID_TYPE, copy=False), offsets[1:], end_id)
+    totals = np.diff(offsets).astype(np.int64) + 1
+    n_pieces = -(-totals // capacity)
+    owners = np.repeat(np.arange(len(batch)), n_pieces)
+    starts = positions_within(n_pieces) * capacity
+    lengths = np.minimum(totals[owners] - starts, capacity)
+    bounds = offsets_of(lengths * ID_TYPE.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(owners),
+            "start": starts,
+            "length": lengths,
+            "ids": pa.Array.from_buffers(pa.binary(), len(owners), buffers),
+            "doc_tokens": totals[owners],
+        }
+    )
+
+
 def _cut(
     vocabulary: Vocabulary, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
-    for batch in by_bytes(batches, limit=_ENCODING_BYTES):
-        encoder = encoder or Encoder(vocabulary)
-        ids, offsets = encoder.encode(batch["text"])
-        ids = np.insert(ids.astype(ID_TYPE, copy=False), offsets[1:], end_id)
-        totals = np.diff(offsets).astype(np.int64) + 1
-        n_pieces = -(-totals // capacity)
-        owners = np.repeat(np.arange(len(batch)), n_pieces)
-        starts = positions_within(n_pieces) * capacity
-        lengths = np.minimum(totals[owners] - starts, capacity)
-        bounds = offsets_of(lengths * ID_TYPE.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(owners),
-                "start": starts,
-                "length": lengths,
-                "ids": pa.Array.from_buffers(pa.binary(), len(owners), buffers),
-                "doc_tokens": totals[owners],
-            }
-        )
-    # The worker process lives on for other tasks, and would keep the pages of the remembered words.
-    del encoder
-    pa.default_memory_pool().release_unused()
+    with lean_memory():
+        encoder = None
+        for batch in by_bytes(batches):
+            encoder = encoder or Encoder(vocabulary)
+            yield _pieces(batch, encoder, capacity, end_id)
+        del encoder
 
 
 def cut_pieces(

@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 
 from locusflow.llm.batches import by_bytes, offsets_of
 
-_MAX_REMEMBERED_WORDS = 1 << 21
-_MAX_REMEMBERED_STEMS = 1 << 17
+_MAX_REMEMBERED_WORDS = 1 << 19
+_MAX_REMEMBERED_STEMS = 1 << 14
 _BYTES_AT_ONCE = 1 << 16
 
 # Most words are letters of Latin-1, perhaps with punctuation after them.
@@ -29,8 +29,8 @@ class Vocabulary:
 
     definition: str
     # Set this if the tokenizer drops white space, never looks across it, and takes a run of letters
-    # apart from the punctuation after it. Each distinct word is then tokenized once per task, which
-    # gives the same ids several times as fast.
+    # apart from the punctuation after it. A task then remembers the ids of frequent words, which
+    # gives the same result several times as fast.
     wordwise: bool = False
 
     @classmethod
@@ -69,9 +69,6 @@ class Encoder:
         self._spelling = [self._as_model_sees(chr(code)) for code in range(256)]
         tokenize, remember = self._tokenizer.model.tokenize, lru_cache(_MAX_REMEMBERED_STEMS)
         self._merge = remember(lambda run: _packed([token.id for token in tokenize(run)]))
-        self._forget()
-
-    def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -94,8 +91,13 @@ class Encoder:
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         if len(self._words) > _MAX_REMEMBERED_WORDS:
-            self._forget()
-        rows = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            older = slice(_MAX_REMEMBERED_WORDS // 2)
+            self._words, self._word_ids = self._words[older], self._word_ids[older]
+        # The hash table is built of the batch's words, which are far fewer than those remembered.
+        places = pc.index_in(self._words, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new = distinct.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])

@@ -106,3 +106,12 @@ def test_pieces_of_one_length_fill_sequences_evenly(spark):
 def test_a_piece_longer_than_a_sequence_is_refused():
     with pytest.raises(ValueError, match="1 to 8 tokens"):
         list(plan_sequences({9: 1}, 8))
+
+
+@pytest.mark.parametrize("max_words", [0, 50])
+def test_forgetting_words_does_not_change_the_ids(monkeypatch, max_words):
+    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_WORDS", max_words)
+    encoder = Encoder(training_vocabulary())
+    for text in [*(prose(n % 4, 80) for n in range(8)), "", None, prose(0, 80)]:
+        ids, _ = encoder.encode(pa.array([text], pa.string()))
+        assert ids.tobytes() == encoder.ids_of_text(text or "")
