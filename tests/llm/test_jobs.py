@@ -106,7 +106,7 @@ def test_verdicts_agree_with_labels_that_the_model_has_not_seen(spark, medium_di
     verdicts = jobs.quality_verdicts(spark, medium_dir).where("NOT in_training")
     labelled = verdicts.join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
-    assert kept[1] > 0.98 and kept[0] < 0.25
+    assert kept[1] > 0.98 and kept[0] < 0.1
 
 
 def test_only_undisputed_good_labels_are_trusted(spark, tmp_path):
