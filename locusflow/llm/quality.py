@@ -22,10 +22,9 @@ class QualityRule:
     # Per language, about half of the trusted documents train the model, but never more than this.
     # All other trusted documents are held out, and show what perplexities good text has.
     max_training_documents: int = 2000
-    # The limit lets this share of the language's held-out trusted documents pass,
+    # The limit lets this share of the language's held-out trusted documents pass. No other
+    # document has a say in it, so junk cannot raise it, however much there is.
     trusted_quantile: float = 0.995
-    # and at least this share of all its documents, in case the trusted ones are not typical.
-    corpus_quantile: float = 0.8
     # A language with fewer held-out documents gets no limit.
     min_held_out: int = 10
     # An n-gram model cannot see that a text goes round in circles, and finds "of of of of" likely.
@@ -33,8 +32,8 @@ class QualityRule:
     charge_loops: bool = True
 
     def __post_init__(self):
-        if not (0 <= self.trusted_quantile <= 1 and 0 <= self.corpus_quantile <= 1):
-            raise ValueError("quantiles must lie between 0 and 1")
+        if not 0 <= self.trusted_quantile <= 1:
+            raise ValueError("trusted_quantile must lie between 0 and 1")
 
 
 def _assign_roles(texts: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame:
@@ -63,13 +62,10 @@ def _charge_loops(scores: DataFrame, rule: QualityRule) -> DataFrame:
 
 def _limits(scored: DataFrame, rule: QualityRule) -> DataFrame:
     """Per language, the ``last_band`` of perplexity that passes."""
-    quantile = "percentile_disc({}) WITHIN GROUP (ORDER BY {})"
-    limit = F.greatest(
-        F.expr(quantile.format(rule.trusted_quantile, "if(NOT trains, band, NULL)")),
-        F.expr(quantile.format(rule.corpus_quantile, "band")),
-    )
-    is_founded = F.count_if(~F.col("trains")) >= rule.min_held_out
-    return scored.groupBy("language").agg(F.when(is_founded, limit).alias("last_band"))
+    limit = F.expr(f"percentile_disc({rule.trusted_quantile}) WITHIN GROUP (ORDER BY band)")
+    is_founded = F.count("*") >= rule.min_held_out
+    held_out = scored.where("NOT trains")
+    return held_out.groupBy("language").agg(F.when(is_founded, limit).alias("last_band"))
 
 
 def _classify(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame:

@@ -147,12 +147,26 @@ def test_each_language_has_its_own_quantile_as_limit(verdicts, lang, trusted):
 
     rows = [row for row in verdicts if row.lang == lang]
     held_out = [row.perplexity for row in rows if row.doc_id in trusted and not row.in_training]
-    exact = max(quantile(held_out, 0.995), quantile([row.perplexity for row in rows], 0.8))
+    exact = quantile(held_out, 0.995)
     for row in rows:
         assert exact <= row.max_perplexity < exact * 1.003
         assert row.keep == (row.perplexity <= row.max_perplexity)
 
 
+def test_junk_goes_even_if_it_is_a_third_of_its_language(spark):
+    # The junk is made up for the test: one text many times over, and many texts of one kind.
+    def junk(seed):
+        return prose(seed, 120).upper().replace(" ", " | ")
+
+    good = [(n, prose(n, 120)) for n in range(100)]
+    docs = documents(spark, good + [(n, junk(0)) for n in range(100, 150)], "copies").union(
+        documents(spark, good + [(n, junk(n)) for n in range(100, 150)], "source")
+    )
+    rows = classify_quality(docs, spark.range(100).toDF("doc_id")).collect()
+    for lang in ("copies", "source"):
+        assert {row.doc_id for row in rows if row.lang == lang and row.keep} == set(range(100))
+
+
 def test_every_row_gets_a_verdict_and_what_cannot_be_judged_is_kept(verdicts):
     assert len(verdicts) == 615 + len(ODD_ROWS)
     by_id = {row.doc_id: row for row in verdicts}
