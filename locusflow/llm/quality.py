@@ -12,6 +12,8 @@ from locusflow.storage.scratch import stage
 
 # Quantiles are read from exact counts per band of perplexity; the bands are 0.23 % wide.
 _BANDS_PER_DECADE = 1000
+# Stands in for a language's hash as the key of the model that is pooled from all languages.
+_POOL = -1
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,8 @@ class QualityRule:
     # The limit lets this share of the language's held-out trusted documents pass. No other
     # document has a say in it, so junk cannot raise it, however much there is.
     trusted_quantile: float = 0.995
-    # A language with fewer held-out documents gets no limit.
+    # A language with fewer held-out documents is judged by a model pooled from all languages. Each
+    # gives it this many training documents at most, so that large ones do not drown out small ones.
     min_held_out: int = 10
     # An n-gram model cannot see that a text goes round in circles, and finds "of of of of" likely.
     # So the share of a text that is in loops gets the perplexity of unknown words.
@@ -48,9 +51,38 @@ def _assign_roles(texts: DataFrame, trusted: DataFrame, rule: QualityRule) -> Da
     half = F.ceil(F.sum("count").over(Window.partitionBy("language")) / 2)
     so_far = F.sum("count").over(Window.partitionBy("language").orderBy("band"))
     trains = so_far <= F.least(half, F.lit(rule.max_training_documents))
-    bands = stage(banded.groupBy("language", "band").count().withColumn("trains", trains))
+    uses = {"trains": trains, "trains_pool": trains & (so_far <= rule.min_held_out)}
+    bands = stage(banded.groupBy("language", "band").count().withColumns(uses))
     roles = banded.join(broadcast_if_small(bands), ["language", "band"])
-    return roles.select("doc_id", "language", "trains")
+    return roles.select("doc_id", "language", *uses)
+
+
+def _assign_models(
+    texts: DataFrame, roles: DataFrame, rule: QualityRule
+) -> tuple[DataFrame, DataFrame]:
+    """The texts to train on and those to score, with the key of their model as ``language``.
+
+    Languages with few trusted documents go to the pool. The held-out texts of the others are then
+    scored there too, as ``lent`` copies that serve only to set its limit.
+    """
+
+    def having(rows: DataFrame, role: str) -> DataFrame:
+        return matching_rows(rows, roles.where(role).select("doc_id", "language"))
+
+    def in_pool(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("language", F.lit(_POOL).cast("long"))
+
+    sizes = roles.groupBy("language").agg(F.count_if(~F.col("trains")).alias("held_out"))
+    scarce = stage(sizes.where(F.col("held_out") < rule.min_held_out).select("language"))
+    texts = texts.withColumn("lent", F.lit(False))
+    if scarce.isEmpty():
+        return having(texts, "trains"), texts
+    ample = texts.join(broadcast_if_small(scarce), "language", "left_anti")
+    lent = having(ample, "NOT trains").withColumn("lent", F.lit(True))
+    return (
+        having(ample, "trains").unionByName(in_pool(having(texts, "trains_pool"))),
+        ample.unionByName(in_pool(matching_rows(texts, scarce).unionByName(lent))),
+    )
 
 
 def _charge_loops(scores: DataFrame, rule: QualityRule) -> DataFrame:
@@ -60,12 +92,23 @@ def _charge_loops(scores: DataFrame, rule: QualityRule) -> DataFrame:
     return scores.withColumns({"model_perplexity": F.col("perplexity"), "perplexity": charged})
 
 
-def _limits(scored: DataFrame, rule: QualityRule) -> DataFrame:
-    """Per language, the ``last_band`` of perplexity that passes."""
+def _with_limits(scored: DataFrame, rule: QualityRule) -> DataFrame:
+    """Add the ``last_band`` of perplexity that passes, and leave out the lent copies.
+
+    A pooled language gets the pool's quantile, or that of its own held-out documents if it is
+    higher, since the model may know the language less well than the others.
+    """
     limit = F.expr(f"percentile_disc({rule.trusted_quantile}) WITHIN GROUP (ORDER BY band)")
-    is_founded = F.count("*") >= rule.min_held_out
     held_out = scored.where("NOT trains")
-    return held_out.groupBy("language").agg(F.when(is_founded, limit).alias("last_band"))
+    is_founded = F.count("*") >= rule.min_held_out
+    pool_band = F.lit(held_out.where("pooled").agg(F.when(is_founded, limit)).first()[0])
+    own = stage(held_out.where("NOT lent").groupBy("language").agg(limit.alias("own_band")))
+    pooled_band = F.when(pool_band.isNotNull(), F.greatest("own_band", pool_band))
+    return (
+        scored.where("NOT lent")
+        .join(broadcast_if_small(own), "language", "left")
+        .withColumn("last_band", F.when(F.col("pooled"), pooled_band).otherwise(F.col("own_band")))
+    )
 
 
 def _classify(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame:
@@ -77,14 +120,15 @@ def _classify(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFra
         "text",
     )
     roles = _assign_roles(texts, trusted, rule)
-    training = matching_rows(texts, roles.where("trains").drop("trains"))
+    training, asked = _assign_models(texts, roles, rule)
     model = KneserNey.fit(training.select("language", "text").distinct(), rule.order)
     scored = stage(
-        _charge_loops(model.score(texts), rule)
-        .join(roles, ["doc_id", "language"], "left")
+        _charge_loops(model.score(asked), rule)
+        .withColumns({"pooled": F.col("language") == _POOL, "language": F.xxhash64("lang")})
+        .join(roles.drop("trains_pool"), ["doc_id", "language"], "left")
         .withColumn("band", F.ceil(_BANDS_PER_DECADE * F.log10("perplexity")))
     )
-    return scored.join(broadcast_if_small(stage(_limits(scored, rule))), "language", "left").select(
+    return _with_limits(scored, rule).select(
         *IDENTITY,
         "doc_id",
         "lang",
@@ -108,9 +152,11 @@ def classify_quality(
     ``doc_id``, ``lang``, ``n_tokens``, the ``n_looped`` among them, the ``model_perplexity`` before
     the charge for those, the language's ``max_perplexity``, and ``in_training``.
 
-    A null text counts as empty, and a null language is a language of its own. What cannot be judged
-    is kept: a language without trusted documents has null perplexities, and one with too few has a
-    null limit. Documents that tie at the limit are all kept.
+    A null text counts as empty, and a null language is a language of its own. A language with few
+    trusted documents is judged by a model and a limit that are pooled from all languages. What
+    cannot be judged is kept, with a null limit: a language without any trusted document, whose good
+    text no model can tell from junk, and a corpus with too few in all its languages together.
+    Documents that tie at the limit are all kept.
     """
     return _classify(docs, trusted, rule).drop(*IDENTITY)
 

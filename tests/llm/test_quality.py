@@ -167,10 +167,24 @@ def test_junk_goes_even_if_it_is_a_third_of_its_language(spark):
         assert {row.doc_id for row in rows if row.lang == lang and row.keep} == set(range(100))
 
 
+def test_a_language_with_few_trusted_documents_is_judged_by_the_pool(spark):
+    good = [(n, prose(n, 120)[::-1]) for n in range(100, 140)]
+    # The junk is made up for the test.
+    junk = [(n, prose(n, 120).upper().replace(" ", " | ")) for n in range(140, 160)]
+    docs = documents(spark, [(n, prose(n, 120)) for n in range(100)]).union(
+        documents(spark, good + junk, "mirror")
+    )
+    rows = classify_quality(docs, spark.range(112).toDF("doc_id")).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(160))
+    kept = {row.doc_id for row in rows if row.keep}
+    assert not kept & set(range(140, 160))
+    assert kept >= set(range(112)) and len(kept & set(range(112, 140))) >= 21
+
+
 def test_every_row_gets_a_verdict_and_what_cannot_be_judged_is_kept(verdicts):
     assert len(verdicts) == 615 + len(ODD_ROWS)
     by_id = {row.doc_id: row for row in verdicts}
     assert (by_id[800].perplexity, by_id[800].keep) == (None, True)
-    assert by_id[703].perplexity > 1 and by_id[703].max_perplexity is None and by_id[703].keep
+    assert 1 < by_id[703].perplexity <= by_id[703].max_perplexity and by_id[703].keep
     assert by_id[900].perplexity == by_id[901].perplexity == by_id[902].perplexity
     assert (by_id[900].n_tokens, by_id[907].n_tokens) == (1, 70_001)
