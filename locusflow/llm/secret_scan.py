@@ -80,8 +80,11 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     return found.select("doc_id", start, "candidate", "before", "after", "path")
 
 
-def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> DataFrame:
-    """Up to ``size`` words of 4 to 8 letters: those in the most documents, and in two at least."""
+def corpus_dictionary(docs: DataFrame, size: int | None = None) -> DataFrame:
+    """Every word of 4 to 8 letters that is in two documents or more.
+
+    If a ``size`` is given, there are at most that many: those in the most documents.
+    """
     pattern = F.lit(rf"\b[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+\b")
     words = F.array_distinct(F.regexp_extract_all("text", pattern, 0))
     counts = stage(
@@ -90,7 +93,9 @@ def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> DataFrame:
         .agg(F.count("word").alias("documents"))
         .where("documents > 1")
     )
-    return counts.where(in_top_bands(counts, F.col("documents"), size)).select("word")
+    if size is not None:
+        counts = counts.where(in_top_bands(counts, F.col("documents"), size))
+    return counts.select("word")
 
 
 def _covered_characters(findings: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import string
+from itertools import product
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -92,6 +93,16 @@ def test_the_dictionary_counts_documents(spark):
     assert_same_rows(corpus_dictionary(docs, size=1), [("thrice",)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_rare_words_of_a_large_vocabulary_count_as_words(spark):
+    words = ["".join(letters) for letters in product("abcdefghijklm", repeat=4)]
+    text = " ".join([*words, "common"])
+    whole = corpus_dictionary(documents(spark, [(1, text), (2, text), (3, "common once")]))
+    assert whole.count() == len(words) + 1 == 28_562
+    findings = local_table(spark, [("mmmm-once", "", "", "", False)], FINDINGS)
+    assert with_features(findings, whole).first().dictionary_coverage == 4 / 9
+
+
 def test_the_sql_trees_vote_like_the_fitted_forest(spark):
     rows = spark.range(0, 500, 1, 1).selectExpr(
         "double(id % 17) AS a", "double(id % 23) AS b", "double(hash(id) % 9 + a > b) AS label"
