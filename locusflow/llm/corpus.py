@@ -19,6 +19,7 @@ TABLES = {
     "labels": ("doc_id", "quality", "toxic"),
     "benchmark": ("item_id", "text"),
     "conversations": ("conv_id", "turn", "role", "text"),
+    "embeddings": ("vec_id", "embedding"),
 }
 IDENTITY = ["doc_order", "text_hash"]
 
@@ -35,9 +36,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it has a dot in it."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def group_key(value: Column, nulls_last: bool = False) -> Column:
+    """A text that is never null, and joins and sorts like the text ``value`` with null as a value."""
+    return F.coalesce(F.concat(F.lit("+"), value), F.lit("-" if nulls_last else ""))
+
+
 def decodable(name: str) -> Column:
     """A text column with U+FFFD for any bytes that are not UTF-8, on which Python would fail."""
-    return F.make_valid_utf8(name).alias(name)
+    return F.make_valid_utf8(column_named(name)).alias(name)
 
 
 def identity() -> list[Column]:

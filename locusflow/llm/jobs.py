@@ -6,10 +6,12 @@ The SQL constants state in plain DuckDB SQL what some of the jobs return; the te
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from locusflow.llm.clustering import Clustering
 from locusflow.llm.corpus import read_corpus_table, tokenizer_file
 from locusflow.llm.decontamination import benchmark_overlap
 from locusflow.llm.likelihood import UnigramModel, score_documents
 from locusflow.llm.lines import drop_repeated_lines
+from locusflow.llm.mixing import Mix, MixRule, weights_in_turn
 from locusflow.llm.packing import cut_pieces, place_pieces
 from locusflow.llm.quality import classify_quality
 from locusflow.llm.sharding import ShardTree
@@ -160,3 +162,28 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its perplexity under a model of the trusted documents, and a verdict."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return classify_quality(docs, trusted_ids(spark, data_dir))
+
+
+def mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how many words of every document a mix of one and a half times the corpus takes.
+
+    The sources weigh 3, 1 and 2 in turn, and none is taken more than twice.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return Mix.plan(docs, weights_in_turn([3, 1, 2]), MixRule(budget=1.5, max_epochs=2)).usage()
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every usable embedding into one of eight clusters, with inertias and centroid digests."""
+    clustering = Clustering.fit(read_corpus_table(spark, data_dir, "embeddings"))
+    clusters = clustering.cluster_table()
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    figures = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        clusters.agg(F.try_sum("inertia")).scalar().alias("inertia"),
+        F.sha2(components, 256).alias("centroid_sha256"),
+    )
+    return clustering.assignments.join(F.broadcast(figures), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
