@@ -1,6 +1,7 @@
 """The jobs and the pipeline on whole data folders."""
 
 import zlib
+from hashlib import sha256
 
 import duckdb
 import numpy as np
@@ -12,11 +13,14 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from locusflow.functions.literals import local_table
 from locusflow.llm import jobs
+from locusflow.llm.clustering import ClusterRule
 from locusflow.llm.corpus import TABLES
 from locusflow.llm.packing import ID_TYPE
 from locusflow.llm.simhash import simhash
 from locusflow.storage.scratch import stage
 from tests.llm.support import ODD_ROWS, assert_keeps_columns, documents, prose
+from tests.llm.test_clustering import plain_clustering
+from tests.llm.test_mixing import plain_targets, size_of
 from tests.plain_python import read_rows
 from tests.support import assert_same_rows
 
@@ -109,6 +113,25 @@ def test_verdicts_agree_with_labels_that_the_model_has_not_seen(spark, medium_di
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
+def test_the_mix_meets_the_targets_of_plain_arithmetic(spark, small_dir):
+    rows = [(row["doc_id"], row["text"], row["source"]) for row in read_rows(small_dir, "documents")]
+    sizes, targets = plain_targets(rows)
+    usage = {row.doc_id: row for row in jobs.mix_usage(spark, small_dir).collect()}
+    expected = [(i, size_of(text), sizes[source], float(targets[source])) for i, text, source in rows]
+    assert_same_rows([row[:4] for row in usage.values()], expected)
+    for source, target in targets.items():
+        assert abs(sum(usage[row[0]].taken for row in rows if row[2] == source) - target) <= 0.5
+
+
+def test_the_clusters_equal_those_of_plain_k_means(spark, small_dir):
+    rows = [(row["vec_id"], row["embedding"]) for row in read_rows(small_dir, "embeddings")]
+    centroids, assigned = plain_clustering(rows, ClusterRule(8, 10, 64, 1024, seed=3))
+    inertias = [sum(d for _, own, d in assigned if own == cluster) for cluster in range(8)]
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    expected = [(*row, inertias[row[1]], sum(inertias), digests[row[1]]) for row in assigned]
+    assert_same_rows(jobs.embedding_clusters(spark, small_dir), expected)
+
+
 def test_only_undisputed_good_labels_are_trusted(spark, tmp_path):
     labels = [(1, 1, 0), (1, 1, 0), (2, 1, None), (3, 1, 1), (4, None, 0), (5, 1, 0), (5, 0, 0)]
     folder = write_corpus(spark, tmp_path, [], labels, [])
