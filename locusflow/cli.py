@@ -10,7 +10,7 @@ from locusflow.plans.catalog import JOBS
 from locusflow.session import build_session
 from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.saved import Outputs
-from locusflow.sources.service import FetchPolicy, HttpFetcher
+from locusflow.sources.service import FetchPolicy, HttpFetcher, ServiceTransport
 
 _Options = TypeVar("_Options", Settings, FetchPolicy)
 
@@ -39,16 +39,17 @@ def _job_arguments(options: argparse.Namespace) -> dict[str, object]:
     """The optional arguments for the chosen job. Raises ``ValueError`` if they do not fit it."""
     accepted = inspect.signature(JOBS[options.job]).parameters
     arguments = {}
-    if "policy" in accepted:
-        arguments["policy"] = _changed(FetchPolicy(), options.set or [])
+    if policy := accepted.get("policy"):
+        usual = FetchPolicy() if policy.default is policy.empty else policy.default
+        arguments["policy"] = _changed(usual, options.set or [])
     elif options.set:
         if "settings" not in accepted:
             raise ValueError(f"{options.job} has no settings")
         arguments["settings"] = parse_settings(options.set)
-    if "fetcher" in accepted:
+    if "transport" in accepted:
         if not options.service_url:
             raise ValueError(f"{options.job} needs --service-url")
-        arguments["fetcher"] = HttpFetcher(options.service_url)
+        arguments["transport"] = ServiceTransport(HttpFetcher(options.service_url))
     if "output_dir" in accepted:
         arguments["output_dir"] = options.output
     return arguments

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from locusflow.operators.listings import walk_listings
 from locusflow.operators.merging import merge_raw_rows
 from locusflow.schema import RAW_COLUMNS, RAW_VALUES
+from locusflow.sources.downloads import Transport, download_outstanding
 from locusflow.sources.index_pages import (
     FIRST_REQUEST,
     audit_pages,
@@ -13,6 +14,7 @@ from locusflow.sources.index_pages import (
     listed_ids,
     parse_pages,
 )
+from locusflow.sources.recording import UNTIL_FINISHED, RecordedTransport
 from locusflow.sources.responses import (
     flatten_responses,
     latest_records,
@@ -20,7 +22,7 @@ from locusflow.sources.responses import (
     unusable_responses,
 )
 from locusflow.sources.saved import Outputs, SavedRawCsv, SavedTable
-from locusflow.sources.service import Fetcher, FetchPolicy, download_outstanding
+from locusflow.sources.service import FetchPolicy
 from locusflow.sources.tables import read_table
 from locusflow.storage.scratch import stage
 
@@ -68,18 +70,37 @@ def fetch_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_live_records(
     spark: SparkSession,
     data_dir: str,
-    fetcher: Fetcher,
+    transport: Transport,
     output_dir: str | None = None,
     policy: FetchPolicy = FetchPolicy(),
 ) -> DataFrame:
     """Download the record of every listed id from a service, in parallel and resumably.
 
-    Responses are appended to the table ``responses``, and a rerun asks only for the ids that have
-    no usable one yet. The result has the columns of ``fetch_records``.
+    Responses are appended to the table ``responses``, and a rerun asks only for the ids that it
+    leaves unfinished. The result has the columns of ``fetch_records``.
     """
     ids = stage(listed_ids(_pages(spark, data_dir)))
-    log = download_outstanding(ids, fetcher, Outputs(spark, output_dir).table("responses"), policy)
-    return look_up_records(ids, log)
+    log = Outputs(spark, output_dir).table("responses")
+    logged = download_outstanding(ids, transport, log, policy)
+    return look_up_records(ids, logged.dropna(subset="fetch_id").drop("error"))
+
+
+def download_records(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: FetchPolicy = UNTIL_FINISHED,
+) -> DataFrame:
+    """Replay the download of every listed id from recorded responses, and return its request log.
+
+    This is the download of ``fetch_live_records``, with its instalments, retries and restarts, and
+    shows how many requests each id costs. An id is asked for until it gets a usable record or the
+    recording has ``no_answer`` left. The result is read from the saved table ``responses``.
+    """
+    ids, log = listed_ids(_pages(spark, data_dir)), Outputs(spark, output_dir).table("responses")
+    logged = download_outstanding(ids, RecordedTransport(_responses(spark, data_dir)), log, policy)
+    flattened = flatten_responses(logged.withColumnRenamed("error", "outcome"))
+    return flattened.selectExpr("cellid", "attempt", "fetch_id", "outcome AS error", *RAW_VALUES)
 
 
 def download_raw_table(

@@ -1,6 +1,6 @@
 """The log of record requests: one JSON record, or one failure, per attempt."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.barriers import compute_once
@@ -21,6 +21,20 @@ RECORD_SCHEMA = """struct<
 RESPONSE_ORDER = ("fetched_at", "fetch_id")
 
 
+def _parse(responses: DataFrame) -> tuple[DataFrame, Column]:
+    """The responses with their parsed ``document``, and what is wrong with each."""
+    succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
+    is_own_record = id_text(F.col("document.cellid")) == F.col("cellid")
+    error = F.when(~succeeded, "http").when(is_own_record, None).otherwise("malformed")
+    return with_document(responses, F.when(succeeded, F.col("body")), RECORD_SCHEMA), error
+
+
+def with_errors(responses: DataFrame) -> DataFrame:
+    """Add the ``error`` of ``flatten_responses``, and leave all else as it is."""
+    parsed, error = _parse(responses)
+    return compute_once(parsed, {"error": error}).drop("document")
+
+
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """Add ``error``, the ancestry and the first two alleles of each locus to every response.
 
@@ -28,11 +42,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     the id that was asked for, and null for a usable response. Only usable responses have values,
     and only the others keep their body. Repeated rows stay repeated, so this also suits streams.
     """
-    succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
-    is_own_record = id_text(F.col("document.cellid")) == F.col("cellid")
-    error = F.when(~succeeded, "http").when(is_own_record, None).otherwise("malformed")
-
-    parsed = with_document(responses, F.when(succeeded, F.col("body")), RECORD_SCHEMA)
+    parsed, error = _parse(responses)
     members = {"ancestry": "source.ancestry", **{locus: f"typing.{locus}" for locus in LOCUS_SLOTS}}
     lists = {name: text_list(F.col(f"document.{path}")) for name, path in members.items()}
 

@@ -1,4 +1,4 @@
-"""Parallel, resumable download of records from a remote service.
+"""Asking a remote service for records, in parallel.
 
 The fetching code travels with the tasks, so the package need not be installed on executors.
 """
@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote
@@ -17,13 +18,10 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from locusflow.operators.ranking import number_rows
-from locusflow.sources.responses import HTTP_OK, flatten_responses, usable_records
-from locusflow.sources.saved import SavedTable
-from locusflow.storage.scratch import stage
+from locusflow.sources.responses import HTTP_OK
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,20 +31,12 @@ Fetcher = Callable[[str], tuple[int, str]]
 _TRANSIENT_STATUSES = frozenset({None, 408, 429, 500, 502, 503, 504})
 _ANSWER_SCHEMA = pa.schema(
     {
-        "cellid": pa.string(),
         "fetched_at": pa.timestamp("us", "UTC"),
         "http_status": pa.int32(),
         "body": pa.string(),
     }
 )
 
-# A fetch_id is the version of the log's write, followed by this many bits of Spark's row serial.
-# That serial has 33 bits for the row, which leaves the rest for the task.
-_SERIAL_BITS = 46
-_MAX_TASKS = 2 ** (_SERIAL_BITS - 33)
-
-_FIRST_REQUESTS_PER_CONNECTION = 4
-
 
 @dataclass(frozen=True)
 class HttpFetcher:
@@ -72,8 +62,9 @@ class FetchPolicy:
     Attributes:
         tasks: The number of Spark tasks that fetch at once.
         connections: Open requests per task. The service sees at most ``tasks * connections``.
-        tries: How often an id is asked for while the service times out or is overloaded.
+        tries: How often one attempt is sent while the service times out or is overloaded.
         pause_seconds: The wait before the second try. It doubles with every further one.
+        attempts: How many failures of an id are logged before it is left to the next run.
         commit_seconds: About how long the fetching may go on before its responses are saved.
     """
 
@@ -81,13 +72,12 @@ class FetchPolicy:
     connections: int = 4
     tries: int = 3
     pause_seconds: float = 1.0
+    attempts: int = 1
     commit_seconds: float = 120.0
 
     def __post_init__(self) -> None:
-        if min(self.tasks, self.connections, self.tries, self.commit_seconds) <= 0:
-            raise ValueError("tasks, connections, tries and commit_seconds must be positive")
-        if self.tasks > _MAX_TASKS:
-            raise ValueError(f"at most {_MAX_TASKS} tasks can fetch at once")
+        if min(self.tasks, self.connections, self.tries, self.attempts, self.commit_seconds) <= 0:
+            raise ValueError("all of a policy but pause_seconds must be positive")
 
 
 def _ask(fetcher: Fetcher, policy: FetchPolicy, cellid: str) -> dict[str, object]:
@@ -100,57 +90,28 @@ def _ask(fetcher: Fetcher, policy: FetchPolicy, cellid: str) -> dict[str, object
             status, body = None, None
         if status not in _TRANSIENT_STATUSES:
             break
-    return {"cellid": cellid, "fetched_at": datetime.now(UTC), "http_status": status, "body": body}
+    return {"fetched_at": datetime.now(UTC), "http_status": status, "body": body}
 
 
 def fetch_responses(ids: DataFrame, fetcher: Fetcher, policy: FetchPolicy) -> DataFrame:
-    """Ask for every id and keep the last answer, failed or not. A timeout has no status."""
+    """Ask for every row's ``cellid`` and add the last answer. A timeout has no status."""
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(policy.connections) as pool:
             for batch in batches:
-                cellids = batch["cellid"].to_pylist()
-                answers = pool.map(lambda cellid: _ask(fetcher, policy, cellid), cellids)
-                yield pa.RecordBatch.from_pylist(list(answers), _ANSWER_SCHEMA)
+                asked = pool.map(partial(_ask, fetcher, policy), batch["cellid"].to_pylist())
+                answers = pa.RecordBatch.from_pylist(list(asked), _ANSWER_SCHEMA)
+                yield pa.record_batch([*batch.columns, *answers.columns], schema.names)
 
-    spread = ids.select("cellid").repartition(policy.tasks, "cellid")
-    return spread.mapInArrow(fetch_batches, from_arrow_schema(_ANSWER_SCHEMA))
+    schema = StructType([*ids.schema, *from_arrow_schema(_ANSWER_SCHEMA)])
+    return ids.repartition(policy.tasks, "cellid").mapInArrow(fetch_batches, schema)
 
 
-def download_outstanding(
-    ids: DataFrame, fetcher: Fetcher, log: SavedTable, policy: FetchPolicy
-) -> DataFrame:
-    """Fetch those of the distinct ``ids`` that have no usable response in ``log`` yet.
+@dataclass(frozen=True)
+class ServiceTransport:
+    """Carries the requests of a download to a service, one attempt per id at a time."""
 
-    The responses are appended to the log in instalments, so running this again after a stop, or
-    after failures, asks only for what is still missing. Returns the whole log, which has the
-    columns of the ``cell_responses`` table.
+    fetcher: Fetcher
 
-    Instalments start small and double until they take ``commit_seconds``. A stop thus loses about
-    that much work at most, and never much more than half of it, however fast the service is.
-    """
-    if log.versions():
-        obtained = usable_records(flatten_responses(log.read())).select("cellid")
-        ids = ids.join(obtained, "cellid", "left_anti")
-    # The files are sorted by number, so each instalment skips the row groups of all the others.
-    scheduled = stage(number_rows(stage(ids), ["cellid"], "number"))
-    outstanding, done = scheduled.count(), 0
-    size = smallest = _FIRST_REQUESTS_PER_CONNECTION * policy.tasks * policy.connections
-
-    while done < outstanding or not log.versions():
-        started, version = time.monotonic(), log.version() + 1
-        due = scheduled.where(F.col("number").between(done + 1, done + size))
-        fetch_id = F.monotonically_increasing_id() + (version << _SERIAL_BITS)
-        responses = fetch_responses(due, fetcher, policy).select(
-            fetch_id.alias("fetch_id"),
-            "cellid",
-            "fetched_at",
-            F.col("fetched_at").alias("stored_at"),
-            "http_status",
-            "body",
-        )
-        log.append(responses, version)
-        done += size
-        growth = min(policy.commit_seconds / (time.monotonic() - started), 2)
-        size = max(int(size * growth), smallest)
-    return log.read()
+    def __call__(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
+        return fetch_responses(requests.select("cellid", "attempt"), self.fetcher, policy)

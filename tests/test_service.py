@@ -11,7 +11,7 @@ from locusflow.functions.literals import local_table
 from locusflow.plans.download import fetch_live_records
 from locusflow.sources.index_pages import FIRST_REQUEST
 from locusflow.sources.saved import Outputs
-from locusflow.sources.service import FetchPolicy, HttpFetcher, fetch_responses
+from locusflow.sources.service import FetchPolicy, HttpFetcher, ServiceTransport, fetch_responses
 from locusflow.sources.tables import TABLES
 from tests.examples import ASIAN_TYPING, page_body, record_body
 from tests.support import add_file, assert_same_rows, at
@@ -50,9 +50,8 @@ def test_a_rerun_asks_only_for_what_is_missing(spark, tmp_path):
 
     def download():
         policy = FetchPolicy(tasks=1, connections=1, pause_seconds=0)
-        records = fetch_live_records(
-            spark, str(tmp_path), HttpFetcher(service.as_uri()), output, policy
-        )
+        transport = ServiceTransport(HttpFetcher(service.as_uri()))
+        records = fetch_live_records(spark, str(tmp_path), transport, output, policy)
         return records.select("cellid", "attempts", "error", "ancestry")
 
     publish("first", *cellids[:4])
@@ -69,7 +68,8 @@ def test_a_rerun_asks_only_for_what_is_missing(spark, tmp_path):
 
     log = Outputs(spark, output).table("responses")
     assert len(log.versions()) > 2
-    assert dict(log.read().dtypes) == TABLES["cell_responses"]
+    added = {"attempt": "int", "error": "string"}
+    assert dict(log.read().dtypes) == TABLES["cell_responses"] | added
     assert log.read().select("fetch_id").distinct().count() == 8
 
 
@@ -86,7 +86,7 @@ def test_a_download_that_is_stopped_midway_resumes_under_the_default_policy(spar
                 raise RuntimeError("stopped for the test")
             return 200, bodies[cellid]
 
-        return fetch_live_records(spark, str(tmp_path), fetcher, outputs.path)
+        return fetch_live_records(spark, str(tmp_path), ServiceTransport(fetcher), outputs.path)
 
     with pytest.raises(Exception, match="stopped for the test"):
         download("first", stop_at="500")
@@ -98,6 +98,15 @@ def test_a_download_that_is_stopped_midway_resumes_under_the_default_policy(spar
     )
 
 
+def test_a_run_gives_up_on_an_id_after_its_attempts(spark, tmp_path):
+    add_file(tmp_path, "index_pages", [(1, FIRST_REQUEST, at(0), page_body(["good", "bad"]))])
+    body = record_body("good", "Asian", ASIAN_TYPING)
+    transport, policy = ServiceTransport(lambda _: (200, body)), FetchPolicy(tasks=1, attempts=3)
+    records = fetch_live_records(spark, str(tmp_path), transport, policy=policy)
+    expected = [("good", 1, None), ("bad", 3, "failed")]
+    assert_same_rows(records.select("cellid", "attempts", "error"), expected)
+
+
 def test_a_refusal_is_an_answer_and_not_an_exception():
     refusal = HTTPError("https://service.invalid/1", 404, "Not Found", {}, io.BytesIO(b"gone"))
     with patch("locusflow.sources.service.urlopen", side_effect=refusal) as opened:
