@@ -9,8 +9,9 @@ from locusflow.operators import frequencies
 from locusflow.operators.cleaning import clean, clean_ids, select_cohort
 from locusflow.operators.evaluation import count_slices, eval_set, split_slices
 from locusflow.operators.frequencies import carrier_frequencies, rank_alleles, top_alleles
+from locusflow.operators.panels import greedy_panels
 from locusflow.plans.study import Study
-from locusflow.schema import SLOTS, class_column
+from locusflow.schema import DESCENTS, SLOTS, UNDEFINED, class_column
 from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.saved import Outputs
 from locusflow.sources.tables import read_table
@@ -103,6 +104,20 @@ def homozygosity_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequencies.homozygosity(_cleaned(spark, data_dir))
 
 
+def population_allele_panel(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Choose a few alleles per descent that together reach most of it, as targets for a vaccine.
+
+    Samples of undefined descent are left out. The others also form one group, ``all``.
+    """
+    defined = [label for label in DESCENTS if label != UNDEFINED]
+    cleaned = clean(read_table(spark, data_dir, "raw_cells"), defined)
+    samples = stage(cleaned.select("descent", F.array_distinct(F.array(*SLOTS)).alias("alleles")))
+    members = samples.withColumn("descent", F.explode(F.array("descent", F.lit("all"))))
+    return greedy_panels(members, settings.panel_coverage)
+
+
 def approx_distinct_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the numbers of distinct alleles and genotypes per descent, to size models."""
     return frequencies.estimate_diversity(_cleaned(spark, data_dir))

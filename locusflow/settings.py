@@ -24,6 +24,7 @@ class Settings:
         min_leaf: The fewest samples that a split may leave on either side.
         max_depth: The depth at which tree nodes stop splitting; the root has depth 0.
         complexity: The price of one split, as a share of the errors of the unsplit root.
+        panel_coverage: The share of a group's samples that its panel of alleles must reach.
     """
 
     classes: tuple[str, str] = ("European", "Asian")
@@ -39,9 +40,10 @@ class Settings:
     min_leaf: int = 7
     max_depth: int = 30
     complexity: Fraction = Fraction(1, 100)
+    panel_coverage: Fraction = Fraction(95, 100)
 
     def __post_init__(self) -> None:
-        for name in ("test_fraction", "complexity"):
+        for name in ("test_fraction", "complexity", "panel_coverage"):
             # 0.1 is meant as one tenth. As a float it is slightly more, which would change quotas.
             object.__setattr__(self, name, Fraction(str(getattr(self, name))))
         requirements = {
@@ -59,6 +61,7 @@ class Settings:
             "min_leaf must be positive": self.min_leaf >= 1,
             "max_depth must lie between 0 and 62": 0 <= self.max_depth <= 62,
             "complexity must be positive": self.complexity > 0,
+            "panel_coverage must be positive and at most 1": 0 < self.panel_coverage <= 1,
         }
         broken = [message for message, holds in requirements.items() if not holds]
         if broken:
