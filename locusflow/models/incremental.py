@@ -7,60 +7,91 @@ from pyspark.sql import functions as F
 
 from locusflow.models.frequency import FrequencyClassifier
 from locusflow.operators.cleaning import clean, label_descent, mark_complete
+from locusflow.operators.joins import matching_rows
+from locusflow.operators.merging import latest_per_key
 from locusflow.schema import CLEAN_COLUMNS
 from locusflow.sources.responses import RESPONSE_ORDER
-from locusflow.sources.saved import KeyedTable, Outputs
+from locusflow.sources.saved import Outputs, SavedTable
+from locusflow.storage.scratch import stage
+
+_SAMPLE = (*CLEAN_COLUMNS, *RESPONSE_ORDER)
+_CHANGES = (
+    "".join(f"{name} string, " for name in CLEAN_COLUMNS)
+    + "fetched_at timestamp, fetch_id long, sign int, arrival long"
+)
 
 
 class IncrementalModel:
-    """The table ``allele_shares``, kept in step with the table ``model_samples``.
+    """The table ``allele_shares``, kept in step with the table ``sample_changes``.
+
+    A record enters the changes with the ``sign`` 1, and once more with -1 when a newer one takes
+    its place. Each version of the model is the one before plus the signed counts of the same
+    version of the changes: if a run stops between the two writes, the next one catches up.
 
-    A revision must withdraw what the sample's older record contributed, so the current record of
-    every sample is saved beside the model. Each version of the model is derived from the same
-    version of those samples: if a run stops between the two writes, the next one catches up.
+    The changes are partitioned by the ``arrival`` of a stream's batch, which is 0 outside streams.
     """
 
     def __init__(self, outputs: Outputs, classes: Sequence[str]) -> None:
         self.classifier = FrequencyClassifier(classes)
         self.shares = outputs.table("allele_shares")
-        self.samples = KeyedTable(
-            outputs.spark, outputs.folder("model_samples"), ["cellid"], RESPONSE_ORDER
+        self.changes = SavedTable(
+            outputs.spark, outputs.folder("sample_changes"), _CHANGES, partition_by=["arrival"]
         )
 
     def start_from(self, raw: DataFrame) -> DataFrame:
         """Return the current model, first building it from a raw table if nothing is saved yet."""
-        if not self.samples.versions():
+        if not self.changes.versions():
             # Nulls sort first, so every response is newer than these rows.
-            undated = {
-                "fetched_at": F.lit(None).cast("timestamp"),
-                "fetch_id": F.lit(None).cast("long"),
-            }
-            self.samples.append(clean(raw, self.classifier.classes).withColumns(undated))
+            undated = "timestamp(NULL) AS fetched_at", "bigint(NULL) AS fetch_id"
+            samples = clean(raw, self.classifier.classes)
+            self.changes.append(samples.selectExpr("*", *undated, "1 AS sign", "0L AS arrival"))
         return self._catch_up()
 
-    def apply(self, records: DataFrame, version: int | None = None) -> DataFrame:
+    def apply(self, records: DataFrame) -> DataFrame:
         """Merge usable records and return the new model. Old or repeated records change nothing."""
-        self.samples.upsert(self._as_samples(records), version)
+        newest = latest_per_key(records, ["cellid"], RESPONSE_ORDER)
+        incoming = stage(newest.selectExpr("*", "0L AS arrival"))
+        self.changes.append(self._signed(incoming, incoming.select("cellid")))
         return self._catch_up()
 
-    def _as_samples(self, records: DataFrame) -> DataFrame:
-        """Records that fail cleaning stay, with null slots or descent, to displace older ones."""
-        labelled = label_descent(mark_complete(records), self.classifier.classes)
-        return labelled.select(*CLEAN_COLUMNS, *RESPONSE_ORDER)
+    def apply_newer_versions(self, batch: DataFrame, version: int) -> None:
+        """Merge a batch of ``newer_versions``, which knows where its older records may be saved."""
+        places = batch.select("cellid", F.explode("earlier_arrivals").alias("arrival"))
+        self.changes.append(self._signed(batch, places), version)
+        self._catch_up()
+
+    def _signed(self, incoming: DataFrame, places: DataFrame) -> DataFrame:
+        """The incoming records that are newer than those saved at some places, and those that go.
+
+        Records that fail cleaning stay, with null slots or descent, to displace older ones.
+        """
+        samples = label_descent(mark_complete(incoming), self.classifier.classes)
+        if not self.changes.versions():
+            return samples.selectExpr(*_SAMPLE, "1 AS sign", "arrival")
+        saved = matching_rows(self.changes.read().where("sign = 1"), places).select(*_SAMPLE)
+        new, old = (F.struct(*_SAMPLE).alias(name) for name in ("new", "old"))
+        pairs = samples.select("cellid", new, "arrival").join(
+            latest_per_key(saved, ["cellid"], RESPONSE_ORDER).select("cellid", old), "cellid", "left"
+        )
+        new_age, old_age = (
+            F.struct(*(f"{side}.{name}" for name in RESPONSE_ORDER)) for side in ("new", "old")
+        )
+        return (
+            pairs.where(new_age > old_age)
+            .selectExpr("stack(2, new, 1, old, -1) AS (sample, sign)", "arrival")
+            .where("sample IS NOT NULL")
+            .select("sample.*", "sign", "arrival")
+        )
 
     def _catch_up(self) -> DataFrame:
         merged = self.shares.version()
-        for version in self.samples.versions():
+        for version in self.changes.versions():
             if version > merged:
                 self.shares.replace(self._revised_model(version), version)
         return self.shares.read()
 
     def _revised_model(self, version: int) -> DataFrame:
-        before, after = self.samples.changes(version)
-        signed = after.withColumn("sign", F.lit(1)).unionByName(
-            before.withColumn("sign", F.lit(-1))
-        )
-        counts = self.classifier.count(signed, weight=F.col("sign"))
+        counts = self.classifier.count(self.changes.written_in(version), weight=F.col("sign"))
         if self.shares.versions():
             counts = counts.unionByName(self.shares.read().select(counts.columns))
         totals = (F.sum(name).alias(name) for name in self.classifier.count_columns)

@@ -31,7 +31,7 @@ def stream_raw_table(
     """Keep each sample's newest record in a saved table as responses arrive, in any order."""
     outputs, stream = Outputs(spark, output_dir), stream_table(spark, data_dir, "cell_responses")
     responses.start_raw_table(stream, outputs).awaitTermination()
-    return responses.current_records(outputs).read().select("cellid", "fetch_id", *RAW_VALUES)
+    return responses.current_records(outputs).select("cellid", "fetch_id", *RAW_VALUES)
 
 
 def stream_download_progress(

@@ -6,7 +6,6 @@ folder::
 
     raw/0000000001-full-<token>/     the whole table
     raw/0000000002-part-<token>/     rows added to it
-    raw/0000000016-last8-<token>/    the writes 9 to 16, merged
 
 A write counts only once Spark has marked it with ``_SUCCESS``. Nothing that an earlier run wrote is
 ever removed.
@@ -15,30 +14,18 @@ ever removed.
 import logging
 import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from locusflow.operators.joins import matching_rows
-from locusflow.operators.merging import latest_per_key
 from locusflow.sources.raw_csv import read_raw_csv, write_raw_csv
-from locusflow.storage.filesystem import (
-    exists,
-    finished_folders,
-    move,
-    remove_own_folder,
-    subfolders,
-)
+from locusflow.storage.filesystem import exists, finished_folders, move, remove_own_folder
 from locusflow.storage.scratch import scratch_path
 
 _log = logging.getLogger(__name__)
 
-_FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>full|part|last(?P<span>\d+))-\w+")
+_FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>full|part)-\w+")
 _VERSIONS_KEPT = 3
-_WRITES_PER_MERGE = 8
-_ROWS_PER_BUCKET = 250_000
 
 
 def _require_mark(spark: SparkSession, folder: str) -> None:
@@ -111,13 +98,6 @@ class SavedRawCsv(Result):
         return read_raw_csv(self.spark, self.path)
 
 
-class _Write(NamedTuple):
-    """A write that stands for the ``span`` versions up to and including ``version``."""
-
-    version: int
-    span: int
-
-
 class SavedTable:
     """A Parquet table that can be replaced or appended to atomically.
 
@@ -125,159 +105,89 @@ class SavedTable:
     they mean to write; the write is skipped if that version is already complete.
 
     The folder is listed once, so an instance sees the table as it was then, plus its own writes. Of
-    those it removes what the last three versions do not need, so a long stream leaves few folders.
+    those it removes what the last three versions have replaced. A table with ``partition_by``
+    columns needs its ``schema``, since it has no file to tell it while it is empty.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.path = path
-        self._writes: dict[_Write, str] = {}
-        self._own: set[_Write] = set()
+        self._schema = schema
+        self._partition_by = list(partition_by)
+        self._folders: dict[int, str] = {}
+        self._replacements: set[int] = set()
+        self._own: set[int] = set()
         for name in finished_folders(spark, path):
-            if match := _FOLDER_NAME.fullmatch(name):
-                version = int(match["version"])
-                span = version if match["kind"] == "full" else int(match["span"] or 1)
-                self._writes.setdefault(_Write(version, span), f"{path}/{name}")
+            self._note(name)
         if exists(spark, f"{path}/_SUCCESS"):
             raise FileExistsError(f"{path} holds another job's result")
 
     def versions(self) -> list[int]:
         """The versions that are still there, oldest first; empty if there is no table yet."""
-        return sorted({write.version for write in self._writes})
+        return sorted(self._folders)
 
     def version(self) -> int:
         """The latest complete version, or 0 if there is none."""
-        return max(self.versions(), default=0)
+        return max(self._folders, default=0)
 
     def read(self) -> DataFrame:
         """The table's current rows. The next two writes do not change the returned DataFrame."""
-        if not self._writes:
+        if not self._folders:
             raise FileNotFoundError(f"no complete copy of a table in {self.path}")
-        return self._load(self._folders(self.version()))
+        first = self._first_needed_by(self.version())
+        return self._load([version for version in self.versions() if version >= first])
+
+    def written_in(self, version: int) -> DataFrame:
+        """The rows of one write."""
+        return self._load([version])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them read back from storage."""
-        version = version or self.version() + 1
-        return self._commit(_Write(version, version), rows, rows.write.parquet)
+        return self._commit(version or self.version() + 1, "full", rows)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` to the table, and return them read back from storage."""
-        return self._commit(_Write(version or self.version() + 1, 1), rows, rows.write.parquet)
+        return self._commit(version or self.version() + 1, "part", rows)
 
     def build_once(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the table, first filling it with ``build()`` unless a complete copy exists."""
         return self.read() if self.versions() else self.replace(build())
 
-    def _cover(self, version: int, since: int = 0) -> list[_Write]:
-        """The fewest writes that hold all changes after ``since``, up to ``version``."""
-        cover = []
-        for write in sorted(self._writes, reverse=True):
-            if since < write.version <= version:
-                cover.append(write)
-                version = write.version - write.span
-        return cover
-
-    def _folders(self, version: int, since: int = 0) -> list[str]:
-        return [self._writes[write] for write in reversed(self._cover(version, since))]
-
-    def _commit(self, write: _Write, rows: DataFrame, store: Callable[[str], None]) -> DataFrame:
-        if write not in self._writes:
-            kind = {1: "part", write.version: "full"}.get(write.span, f"last{write.span}")
-            folder = f"{self.path}/{write.version:010d}-{kind}-{uuid4().hex[:12]}"
-            store(folder)
-            _require_mark(self.spark, folder)
-            self._writes[write] = folder
-            self._own.add(write)
-            _log.info("saved %s", folder)
-            self._retire()
-        return self._load([self._writes[write]], like=rows)
-
-    def _retire(self) -> None:
-        recent = self.versions()[-_VERSIONS_KEPT:]
-        needed = {write for version in recent for write in self._cover(version)}
-        for write in self._own - needed:
-            if write.version not in recent:
-                remove_own_folder(self.spark, self._writes.pop(write))
-                self._own.remove(write)
-
-    def _load(self, folders: list[str], like: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read if like is None else self.spark.read.schema(like.schema)
-        return reader.parquet(*folders, recursiveFileLookup=True)
-
-
-class KeyedTable(SavedTable):
-    """A saved table with one current row per key: the one that sorts last by ``order_by``.
-
-    An upsert writes only its own rows, and readers pick the current ones. Every eight writes are
-    merged into one, every eight of those again, and so on, so both the folders to read and the
-    times that a row is rewritten grow logarithmically. A merged write is laid out in buckets by the
-    hash of the key, and looking up some keys opens only their buckets.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], order_by: Sequence[str]
-    ) -> None:
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.order_by = list(order_by)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        stored = super().read()
-        return stored if len(self._cover(self.version())) == 1 else self._current(stored)
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert new keys and replace older rows. Rows older than the saved ones change nothing."""
-        self.append(self._current(rows), version)
-        latest, span = self.version(), 1
-        while latest % (span * _WRITES_PER_MERGE) == 0:
-            span *= _WRITES_PER_MERGE
-        if span > 1:
-            stored = self._load(self._folders(latest, since=latest - span), like=rows)
-            self._commit(_Write(latest, span), rows, lambda folder: self._merge(stored, folder))
-
-    def insert_new(self, rows: DataFrame, version: int) -> None:
-        """Add the rows whose keys no earlier version has, so that every key is stored once."""
-        known = self.rows_of(rows.select(self.keys), version - 1, like=rows)
-        self.upsert(rows.join(known.select(self.keys), self.keys, "left_anti"), version)
-
-    def rows_of(self, keys: DataFrame, version: int, like: DataFrame) -> DataFrame:
-        """All rows stored for some keys up to a version, read from their buckets alone."""
-        buckets = {folder: self._buckets_in(folder) for folder in self._folders(version)}
-        wanted = set()
-        if largest := max((number for own in buckets.values() for number in own), default=0):
-            bits = largest.bit_length() - 1
-            # There are at most twice as many of these as the largest write has buckets.
-            finest = keys.select(self._bucket(bits)).distinct().collect()
-            wanted = {number >> coarser for (number,) in finest for coarser in range(bits)}
-        paths = []
-        for folder, own in buckets.items():
-            paths += [f"{folder}/bucket={number}" for number in own & wanted] if own else [folder]
-        return matching_rows(self._load(paths, like), keys) if paths else like.limit(0)
-
-    def changes(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The current rows of the keys that an upsert named, just before and just after it."""
-        upserted = self._load([self._writes[_Write(version, 1)]])
-        before = self._current(self.rows_of(upserted.select(self.keys), version - 1, like=upserted))
-        return before, self._current(before.unionByName(upserted)) if version > 1 else upserted
-
-    def _bucket(self, bits: int) -> Column:
-        """A 1 and then the first bits of the key's hash, so halving it gives a coarser bucket."""
-        return F.shiftrightunsigned(F.xxhash64(*self.keys), 64 - bits) + (1 << bits)
-
-    def _buckets_in(self, folder: str) -> set[int]:
-        return {int(name.partition("=")[2]) for name in subfolders(self.spark, folder, "bucket=*")}
-
-    def _merge(self, stored: DataFrame, folder: str) -> None:
-        rows = self._current(stored)
-        if bits := (stored.count() // _ROWS_PER_BUCKET).bit_length():
-            bucketed = rows.withColumn("bucket", self._bucket(bits)).repartition("bucket")
-            bucketed.write.partitionBy("bucket").parquet(folder)
-        else:
-            rows.write.parquet(folder)
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, self.order_by)
+    def _note(self, name: str) -> None:
+        if match := _FOLDER_NAME.fullmatch(name):
+            self._folders.setdefault(int(match["version"]), f"{self.path}/{name}")
+            if match["kind"] == "full":
+                self._replacements.add(int(match["version"]))
+
+    def _first_needed_by(self, version: int) -> int:
+        return max((other for other in self._replacements if other <= version), default=0)
+
+    def _commit(self, version: int, kind: str, rows: DataFrame) -> DataFrame:
+        if version not in self._folders:
+            name = f"{version:010d}-{kind}-{uuid4().hex[:12]}"
+            rows.write.partitionBy(self._partition_by).parquet(f"{self.path}/{name}")
+            _require_mark(self.spark, f"{self.path}/{name}")
+            self._note(name)
+            self._own.add(version)
+            _log.info("saved %s/%s", self.path, name)
+            first_needed = self._first_needed_by(self.versions()[-_VERSIONS_KEPT:][0])
+            for replaced in [own for own in self._own if own < first_needed]:
+                remove_own_folder(self.spark, self._folders.pop(replaced))
+                self._own.remove(replaced)
+        return self._load([version], like=rows)
+
+    def _load(self, versions: Sequence[int], like: DataFrame | None = None) -> DataFrame:
+        schema = self._schema or (like.schema if like is not None else None)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        # Each write is a root of its own for the folders of its partitions.
+        folders = (self._folders[version] for version in versions)
+        return reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
 
 
 class Outputs:

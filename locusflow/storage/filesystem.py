@@ -36,12 +36,6 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     filesystem.delete(location, True)
 
 
-def subfolders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
-    """The names in ``parent`` that match a glob pattern."""
-    filesystem, location = _resolve(spark, f"{parent}/{pattern}")
-    return sorted(status.getPath().getName() for status in filesystem.globStatus(location) or [])
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new path, at which there must be nothing yet."""
     filesystem, location = _resolve(spark, target)

@@ -4,22 +4,31 @@ Each application works in a new subfolder of its own, which is removed when the
 """
 
 import tempfile
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from locusflow.storage.filesystem import make_transient_folder, remove_own_folder
 
+Keep = Callable[[DataFrame], DataFrame]
+"""Stores some rows for a while, and returns them as a table."""
+
 _LEAN_OPTIONS = {
     # Drop each query's shuffle files when it ends, and not at some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch on its way to Python is held several times over, outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }
+_BUCKET_OPTIONS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _own_folders: dict[str, str] = {}
+_changing_options = Lock()
+_option_users: Counter[tuple[SparkSession, str]] = Counter()
+_options_before: dict[tuple[SparkSession, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,20 +67,32 @@ def _write_and_open(rows: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def lean_settings(spark: SparkSession) -> Iterator[None]:
-    """Let a chain of stored steps need the disk of its largest only, and little off-heap memory."""
-    before = {option: spark.conf.get(option) for option in _LEAN_OPTIONS}
-    for option, value in _LEAN_OPTIONS.items():
-        spark.conf.set(option, value)
+def _options_set(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Blocks may nest, or overlap in several threads. The last to end restores the settings."""
+    with _changing_options:
+        for option, value in options.items():
+            if not _option_users[spark, option]:
+                _options_before[spark, option] = spark.conf.get(option)
+                spark.conf.set(option, value)
+            _option_users[spark, option] += 1
     try:
         yield
     finally:
-        for option, value in before.items():
-            spark.conf.set(option, value)
+        with _changing_options:
+            for option in options:
+                _option_users[spark, option] -= 1
+                if not _option_users[spark, option]:
+                    del _option_users[spark, option]
+                    spark.conf.set(option, _options_before.pop((spark, option)))
+
+
+def lean_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a chain of stored steps need the disk of its largest only, and little off-heap memory."""
+    return _options_set(spark, _LEAN_OPTIONS)
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession) -> Iterator[Keep]:
     """A function like ``stage`` whose tables are removed when the block ends.
 
     Whatever is needed afterwards must be collected, or written with ``stage``, inside the block,
@@ -83,3 +104,39 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
             yield lambda rows: _write_and_open(rows, f"{folder}/{uuid4().hex}")
     finally:
         remove_own_folder(spark, folder)
+
+
+def _write_in_buckets(rows: DataFrame, column: str, buckets: int, path: str) -> DataFrame:
+    """Spark knows of buckets only through its catalog, so the files are a table for a moment."""
+    name = f"locusflow_{uuid4().hex}"
+    rows.write.bucketBy(buckets, column).saveAsTable(name, "parquet", path=path)
+    try:
+        return rows.sparkSession.table(name)
+    finally:
+        rows.sparkSession.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def bucketed_versions(spark: SparkSession, column: str) -> Iterator[Keep]:
+    """Like ``workspace``, for successive versions of one table, each made from the one before.
+
+    The first is shuffled into buckets by ``column``. After that a join whose keys include this column
+    shuffles only its other side, and so every version stays in its buckets. Storing a version
+    removes the one before it.
+    """
+    folder, paths = scratch_path(spark, "versions"), []
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def store(rows: DataFrame) -> DataFrame:
+        in_buckets = rows if paths else rows.repartition(buckets, column)
+        paths.append(f"{folder}/{uuid4().hex}")
+        stored = _write_in_buckets(in_buckets, column, buckets, paths[-1])
+        if len(paths) > 1:
+            remove_own_folder(spark, paths[-2])
+        return stored
+
+    try:
+        with _options_set(spark, _LEAN_OPTIONS | _BUCKET_OPTIONS):
+            yield store
+    finally:
+        remove_own_folder(spark, folder)

@@ -1,6 +1,6 @@
 """Building blocks that make a stream's effect on saved tables happen exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -32,6 +32,27 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return seen.where(F.col("_first") == F.col("_last")).select(stream.columns)
 
 
+def newer_versions(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Pass on a key's newest row whenever a batch brings a newer one than all before it.
+
+    The state holds that row, so copies and late old versions are dropped without reading any saved
+    table, and a key with very many versions is reduced in every task before the shuffle. Two
+    columns are added: ``arrival``, the time of this batch in milliseconds, and ``earlier_arrivals``,
+    those of the batches that have named the key before.
+    """
+    others = [name for name in stream.columns if name not in (*keys, *order_by)]
+    # Of two deliveries of one row, the earlier counts as the newer, so that the later changes nothing.
+    version = F.struct(*order_by, (-F.col("arrival")).alias("precedence"), "arrival", *others)
+    state = (
+        stream.withColumn("arrival", F.unix_millis(F.current_timestamp()))
+        .groupBy(*keys)
+        .agg(F.max(version).alias("newest"), F.collect_set("arrival").alias("arrivals"))
+    )
+    earlier = F.array_remove("arrivals", F.col("newest.arrival")).alias("earlier_arrivals")
+    changed = state.where(F.col("newest.arrival") == F.array_max("arrivals"))
+    return changed.select(*keys, "newest.*", earlier).drop("precedence")
+
+
 def add_to_totals(table: SavedTable, increments: DataFrame, key: str, version: int) -> None:
     """Add a batch's counts to a small table of totals, such as one with a row per hour."""
     if table.versions():

@@ -12,19 +12,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from locusflow.functions.times import utc_hour
 from locusflow.models.incremental import IncrementalModel
+from locusflow.operators.merging import latest_per_key
 from locusflow.sources.responses import (
     RESPONSE_ORDER,
     flatten_responses,
     unusable_responses,
     usable_records,
 )
-from locusflow.sources.saved import KeyedTable, Outputs
-from locusflow.streaming.batches import add_to_totals, first_deliveries, start_batches
+from locusflow.sources.saved import Outputs
+from locusflow.streaming.batches import (
+    add_to_totals,
+    first_deliveries,
+    newer_versions,
+    start_batches,
+)
 
 
-def current_records(outputs: Outputs) -> KeyedTable:
-    """The table of each sample's newest record that ``start_raw_table`` maintains."""
-    return KeyedTable(outputs.spark, outputs.folder("records"), ["cellid"], RESPONSE_ORDER)
+def current_records(outputs: Outputs) -> DataFrame:
+    """Each sample's newest record in the table that ``start_raw_table`` maintains."""
+    records = outputs.table("records")
+    if len(records.versions()) == 1:
+        return records.read()
+    return latest_per_key(records.read(), ["cellid"], RESPONSE_ORDER)
 
 
 def start_raw_table(
@@ -32,16 +41,21 @@ def start_raw_table(
 ) -> StreamingQuery:
     """Upsert usable responses into ``records``, and append the others to ``unusable_responses``.
 
-    A failed attempt is listed once, however often it is delivered.
+    A batch writes one row per sample that it adds or revises, which overrides that sample's rows
+    from earlier batches, and reads neither table. A failed attempt is listed once, however often it
+    is delivered.
     """
-    records = current_records(outputs)
-    quarantine = KeyedTable(outputs.spark, outputs.folder("unusable_responses"), ["fetch_id"], [])
+    records, quarantine = outputs.table("records"), outputs.table("unusable_responses")
 
     def write(batch: DataFrame, version: int) -> None:
-        quarantine.insert_new(unusable_responses(batch), version)
-        records.upsert(usable_records(batch), version)
+        quarantine.append(unusable_responses(batch), version)
+        records.append(usable_records(batch), version)
 
-    return start_batches(flatten_responses(responses), write, records, interval)
+    # A sample's usable responses share a key in the state, while each failure has one of its own.
+    failure = F.when(F.isnotnull("error"), F.col("fetch_id"))
+    keyed = flatten_responses(responses).drop("stored_at").withColumn("failure", failure)
+    news = newer_versions(keyed, ["cellid", "failure"], RESPONSE_ORDER)
+    return start_batches(news, write, records, interval)
 
 
 def start_download_progress(
@@ -79,8 +93,9 @@ def start_frequency_model(
 ) -> StreamingQuery:
     """Keep ``allele_shares`` equal to a model fitted on every sample's newest record.
 
-    A batch reads only those buckets of the saved samples that its ids fall into.
+    A batch reads only what was saved by those earlier batches whose samples it revises.
     """
     model = IncrementalModel(outputs, classes)
     records = usable_records(flatten_responses(responses))
-    return start_batches(records, model.apply, model.shares, interval)
+    news = newer_versions(records, ["cellid"], RESPONSE_ORDER)
+    return start_batches(news, model.apply_newer_versions, model.shares, interval)

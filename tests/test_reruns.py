@@ -1,7 +1,5 @@
 """Jobs that save state give the right result when they are repeated, or stopped and restarted."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,12 +83,12 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing
     assert_same_rows(quarantine.select("fetch_id", "cellid", "error"), failures)
 
 
-def test_many_small_updates_across_a_compaction_equal_one_fit(spark, odd_dir, outputs):
+def test_many_small_updates_equal_one_fit(spark, odd_dir, outputs):
     records = stage(usable_records(flatten_responses(read_table(spark, odd_dir, "cell_responses"))))
     model = IncrementalModel(outputs, CLASSES)
     for instalment in range(10):
         shares = model.apply(records.where(F.col("fetch_id") % 10 == instalment))
-    assert list(Path(model.samples.path).glob("*8-full-*"))
+    assert {net for _, net in model.changes.read().groupBy("cellid").sum("sign").collect()} == {1}
     expected = run_sql("stream_frequency_model", odd_dir)
     assert_same_rows(shares.select(expected.column_names), expected)
 

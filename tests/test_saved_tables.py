@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,10 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from locusflow.functions.literals import local_table
 from locusflow.sources import saved
-from locusflow.sources.saved import KeyedTable, Outputs, SavedTable
-from locusflow.storage.scratch import shared_folder, stage, workspace
+from locusflow.sources.saved import Outputs, SavedTable
+from locusflow.storage.scratch import (
+    bucketed_versions,
+    lean_settings,
+    shared_folder,
+    stage,
+    workspace,
+)
 from tests.support import tuples
 
 
@@ -54,14 +60,17 @@ def test_a_copy_without_its_completion_mark_is_rebuilt_but_a_complete_one_is_not
         assert ids(after_restart.build_once(build)) == [0, 1, 2]
 
 
-def test_upserts_keep_the_newest_row_across_a_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], ["time"])
-    for time in [3, 1, 4, 1, 5, 9, 2, 6, 7]:
-        table.upsert(local_table(spark, [(0, time), (1 + time % 2, time)], "key int, time int"))
-    assert len(list(tmp_path.glob("*8-full-*"))) == 1
-    assert tuples(table.read()) == [(0, 9), (1, 6), (2, 9)]
-    before, after = table.changes(8)
-    assert (tuples(before), tuples(after)) == ([(0, 9), (1, 4)], [(0, 9), (1, 6)])
+def test_a_partitioned_table_may_be_empty_and_lets_spark_skip_partitions(spark, tmp_path):
+    table = SavedTable(spark, str(tmp_path), "id long, day long", partition_by=["day"])
+    table.append(spark.range(0).withColumn("day", F.col("id")))
+    assert table.read().isEmpty()
+    for start in (0, 4):
+        table.append(spark.range(start, start + 4).withColumn("day", F.col("id") % 2))
+    # Files damaged on purpose, which only a reader that skips them survives.
+    for file in tmp_path.glob("*/day=0/*.parquet"):
+        file.write_bytes(b"unreadable")
+    assert ids(table.read().where("day = 1")) == [1, 3, 5, 7]
+    assert ids(table.written_in(3).where("day = 1")) == [5, 7]
 
 
 def test_any_reader_sees_the_latest_result_and_a_failed_rerun_leaves_it(spark, tmp_path):
@@ -97,24 +106,6 @@ def test_a_writer_keeps_few_of_its_own_versions_and_all_of_an_earlier_run(spark,
     assert SavedTable(spark, str(tmp_path)).versions() == [1, 5, 6, 7]
 
 
-def test_a_small_upsert_skips_most_saved_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(saved, "_WRITES_PER_MERGE", 2)
-    monkeypatch.setattr(saved, "_ROWS_PER_BUCKET", 30)
-    table = KeyedTable(spark, str(tmp_path), ["id"], ["time"])
-    for time in range(6):
-        table.upsert(
-            spark.range(100 * time, 100 * time + 150, 1, 1).withColumn("time", F.lit(time))
-        )
-    files = table.read().inputFiles()
-    assert len({Path(file).parents[1] for file in files}) == 2
-
-    table.upsert(local_table(spark, [(7, 9), (420, 9), (999, 9)], "id long, time int"))
-    before, after = table.changes(7)
-    assert (tuples(before), tuples(after)) == ([(420, 4), (7, 0)], [(420, 9), (7, 9), (999, 9)])
-    assert len(set(before.inputFiles()) & set(files)) <= 6 < len(files) / 5
-    assert ids(KeyedTable(spark, str(tmp_path), ["id"], ["time"]).read()) == [*range(650), 999]
-
-
 def test_a_workspace_removes_its_own_tables_and_no_others(spark):
     with workspace(spark) as keep:
         passing = keep(spark.range(3))
@@ -123,6 +114,28 @@ def test_a_workspace_removes_its_own_tables_and_no_others(spark):
     assert ids(lasting) == [0, 1, 2]
 
 
+def test_settings_are_restored_when_the_last_of_two_overlapping_blocks_ends(spark):
+    option = "spark.sql.execution.arrow.maxBytesPerBatch"
+    usual = spark.conf.get(option)
+    with ExitStack() as second:
+        with lean_settings(spark):
+            second.enter_context(lean_settings(spark))
+        assert spark.conf.get(option) != usual
+    assert spark.conf.get(option) == usual
+
+
+def test_each_bucketed_version_frees_the_one_before_and_leaves_no_table(spark):
+    def is_stored(rows):
+        return any(Path(file.removeprefix("file://")).exists() for file in rows.inputFiles())
+
+    with bucketed_versions(spark, "id") as store:
+        first = store(spark.range(9))
+        second = store(first.where("id < 3"))
+        assert ids(second) == [0, 1, 2] and not is_stored(first)
+        assert not spark.catalog.listTables()
+    assert not is_stored(second)
+
+
 def test_intermediate_tables_go_to_the_configured_checkpoint_folder(spark):
     configured = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = stage(spark.range(3)).inputFiles()

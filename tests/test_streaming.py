@@ -85,6 +85,34 @@ def test_a_revision_that_fails_cleaning_withdraws_the_sample(spark, tmp_path):
     assert deliver(response(4, "1", 0, "European", EUROPEAN_TYPING)) == {}
 
 
+def test_only_newer_records_are_written_to_the_raw_table(spark, tmp_path):
+    batches = [
+        [response(1, "a", 3), response(2, "b", 3), response(3, "a", 2)],
+        [response(4, "a", 1), response(2, "b", 3), response(5, "b", 9, status=500)],
+        [response(6, "a", 3), response(7, "c", 0)],
+    ]
+    for batch in batches:
+        add_file(tmp_path, "cell_responses", batch)
+        current = streams.stream_raw_table(spark, str(tmp_path), f"{tmp_path}/out")
+    records = Outputs(spark, f"{tmp_path}/out").table("records")
+    written = [tuples(records.written_in(v).select("cellid", "fetch_id")) for v in (1, 2, 3)]
+    assert written == [[("a", 1), ("b", 2)], [], [("a", 6), ("c", 7)]]
+    assert tuples(current.select("cellid", "fetch_id")) == [("a", 6), ("b", 2), ("c", 7)]
+
+
+def test_a_revision_reads_only_the_batches_that_named_its_sample(spark, tmp_path):
+    def deliver(*log):
+        add_file(tmp_path, "cell_responses", log)
+        model = streams.stream_frequency_model(spark, str(tmp_path), f"{tmp_path}/out")
+        return tuples(model.where("allele = 'HLA-A*24:02'").drop("allele"))
+
+    deliver(response(1, "first", 0))
+    # Files damaged on purpose, which only a reader that skips them survives.
+    assert [file.write_bytes(b"unreadable") for file in tmp_path.glob("out/sample_*/*/*/*.parquet")]
+    assert deliver(response(2, "second", 0)) == [(4, 0.0, 1.0)]
+    assert deliver(response(3, "second", 1, "European")) == [(4, 0.5, 0.5)]
+
+
 def test_a_table_without_its_checkpoint_is_not_continued(spark, odd_dir, tmp_path):
     Outputs(spark, str(tmp_path)).table("records").replace(spark.range(1))
     with pytest.raises(FileExistsError, match="no checkpoint"):
