@@ -3,12 +3,13 @@
 A text is parsed bottom-up into ever longer phrases, and each phrase is named by a hash of its
 parts. The cuts come from deterministic coin tossing (Cole and Vishkin, 1986; Sahinalp and Vishkin,
 1996), which looks at a few neighbouring symbols only. Equal substrings are therefore cut and named
-alike wherever they stand, apart from a few phrases per level at their two ends.
+alike wherever they stand, apart from a few phrases per level at their two ends. For the same reason
+a long text can be parsed in stretches, between which each level remembers only a few symbols.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,14 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from locusflow.llm.batches import by_bytes, mix, offsets_of, positions_within, starts_run
-from locusflow.llm.corpus import decodable
+from locusflow.llm.batches import by_bytes, mix, offsets_of, positions_within, run_sizes, starts_run
+from locusflow.llm.corpus import column_named, decodable
 
 # Four tosses take 64-bit names to 128, 14, 8 and at last 6 labels.
 _TOSSES = 4
 # Six labels allow a phrase a dozen parts at most. The last two weights are for runs.
 _WEIGHTS = mix(np.arange(1, 21, dtype=np.uint64)) | 1
 _BYTES_AT_ONCE = 1 << 18
+_PORTIONS_AT_ONCE = 256
 
 
 class Phrases(NamedTuple):
@@ -36,6 +38,10 @@ class Phrases(NamedTuple):
     name: np.ndarray
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+
+
 def _toss(labels: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Relabel each symbol by the lowest bit in which it differs from the one before it."""
     differing = labels ^ np.roll(labels, 1)
@@ -44,12 +50,18 @@ def _toss(labels: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.bitwise_count(lowest - 1) * 2 + ((labels & lowest) != 0)
 
 
-def _group_runs(names: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Make one phrase of each run of a symbol, so that all neighbours differ."""
+def _group_runs(
+    names: np.ndarray, first: np.ndarray, unseen: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Make one phrase of each run of a symbol, so that all neighbours differ.
+
+    The first run is longer than it looks by ``unseen`` symbols.
+    """
     begins = starts_run(names)
     begins[first] = True
     heads = np.flatnonzero(begins)
     sizes, grouped = np.diff(heads, append=len(names)), names[heads]
+    sizes[0] += unseen
     runs = np.flatnonzero(sizes > 1)
     grouped[runs] = mix(grouped[runs] * _WEIGHTS[-1] + sizes[runs].astype(np.uint64) * _WEIGHTS[-2])
     return heads, grouped
@@ -76,7 +88,7 @@ def parse(texts: Sequence[str], min_length: int) -> Iterator[Phrases]:
     between peaks. All texts are parsed together, but none has any influence on another.
     """
     offsets = offsets_of([len(text) for text in texts])
-    names = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.uint64)
+    names = _code_points("".join(texts))
     bounds = np.arange(len(names) + 1)
     first = offsets[:-1][np.diff(offsets) > 0]
     is_new = np.ones(len(names), bool)
@@ -99,21 +111,91 @@ def parse(texts: Sequence[str], min_length: int) -> Iterator[Phrases]:
         group, next_group = next_group, group
 
 
+class _Level:
+    """One level of a text that arrives in stretches. Its last phrase may grow, and is held back.
+
+    Of a run, one symbol is held and the others are only counted. Any other phrase is held with the
+    symbols before it on which its labels depend.
+    """
+
+    def __init__(self, groups_runs: bool) -> None:
+        self._groups_runs = groups_runs
+        self._names, self._starts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self._unseen = self._context = 0
+
+    def feed(self, names: np.ndarray, bounds: np.ndarray, is_last: bool) -> tuple[np.ndarray, ...]:
+        """The names and bounds of the phrases that more symbols complete, and which ones are new."""
+        names, bounds = np.append(self._names, names), np.append(self._starts, bounds)
+        group = partial(_group_runs, unseen=self._unseen) if self._groups_runs else _group_at_peaks
+        heads, grouped = group(names, np.zeros(1, np.int64))
+        heads, grouped = heads[heads >= self._context], grouped[heads >= self._context]
+        sizes = np.diff(heads, append=len(names))
+        sizes[0] += self._unseen
+        if self._groups_runs:
+            self._unseen, held = sizes[-1] - 1, heads[-1:]
+        else:
+            self._context = min(heads[-1], _TOSSES + 1)
+            held = np.arange(heads[-1] - self._context, len(names))
+        self._names, self._starts = names[held], bounds[held]
+        if is_last:
+            return grouped, np.append(bounds[heads], bounds[-1]), sizes > 1
+        return grouped[:-1], bounds[heads], sizes[:-1] > 1
+
+
+def _parse_in_stretches(text: str, min_length: int, stretch: int) -> Iterator[tuple[int, Phrases]]:
+    levels = []
+    for start in range(0, len(text), stretch):
+        names, is_last = _code_points(text[start : start + stretch]), start + stretch >= len(text)
+        bounds, is_new = start + np.arange(len(names) + 1), np.ones(len(names), bool)
+        for number in count():
+            lengths = np.diff(bounds)
+            chosen = np.flatnonzero((lengths >= min(min_length, len(text))) & is_new)
+            owners = np.zeros_like(chosen)
+            yield number, Phrases(owners, bounds[chosen], lengths[chosen], mix(~names[chosen]))
+            if not len(names) or lengths[0] == len(text):
+                break
+            if number == len(levels):
+                levels.append(_Level(groups_runs=number % 2 == 0))
+            names, bounds, is_new = levels[number].feed(names, bounds, is_last)
+
+
+def parse_any(
+    texts: Sequence[str], min_length: int, stretch: int = _BYTES_AT_ONCE
+) -> Iterator[tuple[int, Phrases]]:
+    """The phrases of ``parse`` with the numbers of their levels, in portions of bounded size.
+
+    Memory does not grow with the length of a text, since one that is longer than a ``stretch`` is
+    parsed on its own, a stretch at a time. Its last phrase is still the whole text.
+    """
+    yield from enumerate(parse([text if len(text) <= stretch else "" for text in texts], min_length))
+    for owner, text in enumerate(texts):
+        if len(text) > stretch:
+            for number, phrases in _parse_in_stretches(text, min_length, stretch):
+                yield number, phrases._replace(owner=phrases.owner + owner)
+
+
+def _smallest_per_owner(keys: Sequence[np.ndarray], sketch_size: int) -> np.ndarray:
+    ordered = np.sort(np.concatenate(keys))
+    distinct = ordered[starts_run(ordered)]
+    return distinct[positions_within(run_sizes(distinct >> 32)) < sketch_size]
+
+
 def fingerprints(texts: Sequence[str], min_length: int = 8, sketch_size: int = 64) -> list[str]:
     """Per text, the name of the whole text and the ``sketch_size`` smallest names of its phrases.
 
     These are written in hex and joined by hyphens; phrase names are shortened to 32 bits.
     """
     roots, keys = np.zeros(len(texts), np.uint64), []
-    for level in parse(texts, min_length):
+    for _, level in parse_any(texts, min_length):
         # The last phrase that a text gains is the whole text.
         roots[level.owner] = level.name
         keys.append(level.owner << 32 | (level.name >> 32).view(np.int64))
-    keys = np.sort(np.concatenate(keys))
-    keys = keys[starts_run(keys)]
+        if sum(map(len, keys)) > _BYTES_AT_ONCE or len(keys) > _PORTIONS_AT_ONCE:
+            keys = [_smallest_per_owner(keys, sketch_size)]
+    keys = _smallest_per_owner(keys, sketch_size)
     names = keys.astype(">u4")
     spans = pairwise(np.searchsorted(keys, np.arange(len(texts) + 1) << 32))
-    sketches = (names[start:end][:sketch_size].tobytes().hex("-", 4) for start, end in spans)
+    sketches = (names[start:end].tobytes().hex("-", 4) for start, end in spans)
     return [f"{root:016x}-{sketch}" for root, sketch in zip(roots.tolist(), sketches)]
 
 
@@ -140,14 +222,19 @@ def fingerprint_texts(
 
     ``columns`` maps each text column to the name of its fingerprint, by default ``text`` to
     ``fingerprint``. Other columns pass through, unless they bear such a name. A null text counts as
-    empty. Equal texts have equal fingerprints, and others differ but for a 64-bit collision.
+    empty, a long one is parsed whole in bounded memory, and an empty table stays empty. Equal texts
+    have equal fingerprints, and others differ but for a 64-bit collision.
     """
     columns = dict(columns or {"text": "fingerprint"})
-    rows = rows.drop(*(set(columns.values()) - set(columns)))
-    rows = rows.withColumns({name: decodable(name) for name in columns})
-    added = [StructField(name, StringType()) for name in columns.values()]
-    schema = StructType([*rows.drop(*columns).schema, *added])
-    return rows.mapInArrow(partial(_fingerprint_batches, columns, min_length, sketch_size), schema)
+    others = [name for name in rows.columns if name not in (*columns, *columns.values())]
+    # Inside, columns go by their positions, since mapInArrow takes a dot in a name for a path.
+    passing = [f"other_{n}" for n in range(len(others))]
+    inner = {f"text_{n}": f"fingerprint_{n}" for n in range(len(columns))}
+    rows = rows.select(*map(column_named, others), *map(decodable, columns)).toDF(*passing, *inner)
+    added = [StructField(name, StringType()) for name in inner.values()]
+    schema = StructType([*rows.select(passing).schema, *added])
+    printed = rows.mapInArrow(partial(_fingerprint_batches, inner, min_length, sketch_size), schema)
+    return printed.toDF(*others, *columns.values())
 
 
 def likeness(left: Column | str, right: Column | str, sketch_size: int = 64) -> Column:
@@ -164,7 +251,7 @@ def likeness(left: Column | str, right: Column | str, sketch_size: int = 64) ->
 
 def _phrase_batches(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, limit=_BYTES_AT_ONCE):
-        for number, level in enumerate(parse(batch["text"].fill_null("").to_pylist(), min_length)):
+        for number, level in parse_any(batch["text"].fill_null("").to_pylist(), min_length):
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(level.owner),

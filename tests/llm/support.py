@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.functions.literals import local_table
+from locusflow.llm.corpus import column_named
 
 SYLLABLES = (
     "an", "ber", "cho", "dé", "el", "fra", "gu", "hin", "ion", "ka", "lü", "mo", "ña", "st"
@@ -16,7 +17,7 @@ SYLLABLES = (
 CLASHING_COLUMNS = (
     "doc", "doc_order", "text_hash", "serial", "count", "key", "words", "lines", "size", "number",
     "fingerprint", "root", "language", "band", "start", "length", "block", "part", "removed",
-    "path",
+    "path", "meta.url",
 )
 
 
@@ -61,7 +62,7 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], lang: str = "en") -
 def assert_keeps_columns(result: DataFrame, docs: DataFrame) -> None:
     """The documents' own columns come first, and the extra ones are untouched."""
     assert result.dtypes[: len(docs.columns)] == docs.dtypes
-    extras = {tuple(row) for row in result.select(*CLASHING_COLUMNS).collect()}
+    extras = {tuple(row) for row in result.select(*map(column_named, CLASHING_COLUMNS)).collect()}
     assert extras <= {tuple(f"own {name}" for name in CLASHING_COLUMNS)}
 
 

@@ -1,9 +1,19 @@
+import tracemalloc
+from itertools import count, groupby, pairwise
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from locusflow.functions.literals import local_table
-from locusflow.llm.phrases import fingerprint_texts, fingerprints, likeness, parse, phrase_table
+from locusflow.llm.phrases import (
+    fingerprint_texts,
+    fingerprints,
+    likeness,
+    parse,
+    parse_any,
+    phrase_table,
+)
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
@@ -14,6 +24,76 @@ def phrases_of(text, min_length=2):
     return {row for level in levels for row in zip(*(column.tolist() for column in level[1:]))}
 
 
+def scrambled(x):
+    """The finaliser of SplitMix64."""
+    x %= 2**64
+    x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    x = (x ^ x >> 27) * 0x94D049BB133111EB % 2**64
+    return x ^ x >> 31
+
+
+def plain_parse(text, min_length):
+    """The level, start, length and name of every phrase, one symbol at a time."""
+    weights = [scrambled(n) | 1 for n in range(1, 21)]
+
+    def toss(label, other):
+        bit = next(bit for bit in range(64) if (label ^ other) >> bit & 1)
+        return 2 * bit + (label >> bit & 1)
+
+    def between_peaks(phrases):
+        labels = [name for *_, name in phrases]
+        for _ in range(4):
+            labels = list(map(toss, labels, [labels[0] ^ 1, *labels]))
+        peaks = [i for i in range(2, len(labels) - 1) if labels[i - 1] < labels[i] > labels[i + 1]]
+        return [phrases[start:end] for start, end in pairwise([0, *peaks, len(phrases)])]
+
+    def join(parts, is_run):
+        names = [name for *_, name in parts]
+        of_run = names[0] * weights[-1] + len(names) * weights[-2]
+        name = of_run if is_run else sum((name + 1) * w for name, w in zip(names, weights))
+        return parts[0][0], sum(part[1] for part in parts), scrambled(name)
+
+    found, phrases = set(), [(at, 1, ord(character)) for at, character in enumerate(text)]
+    new = phrases
+    for level in count():
+        wanted = (phrase for phrase in new if phrase[1] >= min(min_length, len(text)))
+        found |= {(level, start, length, scrambled(~name)) for start, length, name in wanted}
+        if len(phrases) <= 1:
+            return found
+        runs = [list(run) for _, run in groupby(phrases, lambda phrase: phrase[2])]
+        groups = between_peaks(phrases) if level % 2 else runs
+        phrases = [join(parts, level % 2 == 0) if len(parts) > 1 else parts[0] for parts in groups]
+        new = [phrase for phrase, parts in zip(phrases, groups) if len(parts) > 1]
+
+
+@settings(deadline=None)
+@given(
+    st.lists(st.tuples(st.text("abcé😀", max_size=9), st.integers(1, 12)), max_size=12),
+    st.sampled_from([1, 2, 7, 50, 10_000]),
+)
+def test_phrases_equal_those_of_a_plain_parser_whatever_the_stretches(repeats, stretch):
+    texts = ["abc", "".join(unit * times for unit, times in repeats), prose(len(repeats), 9)]
+    found = [set() for _ in texts]
+    for level, phrases in parse_any(texts, 4, stretch):
+        for owner, *phrase in zip(*(column.tolist() for column in phrases)):
+            found[owner].add((level, *phrase))
+    assert found == [plain_parse(text, 4) for text in texts]
+
+
+def test_a_long_text_gets_the_fingerprint_of_a_whole_parse_in_little_memory():
+    text = "".join(f"{n * n:x} " for n in range(400_000))
+    levels = list(parse([text], 8))
+    smallest = sorted({name >> 32 for level in levels for name in level.name.tolist()})[:64]
+    expected = "-".join([f"{levels[-1].name[0]:016x}", *(f"{name:08x}" for name in smallest)])
+    tracemalloc.start()
+    try:
+        assert fingerprints([text]) == [expected]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40e6 and len(text) > 4e6
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab\x00é😀", max_size=60), max_size=6))
 def test_a_fingerprint_depends_on_its_text_alone_and_tells_texts_apart(texts):
@@ -50,8 +130,8 @@ def test_regular_texts_take_few_levels(text):
 
 def test_odd_rows_are_fingerprinted_and_other_columns_pass_through(spark):
     result = fingerprint_texts(documents(spark, ODD_ROWS))
-    expected = [(doc_id, *fingerprints([text or ""]), "own key") for doc_id, text in ODD_ROWS]
-    assert_same_rows(result.select("doc_id", "fingerprint", "key"), expected)
+    expected = [(doc_id, *fingerprints([text or ""]), "own meta.url") for doc_id, text in ODD_ROWS]
+    assert_same_rows(result.select("doc_id", "fingerprint", "`meta.url`"), expected)
     assert fingerprint_texts(documents(spark, [])).isEmpty()
 
 
