@@ -3,11 +3,13 @@
 A filter with too many keys lets more rows through, so it can cost time but never change a result.
 """
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.storage.scratch import workspace
@@ -20,7 +22,17 @@ _MIN_WORDS = 1 << 16
 _BIT_CHOOSERS = (40, 46, 52, 58)
 
 
-def bloom_filter(table: DataFrame) -> Broadcast:
+@contextmanager
+def shared_with_tasks(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """A broadcast that is destroyed when the block ends, by which time its users must be stored."""
+    broadcast = spark.sparkContext.broadcast(value)
+    try:
+        yield broadcast
+    finally:
+        broadcast.destroy()
+
+
+def bloom_filter(table: DataFrame) -> AbstractContextManager[Broadcast]:
     """A filter of at most 32 MiB for the hashes in the column ``key`` of a stored table."""
     wanted = 1 << (table.count() // _KEYS_PER_WORD).bit_length()
     words = np.zeros(min(max(wanted, _MIN_WORDS), _MAX_WORDS), np.int64)
@@ -29,7 +41,7 @@ def bloom_filter(table: DataFrame) -> Broadcast:
     with workspace(table.sparkSession) as keep:
         filled = keep(by_word.agg(F.bit_or(reduce(Column.bitwiseOR, bits)).alias("bits"))).toArrow()
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return table.sparkSession.sparkContext.broadcast(words.view(np.uint64))
+    return shared_with_tasks(table.sparkSession, words.view(np.uint64))
 
 
 def might_contain(words: np.ndarray, keys: np.ndarray) -> np.ndarray:

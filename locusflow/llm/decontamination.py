@@ -8,7 +8,7 @@ that leave no room for the window, and the rest are verified word by word.
 The benchmark may be of any size: it is joined as a table, and tasks hold only Bloom filters of it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -24,8 +24,10 @@ from locusflow.functions.barriers import compute_once
 from locusflow.llm.batches import by_bytes, offsets_of, utf8_texts
 from locusflow.llm.bloom import bloom_filter, might_contain
 from locusflow.llm.corpus import IDENTITY, attach, identity, unwrap
+from locusflow.llm.item_sets import find_item_sets
 from locusflow.llm.ngrams import hash_words, key_of_words, ngram_keys
-from locusflow.storage.scratch import stage, workspace
+from locusflow.operators.joins import look_up
+from locusflow.storage.scratch import Keep, stage, workspace
 
 # Words consist of ASCII letters and digits and of all that is not ASCII: as a pattern for Spark,
 # and as a table for tasks that also puts A-Z in lower case.
@@ -152,13 +154,14 @@ def _prefixes(docs: DataFrame, item_windows: DataFrame, rule: OverlapRule) -> Da
                 ).alias("offset", "key"),
             )
         )
-        count = partial(_count_shingles, _widths(shingles), bloom_filter(shingles))
-        frequencies = keep(
-            docs.select("text")
-            .mapInArrow(count, "key long, frequency long")
-            .groupBy("key")
-            .agg(F.sum("frequency").alias("frequency"))
-        )
+        with bloom_filter(shingles) as sieve:
+            count = partial(_count_shingles, _widths(shingles), sieve)
+            frequencies = keep(
+                docs.select("text")
+                .mapInArrow(count, "key long, frequency long")
+                .groupBy("key")
+                .agg(F.sum("frequency").alias("frequency"))
+            )
         by_rarity = Window.partitionBy("window").orderBy(F.zeroifnull("frequency"), "offset")
         n_shingles = F.col("size") - F.col("width") + 1
         return stage(
@@ -207,51 +210,68 @@ def _hit_spans(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    with workspace(docs.sparkSession) as keep:
-        item_windows = keep(_item_windows(benchmark, rule))
-        prefixes = _prefixes(docs, item_windows, rule)
+def _search(
+    docs: DataFrame, item_windows: DataFrame, rule: OverlapRule, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``serial``, identity, hits and verdict, and the occurrences behind them."""
+    prefixes = _prefixes(docs, item_windows, rule)
+    with bloom_filter(prefixes) as sieve:
         probed = stage(
             docs.select(F.col("doc_id").cast("long"), *identity(), "text")
-            .mapInArrow(partial(_probe, rule, _widths(prefixes), bloom_filter(prefixes)), _PROBED)
+            .mapInArrow(partial(_probe, rule, _widths(prefixes), sieve), _PROBED)
             .withColumn("serial", F.monotonically_increasing_id())
         )
-        occurrences = keep(_occurrences(probed, prefixes, rule))
-        items = (
-            occurrences.join(item_windows, "window")
-            .groupBy("serial")
-            .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        )
-        hits = stage(_hit_spans(occurrences).join(items, "serial"))
-
+    occurrences = keep(_occurrences(probed, prefixes, rule))
     enough = F.col("n_hit") >= _ceil_share(rule.min_hit_share, F.col("n_words"))
-    return probed.join(hits, "serial", "left").select(
-        *IDENTITY,
-        "doc_id",
-        "n_words",
-        F.zeroifnull("n_hit").alias("n_hit"),
-        F.coalesce("spans", F.array()).alias("spans"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        enough.eqNullSafe(True).alias("contaminated"),
+    judged = probed.join(stage(_hit_spans(occurrences)), "serial", "left").withColumns(
+        {
+            "n_hit": F.zeroifnull("n_hit"),
+            "spans": F.coalesce("spans", F.array()),
+            "contaminated": enough.eqNullSafe(True),
+        }
     )
+    return judged, occurrences
+
+
+def _listed(item_ids: Column) -> dict[str, Column]:
+    return {"item_ids": item_ids}
 
 
 def benchmark_overlap(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    describe: Callable[[Column], dict[str, Column]] = _listed,
 ) -> DataFrame:
     """One row per input row, saying which of its words repeat the benchmark's ``text``s.
 
     The columns are ``doc_id``, ``n_words``, ``n_hit``, the hit ``spans`` (word positions from 0,
-    end excluded), the sorted ``item_ids`` with an occurring window, and ``contaminated``. Null
-    texts have no words, on either side. Benchmark rows with the same id are one item; rows without
-    an id cause hits but are not listed. An empty benchmark contaminates nothing.
+    end excluded), the sorted ``item_ids`` with an occurring window, and ``contaminated``. Where many
+    items share an instruction those lists are long; ``describe`` can then turn each distinct list
+    into other columns, such as its length, which take its place.
+
+    Null texts have no words, on either side, and texts of any length are searched whole. Benchmark
+    rows with the same id are one item; rows without an id cause hits but are not listed. An empty
+    benchmark contaminates nothing, and no documents give no rows. Other columns are ignored.
     """
-    return _overlap(docs, benchmark, rule).drop(*IDENTITY)
+    with workspace(docs.sparkSession) as keep:
+        item_windows = keep(_item_windows(benchmark, rule))
+        judged, occurrences = _search(docs, item_windows, rule, keep)
+        owners, item_sets = find_item_sets(occurrences, item_windows, keep)
+        descriptions = describe(F.col("item_ids"))
+        described = stage(item_sets.withColumns(descriptions).select("item_set", *descriptions))
+    no_items = describe(F.array().cast(item_sets.schema["item_ids"].dataType))
+    items = (F.coalesce(name, value).alias(name) for name, value in no_items.items())
+    return judged.join(look_up(owners, described, ["item_set"]), "serial", "left").select(
+        "doc_id", "n_words", "n_hit", "spans", *items, "contaminated"
+    )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows that ``benchmark_overlap`` does not find contaminated, with all their columns."""
-    contaminated = stage(_overlap(docs, benchmark, rule).where("contaminated").select(*IDENTITY))
+    with workspace(docs.sparkSession) as keep:
+        judged, _ = _search(docs, _item_windows(benchmark, rule), rule, keep)
+    contaminated = stage(judged.where("contaminated").select(*IDENTITY).distinct())
     return unwrap(attach(docs, contaminated, "left_anti"))

@@ -3,7 +3,7 @@
 The SQL constants state in plain DuckDB SQL what some of the jobs return; the tests compare them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.llm.clustering import Clustering
@@ -109,15 +109,12 @@ def lattice_scores(
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document how much of it repeats the benchmark, with a digest of the items."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return benchmark_overlap(docs, items).select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(listed, 256).alias("items_sha256"),
-        "contaminated",
-    )
+
+    def describe(item_ids: Column) -> dict[str, Column]:
+        listed = F.array_join(F.sort_array(item_ids.cast("array<string>")), ",")
+        return {"n_items": F.size(item_ids).cast("long"), "items_sha256": F.sha2(listed, 256)}
+
+    return benchmark_overlap(docs, items, describe=describe)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,15 +126,15 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Assign every document a slot in one of some shards of equal bytes.
 
-    The tree cuts by language, length and number of lines. Copies agree in these, unlike in their
-    source, and so stay together. ``law`` says that bytes are what is balanced, and ``grown_shard``
-    is null because another number of shards means another tree.
+    The tree cuts by language, length and number of lines, and equal texts stay together even if
+    their languages differ. ``law`` says that bytes are what is balanced, and ``grown_shard`` is null
+    because another number of shards means another tree.
     """
     docs = read_corpus_table(spark, data_dir, "documents").withColumns(
         {"n_chars": F.length("text"), "n_lines": F.array_size(F.split("text", "\n"))}
     )
-    manifest = ShardTree.fit(docs, ["lang", "n_chars", "n_lines"], shards=shards).manifest()
-    return manifest.select(
+    tree = ShardTree.fit(docs, ["lang", "n_chars", "n_lines"], shards=shards, gather_copies=True)
+    return tree.manifest().select(
         "doc_id",
         "size",
         "text_crc32",

@@ -205,12 +205,12 @@ def _near_repeats(
         .where("count > 1")
         .drop("count")
     )
-    sieve = bloom_filter(earliest)
-    shared = texts.mapInArrow(lambda batches: _sieve(sieve, _emit_variants(bound, batches)), schema)
-    pairs = shared.join(earliest, "key").where("earlier < rank").select("rank", "earlier")
+    with bloom_filter(earliest) as sieve:
+        shared = texts.mapInArrow(lambda rows: _sieve(sieve, _emit_variants(bound, rows)), schema)
+        later = shared.join(earliest, "key").where("earlier < rank")
+        pairs = keep(later.select("rank", "earlier").distinct())
     return (
-        pairs.distinct()
-        .join(lines, "rank")
+        pairs.join(lines, "rank")
         .join(texts.toDF("earlier", "earlier_line"), "earlier")
         .mapInArrow(partial(_verify, bound), "doc_order long, text_hash long, line_no int")
     )

@@ -20,8 +20,9 @@ from pyspark.sql.types import NumericType
 
 from locusflow.functions.barriers import compute_once
 from locusflow.llm.corpus import unwrap
+from locusflow.operators.joins import look_up
 from locusflow.operators.ranking import number_rows
-from locusflow.storage.scratch import stage
+from locusflow.storage.scratch import stage, workspace
 
 _BINS = 4096
 # As shares of the target bytes: a cut this near the median is good enough, and a cut may be this
@@ -29,6 +30,7 @@ _BINS = 4096
 _PRECISION = 0.0001
 _GROUP_SLACK = 0.02
 _KEY_PARTS = range(3)
+_TEXT = ["size", "text_crc32"]
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,19 @@ def _points(docs: DataFrame, dimensions: Sequence[str]) -> list[Column]:
     ]
 
 
+def _scattered_copies(points: DataFrame) -> DataFrame:
+    """The texts whose copies differ in their coordinates, with the smallest of those."""
+    extremes = F.min("coordinates").alias("shared"), F.max("coordinates").alias("other")
+    return points.groupBy(_TEXT).agg(*extremes).where("shared != other").drop("other")
+
+
+def _gathered(points: DataFrame, scattered: DataFrame | None) -> DataFrame:
+    if scattered is None:
+        return points
+    moved = look_up(points, scattered, _TEXT)
+    return moved.withColumn("coordinates", F.coalesce("shared", "coordinates")).drop("shared")
+
+
 def _key() -> Column:
     return F.array(F.get("coordinates", "dimension"), "text_crc32", "id_hash")
 
@@ -123,6 +138,26 @@ def _median_bins(points: DataFrame, searches: Sequence[_Search]) -> list[Row]:
     )
 
 
+def _plan_level(
+    points: DataFrame, n_dimensions: int, spans: dict[int, int], whole: list[float]
+) -> Iterator[_Search]:
+    """A search for each node of several shards, whose number in ``spans`` is split as well.
+
+    ``whole`` holds the widths of the root, and is filled by the first call.
+    """
+    everything = F.concat("coordinates", F.array("text_crc32", "id_hash"))
+    for box in points.groupBy("shard").agg(*_extents(everything, n_dimensions + 2)).collect():
+        if (span := spans[box.shard]) == 1:
+            continue
+        widths = [box.most[i] - box.least[i] for i in range(n_dimensions)]
+        whole[:] = whole or widths
+        widest = max(range(n_dimensions), key=lambda i: widths[i] and widths[i] / whole[i])
+        low, high = ([ends[widest], *ends[-2:]] for ends in (box.least, box.most))
+        right, goal = box.shard + span // 2, box.bytes * (span // 2) // span
+        spans |= {box.shard: span // 2, right: span - span // 2}
+        yield _Search(box.shard, right, widest, low, high, goal)
+
+
 def _find_cuts(
     points: DataFrame, searches: Sequence[_Search], precision: float, group_slack: float
 ) -> Iterator[_Cut]:
@@ -143,12 +178,16 @@ def _find_cuts(
 
 @dataclass(frozen=True)
 class ShardTree:
-    """A fitted k-d tree, and the stored ``points`` of the documents that it was fitted to."""
+    """A fitted k-d tree, and the stored ``points`` of the documents that it was fitted to.
+
+    ``scattered`` has the common coordinates of copies whose own ones differ, if those are gathered.
+    """
 
     dimensions: Sequence[str]
     shards: int
     levels: list[list[_Cut]]
     points: DataFrame
+    scattered: DataFrame | None
 
     @classmethod
     def fit(
@@ -157,6 +196,7 @@ class ShardTree:
         dimensions: Sequence[str],
         target_bytes: int = 1 << 30,
         shards: int | None = None,
+        gather_copies: bool = False,
     ) -> "ShardTree":
         """Split until every leaf is down to ``target_bytes``, or to one of ``shards`` equal parts.
 
@@ -164,34 +204,28 @@ class ShardTree:
         odd number of shards is cut in proportion. Widths are relative to those of the whole table.
         A null is a value of its own in a text dimension, and 0 in a numeric one, as is a number
         that is not finite. Repeated rows share a shard, and a shard may stay empty beside a huge
-        document.
+        document. An empty table gives a tree without cuts, and other columns are ignored.
+
+        With ``gather_copies``, equal texts all take the smallest coordinates that any of them has,
+        so that they share a shard whatever their metadata. A null text equals an empty one.
         """
         if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
             raise ValueError("give at least one dimension, and a positive size or count of shards")
-        stored = stage(_at_root(docs.select("doc_id", *_points(docs, dimensions))))
-        total, largest = stored.agg(*(F.zeroifnull(f("size")) for f in (F.sum, F.max))).first()
-        shards = shards or max(-(-total // target_bytes), 1)
-        precision = _PRECISION * total / shards
-        group_slack = max(_GROUP_SLACK * total / shards, largest / 2)
-
-        everything = F.concat("coordinates", F.array("text_crc32", "id_hash"))
-        points, levels, spans, whole = stored, [], {0: shards}, None
-        for _ in range((shards - 1).bit_length()):
-            boxes = points.groupBy("shard").agg(*_extents(everything, len(dimensions) + 2))
-            searches = []
-            for box in boxes.collect():
-                if (span := spans[box.shard]) == 1:
-                    continue
-                widths = [box.most[i] - box.least[i] for i in range(len(dimensions))]
-                whole = whole or widths
-                widest = max(range(len(widths)), key=lambda i: widths[i] and widths[i] / whole[i])
-                low, high = ([ends[widest], *ends[-2:]] for ends in (box.least, box.most))
-                right, goal = box.shard + span // 2, box.bytes * (span // 2) // span
-                searches.append(_Search(box.shard, right, widest, low, high, goal))
-                spans |= {box.shard: span // 2, right: span - span // 2}
-            levels.append(list(_find_cuts(points, searches, precision, group_slack)))
-            points = _descend(points, levels[-1])
-        return cls(dimensions, shards, levels, points)
+        with workspace(docs.sparkSession) as keep:
+            stored = keep(_at_root(docs.select("doc_id", *_points(docs, dimensions))))
+            total, largest = stored.agg(*(F.zeroifnull(f("size")) for f in (F.sum, F.max))).first()
+            shards = shards or max(-(-total // target_bytes), 1)
+            precision = _PRECISION * total / shards
+            group_slack = max(_GROUP_SLACK * total / shards, largest / 2)
+
+            scattered = stage(_scattered_copies(stored)) if gather_copies else None
+            points, levels, spans, whole = _gathered(stored, scattered), [], {0: shards}, []
+            for _ in range((shards - 1).bit_length()):
+                points = keep(points)
+                searches = list(_plan_level(points, len(dimensions), spans, whole))
+                levels.append(list(_find_cuts(points, searches, precision, group_slack)))
+                points = _descend(points, levels[-1])
+            return cls(dimensions, shards, levels, stage(points), scattered)
 
     def manifest(self) -> DataFrame:
         """One row per fitted row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
@@ -201,13 +235,17 @@ class ShardTree:
         """
         entries = self.points.select("doc_id", "size", "text_crc32", "shard")
         numbered = number_rows(entries, ["shard", "doc_id", "text_crc32"], "number")
-        firsts = numbered.groupBy("shard").agg(F.min("number").alias("first"))
+        firsts = stage(numbered.groupBy("shard").agg(F.min("number").alias("first")))
         slot = (F.col("number") - F.col("first")).alias("slot")
-        return numbered.join(F.broadcast(firsts), "shard").select(*entries.columns, slot)
+        return look_up(numbered, firsts, ["shard"]).select(*entries.columns, slot)
 
     def assign(self, docs: DataFrame) -> DataFrame:
-        """Add or replace the column ``shard``, without a shuffle. New documents may be given."""
-        points = _at_root(docs.select(F.struct("*").alias("doc"), *_points(docs, self.dimensions)))
+        """Add or replace the column ``shard``. New documents may be given.
+
+        Nothing is shuffled, unless there are too many ``scattered`` texts to broadcast.
+        """
+        own = docs.select(F.struct("*").alias("doc"), *_points(docs, self.dimensions))
+        points = _at_root(_gathered(own, self.scattered))
         for cuts in self.levels:
             points = _descend(points, cuts)
         return unwrap(points, {"shard": F.col("shard")})

@@ -6,6 +6,7 @@ shuffle, and all hot keys with them.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from locusflow.llm.bands import in_top_bands
 from locusflow.llm.batches import by_bytes, offsets_of
-from locusflow.llm.bloom import bloom_filter, might_contain
+from locusflow.llm.bloom import bloom_filter, might_contain, shared_with_tasks
 from locusflow.storage.scratch import stage, workspace
 
 MAX_COPIED_KEYS = 1 << 20
@@ -95,10 +96,7 @@ def sum_weights(
     repeated = weights.where(frequency > 1)
     is_frequent = (frequency > 1) & in_top_bands(repeated, frequency, MAX_COPIED_KEYS)
     copied = weights.where(is_frequent).select("key", *names).toArrow()
-    frequent = texts.sparkSession.sparkContext.broadcast(
-        {name: copied[name].to_numpy() for name in copied.column_names}
-    )
-    sieve = bloom_filter(weights) if mostly_absent else None
+    columns = {name: copied[name].to_numpy() for name in copied.column_names}
 
     kept = texts.drop("text").schema
     added = [
@@ -106,12 +104,15 @@ def sum_weights(
         *(f"{name} double" for name in names),
         "rare_keys array<long>",
     ]
-    looked_up = texts.mapInArrow(
-        partial(_sum_frequent, occurrences_in, frequent, sieve),
-        StructType([*kept, *StructType.fromDDL(", ".join(added))]),
-    )
+    schema = StructType([*kept, *StructType.fromDDL(", ".join(added))])
     with workspace(texts.sparkSession) as keep:
-        partial_sums = keep(looked_up.withColumn("serial", F.monotonically_increasing_id()))
+        with (
+            shared_with_tasks(texts.sparkSession, columns) as frequent,
+            bloom_filter(weights) if mostly_absent else nullcontext() as sieve,
+        ):
+            look_up = partial(_sum_frequent, occurrences_in, frequent, sieve)
+            serial = F.monotonically_increasing_id()
+            partial_sums = keep(texts.mapInArrow(look_up, schema).withColumn("serial", serial))
         by_shard = _sum_rare(partial_sums, weights.where(~is_frequent), sums)
         rare_sums = (
             reduce(DataFrame.union, map(keep, by_shard))

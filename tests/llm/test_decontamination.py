@@ -86,6 +86,24 @@ def test_random_texts_of_few_words_equal_brute_force(spark, rule):
     assert_equals_brute_force(spark, [(n, text(0, 40)) for n in range(150)], benchmark, rule)
 
 
+def test_items_that_share_a_preamble_are_listed_once_for_all_documents(spark, monkeypatch):
+    preambles = [prose("one preamble", 20), prose("another", 20)]
+    benchmark = [(n, f"{preambles[n < 10]} word{n % 3} {prose(n, 15)}") for n in range(30)]
+    rows = [*benchmark, *((n, f"{prose(n, 5)} {preambles[0]}") for n in range(30, 40))]
+    rows += [(40, " ".join(preambles)), (41, f"{preambles[0]} {prose(3, 15)}"), (42, "clean")]
+
+    sets, find = [], decontamination.find_item_sets
+
+    def count_sets(*arguments):
+        owners, item_sets = find(*arguments)
+        sets.extend(len(row.item_ids) for row in item_sets.collect())
+        return owners, item_sets
+
+    monkeypatch.setattr(decontamination, "find_item_sets", count_sets)
+    assert_equals_brute_force(spark, rows, benchmark, OverlapRule())
+    assert sorted(sets) == [10, 20, 21, 30]
+
+
 def test_only_the_rarest_shingle_of_a_window_is_joined(spark):
     docs = documents(spark, [(1, "a b c d e"), (2, "a b c x c d e"), (3, "a b c")])
     windows = decontamination._item_windows(items(spark, [(1, "a b c d e")]), OverlapRule())
