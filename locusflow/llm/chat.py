@@ -105,6 +105,17 @@ def _format(learn_end_marker: bool, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield _assemble(learn_end_marker, turns)
 
 
+def _block(max_turns: int) -> Column:
+    return F.coalesce(F.floor(F.col("turn") / max_turns), F.lit(2**63 - 1))
+
+
+def parted_conversations(turns: DataFrame, max_turns: int = 1024) -> DataFrame:
+    """The ``conv_id`` of every conversation that is formatted in several parts. No text is read."""
+    block = _block(max_turns)
+    is_parted = (F.count("*") > max_turns) | (F.min(block) < F.max(block))
+    return turns.groupBy("conv_id").agg(is_parted.alias("parted")).where("parted").drop("parted")
+
+
 def format_conversations(
     turns: DataFrame,
     learned_roles: Sequence[str] = ("assistant",),
@@ -119,7 +130,8 @@ def format_conversations(
     formatted by different tasks, whose texts in the order of ``part`` are the whole conversation.
 
     Turns come by number, with null last and ties by role and text. Repeated rows are repeated
-    turns. A null role or text counts as empty, and rows without an id form one conversation.
+    turns. A null role or text counts as empty, and rows without an id form one conversation. A text
+    of any length is copied whole, other columns are ignored, and no turns give no conversations.
     """
     if max_turns < 1:
         raise ValueError("max_turns must be positive")
@@ -130,7 +142,7 @@ def format_conversations(
     return (
         turns.select(
             F.col("conv_id").cast("long"),
-            F.coalesce(F.floor(F.col("turn") / max_turns), F.lit(2**63 - 1)).alias("block"),
+            _block(max_turns).alias("block"),
             "turn",
             role.alias("role"),
             text.alias("text"),

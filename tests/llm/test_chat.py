@@ -1,15 +1,22 @@
 """All chat turns here are made up for the test, the hostile ones too."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from locusflow.functions.literals import local_table
-from locusflow.llm.chat import TURN_END, TURN_START, format_conversations, read_turns, unescape
+from locusflow.llm.chat import (
+    TURN_END,
+    TURN_START,
+    format_conversations,
+    parted_conversations,
+    read_turns,
+    unescape,
+)
 from tests.llm.support import CLASHING_COLUMNS
-from tests.support import session_options
+from tests.support import assert_same_rows, session_options
 
 
 def turns(spark, rows):
@@ -17,6 +24,18 @@ def turns(spark, rows):
     return table.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("extra"))).repartition(3)
 
 
+def plain_format(turns):
+    """The same text by joining strings."""
+
+    def escaped(text):
+        first, *rest = text.split("<")
+        return "<".join([first, *("\\" * p.lstrip("\\").startswith("|") + p for p in rest)])
+
+    headers = (escaped(role).replace("\n", "<|newline|>") for role, _ in turns)
+    bodies = (escaped(text) for _, text in turns)
+    return "".join(f"{TURN_START}{head}\n{body}{TURN_END}\n" for head, body in zip(headers, bodies))
+
+
 def masked(row):
     return [row.text[span.start : span.end] for span in row.loss_spans]
 
@@ -61,9 +80,12 @@ def test_hostile_and_odd_turns_survive_a_round_trip(spark, max_turns):
     for conv_id, own in expected.items():
         wanted = [turn[2:] for turn in sorted(own)]
         found = sorted(part for part in (p for p in parts if p.conv_id == conv_id))
+        assert "".join(part.text for part in found) == plain_format(wanted)
         assert read_turns("".join(part.text for part in found)) == wanted
         learned = [unescape(span) for part in found for span in masked(part)]
         assert learned == [content for role, content in wanted if role == "assistant"]
+    several = [(conv_id,) for conv_id, n in Counter(p.conv_id for p in parts).items() if n > 1]
+    assert_same_rows(parted_conversations(turns(spark, rows), max_turns), several)
 
 
 def test_no_turns_give_no_conversations(spark):
