@@ -10,7 +10,8 @@ from locusflow.storage.scratch import stage
 
 BROADCAST_LIMIT_OPTION = "spark.locusflow.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
-_BYTES_PER_ROW = 32
+# What a row takes in Spark's hash table beyond its values, with the table's spare room.
+_BYTES_PER_ROW = 80
 _BYTES_PER_VALUE = 8
 
 # Hot keys are cut into pieces smaller than a partition, since several pieces may hash to the same.
