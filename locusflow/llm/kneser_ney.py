@@ -5,14 +5,17 @@ With counts c, three discounts D per order, and h' for the context h without its
     p(w | h) = (c(hw) - D(c(hw))) / c(h) + backoff(h) * p(w | h')
 
 (Chen and Goodman, 1998). Below the top order, c counts the distinct words that precede an n-gram.
-The recursion ends in a uniform distribution over the seen tokens and one unknown token.
+The language is the last part of the context to be dropped: its unigrams are interpolated in the same
+way with those of the *pool*, whose counts are the sums over all languages, and these with a uniform
+distribution over the seen tokens and one unknown token. So the less text a language has, the more
+its model is that of the pool, and without any it is the pool's alone.
 
 The logarithm of this unfolds into one term per seen context and one per seen n-gram (Heafield et
 al., 2012). The model is thus a single table of weights, and a text's log probability is the sum
 over the join of its n-grams with that table.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -26,10 +29,12 @@ from locusflow.llm.batches import by_bytes, positions_within, utf8_texts
 from locusflow.llm.ngrams import hash_words, key_of_hashes, ngram_keys
 from locusflow.llm.weights import Occurrences, sum_weights
 from locusflow.operators.joins import broadcast_if_small
-from locusflow.storage.scratch import stage, workspace
+from locusflow.storage.scratch import Keep, stage, workspace
 
 # No word is empty or holds a space, so these tokens stand for nothing else.
 _START, _END = b" ", b""
+# The key of no words in no language. It makes the hash of a word its key in the pool.
+_POOL = 0
 # For counts of one, two and more, where a text is too small to estimate the discounts.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # A token is in a loop if the phrase that it ends has also ended at one of the last few tokens. With
@@ -64,15 +69,15 @@ def _count_looped(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _ngrams_in(order: int, batch: pa.RecordBatch) -> Occurrences:
-    """The n-grams that end at a token, and the contexts that end just before the first one."""
+    """The n-grams that end at a token, in the pool too, and the contexts before the first one."""
     hashes, sizes = _padded_tokens(batch, order)
     languages = np.repeat(batch["language"].to_numpy().view(np.uint64), sizes)
-    keys = ngram_keys(hashes, order, languages).T
+    keys = np.column_stack([*ngram_keys(hashes, order, languages), hashes])
     positions = positions_within(sizes)
-    wanted = positions[:, None] >= np.maximum(np.arange(order), order - 2)
+    wanted = positions[:, None] >= [*np.maximum(np.arange(order), order - 2), order - 1]
     n_tokens = sizes - (order - 1)
     n_looped = _count_looped(hashes[positions >= order - 1], n_tokens)
-    owners = np.repeat(np.arange(len(batch)), n_tokens * order + order - 1)
+    owners = np.repeat(np.arange(len(batch)), n_tokens * (order + 1) + order - 1)
     return Occurrences(keys[wanted], owners, {"n_tokens": n_tokens, "n_looped": n_looped})
 
 
@@ -88,10 +93,8 @@ def _discounts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("language").agg(discounts.alias("discounts"), F.count("*").alias("size"))
 
 
-def _count_orders(
-    texts: DataFrame, order: int, keep: Callable[[DataFrame], DataFrame]
-) -> list[DataFrame]:
-    """From unigrams upwards, the keys, Kneser-Ney ``count`` and plain ``frequency`` of n-grams."""
+def _count_orders(texts: DataFrame, order: int, keep: Keep) -> list[DataFrame]:
+    """From the pool upwards, the keys, Kneser-Ney ``count`` and plain ``frequency`` of n-grams."""
     words = [f"word_{i}" for i in range(order)]
     schema = ", ".join(f"{name} long" for name in ("language", *words))
     occurrences = texts.mapInArrow(partial(_emit_ngrams, words), schema)
@@ -103,10 +106,47 @@ def _count_orders(
                 F.count("*").alias("count"), F.sum("frequency").alias("frequency")
             )
         )
-        keys = {"key": gram, "context": gram[:-1], "suffix": gram[1:]}
-        keyed = (key_of_hashes(part, "language").alias(name) for name, part in keys.items())
-        tables.append(longer.select("language", *keyed, "count", "frequency"))
-    return tables[::-1]
+        keys = {
+            "key": key_of_hashes(gram, "language"),
+            "context": key_of_hashes(gram[:-1], "language"),
+            "suffix": key_of_hashes(gram[1:], "language") if gram[1:] else F.col(gram[0]),
+        }
+        tables.append(longer.withColumns(keys).drop(*gram))
+    pooled = longer.groupBy(F.col(words[-1]).alias("key")).agg(
+        F.sum("count").alias("count"), F.sum("frequency").alias("frequency")
+    )
+    in_pool = dict.fromkeys(["language", "context", "suffix"], F.lit(_POOL).cast("long"))
+    return [keep(pooled.withColumns(in_pool)), *reversed(tables)]
+
+
+def _interpolate(
+    counts: DataFrame, shorter: DataFrame | None, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """One order's n-grams with their ``probability``, and its contexts with their ``backoff``.
+
+    ``shorter`` has the n-grams of the order below. Without it, they inherit the ``uniform`` share.
+    """
+    summary = keep(_discounts(counts))
+    discount = F.get("discounts", F.least("count", F.lit(3)).cast("int") - 1)
+    discounted = counts.join(broadcast_if_small(summary), "language").withColumns(
+        {"discount": discount, "uniform": 1 / (F.col("size") + 1)}
+    )
+    figures = [
+        F.sum("count").alias("total"),
+        (F.sum("discount") / F.sum("count")).alias("backoff"),
+        F.sum("frequency").alias("uses"),
+    ]
+    if shorter is None:
+        contexts = keep(discounted.groupBy("context", "uniform").agg(*figures))
+        joined = discounted.withColumnRenamed("uniform", "lower").join(F.broadcast(contexts), "context")
+    else:
+        contexts = keep(discounted.groupBy("context").agg(*figures))
+        lower = shorter.selectExpr("key AS suffix", "probability AS lower")
+        joined = discounted.join(contexts, "context").join(lower, "suffix")
+    inherited = F.col("backoff") * F.col("lower")
+    probability = (F.col("count") - F.col("discount")) / F.col("total") + inherited
+    weight = F.log10(probability / inherited).alias("weight")
+    return keep(joined.select("key", "frequency", weight, probability.alias("probability"))), contexts
 
 
 @dataclass(frozen=True)
@@ -120,8 +160,10 @@ class KneserNey:
     order: int
     # ``key``, ``frequency`` and log10 ``weight`` of every n-gram.
     weights: DataFrame
-    # Per language, the unigram probability ``floor`` of an unknown token, which weights add to.
-    floors: DataFrame
+    # The pool's probability of an unknown token, which weights add to; None if there was no text.
+    floor: float | None
+    # Per ``language`` with text, the share ``backoff`` that its unigrams leave to the pool.
+    languages: DataFrame
 
     @classmethod
     def fit(cls, texts: DataFrame, order: int = 3) -> "KneserNey":
@@ -129,54 +171,31 @@ class KneserNey:
         if order < 1:
             raise ValueError("order must be positive")
         with workspace(texts.sparkSession) as keep:
-            terms, shorter = [], None
+            terms, contexts, ngrams = [], [], None
             for counts in _count_orders(texts.select("language", "text"), order, keep):
-                summary = keep(_discounts(counts))
-                discount = F.get("discounts", F.least("count", F.lit(3)).cast("int") - 1)
-                discounted = counts.join(broadcast_if_small(summary), "language").select(
-                    "key", "context", "suffix", "count", "frequency", discount.alias("discount")
-                )
-                contexts = keep(
-                    discounted.groupBy("context").agg(
-                        F.sum("count").alias("total"),
-                        (F.sum("discount") / F.sum("count")).alias("backoff"),
-                        F.sum("frequency").alias("uses"),
-                    )
-                )
-                inherited = F.col("backoff") * F.col("lower")
-                if shorter is None:
-                    # A unigram's suffix and context are the empty n-gram, keyed by the language.
-                    shorter = summary.selectExpr("language AS suffix", "1 / (size + 1) AS lower")
-                    empty = shorter.join(contexts, F.col("suffix") == F.col("context"))
-                    floors = stage(empty.select("suffix", inherited).toDF("language", "floor"))
-                probability = (F.col("count") - F.col("discount")) / F.col("total") + inherited
-                ngrams = keep(
-                    discounted.join(contexts, "context")
-                    .join(shorter, "suffix")
-                    .select(
-                        "key",
-                        "frequency",
-                        F.log10(probability / inherited).alias("weight"),
-                        probability.alias("probability"),
-                    )
-                )
-                shorter = ngrams.select("key", "probability").toDF("suffix", "lower")
+                ngrams, own = _interpolate(counts, ngrams, keep)
+                contexts.append(own)
                 terms.append(ngrams.drop("probability"))
-                terms.append(contexts.select("context", "uses", F.log10("backoff")))
+            # The contexts of unigrams hold no word, so they apply to every token of a language.
+            pool, unigrams, *longer = contexts
+            terms += [own.select("context", "uses", F.log10("backoff")) for own in longer]
             weights = (
                 reduce(DataFrame.union, terms)
                 .groupBy("key")
                 .agg(F.max("frequency").alias("frequency"), F.sum("weight").alias("weight"))
             )
-            return cls(order, stage(weights), floors)
+            [floor] = pool.agg(F.expr("max(backoff * uniform)")).first()
+            languages = stage(unigrams.selectExpr("context AS language", "backoff"))
+            return cls(order, stage(weights), floor, languages)
 
     def score(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``n_tokens``, the ``n_looped`` among them, and ``perplexity``.
 
-        The language's ``floor`` is added too. Without a model, it and the perplexity are null.
+        The perplexity is null only if the model has seen no text in any language.
         """
         ngrams_in, tallies = partial(_ngrams_in, self.order), ("n_tokens", "n_looped")
         sums = sum_weights(texts, ngrams_in, self.weights, tallies, mostly_absent=True)
-        perplexity = F.pow(10.0, -F.col("weight") / F.col("n_tokens")) / F.col("floor")
-        floored = sums.join(broadcast_if_small(self.floors), "language", "left")
-        return floored.withColumn("perplexity", perplexity).drop("weight")
+        floor = F.lit(self.floor).cast("double") * F.coalesce("backoff", F.lit(1.0))
+        perplexity = F.pow(10.0, -F.col("weight") / F.col("n_tokens")) / floor
+        with_backoff = sums.join(broadcast_if_small(self.languages), "language", "left")
+        return with_backoff.withColumn("perplexity", perplexity).drop("weight", "backoff")

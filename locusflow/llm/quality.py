@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from locusflow.llm.corpus import IDENTITY, attach, identity, unwrap
 from locusflow.llm.kneser_ney import KneserNey
+from locusflow.llm.limits import BANDS_PER_DECADE, band_of, last_bands
 from locusflow.operators.joins import broadcast_if_small, matching_rows
 from locusflow.storage.scratch import stage
 
-# Quantiles are read from exact counts per band of perplexity; the bands are 0.23 % wide.
-_BANDS_PER_DECADE = 1000
-# Stands in for a language's hash as the key of the model that is pooled from all languages.
-_POOL = -1
-
 
 @dataclass(frozen=True)
 class QualityRule:
@@ -24,19 +20,17 @@ class QualityRule:
     # Per language, about half of the trusted documents train the model, but never more than this.
     # All other trusted documents are held out, and show what perplexities good text has.
     max_training_documents: int = 2000
-    # The limit lets this share of the language's held-out trusted documents pass. No other
-    # document has a say in it, so junk cannot raise it, however much there is.
+    # The limit lets this share of a language's good documents pass.
     trusted_quantile: float = 0.995
-    # A language with fewer held-out documents is judged by a model pooled from all languages. Each
-    # gives it this many training documents at most, so that large ones do not drown out small ones.
-    min_held_out: int = 10
+    # In that quantile, all languages together count as much as this many documents of its own.
+    pool_documents: float = 10
     # An n-gram model cannot see that a text goes round in circles, and finds "of of of of" likely.
-    # So the share of a text that is in loops gets the perplexity of unknown words.
-    charge_loops: bool = True
+    # So a text with more than this share of its tokens in loops goes too. 1 switches that off.
+    max_loop_share: float = 0.25
 
     def __post_init__(self):
-        if not 0 <= self.trusted_quantile <= 1:
-            raise ValueError("trusted_quantile must lie between 0 and 1")
+        if not (0.5 <= self.trusted_quantile < 1 and self.pool_documents > 0):
+            raise ValueError("trusted_quantile must lie in [0.5, 1), and pool_documents above 0")
 
 
 def _assign_roles(texts: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame:
@@ -51,64 +45,9 @@ def _assign_roles(texts: DataFrame, trusted: DataFrame, rule: QualityRule) -> Da
     half = F.ceil(F.sum("count").over(Window.partitionBy("language")) / 2)
     so_far = F.sum("count").over(Window.partitionBy("language").orderBy("band"))
     trains = so_far <= F.least(half, F.lit(rule.max_training_documents))
-    uses = {"trains": trains, "trains_pool": trains & (so_far <= rule.min_held_out)}
-    bands = stage(banded.groupBy("language", "band").count().withColumns(uses))
+    bands = stage(banded.groupBy("language", "band").count().withColumn("trains", trains))
     roles = banded.join(broadcast_if_small(bands), ["language", "band"])
-    return roles.select("doc_id", "language", *uses)
-
-
-def _assign_models(
-    texts: DataFrame, roles: DataFrame, rule: QualityRule
-) -> tuple[DataFrame, DataFrame]:
-    """The texts to train on and those to score, with the key of their model as ``language``.
-
-    Languages with few trusted documents go to the pool. The held-out texts of the others are then
-    scored there too, as ``lent`` copies that serve only to set its limit.
-    """
-
-    def having(rows: DataFrame, role: str) -> DataFrame:
-        return matching_rows(rows, roles.where(role).select("doc_id", "language"))
-
-    def in_pool(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("language", F.lit(_POOL).cast("long"))
-
-    sizes = roles.groupBy("language").agg(F.count_if(~F.col("trains")).alias("held_out"))
-    scarce = stage(sizes.where(F.col("held_out") < rule.min_held_out).select("language"))
-    texts = texts.withColumn("lent", F.lit(False))
-    if scarce.isEmpty():
-        return having(texts, "trains"), texts
-    ample = texts.join(broadcast_if_small(scarce), "language", "left_anti")
-    lent = having(ample, "NOT trains").withColumn("lent", F.lit(True))
-    return (
-        having(ample, "trains").unionByName(in_pool(having(texts, "trains_pool"))),
-        ample.unionByName(in_pool(matching_rows(texts, scarce).unionByName(lent))),
-    )
-
-
-def _charge_loops(scores: DataFrame, rule: QualityRule) -> DataFrame:
-    """Set the ``model_perplexity`` aside, and move ``perplexity`` towards that of unknown words."""
-    share = F.col("n_looped") / F.col("n_tokens") if rule.charge_loops else F.lit(0.0)
-    charged = F.pow("perplexity", 1 - share) / F.pow("floor", share)
-    return scores.withColumns({"model_perplexity": F.col("perplexity"), "perplexity": charged})
-
-
-def _with_limits(scored: DataFrame, rule: QualityRule) -> DataFrame:
-    """Add the ``last_band`` of perplexity that passes, and leave out the lent copies.
-
-    A pooled language gets the pool's quantile, or that of its own held-out documents if it is
-    higher, since the model may know the language less well than the others.
-    """
-    limit = F.expr(f"percentile_disc({rule.trusted_quantile}) WITHIN GROUP (ORDER BY band)")
-    held_out = scored.where("NOT trains")
-    is_founded = F.count("*") >= rule.min_held_out
-    pool_band = F.lit(held_out.where("pooled").agg(F.when(is_founded, limit)).first()[0])
-    own = stage(held_out.where("NOT lent").groupBy("language").agg(limit.alias("own_band")))
-    pooled_band = F.when(pool_band.isNotNull(), F.greatest("own_band", pool_band))
-    return (
-        scored.where("NOT lent")
-        .join(broadcast_if_small(own), "language", "left")
-        .withColumn("last_band", F.when(F.col("pooled"), pooled_band).otherwise(F.col("own_band")))
-    )
+    return roles.select("doc_id", "language", "trains")
 
 
 def _classify(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame:
@@ -120,25 +59,27 @@ def _classify(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFra
         "text",
     )
     roles = _assign_roles(texts, trusted, rule)
-    training, asked = _assign_models(texts, roles, rule)
+    training = matching_rows(texts, roles.where("trains").drop("trains"))
     model = KneserNey.fit(training.select("language", "text").distinct(), rule.order)
     scored = stage(
-        _charge_loops(model.score(asked), rule)
-        .withColumns({"pooled": F.col("language") == _POOL, "language": F.xxhash64("lang")})
-        .join(roles.drop("trains_pool"), ["doc_id", "language"], "left")
-        .withColumn("band", F.ceil(_BANDS_PER_DECADE * F.log10("perplexity")))
+        model.score(texts)
+        .join(roles, ["doc_id", "language"], "left")
+        .withColumns({"band": band_of("perplexity"), "held_out": ~F.col("trains")})
     )
-    return _with_limits(scored, rule).select(
+    limits = last_bands(scored, rule.trusted_quantile, rule.pool_documents)
+    loops = F.col("n_looped") > rule.max_loop_share * F.col("n_tokens")
+    reason = F.when(F.col("band") > F.col("last_band"), "perplexity").when(loops, "loops")
+    return scored.join(broadcast_if_small(limits), "language", "left").select(
         *IDENTITY,
         "doc_id",
         "lang",
         "n_tokens",
         "n_looped",
-        "model_perplexity",
         "perplexity",
-        F.pow(10.0, F.col("last_band") / _BANDS_PER_DECADE).alias("max_perplexity"),
+        F.pow(10.0, F.col("last_band") / BANDS_PER_DECADE).alias("max_perplexity"),
         F.col("trains").eqNullSafe(True).alias("in_training"),
-        F.coalesce(F.col("band") <= F.col("last_band"), F.lit(True)).alias("keep"),
+        reason.isNull().alias("keep"),
+        reason.alias("reason"),
     )
 
 
@@ -149,14 +90,18 @@ def classify_quality(
 
     ``docs`` also has a ``lang``, and ``trusted`` lists the ``doc_id``s of good documents; repeated,
     null and unknown ids in it do no harm, and a text trains only once. The other result columns are
-    ``doc_id``, ``lang``, ``n_tokens``, the ``n_looped`` among them, the ``model_perplexity`` before
-    the charge for those, the language's ``max_perplexity``, and ``in_training``.
-
-    A null text counts as empty, and a null language is a language of its own. A language with few
-    trusted documents is judged by a model and a limit that are pooled from all languages. What
-    cannot be judged is kept, with a null limit: a language without any trusted document, whose good
-    text no model can tell from junk, and a corpus with too few in all its languages together.
-    Documents that tie at the limit are all kept.
+    ``doc_id``, ``lang``, ``n_tokens``, the ``n_looped`` among them, the language's
+    ``max_perplexity``, ``in_training``, and the ``reason`` for a rejection: ``perplexity`` or else
+    ``loops``.
+
+    One rule serves every number of trusted documents: both the model and the limit of a language
+    lean on those of all languages, the more so the fewer it has. With none, it loses what stands out
+    from its own median. If the whole corpus has fewer than two held out, no limit can be founded;
+    it is null, and only loops go.
+
+    A null text counts as empty, a long one is scored whole, and a null language is a language of its
+    own. Documents that tie at the limit are all kept, and repeated rows get the same verdict. Other
+    columns are ignored, and an empty table gives no rows.
     """
     return _classify(docs, trusted, rule).drop(*IDENTITY)
 
@@ -165,5 +110,5 @@ def drop_low_quality(
     docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()
 ) -> DataFrame:
     """The rows that ``classify_quality`` keeps, with all their columns."""
-    rejected = stage(_classify(docs, trusted, rule).where("NOT keep").select(*IDENTITY))
-    return unwrap(attach(docs, rejected, "left_anti"))
+    rejected = _classify(docs, trusted, rule).where("NOT keep").select(*IDENTITY).distinct()
+    return unwrap(attach(docs, stage(rejected), "left_anti"))

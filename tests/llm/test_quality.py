@@ -1,27 +1,36 @@
 import math
+import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
 from locusflow.functions.literals import local_table
 from locusflow.llm.kneser_ney import KneserNey
+from locusflow.llm.limits import last_bands
 from locusflow.llm.quality import QualityRule, classify_quality
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
 
 class PlainKneserNey:
-    """The textbook recursion, on dictionaries."""
+    """The textbook recursion, on dictionaries, with the language as the last context to go."""
 
-    def __init__(self, texts, order):
+    def __init__(self, training, order):
         self.order = order
-        counts = Counter(gram for text in texts for gram in self.ngrams(text))
-        self.followers, self.discounts = defaultdict(dict), {}
-        for n in range(order, 0, -1):
-            self.discounts[n] = self.estimate_discounts(Counter(counts.values()))
-            for gram, count in counts.items():
-                self.followers[gram[:-1]][gram[-1]] = count
-            counts = Counter(gram[1:] for gram in counts)
+        self.followers, self.discounts, pool = defaultdict(dict), {}, Counter()
+        for language, texts in training.items():
+            counts = Counter(gram for text in texts for gram in self.ngrams(text))
+            for n in range(order, 0, -1):
+                self.learn(language, n, counts)
+                pool.update(counts if n == 1 else {})
+                counts = Counter(gram[1:] for gram in counts)
+        self.learn("pool", 1, pool)
+
+    def learn(self, language, n, counts):
+        self.discounts[language, n] = self.estimate_discounts(Counter(counts.values()))
+        for gram, count in counts.items():
+            self.followers[language, gram[:-1]][gram[-1]] = count
 
     @staticmethod
     def estimate_discounts(n):
@@ -35,26 +44,31 @@ class PlainKneserNey:
         tokens = ["<s>"] * (self.order - 1) + (text or "").encode().split() + ["</s>"]
         return list(zip(*(tokens[skip:] for skip in range(self.order))))
 
-    def probability(self, gram):
-        if not gram:
-            return 1 / (len(self.followers[()]) + 1)
-        lower, seen = self.probability(gram[1:]), self.followers.get(gram[:-1])
-        if not seen:
+    def probability(self, language, gram):
+        if len(gram) > 1:
+            lower = self.probability(language, gram[1:])
+        elif language != "pool":
+            lower = self.probability("pool", gram)
+        else:
+            lower = 1 / (len(self.followers["pool", ()]) + 1)
+        if not (seen := self.followers.get((language, gram[:-1]))):
             return lower
-        discounts, count = self.discounts[len(gram)], seen.get(gram[-1], 0)
+        discounts, count = self.discounts[language, len(gram)], seen.get(gram[-1], 0)
         freed = sum(discounts[min(other, 3)] for other in seen.values())
         return (count - discounts[min(count, 3)] + freed * lower) / sum(seen.values())
 
-    def perplexity(self, text):
-        logs = [math.log(self.probability(gram)) for gram in self.ngrams(text)]
+    def perplexity(self, language, text):
+        logs = [math.log(self.probability(language, gram)) for gram in self.ngrams(text)]
         return math.exp(-sum(logs) / len(logs))
 
 
-def test_the_textbook_model_is_a_distribution():
-    model = PlainKneserNey([prose(n, 60) for n in range(5)], 3)
+@pytest.mark.parametrize("language", ["large", "small", "unseen"])
+def test_the_textbook_model_is_a_distribution(language):
+    model = PlainKneserNey({"large": [prose(n, 60) for n in range(5)], "small": ["a b an"]}, 3)
+    tokens = [*model.followers["pool", ()], "unknown"]
     for *context, _ in model.ngrams(prose(0, 3) + " unseen"):
-        tokens = [*model.followers[()], "unknown"]
-        assert sum(model.probability((*context, token)) for token in tokens) == pytest.approx(1)
+        total = sum(model.probability(language, (*context, token)) for token in tokens)
+        assert total == pytest.approx(1)
 
 
 @pytest.mark.parametrize("order", [1, 3])
@@ -63,8 +77,8 @@ def test_perplexities_equal_the_textbook_model_of_each_language(spark, order):
         return " ".join(word[:5] for word in prose(seed, n_words).split()) + " " + prose(-seed, 30)
 
     training = {1: [stems(n, 200) for n in range(40)], -2: ["a b a b c", "b c", "", None]}
-    models = {language: PlainKneserNey(texts, order) for language, texts in training.items()}
-    assert models[1].discounts[order] != [0, 0.5, 1, 1.5]
+    model = PlainKneserNey(training, order)
+    assert model.discounts[1, order] != [0, 0.5, 1, 1.5]
     texts = [stems(0, 50), stems(99, 50), "a b c a", "never seen", "", None]
     rows = [(language, text) for language, own in training.items() for text in own]
     fitted = KneserNey.fit(local_table(spark, rows, "language long, text string"), order)
@@ -73,12 +87,11 @@ def test_perplexities_equal_the_textbook_model_of_each_language(spark, order):
     scored = fitted.score(local_table(spark, asked, "n int, language long, text string"))
     assert_same_rows(
         scored.select("n", "language", "perplexity"),
-        [(n, key, models[key].perplexity(t) if key in models else None) for n, key, t in asked],
+        [(n, language, model.perplexity(language, text)) for n, language, text in asked],
     )
 
 
-@pytest.mark.parametrize("charge_loops", [True, False])
-def test_tokens_in_loops_are_counted_and_charged_as_unknown(spark, charge_loops):
+def test_tokens_in_loops_are_counted_and_leave_the_perplexity_as_it_is(spark):
     def looped(text):
         words = (text or "").split()
         phrases = list(zip(words, words[1:], words[2:]))
@@ -92,15 +105,11 @@ def test_tokens_in_loops_are_counted_and_charged_as_unknown(spark, charge_loops)
     assert [looped(text) for text in texts] == [0, 0, 0, 0, 1, 4997, 30, 0]
     docs = documents(spark, enumerate([*texts, *[good] * 8])).coalesce(1)
     trusted = spark.range(8, 16).toDF("doc_id")
-    verdicts = classify_quality(docs, trusted, QualityRule(order=1, charge_loops=charge_loops))
+    verdicts = classify_quality(docs, trusted, QualityRule(order=1)).where("doc_id < 8")
 
-    model, expected = PlainKneserNey([good], 1), []
-    for doc_id, text in enumerate(texts):
-        share, plain = charge_loops * looped(text) / len(model.ngrams(text)), model.perplexity(text)
-        charged = plain ** (1 - share) / model.probability(("unknown",)) ** share
-        expected.append((doc_id, looped(text), plain, charged))
-    columns = ["doc_id", "n_looped", "model_perplexity", "perplexity"]
-    assert_same_rows(verdicts.where("doc_id < 8").select(columns), expected)
+    model = PlainKneserNey({"en": [good]}, 1)
+    expected = [(n, looped(text), model.perplexity("en", text)) for n, text in enumerate(texts)]
+    assert_same_rows(verdicts.select("doc_id", "n_looped", "perplexity"), expected)
 
 
 @pytest.fixture(scope="module")
@@ -130,7 +139,7 @@ def test_unseen_good_documents_stay_and_junk_goes(verdicts):
 
 def test_loops_of_ordinary_words_go_although_the_model_finds_them_likely(verdicts):
     loops = [row for row in verdicts if row.doc_id in range(540, 550)]
-    assert any(row.model_perplexity < row.max_perplexity for row in loops)
+    assert any(row.perplexity < row.max_perplexity and row.reason == "loops" for row in loops)
     assert not any(row.keep for row in loops)
     assert all(row.keep for row in verdicts if row.doc_id == 907)
 
@@ -140,17 +149,48 @@ def test_training_is_bounded_and_takes_trusted_documents_only(verdicts):
     assert 90 <= len(training) <= 100 and max(training) < 300
 
 
-@pytest.mark.parametrize(("lang", "trusted"), [("en", range(300)), ("mirror", range(600, 650))])
-def test_each_language_has_its_own_quantile_as_limit(verdicts, lang, trusted):
-    def quantile(values, share):
-        return sorted(values)[math.ceil(share * len(values)) - 1]
+def test_the_verdict_follows_from_the_limit_and_the_loops(verdicts):
+    for row in verdicts:
+        assert (row.reason == "perplexity") == (row.perplexity > row.max_perplexity)
+        assert row.keep == (row.perplexity <= row.max_perplexity and row.n_looped <= row.n_tokens / 4)
 
-    rows = [row for row in verdicts if row.lang == lang]
-    held_out = [row.perplexity for row in rows if row.doc_id in trusted and not row.in_training]
-    exact = quantile(held_out, 0.995)
-    for row in rows:
-        assert exact <= row.max_perplexity < exact * 1.003
-        assert row.keep == (row.perplexity <= row.max_perplexity)
+
+@pytest.mark.parametrize("quantile", [Fraction(3, 4), Fraction(31, 32)])
+def test_a_limit_is_the_quantile_of_own_documents_and_the_pool_together(spark, quantile):
+    def first_past(votes, share):
+        goal = share * sum(weight for _, weight in votes)
+        return min(at for at, _ in votes if sum(w for band, w in votes if band <= at) >= goal)
+
+    draw, sizes = random.Random(2), [0, 1, 9, 10, 80]
+    bands = [[round(draw.gauss(900 * n, 20 + 20 * n)) for _ in range(128)] for n in range(5)]
+    own = [[(band, 1) for band in every[:size]] for every, size in zip(bands, sizes)]
+    centres = [
+        first_past(votes + [(band, Fraction(1, 128)) for band in every], Fraction(1, 2))
+        for votes, every in zip(own, bands)
+    ]
+    scatter = [band - centre for votes, centre in zip(own, centres) for band, _ in votes]
+    expected = [
+        first_past(votes + [(centre + away, Fraction(8, 100)) for away in scatter], quantile)
+        for votes, centre in zip(own, centres)
+    ]
+    rows = [(n, band, i < sizes[n]) for n, every in enumerate(bands) for i, band in enumerate(every)]
+    scored = local_table(spark, rows, "language long, band long, held_out boolean")
+    assert_same_rows(last_bands(scored, float(quantile), pool_documents=8), enumerate(expected))
+
+
+def test_one_rule_serves_any_number_of_trusted_documents(spark):
+    # Four languages with the same texts. The junk, from number 300 on, is made up for the test.
+    texts = [prose(n, 120) for n in range(330)]
+    texts[300:] = [text.upper().replace(" ", " | ") for text in texts[300:]]
+    sizes = (0, 18, 20, 200)
+    rows = [(1000 * size + n, text, str(size)) for size in sizes for n, text in enumerate(texts)]
+    docs = local_table(spark, rows, "doc_id long, text string, lang string")
+    verdicts = classify_quality(docs, docs.where("doc_id % 1000 < doc_id DIV 1000")).collect()
+    for size in sizes:
+        kept = {row.doc_id % 1000 for row in verdicts if row.keep and row.lang == str(size)}
+        assert len(kept) >= 291 and max(kept) < 300
+    limits = {row.lang: row.max_perplexity for row in verdicts}
+    assert limits["18"] == pytest.approx(limits["20"], rel=0.25)
 
 
 def test_junk_goes_even_if_it_is_a_third_of_its_language(spark):
@@ -167,7 +207,7 @@ def test_junk_goes_even_if_it_is_a_third_of_its_language(spark):
         assert {row.doc_id for row in rows if row.lang == lang and row.keep} == set(range(100))
 
 
-def test_a_language_with_few_trusted_documents_is_judged_by_the_pool(spark):
+def test_a_language_with_few_trusted_documents_and_words_of_its_own_is_judged_too(spark):
     good = [(n, prose(n, 120)[::-1]) for n in range(100, 140)]
     # The junk is made up for the test.
     junk = [(n, prose(n, 120).upper().replace(" ", " | ")) for n in range(140, 160)]
@@ -181,10 +221,18 @@ def test_a_language_with_few_trusted_documents_is_judged_by_the_pool(spark):
     assert kept >= set(range(112)) and len(kept & set(range(112, 140))) >= 21
 
 
-def test_every_row_gets_a_verdict_and_what_cannot_be_judged_is_kept(verdicts):
+def test_every_row_gets_a_verdict_even_in_a_language_without_trusted_documents(verdicts):
     assert len(verdicts) == 615 + len(ODD_ROWS)
     by_id = {row.doc_id: row for row in verdicts}
-    assert (by_id[800].perplexity, by_id[800].keep) == (None, True)
-    assert 1 < by_id[703].perplexity <= by_id[703].max_perplexity and by_id[703].keep
+    for row in (by_id[703], by_id[800]):
+        assert 1 < row.perplexity <= row.max_perplexity and row.keep
     assert by_id[900].perplexity == by_id[901].perplexity == by_id[902].perplexity
     assert (by_id[900].n_tokens, by_id[907].n_tokens) == (1, 70_001)
+
+
+def test_without_any_trusted_document_only_loops_go(spark):
+    nobody, rule = spark.range(0).toDF("doc_id"), QualityRule(order=1)
+    verdicts = classify_quality(documents(spark, [(1, "a b"), (2, "a " * 50)]), nobody, rule)
+    expected = [(1, None, None, True), (2, None, None, False)]
+    assert_same_rows(verdicts.select("doc_id", "perplexity", "max_perplexity", "keep"), expected)
+    assert classify_quality(documents(spark, []), nobody, rule).isEmpty()
