@@ -1,84 +1,28 @@
 """Finding credentials in texts: a broad pattern proposes, and a random forest removes false alarms.
 
 The forest learns from findings that people have labelled. It sees a candidate's length, the
-transitions between its characters, how much of it is dictionary words, the path of its document and
-the words around it. All of this is built-in Spark functions; no Python runs on executors.
+transitions between its characters, how much of it is dictionary words, and what the labels have
+taught about the words around it and in the path of its document. All of this is built-in Spark
+functions; no Python runs on executors.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.barriers import compute_once
 from locusflow.functions.literals import array_literal
 from locusflow.llm.bands import in_top_bands
+from locusflow.llm.candidates import CREDENTIAL_WORDS, QUOTE, SIGN, find_candidates
 from locusflow.llm.forest import fit_forest
+from locusflow.llm.word_odds import PLACES, WordOdds
 from locusflow.operators.joins import matching_rows
 from locusflow.storage.scratch import stage
 
-# A candidate is a value of 8 or more printable characters after = or :, or any long token of the
-# alphabets of hex, Base32 and Base64.
-_ASSIGNMENT = r"""[=:](?!//)[ \t]{0,4}["']?"""
-_VALUE = r"""[!-~&&[^"',;]]{8,}+"""
-_LONG_TOKEN = r"""[A-Za-z0-9+/_-]{16,}+(?:={1,2}+(?![!#-~]|"\S))?"""
-_CANDIDATE = f"{_ASSIGNMENT}{_VALUE}|{_LONG_TOKEN}"
-_CONTEXT_CHARS = 48
 _SHORTEST_WORD, _LONGEST_WORD = 4, 8
 
-# Words near a value that speak for a credential, and words that speak for something harmless.
-CREDENTIAL_WORDS = (
-    "access", "api", "apikey", "auth", "authorization", "bearer", "credential", "credentials",
-    "key", "pass", "passphrase", "passwd", "password", "private", "pwd", "secret", "token",
-)
-HARMLESS_WORDS = (
-    "build", "checksum", "commit", "digest", "dummy", "etag", "example", "hash", "id", "integrity",
-    "invoice", "md", "order", "placeholder", "public", "revision", "sample", "sha", "uuid",
-    "version",
-)
-# Parts of paths that hold settings, and of paths that hold examples or generated files.
-SETTINGS_PATH_WORDS = (
-    "conf", "config", "credentials", "deploy", "env", "ini", "properties", "secrets", "settings",
-)
-HARMLESS_PATH_WORDS = (
-    "changelog", "doc", "docs", "example", "examples", "fixtures", "lock", "readme", "test",
-    "tests",
-)
-
-
-def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """One row per candidate, with all that a person or the forest needs to judge it.
-
-    The columns are ``doc_id``, ``start`` (code points from 0), ``candidate``, the text ``before``
-    and ``after`` it, and ``path``, taken from the column of that name. Null and empty texts have no
-    candidates, and repeated rows have theirs repeated.
-    """
-    texts = docs.select("doc_id", F.col(path).cast("string").alias("path"), "text")
-    matched = compute_once(texts, {"matches": F.regexp_extract_all("text", F.lit(_CANDIDATE), 0)})
-    parted = compute_once(
-        matched.where(F.size("matches") > 0),
-        {"gaps": F.split("text", _CANDIDATE), "serial": F.monotonically_increasing_id()},
-    )
-
-    def describe(match: Column, i: Column) -> Column:
-        sign = F.regexp_extract(match, f"^{_ASSIGNMENT}", 0)
-        before = F.concat_ws("", F.get("matches", i - 1), F.get("gaps", i), sign)
-        return F.struct(
-            i.alias("number"),
-            (F.length(F.get("gaps", i)) + F.length(match)).alias("advance"),
-            F.substr(match, F.length(sign) + 1).alias("candidate"),
-            F.right(before, F.lit(_CONTEXT_CHARS)).alias("before"),
-            F.left(F.get("gaps", i + 1), F.lit(_CONTEXT_CHARS)).alias("after"),
-        )
-
-    found = stage(
-        parted.select("serial", "doc_id", "path", F.inline(F.transform("matches", describe)))
-    )
-    end = F.sum("advance").over(Window.partitionBy("serial").orderBy("number"))
-    start = (end - F.length("candidate")).alias("start")
-    return found.select("doc_id", start, "candidate", "before", "after", "path")
-
 
 def corpus_dictionary(docs: DataFrame, size: int | None = None) -> DataFrame:
     """Every word of 4 to 8 letters that is in two documents or more.
@@ -118,59 +62,45 @@ def _covered_characters(findings: DataFrame, dictionary: DataFrame) -> DataFrame
     )
 
 
-def _words(column: str) -> Column:
-    parted = F.regexp_replace(column, "(?<=[a-z])(?=[A-Z])", " ")
-    return F.regexp_extract_all(F.lower(parted), F.lit(r"\p{L}+"), 0)
-
-
-def _among(words: Column, known: Sequence[str]) -> Column:
-    return F.size(F.array_intersect(words, array_literal(known, "string")))
-
-
 def _features() -> dict[str, Column]:
     def share(pattern: str) -> Column:
         return F.try_divide(F.regexp_count("candidate", F.lit(pattern)), F.length("candidate"))
 
-    nearest, preceding = (F.slice(F.reverse("words_before"), 1, n) for n in (1, 3))
-    following = F.slice("words_after", 1, 3)
     return {
         "length": F.length("candidate"),
         "digits": share("[0-9]"),
         "capitals": share("[A-Z]"),
         "hex_digits": share("[0-9A-Fa-f]"),
         "separators": share("[-_/.]"),
+        "symbols": share("[^-_/.A-Za-z0-9]"),
         "class_changes": share("[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])"),
         "letter_digit_changes": share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
         "case_changes": share("[a-z](?=[A-Z])"),
         "consonant_pairs": share("(?i)[a-z&&[^aeiouy]](?=[a-z&&[^aeiouy]])"),
         "repeated_characters": share(r"(.)(?=\1)"),
         "dictionary_coverage": F.try_divide("covered", F.length("candidate")),
-        "settings_path": _among(F.col("words_path"), SETTINGS_PATH_WORDS),
-        "harmless_path": _among(F.col("words_path"), HARMLESS_PATH_WORDS),
-        "assigned": F.col("before").rlike(f"{_ASSIGNMENT}$"),
-        "credential_nearest": _among(nearest, CREDENTIAL_WORDS),
-        "credential_before": _among(preceding, CREDENTIAL_WORDS),
-        "harmless_before": _among(preceding, HARMLESS_WORDS),
-        "harmless_after": _among(following, HARMLESS_WORDS),
+        "assigned": F.col("before").rlike(f"(?:{SIGN}|>){QUOTE}?$"),
+        **{f"{place}_for": F.greatest(F.array_max(f"odds_{place}"), F.lit(0.0)) for place in PLACES},
+        **{f"{place}_against": F.least(F.array_min(f"odds_{place}"), F.lit(0.0)) for place in PLACES},
     }
 
 
-def with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
+def with_features(findings: DataFrame, dictionary: DataFrame, words: WordOdds) -> DataFrame:
     """Add the forest's features to findings. Null texts in a finding count as empty."""
     filled = findings.fillna("", ["candidate", "before", "after", "path"])
     stored = stage(filled.withColumn("candidate_hash", F.xxhash64("candidate")))
     covered = stored.join(stage(_covered_characters(stored, dictionary)), "candidate_hash", "left")
-    worded = compute_once(covered, {f"words_{c}": _words(c) for c in ("before", "after", "path")})
     values = (F.zeroifnull(v.cast("double")).alias(name) for name, v in _features().items())
-    return worded.select(*findings.columns, *values)
+    return words.attach(covered).select(*findings.columns, *values)
 
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A fitted forest, as one SQL expression per tree, with its dictionary."""
+    """A fitted forest, as one SQL expression per tree, with what its features are made from."""
 
     trees: list[str]
     dictionary: DataFrame
+    words: WordOdds
 
     @classmethod
     def fit(
@@ -187,32 +117,30 @@ class SecretScanner:
         ``max_examples`` are drawn by hash. Unless both answers occur among them, there is nothing
         to learn, and the scanner reports every candidate. ``dictionary`` has a lower-case ``word``.
         """
-        spark = labelled.sparkSession
-        keywords = array_literal((*CREDENTIAL_WORDS, *HARMLESS_WORDS), "string")
-        words = stage(dictionary.select("word").union(spark.range(1).select(F.explode(keywords))))
+        keywords = F.explode(array_literal(CREDENTIAL_WORDS, "string"))
+        known = stage(dictionary.select("word").union(labelled.sparkSession.range(1).select(keywords)))
         columns = ["candidate", "before", "after", "path", "is_secret"]
         distinct = stage(labelled.select(columns).dropna(subset="is_secret").distinct())
         luck = 1 / (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 1)
         drawn = distinct.where(in_top_bands(distinct, luck, max_examples))
+        if drawn.select("is_secret").distinct().count() < 2:
+            return cls(["1D"], known, WordOdds({}))
+        words = WordOdds.fit(drawn)
         # One sorted partition makes the bootstrap, and so the forest, the same on any cluster.
         examples = stage(
-            with_features(drawn, words)
+            with_features(drawn, known, words)
             .repartition(1)
             .sortWithinPartitions(columns)
-            .select(*_features(), F.col("is_secret").cast("double").alias("label"))
+            .withColumn("label", F.col("is_secret").cast("double"))
+            .drop(*columns)
         ).coalesce(1)
-        if examples.select("label").distinct().count() < 2:
-            return cls(["1D"], words)
-        return cls(fit_forest(examples, list(_features()), "label", trees, depth), words)
+        features = examples.drop("label").columns
+        return cls(fit_forest(examples, features, "label", trees, depth), known, words)
 
     def judge(self, findings: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Give rows of ``find_candidates`` the forest's ``probability``, and ``is_secret``."""
-        described = stage(
-            with_features(
-                findings.select("doc_id", "start", "candidate", "before", "after", "path"),
-                self.dictionary,
-            )
-        )
+        findings = findings.select("doc_id", "start", "candidate", "before", "after", "path")
+        described = stage(with_features(findings, self.dictionary, self.words))
         # A higher-order function keeps the trees out of one generated method too long to compile.
         votes = F.aggregate(F.array(*map(F.expr, self.trees)), F.lit(0.0), lambda a, b: a + b)
         judged = compute_once(described, {"probability": votes / len(self.trees)})
@@ -223,7 +151,8 @@ class SecretScanner:
         """Every candidate in the documents with its verdict, but without the secret itself.
 
         The columns are ``doc_id``, ``start``, ``length``, the first characters as ``preview``,
-        ``probability`` and ``is_secret``. A probability at the threshold counts as a secret.
+        ``probability`` and ``is_secret``. A probability at the threshold counts as a secret. Odd
+        rows are treated as by ``find_candidates``, and an empty table gives no rows.
         """
         return self.judge(find_candidates(docs, path), threshold).select(
             "doc_id",

@@ -2,7 +2,7 @@
 
 import random
 import string
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -10,19 +10,32 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from locusflow.functions.literals import local_table
+from locusflow.llm.candidates import find_candidates
 from locusflow.llm.forest import fit_forest
-from locusflow.llm.secret_scan import (
-    SecretScanner,
-    corpus_dictionary,
-    find_candidates,
-    with_features,
-)
+from locusflow.llm.secret_scan import SecretScanner, corpus_dictionary, with_features
+from locusflow.llm.word_odds import WordOdds
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
 FINDINGS = "candidate string, before string, after string, path string, is_secret boolean"
 WORDS = ["server", "handler", "request", "factory", "default", "window", "counter", "layout"]
 
+# Ways of giving a password that occur in no labelled finding.
+UNUSUAL_FORMS = [
+    "password =      {}",
+    "password\t=\t\t\t\t\t{}",
+    "'password' => '{}',",
+    "--password {}",
+    "--db-password={}",
+    '{{"password": "{}"}}',
+    'config["secret"] = "{}";',
+    "<password>{}</password>",
+    "token := `{}`",
+    "the password is {}",
+    "PGPASSWORD={}",
+    "PRODUCTION_DATABASE_PASSWORD= {}",
+]
+
 
 def finding(draw):
     """A labelled finding. Each harmless kind differs from a secret in one respect only."""
@@ -74,15 +87,85 @@ def test_candidates_carry_their_place_and_surroundings(spark):
     assert found[1].before.endswith('ACCESS_TOKEN="') and found[1].path == "web"
 
 
+def test_any_value_after_a_credential_word_is_a_candidate(spark):
+    cases = [*product(UNUSUAL_FORMS, ["x", "Xk9#mQ2", "t7Lq0zPw3nVb8s"])]
+    cases += [('passphrase: "{}"', "two words, or more"), ("secret key = {}", "ab"), ("\x01 pin: {}", "1")]
+    texts = [f"{prose(n, 3)} {form.format(value)} end" for n, (form, value) in enumerate(cases)]
+    found = {tuple(row[:3]) for row in find_candidates(documents(spark, enumerate(texts))).collect()}
+    assert found >= {(n, texts[n].rindex(value), value) for n, (_, value) in enumerate(cases)}
+    assert all(texts[n][start:].startswith(candidate) for n, start, candidate in found)
+
+
+def test_long_runs_of_signs_blanks_and_names_take_no_backtracking(spark):
+    texts = [unit * 100_000 for unit in ("=", ": ", "key ", 'key "')] + ["key" + " " * 100_000]
+    counts = find_candidates(documents(spark, enumerate(texts))).groupBy("doc_id").count()
+    assert_same_rows(counts, [(0, 1), (2, 99_999), (3, 50_000)])
+
+
 def test_features_of_a_worked_example(spark, dictionary):
     row = ("xServer42layoutt", "my apiKey = ", " an example", "conf/test.ini", True)
-    features = with_features(local_table(spark, [row], FINDINGS), dictionary).first()
+    words = WordOdds(
+        {
+            "nearest": {"key": 3.0, "api": 9.0},
+            "before": {"api": 2.0, "key": 1.0, "my": -0.5},
+            "after": {"example": -4.0},
+            "path": {"conf": 1.5, "test": -2.0},
+        }
+    )
+    features = with_features(local_table(spark, [row], FINDINGS), dictionary, words).first()
     assert features.length == 16 and features.dictionary_coverage == 12 / 16
     assert (features.class_changes, features.letter_digit_changes) == (4 / 16, 2 / 16)
     assert (features.case_changes, features.repeated_characters) == (1 / 16, 1 / 16)
-    assert (features.settings_path, features.harmless_path, features.assigned) == (2, 1, 1)
-    assert (features.credential_before, features.harmless_before) == (2, 0)
-    assert features.harmless_after == 1
+    assert (features.path_for, features.path_against, features.assigned) == (1.5, -2, 1)
+    assert (features.nearest_for, features.before_for, features.before_against) == (3, 2, -0.5)
+    assert (features.after_for, features.after_against) == (0, -4)
+
+
+def test_character_features_equal_a_plain_count(spark, dictionary):
+    def kind(c):
+        return "lower" if c.islower() else "upper" if c.isupper() else "digit" if c.isdigit() else ""
+
+    def plain_features(value):
+        kinds, consonants = [*pairwise(map(kind, value))], set(string.ascii_lowercase) - set("aeiouy")
+        starts = [(at, w) for at in range(len(value)) for w in WORDS if value.lower().startswith(w, at)]
+        counts = {
+            "digits": sum(map(str.isdigit, value)),
+            "capitals": sum(map(str.isupper, value)),
+            "hex_digits": sum(c in string.hexdigits for c in value),
+            "separators": sum(c in "-_/." for c in value),
+            "symbols": sum(not c.isalnum() and c not in "-_/." for c in value),
+            "class_changes": sum(a not in ("", b) for a, b in kinds),
+            "letter_digit_changes": sum(all(pair) and pair.count("digit") == 1 for pair in kinds),
+            "case_changes": kinds.count(("lower", "upper")),
+            "consonant_pairs": sum(set(pair) <= consonants for pair in pairwise(value.lower())),
+            "repeated_characters": sum(a == b for a, b in pairwise(value)),
+            "dictionary_coverage": len({at + i for at, word in starts for i in range(len(word))}),
+        }
+        return {name: count / len(value) for name, count in counts.items()}
+
+    draw, bits = random.Random(3), [*WORDS, "Server", *string.ascii_letters, *"00123456789-_/.#$"]
+    values = ["".join(draw.choices(bits, k=draw.randint(1, 20))) for _ in range(200)]
+    findings = local_table(spark, [(value, "", "", "", None) for value in values], FINDINGS)
+    features = with_features(findings, dictionary, WordOdds({}))
+    expected = [(value, *plain_features(value).values()) for value in values]
+    assert_same_rows(features.select("candidate", *plain_features("x")), expected)
+
+
+def test_neighbours_and_paths_mean_what_the_labels_teach_in_any_language(spark, dictionary):
+    draw = random.Random(8)
+
+    def foreign_finding():
+        name, folder = draw.choice(["Kennwort", "password"]), draw.choice(["tests", "beispiele"])
+        value, is_secret = f"{draw.getrandbits(96):x}", (name, folder) == ("Kennwort", "tests")
+        return value, f"{prose(draw.random(), 3)} {name}=", "", f"{folder}/a.py", is_secret
+
+    training, unseen = ([foreign_finding() for _ in range(count)] for count in (400, 100))
+    scanner = SecretScanner.fit(local_table(spark, training, FINDINGS), dictionary)
+    assert scanner.words.odds["nearest"]["kennwort"] > 0 > scanner.words.odds["path"]["beispiele"]
+    rows = [(n, before + value, path) for n, (value, before, _, path, _) in enumerate(unseen)]
+    found = scanner.scan(local_table(spark, rows, "doc_id long, text string, source string"))
+    expected = [(n,) for n, (*_, is_secret) in enumerate(unseen) if is_secret]
+    assert_same_rows(found.where("is_secret").select("doc_id"), expected)
 
 
 def test_the_dictionary_counts_documents(spark):
@@ -100,7 +183,7 @@ def test_the_rare_words_of_a_large_vocabulary_count_as_words(spark):
     whole = corpus_dictionary(documents(spark, [(1, text), (2, text), (3, "common once")]))
     assert whole.count() == len(words) + 1 == 28_562
     findings = local_table(spark, [("mmmm-once", "", "", "", False)], FINDINGS)
-    assert with_features(findings, whole).first().dictionary_coverage == 4 / 9
+    assert with_features(findings, whole, WordOdds({})).first().dictionary_coverage == 4 / 9
 
 
 def test_the_sql_trees_vote_like_the_fitted_forest(spark):
