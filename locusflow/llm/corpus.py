@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusflow.operators.joins import broadcast_if_small
+from locusflow.operators.joins import fits_broadcast
 from locusflow.sources.tables import require_columns
 
 TABLES = {
@@ -22,6 +22,7 @@ TABLES = {
     "embeddings": ("vec_id", "embedding"),
 }
 IDENTITY = ["doc_order", "text_hash"]
+_LAST_IN_ORDER = 2**63 - 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,7 +55,7 @@ def decodable(name: str) -> Column:
 def identity() -> list[Column]:
     """The two non-null columns ``IDENTITY``, which identify and order documents."""
     return [
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_order"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_IN_ORDER)).alias("doc_order"),
         F.xxhash64("text").alias("text_hash"),
     ]
 
@@ -63,10 +64,19 @@ def attach(docs: DataFrame, notes: DataFrame, how: str = "left") -> DataFrame:
     """Join the stored table ``notes`` to documents by ``IDENTITY``.
 
     The documents' own columns are wrapped in the struct ``doc``, so that no name can clash. Their
-    texts are shuffled only if the notes measure too large to broadcast.
+    texts are not shuffled if the notes measure small enough to broadcast, nor if the documents are
+    stored in buckets by ``doc_id``.
     """
-    wrapped = docs.select(F.struct("*").alias("doc"), *identity())
-    return wrapped.join(broadcast_if_small(notes), IDENTITY, how)
+    doc, (order, text_hash) = F.struct("*").alias("doc"), identity()
+    if fits_broadcast(notes):
+        return docs.select(doc, order, text_hash).join(F.broadcast(notes), IDENTITY, how)
+    # Buckets serve only a join on the bare id, so rows without one are joined on their own. Parquet
+    # skips the row groups that have none.
+    doc_id = F.col("doc_id").cast("long")
+    with_id = docs.where(doc_id.isNotNull()).select(doc, doc_id.alias("doc_order"), text_hash)
+    without_id = docs.where(doc_id.isNull()).select(doc, order, text_hash)
+    last_notes = notes.where(F.col("doc_order") == _LAST_IN_ORDER)
+    return with_id.join(notes, IDENTITY, how).union(without_id.join(last_notes, IDENTITY, how))
 
 
 def unwrap(rows: DataFrame, columns: Mapping[str, Column] | None = None) -> DataFrame:

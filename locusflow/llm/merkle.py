@@ -9,7 +9,7 @@ parent. Proofs are then handed down from the root, so that the steps which many
 shuffled once for all of them. Every join key is a node, so a large group is no hot key.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from locusflow.llm.corpus import column_named, group_key, unwrap
 from locusflow.operators.joins import look_up
 from locusflow.operators.ranking import number_rows
-from locusflow.storage.scratch import stage, workspace
+from locusflow.storage.scratch import Keep, stage, workspace
 
 _NODE = ["tree", "index"]
 _PROOF = "array<struct<before: binary, after: binary>>"
@@ -95,7 +95,7 @@ def _parents(level: DataFrame, fan_out: int) -> DataFrame:
 
 
 def _climb(
-    nodes: DataFrame, widest: int, fan_out: int, keep: Callable[[DataFrame], DataFrame]
+    nodes: DataFrame, widest: int, fan_out: int, keep: Keep
 ) -> tuple[list[DataFrame], DataFrame]:
     """The stored levels of some trees, from the given nodes upwards, and the top of each tree.
 
@@ -119,9 +119,7 @@ def _hand_down(above: DataFrame, levels: Sequence[DataFrame], fan_out: int) -> D
     return above
 
 
-def _place_leaves(
-    docs: DataFrame, shape: TreeShape, keep: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, int, int]:
+def _place_leaves(docs: DataFrame, shape: TreeShape, keep: Keep) -> tuple[DataFrame, int, int]:
     """The rows as the nodes of the lowest level, the number of trees, and the widest's leaves."""
     group = column_named(shape.group).cast("string")
     leaves = keep(
