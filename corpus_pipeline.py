@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, decontaminate and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given, and none fails on an empty table.
+but the last return the columns that they were given, whatever their names. Texts of any length are
+judged whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +15,24 @@ from locusflow.llm.lines import drop_repeated_lines
 from locusflow.llm.packing import pack
 from locusflow.llm.quality import drop_low_quality
 from locusflow.llm.simhash import drop_near_duplicates
-from locusflow.storage.scratch import stage
+from locusflow.storage.scratch import bucketed_versions, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the trusted documents rejects. What it cannot judge stays."""
+    """Drop what a model of the trusted documents rejects, and texts that go round in loops.
+
+    A null text is judged as an empty one, and a null language as a language of its own. Documents
+    that tie at the limit stay, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs, trusted_ids(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents that had no others. Null and blank texts stay."""
+    """Remove repeated lines, and the documents that had no others. Null and blank texts stay.
+
+    A line stays in the document with the smallest id, where null comes last. Repeated rows are one
+    document, and all get its text.
+    """
     wrapped = docs.select("doc_id", "text", F.struct("*").alias("doc"))
     remaining = drop_repeated_lines(wrapped).where("n_removed = 0 OR n_removed < n_lines")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("doc.n_chars"))
@@ -31,17 +40,27 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Null and blank texts are one such group."""
+    """Keep one row of each group of near duplicates. Null and blank texts are one such group.
+
+    It is the row with the smallest id, and one copy of it if it is repeated. Texts are compared as
+    line deduplication has left them.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a twentieth of their words, or more, in benchmark passages."""
+    """Drop the documents with a twentieth of their words, or more, in benchmark passages.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the tokens of every row into sequences of 2,048. A null text is the end token alone."""
+    """Pack the tokens of every row into sequences of 2,048. A null text is the end token alone.
+
+    A long text fills several sequences, equal lengths go by id, and repeated rows are packed again.
+    """
     return pack(docs, training_vocabulary())
 
 
@@ -55,8 +74,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    The texts are shuffled once, into buckets by id, and after that only verdicts travel to them.
+    Each stage's input is removed as soon as its result is written.
+    """
+    *filters, (_, finish) = STAGES
+    with bucketed_versions(spark, "doc_id") as store:
+        docs = store(read_corpus_table(spark, sf_dir, "documents"))
+        for _, apply in filters:
+            docs = store(apply(spark, docs, sf_dir))
+        return stage(finish(spark, docs, sf_dir))
