@@ -114,7 +114,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         listed = F.array_join(F.sort_array(item_ids.cast("array<string>")), ",")
         return {"n_items": F.size(item_ids).cast("long"), "items_sha256": F.sha2(listed, 256)}
 
-    return benchmark_overlap(docs, items, describe=describe)
+    return benchmark_overlap(docs, items, describe=describe).drop("spans")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
