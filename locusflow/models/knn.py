@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.descent import class_of
+from locusflow.functions.lanes import Lanes
 from locusflow.functions.literals import array_literal, local_table
-from locusflow.operators.evaluation import agreement, mark_best
+from locusflow.operators.evaluation import agreement, mark_best, split_slices, with_accuracy
 from locusflow.operators.joins import look_up
-from locusflow.operators.neighbourhoods import distance_shells
+from locusflow.operators.neighbourhoods import SubsetIndex
+from locusflow.operators.patterns import LABELS
 from locusflow.storage.scratch import stage
 
 
@@ -33,55 +35,78 @@ class NeighbourClassifier:
         Adds ``radius``, the squared distance of the k-th neighbour, the counts ``votes0`` and
         ``votes1`` within it, and ``predicted_descent``. Equal samples share one search.
         """
-        return self.vote(encoded, self.search(encoded, patterns))
-
-    def search(self, encoded: DataFrame, patterns: DataFrame) -> DataFrame:
-        """The staged shells of neighbours around each distinct sample, up to the largest k."""
-        training = patterns.selectExpr("features", "array(n0, n1) AS weights")
-        queries = _numbered(encoded.select("features").distinct())
-        return stage(self._shells(queries.withColumn("cases", F.expr("map(0, 1)")), training, 1))
-
-    def vote(self, encoded: DataFrame, shells: DataFrame) -> DataFrame:
-        """Like ``predict``, from the result of an earlier ``search``."""
-        votes = self._for_each_k(shells).select("features", "k", "radius", "within0", "within1")
-        named = votes.withColumnsRenamed({"within0": "votes0", "within1": "votes1"})
-        voted = look_up(encoded, stage(named), ["features"])
+        lanes = Lanes(1, patterns.agg(F.expr("zeroifnull(sum(n0 + n1))")).first()[0])
+        weights = (f"n{y} AS {word}" for y in LABELS for word in lanes.words(f"weights{y}"))
+        distinct = encoded.select("features").distinct()
+        queries = _numbered(distinct.selectExpr("features", "array(1L) AS cases"))
+        shells = self._shells(queries, patterns.selectExpr("features", *weights), lanes, lanes.most)
+        votes = self._for_each_k(shells).selectExpr(
+            "features", "k", "radius", "within0 AS votes0", "within1 AS votes1"
+        )
         winner = class_of(F.expr("votes1 >= votes0"), self.classes)
-        return voted.withColumn("predicted_descent", winner)
+        return look_up(encoded, stage(votes), ["features"]).withColumn("predicted_descent", winner)
 
-    def tuning_curve(self, resampled: DataFrame, resamples: int) -> DataFrame:
-        """Per k, the mean accuracy and kappa on the undrawn samples of staged resampled patterns.
+    def outcomes(self, encoded: DataFrame, drawn: DataFrame, resamples: int) -> DataFrame:
+        """All votes that tuning and evaluation need, from one index and one search.
 
-        ``is_best`` marks the largest k among the most accurate.
+        ``drawn`` are the training samples of ``encoded`` with their bootstrap ``draws``. Each
+        resample is a weighting, and judges the samples that it left out. Two more weightings count
+        every training sample once, and judge the training and the test samples.
+
+        Returns a small stored table. Per ``weighting``, ``k`` and whether the ``second_wins``, it
+        counts the samples ``n0`` and ``n1`` of each label. ``eval_set`` is null for a resample.
         """
-        zeros = f"array_repeat(0L, {resamples})"
-        weights = f"if(label = 0, concat(drawn, {zeros}), concat({zeros}, drawn)) AS weights"
-        training = resampled.selectExpr("features", weights)
+        total, n_test = encoded.agg(*map(F.count_if, split_slices().values())).first()
+        lanes = Lanes(resamples + 2, max(total, n_test))
+        weights, cases = lanes.words("weights"), lanes.words("cases")
+
+        def packed(samples: DataFrame, *counters: list[str]) -> DataFrame:
+            words = [word for own in counters for word in lanes.pack(own)]
+            named = (f"{word} AS {name}" for word, name in zip(words, weights + cases))
+            return samples.selectExpr("features", "label", *named)
+
+        draws, nothing = [f"draws[{i}]" for i in range(resamples)], ["0"] * (resamples + 1)
+        left_out = [f"{count} = 0" for count in draws]
+        patterns = _numbered(
+            packed(drawn, [*draws, "1", "1"], [*left_out, "1", "0"])
+            .union(packed(encoded.where("is_test"), [*nothing, "0"], [*nothing, "1"]))
+            .groupBy("features", "label")
+            .agg(*(F.expr(f"sum({word}) AS {word}") for word in weights + cases))
+        )
+        by_label = (
+            f"if(label = {y}, {word}, 0) AS {name}"
+            for y in LABELS
+            for word, name in zip(weights, lanes.words(f"weights{y}"))
+        )
+        queries = patterns.selectExpr("query", "features", "label", f"array({', '.join(cases)}) cases")
+        shells = self._shells(queries, patterns.selectExpr("features", *by_label), lanes, total)
 
-        undrawn = F.map_from_arrays(array_literal(range(resamples), "int"), "undrawn")
-        cases = F.map_filter(undrawn, lambda _, samples: samples > 0).alias("cases")
-        queries = _numbered(resampled.select("features", "label", cases))
         # Shells that decide the same values of k in the same way are counted together.
-        votes = self._for_each_k(
-            self._shells(queries, training, resamples)
-            .groupBy("weighting", "nearer", "last_k", F.expr("within1 >= within0 AS second_wins"))
-            .agg(F.expr("sum(`case` * (1 - label)) AS n0"), F.expr("sum(`case` * label) AS n1"))
-        )
+        votes = shells.groupBy(
+            "weighting", "nearer", "last_k", F.expr("within1 >= within0 AS second_wins")
+        ).agg(F.expr("sum(cases * (1 - label)) AS n0"), F.expr("sum(cases * label) AS n1"))
+        side = F.get(array_literal(split_slices(), "string"), F.col("weighting") - resamples)
+        return self._for_each_k(stage(votes)).withColumn("eval_set", side).drop("nearer", "last_k")
 
-        grid = local_table(resampled.sparkSession, [(k,) for k in self.neighbour_counts], "k int")
+    def tuning_curve(self, outcomes: DataFrame) -> DataFrame:
+        """Per k, the mean accuracy and kappa of the resamples on the samples that they left out.
+
+        ``is_best`` marks the largest k among the most accurate.
+        """
+        grid = local_table(outcomes.sparkSession, [(k,) for k in self.neighbour_counts], "k int")
         curve = (
-            agreement(votes, F.col("second_wins"), "k", "weighting")
+            agreement(outcomes.where("eval_set IS NULL"), F.col("second_wins"), "k", "weighting")
             .unionByName(grid, allowMissingColumns=True)
             .groupBy("k")
             .agg(F.avg("accuracy").alias("accuracy"), F.avg("kappa").alias("kappa"))
         )
         return mark_best(curve, "k", "accuracy", prefer=F.max)
 
-    def _shells(self, queries: DataFrame, training: DataFrame, weightings: int) -> DataFrame:
-        """A shell holds the k-th neighbour, or the last, for ``nearer < k <= last_k``."""
+    def _shells(self, queries: DataFrame, training: DataFrame, lanes: Lanes, total: int) -> DataFrame:
+        """A shell holds the k-th neighbour, or the last of all, for ``nearer < k <= last_k``."""
         largest_k = self.neighbour_counts[-1]
-        shells = distance_shells(queries, training, weightings, largest_k, self.vocabulary_size)
-        last_k = f"least(nullif(within0 + within1, total), {largest_k})"
+        shells = SubsetIndex(training, lanes, self.vocabulary_size).shells(queries, largest_k)
+        last_k = f"least(nullif(within0 + within1, {total}), {largest_k})"
         return shells.withColumn("last_k", F.expr(last_k))
 
     def _for_each_k(self, shells: DataFrame) -> DataFrame:
@@ -89,5 +114,17 @@ class NeighbourClassifier:
         return shells.withColumn("k", every_k).where("nearer < k AND k <= last_k")
 
 
+def accuracy_of_k(outcomes: DataFrame, k: int) -> DataFrame:
+    """``n``, ``correct`` and ``accuracy`` for both values of ``eval_set``."""
+    sides = local_table(outcomes.sparkSession, zip(split_slices()), "eval_set string")
+    counts = (
+        outcomes.where(f"eval_set IS NOT NULL AND k = {k}")
+        .unionByName(sides, allowMissingColumns=True)
+        .groupBy("eval_set")
+        .agg(F.expr("sum(n0 + n1) AS n"), F.expr("sum(if(second_wins, n1, n0)) AS correct"))
+    )
+    return with_accuracy(counts.fillna(0))
+
+
 def _numbered(queries: DataFrame) -> DataFrame:
     return stage(queries.withColumn("query", F.monotonically_increasing_id()))

@@ -8,20 +8,25 @@ inclusion-exclusion, the weight with overlap exactly o is the sum over j of
 
 That takes one aggregation and one equi-join on subsets, so the work is linear in the number of
 patterns, and the result is exact. Several *weightings* of the training set, such as bootstrap
-resamples, share the same join: their counters are packed side by side into 64-bit words. All steps
-are linear, so they work on whole words, and the counters are unpacked only at the very end.
+resamples, share the same index as lanes of its words. All steps are linear, so they work on whole
+words, and the counters are unpacked only at the very end.
+
+Distances are handled as *offsets*, which leave out the query's own size. The training sets of size
+s that contain j of its features are within the offset ``s - 2 * j``. Where these alone weigh enough,
+nothing farther can matter, and that *reach* spares about half of all terms.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain, combinations
 from math import comb
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.barriers import compute_once
-from locusflow.functions.literals import array_literal
+from locusflow.functions.lanes import Lanes
 from locusflow.operators.joins import broadcast_limit, look_up
 from locusflow.operators.patterns import LABELS
 from locusflow.schema import SLOTS
@@ -29,130 +34,156 @@ from locusflow.storage.scratch import stage
 
 _MAX_SIZE = len(SLOTS)
 _SIZES = range(_MAX_SIZE + 1)
-
-# Counters may borrow from and carry into each other on the way, since that cancels out. Only the
-# whole word must not overflow, and its partial sums stay below 3 ** 6 times its greatest value.
-_WORD_BITS = 63 - (3**_MAX_SIZE).bit_length()
+_POSITIONS = range(_MAX_SIZE)
+_RANKS = [f"coalesce(bigint(get(features, {position})), 0)" for position in _POSITIONS]
+_KEY_BITS = 63
 _MAX_ROWS_PER_KEY = 1_000_000
+_IN_REACH = "size - 2 * subset_size <= reach"
 
 
-def distance_shells(
-    queries: DataFrame, training: DataFrame, weightings: int, enough: int, vocabulary_size: int
-) -> DataFrame:
-    """The cumulative training weight per label at growing distances from each query.
-
-    Args:
-        queries: A stored table with a unique ``query`` id, ``features``, and ``cases``: a map from
-            each weighting that the query needs, numbered from 0, to any value.
-        training: ``features`` and ``weights``: one whole number per weighting for label 0,
-            followed by the same for label 1.
-        weightings: The number of weightings.
-        enough: The shells end with the first distance that holds at least this weight.
-        vocabulary_size: The highest rank that can occur.
-
-    Returns:
-        One row per query, ``weighting`` and squared distance ``radius`` at which there is weight.
-        It has the query's other columns, the weighting's value ``case``, the weights ``within0``
-        and ``within1`` up to that distance, the weight ``nearer`` than it, and the weighting's
-        ``total``.
-    """
-    layout = _Layout.measure(training, weightings, enough)
-    subsets = _Subsets(vocabulary_size)
-    largest_common = _largest_common_size(layout, vocabulary_size, queries)
-    common_sizes, rare_sizes = _SIZES[: largest_common + 1], _SIZES[largest_common + 1 :]
-
-    packed = compute_once(training, {"size": F.size("features"), **layout.pack("weights")})
-    packed = packed.select("features", "size", *layout.words)
-    by_subset = [*subsets.key, "size"]
-    in_reach = F.col("size") - 2 * F.col("subset_size") <= layout.farthest
-    common = stage(layout.sum_by(subsets.of(packed, common_sizes).where(in_reach), *by_subset))
-
-    asked = queries.select("query", "features")
-    holders, probes = subsets.of(packed, rare_sizes), subsets.of(asked, rare_sizes).drop("features")
-    if _supersets(vocabulary_size, rare_sizes[0]) <= _MAX_ROWS_PER_KEY:
-        # No rare subset can be a hot key, whatever the data, so one shuffle serves sum and join.
-        rare = layout.sum_by(holders.repartition(*subsets.key), *by_subset)
-        rare_matches = probes.hint("shuffle_hash").join(rare, subsets.key)
-    else:
-        rare = stage(layout.sum_by(holders, *by_subset))
-        rare_matches = look_up(probes, rare, subsets.key).dropna(subset="size")
-
-    # Each query's rare matches are gathered in one partition along with the query itself. Only then
-    # is the query expanded to its common subsets, whose weights thus never pass through a shuffle.
-    gathered = (
-        rare_matches.drop(*subsets.key)
-        .withColumnRenamed("subset_size", "rare_size")
-        .unionByName(asked, allowMissingColumns=True)
-        .repartition("query")
-    )
-    renaming = {name: f"common_{name}" for name in ("size", *layout.words)}
-    expanded = subsets.of(gathered, common_sizes, keep_others=True)
-    matches = look_up(expanded, common, subsets.key, [renaming]).select(
-        "query",
-        F.coalesce("subset_size", "rare_size").alias("subset_size"),
-        *(F.coalesce(name, renamed, F.lit(0)).alias(name) for name, renamed in renaming.items()),
-    )
-    return _unpack(_include_and_exclude(matches, layout), queries, layout, enough)
-
+class SubsetIndex:
+    """The weights of some training sets per subset and size, for any number of searches.
 
-@dataclass(frozen=True)
-class _Layout:
-    """What the total weights allow the computation to pack together, and to leave out.
-
-    Attributes:
-        totals: The training weight of each weighting.
-        farthest: The greatest value of distance less query size that can matter. Every set of size
-            s is within s of any query, so this is the first size that adds up to enough.
-        bits: The width of the largest total of a label, which no result exceeds.
+    Subsets of up to two features are few, but each is common to very many patterns. They are stored
+    as a table in which queries look them up. Larger ones are many, and each is rare, so they meet
+    the queries in a shuffle. Triples count as common if even all possible ones could be broadcast,
+    which halves the rows that are shuffled.
     """
 
-    totals: list[int]
-    farthest: int
-    bits: int
-
-    @classmethod
-    def measure(cls, training: DataFrame, weightings: int, enough: int) -> "_Layout":
-        sums = (F.expr(f"sum(weights[{i}])") for i in range(len(LABELS) * weightings))
-        totals = np.zeros((len(_SIZES), len(LABELS), weightings), np.int64)
-        for size, *counters in training.groupBy(F.size("features")).agg(*sums).collect():
-            totals[size].flat = counters
-        up_to_size = totals.sum(axis=1).cumsum(axis=0)
-        farthest = min(int(np.searchsorted(up_to_size.min(axis=1), enough)), _MAX_SIZE)
-        bits = max(int(totals.sum(axis=0).max()).bit_length(), 1)
-        return cls(up_to_size[-1].tolist(), farthest, bits)
-
-    @property
-    def per_word(self) -> int:
-        return _WORD_BITS // self.bits
+    def __init__(self, training: DataFrame, lanes: Lanes, vocabulary_size: int) -> None:
+        """Index stored ``features`` with the words ``weights0`` and ``weights1`` of both labels.
 
-    @property
-    def words(self) -> dict[str, range]:
-        """For each word's column, the positions of the counters that it holds."""
-        counters = range(len(LABELS) * len(self.totals))
-        starts = counters[:: self.per_word]
-        return {f"word{start}": counters[start : start + self.per_word] for start in starts}
-
-    def pack(self, weights: str) -> dict[str, Column]:
-        return {
-            name: F.expr(
-                " | ".join(f"{weights}[{i}] << {lane * self.bits}" for lane, i in enumerate(word))
+        Each lane is one weighting, whose weights add up to no more than ``lanes.most``.
+        """
+        self._lanes, self._subsets = lanes, _Subsets(vocabulary_size)
+        self._label_words = [lanes.words(f"weights{label}") for label in LABELS]
+        self._words = [word for words in self._label_words for word in words]
+
+        # A triple has supersets of four sizes, and each size takes a row of words.
+        most_bytes = _supersets(vocabulary_size, 3) * 4 * (8 * len(self._words) + 48)
+        self._has_triples = most_bytes <= broadcast_limit(training.sparkSession)
+        first_rare = 4 if self._has_triples else 3
+        self._common_sizes, self._rare_sizes = _SIZES[:first_rare], _SIZES[first_rare:]
+
+        key = self._subsets.key
+        sized = training.selectExpr("features", "size(features) AS size", *self._words)
+        common = self._sum(self._subsets.of(sized, self._common_sizes), *key, "size", "subset_size")
+        totals = lanes.unpack([" + ".join(pair) for pair in zip(*self._label_words)])
+        least_weight = f"array_min(array({', '.join(totals)})) AS least_weight"
+        self._common = stage(common.selectExpr("*", least_weight))
+        holders = self._subsets.of(sized, self._rare_sizes)
+        self._may_be_hot = _supersets(vocabulary_size, first_rare) > _MAX_ROWS_PER_KEY
+        if self._may_be_hot:
+            self._rare = stage(self._sum(holders, *key, "size"))
+        else:
+            # No rare subset can be a hot key, whatever the data, so one shuffle serves sum and join.
+            self._rare = self._sum(holders.repartition(*key), *key, "size")
+
+    def shells(self, queries: DataFrame, enough: int) -> DataFrame:
+        """The cumulative training weight per label at growing distances from each query.
+
+        Args:
+            queries: A stored table with a unique ``query`` id, ``features``, and ``cases``: an
+                array of words with a count for each weighting, which is 0 if that is not needed.
+            enough: The shells end with the first distance that holds at least this weight.
+
+        Returns:
+            One row per query, ``weighting`` and squared distance ``radius`` at which there is
+            weight. It has the query's other columns, the weighting's own count ``cases``, the
+            weights ``within0`` and ``within1`` up to that distance, and the weight ``nearer``.
+        """
+        matches = self._matches(self._with_reach(queries, enough))
+        return self._unpack(self._include_and_exclude(matches), queries, enough)
+
+    def _sum(self, rows: DataFrame, *groups: str, factor: str = "") -> DataFrame:
+        return rows.groupBy(*groups).agg(*(F.expr(f"sum({factor}{w}) AS {w}") for w in self._words))
+
+    def _join_common(self, rows: DataFrame, common: DataFrame) -> DataFrame:
+        if self._has_triples:
+            return rows.join(F.broadcast(common), self._subsets.key, "left")
+        return look_up(rows, common, self._subsets.key)
+
+    def _with_reach(self, queries: DataFrame, enough: int) -> DataFrame:
+        """Take each query's reach from its most common features, whose holders weigh the most."""
+        key = self._subsets.key
+        ample = self._common.where(F.col("least_weight") >= enough).groupBy(key)
+        reaches = ample.agg(F.expr("min(size - 2 * subset_size) AS bound"))
+        asked = queries.selectExpr("query", "features", f"{_MAX_SIZE} AS reach")
+        for count in self._common_sizes:
+            joined = self._join_common(asked.selectExpr("*", *self._subsets.leading(count)), reaches)
+            asked = joined.selectExpr("query", "features", "least(reach, bound) AS reach")
+        return asked if self._has_triples else stage(asked)
+
+    def _matches(self, asked: DataFrame) -> DataFrame:
+        """The rows of the index for all subsets of the queries, as far as they are in reach."""
+        key, values = self._subsets.key, ["size", *self._words]
+        probes = self._subsets.of(asked, self._rare_sizes)
+        if self._may_be_hot:
+            rare = look_up(probes, self._rare, key)
+        else:
+            rare = probes.hint("shuffle_hash").join(self._rare, key)
+
+        # Each query's rare matches are gathered in one partition along with the query itself. Only
+        # then is it expanded to its common subsets, whose weights thus never pass through a shuffle.
+        gathered = (
+            rare.where(_IN_REACH)
+            .selectExpr("query", "reach", *(f"{v} AS rare_{v}" for v in ("subset_size", *values)))
+            .unionByName(asked, allowMissingColumns=True)
+            .repartition("query")
+        )
+        expanded = self._subsets.of(gathered, self._common_sizes, keep_others=True)
+        expanded = expanded.where("coalesce(subset_size + reach, 0) >= 0")
+        either = (f"coalesce({name}, rare_{name}) AS {name}" for name in ("subset_size", *values))
+        joined = self._join_common(expanded, self._common.select(*key, *values))
+        return joined.selectExpr("query", "reach", *either).where(_IN_REACH)
+
+    def _include_and_exclude(self, matches: DataFrame) -> DataFrame:
+        """Turn the superset weights of each query's subsets into its weights per ``offset``."""
+        # By the size of a subset and by how much less the overlap can be and still be in reach.
+        factors = [
+            [[(-1) ** less * comb(j, less) for less in range(min(j, most) + 1)] for most in _SIZES]
+            for j in _SIZES
+        ]
+        table = _constant(factors, "array<array<array<long>>>")
+        own = table[F.col("subset_size")][F.expr("shiftright(reach - size, 1) + subset_size")]
+        terms = matches.select("*", F.posexplode_outer(own).alias("less", "factor")).withColumn(
+            "offset", F.expr("size - 2 * (subset_size - less)")
+        )
+        shells = self._sum(terms, "query", "offset", factor="factor * ")
+        return shells.where(f"({' | '.join(self._words)}) != 0")
+
+    def _unpack(self, shells: DataFrame, queries: DataFrame, enough: int) -> DataFrame:
+        so_far = "OVER (PARTITION BY query ORDER BY offset ROWS UNBOUNDED PRECEDING)"
+        arrays, within, added = [], [], []
+        for label, words in zip(LABELS, self._label_words):
+            arrays.append(f"array({', '.join(words)}) AS added{label}")
+            arrays.append(f"array({', '.join(f'sum({w}) {so_far}' for w in words)}) AS sums{label}")
+            within.append(f"{self._lanes.pick(f'sums{label}')} AS within{label}")
+            added.append(self._lanes.pick(f"added{label}"))
+        return (
+            shells.selectExpr("query", "offset", *arrays)
+            .join(queries.hint("merge"), "query")
+            .selectExpr("*", self._lanes.each("weighting"))
+            .selectExpr(
+                *queries.drop("cases").columns,
+                "weighting",
+                "size(features) + offset AS radius",
+                f"{self._lanes.pick('cases')} AS cases",
+                *within,
+                f"{' + '.join(added)} AS added",
             )
-            for name, word in self.words.items()
-        }
-
-    def unpack(self, words: str, label: int) -> str:
-        """SQL for a label's counter of the row's ``weighting``, in an array of words."""
-        counter = f"({label * len(self.totals)} + weighting)"
-        word = f"{words}[int({counter} div {self.per_word})]"
-        return f"({word} >> {counter} % {self.per_word} * {self.bits} & {2**self.bits - 1}L)"
-
-    def sum_by(self, rows: DataFrame, *groups: Column | str, factor: str = "") -> DataFrame:
-        return rows.groupBy(*groups).agg(*(F.expr(f"sum({factor}{w}) AS {w}") for w in self.words))
+            .selectExpr("* EXCEPT (added)", "within0 + within1 - added AS nearer")
+            .where(f"cases > 0 AND nearer < least(within0 + within1, {enough})")
+        )
 
 
 @dataclass(frozen=True)
 class _Subsets:
-    """Subsets of ``features``, keyed by their ranks in as many 64-bit columns as these need."""
+    """Subsets of ``features``, keyed by their ranks in as many 64-bit columns as these need.
+
+    A subset is given by a shift for each feature. It moves a chosen rank to its place in the key,
+    and any other out of it, so making a key takes no branch.
+    """
 
     vocabulary_size: int
 
@@ -162,89 +193,53 @@ class _Subsets:
 
     @property
     def key(self) -> list[str]:
-        return [f"subset{part}" for part in range(-(-_MAX_SIZE // (63 // self._bits)))]
+        return [f"subset{part}" for part in range(-(-_MAX_SIZE // (_KEY_BITS // self._bits)))]
 
     def of(self, patterns: DataFrame, sizes: Sequence[int], keep_others: bool = False) -> DataFrame:
-        """One row per subset of one of the sizes, with its key and ``subset_size``.
+        """Replace ``features`` by one row per subset of these sizes, with its ``subset_size``.
 
-        With ``keep_others``, a row without features passes through once, with nulls in those.
+        With ``keep_others``, a row without features passes through once, with a null key.
         """
-        masks = [mask for mask in range(2**_MAX_SIZE) if mask.bit_count() in sizes]
-        usable = (", ".join(str(mask) for mask in masks if mask < 2**size) for size in _SIZES)
-        by_size = ", ".join(f"array({fitting})" for fitting in usable)
-        explode = "explode_outer" if keep_others else "explode"
-        return patterns.selectExpr(
-            "*", f"{explode}(get(array({by_size}), array_size(features))) AS mask"
-        ).selectExpr(
-            "* EXCEPT (mask)",
-            "bit_count(mask) AS subset_size",
-            *(f"{self._part(i)} AS {name}" for i, name in enumerate(self.key)),
+        ranks = [f"rank{position}" for position in _POSITIONS]
+        shifts = [[f"{part}_shift{position}" for position in _POSITIONS] for part in self.key]
+        fields = ["subset_size", *chain(*shifts)]
+        by_size = [
+            [
+                dict(zip(fields, [len(chosen), *chain(*self._shifts(chosen))]))
+                for count in sizes
+                for chosen in combinations(range(size), count)
+            ]
+            for size in _SIZES
+        ]
+        schema = f"array<array<struct<{', '.join(f'{name}: int' for name in fields)}>>>"
+        own = F.get(_constant(by_size, schema), F.array_size("features"))
+        ranked = compute_once(patterns, dict(zip(ranks, map(F.expr, _RANKS))))
+        return ranked.select("*", F.inline_outer(own) if keep_others else F.inline(own)).selectExpr(
+            *(name for name in patterns.columns if name != "features"),
+            "subset_size",
+            *self._keys(ranks, shifts),
         )
 
-    def _part(self, part: int) -> str:
-        """SQL for one column of the key. The chosen ranks are dealt out to the columns in turn."""
-        key = "0L"
-        for position in range(_MAX_SIZE):
-            chosen = f"mask & {1 << position} > 0"
-            if len(self.key) > 1:
-                chosen += f" AND bit_count(mask & {(1 << position) - 1}) % {len(self.key)} = {part}"
-            shifted = f"{key} << if({chosen}, {self._bits}, 0)"
-            key = f"({shifted} | if({chosen}, features[{position}], 0))"
-        return f"if(mask IS NULL, NULL, {key})"
+    def leading(self, count: int) -> list[str]:
+        """SQL for the key of a row's first features, which are its most common ones."""
+        return self._keys(_RANKS, self._shifts(range(count)))
 
+    def _shifts(self, chosen: Sequence[int]) -> list[list[int]]:
+        shifts = [[_KEY_BITS] * _MAX_SIZE for _ in self.key]
+        for number, position in enumerate(chosen):
+            place, part = divmod(number, len(shifts))
+            shifts[part][position] = place * self._bits
+        return shifts
 
-def _supersets(vocabulary_size: int, size: int) -> int:
-    """A bound on the number of patterns that can contain a subset of this size."""
-    return sum(comb(vocabulary_size, added) for added in range(_MAX_SIZE - size + 1))
+    def _keys(self, ranks: Sequence[str], shifts: Sequence[Sequence[object]]) -> list[str]:
+        moved = (" | ".join(f"({r} << {shift})" for r, shift in zip(ranks, own)) for own in shifts)
+        return [f"({bits}) & {2**_KEY_BITS - 1}L AS {name}" for bits, name in zip(moved, self.key)]
 
 
-def _largest_common_size(layout: _Layout, vocabulary_size: int, queries: DataFrame) -> int:
-    """The size up to which subsets are looked up in a table, and not shuffled along with queries.
+def _constant(value: list, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), schema)
 
-    Subsets of up to two features are few, but each is common to very many patterns. Larger ones are
-    many, and each is rare. Triples count as common if even all possible ones could be broadcast,
-    which halves the rows that are shuffled.
-    """
-    # A triple has supersets of four sizes, and each size takes a row of words.
-    bytes_per_triple = 4 * (8 * len(layout.words) + 48)
-    most_bytes = _supersets(vocabulary_size, 3) * bytes_per_triple
-    return 3 if most_bytes <= broadcast_limit(queries.sparkSession) else 2
 
-
-def _include_and_exclude(matches: DataFrame, layout: _Layout) -> DataFrame:
-    """Turn the superset weights of each query's subsets into its weights per ``offset``.
-
-    The offset is the squared distance less the query's size.
-    """
-    factors = array_literal(((-1) ** (j + o) * comb(j, o) for j in _SIZES for o in _SIZES), "long")
-    overlaps = ", ".join(f"array({', '.join(map(str, range(j + 1)))})" for j in _SIZES)
-    terms = (
-        layout.sum_by(matches, "query", "subset_size", "size")
-        .selectExpr("*", f"explode(array({overlaps})[subset_size]) AS overlap")
-        .withColumn("factor", factors[F.col("subset_size") * len(_SIZES) + F.col("overlap")])
-        .withColumn("offset", F.col("size") - 2 * F.col("overlap"))
-        .where(F.col("offset") <= layout.farthest)
-    )
-    return layout.sum_by(terms, "query", "offset", factor="factor * ")
-
-
-def _unpack(shells: DataFrame, queries: DataFrame, layout: _Layout, enough: int) -> DataFrame:
-    outwards = Window.partitionBy("query").orderBy("offset")
-    so_far = outwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = F.array(*(F.sum(word).over(so_far) for word in layout.words)).alias("within")
-    added = " + ".join(layout.unpack("added", label) for label in LABELS)
-    return (
-        shells.select("query", "offset", F.array(*layout.words).alias("added"), within)
-        .join(queries.hint("merge"), "query")
-        .selectExpr("* EXCEPT (offset)", "size(features) + offset AS radius")
-        .selectExpr("* EXCEPT (cases)", "explode(cases) AS (weighting, `case`)")
-        .selectExpr(
-            "* EXCEPT (added, within)",
-            f"{added} AS added",
-            *(f"{layout.unpack('within', label)} AS within{label}" for label in LABELS),
-        )
-        .withColumn("nearer", F.expr("within0 + within1 - added"))
-        .where(f"nearer < {enough} AND added > 0")
-        .withColumn("total", F.get(array_literal(layout.totals, "long"), "weighting"))
-        .drop("added")
-    )
+def _supersets(vocabulary_size: int, size: int) -> int:
+    """A bound on the number of patterns that can contain a subset of this size."""
+    return sum(comb(vocabulary_size, added) for added in range(_MAX_SIZE - size + 1))

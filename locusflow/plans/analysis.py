@@ -40,17 +40,14 @@ def _row_count(rows: DataFrame) -> Column:
 
 
 def _accuracy_per_method(study: Study) -> DataFrame:
-    predictions = {
-        "tree": study.tree.predict(study.encoded),
-        "knn": study.predict_by_tuned_knn(),
-        "logistic": study.logistic.predict(study.encoded),
-        "frequency": study.frequency.decide(study.evidence),
+    figures = {
+        "tree": accuracy_by_set(study.tree.predict(study.encoded)),
+        "knn": study.knn_accuracy(),
+        "logistic": accuracy_by_set(study.logistic.predict(study.encoded)),
+        "frequency": accuracy_by_set(study.frequency.decide(study.evidence)),
     }
-    figures = (
-        accuracy_by_set(rows).select(F.lit(method).alias("method"), "*")
-        for method, rows in predictions.items()
-    )
-    return reduce(DataFrame.unionByName, figures)
+    named = (rows.select(F.lit(method).alias("method"), "*") for method, rows in figures.items())
+    return reduce(DataFrame.unionByName, named)
 
 
 def method_accuracies(
@@ -58,7 +55,7 @@ def method_accuracies(
 ) -> DataFrame:
     """Put the four classifiers' training and test accuracies in one table, to show overfitting."""
     study = Study.load(spark, data_dir, settings)
-    study.fit_all(lambda: study.knn_shells, lambda: study.evidence)
+    study.fit_all(lambda: study.evidence)
     return _accuracy_per_method(study)
 
 
@@ -119,7 +116,6 @@ def full_analysis(
 
     classifiers = study.fit_all(
         count_ids,
-        lambda: study.knn_shells,
         lambda: save_exploration(cleaned, study, outputs),
         lambda: outputs.save("clamp_sweep", study.clamp_curve()),
         lambda: outputs.save("fold_accuracies", study.fold_accuracies()),

@@ -120,7 +120,7 @@ def knn_evaluation(
     A training sample is its own nearest neighbour, so only the test accuracy is a fair estimate.
     """
     study = Study.load(spark, data_dir, settings)
-    figures = accuracy_by_set(study.predict_by_tuned_knn())
+    figures = study.knn_accuracy()
     Outputs(spark, output_dir).save("knn_tuning_curve", study.knn_curve)
     return figures.select("eval_set", F.lit(study.best_k).alias("k"), "n", "correct", "accuracy")
 

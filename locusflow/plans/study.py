@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from locusflow.functions.literals import local_table
 from locusflow.models.fitted import FittedClassifiers
 from locusflow.models.frequency import FrequencyClassifier
-from locusflow.models.knn import NeighbourClassifier
+from locusflow.models.knn import NeighbourClassifier, accuracy_of_k
 from locusflow.models.logistic import LogisticModel, fit_logistic
 from locusflow.models.tree import Tree, fit_tree
 from locusflow.operators import sampling
@@ -124,27 +124,25 @@ class Study:
         """A nearest-neighbour classifier for this study's classes and vocabulary."""
         return NeighbourClassifier(self.settings.classes, neighbour_counts, len(self.vocabulary))
 
+    @cached_property
+    def knn_outcomes(self) -> DataFrame:
+        """How the neighbours vote for every k, in all resamples and on both sides of the split."""
+        neighbours = self.neighbours(self.settings.neighbour_counts)
+        return neighbours.outcomes(self.encoded, self.bootstrap, self.settings.resamples)
+
     @cached_property
     def knn_curve(self) -> DataFrame:
         """The bootstrap accuracy and kappa of each number of neighbours."""
-        neighbours = self.neighbours(self.settings.neighbour_counts)
-        return stage(neighbours.tuning_curve(self.resampled_patterns, self.settings.resamples))
+        return stage(self.neighbours(self.settings.neighbour_counts).tuning_curve(self.knn_outcomes))
 
     @cached_property
     def best_k(self) -> int:
         """The number of neighbours that tuning chose."""
         return self.knn_curve.where("is_best").first().k
 
-    @cached_property
-    def knn_shells(self) -> DataFrame:
-        """The neighbours of all encoded samples, whose search need not wait for the tuning."""
-        return self.neighbours(self.settings.neighbour_counts).search(self.encoded, self.patterns)
-
-    def predict_by_tuned_knn(self) -> DataFrame:
-        """Classify all encoded samples by the vote of their ``best_k`` nearest training samples."""
-        _ = self.encoded
-        k, shells = side_by_side(self.spark, [lambda: self.best_k, lambda: self.knn_shells])
-        return self.neighbours([k]).vote(self.encoded, shells)
+    def knn_accuracy(self) -> DataFrame:
+        """The accuracy of the ``best_k`` nearest training samples on both sides of the split."""
+        return accuracy_of_k(self.knn_outcomes, self.best_k)
 
     @cached_property
     def allele_shares(self) -> DataFrame:
