@@ -25,7 +25,8 @@ from locusflow.storage.scratch import stage, workspace
 
 MAX_COPIED_KEYS = 1 << 20
 _KEYS_PER_SHARD = 1 << 22
-_MAX_SHARDS = 4
+# A text's rare keys are stored in a column per shard, by their lowest bits.
+_RARE_KEYS = [f"rare_keys_{shard}" for shard in range(4)]
 
 
 class Occurrences(NamedTuple):
@@ -59,22 +60,25 @@ def _sum_frequent(
         for name, column in values.items():
             sums = np.bincount(owners[found], column[rows[found]], len(batch))
             result = result.append_column(name, pa.array(sums, pa.float64()))
-        offsets = offsets_of(np.bincount(owners[~found], minlength=len(batch)))
-        rare = pa.ListArray.from_arrays(offsets, keys[~found].view(np.int64))
-        yield result.append_column("rare_keys", rare)
+        keys, owners = keys[~found].view(np.int64), owners[~found]
+        for shard, name in enumerate(_RARE_KEYS):
+            own = keys % len(_RARE_KEYS) == shard
+            offsets = offsets_of(np.bincount(owners[own], minlength=len(batch)))
+            result = result.append_column(name, pa.ListArray.from_arrays(offsets, keys[own]))
+        yield result
 
 
 def _sum_rare(rows: DataFrame, weights: DataFrame, sums: list[Column]) -> Iterator[DataFrame]:
-    """For each shard of the keys, the sums over the join of the rows' ``rare_keys`` with it.
+    """For each shard of the keys, the sums over the join of the rows' rare keys with it.
 
     A large join is cut into a few shards that run in turn, so that only one's shuffle is on disk.
     """
-    [occurrences] = rows.agg(F.zeroifnull(F.sum(F.size("rare_keys")))).first()
-    shards = min(occurrences // _KEYS_PER_SHARD + 1, _MAX_SHARDS)
+    [occurrences] = rows.agg(F.zeroifnull(F.sum(sum(map(F.size, _RARE_KEYS))))).first()
+    shards = min(1 << (occurrences // _KEYS_PER_SHARD).bit_length(), len(_RARE_KEYS))
     for shard in range(shards):
-        own = F.pmod("key", F.lit(shards)) == shard
-        keys = rows.select("serial", F.explode("rare_keys").alias("key")).where(own)
-        yield keys.join(weights.where(own), "key").groupBy("serial").agg(*sums)
+        keys = rows.select("serial", F.explode(F.concat(*_RARE_KEYS[shard::shards])).alias("key"))
+        own = weights.where(F.pmod("key", F.lit(shards)) == shard)
+        yield keys.join(own, "key").groupBy("serial").agg(*sums)
 
 
 def sum_weights(
@@ -102,7 +106,7 @@ def sum_weights(
     added = [
         *(f"{name} long" for name in tallies),
         *(f"{name} double" for name in names),
-        "rare_keys array<long>",
+        *(f"{name} array<long>" for name in _RARE_KEYS),
     ]
     schema = StructType([*kept, *StructType.fromDDL(", ".join(added))])
     with workspace(texts.sparkSession) as keep:
