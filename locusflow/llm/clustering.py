@@ -7,16 +7,17 @@ same on any cluster of machines, and a cluster with most of the vectors is no ho
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.functions.literals import local_table
 from locusflow.llm.batches import starts_run
+from locusflow.llm.model_files import load_model, save_model
 from locusflow.llm.pivots import (
     MAX_LENGTH,
     Nearest,
@@ -109,10 +110,9 @@ def _search(
     centroids: np.ndarray, pivots: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Nearest]]:
     """Slices of the pivot table that are small enough for all their bounds, with their points."""
-    step, centroids_to_pivots = max(_NUMBERS_AT_ONCE // max(centroids.shape), 1), None
+    step = max(_NUMBERS_AT_ONCE // max(centroids.shape), 1)
+    centroids_to_pivots = pivot_distances(centroids, pivots)
     for batch in batches:
-        if centroids_to_pivots is None:
-            centroids_to_pivots = pivot_distances(centroids, pivots)
         for rows in (batch.slice(start, step) for start in range(0, len(batch), step)):
             points = _as_matrix(rows["point"].cast(pa.binary()), _COMPONENT, centroids.shape[1])
             to_pivots = _as_matrix(rows["to_pivots"].cast(pa.binary()), _DISTANCE, len(pivots))
@@ -199,14 +199,14 @@ class Clustering:
             return cls(rule, pivots, centroids, stage(assigned))
 
     def assign(self, vectors: DataFrame) -> DataFrame:
-        """The assignments of any usable vectors, without a shuffle; none if there is no centroid."""
+        """The assignments of any usable vectors, without a shuffle; none without centroids."""
         if not len(self.centroids):
             return self.assignments
         table = _pivot_table(vectors, self.pivots, self.rule)
         return table.mapInArrow(partial(_assign, self.centroids, self.pivots), _ASSIGNMENT)
 
     def cluster_table(self) -> DataFrame:
-        """Per ``cluster`` its ``centroid``, its ``size`` and the sum ``inertia`` of its distances."""
+        """Per ``cluster`` its ``centroid``, ``size`` and ``inertia``, the sum of its distances."""
         totals = self.assignments.groupBy("cluster").agg(F.count("*"), F.try_sum("distance"))
         figures = {cluster: figures for cluster, *figures in totals.collect()}
         rows = (
@@ -215,3 +215,16 @@ class Clustering:
         )
         schema = "cluster int, centroid array<int>, size long, inertia long"
         return local_table(self.assignments.sparkSession, rows, schema)
+
+    def save(self, path: str) -> None:
+        """Write the centroids, the pivots and the assignments under a new path."""
+        points = {"pivots": self.pivots.tolist(), "centroids": self.centroids.tolist()}
+        parts = {"rule": asdict(self.rule), **points}
+        save_model(self.assignments.sparkSession, path, parts, {"assignments": self.assignments})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Clustering":
+        """Read what ``save`` wrote."""
+        saved = load_model(spark, path)
+        points = (np.array(saved[name], _COMPONENT) for name in ("pivots", "centroids"))
+        return cls(ClusterRule(**saved["rule"]), *points, saved["assignments"])

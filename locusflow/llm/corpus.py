@@ -43,7 +43,7 @@ def column_named(name: str) -> Column:
 
 
 def group_key(value: Column, nulls_last: bool = False) -> Column:
-    """A text that is never null, and joins and sorts like the text ``value`` with null as a value."""
+    """A text that is never null, to join and sort by a text in which null is a value too."""
     return F.coalesce(F.concat(F.lit("+"), value), F.lit("-" if nulls_last else ""))
 
 

@@ -246,9 +246,9 @@ def benchmark_overlap(
     """One row per input row, saying which of its words repeat the benchmark's ``text``s.
 
     The columns are ``doc_id``, ``n_words``, ``n_hit``, the hit ``spans`` (word positions from 0,
-    end excluded), the sorted ``item_ids`` with an occurring window, and ``contaminated``. Where many
-    items share an instruction those lists are long; ``describe`` can then turn each distinct list
-    into other columns, such as its length, which take its place.
+    end excluded), the sorted ``item_ids`` with an occurring window, and ``contaminated``. Where
+    many items share an instruction those lists are long; ``describe`` can then turn each distinct
+    list into other columns, such as its length, which take its place.
 
     Null texts have no words, on either side, and texts of any length are searched whole. Benchmark
     rows with the same id are one item; rows without an id cause hits but are not listed. An empty

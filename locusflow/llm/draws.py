@@ -33,7 +33,8 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, key: Column) ->
         most = F.least(urn.marked, urn.drawn, F.ceil(mean + reach))
 
         def consider(so_far: Column, x: Column) -> Column:
-            odds_of_one_less = x / (urn.marked - x + 1) * (others - urn.drawn + x) / (urn.drawn - x + 1)
+            others_left, others_drawn = others - urn.drawn + x, urn.drawn - x
+            odds_of_one_less = x / (urn.marked - x + 1) * others_left / (others_drawn + 1)
             # The probability of all outcomes up to this one, as a multiple of its own.
             mass = 1 + so_far.mass * odds_of_one_less
             choice = F.when(_uniform(urn.key, x) * mass < 1, x).otherwise(so_far.choice)

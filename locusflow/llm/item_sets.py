@@ -14,7 +14,8 @@ from locusflow.storage.scratch import Keep, stage
 def _classes(item_windows: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """The ``class`` of every window, and the items of every class.
 
-    A class is named by the number of its items, by which it also sorts, and 128 bits of their hashes.
+    A class is named by the number of its items, by which it also sorts, and 128 bits of their
+    hashes.
     """
     named = item_windows.dropna(subset="item_id")
     hashes = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(f"hash{half}") for half in (0, 1))
@@ -26,7 +27,7 @@ def _classes(item_windows: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]
 def find_item_sets(
     occurrences: DataFrame, item_windows: DataFrame, keep: Keep
 ) -> tuple[DataFrame, DataFrame]:
-    """The stored ``item_set`` of every ``serial`` with items, and the sorted ``item_ids`` of each set.
+    """The stored ``item_set`` of every ``serial`` with items, and each set's sorted ``item_ids``.
 
     ``occurrences`` pairs the serial of a document with a ``window``, and ``item_windows`` has each
     pair of a ``window`` and an ``item_id`` once.

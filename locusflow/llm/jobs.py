@@ -127,8 +127,8 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 16) -> Data
     """Assign every document a slot in one of some shards of equal bytes.
 
     The tree cuts by language, length and number of lines, and equal texts stay together even if
-    their languages differ. ``law`` says that bytes are what is balanced, and ``grown_shard`` is null
-    because another number of shards means another tree.
+    their languages differ. ``law`` says that bytes are what is balanced, and ``grown_shard`` is
+    null because another number of shards means another tree.
     """
     docs = read_corpus_table(spark, data_dir, "documents").withColumns(
         {"n_chars": F.length("text"), "n_lines": F.array_size(F.split("text", "\n"))}

@@ -5,10 +5,10 @@ With counts c, three discounts D per order, and h' for the context h without its
     p(w | h) = (c(hw) - D(c(hw))) / c(h) + backoff(h) * p(w | h')
 
 (Chen and Goodman, 1998). Below the top order, c counts the distinct words that precede an n-gram.
-The language is the last part of the context to be dropped: its unigrams are interpolated in the same
-way with those of the *pool*, whose counts are the sums over all languages, and these with a uniform
-distribution over the seen tokens and one unknown token. So the less text a language has, the more
-its model is that of the pool, and without any it is the pool's alone.
+The language is the last part of the context to be dropped: its unigrams are interpolated in the
+same way with those of the *pool*, whose counts are the sums over all languages, and these with a
+uniform distribution over the seen tokens and one unknown token. So the less text a language has,
+the more its model is that of the pool, and without any it is the pool's alone.
 
 The logarithm of this unfolds into one term per seen context and one per seen n-gram (Heafield et
 al., 2012). The model is thus a single table of weights, and a text's log probability is the sum
@@ -21,11 +21,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.functions.literals import array_literal
 from locusflow.llm.batches import by_bytes, positions_within, utf8_texts
+from locusflow.llm.model_files import load_model, save_model
 from locusflow.llm.ngrams import hash_words, key_of_hashes, ngram_keys
 from locusflow.llm.weights import Occurrences, sum_weights
 from locusflow.operators.joins import broadcast_if_small
@@ -138,7 +139,9 @@ def _interpolate(
     ]
     if shorter is None:
         contexts = keep(discounted.groupBy("context", "uniform").agg(*figures))
-        joined = discounted.withColumnRenamed("uniform", "lower").join(F.broadcast(contexts), "context")
+        # The pool has a single context.
+        lower = F.broadcast(contexts.withColumnRenamed("uniform", "lower"))
+        joined = discounted.join(lower, "context")
     else:
         contexts = keep(discounted.groupBy("context").agg(*figures))
         lower = shorter.selectExpr("key AS suffix", "probability AS lower")
@@ -146,7 +149,8 @@ def _interpolate(
     inherited = F.col("backoff") * F.col("lower")
     probability = (F.col("count") - F.col("discount")) / F.col("total") + inherited
     weight = F.log10(probability / inherited).alias("weight")
-    return keep(joined.select("key", "frequency", weight, probability.alias("probability"))), contexts
+    ngrams = joined.select("key", "frequency", weight, probability.alias("probability"))
+    return keep(ngrams), contexts
 
 
 @dataclass(frozen=True)
@@ -199,3 +203,14 @@ class KneserNey:
         perplexity = F.pow(10.0, -F.col("weight") / F.col("n_tokens")) / floor
         with_backoff = sums.join(broadcast_if_small(self.languages), "language", "left")
         return with_backoff.withColumn("perplexity", perplexity).drop("weight", "backoff")
+
+    def save(self, path: str) -> None:
+        """Write the model under a new path."""
+        tables = {"weights": self.weights, "languages": self.languages}
+        parts = {"order": self.order, "floor": self.floor}
+        save_model(self.weights.sparkSession, path, parts, tables)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KneserNey":
+        """Read what ``save`` wrote."""
+        return cls(**load_model(spark, path))

@@ -137,7 +137,8 @@ def score_documents(
 
     ``base_score`` is the same figure under add-one word frequencies from those documents. The other
     columns are ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training) and
-    ``train_tokens``. Repeated rows count as often as they occur.
+    ``train_tokens``. Repeated rows count as often as they occur, and texts and words of any length
+    are scored whole. Further columns are ignored, and an empty table gives no rows.
     """
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     texts = docs.select(F.col("doc_id").cast("long"), is_held_out.alias("held_out"), "text")

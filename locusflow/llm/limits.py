@@ -27,7 +27,7 @@ def band_of(perplexity: Column | str) -> Column:
 
 
 def _histograms(scored: DataFrame) -> DataFrame:
-    """Per band the documents ``held_out``, those ``so_far``, and the language's ``n`` and ``centre``.
+    """Per band, those ``held_out`` in it and ``so_far``, with the language's ``n`` and ``centre``.
 
     The centre is a median, in which each held-out document has a vote and all documents together
     have one more. So junk cannot move it beyond the held-out ones, however much there is.
@@ -59,7 +59,8 @@ def _pooled_scatter(histograms: DataFrame, quantile: float) -> list[int]:
         return []
     widening = max(log(0.5 / (1 - quantile)) / log((total + 1) / 2), 1)
     ranks = np.arange(_POOL_STEPS + 1) * total / _POOL_STEPS
-    return np.ceil(widening * deviations[np.searchsorted(counts.cumsum(), ranks)]).astype(int).tolist()
+    quantiles = deviations[np.searchsorted(counts.cumsum(), ranks)]
+    return np.ceil(widening * quantiles).astype(int).tolist()
 
 
 def last_bands(scored: DataFrame, quantile: float, pool_documents: float) -> DataFrame:

@@ -10,7 +10,7 @@ Variants are many, so they are emitted once per distinct line, and not at all fo
 provably has no neighbour: k edits leave one of k + 1 segments intact, for both lines to share.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -28,7 +28,7 @@ from locusflow.llm.bloom import bloom_filter, might_contain
 from locusflow.llm.corpus import IDENTITY, attach, identity, unwrap
 from locusflow.llm.ngrams import hash_each
 from locusflow.operators.ranking import number_rows
-from locusflow.storage.scratch import stage, workspace
+from locusflow.storage.scratch import Keep, stage, workspace
 
 _PLACE = [*IDENTITY, "line_no"]
 _KEYS_AT_ONCE = 1 << 18
@@ -189,9 +189,7 @@ def _read_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return split.select(*IDENTITY, F.inline(picked)).distinct()
 
 
-def _near_repeats(
-    lines: DataFrame, bound: EditBound, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _near_repeats(lines: DataFrame, bound: EditBound, keep: Keep) -> DataFrame:
     """The places of the ranked lines that are within the bound of a line of lower ``rank``.
 
     Nearly all variants belong to one line only. They are shuffled once, to find the others, and are
@@ -232,7 +230,8 @@ def drop_repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> Data
     The earlier line may be in the same document, and may itself be removed. Blank lines always
     stay, a null text stays null, and repeated rows all get the same text.
 
-    The columns ``n_lines`` (those that are not blank) and ``n_removed`` are added or replaced.
+    The columns ``n_lines`` (those that are not blank) and ``n_removed`` are added or replaced, and
+    all others pass through. Lines of any length are compared whole. An empty table stays empty.
     """
     noted = compute_once(
         attach(docs, _repeated_lines(docs, bound)), {"lines": F.split("doc.text", "\n")}

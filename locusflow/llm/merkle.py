@@ -192,18 +192,19 @@ def verify(docs: DataFrame, manifest: DataFrame, shape: TreeShape = TreeShape())
     the entries of a repeated row hold as long as one copy is left. Null is an id like any other. If
     no row has the id, ``folded_root`` is null and the entry is not verified.
     """
-    has_id = group_key(F.col("doc_id").cast("long").cast("string")).alias("id")
+    id_key = group_key(F.col("doc_id").cast("long").cast("string")).alias("id")
     with workspace(docs.sparkSession) as keep:
-        present = keep(docs.select(has_id, shape.leaf().alias("leaf")).distinct())
+        present = keep(docs.select(id_key, shape.leaf().alias("leaf")).distinct())
         stand_ins = present.groupBy("id").agg(F.min("leaf").alias("stand_in"))
         lost = stage(
-            manifest.select(has_id, "leaf")
+            manifest.select(id_key, "leaf")
             .distinct()
             .join(present, ["id", "leaf"], "left_anti")
             .join(stand_ins, "id", "left")
             .withColumn("is_lost", F.lit(True))
         )
-    noted = look_up(manifest.select(has_id, "leaf", F.struct("*").alias("doc")), lost, ["id", "leaf"])
+    entries = manifest.select(id_key, "leaf", F.struct("*").alias("doc"))
+    noted = look_up(entries, lost, ["id", "leaf"])
     found = F.when(F.col("is_lost"), F.col("stand_in")).otherwise(F.col("leaf"))
     folded = unwrap(noted, {"folded_root": fold_proof(found, "doc.proof")})
     return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
@@ -212,7 +213,7 @@ def verify(docs: DataFrame, manifest: DataFrame, shape: TreeShape = TreeShape())
 def unlisted_rows(
     docs: DataFrame, manifest: DataFrame, shape: TreeShape = TreeShape()
 ) -> DataFrame:
-    """The ``doc_id`` and ``leaf`` of each distinct row that was added or changed since a manifest."""
+    """The ``doc_id`` and ``leaf`` of each distinct row added or changed since a manifest."""
     present = docs.select(F.col("doc_id").cast("long"), shape.leaf().alias("leaf")).distinct()
     return present.join(manifest.select("leaf").distinct(), "leaf", "left_anti").select(
         "doc_id", "leaf"

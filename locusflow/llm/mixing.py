@@ -63,7 +63,7 @@ def weights_in_turn(weights: Sequence[float]) -> Column:
 
 
 def _with_targets(sources: DataFrame, rule: MixRule) -> DataFrame:
-    """Share the budget by weight, again and again, until no source is asked for more than it has."""
+    """Share the budget by weight, again and again, until no source is asked for too much."""
     most = rule.max_epochs * F.col("source_size").cast("double")
     words_per_weight, n_known = 0.0, None
     while True:
@@ -96,8 +96,8 @@ def _plan_sources(rows: DataFrame, weight: Column, rule: MixRule) -> DataFrame:
 
 
 def _sum_before(name: str, partition: Sequence[str], order: Sequence[str]) -> Column:
-    frame = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.zeroifnull(F.sum(name).over(frame))
+    in_order = Window.partitionBy(*partition).orderBy(*order)
+    return F.zeroifnull(F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
 
 
 def _lay_end_to_end(rows: DataFrame, seed: int) -> DataFrame:
@@ -212,7 +212,7 @@ class Mix:
         )
 
     def texts(self, docs: DataFrame) -> DataFrame:
-        """The pieces with their ``text``. Those of a whole epoch add up to the document, exactly."""
+        """The pieces with their ``text``. Those of a whole epoch add up to the document."""
         wanted = self.pieces.groupBy("row", *IDENTITY).agg(
             F.collect_list(F.struct(*_PIECE)).alias("pieces")
         )

@@ -128,7 +128,8 @@ def cut_pieces(
 
     A piece has its ``doc_id``, ``start`` and ``length`` in the document, its ``ids`` as
     ``ID_TYPE``, and the document's ``doc_tokens``. A null or empty text is the end id alone.
-    Repeated rows and rows without an id are cut like any other.
+    Repeated rows and rows without an id are cut like any other, and a text may have any length.
+    Other columns are ignored, and an empty table has no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

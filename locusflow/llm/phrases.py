@@ -124,7 +124,7 @@ class _Level:
         self._unseen = self._context = 0
 
     def feed(self, names: np.ndarray, bounds: np.ndarray, is_last: bool) -> tuple[np.ndarray, ...]:
-        """The names and bounds of the phrases that more symbols complete, and which ones are new."""
+        """The names and bounds of the phrases that these symbols complete, and which are new."""
         names, bounds = np.append(self._names, names), np.append(self._starts, bounds)
         group = partial(_group_runs, unseen=self._unseen) if self._groups_runs else _group_at_peaks
         heads, grouped = group(names, np.zeros(1, np.int64))
@@ -167,7 +167,8 @@ def parse_any(
     Memory does not grow with the length of a text, since one that is longer than a ``stretch`` is
     parsed on its own, a stretch at a time. Its last phrase is still the whole text.
     """
-    yield from enumerate(parse([text if len(text) <= stretch else "" for text in texts], min_length))
+    short = [text if len(text) <= stretch else "" for text in texts]
+    yield from enumerate(parse(short, min_length))
     for owner, text in enumerate(texts):
         if len(text) > stretch:
             for number, phrases in _parse_in_stretches(text, min_length, stretch):

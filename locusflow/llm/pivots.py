@@ -43,7 +43,10 @@ def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 def nearest_centroids(
-    points: np.ndarray, to_pivots: np.ndarray, centroids: np.ndarray, centroids_to_pivots: np.ndarray
+    points: np.ndarray,
+    to_pivots: np.ndarray,
+    centroids: np.ndarray,
+    centroids_to_pivots: np.ndarray,
 ) -> Nearest:
     """Try each point's centroids from the lowest bound up. A tie goes to the smaller number."""
     bounds = np.zeros((len(points), len(centroids)))

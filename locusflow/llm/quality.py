@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from locusflow.llm.corpus import IDENTITY, attach, identity, unwrap
 from locusflow.llm.kneser_ney import KneserNey
 from locusflow.llm.limits import BANDS_PER_DECADE, band_of, last_bands
+from locusflow.llm.model_files import load_model, save_model
 from locusflow.operators.joins import broadcast_if_small, matching_rows
 from locusflow.storage.scratch import stage
 
@@ -50,37 +51,71 @@ def _assign_roles(texts: DataFrame, trusted: DataFrame, rule: QualityRule) -> Da
     return roles.select("doc_id", "language", "trains")
 
 
-def _classify(docs: DataFrame, trusted: DataFrame, rule: QualityRule) -> DataFrame:
-    texts = docs.select(
-        F.col("doc_id").cast("long"),
-        *identity(),
-        "lang",
-        F.xxhash64("lang").alias("language"),
-        "text",
-    )
+def _texts(docs: DataFrame) -> DataFrame:
+    language = F.xxhash64("lang").alias("language")
+    return docs.select(F.col("doc_id").cast("long"), *identity(), "lang", language, "text")
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """The language models with their stored ``limits``, for judging later documents alike."""
+
+    ngrams: KneserNey
+    limits: DataFrame
+    max_loop_share: float
+
+    @staticmethod
+    def fit(
+        docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()
+    ) -> "QualityModel":
+        """The model by which ``classify_quality`` judges these documents."""
+        return _fit_and_score(docs, trusted, rule)[0]
+
+    def classify(self, docs: DataFrame) -> DataFrame:
+        """Like ``classify_quality``, without any fitting. A new language has no limit."""
+        return self._judge(self.ngrams.score(_texts(docs)))
+
+    def save(self, path: str) -> None:
+        """Write the model under a new path."""
+        self.ngrams.save(f"{path}/ngrams")
+        parts = {"max_loop_share": self.max_loop_share}
+        save_model(self.limits.sparkSession, path, parts, {"limits": self.limits})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """Read what ``save`` wrote."""
+        return cls(KneserNey.load(spark, f"{path}/ngrams"), **load_model(spark, path))
+
+    def _judge(self, scored: DataFrame, *more: Column | str) -> DataFrame:
+        surprises = band_of("perplexity") > F.col("last_band")
+        loops = F.col("n_looped") > self.max_loop_share * F.col("n_tokens")
+        reason = F.when(surprises, "perplexity").when(loops, "loops")
+        return scored.join(broadcast_if_small(self.limits), "language", "left").select(
+            "doc_id",
+            "lang",
+            "n_tokens",
+            "n_looped",
+            "perplexity",
+            F.pow(10.0, F.col("last_band") / BANDS_PER_DECADE).alias("max_perplexity"),
+            reason.isNull().alias("keep"),
+            reason.alias("reason"),
+            *more,
+        )
+
+
+def _fit_and_score(
+    docs: DataFrame, trusted: DataFrame, rule: QualityRule
+) -> tuple[QualityModel, DataFrame]:
+    """The model, and its verdicts on all documents, whose scores went into its limits."""
+    texts = _texts(docs)
     roles = _assign_roles(texts, trusted, rule)
     training = matching_rows(texts, roles.where("trains").drop("trains"))
-    model = KneserNey.fit(training.select("language", "text").distinct(), rule.order)
-    scored = stage(
-        model.score(texts)
-        .join(roles, ["doc_id", "language"], "left")
-        .withColumns({"band": band_of("perplexity"), "held_out": ~F.col("trains")})
-    )
-    limits = last_bands(scored, rule.trusted_quantile, rule.pool_documents)
-    loops = F.col("n_looped") > rule.max_loop_share * F.col("n_tokens")
-    reason = F.when(F.col("band") > F.col("last_band"), "perplexity").when(loops, "loops")
-    return scored.join(broadcast_if_small(limits), "language", "left").select(
-        *IDENTITY,
-        "doc_id",
-        "lang",
-        "n_tokens",
-        "n_looped",
-        "perplexity",
-        F.pow(10.0, F.col("last_band") / BANDS_PER_DECADE).alias("max_perplexity"),
-        F.col("trains").eqNullSafe(True).alias("in_training"),
-        reason.isNull().alias("keep"),
-        reason.alias("reason"),
-    )
+    ngrams = KneserNey.fit(training.select("language", "text").distinct(), rule.order)
+    scored = stage(ngrams.score(texts).join(roles, ["doc_id", "language"], "left"))
+    banded = scored.withColumns({"band": band_of("perplexity"), "held_out": ~F.col("trains")})
+    limits = last_bands(banded, rule.trusted_quantile, rule.pool_documents)
+    model = QualityModel(ngrams, limits, rule.max_loop_share)
+    return model, model._judge(scored, F.expr("trains IS TRUE AS in_training"), *IDENTITY)
 
 
 def classify_quality(
@@ -95,20 +130,22 @@ def classify_quality(
     ``loops``.
 
     One rule serves every number of trusted documents: both the model and the limit of a language
-    lean on those of all languages, the more so the fewer it has. With none, it loses what stands out
-    from its own median. If the whole corpus has fewer than two held out, no limit can be founded;
-    it is null, and only loops go.
+    lean on those of all languages, the more so the fewer it has. With none, it loses what stands
+    out from its own median. If the whole corpus has fewer than two held out, no limit can be
+    founded; it is null, and only loops go.
 
-    A null text counts as empty, a long one is scored whole, and a null language is a language of its
-    own. Documents that tie at the limit are all kept, and repeated rows get the same verdict. Other
-    columns are ignored, and an empty table gives no rows.
+    A null text counts as empty, a long one is scored whole, and a null language is a language of
+    its own. Documents that tie at the limit are all kept, and repeated rows get the same verdict.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    return _classify(docs, trusted, rule).drop(*IDENTITY)
+    _, verdicts = _fit_and_score(docs, trusted, rule)
+    return verdicts.drop(*IDENTITY)
 
 
 def drop_low_quality(
     docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()
 ) -> DataFrame:
     """The rows that ``classify_quality`` keeps, with all their columns."""
-    rejected = _classify(docs, trusted, rule).where("NOT keep").select(*IDENTITY).distinct()
-    return unwrap(attach(docs, stage(rejected), "left_anti"))
+    _, verdicts = _fit_and_score(docs, trusted, rule)
+    rejected = stage(verdicts.where("NOT keep").select(*IDENTITY).distinct())
+    return unwrap(attach(docs, rejected, "left_anti"))

@@ -9,7 +9,7 @@ functions; no Python runs on executors.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.functions.barriers import compute_once
@@ -17,6 +17,7 @@ from locusflow.functions.literals import array_literal
 from locusflow.llm.bands import in_top_bands
 from locusflow.llm.candidates import CREDENTIAL_WORDS, QUOTE, SIGN, find_candidates
 from locusflow.llm.forest import fit_forest
+from locusflow.llm.model_files import load_model, save_model
 from locusflow.llm.word_odds import PLACES, WordOdds
 from locusflow.operators.joins import matching_rows
 from locusflow.storage.scratch import stage
@@ -80,8 +81,8 @@ def _features() -> dict[str, Column]:
         "repeated_characters": share(r"(.)(?=\1)"),
         "dictionary_coverage": F.try_divide("covered", F.length("candidate")),
         "assigned": F.col("before").rlike(f"(?:{SIGN}|>){QUOTE}?$"),
-        **{f"{place}_for": F.greatest(F.array_max(f"odds_{place}"), F.lit(0.0)) for place in PLACES},
-        **{f"{place}_against": F.least(F.array_min(f"odds_{place}"), F.lit(0.0)) for place in PLACES},
+        **{f"{at}_for": F.greatest(F.array_max(f"odds_{at}"), F.lit(0.0)) for at in PLACES},
+        **{f"{at}_against": F.least(F.array_min(f"odds_{at}"), F.lit(0.0)) for at in PLACES},
     }
 
 
@@ -117,8 +118,8 @@ class SecretScanner:
         ``max_examples`` are drawn by hash. Unless both answers occur among them, there is nothing
         to learn, and the scanner reports every candidate. ``dictionary`` has a lower-case ``word``.
         """
-        keywords = F.explode(array_literal(CREDENTIAL_WORDS, "string"))
-        known = stage(dictionary.select("word").union(labelled.sparkSession.range(1).select(keywords)))
+        spark, keywords = labelled.sparkSession, array_literal(CREDENTIAL_WORDS, "string")
+        known = stage(dictionary.select("word").union(spark.range(1).select(F.explode(keywords))))
         columns = ["candidate", "before", "after", "path", "is_secret"]
         distinct = stage(labelled.select(columns).dropna(subset="is_secret").distinct())
         luck = 1 / (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 1)
@@ -164,3 +165,14 @@ class SecretScanner:
             "probability",
             "is_secret",
         )
+
+    def save(self, path: str) -> None:
+        """Write the scanner under a new path. No labelled finding is part of it."""
+        parts = {"trees": self.trees, "words": self.words.odds}
+        save_model(self.dictionary.sparkSession, path, parts, {"dictionary": self.dictionary})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SecretScanner":
+        """Read what ``save`` wrote."""
+        saved = load_model(spark, path)
+        return cls(saved["trees"], saved["dictionary"], WordOdds(saved["words"]))

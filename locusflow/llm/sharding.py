@@ -20,6 +20,7 @@ from pyspark.sql.types import NumericType
 
 from locusflow.functions.barriers import compute_once
 from locusflow.llm.corpus import unwrap
+from locusflow.llm.model_files import load_model, save_model
 from locusflow.operators.joins import look_up
 from locusflow.operators.ranking import number_rows
 from locusflow.storage.scratch import stage, workspace
@@ -253,3 +254,18 @@ class ShardTree:
     def write(self, docs: DataFrame, path: str) -> None:
         """Write the documents as Parquet, in a folder ``shard=<n>`` per shard under a new path."""
         self.assign(docs).hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+
+    def save(self, path: str) -> None:
+        """Write the tree under a new path, so that later documents can join the same shards."""
+        levels = [[asdict(cut) for cut in cuts] for cuts in self.levels]
+        parts = {"dimensions": list(self.dimensions), "shards": self.shards, "levels": levels}
+        tables = {"points": self.points, "scattered": self.scattered}
+        present = {name: table for name, table in tables.items() if table is not None}
+        save_model(self.points.sparkSession, path, parts, present)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ShardTree":
+        """Read what ``save`` wrote."""
+        saved = {"scattered": None} | load_model(spark, path)
+        saved["levels"] = [[_Cut(**cut) for cut in cuts] for cuts in saved["levels"]]
+        return cls(**saved)

@@ -64,7 +64,8 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the
     smallest id that links lead to; it is null only if no document of the group has an id.
 
-    Copies collapse into one fingerprint before the search, so their number does not matter.
+    Copies collapse into one fingerprint before the search, so their number does not matter. Texts
+    of any length are hashed whole, other columns are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     firsts = stage(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")))

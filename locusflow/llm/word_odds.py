@@ -33,7 +33,7 @@ class WordOdds:
 
     @classmethod
     def fit(cls, examples: DataFrame, max_words: int = 128) -> "WordOdds":
-        """Learn each place's most telling words from stored findings with both kinds of ``is_secret``.
+        """Learn each place's most telling words from stored findings, of which some are secrets.
 
         Words that might lean one way by chance are left out, so the forest that is fitted to the
         same findings cannot read their labels off the rare ones.
@@ -54,7 +54,7 @@ class WordOdds:
         return cls({place: {r.word: r.odds for r in best if r.place == place} for place in PLACES})
 
     def attach(self, findings: DataFrame) -> DataFrame:
-        """Add ``odds_<place>``: an array with the odds of each word there, or null if it has none."""
+        """Add ``odds_<place>``: an array with the odds of the words there, null if unknown."""
 
         def odds_at(place: str, words: Column) -> Column:
             known = self.odds.get(place, {})

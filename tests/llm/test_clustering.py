@@ -29,7 +29,8 @@ def plain_clustering(rows, rule):
     """The centroids and the assignments, by measuring every distance in Python integers."""
 
     def is_usable(vector):
-        return len(vector or []) == rule.dimensions and None not in vector and all(map(isfinite, vector))
+        is_whole = len(vector or []) == rule.dimensions and None not in vector
+        return is_whole and all(map(isfinite, vector))
 
     def hash_order(row):
         return row[0] is None, sha256(f"{rule.seed}:{row[0]}".encode()).hexdigest(), row[1]
@@ -57,7 +58,8 @@ def assert_equals_brute_force(spark, rows, rule):
 
 
 def grid_points(most):
-    return arrays(np.int64, st.tuples(st.integers(1, most), st.just(2)), elements=st.integers(-3, 3))
+    shapes = st.tuples(st.integers(1, most), st.just(2))
+    return arrays(np.int64, shapes, elements=st.integers(-3, 3))
 
 
 @settings(deadline=None, max_examples=300)
@@ -71,13 +73,16 @@ def test_pivots_never_rule_out_the_nearest_or_a_tie(points, centroids, pivots, s
     assert list(zip(found.cluster.tolist(), found.distance.tolist())) == expected
 
 
-def test_separate_blobs_are_clustered_exactly_with_few_distances_measured(spark):
+def test_separate_blobs_are_clustered_exactly_with_few_distances_measured(spark, tmp_path):
     rng = np.random.default_rng(1)
     blobs = rng.normal(size=(12, 16))
     rows = [(n, (blobs[n % 12] + rng.normal(size=16) / 20).tolist()) for n in range(600)]
     clustering = assert_equals_brute_force(spark, rows, ClusterRule(12, rounds=4, dimensions=16))
     assert clustering.assignments.agg(F.avg("n_measured")).first()[0] < 12 / 3
-    assert tuples(clustering.assign(table(spark, rows))) == tuples(clustering.assignments)
+
+    clustering.save(f"{tmp_path}/clusters")
+    again = Clustering.load(spark, f"{tmp_path}/clusters").assign(table(spark, rows))
+    assert tuples(again) == tuples(clustering.assignments)
 
 
 def test_odd_vectors_ties_and_a_flood_of_copies(spark):

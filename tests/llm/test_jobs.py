@@ -114,10 +114,10 @@ def test_verdicts_agree_with_labels_that_the_model_has_not_seen(spark, medium_di
 
 
 def test_the_mix_meets_the_targets_of_plain_arithmetic(spark, small_dir):
-    rows = [(row["doc_id"], row["text"], row["source"]) for row in read_rows(small_dir, "documents")]
+    rows = [(r["doc_id"], r["text"], r["source"]) for r in read_rows(small_dir, "documents")]
     sizes, targets = plain_targets(rows)
     usage = {row.doc_id: row for row in jobs.mix_usage(spark, small_dir).collect()}
-    expected = [(i, size_of(text), sizes[source], float(targets[source])) for i, text, source in rows]
+    expected = [(i, size_of(text), sizes[s], float(targets[s])) for i, text, s in rows]
     assert_same_rows([row[:4] for row in usage.values()], expected)
     for source, target in targets.items():
         assert abs(sum(usage[row[0]].taken for row in rows if row[2] == source) - target) <= 0.5

@@ -97,3 +97,7 @@ def test_odd_rows_stay_as_they_are_and_a_row_without_an_id_comes_last(spark):
     result = drop_repeated_lines(docs)
     assert_same_rows(result.select("doc_id", "text"), [*ODD_ROWS, (None, "Two")])
     assert_keeps_columns(result, docs)
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert drop_repeated_lines(documents(spark, [])).isEmpty()

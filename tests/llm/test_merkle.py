@@ -62,7 +62,7 @@ def entries(manifest):
 
 
 def table(spark, rows):
-    clashing = ("tree", "index", "width", "digest", "key", "leaf", "root", "proof", "id", "meta.url")
+    clashing = ("tree", "index", "width", "digest", "key", "leaf", "root", "proof", "id", "a.b")
     return local_table(spark, rows, SCHEMA).withColumns(dict.fromkeys(clashing, F.lit("own")))
 
 
@@ -109,6 +109,6 @@ def test_a_saved_manifest_finds_changed_missing_and_added_rows(spark, tmp_path):
 
 
 def test_other_columns_can_be_the_fields_and_the_group(spark):
-    shape = TreeShape(fields=["meta.url", "text"], group="leaf")
+    shape = TreeShape(fields=["a.b", "text"], group="leaf")
     [entry] = build_manifest(table(spark, [(1, "web", "en", 1, "x")]), shape).collect()
     assert (entry.group, entry.root) == ("own", digest("3:own", "1:x"))

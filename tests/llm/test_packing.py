@@ -54,6 +54,20 @@ def test_a_plan_uses_every_piece_once_and_does_not_grow_with_their_number(counts
     assert used == +Counter(counts) and len(plan) <= 5 * len(counts)
 
 
+@settings(deadline=None)
+@given(STOCK)
+def test_every_sequence_of_a_plan_is_the_fullest_around_the_longest_piece_left(stock):
+    left = +Counter(stock)
+    for pattern, repeats in plan_sequences(stock, 40):
+        for _ in range(repeats):
+            choices = (dict(zip(left, c)) for c in product(*(range(n + 1) for n in left.values())))
+            sums = (filled(choice) for choice in choices if choice[max(left)])
+            assert pattern <= left and pattern[max(left)]
+            assert filled(pattern) == max(total for total in sums if total <= 40)
+            left -= pattern
+    assert not left
+
+
 @settings(deadline=None, max_examples=300)
 @given(
     st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join))
@@ -115,3 +129,7 @@ def test_forgetting_words_does_not_change_the_ids(monkeypatch, max_words):
     for text in [*(prose(n % 4, 80) for n in range(8)), "", None, prose(0, 80)]:
         ids, _ = encoder.encode(pa.array([text], pa.string()))
         assert ids.tobytes() == encoder.ids_of_text(text or "")
+
+
+def test_no_documents_give_no_sequences(spark):
+    assert pack(documents(spark, []), training_vocabulary()).isEmpty()

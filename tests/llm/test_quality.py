@@ -8,7 +8,7 @@ import pytest
 from locusflow.functions.literals import local_table
 from locusflow.llm.kneser_ney import KneserNey
 from locusflow.llm.limits import last_bands
-from locusflow.llm.quality import QualityRule, classify_quality
+from locusflow.llm.quality import QualityModel, QualityRule, classify_quality
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
@@ -152,7 +152,8 @@ def test_training_is_bounded_and_takes_trusted_documents_only(verdicts):
 def test_the_verdict_follows_from_the_limit_and_the_loops(verdicts):
     for row in verdicts:
         assert (row.reason == "perplexity") == (row.perplexity > row.max_perplexity)
-        assert row.keep == (row.perplexity <= row.max_perplexity and row.n_looped <= row.n_tokens / 4)
+        loops = row.n_looped > row.n_tokens / 4
+        assert row.keep == (row.perplexity <= row.max_perplexity and not loops)
 
 
 @pytest.mark.parametrize("quantile", [Fraction(3, 4), Fraction(31, 32)])
@@ -173,7 +174,7 @@ def test_a_limit_is_the_quantile_of_own_documents_and_the_pool_together(spark, q
         first_past(votes + [(centre + away, Fraction(8, 100)) for away in scatter], quantile)
         for votes, centre in zip(own, centres)
     ]
-    rows = [(n, band, i < sizes[n]) for n, every in enumerate(bands) for i, band in enumerate(every)]
+    rows = [(n, band, i < sizes[n]) for n in range(5) for i, band in enumerate(bands[n])]
     scored = local_table(spark, rows, "language long, band long, held_out boolean")
     assert_same_rows(last_bands(scored, float(quantile), pool_documents=8), enumerate(expected))
 
@@ -236,3 +237,14 @@ def test_without_any_trusted_document_only_loops_go(spark):
     expected = [(1, None, None, True), (2, None, None, False)]
     assert_same_rows(verdicts.select("doc_id", "perplexity", "max_perplexity", "keep"), expected)
     assert classify_quality(documents(spark, []), nobody, rule).isEmpty()
+
+
+def test_a_saved_model_judges_later_documents_like_the_fitted_one(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n, 80)) for n in range(100)])
+    fitted = QualityModel.fit(docs, docs, QualityRule(order=2))
+    fitted.save(f"{tmp_path}/model")
+    # The junk is made up for the test.
+    later = documents(spark, [(1, prose("later", 80)), (2, prose("junk", 80).upper())])
+    verdicts = QualityModel.load(spark, f"{tmp_path}/model").classify(later)
+    assert_same_rows(verdicts, fitted.classify(later))
+    assert_same_rows(verdicts.select("doc_id", "keep"), [(1, True), (2, False)])

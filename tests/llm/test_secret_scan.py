@@ -89,9 +89,10 @@ def test_candidates_carry_their_place_and_surroundings(spark):
 
 def test_any_value_after_a_credential_word_is_a_candidate(spark):
     cases = [*product(UNUSUAL_FORMS, ["x", "Xk9#mQ2", "t7Lq0zPw3nVb8s"])]
-    cases += [('passphrase: "{}"', "two words, or more"), ("secret key = {}", "ab"), ("\x01 pin: {}", "1")]
+    cases += [('passphrase: "{}"', "two words, or more"), ("secret key = {}", "ab")]
+    cases += [("\x01 pin: {}", "1")]
     texts = [f"{prose(n, 3)} {form.format(value)} end" for n, (form, value) in enumerate(cases)]
-    found = {tuple(row[:3]) for row in find_candidates(documents(spark, enumerate(texts))).collect()}
+    found = {row[:3] for row in find_candidates(documents(spark, enumerate(texts))).collect()}
     assert found >= {(n, texts[n].rindex(value), value) for n, (_, value) in enumerate(cases)}
     assert all(texts[n][start:].startswith(candidate) for n, start, candidate in found)
 
@@ -123,11 +124,12 @@ def test_features_of_a_worked_example(spark, dictionary):
 
 def test_character_features_equal_a_plain_count(spark, dictionary):
     def kind(c):
-        return "lower" if c.islower() else "upper" if c.isupper() else "digit" if c.isdigit() else ""
+        return "lower" * c.islower() + "upper" * c.isupper() + "digit" * c.isdigit()
 
     def plain_features(value):
-        kinds, consonants = [*pairwise(map(kind, value))], set(string.ascii_lowercase) - set("aeiouy")
-        starts = [(at, w) for at in range(len(value)) for w in WORDS if value.lower().startswith(w, at)]
+        kinds, lower = [*pairwise(map(kind, value))], value.lower()
+        consonants = set(string.ascii_lowercase) - set("aeiouy")
+        starts = [(at, w) for at in range(len(value)) for w in WORDS if lower.startswith(w, at)]
         counts = {
             "digits": sum(map(str.isdigit, value)),
             "capitals": sum(map(str.isupper, value)),
@@ -137,7 +139,7 @@ def test_character_features_equal_a_plain_count(spark, dictionary):
             "class_changes": sum(a not in ("", b) for a, b in kinds),
             "letter_digit_changes": sum(all(pair) and pair.count("digit") == 1 for pair in kinds),
             "case_changes": kinds.count(("lower", "upper")),
-            "consonant_pairs": sum(set(pair) <= consonants for pair in pairwise(value.lower())),
+            "consonant_pairs": sum(set(pair) <= consonants for pair in pairwise(lower)),
             "repeated_characters": sum(a == b for a, b in pairwise(value)),
             "dictionary_coverage": len({at + i for at, word in starts for i in range(len(word))}),
         }
@@ -210,3 +212,10 @@ def test_without_labels_every_candidate_is_reported(spark, dictionary):
     assert_same_rows(
         scanner.scan(documents(spark, [(1, "x" * 20)])), [(1, 0, 20, "xxxx", 1.0, True)]
     )
+
+
+def test_a_saved_scanner_judges_like_the_fitted_one(spark, scanner, tmp_path):
+    scanner.save(f"{tmp_path}/scanner")
+    loaded = SecretScanner.load(spark, f"{tmp_path}/scanner")
+    assert (loaded.trees, loaded.words) == (scanner.trees, scanner.words)
+    assert_same_rows(loaded.dictionary, scanner.dictionary)

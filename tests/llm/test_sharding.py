@@ -60,7 +60,7 @@ def test_a_dominant_source_and_a_huge_group_of_copies_are_cut_but_small_groups_a
     assert len({(row.text_crc32, row.shard) for row in manifest if row.doc_id >= 2000}) == 1000
 
 
-def test_gathered_copies_share_a_shard_whatever_their_language(spark):
+def test_gathered_copies_share_a_shard_whatever_their_language(spark, tmp_path):
     docs = spark.range(1200).selectExpr(
         "id AS doc_id",
         "CASE id WHEN 0 THEN NULL WHEN 1 THEN '' ELSE concat('page number ', id DIV 3) END AS text",
@@ -71,7 +71,10 @@ def test_gathered_copies_share_a_shard_whatever_their_language(spark):
     sizes = shard_bytes(manifest)
     assert len(sizes) == 4 and max(sizes.values()) < 1.05 * min(sizes.values())
     assert len({(row.text_crc32, row.shard) for row in manifest}) == 401
-    assert_same_rows(tree.assign(docs).select("doc_id", "shard"), [(r[0], r.shard) for r in manifest])
+
+    tree.save(f"{tmp_path}/tree")
+    assigned = ShardTree.load(spark, f"{tmp_path}/tree").assign(docs)
+    assert_same_rows(assigned.select("doc_id", "shard"), [(r.doc_id, r.shard) for r in manifest])
 
 
 def test_odd_rows_are_listed_and_written_once_each(spark, tmp_path):
