@@ -70,9 +70,8 @@ class IncrementalModel:
             return samples.selectExpr(*_SAMPLE, "1 AS sign", "arrival")
         saved = matching_rows(self.changes.read().where("sign = 1"), places).select(*_SAMPLE)
         new, old = (F.struct(*_SAMPLE).alias(name) for name in ("new", "old"))
-        pairs = samples.select("cellid", new, "arrival").join(
-            latest_per_key(saved, ["cellid"], RESPONSE_ORDER).select("cellid", old), "cellid", "left"
-        )
+        current = latest_per_key(saved, ["cellid"], RESPONSE_ORDER).select("cellid", old)
+        pairs = samples.select("cellid", new, "arrival").join(current, "cellid", "left")
         new_age, old_age = (
             F.struct(*(f"{side}.{name}" for name in RESPONSE_ORDER)) for side in ("new", "old")
         )

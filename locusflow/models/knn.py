@@ -78,7 +78,7 @@ class NeighbourClassifier:
             for y in LABELS
             for word, name in zip(weights, lanes.words(f"weights{y}"))
         )
-        queries = patterns.selectExpr("query", "features", "label", f"array({', '.join(cases)}) cases")
+        queries = patterns.select("query", "features", "label", F.array(*cases).alias("cases"))
         shells = self._shells(queries, patterns.selectExpr("features", *by_label), lanes, total)
 
         # Shells that decide the same values of k in the same way are counted together.
@@ -102,7 +102,9 @@ class NeighbourClassifier:
         )
         return mark_best(curve, "k", "accuracy", prefer=F.max)
 
-    def _shells(self, queries: DataFrame, training: DataFrame, lanes: Lanes, total: int) -> DataFrame:
+    def _shells(
+        self, queries: DataFrame, training: DataFrame, lanes: Lanes, total: int
+    ) -> DataFrame:
         """A shell holds the k-th neighbour, or the last of all, for ``nearer < k <= last_k``."""
         largest_k = self.neighbour_counts[-1]
         shells = SubsetIndex(training, lanes, self.vocabulary_size).shells(queries, largest_k)

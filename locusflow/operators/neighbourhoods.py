@@ -12,8 +12,8 @@ resamples, share the same index as lanes of its words. All steps are linear, so
 words, and the counters are unpacked only at the very end.
 
 Distances are handled as *offsets*, which leave out the query's own size. The training sets of size
-s that contain j of its features are within the offset ``s - 2 * j``. Where these alone weigh enough,
-nothing farther can matter, and that *reach* spares about half of all terms.
+s that contain j of its features are within the offset ``s - 2 * j``. Where these alone weigh
+enough, nothing farther can matter, and that *reach* spares about half of all terms.
 """
 
 import json
@@ -76,7 +76,8 @@ class SubsetIndex:
         if self._may_be_hot:
             self._rare = stage(self._sum(holders, *key, "size"))
         else:
-            # No rare subset can be a hot key, whatever the data, so one shuffle serves sum and join.
+            # No rare subset can be a hot key, whatever the data, so one shuffle serves sum and
+            # join.
             self._rare = self._sum(holders.repartition(*key), *key, "size")
 
     def shells(self, queries: DataFrame, enough: int) -> DataFrame:
@@ -110,7 +111,8 @@ class SubsetIndex:
         reaches = ample.agg(F.expr("min(size - 2 * subset_size) AS bound"))
         asked = queries.selectExpr("query", "features", f"{_MAX_SIZE} AS reach")
         for count in self._common_sizes:
-            joined = self._join_common(asked.selectExpr("*", *self._subsets.leading(count)), reaches)
+            keyed = asked.selectExpr("*", *self._subsets.leading(count))
+            joined = self._join_common(keyed, reaches)
             asked = joined.selectExpr("query", "features", "least(reach, bound) AS reach")
         return asked if self._has_triples else stage(asked)
 
@@ -124,7 +126,8 @@ class SubsetIndex:
             rare = probes.hint("shuffle_hash").join(self._rare, key)
 
         # Each query's rare matches are gathered in one partition along with the query itself. Only
-        # then is it expanded to its common subsets, whose weights thus never pass through a shuffle.
+        # then is it expanded to its common subsets, whose weights thus never pass through a
+        # shuffle.
         gathered = (
             rare.where(_IN_REACH)
             .selectExpr("query", "reach", *(f"{v} AS rare_{v}" for v in ("subset_size", *values)))

@@ -23,6 +23,7 @@ from locusflow.storage.scratch import workspace
 
 # A sample has at most six of them, so a group has fewer than 15,000 combinations to collect.
 _LEADERS = 16
+_MEMBER = ["descent", "alleles"]
 _CHOICES = "descent string, rank int, allele string, newly_covered long, covered long, n long"
 
 
@@ -81,8 +82,8 @@ def greedy_panels(members: DataFrame, coverage: Fraction) -> DataFrame:
     """
     sizes = members.groupBy("descent").count().collect()
     panels = {descent: _Panel(descent, size, coverage * size) for descent, size in sizes}
-    bits = (f"1 << zeroifnull(array_position(leaders, get(alleles, {i})))" for i in range(len(SLOTS)))
-    combination = F.expr(f"({' | '.join(bits)}) >> 1")
+    places = (f"array_position(leaders, get(alleles, {i}))" for i in range(len(SLOTS)))
+    combination = F.expr(" | ".join(f"1 << zeroifnull({place}) >> 1" for place in places))
 
     with workspace(members.sparkSession) as keep:
         uncovered, still_open = members, panels
@@ -90,18 +91,18 @@ def greedy_panels(members: DataFrame, coverage: Fraction) -> DataFrame:
             rankings = _rankings(uncovered)
             leaders = {key: [name for _, name in own[:_LEADERS]] for key, own in rankings.items()}
             marked = _per_descent(uncovered, "leaders array<string>", leaders).select(
-                "descent", "alleles", combination.alias("combination")
+                *_MEMBER, combination.alias("combination")
             )
             histogram = marked.groupBy("descent", "combination").count().toArrow().to_pandas()
             still_open = {}
             for descent, own in histogram.groupby("descent"):
-                panel = panels[descent]
-                chosen = panel.extend(rankings[descent], *own[["combination", "count"]].to_numpy().T)
+                panel, columns = panels[descent], own[["combination", "count"]].to_numpy().T
+                chosen = panel.extend(rankings[descent], *columns)
                 if panel.covered < panel.goal:
                     still_open[descent] = chosen
             if still_open:
-                left = _per_descent(marked, "chosen int", still_open).where("combination & chosen = 0")
-                uncovered = keep(left.select("descent", "alleles"))
+                left = _per_descent(marked, "chosen int", still_open)
+                uncovered = keep(left.where("combination & chosen = 0").select(_MEMBER))
 
     choices = (choice for panel in panels.values() for choice in panel.choices)
     table = local_table(members.sparkSession, choices, _CHOICES)

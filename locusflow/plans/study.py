@@ -133,7 +133,8 @@ class Study:
     @cached_property
     def knn_curve(self) -> DataFrame:
         """The bootstrap accuracy and kappa of each number of neighbours."""
-        return stage(self.neighbours(self.settings.neighbour_counts).tuning_curve(self.knn_outcomes))
+        neighbours = self.neighbours(self.settings.neighbour_counts)
+        return stage(neighbours.tuning_curve(self.knn_outcomes))
 
     @cached_property
     def best_k(self) -> int:

@@ -22,14 +22,14 @@ Transport = Callable[[DataFrame, FetchPolicy], DataFrame]
 
 A request has a distinct ``cellid``, the number of its ``attempt`` from 1, and a ``last_attempt`` up
 to which the transport may go on asking while the answers are unusable. An answer has the
-``cellid``, its own ``attempt``, ``fetched_at``, ``http_status``, ``body`` and, if the source numbers
-its responses, ``fetch_id``. Giving no answer says that there will never be one.
+``cellid``, its own ``attempt``, ``fetched_at``, ``http_status``, ``body`` and, if the source
+numbers its responses, ``fetch_id``. Giving no answer says that there will never be one.
 """
 
 NO_ANSWER = "no_answer"
 
-# A new fetch_id is the version of the log's write, followed by this many bits of Spark's row serial.
-# That serial has 33 bits for the row, which leaves the rest for the task.
+# A new fetch_id is the version of the log's write, followed by this many bits of Spark's row
+# serial. That serial has 33 bits for the row, which leaves the rest for the task.
 _SERIAL_BITS = 46
 _MAX_TASKS = 2 ** (_SERIAL_BITS - 33)
 
@@ -51,7 +51,7 @@ class _Pace:
         self._size = self._smallest
 
     def instalments(self, count: int) -> Iterator[tuple[int, int]]:
-        """The first and last of the numbers up to ``count`` for each, timed by the caller's work."""
+        """Each one's first and last of the numbers up to ``count``, timed by the caller's work."""
         done = 0
         while done < count:
             started, size = time.monotonic(), min(self._size, count - done)
@@ -62,7 +62,7 @@ class _Pace:
 
 
 def unfinished_ids(ids: DataFrame, log: SavedTable) -> DataFrame:
-    """The ids with neither a usable answer nor ``no_answer`` in a log, and their next ``attempt``."""
+    """The ids without a usable answer or ``no_answer`` in a log, with their next ``attempt``."""
     if not log.versions():
         return ids.withColumn("attempt", F.lit(1))
     progress = log.read().groupBy("cellid").agg(

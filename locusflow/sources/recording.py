@@ -32,7 +32,7 @@ class RecordedTransport:
 
     @cached_property
     def _extents(self) -> DataFrame:
-        """Per id, the number ``before`` its responses, and the ``last`` that a download can reach."""
+        """Per id, the number ``before`` its responses, and the ``last`` that can be asked for."""
         first_usable = F.min(F.when(F.isnull("error"), F.col("number")))
         extents = self._numbered.groupBy("cellid").agg(
             (F.min("number") - 1).alias("before"),
@@ -41,7 +41,8 @@ class RecordedTransport:
         return stage(extents.repartitionByRange("cellid").sortWithinPartitions("cellid"))
 
     def __call__(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
-        in_stretch = F.col("cellid").between(*requests.agg(F.min("cellid"), F.max("cellid")).first())
+        lowest, highest = requests.agg(F.min("cellid"), F.max("cellid")).first()
+        in_stretch = F.col("cellid").between(lowest, highest)
         numbers = "explode(sequence(before + attempt, least(before + last_attempt, last)))"
         return (
             requests.join(self._extents.where(in_stretch), "cellid")

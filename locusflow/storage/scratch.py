@@ -120,9 +120,9 @@ def _write_in_buckets(rows: DataFrame, column: str, buckets: int, path: str) ->
 def bucketed_versions(spark: SparkSession, column: str) -> Iterator[Keep]:
     """Like ``workspace``, for successive versions of one table, each made from the one before.
 
-    The first is shuffled into buckets by ``column``. After that a join whose keys include this column
-    shuffles only its other side, and so every version stays in its buckets. Storing a version
-    removes the one before it.
+    The first is shuffled into buckets by ``column``. After that a join whose keys include this
+    column shuffles only its other side, and so every version stays in its buckets. Storing a
+    version removes the one before it.
     """
     folder, paths = scratch_path(spark, "versions"), []
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))

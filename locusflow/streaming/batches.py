@@ -37,11 +37,12 @@ def newer_versions(stream: DataFrame, keys: Sequence[str], order_by: Sequence[st
 
     The state holds that row, so copies and late old versions are dropped without reading any saved
     table, and a key with very many versions is reduced in every task before the shuffle. Two
-    columns are added: ``arrival``, the time of this batch in milliseconds, and ``earlier_arrivals``,
-    those of the batches that have named the key before.
+    columns are added: ``arrival``, the time of this batch in milliseconds, and
+    ``earlier_arrivals``, those of the batches that have named the key before.
     """
     others = [name for name in stream.columns if name not in (*keys, *order_by)]
-    # Of two deliveries of one row, the earlier counts as the newer, so that the later changes nothing.
+    # Of two deliveries of one row, the earlier counts as the newer, so that the later changes
+    # nothing.
     version = F.struct(*order_by, (-F.col("arrival")).alias("precedence"), "arrival", *others)
     state = (
         stream.withColumn("arrival", F.unix_millis(F.current_timestamp()))
