@@ -5,6 +5,8 @@ but the last return the columns that they were given, whatever their names. Text
 judged whole, and an empty table gives an empty one.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from locusflow.llm.quality import drop_low_quality
 from locusflow.llm.simhash import drop_near_duplicates
 from locusflow.storage.scratch import bucketed_versions, stage
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the trusted documents rejects, and texts that go round in loops.
@@ -72,14 +76,18 @@ STAGES = [
     ("packing", pack_sequences),
 ]
 
+# Line deduplication strips the lines that a near copy shares with its original, and SimHash may not
+# link what is left. In this order the copy goes whole, at the price of fingerprinting more text.
+COPIES_FIRST = [STAGES[position] for position in (0, 2, 1, 3, 4)]
+
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[Stage] = STAGES) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
 
     The texts are shuffled once, into buckets by id, and after that only verdicts travel to them.
     Each stage's input is removed as soon as its result is written.
     """
-    *filters, (_, finish) = STAGES
+    *filters, (_, finish) = stages
     with bucketed_versions(spark, "doc_id") as store:
         docs = store(read_corpus_table(spark, sf_dir, "documents"))
         for _, apply in filters:
