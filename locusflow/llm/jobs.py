@@ -74,6 +74,42 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
 FROM texts LEFT JOIN totals USING (serial) WHERE NOT is_item
 """
 
+EMBEDDING_CLUSTERS_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding, row_number() OVER (ORDER BY sha256('3:' || vec_id)) - 1 AS serial
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), components AS MATERIALIZED (
+    SELECT serial, place, floor(1024 * embedding[place]::DOUBLE)::HUGEINT AS x
+    FROM usable, range(1, 65) places(place)
+), centroids AS (
+    SELECT 0 AS round, serial AS cluster, place, x AS c FROM components WHERE serial < 8
+    UNION ALL (
+        WITH members AS (
+            SELECT serial, cluster, sum((x - c) * (x - c)) AS distance
+            FROM components JOIN centroids USING (place) GROUP BY serial, cluster
+            QUALIFY row_number() OVER (PARTITION BY serial ORDER BY distance, cluster) = 1
+        ), sums AS (
+            SELECT cluster, place, sum(x) AS total, count(*) AS n
+            FROM members JOIN components USING (serial) GROUP BY cluster, place
+        )
+        SELECT round + 1, cluster, place, coalesce((total - (total % n + n) % n) // n, c)
+        FROM centroids LEFT JOIN sums USING (cluster, place) WHERE round < 10
+    )
+), assigned AS (
+    SELECT serial, cluster, sum((x - c) * (x - c)) AS distance
+    FROM components JOIN centroids USING (place) WHERE round = 10 GROUP BY serial, cluster
+    QUALIFY row_number() OVER (PARTITION BY serial ORDER BY distance, cluster) = 1
+), digests AS (
+    SELECT cluster, sha256(string_agg(c::VARCHAR, ',' ORDER BY place)) AS centroid_sha256
+    FROM centroids WHERE round = 10 GROUP BY cluster
+)
+SELECT vec_id, cluster::INTEGER AS cluster, distance::BIGINT AS distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM assigned JOIN usable USING (serial) JOIN digests USING (cluster)
+"""
+
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that are labelled good, and that no label calls bad or toxic."""

@@ -35,6 +35,7 @@ def test_spark_and_numpy_give_an_ngram_the_same_key(spark):
 def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark):
     table = spark.range(200_000).select(F.xxhash64(F.col("id").cast("string")).alias("key"))
     keys = hash_each(b"%d" % number for number in range(400_000))
-    passes = might_contain(bloom_filter(table).value, keys)
+    with bloom_filter(table) as sieve:
+        passes = might_contain(sieve.value, keys)
     assert passes[:200_000].all()
     assert passes[200_000:].mean() < 0.02

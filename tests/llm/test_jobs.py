@@ -22,7 +22,7 @@ from tests.llm.support import ODD_ROWS, assert_keeps_columns, documents, prose
 from tests.llm.test_clustering import plain_clustering
 from tests.llm.test_mixing import plain_targets, size_of
 from tests.plain_python import read_rows
-from tests.support import assert_same_rows
+from tests.support import AS_IF_LARGE, assert_same_rows, session_options
 
 QUESTION = prose("question", 30)
 FOOTER = prose("footer", 12)
@@ -51,6 +51,13 @@ def write_corpus(spark, folder, rows, labels, benchmark):
     return str(folder)
 
 
+def assert_packs(sequences, texts):
+    packed = [np.frombuffer(row.ids, ID_TYPE)[: row.n_tokens] for row in sequences.collect()]
+    tokenizer = Tokenizer.from_str(jobs.training_vocabulary().definition)
+    expected = [i for text in texts for i in (*tokenizer.encode(text or "").ids, 1)]
+    assert sorted(np.concatenate(packed).tolist()) == sorted(expected)
+
+
 @pytest.fixture(scope="module")
 def texts(small_dir):
     return {row["doc_id"]: row["text"] for row in read_rows(small_dir, "documents")}
@@ -123,13 +130,15 @@ def test_the_mix_meets_the_targets_of_plain_arithmetic(spark, small_dir):
         assert abs(sum(usage[row[0]].taken for row in rows if row[2] == source) - target) <= 0.5
 
 
-def test_the_clusters_equal_those_of_plain_k_means(spark, small_dir):
+def test_the_clusters_equal_those_of_plain_k_means_and_their_sql(spark, small_dir):
     rows = [(row["vec_id"], row["embedding"]) for row in read_rows(small_dir, "embeddings")]
     centroids, assigned = plain_clustering(rows, ClusterRule(8, 10, 64, 1024, seed=3))
     inertias = [sum(d for _, own, d in assigned if own == cluster) for cluster in range(8)]
     digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
     expected = [(*row, inertias[row[1]], sum(inertias), digests[row[1]]) for row in assigned]
-    assert_same_rows(jobs.embedding_clusters(spark, small_dir), expected)
+    clusters = jobs.embedding_clusters(spark, small_dir).toArrow()
+    assert_same_rows(clusters, expected)
+    assert_same_rows(clusters, run_sql(jobs.EMBEDDING_CLUSTERS_SQL, small_dir))
 
 
 def test_only_undisputed_good_labels_are_trusted(spark, tmp_path):
@@ -169,11 +178,23 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert [row.doc_id for row in kept if FOOTER in (row.text or "")] == [0]
     assert all(row.n_chars == len(row.text) for row in kept if row.text is not None)
 
-    sequences = corpus_pipeline.pack_sequences(spark, docs, folder).collect()
-    packed = np.concatenate([np.frombuffer(row.ids, ID_TYPE)[: row.n_tokens] for row in sequences])
-    tokenizer = Tokenizer.from_str(jobs.training_vocabulary().definition)
-    expected = [i for row in kept for i in (*tokenizer.encode(row.text or "").ids, 1)]
-    assert sorted(packed.tolist()) == sorted(expected)
+    # The whole run keeps its documents in buckets, and here may broadcast no verdicts.
+    with session_options(spark, AS_IF_LARGE):
+        assert_packs(corpus_pipeline.run(spark, folder), [row.text for row in kept])
+
+
+def test_with_copies_first_no_paragraph_of_a_near_copy_stays(spark, tmp_path):
+    clean = [(n, prose(n, 100)) for n in range(200)]
+    paragraphs = [prose(f"paragraph {n}", 600) for n in range(5)]
+    remnant = f"two {paragraphs[-1]} edits"
+    original, copy = (300, "\n".join(paragraphs)), (301, "\n".join([*paragraphs[:-1], remnant]))
+    labels = [(n, 1, 0) for n in range(200)]
+    folder = write_corpus(spark, tmp_path, [*clean, original, copy], labels, [(1, QUESTION)])
+
+    sequences = corpus_pipeline.run(spark, folder, corpus_pipeline.COPIES_FIRST)
+    assert_packs(sequences, [text for _, text in (*clean, original)])
+    stripped = corpus_pipeline.deduplicate_lines(spark, documents(spark, [original, copy]), folder)
+    assert_same_rows(stripped.select("doc_id", "text"), [original, (301, remnant)])
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
