@@ -25,6 +25,9 @@ from locusflow.operators.joins import look_up
 from locusflow.operators.ranking import number_rows
 from locusflow.storage.scratch import stage, workspace
 
+# The nodes of a level are collected and broadcast. With this many shards they take about 50 MB.
+MAX_SHARDS = 1 << 19
+
 _BINS = 4096
 # As shares of the target bytes: a cut this near the median is good enough, and a cut may be this
 # far from it in order to pass beside a group of equal texts.
@@ -60,7 +63,7 @@ class _Search:
 
 
 def _node_table(spark: SparkSession, nodes: Sequence[_Cut | _Search], fields: str) -> DataFrame:
-    """One row per node of a level, of which there are fewer than shards."""
+    """One row per node of a level, of which there are at most half of ``MAX_SHARDS``."""
     schema = f"array<struct<shard: int, right: int, dimension: int, {fields}>>"
     rows = F.from_json(F.lit(json.dumps([asdict(node) for node in nodes])), schema)
     return F.broadcast(spark.range(0, 1, 1, 1).select(F.inline(rows)))
@@ -205,7 +208,8 @@ class ShardTree:
         odd number of shards is cut in proportion. Widths are relative to those of the whole table.
         A null is a value of its own in a text dimension, and 0 in a numeric one, as is a number
         that is not finite. Repeated rows share a shard, and a shard may stay empty beside a huge
-        document. An empty table gives a tree without cuts, and other columns are ignored.
+        document. An empty table gives a tree without cuts, and other columns are ignored. Asking
+        for more than ``MAX_SHARDS``, which hold 512 TiB by default, is an error.
 
         With ``gather_copies``, equal texts all take the smallest coordinates that any of them has,
         so that they share a shard whatever their metadata. A null text equals an empty one.
@@ -216,6 +220,8 @@ class ShardTree:
             stored = keep(_at_root(docs.select("doc_id", *_points(docs, dimensions))))
             total, largest = stored.agg(*(F.zeroifnull(f("size")) for f in (F.sum, F.max))).first()
             shards = shards or max(-(-total // target_bytes), 1)
+            if shards > MAX_SHARDS:
+                raise ValueError(f"{shards} shards are over {MAX_SHARDS}; make them larger")
             precision = _PRECISION * total / shards
             group_slack = max(_GROUP_SLACK * total / shards, largest / 2)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from locusflow.functions.literals import local_table
-from locusflow.llm.sharding import ShardTree
+from locusflow.llm.sharding import MAX_SHARDS, ShardTree
 from tests.llm.support import ODD_ROWS, assert_keeps_columns, documents
 from tests.support import assert_same_rows, only_scalable_plans
 
@@ -103,3 +103,8 @@ def test_odd_rows_are_listed_and_written_once_each(spark, tmp_path):
 
 def test_no_documents_give_an_empty_manifest(spark):
     assert ShardTree.fit(documents(spark, []), ["lang"], shards=2).manifest().isEmpty()
+
+
+def test_more_shards_than_can_be_broadcast_are_refused(spark):
+    with pytest.raises(ValueError, match="make them larger"):
+        ShardTree.fit(documents(spark, [(1, "x" * MAX_SHARDS)]), ["lang"], target_bytes=1)
