@@ -205,15 +205,15 @@ def _lane_quantities(
 
     ``table`` holds the coefficients by group, rank and lane.
     """
-    absent = table.shape[1]
+    absent, n_lanes = table.shape[1], len(lanes)
     flat = array_literal(np.pad(table, ((0, 0), (0, 1), (0, 0))).ravel().tolist(), "double")
-    position = (F.array_position(array_literal(groups, "int"), F.col("group")) - 1).cast("int")
-    ranks = [0, *(F.coalesce(F.get("features", i), F.lit(absent)) for i in range(len(SLOTS)))]
-    weights = {
-        f"weights{i}": F.slice(flat, (position * (absent + 1) + rank) * len(lanes) + 1, len(lanes))
-        for i, rank in enumerate(ranks)
-    }
-    odds = (" + ".join(f"{w}[{i}]" for w in weights) + f" AS odds{i}" for i in range(len(lanes)))
+    # Every pass builds this anew, and SQL takes one call into the JVM where columns take dozens.
+    position = f"int(array_position(array({', '.join(map(str, groups))}), group) - 1)"
+    ranks = ["0", *(f"coalesce(get(features, {i}), {absent})" for i in range(len(SLOTS)))]
+    starts = (f"({position} * {absent + 1} + {rank}) * {n_lanes} + 1" for rank in ranks)
+    weights = {f"weights{i}": f"slice(flat, {start}, {n_lanes})" for i, start in enumerate(starts)}
+    once = {name: F.expr(sql) for name, sql in {"position": position, **weights}.items()}
+    odds = (" + ".join(f"{w}[{i}]" for w in weights) + f" AS odds{i}" for i in range(n_lanes))
     inputs = [
         {
             "n": f"double(n0[{lane}] + n1[{lane}])",
@@ -229,7 +229,7 @@ def _lane_quantities(
     # A higher-order function keeps a projection out of whole-stage code generation. Its lanes are
     # then compiled as many short methods, and not as one that is too long for the JVM to optimise.
     return (
-        compute_once(rows.where(position >= 0), {"position": position, **weights})
+        compute_once(rows.where(f"{position} >= 0").withColumn("flat", flat), once)
         .selectExpr("position", "transform(features, rank -> rank) AS ranks", "n0", "n1", *odds)
         .selectExpr(
             "position",
