@@ -15,7 +15,7 @@ from locusflow.functions.literals import array_literal, local_table
 from locusflow.operators.evaluation import agreement, mark_best, split_slices, with_accuracy
 from locusflow.operators.joins import look_up
 from locusflow.operators.neighbourhoods import SubsetIndex
-from locusflow.operators.patterns import LABELS
+from locusflow.operators.patterns import LABELS, single_lane
 from locusflow.storage.scratch import stage
 
 
@@ -35,16 +35,35 @@ class NeighbourClassifier:
         Adds ``radius``, the squared distance of the k-th neighbour, the counts ``votes0`` and
         ``votes1`` within it, and ``predicted_descent``. Equal samples share one search.
         """
-        lanes = Lanes(1, patterns.agg(F.expr("zeroifnull(sum(n0 + n1))")).first()[0])
-        weights = (f"n{y} AS {word}" for y in LABELS for word in lanes.words(f"weights{y}"))
-        distinct = encoded.select("features").distinct()
-        queries = _numbered(distinct.selectExpr("features", "array(1L) AS cases"))
-        shells = self._shells(queries, patterns.selectExpr("features", *weights), lanes, lanes.most)
+        in_lane = encoded.withColumn("lane", F.lit(0))
+        return self.predict_lanes(in_lane, single_lane(patterns), 1).drop("lane")
+
+    def predict_lanes(self, encoded: DataFrame, patterns: DataFrame, count: int) -> DataFrame:
+        """Like ``predict``, for ``count`` training sets that share one index and one search.
+
+        The counts ``n0`` and ``n1`` of the patterns are arrays, and each sample is judged by the
+        training set of its ``lane``.
+        """
+        sizes = (F.expr(f"zeroifnull(sum(n0[{lane}] + n1[{lane}]))") for lane in range(count))
+        totals = list(patterns.agg(*sizes).first())
+        lanes = Lanes(count, max(totals))
+        weights = (
+            f"{word} AS {name}"
+            for y in LABELS
+            for word, name in zip(
+                lanes.pack([f"n{y}[{lane}]" for lane in range(count)]), lanes.words(f"weights{y}")
+            )
+        )
+        asked = lanes.pack([f"bool_or(lane = {lane})" for lane in range(count)])
+        cases = F.expr(f"array({', '.join(asked)}) AS cases")
+        queries = _numbered(encoded.groupBy("features").agg(cases))
+        shells = self._shells(queries, patterns.selectExpr("features", *weights), lanes, totals)
         votes = self._for_each_k(shells).selectExpr(
-            "features", "k", "radius", "within0 AS votes0", "within1 AS votes1"
+            "features", "weighting AS lane", "k", "radius", "within0 AS votes0", "within1 AS votes1"
         )
         winner = class_of(F.expr("votes1 >= votes0"), self.classes)
-        return look_up(encoded, stage(votes), ["features"]).withColumn("predicted_descent", winner)
+        voted = look_up(encoded, stage(votes), ["features", "lane"])
+        return voted.withColumn("predicted_descent", winner)
 
     def outcomes(self, encoded: DataFrame, drawn: DataFrame, resamples: int) -> DataFrame:
         """All votes that tuning and evaluation need, from one index and one search.
@@ -79,7 +98,8 @@ class NeighbourClassifier:
             for word, name in zip(weights, lanes.words(f"weights{y}"))
         )
         queries = patterns.select("query", "features", "label", F.array(*cases).alias("cases"))
-        shells = self._shells(queries, patterns.selectExpr("features", *by_label), lanes, total)
+        training = patterns.selectExpr("features", *by_label)
+        shells = self._shells(queries, training, lanes, [total] * lanes.count)
 
         # Shells that decide the same values of k in the same way are counted together.
         votes = shells.groupBy(
@@ -103,11 +123,12 @@ class NeighbourClassifier:
         return mark_best(curve, "k", "accuracy", prefer=F.max)
 
     def _shells(
-        self, queries: DataFrame, training: DataFrame, lanes: Lanes, total: int
+        self, queries: DataFrame, training: DataFrame, lanes: Lanes, totals: Sequence[int]
     ) -> DataFrame:
         """A shell holds the k-th neighbour, or the last of all, for ``nearer < k <= last_k``."""
         largest_k = self.neighbour_counts[-1]
         shells = SubsetIndex(training, lanes, self.vocabulary_size).shells(queries, largest_k)
+        total = f"array({', '.join(map(str, totals))})[weighting]"
         last_k = f"least(nullif(within0 + within1, {total}), {largest_k})"
         return shells.withColumn("last_k", F.expr(last_k))
 

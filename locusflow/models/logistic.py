@@ -85,7 +85,7 @@ class LogisticModel:
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add the probability of the second class, which is predicted from 0.5 upwards."""
         name = class_column("p", self.classes[1])
-        scored = _with_log_odds(
+        scored = with_log_odds(
             encoded.withColumn("model", F.lit(0)), "model", {0: self.coefficients}
         )
         return (
@@ -107,9 +107,15 @@ def fit_logistic(
 def fit_resamples(resampled: DataFrame, resamples: int, vocabulary_size: int) -> dict[int, Fit]:
     """Fit a model per resample, from 1, to staged patterns with ``label`` and ``drawn``."""
     counts = (f"if(label = {y}, drawn, array_repeat(0L, {resamples})) AS n{y}" for y in (0, 1))
-    lanes = resampled.selectExpr("0 AS group", "features", *counts)
-    fits = _fit(lanes, [(0, lane) for lane in range(resamples)], vocabulary_size)
-    return {lane + 1: fit for (_, lane), fit in fits.items()}
+    fits = fit_lanes(resampled.selectExpr("features", *counts), resamples, vocabulary_size)
+    return {lane + 1: fit for lane, fit in fits.items()}
+
+
+def fit_lanes(patterns: DataFrame, lanes: int, vocabulary_size: int) -> dict[int, Fit]:
+    """Fit a model per lane, from 0, to staged patterns with the count arrays ``n0`` and ``n1``."""
+    one_group = patterns.selectExpr("0 AS group", "features", "n0", "n1")
+    fits = _fit(one_group, [(0, lane) for lane in range(lanes)], vocabulary_size)
+    return {lane: fit for (_, lane), fit in fits.items()}
 
 
 def fit_per_group(
@@ -151,11 +157,11 @@ def _fit(lanes: DataFrame, models: Sequence[_Model], vocabulary_size: int) -> di
 def evaluate_per_group(patterns: DataFrame, group: str, fits: Mapping[int, Fit]) -> DataFrame:
     """``n``, ``accuracy`` and ``kappa`` of each group's patterns under that group's fit."""
     coefficients = {key: fit.coefficients for key, fit in fits.items()}
-    scored = _with_log_odds(patterns, group, coefficients)
+    scored = with_log_odds(patterns, group, coefficients)
     return agreement(scored, F.col("log_odds") >= 0, group)
 
 
-def _with_log_odds(
+def with_log_odds(
     rows: DataFrame, group: str, coefficients: Mapping[int, Sequence[float]]
 ) -> DataFrame:
     """Add ``log_odds`` to the rows of the groups that have coefficients, and drop the others."""

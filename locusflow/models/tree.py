@@ -5,7 +5,8 @@ proportional to the data before any could be cut. Here a node is explored only w
 be part of the pruned tree, which leaves fewer than ``1 / complexity`` open nodes at any time.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -15,10 +16,13 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.literals import array_literal, local_table
 from locusflow.operators.encoding import Vocabulary
-from locusflow.operators.patterns import gram_matrices, matrix_batches
+from locusflow.operators.patterns import LABELS, gram_matrices, matrix_batches, single_lane
 from locusflow.schema import class_column
 from locusflow.settings import Settings
 
+# What the samples of a node have in common: for some ranks, whether they carry that allele.
+_Conditions = frozenset[tuple[int, bool]]
+
 
 @dataclass
 class Node:
@@ -51,11 +55,25 @@ class Node:
         for child in self.children:
             yield from child.walk()
 
+    def open_nodes(self, met: _Conditions = frozenset()) -> Iterator[tuple[_Conditions, "Node"]]:
+        """The nodes from here down that are not decided yet, with the conditions on their way."""
+        if self.is_open:
+            yield met, self
+        for carried, child in zip((False, True), self.children):
+            yield from child.open_nodes(met | {(self.split, carried)})
+
     def leaf_id_sql(self) -> str:
         """A SQL expression for the id of the leaf that a row's ``features`` lead to from here."""
+        return self._routing_sql(lambda leaf: f"{leaf.node_id}L")
+
+    def label_sql(self) -> str:
+        """A SQL expression for the majority label of that leaf."""
+        return self._routing_sql(lambda leaf: str(leaf.label))
+
+    def _routing_sql(self, outcome: Callable[["Node"], str]) -> str:
         if not self.children:
-            return f"{self.node_id}L"
-        others, carriers = (child.leaf_id_sql() for child in self.children)
+            return outcome(self)
+        others, carriers = (child._routing_sql(outcome) for child in self.children)
         return f"if(array_contains(features, {self.split}), {carriers}, {others})"
 
 
@@ -154,31 +172,65 @@ class Tree:
 
 
 def fit_tree(patterns: DataFrame, vocabulary: Vocabulary, settings: Settings) -> Tree:
-    """Grow and prune a tree on staged patterns with the label counts ``n0`` and ``n1``.
+    """Grow and prune a tree on staged patterns with the label counts ``n0`` and ``n1``."""
+    every_rank = range(1, len(vocabulary) + 1)
+    [tree] = fit_trees(single_lane(patterns), vocabulary, [every_rank], settings)
+    return tree
+
+
+def fit_trees(
+    patterns: DataFrame, vocabulary: Vocabulary, ranks: Sequence[Sequence[int]], settings: Settings
+) -> list[Tree]:
+    """Grow and prune a tree per lane of staged patterns with the count arrays ``n0`` and ``n1``.
+
+    ``ranks`` lists the features on which each lane may split; a tie goes to the one listed first.
 
     Each Spark pass counts, for every open node, the carriers of all alleles and pairs of alleles.
     The former decide the node's split and the latter those of its children: two levels per pass.
+    All trees share the passes, and nodes that hold the same patterns share their rows in them.
     """
-    root = Node(1)
-    while open_nodes := [node for node in root.walk() if node.is_open]:
-        routed = patterns.withColumn("node_id", F.expr(root.leaf_id_sql()))
-        for nodes in matrix_batches(open_nodes, len(vocabulary)):
-            undecided = routed.where(F.col("node_id").isin([node.node_id for node in nodes]))
-            counts = gram_matrices(undecided, "node_id", ["n0", "n1"], len(vocabulary))
-            if not counts:
-                return Tree(root, vocabulary, settings.classes)
-            for node in nodes:
-                _split_twice(node, counts[node.node_id], settings)
-        _prune(root, settings.complexity * root.errors)
-    return Tree(root, vocabulary, settings.classes)
-
-
-def _split_twice(node: Node, pairs: np.ndarray, settings: Settings) -> None:
-    _split(node, pairs[0], settings)
+    roots = [Node(1) for _ in ranks]
+    for lanes in matrix_batches(range(len(roots)), len(vocabulary), each=len(LABELS)):
+        while growing := {lane: roots[lane] for lane in lanes if any(roots[lane].open_nodes())}:
+            for lane, node, pairs in _count_open_nodes(patterns, growing, len(vocabulary)):
+                _split_twice(node, pairs, ranks[lane], settings)
+            for root in growing.values():
+                _prune(root, settings.complexity * root.errors)
+    return [Tree(root, vocabulary, settings.classes) for root in roots]
+
+
+def _count_open_nodes(
+    patterns: DataFrame, roots: dict[int, Node], vocabulary_size: int
+) -> Iterator[tuple[int, Node, np.ndarray]]:
+    """Each open node of some lanes' trees, with its carriers of all pairs of alleles by label."""
+    weights = {f"n{y}_{lane}": F.expr(f"n{y}[{lane}]") for lane in roots for y in LABELS}
+    nodes_by_conditions = defaultdict(list)
+    for position, (lane, root) in enumerate(roots.items()):
+        own_weights = slice(position * len(LABELS), (position + 1) * len(LABELS))
+        for conditions, node in root.open_nodes():
+            nodes_by_conditions[conditions].append((lane, node, own_weights))
+
+    no_samples = np.broadcast_to(0, (vocabulary_size + 1, vocabulary_size + 1, len(weights)))
+    for batch in matrix_batches(list(nodes_by_conditions), vocabulary_size, each=len(weights)):
+        tests = f"posexplode(array({', '.join(map(_conditions_sql, batch))})) AS (part, is_met)"
+        routed = patterns.selectExpr("*", tests).where("is_met").withColumns(weights)
+        counts = gram_matrices(routed, "part", list(weights), vocabulary_size)
+        for part, conditions in enumerate(batch):
+            for lane, node, own_weights in nodes_by_conditions[conditions]:
+                yield lane, node, counts.get(part, no_samples)[:, :, own_weights]
+
+
+def _conditions_sql(conditions: _Conditions) -> str:
+    tests = (f"array_contains(features, {rank}) = {held}" for rank, held in sorted(conditions))
+    return " AND ".join(tests) or "true"
+
+
+def _split_twice(node: Node, pairs: np.ndarray, ranks: Sequence[int], settings: Settings) -> None:
+    _split(node, pairs[0], ranks, settings)
     if node.children:
         others, carriers = node.children
-        _split(others, pairs[0] - pairs[node.split], settings)
-        _split(carriers, pairs[node.split], settings)
+        _split(others, pairs[0] - pairs[node.split], ranks, settings)
+        _split(carriers, pairs[node.split], ranks, settings)
 
 
 def _purity(counts: tuple[int, int]) -> Fraction:
@@ -186,14 +238,17 @@ def _purity(counts: tuple[int, int]) -> Fraction:
     return Fraction(counts[0] ** 2 + counts[1] ** 2, sum(counts))
 
 
-def _split(node: Node, carriers_by_rank: np.ndarray, settings: Settings) -> None:
+def _split(
+    node: Node, carriers_by_rank: np.ndarray, ranks: Sequence[int], settings: Settings
+) -> None:
     """Give a node its best allowed split, if any. Row 0 of the counts holds the node's totals."""
-    node.counts, *candidates = map(tuple, carriers_by_rank.tolist())
-    node.is_open = False
+    counts = [tuple(by_label) for by_label in carriers_by_rank.tolist()]
+    node.counts, node.is_open = counts[0], False
     if sum(node.counts) < settings.min_split or node.depth >= settings.max_depth:
         return
     best = _purity(node.counts)
-    for rank, carriers in enumerate(candidates, start=1):
+    for rank in ranks:
+        carriers = counts[rank]
         others = (node.counts[0] - carriers[0], node.counts[1] - carriers[1])
         if min(sum(others), sum(carriers)) < settings.min_leaf:
             continue

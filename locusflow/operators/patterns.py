@@ -48,12 +48,18 @@ def undrawn_patterns(resampled: DataFrame) -> DataFrame:
     )
 
 
-def matrix_batches(keys: Sequence, vocabulary_size: int) -> Iterator[Sequence]:
-    """Cut keys into batches for which one matrix of all pairs of features each can be collected.
+def single_lane(patterns: DataFrame) -> DataFrame:
+    """Patterns whose counts ``n0`` and ``n1`` are arrays of one element, the lane 0."""
+    return patterns.selectExpr("features", "array(n0) AS n0", "array(n1) AS n1")
+
+
+def matrix_batches(keys: Sequence, vocabulary_size: int, each: int = 1) -> Iterator[Sequence]:
+    """Cut keys into batches that can collect ``each`` matrices of all pairs of features per key.
 
     The memory of a fit therefore does not grow with its number of models or nodes.
     """
-    size = min(max(_MAX_MATRIX_BYTES // (8 * (vocabulary_size + 1) ** 2), 1), _MAX_MATRICES)
+    fitting = _MAX_MATRIX_BYTES // (8 * each * (vocabulary_size + 1) ** 2)
+    size = min(max(fitting, 1), _MAX_MATRICES)
     return (keys[start : start + size] for start in range(0, len(keys), size))
 
 

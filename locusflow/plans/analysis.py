@@ -1,6 +1,6 @@
 """End-to-end jobs that run several classifiers, or a download and its analysis, in one go."""
 
-from functools import cache, partial, reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,23 +76,28 @@ def cross_validate_classifiers(
     Each fold gets its own vocabulary and models from the other folds; only k is tuned once, on the
     usual split. The result counts each method's right predictions among a fold's ``n`` encoded
     samples, and is saved as ``fold_comparison``. Each method's unweighted mean over the folds that
-    have such samples is saved as ``mean_accuracies``.
+    have such samples is saved as ``mean_accuracies``, and what the methods make of every such
+    sample as ``fold_predictions``.
     """
-    study, outputs = Study.load(spark, data_dir, settings), Outputs(spark, output_dir)
-    k, sizes = side_by_side(
-        spark, [lambda: study.best_k, lambda: dict(study.folded.groupBy("fold").count().collect())]
+    cohort = stage(clean(read_table(spark, data_dir, "raw_cells"), settings.classes))
+    study, outputs = Study(cohort, settings), Outputs(spark, output_dir)
+    columns = ["cellid", "fold", "descent", *(f"{method}_descent" for method in METHODS)]
+    predictions = outputs.save("fold_predictions", study.out_of_fold_predictions().select(columns))
+    scores = predictions.groupBy("fold").agg(
+        *(F.count_if(when).alias(name) for name, when in _correct_by_method().items())
+    )
+    sizes = study.folded.groupBy("fold").agg(F.count("*").alias("size"))
+    counts = (
+        sizes.join(scores, "fold", "left")
+        .fillna(0)
+        .selectExpr(
+            "fold",
+            f"{study.best_k} AS k",
+            "n",
+            "size - n AS n_dropped",
+            *(f"{method}_correct" for method in METHODS),
+        )
     )
-
-    def compare(fold: int) -> DataFrame:
-        n, *correct = (F.count_if(when).alias(name) for name, when in _correct_by_method().items())
-        dropped = (sizes.get(fold, 0) - F.count("*")).alias("n_dropped")
-        constants = (F.lit(fold).alias("fold"), F.lit(k).alias("k"))
-        predictions = _test_predictions(study.of_fold(fold), k)
-        return stage(predictions.agg(*constants, n, dropped, *correct))
-
-    # An empty cohort still compares one fold, which gives the result its columns.
-    folds = side_by_side(spark, [partial(compare, fold) for fold in sizes or [1]])
-    counts = reduce(DataFrame.union, folds).where("n + n_dropped > 0")
     comparison = outputs.save("fold_comparison", counts)
     means = comparison.agg(*(F.avg(F.try_divide(f"{m}_correct", "n")).alias(m) for m in METHODS))
     outputs.save("mean_accuracies", means.unpivot([], list(METHODS), "method", "mean_accuracy"))

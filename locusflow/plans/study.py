@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.literals import local_table
 from locusflow.models.fitted import FittedClassifiers
+from locusflow.models.folds import FoldTraining
 from locusflow.models.frequency import FrequencyClassifier
 from locusflow.models.knn import NeighbourClassifier, accuracy_of_k
 from locusflow.models.logistic import LogisticModel, fit_logistic
@@ -73,12 +74,6 @@ class Study:
         """The whole cohort with ``fold``."""
         return sampling.stratified_folds(self.cohort, self.settings.folds, self.settings.seed)
 
-    def of_fold(self, fold: int) -> "Study":
-        """The study whose test samples are one fold, and whose training samples are all others."""
-        study = Study(self.cohort, self.settings)
-        study.split = self.folded.withColumn("is_test", F.col("fold") == fold)
-        return study
-
     @cached_property
     def top_alleles(self) -> DataFrame:
         """The most carried training alleles, with their ranks and frequencies."""
@@ -99,10 +94,15 @@ class Study:
         """The label counts of each distinct encoding among the training samples."""
         return stage(count_patterns(self.encoded.where(~F.col("is_test"))))
 
+    @cached_property
+    def stored_features(self) -> DataFrame:
+        """Only ``cellid``, ``label``, ``features`` and ``is_test``, stored for several passes."""
+        return stage(self.encoded.select("cellid", "label", "features", "is_test"))
+
     @cached_property
     def bootstrap(self) -> DataFrame:
         """The encoded training samples with their ``draws``."""
-        training = self.encoded.where(~F.col("is_test")).select("cellid", "label", "features")
+        training = self.stored_features.where(~F.col("is_test")).drop("is_test")
         return sampling.bootstrap_draws(training, self.settings.resamples, self.settings.seed)
 
     @cached_property
@@ -128,7 +128,7 @@ class Study:
     def knn_outcomes(self) -> DataFrame:
         """How the neighbours vote for every k, in all resamples and on both sides of the split."""
         neighbours = self.neighbours(self.settings.neighbour_counts)
-        return neighbours.outcomes(self.encoded, self.bootstrap, self.settings.resamples)
+        return neighbours.outcomes(self.stored_features, self.bootstrap, self.settings.resamples)
 
     @cached_property
     def knn_curve(self) -> DataFrame:
@@ -174,6 +174,25 @@ class Study:
             self.vocabulary, self.settings.classes, self.tree, self.logistic, self.patterns, k
         )
 
+    def out_of_fold_predictions(self) -> DataFrame:
+        """The folded samples with every ``<method>_descent``, by models of the other folds.
+
+        Only ``best_k`` is tuned on the split. Samples without an allele of their fold's vocabulary
+        are dropped.
+        """
+
+        def fit_folds() -> Callable[[int], DataFrame]:
+            training = FoldTraining.prepare(self.folded, self.settings)
+            fits = [training.fit_trees, training.fit_regressions, lambda: self.out_of_fold_evidence]
+            trees, regressions, evidence = side_by_side(self.spark, fits)
+            by_frequency = self.frequency.decide(evidence).selectExpr(
+                *self.folded.columns, "predicted_descent AS frequency_descent"
+            )
+            return partial(training.predict, by_frequency, trees, regressions)
+
+        k, predict = side_by_side(self.spark, [lambda: self.best_k, fit_folds])
+        return predict(k)
+
     def clamp_curve(self) -> DataFrame:
         """The frequency classifier's accuracy per side of the split and lower bound on shares."""
         ratios = self.settings.min_ratios
