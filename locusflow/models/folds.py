@@ -115,25 +115,24 @@ class FoldTraining:
         """The regression of each lane that has samples. Alleles that it lacks get no weight."""
         return fit_lanes(self.patterns, self.settings.folds, len(self.encoding.shared))
 
+    def vote(self, held_out: DataFrame, k: int) -> DataFrame:
+        """Add ``knn_descent`` to held-out samples, by their k nearest of the other folds."""
+        neighbours = NeighbourClassifier(self.settings.classes, [k], len(self.encoding.shared))
+        voted = neighbours.predict_lanes(held_out, self.patterns, self.settings.folds)
+        return voted.selectExpr(*held_out.columns, "predicted_descent AS knn_descent")
+
     def predict(
-        self, folded: DataFrame, trees: list[Tree], regressions: dict[int, Fit], k: int
+        self, held_out: DataFrame, trees: list[Tree], regressions: dict[int, Fit]
     ) -> DataFrame:
-        """Add ``tree_descent``, ``knn_descent`` and ``logistic_descent``, each out of fold.
-
-        Samples that carry none of their fold's vocabulary are dropped.
-        """
+        """Add ``tree_descent`` and ``logistic_descent``, by the models of each sample's lane."""
         classes = self.settings.classes
-        neighbours = NeighbourClassifier(classes, [k], len(self.encoding.shared))
-        held_out = stage(self.encoding.held_out(folded))
-        voted = neighbours.predict_lanes(held_out, self.patterns, self.settings.folds)
         coefficients = {lane: fit.coefficients for lane, fit in regressions.items()}
         by_tree = first_match(
             (F.col("lane") == lane, F.expr(tree.root.label_sql()))
             for lane, tree in enumerate(trees)
         )
-        return with_log_odds(voted, "lane", coefficients).select(
-            *folded.columns,
+        return with_log_odds(held_out, "lane", coefficients).select(
+            *held_out.columns,
             class_of(by_tree == 1, classes).alias("tree_descent"),
-            F.col("predicted_descent").alias("knn_descent"),
             class_of(F.col("log_odds") >= 0, classes).alias("logistic_descent"),
         )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -181,17 +181,16 @@ class Study:
         are dropped.
         """
 
-        def fit_folds() -> Callable[[int], DataFrame]:
+        def prepare() -> tuple[FoldTraining, DataFrame]:
             training = FoldTraining.prepare(self.folded, self.settings)
-            fits = [training.fit_trees, training.fit_regressions, lambda: self.out_of_fold_evidence]
-            trees, regressions, evidence = side_by_side(self.spark, fits)
-            by_frequency = self.frequency.decide(evidence).selectExpr(
+            by_frequency = self.frequency.decide(self.out_of_fold_evidence).selectExpr(
                 *self.folded.columns, "predicted_descent AS frequency_descent"
             )
-            return partial(training.predict, by_frequency, trees, regressions)
+            return training, stage(training.encoding.held_out(by_frequency))
 
-        k, predict = side_by_side(self.spark, [lambda: self.best_k, fit_folds])
-        return predict(k)
+        k, (training, held_out) = side_by_side(self.spark, [lambda: self.best_k, prepare])
+        steps = [lambda: training.vote(held_out, k), training.fit_trees, training.fit_regressions]
+        return training.predict(*side_by_side(self.spark, steps))
 
     def clamp_curve(self) -> DataFrame:
         """The frequency classifier's accuracy per side of the split and lower bound on shares."""

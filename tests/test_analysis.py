@@ -163,6 +163,10 @@ def test_every_fold_gets_its_own_vocabulary_and_models(spark, plain_dir, tmp_pat
     assert_same_rows(
         Outputs(spark, str(tmp_path)).read("mean_accuracies"), zip(analysis.METHODS, means)
     )
+    saved = Outputs(spark, str(tmp_path)).read("fold_predictions").collect()
+    assert len({row.cellid for row in saved}) == len(saved) == sum(row[2] for row in rows)
+    right = [sum(row[f"{m}_descent"] == row.descent for row in saved) for m in analysis.METHODS]
+    assert right == np.sum([row[4:] for row in rows], axis=0).tolist()
 
 
 def test_reloaded_models_classify_new_typings_like_brute_force(spark, plain_dir, tmp_path):
