@@ -116,6 +116,17 @@ def _write_in_buckets(rows: DataFrame, column: str, buckets: int, path: str) ->
         rows.sparkSession.sql(f"DROP TABLE {name}")
 
 
+def stage_in_buckets(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``stage``, but a later join on ``column`` shuffles only its other side.
+
+    The rows are not shuffled now either. Each task writes a file for every bucket that it has rows
+    of, so a task should hold few values of the column.
+    """
+    spark = rows.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _write_in_buckets(rows, column, buckets, scratch_path(spark, "stage"))
+
+
 @contextmanager
 def bucketed_versions(spark: SparkSession, column: str) -> Iterator[Keep]:
     """Like ``workspace``, for successive versions of one table, each made from the one before.

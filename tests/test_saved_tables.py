@@ -13,9 +13,10 @@ from locusflow.storage.scratch import (
     lean_settings,
     shared_folder,
     stage,
+    stage_in_buckets,
     workspace,
 )
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 
 def ids(rows):
@@ -136,6 +137,13 @@ def test_each_bucketed_version_frees_the_one_before_and_leaves_no_table(spark):
     assert not is_stored(second)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_join_shuffles_only_the_side_that_is_not_staged_in_buckets(spark):
+    joined = stage_in_buckets(spark.range(40), "id").join(spark.range(0, 80, 10), "id")
+    assert plan_of(joined).count("Exchange") == 1
+    assert ids(joined) == [0, 10, 20, 30] and not spark.catalog.listTables()
+
+
 def test_intermediate_tables_go_to_the_configured_checkpoint_folder(spark):
     configured = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = stage(spark.range(3)).inputFiles()
