@@ -22,13 +22,15 @@ from locusflow.functions.literals import local_table
 from locusflow.llm.batches import by_bytes, lean_memory, offsets_of, positions_within
 from locusflow.llm.corpus import decodable, unwrap
 from locusflow.llm.tokens import Encoder, Vocabulary
-from locusflow.operators.joins import broadcast_if_small
+from locusflow.operators.joins import fits_broadcast
 from locusflow.operators.ranking import number_rows
-from locusflow.storage.scratch import lean_settings, stage
+from locusflow.storage.scratch import lean_settings, stage, stage_in_buckets
 
 # How ids are stored in the binary column ``ids``.
 ID_TYPE = np.dtype("<u4")
 _PLAN = "length long, first long, last long, copies long, first_sequence long, first_offset long"
+# A power of two, so that the serial numbers of every task begin with a new block.
+_PIECES_PER_BLOCK = 8192
 
 
 def best_fill(stock: Mapping[int, int], room: int) -> Counter:
@@ -145,11 +147,16 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Pieces need a ``doc_id``, ``start`` and ``length``, and keep whatever else they have. Equal
     lengths are dealt out in the order of id and start, over sorted ranges, so a common length is no
     hot key.
+
+    The pieces themselves are not shuffled at any size. They are stored in blocks as they come, and
+    the places of a block travel to it as one array, of eight bytes a piece.
     """
     keys = ["length", "doc_id", "start"]
     serial = F.monotonically_increasing_id().alias("serial")
+    block = F.expr(f"serial DIV {_PIECES_PER_BLOCK}").alias("block")
     with lean_settings(pieces.sparkSession):
-        stored = stage(pieces.select(*keys, serial, F.struct("*").alias("doc")))
+        wrapped = pieces.select(*keys, serial, F.struct("*").alias("doc"))
+        stored = stage_in_buckets(wrapped.select("*", block), "block")
         counts = dict(stored.groupBy("length").count().collect())
         plan = local_table(pieces.sparkSession, _plan_rows(counts, capacity), _PLAN)
         places = stage(
@@ -161,9 +168,14 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
                 "first_sequence + (number - first) DIV copies AS sequence_id",
                 "first_offset + (number - first) % copies * length AS offset",
             )
+            .withColumn("place", F.col("sequence_id") * capacity + F.col("offset"))
+            .groupBy(block)
+            .agg(F.expr("sort_array(collect_list(struct(serial, place))).place AS places"))
         )
-    placed = stored.join(broadcast_if_small(places), "serial")
-    return unwrap(placed, {name: F.col(name) for name in ("sequence_id", "offset")})
+    strategy = "broadcast" if fits_broadcast(places) else "shuffle_hash"
+    place = f"places[int(serial % {_PIECES_PER_BLOCK})]"
+    own = {"sequence_id": F.expr(f"{place} DIV {capacity}"), "offset": F.expr(place) % capacity}
+    return unwrap(stored.join(places.hint(strategy), "block"), own)
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

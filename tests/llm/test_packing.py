@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from itertools import product
 
@@ -8,13 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from locusflow.llm import tokens
+from locusflow.llm import packing, tokens
 from locusflow.llm.corpus import tokenizer_file
 from locusflow.llm.jobs import training_vocabulary
 from locusflow.llm.packing import ID_TYPE, best_fill, pack, place_pieces, plan_sequences
 from locusflow.llm.tokens import Encoder, Vocabulary
 from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows
+from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, session_options
 
 STOCK = st.dictionaries(st.integers(1, 30), st.integers(0, 5), max_size=4)
 FRAGMENTS = [
@@ -117,6 +118,30 @@ def test_pieces_of_one_length_fill_sequences_evenly(spark):
     assert_same_rows(places, product(range(1000), (0, 3, 6)))
 
 
+def test_pieces_too_many_to_broadcast_get_the_same_places_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_PIECES_PER_BLOCK", 64)
+    pieces = spark.range(0, 3000, numPartitions=7).selectExpr(
+        "id AS doc_id",
+        "0L AS start",
+        "if(id % 3 = 0, 5, id % 17 + 1) AS length",
+        "-id AS block",
+        "string(id) AS places",
+    )
+    by_broadcast = place_pieces(pieces, 20).collect()
+    with session_options(spark, AS_IF_LARGE):
+        placed = place_pieces(pieces, 20)
+        [shuffled] = re.findall(r"Exchange .*?FileScan parquet \[(.*?)\]", plan_of(placed), re.S)
+        assert re.findall(r"(\w+)#", shuffled) == ["block", "places"]
+        assert_same_rows(placed, by_broadcast)
+        assert_same_rows(placed.select(pieces.columns), pieces)
+
+    ends = Counter()
+    for piece in sorted(by_broadcast, key=lambda piece: piece.offset):
+        assert piece.offset == ends[piece.sequence_id]
+        ends[piece.sequence_id] += piece.length
+    assert max(ends.values()) == 20
+
+
 def test_a_piece_longer_than_a_sequence_is_refused():
     with pytest.raises(ValueError, match="1 to 8 tokens"):
         list(plan_sequences({9: 1}, 8))
