@@ -44,25 +44,42 @@ class Trie:
 
 
 class Lattice:
-    """The lattices of several words side by side. Each word is spelled with a space before it."""
+    """The lattices of several words side by side. Each word is spelled with a space before it.
+
+    Every segmentation passes through a position that no piece spans, so a word's probability is the
+    product over the *stretches* between such positions. All stretches are swept side by side. A
+    long word, such as encoded data or a script without spaces, thus takes no more steps than its
+    longest stretch has bytes.
+    """
 
     def __init__(self, trie: Trie, words: Sequence[bytes]):
-        self._sizes = np.fromiter(map(len, words), np.int64) + 2
-        offsets = offsets_of(self._sizes)
-        self._firsts, self._lasts = offsets[:-1], offsets[1:] - 1
+        stops = offsets_of(np.fromiter(map(len, words), np.int64) + 2)[1:] - 1
         spelled = b"".join(b" %b " % word for word in words)
         symbols = np.frombuffer(spelled, np.uint8).astype(np.int16)
-        symbols[self._lasts] = _STOP
-
-        # Arcs that start equally far into their words do not depend on each other: one step each.
+        symbols[stops] = _STOP
         starts, ends, pieces = trie.matches(symbols)
-        depth = positions_within(self._sizes)[starts]
+
+        entering, leaving = (np.bincount(at, minlength=len(symbols)) for at in (starts + 1, ends))
+        is_cut = np.cumsum(entering - leaving) == 0
+        cuts = np.flatnonzero(is_cut)
+        opening = np.flatnonzero(symbols[cuts] != _STOP)
+        begins = cuts[opening]
+        self._words = np.searchsorted(stops, begins)
+        # A stretch has a node before each of its bytes, and one of its own at its end.
+        self._sizes = cuts[opening + 1] - begins + 1
+        offsets = offsets_of(self._sizes)
+        self._firsts, self._lasts = offsets[:-1], offsets[1:] - 1
+
+        # Arcs that start equally far into their stretches do not depend on each other: one step.
+        stretches = (np.cumsum(is_cut & (symbols != _STOP)) - 1)[starts]
+        depth = starts - begins[stretches]
         order = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
-        self._starts, self._ends, self._pieces = starts[order], ends[order], pieces[order]
+        self._starts = (self._firsts[stretches] + depth)[order]
+        self._ends, self._pieces = self._starts + (ends - starts)[order], pieces[order]
         self._steps = [slice(*span) for span in pairwise(offsets_of(np.bincount(depth)).tolist())]
 
     def _sweep(self, weights: np.ndarray, forward: bool) -> np.ndarray:
-        """The log sum over all paths from the word's start to each position, or from there on."""
+        """The log sum over all paths from the stretch's start to each node, or from there on."""
         sources, targets = (self._starts, self._ends) if forward else (self._ends, self._starts)
         sums = np.full(self._sizes.sum(), -np.inf)
         sums[self._firsts if forward else self._lasts] = 0
@@ -72,12 +89,13 @@ class Lattice:
 
     def log_marginals(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Each word's log probability, summed over all its segmentations."""
-        return self._sweep(log_probabilities[self._pieces], forward=True)[self._lasts]
+        sums = self._sweep(log_probabilities[self._pieces], forward=True)
+        return np.bincount(self._words, sums[self._lasts]).astype(float, copy=False)
 
     def expected_counts(self, log_probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used if the words occur ``counts`` times."""
         weights = log_probabilities[self._pieces]
         before, after = self._sweep(weights, forward=True), self._sweep(weights, forward=False)
-        before += np.repeat(np.log(counts) - before[self._lasts], self._sizes)
+        before += np.repeat(np.log(counts)[self._words] - before[self._lasts], self._sizes)
         shares = np.exp(before[self._starts] + weights + after[self._ends])
         return np.bincount(self._pieces, shares, len(log_probabilities))

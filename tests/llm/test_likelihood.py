@@ -60,6 +60,32 @@ def test_the_recursions_equal_sums_over_all_segmentations(words):
     assert counts == pytest.approx([uses[piece] for piece in MODEL.pieces])
 
 
+def log_marginal(text):
+    """The forward recursion in one run over a whole text."""
+    sums = [0.0]
+    for end in range(1, len(text) + 1):
+        starts = [at for at in range(max(end - 3, 0), end) if text[at:end] in PROBABILITIES]
+        terms = [sums[at] + math.log(PROBABILITIES[text[at:end]]) for at in starts]
+        sums.append(np.logaddexp.reduce(terms))
+    return sums[-1]
+
+
+def test_long_words_in_stretches_score_as_they_do_whole():
+    mixed = "".join(np.random.default_rng(0).choice(list("abéz"), 20_000)).encode()
+    words, counts = [mixed, END, b"ab" * 1500, b"z" * 3000], np.array([1, 2, 3, 4])
+    lattice, logs = Lattice(Trie(MODEL.pieces), words), np.log(MODEL.probabilities)
+    marginals = [log_marginal(b" " + word) for word in words]
+    assert lattice.log_marginals(logs) == pytest.approx(marginals, rel=1e-10)
+    used_bytes = lattice.expected_counts(logs, counts) @ [len(piece) for piece in MODEL.pieces]
+    assert used_bytes == pytest.approx(counts @ [len(word) + 1 for word in words])
+
+
+def test_a_word_of_a_million_bytes_is_the_product_of_its_stretches():
+    lattice = Lattice(Trie(MODEL.pieces), [b"zaba" * 250_000])
+    expected = log_marginal(b" ") + 250_000 * math.log(marginal(b"zaba", PROBABILITIES))
+    assert lattice.log_marginals(np.log(MODEL.probabilities)) == pytest.approx([expected])
+
+
 @pytest.mark.parametrize("passes", [0, 2])
 def test_scores_equal_brute_force_over_whole_texts(spark, passes):
     rows = [(1, "aba AB"), (2, "ab\né  ba"), (3, None), (4, "abab z"), (5, "bb aba")]
