@@ -8,17 +8,22 @@ import math
 from collections import Counter
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.functions.conditions import any_of
 from locusflow.functions.hashing import HASH_BITS, seeded_hash
+from locusflow.operators.partitions import partitions_for
 from locusflow.operators.ranking import number_rows
 from locusflow.storage.scratch import stage
 
 MAX_CUTOFF_CANDIDATES = 10_000
 _BITS_PER_PASS = 10
-_DRAWS_PER_TASK = 10_000_000
+_DRAWS_PER_TASK = 500_000
+_SAMPLES_PER_TASK = 700_000
+# A resample picks a given sample 256 times with a probability below 1 / 256!, whatever its size.
+_COUNT_BITS = 8
+_COUNTS_PER_WORD = 7
 
 
 def stratified_split(
@@ -106,18 +111,56 @@ def bootstrap_draws(samples: DataFrame, resamples: int, seed: int) -> DataFrame:
     numbered = number_rows(samples, ["cellid"], "_number")
     size = max(numbered.count(), 1)
 
-    tasks = max(spark.sparkContext.defaultParallelism, size * resamples // _DRAWS_PER_TASK)
-    drawn = seeded_hash(seed, "boot", "resample", "id") % size + 1
-    counts = ", ".join(f"int(count_if(resample = {number + 1}))" for number in range(resamples))
-    # Draws are uniform, so there is no skew, and counting before the shuffle would only widen rows.
+    buckets = partitions_for(spark, size, min(_SAMPLES_PER_TASK, (2**31 - 1) // resamples))
+    places = [divmod(lane, _COUNTS_PER_WORD) for lane in range(resamples)]
+    words = [f"_counts{word}" for word in range(places[-1][0] + 1)]
+    counts = (
+        _draws_by_bucket(spark, size, resamples, seed, buckets)
+        .selectExpr("bucket", "explode(codes) AS code")
+        .selectExpr(
+            "bucket",
+            f"code DIV {resamples} AS place",
+            f"code % {resamples} DIV {_COUNTS_PER_WORD} AS word",
+            f"1L << (code % {resamples} % {_COUNTS_PER_WORD} * {_COUNT_BITS}) AS one",
+        )
+        .groupBy("bucket", "place")
+        .agg(*(F.expr(f"sum(if(word = {i}, one, 0)) AS {name}") for i, name in enumerate(words)))
+        .selectExpr(f"place * {buckets} + bucket + 1 AS _number", *words)
+    )
+    draws = ", ".join(
+        f"int(shiftright(coalesce({words[word]}, 0), {place * _COUNT_BITS}) & {2**_COUNT_BITS - 1})"
+        for word, place in places
+    )
+    joined = numbered.repartition(buckets, "_number").join(
+        counts.repartition(buckets, "_number").hint("shuffle_hash"), "_number", "left"
+    )
+    return joined.withColumn("draws", F.expr(f"array({draws})")).drop("_number", *words)
+
+
+def _draws_by_bucket(
+    spark: SparkSession, size: int, resamples: int, seed: int, buckets: int
+) -> DataFrame:
+    """All draws, partitioned by the ``bucket`` into which the sample that they pick is dealt.
+
+    Each task sends a bucket one array of ``codes``, which name a sample's place in the bucket and
+    the resample. A draw so takes four bytes of the shuffle, and not a row of its own.
+    """
+    tasks = partitions_for(spark, size * resamples, _DRAWS_PER_TASK)
+    per_task = -(-size // tasks)
+    first, last = f"id * {per_task} + 1", f"least((id + 1) * {per_task}, {size})"
     draws = (
-        spark.range(1, size + 1, numPartitions=tasks)
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .select(drawn.alias("_number"), "resample")
-        .repartition("_number")
-        .groupBy("_number")
-        .agg(F.expr(f"array({counts})").alias("draws"))
+        spark.range(tasks, numPartitions=tasks)
+        .where(f"{first} <= {size}")
+        .selectExpr("id", f"explode(CAST(sequence({first}, {last}) AS array<string>)) AS draw")
+        .selectExpr(
+            "*", f"posexplode(CAST(sequence(1, {resamples}) AS array<string>)) AS (lane, resample)"
+        )
+    )
+    drawn = seeded_hash(seed, "boot", "resample", "draw") % size
+    # A range is partitioned by its ids already, so each task gathers its arrays without a shuffle.
+    return (
+        draws.select("id", "lane", drawn.alias("drawn"))
+        .groupBy("id", F.expr(f"int(drawn % {buckets}) AS bucket"))
+        .agg(F.expr(f"collect_list(int(drawn DIV {buckets} * {resamples} + lane)) AS codes"))
+        .repartitionById(buckets, "bucket")
     )
-    never_drawn = F.array_repeat(F.lit(0), resamples)
-    joined = numbered.join(draws, "_number", "left")
-    return joined.withColumn("draws", F.coalesce("draws", never_drawn)).drop("_number")
