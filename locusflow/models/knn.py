@@ -4,7 +4,7 @@ Every training sample as near as the k-th votes, and a tied vote goes to the sec
 read off a histogram of distances, so all values of k cost the same as one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from locusflow.functions.lanes import Lanes
 from locusflow.functions.literals import array_literal, local_table
 from locusflow.operators.evaluation import agreement, mark_best, split_slices, with_accuracy
 from locusflow.operators.joins import look_up
-from locusflow.operators.neighbourhoods import SubsetIndex
+from locusflow.operators.neighbourhoods import search_shells
 from locusflow.operators.patterns import LABELS, single_lane
 from locusflow.storage.scratch import stage
 
@@ -57,7 +57,13 @@ class NeighbourClassifier:
         asked = lanes.pack([f"bool_or(lane = {lane})" for lane in range(count)])
         cases = F.expr(f"array({', '.join(asked)}) AS cases")
         queries = _numbered(encoded.groupBy("features").agg(cases))
-        shells = self._shells(queries, patterns.selectExpr("features", *weights), lanes, totals)
+        training = patterns.selectExpr("features", *weights)
+        decides = " OR ".join(f"nearer < {k} AND {k} <= last_k" for k in self.neighbour_counts)
+
+        def deciding(shells: DataFrame) -> DataFrame:
+            return shells.where(f"{decides} OR open_query IS NOT NULL").drop("query", "cases")
+
+        shells = self._shells(queries, training, lanes, totals, deciding)
         votes = self._for_each_k(shells).selectExpr(
             "features", "weighting AS lane", "k", "radius", "within0 AS votes0", "within1 AS votes1"
         )
@@ -99,12 +105,18 @@ class NeighbourClassifier:
         )
         queries = patterns.select("query", "features", "label", F.array(*cases).alias("cases"))
         training = patterns.selectExpr("features", *by_label)
-        shells = self._shells(queries, training, lanes, [total] * lanes.count)
+        outcome = ["weighting", "nearer", "last_k", "second_wins"]
+
+        def counted(shells: DataFrame) -> DataFrame:
+            # Shells that decide the same values of k in the same way are counted together.
+            return (
+                shells.withColumn("second_wins", F.expr("within1 >= within0"))
+                .groupingSets([outcome, ["open_query"]], *outcome, "open_query")
+                .agg(F.expr("sum(cases * (1 - label)) AS n0"), F.expr("sum(cases * label) AS n1"))
+            )
 
-        # Shells that decide the same values of k in the same way are counted together.
-        votes = shells.groupBy(
-            "weighting", "nearer", "last_k", F.expr("within1 >= within0 AS second_wins")
-        ).agg(F.expr("sum(cases * (1 - label)) AS n0"), F.expr("sum(cases * label) AS n1"))
+        shells = self._shells(queries, training, lanes, [total] * lanes.count, counted)
+        votes = shells.dropna(subset="weighting")
         side = F.get(array_literal(split_slices(), "string"), F.col("weighting") - resamples)
         return self._for_each_k(stage(votes)).withColumn("eval_set", side).drop("nearer", "last_k")
 
@@ -123,14 +135,25 @@ class NeighbourClassifier:
         return mark_best(curve, "k", "accuracy", prefer=F.max)
 
     def _shells(
-        self, queries: DataFrame, training: DataFrame, lanes: Lanes, totals: Sequence[int]
+        self,
+        queries: DataFrame,
+        training: DataFrame,
+        lanes: Lanes,
+        totals: Sequence[int],
+        condense: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
         """A shell holds the k-th neighbour, or the last of all, for ``nearer < k <= last_k``."""
         largest_k = self.neighbour_counts[-1]
-        shells = SubsetIndex(training, lanes, self.vocabulary_size).shells(queries, largest_k)
         total = f"array({', '.join(map(str, totals))})[weighting]"
-        last_k = f"least(nullif(within0 + within1, {total}), {largest_k})"
-        return shells.withColumn("last_k", F.expr(last_k))
+        last_k = F.expr(f"least(nullif(within0 + within1, {total}), {largest_k})")
+        return search_shells(
+            training,
+            queries,
+            lanes,
+            self.vocabulary_size,
+            [min(largest_k, weight) for weight in totals],
+            lambda shells: condense(shells.withColumn("last_k", last_k)),
+        )
 
     def _for_each_k(self, shells: DataFrame) -> DataFrame:
         every_k = F.explode(array_literal(self.neighbour_counts, "int"))

@@ -18,6 +18,10 @@ _BYTES_PER_VALUE = 8
 _PIECES_PER_PARTITION = 8
 _MAX_FREQUENT_KEYS = 500_000
 
+# A Bloom filter of at most 32 million bits, in which a key sets three bits of one word.
+_FILTER_ADDRESS_BITS = 19
+_FILTER_MASK = " | ".join(f"(1L << int(shiftright(_hash, {shift}) & 63))" for shift in (0, 6, 12))
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a table may have to be broadcast."""
@@ -49,6 +53,24 @@ def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
 
 
+def possibly_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows whose key is among ``keys``, and some others. The rows are never shuffled.
+
+    The key columns must have the same types on both sides. What is broadcast has a fixed bound, so
+    more keys only let more of the other rows through.
+    """
+    hashed = F.xxhash64(*keys.columns).alias("_hash")
+    address = F.shiftrightunsigned("_hash", 64 - _FILTER_ADDRESS_BITS).alias("_address")
+    words = keys.select(hashed).groupBy(address).agg(F.expr(f"bit_or({_FILTER_MASK}) AS _bits"))
+    return (
+        rows.select("*", hashed)
+        .select("*", address)
+        .join(F.broadcast(stage(words)), "_address")
+        .where(f"(({_FILTER_MASK}) & ~_bits) = 0")
+        .select(*rows.columns)
+    )
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,

@@ -14,10 +14,14 @@ words, and the counters are unpacked only at the very end.
 Distances are handled as *offsets*, which leave out the query's own size. The training sets of size
 s that contain j of its features are within the offset ``s - 2 * j``. Where these alone weigh
 enough, nothing farther can matter, and that *reach* spares about half of all terms.
+
+The more training samples there are, the nearer are a query's neighbours. So a search first looks
+no farther than a distance of two, which takes few subsets. Only the queries that it leaves *open*
+go on to all subsets, and only the subsets that they ask for are indexed.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import chain, combinations
 from math import comb
@@ -27,10 +31,11 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.barriers import compute_once
 from locusflow.functions.lanes import Lanes
-from locusflow.operators.joins import broadcast_limit, look_up
+from locusflow.operators.joins import broadcast_limit, look_up, possibly_matching
+from locusflow.operators.partitions import partitions_for
 from locusflow.operators.patterns import LABELS
 from locusflow.schema import SLOTS
-from locusflow.storage.scratch import stage
+from locusflow.storage.scratch import joining_in_place, stage
 
 _MAX_SIZE = len(SLOTS)
 _SIZES = range(_MAX_SIZE + 1)
@@ -40,9 +45,81 @@ _KEY_BITS = 63
 _MAX_ROWS_PER_KEY = 1_000_000
 _IN_REACH = "size - 2 * subset_size <= reach"
 
+# The near search leaves at most one feature out of a training set. It is therefore complete up to a
+# distance of two only for queries that have no room for two more features.
+_NEAR_RADII = [2 if size + 2 > _MAX_SIZE else 1 for size in _SIZES]
+_NEAR_RADIUS = f"array({', '.join(map(str, _NEAR_RADII))})[size(features)]"
+_WORDS_PER_TASK = 1_500_000
+_WORDS_OF_KEYS = 10
+
+
+def search_shells(
+    training: DataFrame,
+    queries: DataFrame,
+    lanes: Lanes,
+    vocabulary_size: int,
+    enough: Sequence[int],
+    condense: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The cumulative training weight per label at growing distances from each query.
+
+    There is one *shell* per query, ``weighting`` and squared distance ``radius`` at which there is
+    weight. It has the query's other columns, the weighting's own count ``cases``, the weights
+    ``within0`` and ``within1`` up to that distance, and the weight ``nearer``.
+
+    Args:
+        training: Stored ``features`` with the words ``weights0`` and ``weights1`` of both labels.
+        queries: A stored table with a unique ``query`` id, ``features``, and ``cases``: an
+            array of words with a count for each weighting, which is 0 if that is not needed.
+        lanes: Each is one weighting, whose weights add up to no more than ``lanes.most``.
+        vocabulary_size: The highest rank of a feature.
+        enough: Per weighting, the shells end with the first distance that holds this weight.
+        condense: Reduces shells to what is to be stored of them. It must keep every value of
+            ``open_query``, which may come in an extra shell that adds no weight.
+
+    Returns:
+        The stored rows that ``condense`` made of the near shells, and those of the far ones.
+    """
+    words = list(chain(*_label_words(lanes)))
+    load = max(training.count(), queries.count()) * (len(words) + _WORDS_OF_KEYS)
+    tasks = partitions_for(queries.sparkSession, load, _WORDS_PER_TASK)
+    weights = _near_weights(training, queries, words, _Subsets(vocabulary_size), tasks)
+    shells = _unpack(weights, queries.repartition(tasks, "query"), lanes, enough, is_final=False)
+    with joining_in_place(queries.sparkSession):
+        near = stage(condense(shells))
+
+    open_ids = near.selectExpr("open_query AS query").dropna()
+    if open_ids.isEmpty():
+        return near.drop("open_query")
+    remaining = stage(queries.join(open_ids.distinct(), "query", "left_semi"))
+    weights = SubsetIndex(training, lanes, vocabulary_size, tasks).weights(remaining, max(enough))
+    shells = _unpack(weights, remaining.repartition(tasks, "query"), lanes, enough, is_final=True)
+    far = stage(condense(shells.where(f"radius > {_NEAR_RADIUS}")))
+    return near.unionByName(far).drop("open_query")
+
+
+def _near_weights(
+    training: DataFrame, queries: DataFrame, words: list[str], subsets: "_Subsets", tasks: int
+) -> DataFrame:
+    """The weights per ``query`` and ``offset``, up to the near radius.
+
+    Patterns are shuffled into blocks and only there expanded to their subsets. A block sums its own
+    index and its queries' matches, so neither of those passes through a shuffle.
+    """
+    sized = training.selectExpr("features", "size(features) AS size", *words)
+    holders = subsets.in_blocks(sized, [1] * len(_SIZES), tasks)
+    index = _sum(holders, words, "block", *subsets.key, "size")
+    reach = f"{_NEAR_RADIUS} - size(features) AS reach"
+    asked = queries.selectExpr("query", "features", reach, _needs(words))
+    probes = subsets.in_blocks(asked, _NEAR_RADII, tasks)
+    matches = probes.join(index.hint("shuffle_hash"), ["block", *subsets.key]).where(_IN_REACH)
+    by_block = _include_and_exclude(matches, words, "block", "needs")
+    needed = by_block.selectExpr("query", "offset", *_where_needed(words))
+    return _sum(needed.repartition(tasks, "query"), words, "query", "offset")
+
 
 class SubsetIndex:
-    """The weights of some training sets per subset and size, for any number of searches.
+    """The weights of some training sets per subset and size, for searches at any distance.
 
     Subsets of up to two features are few, but each is common to very many patterns. They are stored
     as a table in which queries look them up. Larger ones are many, and each is rare, so they meet
@@ -50,54 +127,31 @@ class SubsetIndex:
     which halves the rows that are shuffled.
     """
 
-    def __init__(self, training: DataFrame, lanes: Lanes, vocabulary_size: int) -> None:
+    def __init__(self, training: DataFrame, lanes: Lanes, vocabulary_size: int, tasks: int) -> None:
         """Index stored ``features`` with the words ``weights0`` and ``weights1`` of both labels.
 
         Each lane is one weighting, whose weights add up to no more than ``lanes.most``.
         """
-        self._lanes, self._subsets = lanes, _Subsets(vocabulary_size)
-        self._label_words = [lanes.words(f"weights{label}") for label in LABELS]
-        self._words = [word for words in self._label_words for word in words]
+        self._subsets, self._tasks = _Subsets(vocabulary_size), tasks
+        self._words = list(chain(*_label_words(lanes)))
 
         # A triple has supersets of four sizes, and each size takes a row of words.
         most_bytes = _supersets(vocabulary_size, 3) * 4 * (8 * len(self._words) + 48)
         self._has_triples = most_bytes <= broadcast_limit(training.sparkSession)
         first_rare = 4 if self._has_triples else 3
         self._common_sizes, self._rare_sizes = _SIZES[:first_rare], _SIZES[first_rare:]
-
-        key = self._subsets.key
-        sized = training.selectExpr("features", "size(features) AS size", *self._words)
-        common = self._sum(self._subsets.of(sized, self._common_sizes), *key, "size", "subset_size")
-        totals = lanes.unpack([" + ".join(pair) for pair in zip(*self._label_words)])
-        least_weight = f"array_min(array({', '.join(totals)})) AS least_weight"
-        self._common = stage(common.selectExpr("*", least_weight))
-        holders = self._subsets.of(sized, self._rare_sizes)
         self._may_be_hot = _supersets(vocabulary_size, first_rare) > _MAX_ROWS_PER_KEY
-        if self._may_be_hot:
-            self._rare = stage(self._sum(holders, *key, "size"))
-        else:
-            # No rare subset can be a hot key, whatever the data, so one shuffle serves sum and
-            # join.
-            self._rare = self._sum(holders.repartition(*key), *key, "size")
 
-    def shells(self, queries: DataFrame, enough: int) -> DataFrame:
-        """The cumulative training weight per label at growing distances from each query.
+        self._sized = training.selectExpr("features", "size(features) AS size", *self._words)
+        holders = self._subsets.of(self._sized, self._common_sizes)
+        common = _sum(holders, self._words, *self._subsets.key, "size", "subset_size")
+        totals = lanes.unpack([" + ".join(pair) for pair in zip(*_label_words(lanes))])
+        self._least_weight = f"array_min(array({', '.join(totals)}))"
+        self._common = stage(common)
 
-        Args:
-            queries: A stored table with a unique ``query`` id, ``features``, and ``cases``: an
-                array of words with a count for each weighting, which is 0 if that is not needed.
-            enough: The shells end with the first distance that holds at least this weight.
-
-        Returns:
-            One row per query, ``weighting`` and squared distance ``radius`` at which there is
-            weight. It has the query's other columns, the weighting's own count ``cases``, the
-            weights ``within0`` and ``within1`` up to that distance, and the weight ``nearer``.
-        """
-        matches = self._matches(self._with_reach(queries, enough))
-        return self._unpack(self._include_and_exclude(matches), queries, enough)
-
-    def _sum(self, rows: DataFrame, *groups: str, factor: str = "") -> DataFrame:
-        return rows.groupBy(*groups).agg(*(F.expr(f"sum({factor}{w}) AS {w}") for w in self._words))
+    def weights(self, queries: DataFrame, enough: int) -> DataFrame:
+        """The weights per ``query`` and ``offset``, at least until they add up to ``enough``."""
+        return _include_and_exclude(self._matches(self._with_reach(queries, enough)), self._words)
 
     def _join_common(self, rows: DataFrame, common: DataFrame) -> DataFrame:
         if self._has_triples:
@@ -105,34 +159,46 @@ class SubsetIndex:
         return look_up(rows, common, self._subsets.key)
 
     def _with_reach(self, queries: DataFrame, enough: int) -> DataFrame:
-        """Take each query's reach from its most common features, whose holders weigh the most."""
-        key = self._subsets.key
-        ample = self._common.where(F.col("least_weight") >= enough).groupBy(key)
-        reaches = ample.agg(F.expr("min(size - 2 * subset_size) AS bound"))
-        asked = queries.selectExpr("query", "features", f"{_MAX_SIZE} AS reach")
-        for count in self._common_sizes:
-            keyed = asked.selectExpr("*", *self._subsets.leading(count))
-            joined = self._join_common(keyed, reaches)
-            asked = joined.selectExpr("query", "features", "least(reach, bound) AS reach")
-        return asked if self._has_triples else stage(asked)
+        """Take each query's reach from its common subsets, and from the sets of three features."""
+        key, is_ample = self._subsets.key, f"{self._least_weight} >= {enough}"
+        triples = self._subsets.of(self._sized.where(f"size = 3 AND {is_ample}"), [3])
+        ample = self._common.where(is_ample).unionByName(triples)
+        bounds = stage(ample.groupBy(key).agg(F.expr("min(size - 2 * subset_size) AS bound")))
+        probes = self._subsets.of(queries.selectExpr("query", "features"), _SIZES[:4])
+        reach = F.expr(f"least(min(bound), {_MAX_SIZE}) AS reach")
+        reaches = look_up(probes, bounds, key).groupBy("query").agg(reach)
+        asked = queries.selectExpr("query", "features", _needs(self._words))
+        return stage(asked.join(reaches, "query"))
+
+    def _holders(self, probes: DataFrame) -> DataFrame:
+        """The rare subsets of the training sets, less most that no probe has in reach."""
+        largest = f"least(reach + 2 * subset_size, {_MAX_SIZE})"
+        sizes = f"explode(sequence(subset_size, {largest})) AS size"
+        holders = self._subsets.of(self._sized, self._rare_sizes)
+        return possibly_matching(holders, probes.selectExpr(*self._subsets.key, sizes))
 
     def _matches(self, asked: DataFrame) -> DataFrame:
         """The rows of the index for all subsets of the queries, as far as they are in reach."""
         key, values = self._subsets.key, ["size", *self._words]
-        probes = self._subsets.of(asked, self._rare_sizes)
+        probes = self._subsets.of(asked, self._rare_sizes).where("subset_size + reach >= 0")
+        holders = self._holders(probes)
         if self._may_be_hot:
-            rare = look_up(probes, self._rare, key)
+            rare = look_up(probes, stage(_sum(holders, self._words, *key, "size")), key)
         else:
-            rare = probes.hint("shuffle_hash").join(self._rare, key)
+            # No rare subset can be a hot key, whatever the data, so one shuffle serves sum and
+            # join.
+            index = _sum(holders.repartition(self._tasks, *key), self._words, *key, "size")
+            rare = probes.repartition(self._tasks, *key).hint("shuffle_hash").join(index, key)
 
         # Each query's rare matches are gathered in one partition along with the query itself. Only
         # then is it expanded to its common subsets, whose weights thus never pass through a
         # shuffle.
+        sizes = ("subset_size AS rare_subset_size", "size AS rare_size")
         gathered = (
             rare.where(_IN_REACH)
-            .selectExpr("query", "reach", *(f"{v} AS rare_{v}" for v in ("subset_size", *values)))
+            .selectExpr("query", "reach", *sizes, *_where_needed(self._words, "rare_"))
             .unionByName(asked, allowMissingColumns=True)
-            .repartition("query")
+            .repartition(self._tasks, "query")
         )
         expanded = self._subsets.of(gathered, self._common_sizes, keep_others=True)
         expanded = expanded.where("coalesce(subset_size + reach, 0) >= 0")
@@ -140,44 +206,84 @@ class SubsetIndex:
         joined = self._join_common(expanded, self._common.select(*key, *values))
         return joined.selectExpr("query", "reach", *either).where(_IN_REACH)
 
-    def _include_and_exclude(self, matches: DataFrame) -> DataFrame:
-        """Turn the superset weights of each query's subsets into its weights per ``offset``."""
-        # By the size of a subset and by how much less the overlap can be and still be in reach.
-        factors = [
-            [[(-1) ** less * comb(j, less) for less in range(min(j, most) + 1)] for most in _SIZES]
-            for j in _SIZES
-        ]
-        table = _constant(factors, "array<array<array<long>>>")
-        own = table[F.col("subset_size")][F.expr("shiftright(reach - size, 1) + subset_size")]
-        terms = matches.select("*", F.posexplode_outer(own).alias("less", "factor")).withColumn(
-            "offset", F.expr("size - 2 * (subset_size - less)")
+
+def _label_words(lanes: Lanes) -> list[list[str]]:
+    return [lanes.words(f"weights{label}") for label in LABELS]
+
+
+def _sum(rows: DataFrame, words: list[str], *groups: str, factor: str = "") -> DataFrame:
+    return rows.groupBy(*groups).agg(*(F.expr(f"sum({factor}{w}) AS {w}") for w in words))
+
+
+def _need_bits(words: list[str]) -> list[int]:
+    """A bit for each word of one label. Where the bits run out, several words share one."""
+    return [1 << position % _KEY_BITS for position in range(len(words) // len(LABELS))]
+
+
+def _needs(words: list[str]) -> str:
+    """SQL for ``needs``: the bits of the words in which a query has any ``cases``."""
+    bits = (f"if(cases[{i}] = 0, 0L, {bit}L)" for i, bit in enumerate(_need_bits(words)))
+    return f"{' | '.join(bits)} AS needs"
+
+
+def _where_needed(words: list[str], prefix: str = "") -> list[str]:
+    """SQL that clears the words which a query does not need. Zeros cost a shuffle very little."""
+    bits = _need_bits(words) * len(LABELS)
+    return [f"if((needs & {bit}L) = 0, 0L, {w}) AS {prefix}{w}" for w, bit in zip(words, bits)]
+
+
+def _include_and_exclude(matches: DataFrame, words: list[str], *groups: str) -> DataFrame:
+    """Turn the superset weights of each query's subsets into its weights per ``offset``."""
+    # By the size of a subset and by how much less the overlap can be and still be in reach.
+    factors = [
+        [[(-1) ** less * comb(j, less) for less in range(min(j, most) + 1)] for most in _SIZES]
+        for j in _SIZES
+    ]
+    table = _constant(factors, "array<array<array<long>>>")
+    own = table[F.col("subset_size")][F.expr("shiftright(reach - size, 1) + subset_size")]
+    terms = matches.select("*", F.posexplode_outer(own).alias("less", "factor")).withColumn(
+        "offset", F.expr("size - 2 * (subset_size - less)")
+    )
+    return _sum(terms, words, *groups, "query", "offset", factor="factor * ")
+
+
+def _unpack(
+    weights: DataFrame, queries: DataFrame, lanes: Lanes, enough: Sequence[int], is_final: bool
+) -> DataFrame:
+    """Turn weights per offset into shells. Unless final, a query that lacks weight stays open."""
+    in_order = "PARTITION BY query ORDER BY offset"
+    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    columns, within, added = [f"lead(offset) OVER ({in_order}) AS next_offset"], [], []
+    for label, words in zip(LABELS, _label_words(lanes)):
+        sums = ", ".join(f"sum({word}) {so_far}" for word in words)
+        columns.append(f"array({', '.join(words)}) AS added{label}")
+        columns.append(f"array({sums}) AS sums{label}")
+        within.append(f"coalesce({lanes.pick(f'sums{label}')}, 0) AS within{label}")
+        added.append(lanes.pick(f"added{label}"))
+    needed = f"array({', '.join(map(str, enough))})[weighting]"
+    is_open = "false" if is_final else f"next_offset IS NULL AND within0 + within1 < {needed}"
+    return (
+        weights.selectExpr("query", "offset", *columns)
+        .join(queries.hint("merge"), "query", "right")
+        .selectExpr("*", lanes.each("weighting"))
+        .selectExpr(
+            *queries.drop("cases").columns,
+            "weighting",
+            "size(features) + offset AS radius",
+            f"{lanes.pick('cases')} AS cases",
+            *within,
+            f"coalesce({' + '.join(added)}, 0) AS added",
+            "next_offset",
         )
-        shells = self._sum(terms, "query", "offset", factor="factor * ")
-        return shells.where(f"({' | '.join(self._words)}) != 0")
-
-    def _unpack(self, shells: DataFrame, queries: DataFrame, enough: int) -> DataFrame:
-        so_far = "OVER (PARTITION BY query ORDER BY offset ROWS UNBOUNDED PRECEDING)"
-        arrays, within, added = [], [], []
-        for label, words in zip(LABELS, self._label_words):
-            arrays.append(f"array({', '.join(words)}) AS added{label}")
-            arrays.append(f"array({', '.join(f'sum({w}) {so_far}' for w in words)}) AS sums{label}")
-            within.append(f"{self._lanes.pick(f'sums{label}')} AS within{label}")
-            added.append(self._lanes.pick(f"added{label}"))
-        return (
-            shells.selectExpr("query", "offset", *arrays)
-            .join(queries.hint("merge"), "query")
-            .selectExpr("*", self._lanes.each("weighting"))
-            .selectExpr(
-                *queries.drop("cases").columns,
-                "weighting",
-                "size(features) + offset AS radius",
-                f"{self._lanes.pick('cases')} AS cases",
-                *within,
-                f"{' + '.join(added)} AS added",
-            )
-            .selectExpr("* EXCEPT (added)", "within0 + within1 - added AS nearer")
-            .where(f"cases > 0 AND nearer < least(within0 + within1, {enough})")
+        .selectExpr(
+            "* EXCEPT (added, next_offset)",
+            "within0 + within1 - added AS nearer",
+            f"if({is_open}, query, NULL) AS open_query",
+            "added > 0 AS has_weight",
         )
+        .where(f"cases > 0 AND (has_weight AND nearer < {needed} OR open_query IS NOT NULL)")
+        .drop("has_weight")
+    )
 
 
 @dataclass(frozen=True)
@@ -203,30 +309,73 @@ class _Subsets:
 
         With ``keep_others``, a row without features passes through once, with a null key.
         """
+        by_size = [
+            [chosen for count in sizes for chosen in combinations(range(size), count)]
+            for size in _SIZES
+        ]
+        return self._expand(patterns, _RANKS, by_size, F.array_size("features"), keep_others)
+
+    def in_blocks(self, patterns: DataFrame, most_left_out: Sequence[int], tasks: int) -> DataFrame:
+        """Like ``of``, for the subsets that lack at most so many features of a set of each size.
+
+        The rows are partitioned by ``block``, which stands for a subset's last two features. These
+        are its rarest, so blocks are small, and many subsets of a set have them in common.
+        """
+        parts: dict[tuple[int, ...], list[tuple[int, ...]]] = {}
+        for size in _SIZES:
+            for count in range(max(size - most_left_out[size], 0), size + 1):
+                for chosen in combinations(range(size), count):
+                    parts.setdefault((size, *(-1, -1, *chosen)[-2:]), []).append(chosen)
+        by_size = [
+            [{"part": part, "i": i, "j": j} for part, (of, i, j) in enumerate(parts) if of == size]
+            for size in _SIZES
+        ]
+        table = _constant(by_size, "array<array<struct<part: int, i: int, j: int>>>")
+        i, j = (f"coalesce(bigint(get(features, {position})), 0)" for position in "ij")
+        # The features travel as the key of the whole set, which takes less room than their array.
+        whole = [f"whole_{name}" for name in self.key]
+        blocks = (
+            patterns.select("*", F.inline(F.get(table, F.array_size("features"))))
+            .selectExpr(
+                *(name for name in patterns.columns if name != "features"),
+                *self._keys(_RANKS, self._shifts(_POSITIONS)),
+                "part",
+                f"({i} << {self._bits}) | {j} AS block",
+            )
+            .withColumnsRenamed(dict(zip(self.key, whole)))
+            .repartition(tasks, "block")
+        )
+        ranks = [
+            f"shiftright({whole[part]}, {place * self._bits}) & {2**self._bits - 1}L"
+            for place, part in (divmod(position, len(whole)) for position in _POSITIONS)
+        ]
+        return self._expand(blocks, ranks, list(parts.values()), F.col("part")).drop("part", *whole)
+
+    def _expand(
+        self,
+        patterns: DataFrame,
+        rank_sql: Sequence[str],
+        choices: Sequence[Sequence[Sequence[int]]],
+        which: Column,
+        keep_others: bool = False,
+    ) -> DataFrame:
+        """One row for each subset in ``choices[which]``, where it is given by its positions."""
         ranks = [f"rank{position}" for position in _POSITIONS]
         shifts = [[f"{part}_shift{position}" for position in _POSITIONS] for part in self.key]
         fields = ["subset_size", *chain(*shifts)]
-        by_size = [
-            [
-                dict(zip(fields, [len(chosen), *chain(*self._shifts(chosen))]))
-                for count in sizes
-                for chosen in combinations(range(size), count)
-            ]
-            for size in _SIZES
+        table = [
+            [dict(zip(fields, [len(chosen), *chain(*self._shifts(chosen))])) for chosen in choice]
+            for choice in choices
         ]
         schema = f"array<array<struct<{', '.join(f'{name}: int' for name in fields)}>>>"
-        own = F.get(_constant(by_size, schema), F.array_size("features"))
-        ranked = compute_once(patterns, dict(zip(ranks, map(F.expr, _RANKS))))
+        own = F.get(_constant(table, schema), which)
+        ranked = compute_once(patterns, dict(zip(ranks, map(F.expr, rank_sql))))
         return ranked.select("*", F.inline_outer(own) if keep_others else F.inline(own)).selectExpr(
             *(name for name in patterns.columns if name != "features"),
             "subset_size",
             *self._keys(ranks, shifts),
         )
 
-    def leading(self, count: int) -> list[str]:
-        """SQL for the key of a row's first features, which are its most common ones."""
-        return self._keys(_RANKS, self._shifts(range(count)))
-
     def _shifts(self, chosen: Sequence[int]) -> list[list[int]]:
         shifts = [[_KEY_BITS] * _MAX_SIZE for _ in self.key]
         for number, position in enumerate(chosen):

@@ -91,6 +91,11 @@ def lean_settings(spark: SparkSession) -> AbstractContextManager[None]:
     return _options_set(spark, _LEAN_OPTIONS)
 
 
+def joining_in_place(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let tables that are partitioned alike by one of a join's keys be joined without a shuffle."""
+    return _options_set(spark, _BUCKET_OPTIONS)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Keep]:
     """A function like ``stage`` whose tables are removed when the block ends.
