@@ -1,9 +1,31 @@
 """Shuffles with more tasks for more rows, so that the memory of a task does not grow."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_DISTINCT_ROWS_PER_TASK = 500_000
+_SAMPLED_ROWS = 100_000
+_FREQUENT_IN_SAMPLE = 100
 
 
 def partitions_for(spark: SparkSession, load: int, most_per_task: int) -> int:
     """Enough partitions for an evenly spread load, as a multiple of the number of cores."""
     cores = spark.sparkContext.defaultParallelism
     return cores * max(-(-load // (cores * most_per_task)), 1)
+
+
+def distinct_rows(stored: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of a stored table in which ``key`` tells most rows apart.
+
+    ``distinct`` would hold a whole input split in memory only to find few copies there. Here the
+    rows are first dealt into partitions of bounded size. Only keys that are frequent in a sample
+    are merged before the shuffle, so that they overload no task. The sample picks a row's route,
+    and has no influence on the result.
+    """
+    size, hashed = stored.count(), F.xxhash64(key)
+    sample = stored.sample(_SAMPLED_ROWS / max(size, _SAMPLED_ROWS), seed=0)
+    frequent = sample.groupBy(hashed).count().where(F.col("count") >= _FREQUENT_IN_SAMPLE)
+    hashes = [value for value, _ in frequent.collect()]
+    tasks = partitions_for(stored.sparkSession, size, _DISTINCT_ROWS_PER_TASK)
+    others = stored.where(~hashed.isin(hashes)).repartition(tasks, *stored.columns).distinct()
+    return others.union(stored.where(hashed.isin(hashes)).distinct()) if hashes else others

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from locusflow.operators.partitions import distinct_rows
 from locusflow.operators.quality import repeated_ids, screen_lines
 from locusflow.schema import CLEAN_COLUMNS
 from locusflow.sources.raw_csv import parse_lines
@@ -31,7 +32,9 @@ def materialize_once(
 ) -> DataFrame:
     """Freeze the distinct raw samples as ``raw_csv``; later runs return that snapshot unchanged."""
     snapshot = SavedRawCsv(spark, Outputs(spark, output_dir).folder("raw_csv"))
-    return snapshot.build_once(lambda: read_table(spark, data_dir, "raw_cells").distinct())
+    return snapshot.build_once(
+        lambda: distinct_rows(read_table(spark, data_dir, "raw_cells"), "cellid")
+    )
 
 
 def repeated_cellids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from locusflow.operators.listings import walk_listings
 from locusflow.operators.merging import merge_raw_rows
+from locusflow.operators.partitions import distinct_rows
 from locusflow.schema import RAW_COLUMNS, RAW_VALUES
 from locusflow.sources.downloads import Transport, download_outstanding
 from locusflow.sources.index_pages import (
@@ -37,7 +38,9 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _working_copy(table: SavedTable, data_dir: str) -> DataFrame:
     """The rows of a saved raw table that starts out as the distinct rows of ``raw_cells``."""
-    saved = table.build_once(lambda: read_table(table.spark, data_dir, "raw_cells").distinct())
+    saved = table.build_once(
+        lambda: distinct_rows(read_table(table.spark, data_dir, "raw_cells"), "cellid")
+    )
     return saved.select(*RAW_COLUMNS)
 
 
