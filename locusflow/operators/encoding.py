@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.descent import label_of
 from locusflow.functions.literals import local_table
+from locusflow.operators.joins import join_by_hash
 from locusflow.schema import LOCUS_SLOTS, SLOTS, safe_name
 
 
@@ -54,7 +55,7 @@ class Vocabulary:
         )
         ranked = samples
         for slot in SLOTS:
-            ranked = ranked.join(F.broadcast(ranks.toDF(f"{slot}_rank", slot)), slot, "left")
+            ranked = join_by_hash(ranked, ranks.toDF(f"{slot}_rank", slot), [slot])
         if not keep_empty:
             ranked = ranked.dropna(how="all", subset=[f"{slot}_rank" for slot in SLOTS])
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusflow.functions.conditions import any_of
+from locusflow.functions.conditions import all_of, any_of
 from locusflow.storage.scratch import stage
 
 BROADCAST_LIMIT_OPTION = "spark.locusflow.maxBroadcastBytes"
@@ -71,6 +71,22 @@ def possibly_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
+def join_by_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` to a broadcast ``table``, for keys that include a text.
+
+    Tasks that share a broadcast table slow each other down unless its key is one number. So the
+    join is on a hash of the keys, and the keys themselves are compared for each match.
+    """
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    theirs = {key: f"_table_{key}" for key in keys}
+    # An equality would become part of the join's key again.
+    are_equal = all_of(F.col(a).between(F.col(b), F.col(b)) for a, b in theirs.items())
+    on = (F.xxhash64(*keys) == F.xxhash64(*theirs.values())) & are_equal
+    joined = rows.join(F.broadcast(table.withColumnsRenamed(theirs)), on, "left")
+    return joined.drop(*theirs.values())
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -88,7 +104,9 @@ def look_up(
         return _look_up_together(rows, table, list(keys), renamings)
     for names in renamings:
         side, on = _renamed(table, keys, names)
-        if is_small:
+        if len(renamings) > 1:
+            rows = join_by_hash(rows, side, on)
+        elif is_small:
             rows = rows.join(F.broadcast(side), on, "left")
         else:
             rows = _salted_join(rows, side, on)
