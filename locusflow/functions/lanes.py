@@ -6,6 +6,7 @@ from dataclasses import dataclass
 # Counters may borrow from and carry into each other on the way, since that cancels out. Only the
 # whole word must not overflow, and this leaves room for partial sums of 1,024 times its result.
 _WORD_BITS = 53
+HEADROOM = 2 ** (63 - _WORD_BITS)
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,11 @@ class Lanes:
         """The counter of a row of ``each``, from an array of words."""
         return self._cut(f"{words}[_word]", "_shift")
 
+    def pick_at(self, words: str, lane: str) -> str:
+        """The counter numbered ``lane``, from an array of words."""
+        word, shift = (f"array({', '.join(map(str, own))})[{lane}]" for own in zip(*self._places()))
+        return self._cut(f"{words}[{word}]", shift)
+
     def _places(self) -> list[tuple[int, int]]:
         step = self._per_word
         return [(lane // step, lane % step * self._bits) for lane in range(self.count)]

@@ -18,6 +18,10 @@ enough, nothing farther can matter, and that *reach* spares about half of all te
 The more training samples there are, the nearer are a query's neighbours. So a search first looks
 no farther than a distance of two, which takes few subsets. Only the queries that it leaves *open*
 go on to all subsets, and only the subsets that they ask for are indexed.
+
+Little of all weight lies that near to a query, so the near search counts in lanes of a fixed small
+width, and its rows do not widen as the training set grows. One more word, the *ceiling*, tells when
+a counter may have overflowed. A query that needs such a shell stays open too.
 """
 
 import json
@@ -30,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.barriers import compute_once
-from locusflow.functions.lanes import Lanes
+from locusflow.functions.lanes import HEADROOM, Lanes
 from locusflow.operators.joins import broadcast_limit, look_up, possibly_matching
 from locusflow.operators.partitions import partitions_for
 from locusflow.operators.patterns import LABELS
@@ -49,6 +53,9 @@ _IN_REACH = "size - 2 * subset_size <= reach"
 # distance of two only for queries that have no room for two more features.
 _NEAR_RADII = [2 if size + 2 > _MAX_SIZE else 1 for size in _SIZES]
 _NEAR_RADIUS = f"array({', '.join(map(str, _NEAR_RADII))})[size(features)]"
+_NEAR_MOST = 2**13 - 1
+# An open query is named by its id and by the first radius that it still lacks.
+_FIRST_RADII = max(_NEAR_RADII) + 2
 _WORDS_PER_TASK = 1_500_000
 _WORDS_OF_KEYS = 10
 
@@ -80,42 +87,77 @@ def search_shells(
     Returns:
         The stored rows that ``condense`` made of the near shells, and those of the far ones.
     """
-    words = list(chain(*_label_words(lanes)))
-    load = max(training.count(), queries.count()) * (len(words) + _WORDS_OF_KEYS)
-    tasks = partitions_for(queries.sparkSession, load, _WORDS_PER_TASK)
-    weights = _near_weights(training, queries, words, _Subsets(vocabulary_size), tasks)
-    shells = _unpack(weights, queries.repartition(tasks, "query"), lanes, enough, is_final=False)
+    rows = max(training.count(), queries.count())
+
+    def tasks_for(own: Lanes) -> int:
+        words = sum(map(len, _label_words(own))) + _WORDS_OF_KEYS
+        return partitions_for(queries.sparkSession, rows * words, _WORDS_PER_TASK)
+
+    narrow = _near_lanes(lanes, vocabulary_size)
+    tasks = tasks_for(narrow)
+    weights = _near_weights(training, queries, lanes, narrow, _Subsets(vocabulary_size), tasks)
+    asked = queries.repartition(tasks, "query")
+    shells = _unpack(weights, narrow, asked, lanes, enough, is_final=False)
     with joining_in_place(queries.sparkSession):
         near = stage(condense(shells))
 
-    open_ids = near.selectExpr("open_query AS query").dropna()
+    open_ids = near.dropna(subset="open_query").selectExpr(
+        f"open_query DIV {_FIRST_RADII} AS query", f"open_query % {_FIRST_RADII} AS first_radius"
+    )
     if open_ids.isEmpty():
         return near.drop("open_query")
-    remaining = stage(queries.join(open_ids.distinct(), "query", "left_semi"))
+    remaining, tasks = stage(queries.join(open_ids.distinct(), "query")), tasks_for(lanes)
     weights = SubsetIndex(training, lanes, vocabulary_size, tasks).weights(remaining, max(enough))
-    shells = _unpack(weights, remaining.repartition(tasks, "query"), lanes, enough, is_final=True)
-    far = stage(condense(shells.where(f"radius > {_NEAR_RADIUS}")))
+    asked = remaining.repartition(tasks, "query")
+    shells = _unpack(weights, lanes, asked, lanes, enough, is_final=True)
+    far = stage(condense(shells.where("radius >= first_radius").drop("first_radius")))
     return near.unionByName(far).drop("open_query")
 
 
+def _near_lanes(lanes: Lanes, vocabulary_size: int) -> Lanes:
+    """Narrow lanes, if they save words and all near terms of a query cannot overflow a word."""
+    narrow = Lanes(lanes.count, _NEAR_MOST)
+    most_terms = _MAX_SIZE * vocabulary_size + 2**_MAX_SIZE
+    saves_words = len(narrow.words("")) < len(lanes.words(""))
+    return narrow if saves_words and most_terms <= HEADROOM else lanes
+
+
+def _repacked(training: DataFrame, lanes: Lanes, narrow: Lanes) -> DataFrame:
+    """The weights in narrow lanes, with a ``ceiling`` on all of them; it is 0 if all sums fit."""
+    if narrow == lanes:
+        return training.withColumn("ceiling", F.lit(0))
+    weights = [lanes.unpack(words) for words in _label_words(lanes)]
+    packed = (narrow.pack([f"least({w}, {narrow.most})" for w in own]) for own in weights)
+    columns = dict(zip(chain(*_label_words(narrow)), chain(*packed)))
+    columns["ceiling"] = f"greatest({', '.join(chain(*weights))})"
+    return training.selectExpr("features", *(f"{sql} AS {name}" for name, sql in columns.items()))
+
+
 def _near_weights(
-    training: DataFrame, queries: DataFrame, words: list[str], subsets: "_Subsets", tasks: int
+    training: DataFrame,
+    queries: DataFrame,
+    lanes: Lanes,
+    narrow: Lanes,
+    subsets: "_Subsets",
+    tasks: int,
 ) -> DataFrame:
-    """The weights per ``query`` and ``offset``, up to the near radius.
+    """The ``narrow`` weights and their ceiling per ``query`` and ``offset``, up to the near radius.
 
     Patterns are shuffled into blocks and only there expanded to their subsets. A block sums its own
     index and its queries' matches, so neither of those passes through a shuffle.
     """
-    sized = training.selectExpr("features", "size(features) AS size", *words)
+    words = list(chain(*_label_words(narrow)))
+    summed = [*words, "ceiling"]
+    sized = _repacked(training, lanes, narrow).withColumn("size", F.size("features"))
     holders = subsets.in_blocks(sized, [1] * len(_SIZES), tasks)
-    index = _sum(holders, words, "block", *subsets.key, "size")
+    index = _sum(holders, summed, "block", *subsets.key, "size")
     reach = f"{_NEAR_RADIUS} - size(features) AS reach"
-    asked = queries.selectExpr("query", "features", reach, _needs(words))
+    asked = queries.selectExpr("query", "features", reach, _needs(lanes, narrow))
     probes = subsets.in_blocks(asked, _NEAR_RADII, tasks)
     matches = probes.join(index.hint("shuffle_hash"), ["block", *subsets.key]).where(_IN_REACH)
-    by_block = _include_and_exclude(matches, words, "block", "needs")
-    needed = by_block.selectExpr("query", "offset", *_where_needed(words))
-    return _sum(needed.repartition(tasks, "query"), words, "query", "offset")
+    by_block = _include_and_exclude(matches, summed, "block", "needs")
+    needed = by_block.selectExpr("query", "offset", *_where_needed(words), "ceiling")
+    return _sum(needed.repartition(tasks, "query"), summed, "query", "offset")
 
 
 class SubsetIndex:
@@ -133,7 +175,7 @@ class SubsetIndex:
         Each lane is one weighting, whose weights add up to no more than ``lanes.most``.
         """
         self._subsets, self._tasks = _Subsets(vocabulary_size), tasks
-        self._words = list(chain(*_label_words(lanes)))
+        self._words, self._needs = list(chain(*_label_words(lanes))), _needs(lanes, lanes)
 
         # A triple has supersets of four sizes, and each size takes a row of words.
         most_bytes = _supersets(vocabulary_size, 3) * 4 * (8 * len(self._words) + 48)
@@ -167,7 +209,7 @@ class SubsetIndex:
         probes = self._subsets.of(queries.selectExpr("query", "features"), _SIZES[:4])
         reach = F.expr(f"least(min(bound), {_MAX_SIZE}) AS reach")
         reaches = look_up(probes, bounds, key).groupBy("query").agg(reach)
-        asked = queries.selectExpr("query", "features", _needs(self._words))
+        asked = queries.selectExpr("query", "features", self._needs)
         return stage(asked.join(reaches, "query"))
 
     def _holders(self, probes: DataFrame) -> DataFrame:
@@ -220,10 +262,13 @@ def _need_bits(words: list[str]) -> list[int]:
     return [1 << position % _KEY_BITS for position in range(len(words) // len(LABELS))]
 
 
-def _needs(words: list[str]) -> str:
-    """SQL for ``needs``: the bits of the words in which a query has any ``cases``."""
-    bits = (f"if(cases[{i}] = 0, 0L, {bit}L)" for i, bit in enumerate(_need_bits(words)))
-    return f"{' | '.join(bits)} AS needs"
+def _needs(case_lanes: Lanes, lanes: Lanes) -> str:
+    """SQL for ``needs``: the bits of the words of ``lanes`` in which a query has any ``cases``."""
+    cases = [f"cases[{i}]" for i in range(len(case_lanes.words("")))]
+    if lanes != case_lanes:
+        cases = lanes.pack([f"{count} > 0" for count in case_lanes.unpack(cases)])
+    bits = _need_bits(list(chain(*_label_words(lanes))))
+    return " | ".join(f"if(({c}) = 0, 0L, {bit}L)" for c, bit in zip(cases, bits)) + " AS needs"
 
 
 def _where_needed(words: list[str], prefix: str = "") -> list[str]:
@@ -248,12 +293,24 @@ def _include_and_exclude(matches: DataFrame, words: list[str], *groups: str) ->
 
 
 def _unpack(
-    weights: DataFrame, queries: DataFrame, lanes: Lanes, enough: Sequence[int], is_final: bool
+    weights: DataFrame,
+    lanes: Lanes,
+    queries: DataFrame,
+    case_lanes: Lanes,
+    enough: Sequence[int],
+    is_final: bool,
 ) -> DataFrame:
-    """Turn weights per offset into shells. Unless final, a query that lacks weight stays open."""
+    """Turn weights per offset into shells.
+
+    Unless final, a query's shells end before their ceilings add up to more than a lane holds, and
+    the query stays open if it then lacks weight.
+    """
     in_order = "PARTITION BY query ORDER BY offset"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
-    columns, within, added = [f"lead(offset) OVER ({in_order}) AS next_offset"], [], []
+    room = f"{lanes.most} - sum(ceiling) {so_far}"
+    is_last = f"coalesce(lead(ceiling) OVER ({in_order}) > {room}, true)"
+    columns = ["0 AS room"] if is_final else [f"{room} AS room", f"{is_last} AS is_last"]
+    within, added = [], []
     for label, words in zip(LABELS, _label_words(lanes)):
         sums = ", ".join(f"sum({word}) {so_far}" for word in words)
         columns.append(f"array({', '.join(words)}) AS added{label}")
@@ -261,24 +318,25 @@ def _unpack(
         within.append(f"coalesce({lanes.pick(f'sums{label}')}, 0) AS within{label}")
         added.append(lanes.pick(f"added{label}"))
     needed = f"array({', '.join(map(str, enough))})[weighting]"
-    is_open = "false" if is_final else f"next_offset IS NULL AND within0 + within1 < {needed}"
+    is_open = "false" if is_final else f"is_last IS NOT FALSE AND within0 + within1 < {needed}"
     return (
         weights.selectExpr("query", "offset", *columns)
+        .where("room >= 0")
         .join(queries.hint("merge"), "query", "right")
         .selectExpr("*", lanes.each("weighting"))
         .selectExpr(
             *queries.drop("cases").columns,
             "weighting",
             "size(features) + offset AS radius",
-            f"{lanes.pick('cases')} AS cases",
+            f"{case_lanes.pick_at('cases', 'weighting')} AS cases",
             *within,
             f"coalesce({' + '.join(added)}, 0) AS added",
-            "next_offset",
+            "true AS is_last" if is_final else "is_last",
         )
         .selectExpr(
-            "* EXCEPT (added, next_offset)",
+            "* EXCEPT (added, is_last)",
             "within0 + within1 - added AS nearer",
-            f"if({is_open}, query, NULL) AS open_query",
+            f"if({is_open}, query * {_FIRST_RADII} + coalesce(radius + 1, 0), NULL) AS open_query",
             "added > 0 AS has_weight",
         )
         .where(f"cases > 0 AND (has_weight AND nearer < {needed} OR open_query IS NOT NULL)")
@@ -319,7 +377,8 @@ class _Subsets:
         """Like ``of``, for the subsets that lack at most so many features of a set of each size.
 
         The rows are partitioned by ``block``, which stands for a subset's last two features. These
-        are its rarest, so blocks are small, and many subsets of a set have them in common.
+        are its rarest, so blocks are small, and many subsets of a set have them in common. A task
+        takes one block after the other, which keeps its look-ups in the processor's cache.
         """
         parts: dict[tuple[int, ...], list[tuple[int, ...]]] = {}
         for size in _SIZES:
@@ -344,6 +403,7 @@ class _Subsets:
             )
             .withColumnsRenamed(dict(zip(self.key, whole)))
             .repartition(tasks, "block")
+            .sortWithinPartitions("block")
         )
         ranks = [
             f"shiftright({whole[part]}, {place * self._bits}) & {2**self._bits - 1}L"
