@@ -15,12 +15,14 @@ from locusflow.functions.conditions import any_of
 from locusflow.functions.hashing import HASH_BITS, seeded_hash
 from locusflow.operators.partitions import partitions_for
 from locusflow.operators.ranking import number_rows
-from locusflow.storage.scratch import stage
+from locusflow.storage.scratch import LISTS_IN_MEMORY_OPTION, stage
 
 MAX_CUTOFF_CANDIDATES = 10_000
 _BITS_PER_PASS = 10
 _DRAWS_PER_TASK = 500_000
 _SAMPLES_PER_TASK = 700_000
+# Draws hit their counters at random, which is much faster while these fit the processor's cache.
+_SAMPLES_IN_CACHE = 60_000
 # A resample picks a given sample 256 times with a probability below 1 / 256!, whatever its size.
 _COUNT_BITS = 8
 _COUNTS_PER_WORD = 7
@@ -111,7 +113,9 @@ def bootstrap_draws(samples: DataFrame, resamples: int, seed: int) -> DataFrame:
     numbered = number_rows(samples, ["cellid"], "_number")
     size = max(numbered.count(), 1)
 
-    buckets = partitions_for(spark, size, min(_SAMPLES_PER_TASK, (2**31 - 1) // resamples))
+    tasks = partitions_for(spark, size, min(_SAMPLES_PER_TASK, (2**31 - 1) // resamples))
+    unsorted = int(spark.conf.get(LISTS_IN_MEMORY_OPTION)) - 1
+    buckets = max(tasks, min(partitions_for(spark, size, _SAMPLES_IN_CACHE), unsorted))
     places = [divmod(lane, _COUNTS_PER_WORD) for lane in range(resamples)]
     words = [f"_counts{word}" for word in range(places[-1][0] + 1)]
     counts = (
@@ -131,8 +135,8 @@ def bootstrap_draws(samples: DataFrame, resamples: int, seed: int) -> DataFrame:
         f"int(shiftright(coalesce({words[word]}, 0), {place * _COUNT_BITS}) & {2**_COUNT_BITS - 1})"
         for word, place in places
     )
-    joined = numbered.repartition(buckets, "_number").join(
-        counts.repartition(buckets, "_number").hint("shuffle_hash"), "_number", "left"
+    joined = numbered.repartition(tasks, "_number").join(
+        counts.repartition(tasks, "_number").hint("shuffle_hash"), "_number", "left"
     )
     return joined.withColumn("draws", F.expr(f"array({draws})")).drop("_number", *words)
 

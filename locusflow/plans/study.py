@@ -23,7 +23,7 @@ from locusflow.operators.frequencies import carrier_frequencies, top_alleles
 from locusflow.operators.patterns import count_patterns, count_resampled_patterns
 from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.tables import read_table
-from locusflow.storage.scratch import stage
+from locusflow.storage.scratch import resampling_settings, stage
 
 _MAX_STEPS_AT_ONCE = 10
 
@@ -128,7 +128,9 @@ class Study:
     def knn_outcomes(self) -> DataFrame:
         """How the neighbours vote for every k, in all resamples and on both sides of the split."""
         neighbours = self.neighbours(self.settings.neighbour_counts)
-        return neighbours.outcomes(self.stored_features, self.bootstrap, self.settings.resamples)
+        encoded = self.stored_features
+        with resampling_settings(self.spark):
+            return neighbours.outcomes(encoded, self.bootstrap, self.settings.resamples)
 
     @cached_property
     def knn_curve(self) -> DataFrame:

@@ -24,6 +24,13 @@ _LEAN_OPTIONS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }
 _BUCKET_OPTIONS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# A task that collects this many lists at once sorts its rows instead.
+LISTS_IN_MEMORY_OPTION = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+_RESAMPLING_OPTIONS = {
+    LISTS_IN_MEMORY_OPTION: "1024",
+    # A column per resample makes for long methods, which the JVM would only interpret.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 _own_folders: dict[str, str] = {}
 _changing_options = Lock()
@@ -96,6 +103,11 @@ def joining_in_place(spark: SparkSession) -> AbstractContextManager[None]:
     return _options_set(spark, _BUCKET_OPTIONS)
 
 
+def resampling_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let draws be dealt into many buckets without a sort, and keep steps on wide rows compiled."""
+    return _options_set(spark, _RESAMPLING_OPTIONS)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Keep]:
     """A function like ``stage`` whose tables are removed when the block ends.
