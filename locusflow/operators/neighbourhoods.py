@@ -110,7 +110,8 @@ def search_shells(
     weights = SubsetIndex(training, lanes, vocabulary_size, tasks).weights(remaining, max(enough))
     asked = remaining.repartition(tasks, "query")
     shells = _unpack(weights, lanes, asked, lanes, enough, is_final=True)
-    far = stage(condense(shells.where("radius >= first_radius").drop("first_radius")))
+    with joining_in_place(queries.sparkSession):
+        far = stage(condense(shells.where("radius >= first_radius").drop("first_radius")))
     return near.unionByName(far).drop("open_query")
 
 
@@ -165,8 +166,9 @@ class SubsetIndex:
 
     Subsets of up to two features are few, but each is common to very many patterns. They are stored
     as a table in which queries look them up. Larger ones are many, and each is rare, so they meet
-    the queries in a shuffle. Triples count as common if even all possible ones could be broadcast,
-    which halves the rows that are shuffled.
+    the queries in a shuffle, in blocks that sum each query's matches before they pass them on.
+    Triples count as common if even all possible ones could be broadcast, which halves the rows that
+    are shuffled.
     """
 
     def __init__(self, training: DataFrame, lanes: Lanes, vocabulary_size: int, tasks: int) -> None:
@@ -192,7 +194,10 @@ class SubsetIndex:
         self._common = stage(common)
 
     def weights(self, queries: DataFrame, enough: int) -> DataFrame:
-        """The weights per ``query`` and ``offset``, at least until they add up to ``enough``."""
+        """The weights per ``query`` and ``offset``, at least until they add up to ``enough``.
+
+        Of the weights nearer than a query's ``first_radius``, only the sum is meaningful.
+        """
         return _include_and_exclude(self._matches(self._with_reach(queries, enough)), self._words)
 
     def _join_common(self, rows: DataFrame, common: DataFrame) -> DataFrame:
@@ -209,7 +214,8 @@ class SubsetIndex:
         probes = self._subsets.of(queries.selectExpr("query", "features"), _SIZES[:4])
         reach = F.expr(f"least(min(bound), {_MAX_SIZE}) AS reach")
         reaches = look_up(probes, bounds, key).groupBy("query").agg(reach)
-        asked = queries.selectExpr("query", "features", self._needs)
+        known = "int(first_radius - 1 - size(features)) AS known"
+        asked = queries.selectExpr("query", "features", known, self._needs)
         return stage(asked.join(reaches, "query"))
 
     def _holders(self, probes: DataFrame) -> DataFrame:
@@ -219,27 +225,36 @@ class SubsetIndex:
         holders = self._subsets.of(self._sized, self._rare_sizes)
         return possibly_matching(holders, probes.selectExpr(*self._subsets.key, sizes))
 
-    def _matches(self, asked: DataFrame) -> DataFrame:
-        """The rows of the index for all subsets of the queries, as far as they are in reach."""
-        key, values = self._subsets.key, ["size", *self._words]
-        probes = self._subsets.of(asked, self._rare_sizes).where("subset_size + reach >= 0")
+    def _rare_matches(self, asked: DataFrame) -> DataFrame:
+        """The rows of the index for the rare subsets of the queries, or sums in their place."""
+        subsets, key = self._subsets, self._subsets.key
+        probes = subsets.of(asked, self._rare_sizes).where("subset_size + reach >= 0")
         holders = self._holders(probes)
         if self._may_be_hot:
-            rare = look_up(probes, stage(_sum(holders, self._words, *key, "size")), key)
-        else:
-            # No rare subset can be a hot key, whatever the data, so one shuffle serves sum and
-            # join.
-            index = _sum(holders.repartition(self._tasks, *key), self._words, *key, "size")
-            rare = probes.repartition(self._tasks, *key).hint("shuffle_hash").join(index, key)
+            index = stage(_sum(holders, self._words, *key, "size"))
+            return look_up(probes, index, key).where(_IN_REACH)
+
+        # No rare subset can be a hot key, whatever the data, so one shuffle serves sum and join.
+        blocks = holders.withColumn("block", subsets.block).repartition(self._tasks, "block")
+        index = _sum(blocks, self._words, "block", *key, "size")
+        spare = [size - self._rare_sizes[0] for size in _SIZES]
+        probes = subsets.in_blocks(asked, spare, self._tasks).where("subset_size + reach >= 0")
+        matches = probes.join(index.hint("shuffle_hash"), ["block", *key]).where(_IN_REACH)
+        sums = _include_and_exclude(matches, self._words, "block", "reach", "needs", least="known")
+        # A match of the empty subset counts once, at the offset that is its size.
+        return sums.withColumns({"subset_size": F.lit(0), "size": F.col("offset")})
 
+    def _matches(self, asked: DataFrame) -> DataFrame:
+        """The rows of the index for all subsets of the queries, as far as they are in reach."""
+        key, values = self._subsets.key, ["size", *self._words]
         # Each query's rare matches are gathered in one partition along with the query itself. Only
         # then is it expanded to its common subsets, whose weights thus never pass through a
         # shuffle.
         sizes = ("subset_size AS rare_subset_size", "size AS rare_size")
         gathered = (
-            rare.where(_IN_REACH)
+            self._rare_matches(asked)
             .selectExpr("query", "reach", *sizes, *_where_needed(self._words, "rare_"))
-            .unionByName(asked, allowMissingColumns=True)
+            .unionByName(asked.select("query", "reach", "features"), allowMissingColumns=True)
             .repartition(self._tasks, "query")
         )
         expanded = self._subsets.of(gathered, self._common_sizes, keep_others=True)
@@ -277,8 +292,13 @@ def _where_needed(words: list[str], prefix: str = "") -> list[str]:
     return [f"if((needs & {bit}L) = 0, 0L, {w}) AS {prefix}{w}" for w, bit in zip(words, bits)]
 
 
-def _include_and_exclude(matches: DataFrame, words: list[str], *groups: str) -> DataFrame:
-    """Turn the superset weights of each query's subsets into its weights per ``offset``."""
+def _include_and_exclude(
+    matches: DataFrame, words: list[str], *groups: str, least: str = f"-{_MAX_SIZE}"
+) -> DataFrame:
+    """Turn the superset weights of each query's subsets into its weights per ``offset``.
+
+    Smaller offsets than ``least`` count as that one.
+    """
     # By the size of a subset and by how much less the overlap can be and still be in reach.
     factors = [
         [[(-1) ** less * comb(j, less) for less in range(min(j, most) + 1)] for most in _SIZES]
@@ -287,7 +307,7 @@ def _include_and_exclude(matches: DataFrame, words: list[str], *groups: str) ->
     table = _constant(factors, "array<array<array<long>>>")
     own = table[F.col("subset_size")][F.expr("shiftright(reach - size, 1) + subset_size")]
     terms = matches.select("*", F.posexplode_outer(own).alias("less", "factor")).withColumn(
-        "offset", F.expr("size - 2 * (subset_size - less)")
+        "offset", F.expr(f"greatest(size - 2 * (subset_size - less), {least})")
     )
     return _sum(terms, words, *groups, "query", "offset", factor="factor * ")
 
@@ -362,6 +382,20 @@ class _Subsets:
     def key(self) -> list[str]:
         return [f"subset{part}" for part in range(-(-_MAX_SIZE // (_KEY_BITS // self._bits)))]
 
+    @property
+    def block(self) -> Column:
+        """The ``block`` of ``in_blocks``, from the key of a subset of two or more features."""
+
+        def rank(position: str) -> str:
+            parts = len(self.key)
+            cases = " ".join(f"WHEN {part} THEN {name}" for part, name in enumerate(self.key))
+            word = self.key[0] if parts == 1 else f"CASE {position} % {parts} {cases} END"
+            shift = position if parts == 1 else f"int({position} DIV {parts})"
+            return f"(shiftright({word}, {shift} * {self._bits}) & {2**self._bits - 1}L)"
+
+        i, j = rank("(subset_size - 2)"), rank("(subset_size - 1)")
+        return F.expr(f"coalesce(({i} << {self._bits}) | {j}, 0)")
+
     def of(self, patterns: DataFrame, sizes: Sequence[int], keep_others: bool = False) -> DataFrame:
         """Replace ``features`` by one row per subset of these sizes, with its ``subset_size``.
 
