@@ -6,7 +6,7 @@ read off a histogram of distances, so all values of k cost the same as one.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.descent import class_of
@@ -15,9 +15,12 @@ from locusflow.functions.literals import array_literal, local_table
 from locusflow.operators.evaluation import agreement, mark_best, split_slices, with_accuracy
 from locusflow.operators.joins import look_up
 from locusflow.operators.neighbourhoods import search_shells
+from locusflow.operators.partitions import frequent_hashes, partitions_for
 from locusflow.operators.patterns import LABELS, single_lane
 from locusflow.storage.scratch import stage
 
+_SAMPLES_PER_TASK = 250_000
+
 
 class NeighbourClassifier:
     """Votes among the k nearest training samples, for each of several values of k."""
@@ -84,20 +87,7 @@ class NeighbourClassifier:
         total, n_test = encoded.agg(*map(F.count_if, split_slices().values())).first()
         lanes = Lanes(resamples + 2, max(total, n_test))
         weights, cases = lanes.words("weights"), lanes.words("cases")
-
-        def packed(samples: DataFrame, *counters: list[str]) -> DataFrame:
-            words = [word for own in counters for word in lanes.pack(own)]
-            named = (f"{word} AS {name}" for word, name in zip(words, weights + cases))
-            return samples.selectExpr("features", "label", *named)
-
-        draws, nothing = [f"draws[{i}]" for i in range(resamples)], ["0"] * (resamples + 1)
-        left_out = [f"{count} = 0" for count in draws]
-        patterns = _numbered(
-            packed(drawn, [*draws, "1", "1"], [*left_out, "1", "0"])
-            .union(packed(encoded.where("is_test"), [*nothing, "0"], [*nothing, "1"]))
-            .groupBy("features", "label")
-            .agg(*(F.expr(f"sum({word}) AS {word}") for word in weights + cases))
-        )
+        patterns = _resampled_patterns(encoded, drawn, lanes, total + n_test)
         by_label = (
             f"if(label = {y}, {word}, 0) AS {name}"
             for y in LABELS
@@ -172,5 +162,45 @@ def accuracy_of_k(outcomes: DataFrame, k: int) -> DataFrame:
     return with_accuracy(counts.fillna(0))
 
 
+def _resampled_patterns(encoded: DataFrame, drawn: DataFrame, lanes: Lanes, size: int) -> DataFrame:
+    """A numbered row per pattern and label, with its words of ``weights`` and ``cases``.
+
+    Most patterns are rare, so summing before the shuffle would merge little, and would send rows
+    that widen with the training set. The samples travel with their bare draws instead. A frequent
+    pattern is summed in pieces first, so that it overloads no task.
+    """
+    resamples, words = lanes.count - 2, lanes.words("weights") + lanes.words("cases")
+    # The upper half of a count's byte is nearly always 0, and zeros cost a shuffle very little.
+    halves = Lanes(2 * resamples, 15)
+    sent = halves.words("halves")
+    cut = [f"draws[{i}] {half}" for half in ("& 15", ">> 4") for i in range(resamples)]
+    tasks = partitions_for(encoded.sparkSession, size, _SAMPLES_PER_TASK)
+    is_frequent = F.xxhash64("features").isin(frequent_hashes(encoded, "features", size))
+
+    def narrow(samples: DataFrame, counters: list[str], spread_by: str) -> DataFrame:
+        piece = F.when(is_frequent, F.pmod(F.hash(spread_by), F.lit(tasks))).alias("piece")
+        packed = (F.expr(word).alias(name) for word, name in zip(halves.pack(counters), sent))
+        return samples.select("features", "label", piece, "is_test", *packed)
+
+    def sums(terms: Sequence[str]) -> list[Column]:
+        return [F.expr(f"sum({term}) AS {word}") for term, word in zip(terms, words)]
+
+    parts = halves.unpack(sent)
+    draws = [f"{low} + ({high} << 4)" for low, high in zip(parts, parts[resamples:])]
+    left_out = [f"NOT is_test AND {count} = 0" for count in draws]
+    weights = lanes.pack([*draws, "NOT is_test", "NOT is_test"])
+    cases = lanes.pack([*left_out, "NOT is_test", "is_test"])
+    pieces = _numbered(
+        narrow(drawn.withColumn("is_test", F.lit(False)), cut, "draws")
+        .union(narrow(encoded.where("is_test"), ["0"] * halves.count, "cellid"))
+        .repartition(tasks, "features", "label", "piece")
+        .groupBy("features", "label", "piece")
+        .agg(*sums(weights + cases))
+    )
+    frequent = pieces.where("piece IS NOT NULL").groupBy("features", "label")
+    merged = stage(frequent.agg(*sums(words), F.min("query").alias("query")))
+    return pieces.where("piece IS NULL").drop("piece").unionByName(merged)
+
+
 def _numbered(queries: DataFrame) -> DataFrame:
     return stage(queries.withColumn("query", F.monotonically_increasing_id()))

@@ -14,6 +14,13 @@ def partitions_for(spark: SparkSession, load: int, most_per_task: int) -> int:
     return cores * max(-(-load // (cores * most_per_task)), 1)
 
 
+def frequent_hashes(stored: DataFrame, key: str, size: int) -> list[int]:
+    """The ``xxhash64`` of the keys that fill about a thousandth of a sample of ``size`` rows."""
+    sample = stored.sample(_SAMPLED_ROWS / max(size, _SAMPLED_ROWS), seed=0)
+    counts = sample.groupBy(F.xxhash64(key)).count()
+    return [value for value, _ in counts.where(F.col("count") >= _FREQUENT_IN_SAMPLE).collect()]
+
+
 def distinct_rows(stored: DataFrame, key: str) -> DataFrame:
     """The distinct rows of a stored table in which ``key`` tells most rows apart.
 
@@ -23,9 +30,7 @@ def distinct_rows(stored: DataFrame, key: str) -> DataFrame:
     and has no influence on the result.
     """
     size, hashed = stored.count(), F.xxhash64(key)
-    sample = stored.sample(_SAMPLED_ROWS / max(size, _SAMPLED_ROWS), seed=0)
-    frequent = sample.groupBy(hashed).count().where(F.col("count") >= _FREQUENT_IN_SAMPLE)
-    hashes = [value for value, _ in frequent.collect()]
+    hashes = frequent_hashes(stored, key, size)
     tasks = partitions_for(stored.sparkSession, size, _DISTINCT_ROWS_PER_TASK)
     others = stored.where(~hashed.isin(hashes)).repartition(tasks, *stored.columns).distinct()
     return others.union(stored.where(hashed.isin(hashes)).distinct()) if hashes else others
