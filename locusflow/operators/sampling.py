@@ -8,7 +8,7 @@ import math
 from collections import Counter
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.functions.conditions import any_of
@@ -23,6 +23,7 @@ _DRAWS_PER_TASK = 500_000
 _SAMPLES_PER_TASK = 700_000
 # Draws hit their counters at random, which is much faster while these fit the processor's cache.
 _SAMPLES_IN_CACHE = 60_000
+_PLACES_IN_A_SHORT = 2**16
 # A resample picks a given sample 256 times with a probability below 1 / 256!, whatever its size.
 _COUNT_BITS = 8
 _COUNTS_PER_WORD = 7
@@ -113,58 +114,67 @@ def bootstrap_draws(samples: DataFrame, resamples: int, seed: int) -> DataFrame:
     numbered = number_rows(samples, ["cellid"], "_number")
     size = max(numbered.count(), 1)
 
-    tasks = partitions_for(spark, size, min(_SAMPLES_PER_TASK, (2**31 - 1) // resamples))
+    tasks = partitions_for(spark, size, _SAMPLES_PER_TASK)
     unsorted = int(spark.conf.get(LISTS_IN_MEMORY_OPTION)) - 1
     buckets = max(tasks, min(partitions_for(spark, size, _SAMPLES_IN_CACHE), unsorted))
     places = [divmod(lane, _COUNTS_PER_WORD) for lane in range(resamples)]
     words = [f"_counts{word}" for word in range(places[-1][0] + 1)]
     counts = (
         _draws_by_bucket(spark, size, resamples, seed, buckets)
-        .selectExpr("bucket", "explode(codes) AS code")
         .selectExpr(
-            "bucket",
-            f"code DIV {resamples} AS place",
-            f"code % {resamples} DIV {_COUNTS_PER_WORD} AS word",
-            f"1L << (code % {resamples} % {_COUNTS_PER_WORD} * {_COUNT_BITS}) AS one",
+            "_bucket",
+            f"lane DIV {_COUNTS_PER_WORD} AS word",
+            f"1L << (lane % {_COUNTS_PER_WORD} * {_COUNT_BITS}) AS one",
+            "explode(places) AS _place",
         )
-        .groupBy("bucket", "place")
+        .groupBy("_bucket", "_place")
         .agg(*(F.expr(f"sum(if(word = {i}, one, 0)) AS {name}") for i, name in enumerate(words)))
-        .selectExpr(f"place * {buckets} + bucket + 1 AS _number", *words)
     )
     draws = ", ".join(
         f"int(shiftright(coalesce({words[word]}, 0), {place * _COUNT_BITS}) & {2**_COUNT_BITS - 1})"
         for word, place in places
     )
-    joined = numbered.repartition(tasks, "_number").join(
-        counts.repartition(tasks, "_number").hint("shuffle_hash"), "_number", "left"
-    )
-    return joined.withColumn("draws", F.expr(f"array({draws})")).drop("_number", *words)
+    # The samples go to the buckets in which their draws are counted, so the counts stay in place.
+    seats = _seats("(_number - 1)", size, buckets)
+    seated = numbered.withColumns(seats).drop("_number").repartitionById(buckets, "_bucket")
+    joined = seated.join(counts.hint("shuffle_hash"), list(seats), "left")
+    return joined.withColumn("draws", F.expr(f"array({draws})")).drop(*seats, *words)
+
+
+def _seats(number: str, size: int, buckets: int) -> dict[str, Column]:
+    """The ``_bucket`` that a sample's number from 0 is dealt into, and its ``_place`` there."""
+    kind = "smallint" if size <= buckets * _PLACES_IN_A_SHORT else "int"
+    # A join would test a nullable key ahead of it, and so compute every draw twice.
+    return {
+        "_bucket": F.expr(f"coalesce(int({number} % {buckets}), 0)"),
+        "_place": F.expr(f"{kind}({number} DIV {buckets} - {_PLACES_IN_A_SHORT // 2})"),
+    }
 
 
 def _draws_by_bucket(
     spark: SparkSession, size: int, resamples: int, seed: int, buckets: int
 ) -> DataFrame:
-    """All draws, partitioned by the ``bucket`` into which the sample that they pick is dealt.
+    """All draws, partitioned by the ``_bucket`` into which the sample that they pick is dealt.
 
-    Each task sends a bucket one array of ``codes``, which name a sample's place in the bucket and
-    the resample. A draw so takes four bytes of the shuffle, and not a row of its own.
+    Each task draws for one resample, its ``lane``, and sends a bucket one array of ``places``.
+    A draw so takes two bytes of the shuffle, or four in a large bucket, and not a row of its own.
     """
-    tasks = partitions_for(spark, size * resamples, _DRAWS_PER_TASK)
-    per_task = -(-size // tasks)
-    first, last = f"id * {per_task} + 1", f"least((id + 1) * {per_task}, {size})"
+    parts = -(-size // _DRAWS_PER_TASK)
+    tasks, per_task = parts * resamples, -(-size // parts)
+    part, lane = f"id DIV {resamples}", f"int(id % {resamples})"
+    first, last = f"{part} * {per_task} + 1", f"least(({part} + 1) * {per_task}, {size})"
     draws = (
         spark.range(tasks, numPartitions=tasks)
         .where(f"{first} <= {size}")
-        .selectExpr("id", f"explode(CAST(sequence({first}, {last}) AS array<string>)) AS draw")
-        .selectExpr(
-            "*", f"posexplode(CAST(sequence(1, {resamples}) AS array<string>)) AS (lane, resample)"
-        )
+        .selectExpr("id", f"explode(sequence({first}, {last})) AS draw")
     )
-    drawn = seeded_hash(seed, "boot", "resample", "draw") % size
+    drawn = seeded_hash(seed, "boot", F.expr(f"{lane} + 1"), "draw") % size
     # A range is partitioned by its ids already, so each task gathers its arrays without a shuffle.
     return (
-        draws.select("id", "lane", drawn.alias("drawn"))
-        .groupBy("id", F.expr(f"int(drawn % {buckets}) AS bucket"))
-        .agg(F.expr(f"collect_list(int(drawn DIV {buckets} * {resamples} + lane)) AS codes"))
-        .repartitionById(buckets, "bucket")
+        draws.select("id", drawn.alias("drawn"))
+        .withColumns(_seats("drawn", size, buckets))
+        .groupBy("id", "_bucket")
+        .agg(F.collect_list("_place").alias("places"))
+        .selectExpr("_bucket", f"{lane} AS lane", "places")
+        .repartitionById(buckets, "_bucket")
     )

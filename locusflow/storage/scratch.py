@@ -27,7 +27,7 @@ _BUCKET_OPTIONS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 # A task that collects this many lists at once sorts its rows instead.
 LISTS_IN_MEMORY_OPTION = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 _RESAMPLING_OPTIONS = {
-    LISTS_IN_MEMORY_OPTION: "1024",
+    LISTS_IN_MEMORY_OPTION: "4096",
     # A column per resample makes for long methods, which the JVM would only interpret.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
