@@ -7,6 +7,7 @@ from dataclasses import dataclass
 # whole word must not overflow, and this leaves room for partial sums of 1,024 times its result.
 _WORD_BITS = 53
 HEADROOM = 2 ** (63 - _WORD_BITS)
+_LOW_BITS = 3
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,15 @@ class Lanes:
     def _per_word(self) -> int:
         return _WORD_BITS // self._bits
 
+    @property
+    def _lows_per_lane(self) -> int:
+        return max(self._bits // _LOW_BITS, 1)
+
+    @property
+    def _low_mask(self) -> int:
+        low = 2 ** min(_LOW_BITS, self._bits) - 1
+        return sum(low << place * self._bits for place in range(self._per_word))
+
     def words(self, prefix: str) -> list[str]:
         """A column name for each word."""
         return [f"{prefix}_{start}" for start in range(0, self.count, self._per_word)]
@@ -41,6 +51,24 @@ class Lanes:
         """The counters in these words."""
         return [self._cut(words[word], shift) for word, shift in self._places()]
 
+    def squeeze(self, words: Sequence[str]) -> list[str]:
+        """The same bits in other words: the lowest of all counters side by side, then the rest.
+
+        Small counters leave the rest at 0, and a run of zeros costs a shuffle very little.
+        """
+        step, low = self._lows_per_lane, self._low_mask
+        moved = [f"(({word} & {low}L) << {i % step * _LOW_BITS})" for i, word in enumerate(words)]
+        lows = [" | ".join(moved[start : start + step]) for start in range(0, len(words), step)]
+        return [*lows, *(f"{word} & {~low}L" for word in words)]
+
+    def unsqueeze(self, squeezed: Sequence[str]) -> list[str]:
+        """The words that were given to ``squeeze``."""
+        step, low = self._lows_per_lane, self._low_mask
+        return [
+            f"{rest} | (shiftright({squeezed[i // step]}, {i % step * _LOW_BITS}) & {low}L)"
+            for i, rest in enumerate(squeezed[-len(self.words("")) :])
+        ]
+
     def each(self, lane: str) -> str:
         """A generator of one row per counter, numbered in the column ``lane``, for ``pick``."""
         rows = ", ".join(f"{number, *place}" for number, place in enumerate(self._places()))

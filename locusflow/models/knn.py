@@ -16,7 +16,7 @@ from locusflow.operators.evaluation import agreement, mark_best, split_slices, w
 from locusflow.operators.joins import look_up
 from locusflow.operators.neighbourhoods import search_shells
 from locusflow.operators.partitions import frequent_hashes, partitions_for
-from locusflow.operators.patterns import LABELS, single_lane
+from locusflow.operators.patterns import LABELS, PatternCode, single_lane
 from locusflow.storage.scratch import stage
 
 _SAMPLES_PER_TASK = 250_000
@@ -87,7 +87,8 @@ class NeighbourClassifier:
         total, n_test = encoded.agg(*map(F.count_if, split_slices().values())).first()
         lanes = Lanes(resamples + 2, max(total, n_test))
         weights, cases = lanes.words("weights"), lanes.words("cases")
-        patterns = _resampled_patterns(encoded, drawn, lanes, total + n_test)
+        code = PatternCode(self.vocabulary_size)
+        patterns = _resampled_patterns(encoded, drawn, lanes, total + n_test, code)
         by_label = (
             f"if(label = {y}, {word}, 0) AS {name}"
             for y in LABELS
@@ -162,7 +163,9 @@ def accuracy_of_k(outcomes: DataFrame, k: int) -> DataFrame:
     return with_accuracy(counts.fillna(0))
 
 
-def _resampled_patterns(encoded: DataFrame, drawn: DataFrame, lanes: Lanes, size: int) -> DataFrame:
+def _resampled_patterns(
+    encoded: DataFrame, drawn: DataFrame, lanes: Lanes, size: int, code: PatternCode = PatternCode()
+) -> DataFrame:
     """A numbered row per pattern and label, with its words of ``weights`` and ``cases``.
 
     Most patterns are rare, so summing before the shuffle would merge little, and would send rows
@@ -180,7 +183,7 @@ def _resampled_patterns(encoded: DataFrame, drawn: DataFrame, lanes: Lanes, size
     def narrow(samples: DataFrame, counters: list[str], spread_by: str) -> DataFrame:
         piece = F.when(is_frequent, F.pmod(F.hash(spread_by), F.lit(tasks))).alias("piece")
         packed = (F.expr(word).alias(name) for word, name in zip(halves.pack(counters), sent))
-        return samples.select("features", "label", piece, "is_test", *packed)
+        return code.pack(samples.select("features", "label", piece, "is_test", *packed))
 
     def sums(terms: Sequence[str]) -> list[Column]:
         return [F.expr(f"sum({term}) AS {word}") for term, word in zip(terms, words)]
@@ -190,13 +193,15 @@ def _resampled_patterns(encoded: DataFrame, drawn: DataFrame, lanes: Lanes, size
     left_out = [f"NOT is_test AND {count} = 0" for count in draws]
     weights = lanes.pack([*draws, "NOT is_test", "NOT is_test"])
     cases = lanes.pack([*left_out, "NOT is_test", "is_test"])
-    pieces = _numbered(
+    summed = (
         narrow(drawn.withColumn("is_test", F.lit(False)), cut, "draws")
         .union(narrow(encoded.where("is_test"), ["0"] * halves.count, "cellid"))
-        .repartition(tasks, "features", "label", "piece")
-        .groupBy("features", "label", "piece")
+        .select("piece", "is_test", *code.columns, *sent)
+        .repartition(tasks, *code.columns, "piece")
+        .groupBy(*code.columns, "piece")
         .agg(*sums(weights + cases))
     )
+    pieces = _numbered(code.unpack(summed))
     frequent = pieces.where("piece IS NOT NULL").groupBy("features", "label")
     merged = stage(frequent.agg(*sums(words), F.min("query").alias("query")))
     return pieces.where("piece IS NULL").drop("piece").unionByName(merged)

@@ -48,6 +48,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def broadcast_heaviest(table: DataFrame, weight: str) -> DataFrame:
+    """Store a bounded number of a narrow table's heaviest rows, and mark them for broadcast."""
+    return F.broadcast(stage(table.orderBy(F.desc(weight)).limit(_MAX_FREQUENT_KEYS)))
+
+
 def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in the stored table ``keys``. They are not shuffled if it is small."""
     return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")

@@ -17,7 +17,8 @@ enough, nothing farther can matter, and that *reach* spares about half of all te
 
 The more training samples there are, the nearer are a query's neighbours. So a search first looks
 no farther than a distance of two, which takes few subsets. Only the queries that it leaves *open*
-go on to all subsets, and only the subsets that they ask for are indexed.
+go on to all subsets, and only the subsets that they ask for are indexed. A query next to frequent
+patterns is known beforehand to have enough weight even nearer, and looks only that far.
 
 Little of all weight lies that near to a query, so the near search counts in lanes of a fixed small
 width, and its rows do not widen as the training set grows. One more word, the *ceiling*, tells when
@@ -35,7 +36,12 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.barriers import compute_once
 from locusflow.functions.lanes import HEADROOM, Lanes
-from locusflow.operators.joins import broadcast_limit, look_up, possibly_matching
+from locusflow.operators.joins import (
+    broadcast_heaviest,
+    broadcast_limit,
+    look_up,
+    possibly_matching,
+)
 from locusflow.operators.partitions import partitions_for
 from locusflow.operators.patterns import LABELS
 from locusflow.schema import SLOTS
@@ -95,9 +101,10 @@ def search_shells(
 
     narrow = _near_lanes(lanes, vocabulary_size)
     tasks = tasks_for(narrow)
-    weights = _near_weights(training, queries, lanes, narrow, _Subsets(vocabulary_size), tasks)
-    asked = queries.repartition(tasks, "query")
-    shells = _unpack(weights, narrow, asked, lanes, enough, is_final=False)
+    subsets = _Subsets(vocabulary_size)
+    asked = _with_near_reach(training, queries, lanes, subsets, max(enough))
+    weights = _near_weights(training, asked, lanes, narrow, subsets, tasks)
+    shells = _unpack(weights, narrow, queries, lanes, enough, tasks, is_final=False)
     with joining_in_place(queries.sparkSession):
         near = stage(condense(shells))
 
@@ -108,8 +115,7 @@ def search_shells(
         return near.drop("open_query")
     remaining, tasks = stage(queries.join(open_ids.distinct(), "query")), tasks_for(lanes)
     weights = SubsetIndex(training, lanes, vocabulary_size, tasks).weights(remaining, max(enough))
-    asked = remaining.repartition(tasks, "query")
-    shells = _unpack(weights, lanes, asked, lanes, enough, is_final=True)
+    shells = _unpack(weights, lanes, remaining, lanes, enough, tasks, is_final=True)
     with joining_in_place(queries.sparkSession):
         far = stage(condense(shells.where("radius >= first_radius").drop("first_radius")))
     return near.unionByName(far).drop("open_query")
@@ -134,6 +140,32 @@ def _repacked(training: DataFrame, lanes: Lanes, narrow: Lanes) -> DataFrame:
     return training.selectExpr("features", *(f"{sql} AS {name}" for name, sql in columns.items()))
 
 
+def _with_near_reach(
+    training: DataFrame, queries: DataFrame, lanes: Lanes, subsets: "_Subsets", enough: int
+) -> DataFrame:
+    """Add ``reach``, which is short for a query whose own or next smaller sets weigh ``enough``.
+
+    The heaviest patterns are broadcast for this. Leaving out the others can only lengthen a reach.
+    """
+    # A filter on all the words would take Spark's optimizer exponential time.
+    weighed = compute_once(training, {"weight": F.expr(_least_weight(lanes))})
+    keyed = weighed.selectExpr(*subsets.key_without(None), "weight")
+    candidates = keyed.where(f"weight * {_MAX_SIZE + 1} >= {enough}")
+    heavy = broadcast_heaviest(_sum(candidates, ["weight"], *subsets.key), "weight")
+
+    asked, weights = queries, []
+    for position in (None, *_POSITIONS):
+        name = f"weight{len(weights)}"
+        keyed = asked.selectExpr(*queries.columns, *weights, *subsets.key_without(position))
+        asked = keyed.join(heavy.toDF(*subsets.key, name), subsets.key, "left")
+        weights.append(name)
+    own, *others = (f"coalesce({name}, 0)" for name in weights)
+    smaller = " + ".join(f"if(size(features) > {i}, {w}, 0)" for i, w in enumerate(others))
+    radius = f"CASE WHEN {own} >= {enough} THEN 0 WHEN {own} + {smaller} >= {enough} THEN 1 END"
+    reach = F.expr(f"coalesce({radius}, {_NEAR_RADIUS}) - size(features)")
+    return compute_once(asked, {"reach": reach}).select(*queries.columns, "reach")
+
+
 def _near_weights(
     training: DataFrame,
     queries: DataFrame,
@@ -142,7 +174,7 @@ def _near_weights(
     subsets: "_Subsets",
     tasks: int,
 ) -> DataFrame:
-    """The ``narrow`` weights and their ceiling per ``query`` and ``offset``, up to the near radius.
+    """The ``narrow`` weights and their ceiling per ``query`` and ``offset``, up to its ``reach``.
 
     Patterns are shuffled into blocks and only there expanded to their subsets. A block sums its own
     index and its queries' matches, so neither of those passes through a shuffle.
@@ -150,11 +182,12 @@ def _near_weights(
     words = list(chain(*_label_words(narrow)))
     summed = [*words, "ceiling"]
     sized = _repacked(training, lanes, narrow).withColumn("size", F.size("features"))
-    holders = subsets.in_blocks(sized, [1] * len(_SIZES), tasks)
+    squeezed, restored = _squeezing(narrow)
+    sent = sized.selectExpr("features", "size", "ceiling", *squeezed)
+    holders = subsets.in_blocks(sent, [1] * len(_SIZES), tasks).selectExpr("*", *restored)
     index = _sum(holders, summed, "block", *subsets.key, "size")
-    reach = f"{_NEAR_RADIUS} - size(features) AS reach"
-    asked = queries.selectExpr("query", "features", reach, _needs(lanes, narrow))
-    probes = subsets.in_blocks(asked, _NEAR_RADII, tasks)
+    asked = queries.selectExpr("query", "features", "reach", _needs(lanes, narrow))
+    probes = subsets.in_blocks(asked, _NEAR_RADII, tasks, least_size="-reach")
     matches = probes.join(index.hint("shuffle_hash"), ["block", *subsets.key]).where(_IN_REACH)
     by_block = _include_and_exclude(matches, summed, "block", "needs")
     needed = by_block.selectExpr("query", "offset", *_where_needed(words), "ceiling")
@@ -189,8 +222,7 @@ class SubsetIndex:
         self._sized = training.selectExpr("features", "size(features) AS size", *self._words)
         holders = self._subsets.of(self._sized, self._common_sizes)
         common = _sum(holders, self._words, *self._subsets.key, "size", "subset_size")
-        totals = lanes.unpack([" + ".join(pair) for pair in zip(*_label_words(lanes))])
-        self._least_weight = f"array_min(array({', '.join(totals)}))"
+        self._least_weight = _least_weight(lanes)
         self._common = stage(common)
 
     def weights(self, queries: DataFrame, enough: int) -> DataFrame:
@@ -206,10 +238,16 @@ class SubsetIndex:
         return look_up(rows, common, self._subsets.key)
 
     def _with_reach(self, queries: DataFrame, enough: int) -> DataFrame:
-        """Take each query's reach from its common subsets, and from the sets of three features."""
+        """Take each query's reach from its common subsets, and from the triples of small sets.
+
+        That keeps the larger sets with a frequent triple out of reach, and out of the shuffle.
+        """
         key, is_ample = self._subsets.key, f"{self._least_weight} >= {enough}"
-        triples = self._subsets.of(self._sized.where(f"size = 3 AND {is_ample}"), [3])
-        ample = self._common.where(is_ample).unionByName(triples)
+        ample = self._common.where(is_ample)
+        if not self._has_triples:
+            holders = self._subsets.of(self._sized.where("size <= 4"), [3])
+            triples = _sum(holders, self._words, *key, "size", "subset_size")
+            ample = ample.unionByName(triples.where(is_ample))
         bounds = stage(ample.groupBy(key).agg(F.expr("min(size - 2 * subset_size) AS bound")))
         probes = self._subsets.of(queries.selectExpr("query", "features"), _SIZES[:4])
         reach = F.expr(f"least(min(bound), {_MAX_SIZE}) AS reach")
@@ -238,7 +276,7 @@ class SubsetIndex:
         blocks = holders.withColumn("block", subsets.block).repartition(self._tasks, "block")
         index = _sum(blocks, self._words, "block", *key, "size")
         spare = [size - self._rare_sizes[0] for size in _SIZES]
-        probes = subsets.in_blocks(asked, spare, self._tasks).where("subset_size + reach >= 0")
+        probes = subsets.in_blocks(asked, spare, self._tasks, least_size="-reach")
         matches = probes.join(index.hint("shuffle_hash"), ["block", *key]).where(_IN_REACH)
         sums = _include_and_exclude(matches, self._words, "block", "reach", "needs", least="known")
         # A match of the empty subset counts once, at the offset that is its size.
@@ -268,10 +306,26 @@ def _label_words(lanes: Lanes) -> list[list[str]]:
     return [lanes.words(f"weights{label}") for label in LABELS]
 
 
+def _least_weight(lanes: Lanes) -> str:
+    """SQL for the weight of both labels together, in the lane where it is smallest."""
+    totals = lanes.unpack([" + ".join(pair) for pair in zip(*_label_words(lanes))])
+    return f"array_min(array({', '.join(totals)}))"
+
+
 def _sum(rows: DataFrame, words: list[str], *groups: str, factor: str = "") -> DataFrame:
     return rows.groupBy(*groups).agg(*(F.expr(f"sum({factor}{w}) AS {w}") for w in words))
 
 
+def _squeezing(lanes: Lanes) -> tuple[list[str], list[str]]:
+    """SQL that squeezes the words of both labels for a shuffle, and SQL that restores them."""
+    squeezed, restored = [], []
+    for label, words in zip(LABELS, _label_words(lanes)):
+        sent = {f"sent{label}_{i}": sql for i, sql in enumerate(lanes.squeeze(words))}
+        squeezed += (f"{sql} AS {name}" for name, sql in sent.items())
+        restored += (f"{sql} AS {name}" for name, sql in zip(words, lanes.unsqueeze(list(sent))))
+    return squeezed, restored
+
+
 def _need_bits(words: list[str]) -> list[int]:
     """A bit for each word of one label. Where the bits run out, several words share one."""
     return [1 << position % _KEY_BITS for position in range(len(words) // len(LABELS))]
@@ -318,6 +372,7 @@ def _unpack(
     queries: DataFrame,
     case_lanes: Lanes,
     enough: Sequence[int],
+    tasks: int,
     is_final: bool,
 ) -> DataFrame:
     """Turn weights per offset into shells.
@@ -339,15 +394,17 @@ def _unpack(
         added.append(lanes.pick(f"added{label}"))
     needed = f"array({', '.join(map(str, enough))})[weighting]"
     is_open = "false" if is_final else f"is_last IS NOT FALSE AND within0 + within1 < {needed}"
+    # The features then pass through the shuffle only if they are wanted in the result.
+    asked = queries.withColumn("size", F.size("features")).repartition(tasks, "query")
     return (
         weights.selectExpr("query", "offset", *columns)
         .where("room >= 0")
-        .join(queries.hint("merge"), "query", "right")
+        .join(asked.hint("merge"), "query", "right")
         .selectExpr("*", lanes.each("weighting"))
         .selectExpr(
             *queries.drop("cases").columns,
             "weighting",
-            "size(features) + offset AS radius",
+            "size + offset AS radius",
             f"{case_lanes.pick_at('cases', 'weighting')} AS cases",
             *within,
             f"coalesce({' + '.join(added)}, 0) AS added",
@@ -396,6 +453,10 @@ class _Subsets:
         i, j = rank("(subset_size - 2)"), rank("(subset_size - 1)")
         return F.expr(f"coalesce(({i} << {self._bits}) | {j}, 0)")
 
+    def key_without(self, position: int | None) -> list[str]:
+        """SQL for the ``key`` of ``features``, less the one at this position if there is any."""
+        return self._keys(_RANKS, self._shifts([own for own in _POSITIONS if own != position]))
+
     def of(self, patterns: DataFrame, sizes: Sequence[int], keep_others: bool = False) -> DataFrame:
         """Replace ``features`` by one row per subset of these sizes, with its ``subset_size``.
 
@@ -407,12 +468,16 @@ class _Subsets:
         ]
         return self._expand(patterns, _RANKS, by_size, F.array_size("features"), keep_others)
 
-    def in_blocks(self, patterns: DataFrame, most_left_out: Sequence[int], tasks: int) -> DataFrame:
+    def in_blocks(
+        self, patterns: DataFrame, most_left_out: Sequence[int], tasks: int, least_size: str = "0"
+    ) -> DataFrame:
         """Like ``of``, for the subsets that lack at most so many features of a set of each size.
 
         The rows are partitioned by ``block``, which stands for a subset's last two features. These
         are its rarest, so blocks are small, and many subsets of a set have them in common. A task
         takes one block after the other, which keeps its look-ups in the processor's cache.
+
+        A set is sent only to the blocks in which it has a subset of ``least_size``, which is SQL.
         """
         parts: dict[tuple[int, ...], list[tuple[int, ...]]] = {}
         for size in _SIZES:
@@ -420,18 +485,23 @@ class _Subsets:
                 for chosen in combinations(range(size), count):
                     parts.setdefault((size, *(-1, -1, *chosen)[-2:]), []).append(chosen)
         by_size = [
-            [{"part": part, "i": i, "j": j} for part, (of, i, j) in enumerate(parts) if of == size]
+            [
+                {"part": part, "i": i, "j": j, "largest": max(map(len, own))}
+                for part, ((of, i, j), own) in enumerate(parts.items())
+                if of == size
+            ]
             for size in _SIZES
         ]
-        table = _constant(by_size, "array<array<struct<part: int, i: int, j: int>>>")
+        table = _constant(by_size, "array<array<struct<part: int, i: int, j: int, largest: int>>>")
         i, j = (f"coalesce(bigint(get(features, {position})), 0)" for position in "ij")
         # The features travel as the key of the whole set, which takes less room than their array.
         whole = [f"whole_{name}" for name in self.key]
         blocks = (
             patterns.select("*", F.inline(F.get(table, F.array_size("features"))))
+            .where(f"largest >= {least_size}")
             .selectExpr(
                 *(name for name in patterns.columns if name != "features"),
-                *self._keys(_RANKS, self._shifts(_POSITIONS)),
+                *self.key_without(None),
                 "part",
                 f"({i} << {self._bits}) | {j} AS block",
             )
@@ -443,7 +513,8 @@ class _Subsets:
             f"shiftright({whole[part]}, {place * self._bits}) & {2**self._bits - 1}L"
             for place, part in (divmod(position, len(whole)) for position in _POSITIONS)
         ]
-        return self._expand(blocks, ranks, list(parts.values()), F.col("part")).drop("part", *whole)
+        expanded = self._expand(blocks, ranks, list(parts.values()), F.col("part"))
+        return expanded.where(f"subset_size >= {least_size}").drop("part", *whole)
 
     def _expand(
         self,

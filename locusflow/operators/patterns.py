@@ -6,12 +6,15 @@ and a genotype that most samples share becomes a single row.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.barriers import compute_once
+from locusflow.functions.lanes import Lanes
+from locusflow.schema import SLOTS
 
 LABELS = (0, 1)
 
@@ -19,6 +22,38 @@ _MAX_MATRIX_BYTES = 64 * 1024 * 1024
 _MAX_MATRICES = 64
 
 
+@dataclass(frozen=True)
+class PatternCode:
+    """``features`` and ``label`` as a few numbers, which take far less of a shuffle than an array.
+
+    One number is enough for a vocabulary of up to 127 alleles.
+    """
+
+    highest_rank: int = 2**31 - 1
+
+    @property
+    def _lanes(self) -> Lanes:
+        return Lanes(len(SLOTS) + 1, self.highest_rank)
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the numbers."""
+        return self._lanes.words("features")
+
+    def pack(self, encoded: DataFrame) -> DataFrame:
+        """Replace ``features`` and ``label``, which must not be null, by ``columns``."""
+        ranks = [f"coalesce(get(features, {position}), 0)" for position in range(len(SLOTS))]
+        words = map(F.expr, self._lanes.pack([*ranks, "label"]))
+        return encoded.withColumns(dict(zip(self.columns, words))).drop("features", "label")
+
+    def unpack(self, packed: DataFrame) -> DataFrame:
+        """Replace ``columns`` by ``features`` and ``label``."""
+        *ranks, label = (f"int({lane})" for lane in self._lanes.unpack(self.columns))
+        features = F.expr(f"array_remove(array({', '.join(ranks)}), 0)")
+        restored = packed.withColumns({"label": F.expr(label), "features": features})
+        return restored.drop(*self.columns)
+
+
 def count_patterns(encoded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per pattern, the numbers ``n0`` and ``n1`` of samples with each label."""
     counts = (F.count_if(F.col("label") == label).alias(f"n{label}") for label in LABELS)

@@ -20,7 +20,7 @@ from locusflow.operators.cleaning import clean
 from locusflow.operators.encoding import Vocabulary
 from locusflow.operators.evaluation import accuracy_by, eval_set, split_slices
 from locusflow.operators.frequencies import carrier_frequencies, top_alleles
-from locusflow.operators.patterns import count_patterns, count_resampled_patterns
+from locusflow.operators.patterns import PatternCode, count_patterns, count_resampled_patterns
 from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.tables import read_table
 from locusflow.storage.scratch import resampling_settings, stage
@@ -102,8 +102,10 @@ class Study:
     @cached_property
     def bootstrap(self) -> DataFrame:
         """The encoded training samples with their ``draws``."""
-        training = self.stored_features.where(~F.col("is_test")).drop("is_test")
-        return sampling.bootstrap_draws(training, self.settings.resamples, self.settings.seed)
+        code = PatternCode(len(self.vocabulary))
+        training = code.pack(self.stored_features.where(~F.col("is_test")).drop("is_test"))
+        drawn = sampling.bootstrap_draws(training, self.settings.resamples, self.settings.seed)
+        return code.unpack(drawn)
 
     @cached_property
     def resampled_patterns(self) -> DataFrame:
