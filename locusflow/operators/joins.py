normalize_alleles: shuffle only rows whose id may repeat

Symptom: normalize_alleles shuffled every whole row just to drop the few copies, over four times the bytes it read.
Evidence: On 3 million rows (37 MB) the exchange under distinct carried 2,970,346 rows, 170 MB written and read, to return 2,955,000.
Fix: Count the ids first, and send only rows that pass a bounded Bloom filter of the repeated ids through distinct; beyond 12.6 million repeated ids all rows go through it as before.
Effect: at 1 GB of input CPU 589 -> 538 s, shuffle 1.78 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.80 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 3220 -> 2011 s, shuffle 9.89 -> 1.66 GB, spill 7.67 -> 0.00 GB, read 2.17 -> 4.80 GB, longest task 79 -> 41 s, peak JVM execution memory of a task 1107 -> 805 MB; with hot keys, at 1 GB of input CPU 497 -> 565 s, shuffle 1.78 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.79 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -21,6 +21,8 @@ _MAX_FREQUENT_KEYS = 500_000
 # A Bloom filter of at most 32 million bits, in which a key sets three bits of one word.
 _FILTER_ADDRESS_BITS = 19
 _FILTER_MASK = " | ".join(f"(1L << int(shiftright(_hash, {shift}) & 63))" for shift in (0, 6, 12))
+# With so many keys, about a third of all other keys pass the filter too.
+FILTER_CAPACITY = 24 << _FILTER_ADDRESS_BITS
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -76,6 +78,20 @@ def possibly_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
+def part_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``possibly_matching`` keeps, and the rest, whose keys are not among ``keys``.
+
+    Rows with equal keys, null included, are in the same part. Neither part is shuffled.
+    """
+    hashed = F.xxhash64(*keys.columns).alias("_hash")
+    address = F.shiftrightunsigned("_hash", 64 - _FILTER_ADDRESS_BITS)
+    words = keys.select(hashed).groupBy(address.alias("_address"))
+    bloom = F.broadcast(stage(words.agg(F.expr(f"bit_or({_FILTER_MASK}) AS _bits"))))
+    passes = (address == F.col("_address")) & F.expr(f"(({_FILTER_MASK}) & ~_bits) = 0")
+    passing, rest = (rows.select("*", hashed).join(bloom, passes, how) for how in ("semi", "anti"))
+    return passing.drop("_hash"), rest.drop("_hash")
+
+
 def join_by_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``rows`` to a broadcast ``table``, for keys that include a text.
 

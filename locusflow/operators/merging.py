@@ -5,8 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locusflow.operators.joins import fits_broadcast
+from locusflow.operators.joins import FILTER_CAPACITY, fits_broadcast, part_by_keys
 from locusflow.schema import RAW_VALUES
+from locusflow.storage.scratch import stage
+
+
+def merge_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of a stored table in which most values of ``key`` occur once.
+
+    A row whose key does not repeat has no copy. So the keys are counted first, and whole rows are
+    shuffled only if their key may repeat. A filter of bounded size picks those rows, since the
+    repeated keys themselves may be too many to broadcast. If they would fill even the filter, all
+    rows are shuffled.
+    """
+    repeated = stage(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    if repeated.count() > FILTER_CAPACITY:
+        return rows.distinct()
+    possible_copies, singles = part_by_keys(rows, repeated)
+    return singles.unionByName(possible_copies.distinct())
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from locusflow.functions.descent import label_of
 from locusflow.operators import cleaning, quality
+from locusflow.operators.merging import merge_copies
 from locusflow.schema import SLOTS
 from locusflow.settings import DEFAULTS, Settings
 from locusflow.sources.saved import Outputs
@@ -13,7 +14,8 @@ from locusflow.sources.tables import read_table
 
 def normalize_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every sample's alleles to two fields, with null for the invalid ones."""
-    return cleaning.normalize_alleles(read_table(spark, data_dir, "raw_cells")).distinct()
+    normalized = cleaning.normalize_alleles(read_table(spark, data_dir, "raw_cells"))
+    return merge_copies(normalized, "cellid")
 
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:

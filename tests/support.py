@@ -126,6 +126,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query, and count the rows that the shuffles of its final plan wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(i)) for i in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def only_scalable_plans(spark: SparkSession):
     """Make every action fail if its plan has a cross join, or Python on executors."""
