@@ -10,6 +10,7 @@ from locusflow.functions.alleles import is_fully_typed, is_valid_allele, normali
 from locusflow.functions.literals import local_table
 from locusflow.operators.cleaning import label_descent, mark_complete
 from locusflow.operators.joins import look_up
+from locusflow.operators.merging import merge_copies
 from locusflow.operators.ranking import number_rows
 from locusflow.schema import RAW_COLUMNS, SLOTS, class_column
 from locusflow.storage.scratch import stage
@@ -20,7 +21,8 @@ def profile_slots(raw: DataFrame) -> DataFrame:
 
     Values are counted first, so that each distinct one is validated only once.
     """
-    values = raw.select("cellid", *SLOTS).distinct().unpivot([], list(SLOTS), "slot", "value")
+    samples = merge_copies(raw.select("cellid", *SLOTS), "cellid")
+    values = samples.unpivot([], list(SLOTS), "slot", "value")
     every_slot = local_table(raw.sparkSession, [(slot,) for slot in SLOTS], "slot string")
     counted = (
         values.groupBy("slot", "value")
